@@ -105,6 +105,11 @@ def buffer_ring(centre: str, radius: str) -> Column:
         unit -> struct({centre}.x + {radius} * unit.x AS x, {centre}.y + {radius} * unit.y AS y))""")
 
 
+def apothem(radius_m: float) -> float:
+    """The distance from a buffer's centre to its sides."""
+    return radius_m * math.cos(SIDE_ANGLE / 2)
+
+
 def unit_vectors(angles: list[float]) -> str:
     """SQL for the constant array of the unit vectors at these angles."""
     return "array(" + ", ".join(f"struct({math.cos(a)}d AS x, {math.sin(a)}d AS y)" for a in angles) + ")"

@@ -93,11 +93,12 @@ def exclusive_catchments(sites: DataFrame, radius_m: float, max_rivals: int = MA
 
 def covered_ground(sites: DataFrame, radius_m: float, max_rivals: int = MAX_RIVALS) -> DataFrame:
     """Convex rings (`ring`) that tile the union of all the sites' buffers without overlap."""
-    # The leader is the site whose buffer reaches farthest past the tile's middle. Another adds
+    # A site's distance is measured square to the buffer's side that faces the tile. A rival adds
     # ground only if it pushes out one of the leader's sides that cross the tile.
+    gap = f"sqrt(x * x + y * y) * cos(pmod(atan2(y, x), {shapes.SIDE_ANGLE}d) - {shapes.SIDE_ANGLE / 2}d)"
     contest = _Contest(
-        enters=_within(radius_m),
-        rank=f"sqrt(x * x + y * y) * cos(pmod(atan2(y, x), {shapes.SIDE_ANGLE}d) - {shapes.SIDE_ANGLE / 2}d)",
+        enters=f"{_within(radius_m)} AND {gap} <= {shapes.apothem(radius_m)}d + sqrt(2) * half",
+        rank=gap,
         challenges_leader=f"""exists({_sides_in_tile("leader", radius_m)},
             n -> n.x * (x - leader.x) + n.y * (y - leader.y) > 0)""",
     )
@@ -207,7 +208,7 @@ _WHOLE_TILE = """array(struct(-half AS x, -half AS y), struct(half AS x, -half A
 
 
 def _side_bound(site: str, normal: str, radius_m: float) -> str:
-    return f"({normal}.x * {site}.x + {normal}.y * {site}.y + {radius_m * math.cos(shapes.SIDE_ANGLE / 2)}d)"
+    return f"({normal}.x * {site}.x + {normal}.y * {site}.y + {shapes.apothem(radius_m)}d)"
 
 
 def _inside_side(site: str, normal: str, radius_m: float) -> str:

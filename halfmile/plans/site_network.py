@@ -30,7 +30,8 @@ def site_buffer_overlaps(
     """Find the pairs of sites whose buffers overlap, and which therefore count the same people."""
     sites = Inputs(spark, data_dir).sites().select("site_id", "centre")
     near = distance_join(sites.toDF("site_a", "a"), "a", sites.toDF("site_b", "b"), "b", 2 * radius_m)
-    overlap = F.explode(F.array(_shared_buffer_area("(b.x - a.x)", "(b.y - a.y)", radius_m)))
+    apart = _shared_buffer_area("(b.x - a.x)", "(b.y - a.y)", radius_m)
+    overlap = F.explode(F.array(F.when(F.col("distance_m") > 0, apart).otherwise(_buffer_area(radius_m))))
     return (
         near.where("site_a < site_b")
         .select("site_a", "site_b", "distance_m", overlap.alias("overlap_sqmeters"))

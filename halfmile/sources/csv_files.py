@@ -123,7 +123,7 @@ def export_csv(df: DataFrame, target: Location) -> None:
 
 def read_export(source: Location, schema: str) -> DataFrame:
     """Read a file of `export_csv` with Spark's own CSV reader, keeping null and empty text apart."""
-    # By default empty text is also the marker for null; a marker that never occurs switches that off.
-    return source.spark.read.csv(
-        source.uri, schema, header=True, escape='"', multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex, mode="FAILFAST"
-    )
+    # By default empty text marks null and NUL escapes; markers that never occur switch both off.
+    markers = {"nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": "\uffff"}
+    reader = source.spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n", mode="FAILFAST")
+    return reader.options(**markers).csv(source.uri, schema)

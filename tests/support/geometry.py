@@ -83,14 +83,29 @@ def centroid(shape):
     return moment / planar_area(shape)
 
 
+def _along_geodesics(ring, parts=16):
+    """Divide each edge's chord in space, and lift the new points to the surface along its normals."""
+    lat, lon = np.radians(ring.imag), np.radians(ring.real - ring[0].real)
+    radius = 1 / np.sqrt(1 - E2 * np.sin(lat) ** 2)
+    xy, z = (
+        (ends[:, None] + np.outer(following(ends) - ends, np.arange(parts) / parts)).ravel()
+        for ends in (radius * np.cos(lat) * np.exp(1j * lon), radius * (1 - E2) * np.sin(lat))
+    )
+    lat = np.arctan2(z, (1 - E2) * abs(xy))
+    for _ in range(2):
+        lat = np.arctan2(z + E2 * np.sin(lat) / np.sqrt(1 - E2 * np.sin(lat) ** 2), abs(xy))
+    return np.degrees(np.angle(xy)) + 1j * np.degrees(lat)
+
+
 def ellipsoid_area(shape):
-    """The spherical excess on the sphere of equal area."""
+    """The spherical excess, on the sphere of equal area, of rings that follow the geodesics closely."""
 
     def belt(sine):
         return (1 - E2) * (sine / (1 - E2 * sine**2) + np.arctanh(E * sine) / E)
 
     area = 0
-    for sign, ring in shape:
+    for sign, corners in shape:
+        ring = _along_geodesics(corners)
         t = np.tan(np.arcsin(belt(np.sin(np.radians(ring.imag))) / belt(1)) / 2)
         across = np.tan(np.radians((following(ring) - ring).real) / 2)
         area += sign * abs(np.arctan(across * (t + following(t)) / (1 + t * following(t))).sum()) * A**2 * belt(1)
@@ -132,10 +147,15 @@ def clip(shape, window):
 
 
 def subtract(shape, window):
+    """Cut each ring that enters a convex window into the parts beyond the window's sides."""
     outside = []
-    for a, b in cutting_sides(shape, window) if shape else []:
-        outside += keep_left(shape, b, a)
-        shape = keep_left(shape, a, b)
+    for part in ([signed_ring] for signed_ring in shape):
+        if abs(planar_area(clip(part, window))) < 1e-9:
+            outside += part
+            continue
+        for a, b in cutting_sides(part, window):
+            outside += keep_left(part, b, a)
+            part = keep_left(part, a, b)
     return outside
 
 

@@ -59,11 +59,12 @@ class Layer(dict):
         pieces = []
         for site, centre in centres.items():
             outline = geometry.unproject(geometry.buffer(centre, radius), meridian)
+            rounding = 1e-13 * abs(outline[0] - outline[16])
             for code, shape in self.near([(1, outline)]):
                 piece = geometry.clip(shape, outline)
                 if piece is shape:
                     pieces.append(Piece(site, code, self.areas[code], self.areas[code], True))
-                elif geometry.planar_area(piece) > 1e-15:
+                elif geometry.planar_area(piece) > rounding:
                     pieces.append(Piece(site, code, self.areas[code], geometry.ellipsoid_area(piece), False))
         return pieces
 

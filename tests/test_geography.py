@@ -30,7 +30,7 @@ def test_job_hot_spots(spark, world):
         values = [density[block] for block in [code, *around.get(code, [])]]
         k = len(values)
         expected.append((code, density[code], k, (sum(values) - k * mean) / (deviation * math.sqrt(k * (n - k) / (n - 1)))))
-    assert_rows(geography.job_hot_spots(spark, world.folder), expected, rel=2e-7, within=1e-6)
+    assert_rows(geography.job_hot_spots(spark, world.folder), expected, rel=1e-8, within=1e-7)
 
 
 def test_activity_centres(spark, world):

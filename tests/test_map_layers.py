@@ -70,7 +70,7 @@ def test_zone_areas(spark, world):
     expected = [("blocks", row["geoid10"], world.blocks.areas.get(row["geoid10"])) for row in world.rows("census_blocks")]
     for row in world.rows("block_groups"):
         expected.append((f"groups_{row['vintage']}", row["geoid"], world.groups(row["vintage"]).areas.get(row["geoid"])))
-    assert_rows(map_layers.zone_areas(spark, world.folder), expected, rel=2e-7)
+    assert_rows(map_layers.zone_areas(spark, world.folder), expected, rel=1e-8)
 
 
 def test_site_block_pairs(spark, world):
@@ -81,7 +81,7 @@ def test_site_block_pairs(spark, world):
 def test_block_pieces(spark, world):
     result = map_layers.block_pieces(spark, world.folder)
     areas = [(piece.site, piece.zone, world.name(piece), piece.zone_area, piece.area) for piece in world.pieces()]
-    assert_rows(result.drop("area_proportion"), areas, rel=2e-7, within=0.1)
+    assert_rows(result.drop("area_proportion"), areas, rel=1e-8, within=0.1)
     proportions = [(piece.site, piece.zone, piece.proportion) for piece in world.pieces()]
     assert_rows(result.select("site_id", "geoid10", "area_proportion"), proportions, within=2e-6)
 
@@ -93,7 +93,7 @@ def test_group_pieces(spark, world):
         for piece in world.pieces(vintage)
     ]
     result = map_layers.group_pieces(spark, world.folder)
-    assert_rows(result.withColumn("area_proportion", result.area_proportion * result.bg_sqmeters), expected, 2e-7, 0.2)
+    assert_rows(result.withColumn("area_proportion", result.area_proportion * result.bg_sqmeters), expected, 1e-8, 0.1)
 
 
 def test_piece_shapes_are_valid_and_have_the_pieces_areas(spark, world):

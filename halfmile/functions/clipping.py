@@ -8,17 +8,23 @@ case, and what remains is exactly the boundary of the piece.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from halfmile.functions.geodesy import enclosed_areas
 from halfmile.functions.outlines import polygons_from
-from halfmile.functions.vertices import POLYGONS, Edges, batched, edges_of, lengths, to_complex
+from halfmile.functions.vertices import POLYGONS, Edges, batched, edges_of, lengths
 
 # A vertex this many degrees from a side, a tenth of a micrometre, lies on it.
 _ON_THE_SIDE = 1e-12
 
 
+def packed(ring: str) -> Column:
+    """A buffer's closed, clockwise ring as two flat arrays, which reach Python ten times as fast."""
+    return F.expr(f"struct({ring}.x AS x, {ring}.y AS y)")
+
+
 def clipped_share(polygons: Column, outline: Column) -> Column:
-    """How a zone lies in a buffer's closed, clockwise `outline`.
+    """How a zone lies in a buffer's `packed` outline.
 
     Gives `meets` (they share a point), `inside` (none of the zone is outside) and `proportion`
     (the share of the zone's ellipsoidal area in the buffer). Rows of two nulls give null.
@@ -45,7 +51,7 @@ def clipped_shape(polygons: Column, outline: Column) -> Column:
     return batched(draw_piece, POLYGONS)(polygons, outline)
 
 
-def _clip(edges: Edges, outlines: pa.ListArray, margin: float) -> tuple[Edges, np.ndarray]:
+def _clip(edges: Edges, outlines: pa.StructArray, margin: float) -> tuple[Edges, np.ndarray]:
     """What is more than `margin` inside each row's outline, and which rows lost anything."""
     was_cut = np.zeros(len(outlines), bool)
     if not len(edges.row):
@@ -65,10 +71,11 @@ def _clip(edges: Edges, outlines: pa.ListArray, margin: float) -> tuple[Edges, n
     return _concatenate(*finished, edges), was_cut
 
 
-def _sides_near(edges: Edges, outlines: pa.ListArray) -> Edges:
+def _sides_near(edges: Edges, outlines: pa.StructArray) -> Edges:
     """The anticlockwise sides of each outline that have part of the zone's box beyond them."""
-    rows = np.flatnonzero(lengths(outlines))
-    corners = to_complex(outlines.flatten()).reshape(len(rows), -1)
+    x, y = outlines.flatten()
+    rows = np.flatnonzero(lengths(x))
+    corners = (x.flatten().to_numpy() + 1j * y.flatten().to_numpy()).reshape(len(rows), -1)
     start, end = corners[:, 1:], corners[:, :-1]
     first_edge = np.searchsorted(edges.row, rows)
     axes = (edges.start.real, edges.start.imag)

@@ -19,6 +19,14 @@ def family_of(file_name: str = "file_name") -> Column:
     return F.expr(f"get(regexp_extract_all({file_name}, r'{_FAMILY_PATTERN}', 1), 0)")
 
 
+def may_be_of(family: Family) -> str:
+    """SQL for a test that every `file_name` of this family passes, and no name of another family.
+
+    It is cheap enough for every line and reaches the Parquet scan. Stray names can pass it too.
+    """
+    return f"contains(file_name, '_{family.name}{'_' if family.variants else '.'}')"
+
+
 def name_tags(file_name: str = "file_name", family: str = "family") -> dict[str, Column]:
     """The `state`, `year`, `jt`, `seg` and `job_type` in a name, null where its family has none.
 

@@ -1,20 +1,14 @@
-"""Spark SQL expressions over shapes: validity, boxes, buffers and containment.
+"""Spark SQL expressions over shapes: validity, boxes, areas and containment.
 
 Polygons nest as polygon, ring, vertex; a polygon's first ring is its shell and rings are closed.
 Arguments are column names or SQL text.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, LONLAT_SRID, central_meridian
-
-MILE_M = 1609.344
-HALF_MILE_M = MILE_M / 2
-BUFFER_SIDES = 32
-SIDE_ANGLE = 2 * math.pi / BUFFER_SIDES
+from halfmile.functions.vertices import POINT
 
 ZONE_KIND, SITE_KIND, BUFFER_KIND = "MultiPolygon", "PointZM", "Polygon"
 
@@ -98,28 +92,10 @@ def box_distances(box: str, x: str, y: str, x_unit: str = "1", y_unit: str = "1"
     return length(*nearest), length(*farthest)
 
 
-def buffer_ring(centre: str, radius: str) -> Column:
-    """The closed regular 32-gon around a point, clockwise from due east."""
-    angles = [-SIDE_ANGLE * (corner % BUFFER_SIDES) for corner in range(BUFFER_SIDES + 1)]
-    return F.expr(f"""transform({unit_vectors(angles)},
-        unit -> struct({centre}.x + {radius} * unit.x AS x, {centre}.y + {radius} * unit.y AS y))""")
-
-
-def apothem(radius_m: float) -> float:
-    """The distance from a buffer's centre to its sides."""
-    return radius_m * math.cos(SIDE_ANGLE / 2)
-
-
-def unit_vectors(angles: list[float]) -> str:
-    """SQL for the constant array of the unit vectors at these angles."""
-    return "array(" + ", ".join(f"struct({math.cos(a)}d AS x, {math.sin(a)}d AS y)" for a in angles) + ")"
-
-
 def ring_edges(ring: str) -> str:
     """SQL for the array of a closed ring's edges (`start`, `end`)."""
-    point = "struct<x: double, y: double>"
     return f"""cast(arrays_zip(slice({ring}, 1, size({ring}) - 1), slice({ring}, 2, size({ring}) - 1))
-        AS array<struct<start: {point}, end: {point}>>)"""
+        AS array<struct<start: {POINT}, end: {POINT}>>)"""
 
 
 def ring_area(ring: str) -> str:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from halfmile.operators.skew import salted_join
 
-_COUNT_ROWS_PER_TASK = 200_000
+# Each row may find thousands of partners, so a key is split well before its own rows are many.
+_ROWS_PER_TASK = 5_000
 _COPIES_PER_ROW = 1_000
 
 
@@ -17,7 +18,7 @@ def attach_counts(pieces: DataFrame, counts: DataFrame, keys: Sequence[str]) ->
     Equal count rows are folded before the join and come out as one row with their number of
     `copies`. A zone that still has very many rows is split among tasks.
     """
-    return salted_join(_tally(counts), pieces, keys, rows_per_task=_COUNT_ROWS_PER_TASK, key_source=counts)
+    return salted_join(_tally(counts), pieces, keys, rows_per_task=_ROWS_PER_TASK, key_source=counts)
 
 
 def attach_count_rows(pieces: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,10 +28,16 @@ def attach_count_rows(pieces: DataFrame, counts: DataFrame, keys: Sequence[str])
         .selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_ROW})) AS copies_before")
         .withColumn("copies", F.expr(f"int(least(copies - copies_before, {_COPIES_PER_ROW}))"))
     )
-    matches = salted_join(tally, pieces, keys, rows_per_task=_COUNT_ROWS_PER_TASK, key_source=counts)
+    matches = salted_join(tally, pieces, keys, rows_per_task=_ROWS_PER_TASK, key_source=counts)
     return matches.selectExpr("*", "explode(sequence(1, copies)) AS copy").drop("copies", "copies_before", "copy")
 
 
+def for_each_site(results: DataFrame, members: DataFrame, spot: str = "spot", site: str = "site_id") -> DataFrame:
+    """Copy the results of each `spot` to all its `members` (`site_id`, `spot`), however many they are."""
+    members = members.selectExpr(f"spot AS {spot}", f"site_id AS {site}")
+    return salted_join(members, results, [spot], rows_per_task=_ROWS_PER_TASK).drop(spot)
+
+
 def apportion(count: str) -> Column:
     """A piece's whole-number part of a count: count times `area_proportion`, rounded half to even."""
     return F.expr(f"int({_rounded_part(count)})")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import csv_fields
-from halfmile.functions.file_names import family_of, name_tags
+from halfmile.functions.file_names import family_of, may_be_of, name_tags
 from halfmile.sources.layouts import FAMILIES, JOB_TYPES, OD, YEARLY_FAMILIES, Family
 
 FILE = ["batch_id", "file_name"]
@@ -17,20 +17,27 @@ def of_families(lines: DataFrame, families: Sequence[Family]) -> DataFrame:
     return lines.withColumn("family", family_of()).where(F.col("family").isin([family.name for family in families]))
 
 
+def candidate_lines(lines: DataFrame, families: Sequence[Family]) -> DataFrame:
+    """A cheap first cut of `of_families`, which may keep some stray files as well."""
+    guess = " ".join(f"WHEN {may_be_of(family)} THEN '{family.name}'" for family in families)
+    return lines.where(" OR ".join(map(may_be_of, families))).withColumn("family", F.expr(f"CASE {guess} END"))
+
+
 def bad_lines(lines: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """The data lines that break their family's layout, with the `reason` and `field_no`."""
     checks = " ".join(f"WHEN '{family.name}' THEN {csv_fields.line_fault('line', family)}" for family in families)
     # Exploding the fault, rather than selecting it, keeps the filter from judging each line again.
     return (
-        of_families(lines.where("line_no > 1"), families)
+        candidate_lines(lines.where("line_no > 1"), families)
         .selectExpr(*FILE, "line_no", f"inline(array(CASE family {checks} END))", "line")
-        .where("reason IS NOT NULL")
+        .where(F.when(F.col("reason").isNotNull(), family_of().isNotNull()))
     )
 
 
 def good_lines(lines: DataFrame, family: Family) -> DataFrame:
     """The data lines of one family that fit its layout."""
-    return of_families(lines.where("line_no > 1"), [family]).where(f"({csv_fields.line_fault('line', family)}) IS NULL")
+    data = of_families(lines.where(f"line_no > 1 AND {may_be_of(family)}"), [family])
+    return data.where(f"({csv_fields.line_fault('line', family)}) IS NULL")
 
 
 def typed_rows(lines: DataFrame, family: Family) -> DataFrame:
@@ -42,7 +49,8 @@ def typed_rows(lines: DataFrame, family: Family) -> DataFrame:
     if family is OD:
         values[:2] = "IF(work_first, fields[1], fields[0])", "IF(work_first, fields[0], fields[1])"
     typed = (f"{csv_fields.typed_value(value, field)} AS {field.name}" for value, field in zip(values, family.fields))
-    parsed = lines.withColumns({"fields": csv_fields.split_line("line", family), **name_tags(family=f"'{family.name}'")})
+    tags = name_tags(family=f"'{family.name}'")
+    parsed = lines.withColumns({"fields": csv_fields.split_line("line", family), **tags})
     return parsed.selectExpr(*FILE, *typed, *family.tags)
 
 
@@ -53,7 +61,8 @@ def describe_files(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy(*FILE)
         .agg(F.expr("count_if(line_no > 1) AS data_lines"), F.expr(f"bool_or({work_first}) AS work_first"), *arrival)
-        .withColumn("family", family_of())
+        # As a generated column, the family is matched once per file even if it is filtered on.
+        .withColumn("family", F.explode(F.array(family_of())))
         .withColumns(name_tags())
     )
 

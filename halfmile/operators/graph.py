@@ -93,7 +93,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     links = materialize(links)
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
     nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
-    shares = links.join(outflow, "source").selectExpr("source AS node", "target", f"{damping}d * weight / outflow AS share")
+    share = f"{damping}d * weight / outflow AS share"
+    shares = links.join(outflow, "source").selectExpr("source AS node", "target", share)
     # A link without a share from each node to itself carries its earlier values through a step.
     steps = materialize(shares.unionByName(nodes.selectExpr("node", "node AS target", "double(NULL) AS share")))
     values = steps.where("share IS NULL").selectExpr("node", f"{1 / (1 - damping)}d AS v0")
@@ -179,4 +180,5 @@ def greedy_cover(reach: DataFrame, picks: int) -> DataFrame:
 def _in_pick_order(chosen: DataFrame) -> DataFrame:
     picks = chosen.agg(F.expr("sort_array(collect_list(struct(-gain, candidate, gain))) AS picks"))
     total = "aggregate(slice(picks.gain, 1, pos + 1), 0L, (so_far, gain) -> so_far + gain) AS total"
-    return picks.selectExpr("*", "posexplode(picks)").selectExpr("pos + 1 AS pick_no", "col.candidate", "col.gain", total)
+    numbered = picks.selectExpr("*", "posexplode(picks) AS (pos, pick)")
+    return numbered.selectExpr("pos + 1 AS pick_no", "pick.candidate", "pick.gain", total)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
+from halfmile.functions.buffers import HALF_MILE_M, buffer_ring
 from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, LONLAT_SRID, to_lonlat, to_utm, utm_centre, utm_srid
 from halfmile.functions.vertices import POLYGONS, RING
 
@@ -66,7 +67,7 @@ def _reproject(layer: DataFrame, geometry: str, project, utm_zone: int, source:
 
 
 def buffer_sites(
-    sites: DataFrame, radius_m: float | Column = shapes.HALF_MILE_M, utm_zone: int = DEFAULT_UTM_ZONE
+    sites: DataFrame, radius_m: float | Column = HALF_MILE_M, utm_zone: int = DEFAULT_UTM_ZONE
 ) -> DataFrame:
     """Replace each `centre` by the regular 32-gon whose vertices are `radius_m` grid metres from it.
 
@@ -77,7 +78,7 @@ def buffer_sites(
     polygon = f"struct('{shapes.BUFFER_KIND}' AS kind, {utm_srid(utm_zone)} AS srid, array(array(ring)) AS polygons)"
     return (
         sites.withColumn("radius_m", F.lit(radius_m))
-        .withColumn("ring", shapes.buffer_ring("centre", "radius_m"))
+        .withColumn("ring", buffer_ring("centre", "radius_m"))
         .withColumns({"buff_geom": F.expr(polygon), "outline": to_lonlat("ring", utm_zone, RING)})
         .drop("centre", "radius_m", "ring")
     )

@@ -25,14 +25,17 @@ def split_on_null_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
 
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
-    """Per key, the columns in `order` of the row that is greatest in that order, null lowest.
+    """Per key, the whole-number or boolean columns in `order` of the row that is greatest by them.
 
-    This is an aggregate, not a window, so a key with very many rows is reduced where they lie.
-    `aggregates` adds columns, given in SQL, over all of a key's rows.
+    Null is lowest. This is an aggregate, not a window, so a key with very many rows is reduced
+    where they lie. `aggregates` adds columns, given in SQL, over all of a key's rows.
     """
-    greatest = F.expr(f"max(struct({', '.join(order)})) AS greatest")
+    types = dict(df.dtypes)
+    # Arrays compare in one short loop, which is much faster than a wide struct's field-by-field code.
+    ranked = df.selectExpr("*", f"array({', '.join(f'bigint({name})' for name in order)}) AS rank")
     extras = (F.expr(sql).alias(name) for name, sql in aggregates.items())
-    return df.groupBy(*keys).agg(greatest, *extras).select(*keys, "greatest.*", *aggregates)
+    columns = (f"{types[name]}(rank[{position}]) AS {name}" for position, name in enumerate(order))
+    return ranked.groupBy(*keys).agg(F.max("rank").alias("rank"), *extras).selectExpr(*keys, *columns, *aggregates)
 
 
 def upsert(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

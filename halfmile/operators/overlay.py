@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
-from halfmile.functions.clipping import clipped_shape, clipped_share
+from halfmile.functions.clipping import clipped_shape, clipped_share, packed
 from halfmile.functions.geodesy import ellipsoid_area
 from halfmile.operators.spatial_join import CELL_DEGREES, box_join
 
@@ -40,7 +40,7 @@ def clip_overlay(zones: DataFrame, buffers: DataFrame, cell_size: float = CELL_D
 
 def _meeting_pairs(zones: DataFrame, buffers: DataFrame, cell_size: float) -> DataFrame:
     pairs = box_join(
-        buffers.withColumn("probe_box", shapes.ring_box("outline")),
+        buffers.withColumns({"probe_box": shapes.ring_box("outline"), "outline": packed("outline")}),
         zones.withColumn("zone_box", shapes.polygons_box()),
         cell_size,
     )

@@ -7,6 +7,7 @@ all alike, and borders that coincide need no special care.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,11 @@ def _trapezoids(edges: DataFrame, width: float, height: float) -> DataFrame:
         f"greatest({at_floor}, {at_roof}) AS slope_end",
         *(f"least(greatest(y{i} - cell_y * {h}, 0), {h}) AS h{i}" for i in "01"),
     )
-    parts = (("x0", "slope_start", "h0", "h0"), ("slope_start", "slope_end", "h0", "h1"), ("slope_end", "x1", "h1", "h1"))
+    parts = (
+        ("x0", "slope_start", "h0", "h0"),
+        ("slope_start", "slope_end", "h0", "h1"),
+        ("slope_end", "x1", "h1", "h1"),
+    )
     structs = ", ".join("struct({} AS x0, {} AS x1, {} AS h0, {} AS h1, -side AS sign)".format(*part) for part in parts)
     return cells.selectExpr(*others, *CELL, f"explode(array({structs})) AS trapezoid").where(
         "trapezoid.x0 < trapezoid.x1 AND trapezoid.h0 + trapezoid.h1 > 0"
@@ -108,7 +113,8 @@ def smooth_within_totals(pieces: DataFrame, zone: str, iterations: int) -> DataF
     This is pycnophylactic interpolation (Tobler, JASA 1979). A step gives each piece the mean
     density of the land in the nine cells around it, then scales each zone back to its total.
     """
-    around = ", ".join(f"struct(cell_x + {dx} AS cell_x, cell_y + {dy} AS cell_y)" for dx in (-1, 0, 1) for dy in (-1, 0, 1))
+    steps = product((-1, 0, 1), repeat=2)
+    around = ", ".join(f"struct(cell_x + {dx} AS cell_x, cell_y + {dy} AS cell_y)" for dx, dy in steps)
     for _ in range(iterations):
         means = (
             pieces.selectExpr("density", "sqmeters", f"inline(array({around}))")

@@ -56,11 +56,12 @@ def _with_sector_area(edges: DataFrame) -> DataFrame:
         for axis in "xy"
         for name, value in (("a", f"ring[i - 1].{axis} - lonlat.{axis}"), ("d", f"ring[i].{axis} - ring[i - 1].{axis}"))
     )
-    products = ("ax * ax + ay * ay AS aa", "ax * dx + ay * dy AS ad", "dx * dx + dy * dy AS dd", "ax * dy - ay * dx AS sweep")
+    products = (f"{u}x * {v}x + {u}y * {v}y AS {u}{v}" for u, v in ("aa", "ad", "dd"))
     crossings = (
         f"IF(dd = 0, 0, least(greatest((-ad {sign} sqrt(greatest(ad * ad - dd * (aa - 1), 0))) / dd, 0), 1)) AS {name}"
         for sign, name in (("-", "enter"), ("+", "leave"))
     )
     sector = """(atan2(enter * sweep, aa + enter * ad) + (leave - enter) * sweep
         + atan2((1 - leave) * sweep, greatest(aa + ad + leave * (ad + dd), IF(leave = 1, 0, NULL)))) / 2 AS sector"""
-    return edges.selectExpr("*", *offsets).selectExpr("*", *products).selectExpr("*", *crossings).selectExpr("*", sector)
+    measured = edges.selectExpr("*", *offsets).selectExpr("*", *products, "ax * dy - ay * dx AS sweep")
+    return measured.selectExpr("*", *crossings).selectExpr("*", sector)

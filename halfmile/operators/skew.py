@@ -42,14 +42,14 @@ def salted_join(
 
     The matching rows of `right` are repeated for each of those tasks; other keys are untouched.
     Hot keys are counted in `left`, or in `key_source` if that has them and is cheaper to scan.
-    Lower `rows_per_task` where each left row finds many partners. The salt is a hash of the row,
-    so a retried task sends its rows where the lost one did.
+    Lower `rows_per_task` where each left row finds many partners. The salt is a hash of the row
+    and its partition, so even exact copies are parted, and a retried task deals as the lost one did.
     """
     keys, salt = list(keys), []
     key_source = left if key_source is None else key_source
     if input_bytes(key_source) > rows_per_task * _STORED_ROW_BYTES:
         hot = F.broadcast(_hot_keys(key_source, keys, rows_per_task))
-        one_salt = F.when(F.col("splits").isNull(), 0).otherwise(F.pmod(F.hash(*left.columns), F.col("splits")))
+        one_salt = F.expr(f"nvl2(splits, pmod(hash(spark_partition_id(), {', '.join(left.columns)}), splits), 0)")
         every_salt = F.expr("explode(sequence(0, coalesce(splits, 1) - 1))")
         left = left.join(hot, keys, "left").withColumn("salt", one_salt).drop("splits")
         right = right.join(hot, keys, "left").withColumn("salt", every_salt).drop("splits")
@@ -62,7 +62,8 @@ def salted_join(
 
 def _hot_keys(df: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     tasks = max(core_count(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    splits = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(4 * tasks)).cast("int")
+    # Salts fall on tasks at random, so several to a task even the load.
+    splits = F.expr(f"int(4 * least(ceil(count / {rows_per_task}), {tasks}))")
     return (
         df.groupBy(*keys)
         .count()

@@ -24,7 +24,7 @@ def weighted_quantiles(
     keys, group = list(keys), ", ".join(keys)
     steps = df.groupBy(*keys, F.expr(f"bigint(rint({value} / {precision}d)) AS step")).agg(F.sum(weight).alias("mass"))
     steps = materialize(steps.selectExpr("*", f"floor(step / {_STEPS_PER_BUCKET}) AS bucket"))
-    wanted = ", ".join(f"struct('{name}' AS quantile, {share}d * {weight} AS rank)" for name, share in quantiles.items())
+    wanted = ", ".join(f"struct('{name}' AS quantile, {q}d * {weight} AS rank)" for name, q in quantiles.items())
     buckets = (
         steps.groupBy(*keys, "bucket")
         .agg(F.sum("mass").alias("in_bucket"))

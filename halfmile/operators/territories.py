@@ -8,13 +8,14 @@ and sites are never paired with all their neighbours.
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfmile.functions import shapes
+from halfmile.functions import buffers
+from halfmile.functions.tiles import catchment_part, covered_parts, crossing_sides
 from halfmile.operators.skew import salted_join
 from halfmile.runtime import materialize_and_measure, spread
 
@@ -30,7 +31,11 @@ _SMALLEST_TILE_M = 1e-6
 
 @dataclass(frozen=True)
 class _Contest:
-    """SQL rules over a site at (`x`, `y`) from the middle of a tile that extends `half` each way."""
+    """SQL rules over a site at (`x`, `y`) from the middle of a tile that extends `half` each way.
+
+    Of the sites that enter a tile, the one of lowest rank is its `leader`; the others stay only
+    if they challenge it.
+    """
 
     enters: str
     rank: str
@@ -78,47 +83,24 @@ def exclusive_catchments(sites: DataFrame, radius_m: float, max_rivals: int = MA
 
     Of several sites at one position, the lowest id takes all.
     """
-    contest = _Contest(_within(radius_m), _NEAREST.rank, _NEAREST.challenges_leader)
-    bisectors = """transform(filter(rivals, rival -> rival.site_id != site.site_id), rival -> struct(
-        rival.x - site.x AS x, rival.y - site.y AS y,
-        ((rival.x - site.x) * (rival.x + site.x) + (rival.y - site.y) * (rival.y + site.y)) / 2 AS bound))"""
-    sides = f"transform({_sides_in_tile('site', radius_m)}, n -> {_inside_side('site', 'n', radius_m)})"
-    pieces = (
-        _buffer_tiles(sites, radius_m, contest, max_rivals)
-        .selectExpr("*", "explode(rivals) AS site")
-        .selectExpr("site.site_id", *_TILE, "width", f"{_clip(_WHOLE_TILE, f'concat({bisectors}, {sides})')} AS corners")
-    )
-    return _placed_rings(pieces)
+    contest = replace(_NEAREST, enters=_within(radius_m))
+    shares = _buffer_tiles(sites, radius_m, contest, max_rivals).selectExpr("*", "explode(rivals) AS site")
+    part = catchment_part("site", "rivals", radius_m)
+    return _placed_rings(shares.selectExpr("site.site_id", *_TILE, "width", f"{part} AS corners"))
 
 
 def covered_ground(sites: DataFrame, radius_m: float, max_rivals: int = MAX_RIVALS) -> DataFrame:
     """Convex rings (`ring`) that tile the union of all the sites' buffers without overlap."""
-    # A site's distance is measured square to the buffer's side that faces the tile. A rival adds
-    # ground only if it pushes out one of the leader's sides that cross the tile.
-    gap = f"sqrt(x * x + y * y) * cos(pmod(atan2(y, x), {shapes.SIDE_ANGLE}d) - {shapes.SIDE_ANGLE / 2}d)"
+    gap = buffers.side_distance("x", "y")
     contest = _Contest(
-        enters=f"{_within(radius_m)} AND {gap} <= {shapes.apothem(radius_m)}d + sqrt(2) * half",
+        enters=f"{_within(radius_m)} AND {gap} <= {buffers.apothem(radius_m)}d + sqrt(2) * half",
         rank=gap,
-        challenges_leader=f"""exists({_sides_in_tile("leader", radius_m)},
+        # A site adds ground only if it pushes out one of the leader's sides that cross the tile.
+        challenges_leader=f"""exists({crossing_sides("leader", radius_m)},
             n -> n.x * (x - leader.x) + n.y * (y - leader.y) > 0)""",
     )
-    # Ground outside a buffer falls into convex wedges: beyond one side, but not beyond the one before.
-    cos, sin = math.cos(shapes.SIDE_ANGLE), math.sin(shapes.SIDE_ANGLE)
-    side_before = f"struct({cos}d * n.x + {sin}d * n.y AS x, {cos}d * n.y - {sin}d * n.x AS y)"
-    beyond = f"struct(-n.x AS x, -n.y AS y, -{_side_bound('site', 'n', radius_m)} AS bound)"
-    buffers = f"""transform(rivals, site -> transform({_sides_in_tile("site", radius_m)}, n -> struct(
-        {_inside_side("site", "n", radius_m)} AS inside,
-        array({beyond}, {_inside_side("site", side_before, radius_m)}) AS wedge)))"""
-    solid = f"part -> size(part) > 2 AND {shapes.ring_area('concat(part, slice(part, 1, 1))')} > 1e-9"
-    taken = f"transform(ground.open, part -> {_clip('part', 'sides.inside')})"
-    left_open = f"flatten(transform(ground.open, part -> transform(sides.wedge, wedge -> {_clip('part', 'wedge')})))"
-    covered = f"""aggregate({buffers},
-        cast(struct(array(), array({_WHOLE_TILE})) AS struct<covered: array<{_CORNERS}>, open: array<{_CORNERS}>>),
-        (ground, sides) -> struct(
-            concat(ground.covered, filter({taken}, {solid})) AS covered, filter({left_open}, {solid}) AS open),
-        ground -> ground.covered)"""
     tiles = _buffer_tiles(sites, radius_m, contest, max_rivals)
-    return _placed_rings(tiles.selectExpr(*_TILE, "width", f"explode({covered}) AS corners"))
+    return _placed_rings(tiles.selectExpr(*_TILE, "width", f"explode({covered_parts('rivals', radius_m)}) AS corners"))
 
 
 def _distinct_positions(sites: DataFrame) -> DataFrame:
@@ -170,7 +152,8 @@ def _sift(entrants: DataFrame, width: float, contest: _Contest, wanted: DataFram
     """Split the entrants' tiles into tiles of `width`, keeping in each its leader and their challengers."""
     parent = ["parent_x", "parent_y"]
     entrants = entrants.withColumnsRenamed(dict(zip(_TILE, parent)))
-    offsets = [f"centre.{axis} - (tile_{axis} + 0.5d) * {width}d AS {axis}" for axis in "xy"] + [f"{width / 2}d AS half"]
+    offsets = [f"centre.{axis} - (tile_{axis} + 0.5d) * {width}d AS {axis}" for axis in "xy"]
+    offsets.append(f"{width / 2}d AS half")
     children = entrants
     for axis in "xy":
         first = f"parent_{axis} * {_SPLIT}"
@@ -200,39 +183,6 @@ def _within(radius_m: float) -> str:
     return f"{gap_x} * {gap_x} + {gap_y} * {gap_y} <= {radius_m**2}d"
 
 
-# Convex shapes within a tile are open, anticlockwise lists of corners measured from its middle.
-# A half-plane (`x`, `y`, `bound`) holds the points p with x * p.x + y * p.y <= bound.
-_CORNERS = "array<struct<x: double, y: double>>"
-_WHOLE_TILE = """array(struct(-half AS x, -half AS y), struct(half AS x, -half AS y),
-    struct(half AS x, half AS y), struct(-half AS x, half AS y))"""
-
-
-def _side_bound(site: str, normal: str, radius_m: float) -> str:
-    return f"({normal}.x * {site}.x + {normal}.y * {site}.y + {shapes.apothem(radius_m)}d)"
-
-
-def _inside_side(site: str, normal: str, radius_m: float) -> str:
-    return f"struct({normal}.x AS x, {normal}.y AS y, {_side_bound(site, normal, radius_m)} AS bound)"
-
-
-def _sides_in_tile(site: str, radius_m: float) -> str:
-    """The outward normals of the sides of a site's buffer that have part of the tile beyond them."""
-    normals = shapes.unit_vectors([shapes.SIDE_ANGLE * (side + 0.5) for side in range(shapes.BUFFER_SIDES)])
-    return f"filter({normals}, n -> half * (abs(n.x) + abs(n.y)) > {_side_bound(site, 'n', radius_m)})"
-
-
-def _clip(corners: str, half_planes: str) -> str:
-    """The part of a convex shape within all the half-planes (Sutherland and Hodgman, CACM 1974)."""
-    a_out, b_out = (f"(plane.x * {p}.x + plane.y * {p}.y - plane.bound)" for p in "ab")
-    crossing = ", ".join(f"a.{axis} + (b.{axis} - a.{axis}) * {a_out} / ({a_out} - {b_out}) AS {axis}" for axis in "xy")
-    return f"""aggregate({half_planes}, {corners}, (shape, plane) -> IF(
-        forall(shape, a -> {a_out} <= 0),
-        shape,
-        flatten(zip_with(shape, concat(slice(shape, 2, size(shape)), slice(shape, 1, 1)), (a, b) -> CASE
-            WHEN {a_out} <= 0 THEN IF({b_out} <= 0, array(a), array(a, struct({crossing})))
-            ELSE IF({b_out} <= 0, array(struct({crossing})), array()) END))))"""
-
-
 def _placed_rings(pieces: DataFrame) -> DataFrame:
     position = ", ".join(f"corner.{axis} + (tile_{axis} + 0.5d) * width AS {axis}" for axis in "xy")
     ring = f"transform(concat(corners, slice(corners, 1, 1)), corner -> struct({position}))"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfmile.functions.counts import total
 from halfmile.operators.merging import split_on_null_key, union_all
-from halfmile.plans.inputs import ALL_WORKERS, SIDES, Inputs, Side
+from halfmile.plans.inputs import ALL_WORKERS, SIDES, SURVEYS, Inputs, Side, Survey
 from halfmile.sources.layouts import FLOW_BREAKDOWNS, SLICE_TAGS, WORKER_BREAKDOWNS
 
 # Education covers only older workers, so it is not expected to add up to the total.
@@ -91,6 +91,29 @@ def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unmatched_group_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what the block-group estimates would silently lose or count twice.
+
+    The `problem` of a code is 'no_shape' if it has counts but no usable group, 'no_counts' if it
+    is a usable group without a row, and 'repeated' if several of its rows would be added up.
+    """
+    data = Inputs(spark, data_dir)
+
+    def sightings(survey: Survey) -> DataFrame:
+        counts = data.survey(survey).selectExpr("geoid", "1 AS row_count", f"{survey.count} AS people")
+        groups = data.groups(survey.vintage).selectExpr("geoid", "1 AS shapes")
+        return union_all([counts, groups]).withColumn("survey", F.lit(survey.family.table))
+
+    problem = "CASE WHEN shapes = 0 THEN 'no_shape' WHEN row_count = 0 THEN 'no_counts' ELSE 'repeated' END AS problem"
+    return (
+        union_all([sightings(survey) for survey in SURVEYS])
+        .groupBy("survey", "geoid")
+        .agg(*(total(name).alias(name) for name in ("shapes", "row_count", "people")))
+        .where("shapes = 0 OR row_count != 1")
+        .selectExpr("survey", "geoid", problem, "row_count", "people")
+    )
+
+
 def heavy_work_blocks(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
     """Find work blocks with a suspiciously large share of all flow rows, such as head offices.
 

@@ -1,28 +1,26 @@
-"""Where people travel to work: between counties, towns, tracts and sites, and how far."""
+"""Where people travel to work: between counties, towns and tracts, and how far."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfmile.functions.buffers import MILE_M
 from halfmile.functions.counts import ratio, total
 from halfmile.functions.geocodes import county_of, tract_of
-from halfmile.functions.shapes import MILE_M, distance
+from halfmile.functions.shapes import distance
 from halfmile.operators import graph
 from halfmile.operators.flows import attach_ends, sum_between_areas
-from halfmile.operators.layers import buffer_sites
-from halfmile.operators.overlay import spatial_join
-from halfmile.operators.skew import lookup, salted_join, top_per_group
+from halfmile.operators.skew import lookup, top_per_group
 from halfmile.operators.statistics import weighted_quantiles
 from halfmile.plans.inputs import ALL_JOB_TYPES, EMPLOYEES, RESIDENTS, STUDY_YEAR, Inputs, Side
-from halfmile.runtime import concurrently, materialize, materialize_and_measure
+from halfmile.runtime import concurrently, materialize
 
 NO_PLACE = 9999999
 DISTANCE_BANDS_MILES = (0, 1, 5, 10, 25, 50)
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
-_FLOWS_PER_TASK = 100_000
 
 
 def county_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +65,17 @@ def top_work_tracts(spark: SparkSession, data_dir: str, *, limit: int = 5, year:
     )
 
 
-def _trips(data: Inputs) -> DataFrame:
+def measured_trips(data: Inputs, year: int | None = None) -> DataFrame:
     """The commutes between usable blocks, with the `metres` between the blocks' centres."""
     centres = materialize(data.block_centres().select("geoid10", "centre"))
-    return attach_ends(data.commutes(year=None), centres).withColumn("metres", distance("home_centre", "work_centre"))
+    return attach_ends(data.commutes(year), centres).withColumn("metres", distance("home_centre", "work_centre"))
 
 
 def commute_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each county's residents travel to work, by year and band of distance."""
     reached = " ".join(f"WHEN metres >= {miles * MILE_M}d THEN {miles}" for miles in reversed(DISTANCE_BANDS_MILES))
     return (
-        _trips(Inputs(spark, data_dir))
+        measured_trips(Inputs(spark, data_dir))
         .groupBy(county_of("h_geocode").alias("county"), "year", F.expr(f"CASE {reached} END AS band_miles"))
         .agg(F.sum("s000").alias("jobs"), F.expr("sum(s000 * metres) / sum(s000) AS mean_m"))
     )
@@ -85,7 +83,8 @@ def commute_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commute_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the median and the 90th percentile of commute distance, to a centimetre, per work county and year."""
-    trips = _trips(Inputs(spark, data_dir)).withColumns({"county": county_of("w_geocode"), "jobs": F.col("s000")})
+    trips = measured_trips(Inputs(spark, data_dir)).withColumnRenamed("s000", "jobs")
+    trips = trips.withColumn("county", county_of("w_geocode"))
     return weighted_quantiles(trips, ["county", "year"], "metres", "jobs", {"median_m": 0.5, "p90_m": 0.9}, 0.01)
 
 
@@ -94,7 +93,8 @@ def approx_distinct_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The flows are read once, into a HyperLogLog sketch per tract and year; the rest merges sketches.
     """
-    flows = Inputs(spark, data_dir).table("od_flows").where("s000 > 0").dropna(subset=["h_geocode", "w_geocode", "year"])
+    flows = Inputs(spark, data_dir).table("od_flows")
+    flows = flows.where("s000 > 0 AND h_geocode IS NOT NULL AND w_geocode IS NOT NULL AND year IS NOT NULL")
     rollups = """stack(4, 'tract', tract, year, 'tract', tract, NULL, 'county', county, year, 'county', county, NULL)
         AS (level, area_code, year)"""
     return (
@@ -109,48 +109,6 @@ def approx_distinct_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def site_commute_shed(spark: SparkSession, data_dir: str, *, year: int = STUDY_YEAR) -> DataFrame:
-    """Show in which tracts the people who work near each site live. Unknown homes have a null tract."""
-    data = Inputs(spark, data_dir)
-    flows = data.commutes(year)
-    homes = lookup(flows, data.areas("trct").toDF("h_geocode", "home_tract"), ["h_geocode"], "left")
-    arrivals = homes.groupBy("w_geocode", "home_tract").agg(F.sum("s000").alias("jobs"))
-    pieces = data.block_pieces("site_id").withColumnRenamed("geoid10", "w_geocode")
-    matches = salted_join(arrivals, pieces, ["w_geocode"], rows_per_task=_FLOWS_PER_TASK, key_source=flows)
-    return matches.groupBy("site_id", "home_tract").agg(F.expr("sum(jobs * area_proportion) AS jobs"))
-
-
-def site_to_site_flows(
-    spark: SparkSession, data_dir: str, *, min_jobs: float = 10, year: int = STUDY_YEAR
-) -> DataFrame:
-    """Estimate how many people live near one site and work near another, as the demand for a link.
-
-    One end of the flows is summed to sites before the other is touched, so a flow never meets
-    every pair of the sites at its two ends. Sites at one position are worked out once.
-    """
-    data = Inputs(spark, data_dir)
-    sites = data.sites().select("site_id", "centre")
-    spots = sites.groupBy("centre").agg(F.min("site_id").alias("spot"))
-    pieces = spatial_join(data.blocks(), buffer_sites(spots).select("spot", "outline"))
-    members = sites.join(spots, "centre").select("site_id", "spot")
-    pieces, members = concurrently(spark, [partial(materialize, pieces), partial(materialize, members)])
-    commutes = data.commutes(year)
-
-    def to_sites(flows: DataFrame, block: str, spot: str, other_end: str) -> DataFrame:
-        weights = pieces.selectExpr(f"geoid10 AS {block}", f"spot AS {spot}", "area_proportion")
-        matches = salted_join(flows, weights, [block], rows_per_task=_FLOWS_PER_TASK, key_source=commutes)
-        return matches.groupBy(spot, other_end).agg(F.expr("sum(jobs * area_proportion) AS jobs"))
-
-    flows = commutes.groupBy("h_geocode", "w_geocode").agg(F.sum("s000").alias("jobs"))
-    links = to_sites(to_sites(flows, "w_geocode", "work", "h_geocode"), "h_geocode", "home", "work")
-    return (
-        links.where(F.col("jobs") >= min_jobs)
-        .join(members.toDF("home_site_id", "home"), "home")
-        .join(members.toDF("work_site_id", "work"), "work")
-        .select("home_site_id", "work_site_id", "jobs")
-    )
-
-
 def balance_flows(spark: SparkSession, data_dir: str, *, year: int = STUDY_YEAR, iterations: int = 20) -> DataFrame:
     """Project the year before's tract commuting matrix onto this year's residence and workplace totals."""
     data = Inputs(spark, data_dir)
@@ -187,10 +145,9 @@ def labour_market_areas(
     members = flows.selectExpr("explode(array(home, work)) AS trct").distinct().selectExpr("trct", "trct AS area")
     areas = materialize(_area_figures(flows, containment))
     for _ in range(max_passes):
-        merges = _strongest_ties(flows, areas)
         if areas.where("NOT self_contained").isEmpty():
             break
-        merged = graph.connected_components(merges)
+        merged = graph.connected_components(_strongest_ties(flows, areas))
         flows = graph.relabel(graph.relabel(flows, "home", merged), "work", merged)
         flows, members = concurrently(
             spark,
@@ -218,7 +175,8 @@ def _area_figures(flows: DataFrame, containment: float) -> DataFrame:
     figures = ("area_residents", "area_jobs", "live_and_work")
     ends = f"stack(2, home, jobs, 0L, IF(home = work, jobs, 0), work, 0L, jobs, 0L) AS (area, {', '.join(figures)})"
     areas = flows.selectExpr(ends).groupBy("area").agg(*(total(name).alias(name) for name in figures))
-    return areas.withColumn("self_contained", F.expr("live_and_work / greatest(area_residents, area_jobs)") > containment)
+    lesser_share = F.expr("live_and_work / greatest(area_residents, area_jobs)")
+    return areas.withColumn("self_contained", lesser_share > containment)
 
 
 def _strongest_ties(flows: DataFrame, areas: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfmile.functions.buffers import MILE_M
 from halfmile.functions.counts import ratio, total
+from halfmile.functions.geocodes import county_of
 from halfmile.functions.geodesy import ellipsoid_area
-from halfmile.functions.shapes import MILE_M
 from halfmile.operators import planar
 from halfmile.operators.graph import connected_components, relabel
 from halfmile.operators.merging import union_all
@@ -48,7 +49,8 @@ def geography_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def district_job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total jobs and low-wage jobs per year for metro areas, postal areas, places and districts."""
     data, sums = Inputs(spark, data_dir), [total(name).alias(name) for name in ("jobs", "low_wage_jobs")]
-    counts = data.counts(EMPLOYEES, "year", "c000 AS jobs", "ce01 AS low_wage_jobs", year=None).where("year IS NOT NULL")
+    counts = data.counts(EMPLOYEES, "year", "c000 AS jobs", "ce01 AS low_wage_jobs", year=None)
+    counts = counts.where("year IS NOT NULL")
     return (
         counts.groupBy("geoid10", "year")
         .agg(*sums)
@@ -78,6 +80,36 @@ def industry_location_quotients(spark: SparkSession, data_dir: str, *, year: int
     return compared.selectExpr("trct", "industry", "jobs", "jobs / tract_jobs / state_share AS quotient")
 
 
+def county_shift_share(spark: SparkSession, data_dir: str, *, since: int = 2009, year: int = STUDY_YEAR) -> DataFrame:
+    """Explain each county's job growth between two years by shift-share analysis.
+
+    The change is the sum of `overall_effect` (had it grown like all counties), `industry_effect`
+    (what its mix of industries adds to that) and `local_effect` (the rest).
+    """
+    counts = Inputs(spark, data_dir).counts(EMPLOYEES, "year", *INDUSTRIES, year=None)
+    sums = [total(name).alias(name) for name in ("start_jobs", "end_jobs")]
+    industries = materialize(
+        counts.where(F.col("year").isin(since, year) & F.col("geoid10").isNotNull())
+        .groupBy(county_of("geoid10").alias("county"), "year")
+        .agg(*(F.expr(f"sum(greatest({industry}, 0)) AS {industry}") for industry in INDUSTRIES))
+        .unpivot(["county", "year"], None, "industry", "jobs")
+        .selectExpr("*", f"IF(year = {since}, jobs, 0) AS start_jobs", f"IF(year = {year}, jobs, 0) AS end_jobs")
+    )
+    growth = F.coalesce(ratio("sum(end_jobs - start_jobs)", "sum(start_jobs)"), F.lit(0.0))
+    overall = F.col("start_jobs") * industries.agg(growth).scalar()
+    return (
+        industries.join(F.broadcast(industries.groupBy("industry").agg(growth.alias("growth"))), "industry")
+        .groupBy("county")
+        .agg(*sums, F.expr("sum(start_jobs * growth) AS expected"))
+        .withColumn("overall_effect", overall)
+        .selectExpr(
+            "* EXCEPT (expected)",
+            "expected - overall_effect AS industry_effect",
+            "end_jobs - start_jobs - expected AS local_effect",
+        )
+    )
+
+
 def block_job_access(
     spark: SparkSession, data_dir: str, *, reach_m: float = 2 * MILE_M, year: int | None = STUDY_YEAR
 ) -> DataFrame:

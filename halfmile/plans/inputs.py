@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
+from halfmile.functions.buffers import HALF_MILE_M
 from halfmile.functions.counts import total
 from halfmile.functions.geocodes import geocode_to_text
-from halfmile.functions.geodesy import DEFAULT_UTM_ZONE
+from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, to_utm
 from halfmile.operators import layers
 from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import spatial_join
+from halfmile.operators.skew import salted_join
 from halfmile.sources import layouts
 from halfmile.sources.csv_files import read_csv_strict
 from halfmile.sources.tables import read_table
@@ -108,14 +110,26 @@ class Inputs:
         """The usable blocks in the UTM plane: `geoid10`, `centre`, `sqmeters`."""
         return layers.zone_centres(self.blocks(), self.utm_zone)
 
-    def buffers(self, *site_columns: str, radius_m: float = shapes.HALF_MILE_M) -> DataFrame:
+    def buffers(self, *site_columns: str, radius_m: float = HALF_MILE_M) -> DataFrame:
         """These columns of the usable sites, with the `outline` of their buffers in degrees."""
         return layers.buffer_sites(self.sites(), radius_m, self.utm_zone).select(*site_columns, "outline")
 
-    def block_pieces(self, *site_columns: str, radius_m: float = shapes.HALF_MILE_M) -> DataFrame:
+    def block_pieces(self, *site_columns: str, radius_m: float = HALF_MILE_M) -> DataFrame:
         """These site columns with the `geoid10` and `area_proportion` of each block in the buffer."""
         return spatial_join(self.blocks(), self.buffers(*site_columns, radius_m=radius_m)).drop("inside")
 
+    def spot_pieces(self) -> tuple[DataFrame, DataFrame]:
+        """Block pieces for each `spot`, a distinct position, and the `spot` of each `site_id`.
+
+        For jobs with much work per piece: however many sites share a position, it is done once.
+        """
+        sites = self.sites().select("site_id", F.col("lonlat").alias("position"))
+        spots = sites.groupBy("position").agg(F.min("site_id").alias("spot"))
+        centres = spots.select("spot", to_utm("position", self.utm_zone).alias("centre"))
+        buffers = layers.buffer_sites(centres, utm_zone=self.utm_zone).select("spot", "outline")
+        members = salted_join(sites, spots, ["position"]).drop("position")
+        return spatial_join(self.blocks(), buffers).drop("inside"), members
+
     def areas(self, *columns: str) -> DataFrame:
         """Crosswalk columns by `geoid10`."""
         return self.table("crosswalk").selectExpr("tabblk2010 AS geoid10", *columns)

@@ -115,10 +115,12 @@ def build_warehouse(
         warehouse.read(DELIVERED_FILES)
         .where(F.col("family").isin([family.name for family in _EMPLOYMENT_FAMILIES]))
         .groupBy(*WHOLE_BATCH)
-        .agg(F.count("*").alias("files"), F.sum("data_lines").alias("data_lines"), F.sum("bad_lines").alias("bad_lines"))
+        .agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in ("data_lines", "bad_lines")))
         .join(written, list(WHOLE_BATCH), "left")
         .selectExpr(
-            "* EXCEPT (count)", "IF(bad_lines = 0, 'published', 'rejected') AS status", "nvl(count, 0) AS rows_published"
+            "* EXCEPT (count)",
+            "IF(bad_lines = 0, 'published', 'rejected') AS status",
+            "nvl(count, 0) AS rows_published",
         )
     )
     return TableStore(spark, warehouse.root.uri).replace("ledger", ledger)

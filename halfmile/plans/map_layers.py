@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
+from halfmile.functions.buffers import HALF_MILE_M, SIDES
 from halfmile.functions.geocodes import tract_of, trim_geoid
 from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, ellipsoid_area, to_utm, utm_srid
 from halfmile.functions.outlines import link_edges
-from halfmile.functions.shapes import HALF_MILE_M
 from halfmile.operators import layers, overlay, planar
+from halfmile.operators.apportion import attach_count_rows
 from halfmile.operators.merging import union_all
 from halfmile.operators.spatial_join import CELL_DEGREES, cell_cover
 from halfmile.plans.inputs import POPULATION_2010, SURVEYS, Inputs, Survey, group_layer_name
@@ -79,7 +80,7 @@ def site_buffers(
     buffers = buffer_table(Inputs(spark, data_dir, utm_zone), radius_m)
     stored = TableStore(spark, out_dir).replace("site_buffers", buffers)
     vertices = (
-        stored.withColumn("metres", F.expr(f"slice(buff_geom.polygons[0][0], 1, {shapes.BUFFER_SIDES})"))
+        stored.withColumn("metres", F.expr(f"slice(buff_geom.polygons[0][0], 1, {SIDES})"))
         .selectExpr("*", "posexplode(metres) AS (index, vertex)")
         .selectExpr("*", "index + 1 AS vertex_no", "outline[index] AS degrees")
     )
@@ -118,7 +119,8 @@ def groups_with_survey_counts(spark: SparkSession, data_dir: str, out_dir: str |
 
     def attach(survey: Survey) -> DataFrame:
         name = survey.family.table
-        layer = store.replace(f"groups_{name}", data.table("block_groups").join(data.survey(survey), ["geoid", "vintage"]))
+        matches = attach_count_rows(data.table("block_groups"), data.survey(survey), ["geoid", "vintage"])
+        layer = store.replace(f"groups_{name}", matches)
         return layer.drop("bg_geom").withColumnRenamed(survey.count, "total").withColumn("survey", F.lit(name))
 
     counts = union_all(concurrently(spark, (partial(attach, survey) for survey in SURVEYS)))

@@ -72,11 +72,20 @@ def _kmeans_centres(mixes: DataFrame, sites: int, types: int) -> list[list[float
     ordered = mixes.repartition(1 + sites // _SITES_PER_PARTITION, "site_id").sortWithinPartitions("site_id")
     vectors = ordered.select(array_to_vector("mix").alias("features")).persist()
     try:
-        runs = (partial(KMeans(k=types, seed=seed, maxIter=50, tol=1e-3).fit, vectors) for seed in range(_KMEANS_STARTS))
+        starts = (KMeans(k=types, seed=seed, maxIter=50, tol=1e-3) for seed in range(_KMEANS_STARTS))
+        runs = (partial(start.fit, vectors) for start in starts)
         best = min(concurrently(mixes.sparkSession, runs), key=lambda model: round(model.summary.trainingCost, 9))
+        centres = [centre.tolist() for centre, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
     finally:
         vectors.unpersist()
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    # With few distinct mixes a run can leave types unused; the worst-fitting sites then found them.
+    while len(centres) < types:
+        misfit = F.struct(_nearest(dict(enumerate(centres)))["distance"], "mix")
+        distance, mix = mixes.agg(F.max(misfit)).first()[0]
+        if distance < _DEGENERATE:
+            break
+        centres.append(mix)
+    return sorted(centres)
 
 
 def _gap(mean: str) -> str:
@@ -104,7 +113,8 @@ def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = flows = materialize(flows)
     for end in ("home", "work"):
         sizes = flows.groupBy(F.col(f"{end}_tract").alias("tract"), "year").agg(F.sum("jobs").alias("jobs"))
-        tracts = sizes.join(centres, "tract").selectExpr("year", *(f"{c} AS {end}_{c}" for c in ("tract", "jobs", "x", "y")))
+        renamed = (f"{name} AS {end}_{name}" for name in ("tract", "jobs", "x", "y"))
+        tracts = sizes.join(centres, "tract").selectExpr("year", *renamed)
         pairs = pairs.join(tracts, ["year", f"{end}_tract"])
     samples = (
         pairs.selectExpr("*", "hypot(home_x - work_x, home_y - work_y) AS metres")
@@ -158,7 +168,8 @@ def impute_group_population(spark: SparkSession, data_dir: str, out_dir: str | N
         *(F.expr(f"sum(IF(side = '{side.name}', c000, 0)) AS {side.name}") for side in SIDES),
         F.expr("count_if(side = 'residents') AS inhabited_blocks"),
     )
-    observed = data.survey(POPULATION_2013).where("pop_tot >= 0").groupBy("geoid").agg(F.avg("pop_tot").alias("observed"))
+    estimates = data.survey(POPULATION_2013).where("pop_tot >= 0")
+    observed = estimates.groupBy("geoid").agg(F.avg("pop_tot").alias("observed"))
     area = ellipsoid_area(F.when(zone_problem("bg_geom").isNull(), F.col("bg_geom.polygons")))
     features = {
         "residents": "residents",
@@ -179,7 +190,8 @@ def impute_group_population(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     # Errors grow with a group's size, so large groups weigh less.
     model = fit_linear(groups.where("role = 'train'"), "observed", list(features), F.expr("1 / (residents + 100)"))
-    scored = groups.select("geoid", "role", "observed", F.greatest(predict_linear(model), F.lit(0.0)).alias("predicted"))
+    predicted = F.greatest(predict_linear(model), F.lit(0.0))
+    scored = groups.select("geoid", "role", "observed", predicted.alias("predicted"))
     held_out = scored.where("role = 'test'").select("observed", "predicted", F.lit(train["mean"]).cast("double"))
     _publish(TableStore(spark, out_dir), "group_population", model, held_out)
     return scored
@@ -235,7 +247,7 @@ def _publish(store: TableStore, name: str, model: Mapping[str, float], held_out:
     terms = ", ".join(f"('{term}', {value}d)" for term, value in model.items())
     coefficients = store.spark.sql(f"VALUES {terms} AS model (term, coefficient)").coalesce(1)
     errors = held_out.toDF("truth", "model", "baseline").selectExpr(
-        "count(*) AS test_rows", "avg(abs(model - truth)) AS model_error", "avg(abs(baseline - truth)) AS baseline_error"
+        "count(*) AS test_rows", *(f"avg(abs({guess} - truth)) AS {guess}_error" for guess in ("model", "baseline"))
     )
     writes = [partial(store.replace, f"{name}_model", coefficients), partial(store.replace, f"{name}_errors", errors)]
     _log.info("%s: %s", name, concurrently(store.spark, writes)[1].first().asDict())

@@ -15,7 +15,7 @@ from halfmile.operators.merging import greatest_per_key, split_on_null_key, unio
 from halfmile.operators.skew import lookup
 from halfmile.plans.inputs import ALL_JOB_TYPES, ALL_WORKERS, STUDY_YEAR
 from halfmile.plans.loads import load_crosswalk, load_od, load_rac, load_wac
-from halfmile.runtime import concurrently, materialize
+from halfmile.runtime import concurrently, materialize, spread
 from halfmile.sources.layouts import FLOW_COUNTS, SLICE_TAGS, WORKPLACE_COUNTS
 from halfmile.sources.store import TableStore
 from halfmile.sources.tables import read_table
@@ -45,7 +45,8 @@ def tag_untagged_rows(
     """Finish a stopped load: give a year, job type and segment to the residence rows that have no year."""
     counts = read_table(spark, data_dir, "rac_counts")
     tagged = update_where(counts, F.col("year").isNull(), {"year": year, "jt": jt, "seg": seg})
-    return TableStore(spark, out_dir).replace("rac_counts", tagged).select("h_geocode", "c000", "createdate", *SLICE_TAGS)
+    table = TableStore(spark, out_dir).replace("rac_counts", tagged)
+    return table.select("h_geocode", "c000", "createdate", *SLICE_TAGS)
 
 
 def upsert_od(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,14 +55,18 @@ def upsert_od(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     On the same day a delivered row beats a stored one, and then greater counts win, so the order
     of batches does not matter. Rows with a null in their key are stored apart.
     """
-    store = TableStore(spark, out_dir)
-    candidates = _stored_and_delivered(read_table(spark, data_dir, "od_flows"), load_od(spark, data_dir, store.root.uri))
+    store, stored = TableStore(spark, out_dir), read_table(spark, data_dir, "od_flows")
+    candidates = _stored_and_delivered(stored, load_od(spark, data_dir, store.root.uri))
     keyed, null_keys = split_on_null_key(candidates, _FLOW_KEY)
     order = ["createdate", "delivered", *FLOW_COUNTS, "jt"]
-    merged = greatest_per_key(keyed, _FLOW_KEY, order, is_new="every(delivered)")
     action = "CASE WHEN is_new THEN 'inserted' WHEN delivered THEN 'updated' ELSE 'kept' END AS action"
-    merged = merged.selectExpr(*_FLOW_KEY, "jt", *FLOW_COUNTS, "createdate", action)
-    return _replace_with_quarantine(store, "od_flows", merged, null_keys)
+    merged = (
+        greatest_per_key(spread(keyed, *_FLOW_KEY), _FLOW_KEY, order, is_new="every(delivered)")
+        .withColumn("seg", F.expr("string(NULL)"))
+        .selectExpr(*stored.columns, action)
+    )
+    table = _replace_with_quarantine(store, "od_flows", merged, null_keys)
+    return table.selectExpr(*_FLOW_KEY, "jt", *FLOW_COUNTS, "createdate", "action")
 
 
 def replace_rac_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +87,8 @@ def replace_rac_slices(spark: SparkSession, data_dir: str, out_dir: str | None =
 def crosswalk_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge crosswalk releases into a history of each block's place and postal area, one row per version."""
     store = TableStore(spark, out_dir)
-    seen = _stored_and_delivered(read_table(spark, data_dir, "crosswalk"), load_crosswalk(spark, data_dir, store.root.uri))
+    delivered = load_crosswalk(spark, data_dir, store.root.uri)
+    seen = _stored_and_delivered(read_table(spark, data_dir, "crosswalk"), delivered)
     seen = seen.where("tabblk2010 IS NOT NULL").withColumn("valid_from", F.expr("nvl(createdate, 0)"))
     # One observation per release day leaves each block's window only as long as the list of releases.
     observations = greatest_per_key(seen, ["tabblk2010", "valid_from"], ["delivered", "stplc", "zcta"])

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
+from halfmile.functions.buffers import HALF_MILE_M, buffer_area, shared_buffer_area
 from halfmile.functions.counts import total
 from halfmile.functions.geocodes import county_of
-from halfmile.functions.shapes import BUFFER_SIDES, HALF_MILE_M, SIDE_ANGLE
 from halfmile.operators import planar, territories
 from halfmile.operators.graph import greedy_cover
 from halfmile.operators.layers import buffer_sites
@@ -30,38 +30,16 @@ def site_buffer_overlaps(
     """Find the pairs of sites whose buffers overlap, and which therefore count the same people."""
     sites = Inputs(spark, data_dir).sites().select("site_id", "centre")
     near = distance_join(sites.toDF("site_a", "a"), "a", sites.toDF("site_b", "b"), "b", 2 * radius_m)
-    apart = _shared_buffer_area("(b.x - a.x)", "(b.y - a.y)", radius_m)
-    overlap = F.explode(F.array(F.when(F.col("distance_m") > 0, apart).otherwise(_buffer_area(radius_m))))
+    apart = shared_buffer_area("(b.x - a.x)", "(b.y - a.y)", radius_m)
+    overlap = F.explode(F.array(F.when(F.col("distance_m") > 0, apart).otherwise(buffer_area(radius_m))))
     return (
         near.where("site_a < site_b")
         .select("site_a", "site_b", "distance_m", overlap.alias("overlap_sqmeters"))
         .where(F.col("overlap_sqmeters") > min_sqmeters)
-        .withColumn("overlap_share", F.least(F.col("overlap_sqmeters") / _buffer_area(radius_m), F.lit(1.0)))
+        .withColumn("overlap_share", F.least(F.col("overlap_sqmeters") / buffer_area(radius_m), F.lit(1.0)))
     )
 
 
-def _buffer_area(radius_m: float) -> float:
-    return BUFFER_SIDES * radius_m**2 * math.sin(SIDE_ANGLE) / 2
-
-
-def _shared_buffer_area(dx: str, dy: str, radius_m: float) -> Column:
-    """The area common to two equal buffers that are (dx, dy) apart.
-
-    The overlap is symmetric about the sites' midpoint. It is a fan of triangles from there, one
-    pair for each direction of the sides, whose base is the part of that side in the other buffer.
-    """
-    apothem, half_side = f"{radius_m * math.cos(SIDE_ANGLE / 2)}d", f"{radius_m * math.sin(SIDE_ANGLE / 2)}d"
-    normals = shapes.unit_vectors([SIDE_ANGLE * (side + 0.5) for side in range(BUFFER_SIDES // 2)])
-    offsets = f"""transform({normals},
-        n -> struct(abs(n.x * {dx} + n.y * {dy}) AS depth, abs(n.x * {dy} - n.y * {dx}) AS shift))"""
-    # At this depth the other buffer is bounded by the sides that are `turn` away from this one.
-    level = f"least(abs({apothem} - o.depth), {apothem})"
-    turn = f"(greatest(rint(acos({level} / {radius_m}d) / {SIDE_ANGLE}d), 1) * {SIDE_ANGLE}d)"
-    half_chord = f"({apothem} - {level} * cos({turn})) / sin({turn})"
-    base = f"least(greatest({half_side} + {half_chord} - o.shift, 0), 2 * {half_side})"
-    return F.expr(f"aggregate({offsets}, 0d, (area, o) -> area + {base} * greatest({apothem} - o.depth / 2, 0))")
-
-
 def _inhabited_trapezoids(data: Inputs, year: int | None, *columns: Column) -> DataFrame:
     """The trapezoids of the blocks with residents, with those residents per square metre as `density`."""
     blocks = spread(data.blocks().join(data.block_totals(RESIDENTS, year=year), "geoid10"), "geoid10")
@@ -76,9 +54,12 @@ def network_coverage(
     data, county = Inputs(spark, data_dir), county_of("geoid10").alias("county")
     ground = materialize(territories.covered_ground(data.sites(), radius_m))
     covered = planar.shared_areas(
-        planar.ring_trapezoids(ground, *_OVERLAY_CELL_M), _inhabited_trapezoids(data, year, county), ["county", "density"]
+        planar.ring_trapezoids(ground, *_OVERLAY_CELL_M),
+        _inhabited_trapezoids(data, year, county),
+        by=["county", "density"],
     )
-    everyone = data.blocks().join(data.block_totals(RESIDENTS, year=year), "geoid10", "left").select(county, "residents")
+    blocks = data.blocks().join(data.block_totals(RESIDENTS, year=year), "geoid10", "left")
+    everyone = blocks.select(county, "residents")
     return (
         union_all([everyone, covered])
         .groupBy("county")
@@ -154,5 +135,5 @@ def quick_residents_per_site(
     """
     data = Inputs(spark, data_dir)
     homes = data.blocks().join(data.block_totals(RESIDENTS, year=year), "geoid10")
-    circle_m = math.sqrt(_buffer_area(radius_m) / math.pi)
+    circle_m = math.sqrt(buffer_area(radius_m) / math.pi)
     return sum_in_circles(data.sites().select("site_id", "lonlat"), homes, "residents", circle_m)

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from halfmile.functions.buffers import MILE_M
 from halfmile.functions.counts import ratio, total
 from halfmile.functions.geocodes import group_of
 from halfmile.functions.geodesy import ellipsoid_area
-from halfmile.functions.shapes import MILE_M
-from halfmile.operators.apportion import apportion, apportioned_total, attach_count_rows, attach_counts
+from halfmile.operators.apportion import apportion, apportioned_total, attach_count_rows, attach_counts, for_each_site
 from halfmile.operators.layers import buffer_sites
 from halfmile.operators.merging import split_on_null_key, union_all
 from halfmile.operators.overlay import spatial_join
@@ -48,13 +48,37 @@ def apportioned_block_counts(
     return union_all(concurrently(spark, (partial(working, side) for side in SIDES)))
 
 
+def site_estimate_quality(spark: SparkSession, data_dir: str, *, year: int | None = STUDY_YEAR) -> DataFrame:
+    """Show how far each site's resident total can be trusted.
+
+    `mapped_share` is the part of the buffer that lies on usable blocks. `unrounded_residents` is
+    the total without rounding each piece. `fewest_residents` counts only the blocks wholly inside
+    and `most_residents` all that are touched, which bound the truth wherever in a block people live.
+    """
+    data = Inputs(spark, data_dir)
+    buffers = data.buffers("site_id").withColumn("buffer_area", ellipsoid_area(F.expr("array(array(outline))")))
+    blocks = data.blocks().withColumn("block_area", ellipsoid_area("polygons"))
+    pieces = materialize(spatial_join(blocks, buffers))
+    figures = attach_counts(pieces, data.counts(RESIDENTS, "c000", year=year), ["geoid10"]).select(
+        "site_id",
+        (apportion("c000") * F.col("copies")).alias("residents"),
+        F.expr("c000 * copies * area_proportion AS unrounded_residents"),
+        F.expr("IF(inside, c000, least(c000, 0)) * copies AS fewest_residents"),
+        F.expr("IF(inside, c000, greatest(c000, 0)) * copies AS most_residents"),
+    )
+    mapped = pieces.selectExpr("site_id", "block_area * area_proportion / buffer_area AS mapped_share")
+    rows = union_all([data.sites().select("site_id"), mapped, figures])
+    return rows.groupBy("site_id").agg(*(total(name).alias(name) for name in rows.columns[1:]))
+
+
 def site_job_profile(spark: SparkSession, data_dir: str, *, year: int | None = STUDY_YEAR) -> DataFrame:
     """Profile the residents and employees around each site by age, earnings, industry and every other count."""
     data = Inputs(spark, data_dir)
     counts = union_all([data.counts(side, f"'{side.name}' AS side", *side.counts, year=year) for side in SIDES])
-    matches = attach_counts(data.block_pieces("site_id"), counts, ["geoid10"])
-    wide = matches.groupBy("site_id", "side").agg(*(apportioned_total(count, count) for count in EMPLOYEES.counts))
-    profile = wide.unpivot(["site_id", "side"], None, "measure", "total")
+    pieces, members = data.spot_pieces()
+    matches = attach_counts(pieces, counts, ["geoid10"])
+    wide = matches.groupBy("spot", "side").agg(*(apportioned_total(count, count) for count in EMPLOYEES.counts))
+    profile = for_each_site(wide, members).unpivot(["site_id", "side"], None, "measure", "total")
     return profile.where(f"side = '{EMPLOYEES.name}' OR measure IN {RESIDENTS.counts}")
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfmile.filesystem import Location
+from halfmile.functions.buffers import HALF_MILE_M
 from halfmile.functions.geodesy import DEFAULT_UTM_ZONE
-from halfmile.functions.shapes import HALF_MILE_M
 from halfmile.operators.apportion import apportion, apportioned_total, attach_counts
 from halfmile.operators.layers import buffer_sites
 from halfmile.operators.merging import union_all
@@ -27,7 +27,7 @@ from halfmile.runtime import concurrently, materialize
 from halfmile.sources.csv_files import export_csv, read_export
 from halfmile.sources.loading import load_batches
 from halfmile.sources.store import TableStore, Warehouse
-from halfmile.sources.tables import table_path
+from halfmile.sources.tables import table_fingerprint
 
 NEW_SITES_FROM = datetime(2015, 10, 1, tzinfo=timezone.utc)
 
@@ -145,19 +145,25 @@ class Study:
         self.store = TableStore(data.spark, out_dir)
         self._layer_tables = [*dict.fromkeys(measure.layer.table for measure in measures), "site_points"]
         tables = [*self._layer_tables, *(measure.count_table for measure in measures)]
-        sources = (Location(data.spark, self.survey_files.get(name) or table_path(data.folder, name)) for name in tables)
-        self._stamp = repr((year, radius_m, data.utm_zone, [source.fingerprint() for source in sources]))
+        self._stamp = repr((year, radius_m, data.utm_zone, [self._fingerprint(table) for table in tables]))
 
     def run(self) -> list[DataFrame]:
         """Run all stages, side by side where they are independent, and return each measure's totals."""
         spark, layers = self.data.spark, list(dict.fromkeys(measure.layer for measure in self.measures))
-        set_aside = partial(self._stage, "unusable_features", partial(self.data.unusable, self._layer_tables))
-        read_counts = (partial(self._counts, measure) for measure in self.measures)
-        _, buffers, *counts = concurrently(spark, [set_aside, self._buffers, *read_counts])
-        pieces = dict(zip(layers, concurrently(spark, (partial(self._pieces, layer, buffers) for layer in layers))))
-        return concurrently(
-            spark, (partial(self._totals, each, pieces[each.layer], rows) for each, rows in zip(self.measures, counts))
-        )
+        buffers = buffer_table(self.data, self.radius_m)
+        stages = {
+            "unusable_features": partial(self.data.unusable, self._layer_tables),
+            "site_buffers": lambda: buffers,
+            **{f"{layer.name}_clipped": partial(layer.pieces, self.data, buffers) for layer in layers},
+        }
+        _, _, *pieces = concurrently(spark, (partial(self._stage, table, build) for table, build in stages.items()))
+        pieces_of = dict(zip(layers, pieces))
+        return concurrently(spark, (partial(self._totals, each, pieces_of[each.layer]) for each in self.measures))
+
+    def _fingerprint(self, table: str) -> str:
+        if table in self.survey_files:
+            return Location(self.data.spark, self.survey_files[table]).fingerprint()
+        return table_fingerprint(self.data.spark, self.data.folder, table)
 
     def _stage(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.resume:
@@ -170,15 +176,9 @@ class Study:
         rows = self.data.survey(measure.source, self.survey_files.get(measure.count_table))
         return rows.selectExpr("geoid", f"{measure.source.count} AS {measure.name}")
 
-    def _buffers(self) -> DataFrame:
-        return self._stage("site_buffers", partial(buffer_table, self.data, self.radius_m))
-
-    def _pieces(self, layer: Layer, buffers: DataFrame) -> DataFrame:
-        return self._stage(f"{layer.name}_clipped", partial(layer.pieces, self.data, buffers))
-
-    def _totals(self, measure: Measure, pieces: DataFrame, counts: DataFrame) -> DataFrame:
+    def _totals(self, measure: Measure, pieces: DataFrame) -> DataFrame:
         def share_out() -> DataFrame:
-            matches = attach_counts(pieces, counts, [measure.layer.key])
+            matches = attach_counts(pieces, self._counts(measure), [measure.layer.key])
             return matches.withColumn(measure.piece_column, apportion(measure.name))
 
         working = self._stage(f"{measure.layer.name}_clipped_{measure.name}", share_out)

@@ -41,7 +41,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or df.sparkSession
     folder = scratch_folder(spark)
-    df.write.mode("append").parquet(folder.uri)
+    df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.uri)
     return spark.read.schema(df.schema).parquet(folder.uri)
 
 

@@ -14,7 +14,7 @@ SETTINGS = {
     # The iterative jobs repeat one stage many times; this lets them compile it once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording where each column expression was written triples the cost of building a plan.
+    # Recording where each column expression was written slows the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -33,7 +33,8 @@ def read_folder(
 
     With a `batch_id` they all belong to that batch. Otherwise each folder that holds files is a
     batch, numbered by its name (`7` or `batch_id=7`) or else by a hash of its path. `wanted` limits
-    the result to the files that its `file_name` column names. Files of other families are never opened.
+    the result to the files that its `file_name` column names. Files of other families are never
+    opened, and a file that lies beside its own `.gz` is taken once.
     """
     path = F.col("_metadata.file_path")
     name = without_gz("_metadata.file_name")
@@ -47,7 +48,7 @@ def read_folder(
 def file_names_under(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct `file_name`s under a folder, less a final `.gz`. No file is opened."""
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return listing.select(without_gz("_metadata.file_name").alias("file_name")).distinct()
+    return listing.select(without_gz(F.substring_index("path", "/", -1)).alias("file_name")).distinct()
 
 
 def read_csv_strict(spark: SparkSession, path: str, family: Family) -> DataFrame:
@@ -81,13 +82,7 @@ def _numbered_records(text: DataFrame, families: Sequence[Family], wanted: DataF
     """
     text = text.withColumn("position", F.monotonically_increasing_id())
     staged = materialize(text if wanted is None else lookup(text, wanted, ["file_name"], "left_semi"))
-    earlier_lines = "sum(lines) OVER (PARTITION BY path ORDER BY split_start) - lines"
-    splits = (
-        staged.groupBy("path", "split_start")
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .selectExpr("path", "split_start", f"{earlier_lines} - first_position + 1 AS shift")
-    )
-    lines = lookup(staged, materialize(splits), ["path", "split_start"])
+    lines = lookup(staged, materialize(_line_shifts(staged)), ["path", "split_start"])
     lines = lines.selectExpr(*FILE, "path", "position + shift AS line_no", "line")
     with_text = [family.name for family in families if family.has_text]
     if with_text:
@@ -96,6 +91,20 @@ def _numbered_records(text: DataFrame, families: Sequence[Family], wanted: DataF
     return lines.drop("path")
 
 
+def _line_shifts(staged: DataFrame) -> DataFrame:
+    """For each split of a file, what turns a line's position in its task into its number in the file."""
+    chosen = f"min(path) OVER (PARTITION BY {', '.join(FILE)})"
+    clash = "raise_error(concat('One batch has two files of the same name: ', chosen, ' and ', path))"
+    earlier_lines = "sum(lines) OVER (PARTITION BY path ORDER BY split_start) - lines"
+    return (
+        staged.groupBy(*FILE, "path", "split_start")
+        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
+        .selectExpr("*", f"{chosen} AS chosen", f"{earlier_lines} - first_position + 1 AS shift")
+        .where(f"IF(path IN (chosen, concat(chosen, '.gz')), path = chosen, {clash})")
+        .select("path", "split_start", "shift")
+    )
+
+
 def _rejoin_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Join each line that starts inside quotes to the one before. A record keeps its first `line_no`."""
     lines = lines.withColumn("quotes", F.expr("""length(line) - length(replace(line, '"'))"""))

@@ -34,7 +34,7 @@ RESIDENCE_COUNTS = sum(WORKER_BREAKDOWNS.values(), ("c000",))
 WORKPLACE_COUNTS = sum(FIRM_BREAKDOWNS.values(), RESIDENCE_COUNTS)
 
 # What a file name can declare: the workforce segment, the job type and, for flows, the part.
-SEGMENTS = tuple(count.upper() for count in FLOW_COUNTS)
+SEGMENTS = ("S000", "SA01", "SA02", "SA03", "SE01", "SE02", "SE03", "SI01", "SI02", "SI03")
 JOB_TYPES = range(6)
 FLOW_PARTS = ("main", "aux")
 

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfmile.operators.deliveries import FILE, bad_lines, describe_files, of_families, typed_rows
+from halfmile.operators.deliveries import FILE, bad_lines, candidate_lines, describe_files, typed_rows
 from halfmile.operators.skew import lookup
 from halfmile.runtime import concurrently, spread
 from halfmile.sources.layouts import Family
@@ -37,13 +37,13 @@ def load_batches(
     A unit is judged once. Units that the warehouse has already published or rejected are skipped,
     so corrected files must come as a new batch. `ingested_at` is added to the rows if given.
     """
-    lines, unit = of_families(lines, families).select(*FILE, "family", "line_no", "line"), list(unit)
+    lines, unit = candidate_lines(lines, families).select(*FILE, "family", "line_no", "line"), list(unit)
     judged = warehouse.find(DELIVERED_FILES)
     if judged is not None:
         lines = lookup(lines, judged.select(unit).distinct(), unit, "left_anti")
     load = warehouse.begin()
     quarantine = load.append(QUARANTINE, bad_lines(spread(lines, "line_no"), families))
-    files = load.append(DELIVERED_FILES, _verdicts(describe_files(lines), quarantine, unit))
+    files = load.append(DELIVERED_FILES, _verdicts(describe_files(lines).where("family IS NOT NULL"), quarantine, unit))
     concurrently(warehouse.spark, (partial(_publish, load, lines, files, family, ingested_at) for family in families))
     load.commit()
 
@@ -57,7 +57,7 @@ def _verdicts(files: DataFrame, quarantine: DataFrame, unit: list[str]) -> DataF
 
 def _publish(load: Load, lines: DataFrame, files: DataFrame, family: Family, ingested_at: datetime | None) -> None:
     accepted = files.where(f"family = '{family.name}' AND status = 'published'").select(*FILE, "work_first")
-    data = spread(lines.where(f"family = '{family.name}' AND line_no > 1"), *FILE)
+    data = spread(candidate_lines(lines.where("line_no > 1"), [family]), *FILE)
     rows = typed_rows(lookup(data, accepted, FILE), family)
     if ingested_at:
         rows = rows.withColumn("ingested_at", F.lit(ingested_at))

@@ -6,9 +6,9 @@ output folder must have one writing job at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,12 +16,17 @@ from pyspark.sql.types import StructType
 from halfmile.filesystem import Location
 from halfmile.runtime import shared_folder
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_finished.json"
 
 
 def output_folder(spark: SparkSession, folder: str | None) -> Location:
     """The given folder, or a new one in the cluster's shared folder."""
-    return Location(spark, folder or f"{shared_folder(spark)}/output/{uuid.uuid4().hex}")
+    if not folder:
+        folder = f"{shared_folder(spark)}/output/{uuid.uuid4().hex}"
+        _log.info("No output folder was given; writing to %s", folder)
+    return Location(spark, folder)
 
 
 def _numbered(folder: Location) -> list[str]:
@@ -40,10 +45,11 @@ def _finished(folder: Location) -> Iterator[tuple[str, dict]]:
             yield number, json.loads(marker.read_text())
 
 
-def _read(spark: SparkSession, path: str, schema: dict) -> DataFrame:
+def _read(spark: SparkSession, base: str, schema: dict, parts: Sequence[str] = ("",)) -> DataFrame:
     declared = StructType.fromJson(schema)
+    rows = spark.read.schema(declared).option("basePath", base).parquet(*(f"{base}/{part}" for part in parts))
     # Partition columns are read back last, so the written order is restored.
-    return spark.read.schema(declared).parquet(path).selectExpr(*(f"`{name}`" for name in declared.names))
+    return rows.selectExpr(*(f"`{name}`" for name in declared.names))
 
 
 class TableStore:
@@ -101,12 +107,11 @@ class Warehouse:
 
     def find(self, name: str) -> DataFrame | None:
         """The rows of all finished loads, if any of them wrote to this table."""
-        parts = [
-            _read(self.spark, f"{self.root.uri}/{name}/{number}", schemas[name])
-            for number, schemas in _finished(self._loads)
-            if name in schemas
-        ]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
+        parts = {f"load={number}": schemas[name] for number, schemas in _finished(self._loads) if name in schemas}
+        if not parts:
+            return None
+        fields = {field["name"]: field for schema in parts.values() for field in schema["fields"]}
+        return _read(self.spark, f"{self.root.uri}/{name}", {"fields": fields.values()}, list(parts))
 
     def read(self, name: str) -> DataFrame:
         table = self.find(name)
@@ -124,7 +129,7 @@ class Load:
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `df` to a table, creating the table if need be. Returns the rows as written."""
-        path = f"{self._root.uri}/{name}/{self._number}"
+        path = f"{self._root.uri}/{name}/load={self._number}"
         df.write.partitionBy(*partition_by).parquet(path)
         self._schemas[name] = df.schema.jsonValue()
         return _read(self._root.spark, path, self._schemas[name])

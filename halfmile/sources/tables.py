@@ -1,20 +1,31 @@
-"""The input tables. Each is `<folder>/<name>.parquet`, one file or a folder of files."""
+"""The input tables.
+
+Each is `<folder>/<name>.parquet`, one file or a folder of files. Where that is absent, a table that
+an earlier job stored or loaded in the folder is used, so one job's output folder can feed the next.
+"""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfmile.filesystem import Location
 from halfmile.sources import layouts
+from halfmile.sources.store import TableStore, Warehouse
 
 _SHAPE = "struct<kind: string, srid: int, polygons: array<array<array<struct<x: double, y: double>>>>>"
 _POINT = "struct<kind: string, srid: int, x: double, y: double, z: double, m: double>"
 
+_LOADED_FROM = {
+    "od_flows": layouts.OD,
+    "rac_counts": layouts.RAC,
+    "wac_counts": layouts.WAC,
+    "crosswalk": layouts.CROSSWALK,
+    "acs_population": layouts.ACS_POPULATION,
+    "acs_workers": layouts.ACS_WORKERS,
+    "decennial_population": layouts.DECENNIAL_POPULATION,
+}
 SCHEMAS = {
-    "od_flows": layouts.OD.ddl,
-    "rac_counts": layouts.RAC.ddl,
-    "wac_counts": layouts.WAC.ddl,
-    "crosswalk": layouts.CROSSWALK.ddl,
-    "acs_population": layouts.ACS_POPULATION.ddl,
-    "acs_workers": layouts.ACS_WORKERS.ddl,
-    "decennial_population": layouts.DECENNIAL_POPULATION.ddl,
+    **{name: family.ddl for name, family in _LOADED_FROM.items()},
     "census_blocks": f"geoid10 string, blk_geom {_SHAPE}",
     "block_groups": f"geoid string, vintage int, bg_geom {_SHAPE}",
     "site_points": (
@@ -30,7 +41,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if name not in _LOADED_FROM or Location(spark, path).exists():
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    family, stored = _LOADED_FROM[name], TableStore(spark, folder).find(name)
+    table = Warehouse(spark, folder).read(family.table) if stored is None else stored
+    return table.selectExpr(*(field.name for field in family.fields), *family.tags)
+
+
+def table_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
+    """Text that changes when the files of a table do."""
+    plain = Location(spark, table_path(folder, name))
+    if plain.exists():
+        return plain.fingerprint()
+    return hashlib.sha256(repr(sorted(read_table(spark, folder, name).inputFiles())).encode()).hexdigest()
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ def stream_ingest_files(
     *typed, bad, headers = (sinks.appended_rows(store, table, rows.schema) for table, rows in streams.items())
     written = [rows.selectExpr(*FILE, "1 AS good_rows", "c000 AS jobs") for rows in typed]
     written += [bad.selectExpr(*FILE, "1 AS bad_rows"), headers.select(FILE)]
-    return union_all(written).groupBy(*FILE).agg(*(total(name).alias(name) for name in ("good_rows", "bad_rows", "jobs")))
+    sums = (total(name).alias(name) for name in ("good_rows", "bad_rows", "jobs"))
+    return union_all(written).groupBy(*FILE).agg(*sums)
 
 
 def stream_hourly_arrivals(

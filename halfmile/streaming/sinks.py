@@ -7,6 +7,7 @@ in the output folder, so running it again, on a schedule or after a failure, tak
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,6 +20,19 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Spark would shuffle every copy of a row to one task, so copies are first folded where they are read.
+    """
+
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(fold_copies, rows.schema).dropDuplicates()
+
+
 def append_rows(rows: DataFrame, store: TableStore, table: str) -> StreamingQuery:
     """Append a stream to a Parquet folder. Spark's file sink logs each micro-batch's files once."""
     return _start(rows.writeStream.format("parquet").option("path", (store.root / table).uri), store, table)

@@ -33,7 +33,8 @@ def stream_new_site_totals(
 
     def merge(sites: DataFrame, number: int) -> None:
         arrivals = data.with_sites(sites)
-        set_aside = partial(sinks.upsert_into, store, "unusable_sites", arrivals.unusable(["site_points"]), ["feature_id"])
+        unusable = arrivals.unusable(["site_points"])
+        set_aside = partial(sinks.upsert_into, store, "unusable_sites", unusable, ["feature_id"])
         concurrently(spark, [set_aside, partial(sinks.add_into, store, table, totals_of(arrivals), ["name"], number)])
 
     sites = stream_table(spark, data_dir, "site_points", files_per_batch)
@@ -83,7 +84,7 @@ def stream_county_flows(
         sinks.add_into(store, table, matrix, [*by, "home_cty", "work_cty"], number)
 
     flows = stream_table(spark, data_dir, "od_flows", files_per_batch).dropna(subset=by)
-    unseen = flows.dropDuplicates().select("h_geocode", "w_geocode", *by, "s000")
+    unseen = sinks.first_sightings(flows).select("h_geocode", "w_geocode", *by, "s000")
     with sinks.state_on_disk(spark):
         query = sinks.for_each_batch(unseen, store, table, add)
     sinks.finish(query)

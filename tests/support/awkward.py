@@ -26,8 +26,8 @@ NAMES = [
     "two\nlines",
     "dos\r\nbreak",
     "back\\slash\\",
-    "Café",
-    "Café",
+    "Caf\u00e9",
+    "Cafe\u0301",
     "#1 \U0001f3ed",
     '"',
     "x" * 254,
@@ -77,7 +77,13 @@ def delivery(batch_id, file_name, *lines):
     """The rows of one delivered file; the first line is its header."""
     start = datetime(2016, 3, 9, 23, 40, tzinfo=timezone.utc) - timedelta(hours=7 * (batch_id % 5))
     return [
-        {"batch_id": batch_id, "file_name": file_name, "line_no": n, "line": line, "received_at": start + n * timedelta(minutes=10)}
+        {
+            "batch_id": batch_id,
+            "file_name": file_name,
+            "line_no": n,
+            "line": line,
+            "received_at": start + n * timedelta(minutes=10),
+        }
         for n, line in enumerate(lines, 1)
     ]
 
@@ -233,32 +239,48 @@ def _deliveries():
     rac, wac, first, second = layouts.RAC, layouts.WAC, 30010001001000, 30010001001001
     flow = "1,2,3,4,5,6,7,8,9,20160219"
     files = [
-        delivery(1, "xa_od_main_JT00_2013.csv", "﻿W_GEOCODE,h_geocode\r", f"{first},{second},+7,{flow}\r"),
-        delivery(1, "xa_od_aux_JT05_2014.csv", "h_geocode,w_geocode", f'3.0010001001E13,"{second}.0", 3 ,{flow}', f",0,,{flow}"),
+        delivery(1, "xa_od_main_JT00_2013.csv", "\ufeffW_GEOCODE,h_geocode\r", f"{first},{second},+7,{flow}\r"),
+        delivery(
+            1,
+            "xa_od_aux_JT05_2014.csv",
+            "h_geocode,w_geocode",
+            f'3.0010001001E13,"{second}.0", 3 ,{flow}',
+            f",0,,{flow}",
+        ),
         delivery(1, "xa_od_aux_JT01_2014.csv", "a header and nothing else"),
         delivery(2, "xa_od_main_JT00_2013.csv", "w_geocode only", *[f"{first},{first},-2147483648,{flow}"] * 2),
         delivery(2, "xa_rac_S000_JT00_2013.csv", "", area_line(rac, first, 9), ""),
         delivery(3, "xa_od_main_JT00_2013.csv", "h,w", f"{first},{second},5,{flow}"),
-        delivery(3, "xb_od_main_JT02_2012.csv", "h,w", f"{first},1.5,x,{flow}", f"1e15,1,1,{flow}", f'"1,2,3,{flow}', "1,2"),
-        delivery(4, "xa_rac_S000_JT00_2013.csv", "h", area_line(rac, first, 40), area_line(rac, second, '"41"', '" 1"')),
+        delivery(
+            3, "xb_od_main_JT02_2012.csv", "h,w", f"{first},1.5,x,{flow}", f"1e15,1,1,{flow}", f'"1,2,3,{flow}', "1,2"
+        ),
+        delivery(
+            4, "xa_rac_S000_JT00_2013.csv", "h", area_line(rac, first, 40), area_line(rac, second, '"41"', '" 1"')
+        ),
         delivery(4, "xb_rac_S000_JT00_2014.csv", "h", area_line(rac, 140010002001030, ""), area_line(rac, "", 5, "")),
         delivery(5, "xa_rac_S000_JT00_2013.csv", "h", *[area_line(rac, second, 17)] * 2),
         delivery(5, "xa_rac_SE03_JT04_2013.csv", "h", area_line(rac, first, 3)),
         delivery(5, "xa_wac_S000_JT00_2013.csv", "w", area_line(wac, first, 300), area_line(wac, 30010009001000, "")),
         delivery(5, "xc_wac_S000_JT00_2014.csv", "w", area_line(wac, first, 25)),
         delivery(6, "xa_wac_S000_JT00_2013.csv", "w", area_line(wac, second, 8)),
-        delivery(6, "xa_wac_SI01_JT01_2013.csv", "w", area_line(wac, first, 2**31), area_line(wac, '""', 1), "<p>" * 6000),
+        delivery(
+            6, "xa_wac_SI01_JT01_2013.csv", "w", area_line(wac, first, 2**31), area_line(wac, '""', 1), "<p>" * 6000
+        ),
         delivery(
             7,
             "xa_xwalk.csv",
             "header",
-            _crosswalk_line(tabblk2010=first, stname='""', ctyname='" ""Big"", old\r\ncounty "', stplc=5, createdate=20150101),
+            _crosswalk_line(
+                tabblk2010=first, stname='""', ctyname='" ""Big"", old\r\ncounty "', stplc=5, createdate=20150101
+            ),
             _crosswalk_line(tabblk2010=first, trct=3001000100, stplc=5, createdate=20160101) + "\r",
             _crosswalk_line(tabblk2010=first, stusps="\U0001f3ed\U0001f3ed", createdate=20160301),
             _crosswalk_line(tabblk2010=1),
             _crosswalk_line(stplc=8),
         ),
-        delivery(8, "xa_xwalk.csv", "header", _crosswalk_line(tabblk2010=second), _crosswalk_line(stusps="XYZ", cty="x")),
+        delivery(
+            8, "xa_xwalk.csv", "header", _crosswalk_line(tabblk2010=second), _crosswalk_line(stusps="XYZ", cty="x")
+        ),
         delivery(9, "xa_acs_population.csv", "header", '30010001001,"a\n\nb",5,', f"1E0,{'é' * 100},-0,007", ',"",,'),
         delivery(9, "xa_acs_workers.csv", "header", "30010001001, spaced ,5,2,3"),
         delivery(9, "xa_decennial_population.csv", "header", f"1,{'é' * 101},5", '1,a"b,5', '1,"a"b,5', "1,a,1.0"),
@@ -289,7 +311,9 @@ def awkward_tables():
         "site_points": _sites(dice),
         "rac_counts": _counts(dice, 400, ["h_geocode"], layouts.RESIDENCE_COUNTS, **slices),
         "wac_counts": _counts(dice, 300, ["w_geocode"], layouts.WORKPLACE_COUNTS, **slices),
-        "od_flows": _counts(dice, 900, ["h_geocode", "w_geocode"], layouts.FLOW_COUNTS, jt=[1, 2], job_type=slices["jt"]),
+        "od_flows": _counts(
+            dice, 900, ["h_geocode", "w_geocode"], layouts.FLOW_COUNTS, jt=[1, 2], job_type=slices["jt"]
+        ),
         "crosswalk": _crosswalk(dice),
         "acs_population": _survey(dice, "acs_geoid", "pop_tot", "moe"),
         "acs_workers": _survey(dice, "acs_geoid", "worker_total", "imputed", "not_imputed"),

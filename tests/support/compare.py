@@ -19,7 +19,7 @@ def assert_rows(actual, expected, rel: float = 1e-9, within: float = 0.0) -> Non
 
 
 def _ordered(rows) -> list[tuple]:
-    plain = [tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in rows]
+    plain = [tuple(item.replace(tzinfo=None) if isinstance(item, datetime) else item for item in row) for row in rows]
     inexact = {column for row in plain for column, value in enumerate(row) if isinstance(value, float)}
 
     def exact_columns_first(row):

@@ -142,7 +142,8 @@ class World:
                     if a != b:
                         owners[frozenset((a, b))].add(code)
                         lengths[frozenset((a, b))] = length
-        return summed((pair, lengths[edge]) for edge, codes in owners.items() for pair in combinations(sorted(codes), 2))
+        shared = ((pair, edge) for edge, codes in owners.items() for pair in combinations(sorted(codes), 2))
+        return summed((pair, lengths[edge]) for pair, edge in shared)
 
     @cache
     def pieces(self, vintage=None, radius=HALF_MILE):
@@ -153,7 +154,8 @@ class World:
     def counts(self, side, year=2013):
         """The all-jobs rows of a year, or of any if it is None, by block."""
         table, code = SIDES[side]
-        rows = (row for row in self.rows(table) if (row["seg"], row["jt"]) == ("S000", 0) and year in (None, row["year"]))
+        all_jobs = (row for row in self.rows(table) if (row["seg"], row["jt"]) == ("S000", 0))
+        rows = (row for row in all_jobs if year in (None, row["year"]))
         return grouped((row[code], row) for row in rows)
 
     def positive(self, *sides):
@@ -180,7 +182,8 @@ class World:
     def files(self):
         """Every delivered file by (batch, name): its `family`, typed good `rows` and `bad` lines."""
         files = {}
-        for key, lines in grouped(((row["batch_id"], row["file_name"]), row) for row in self.rows("delivery_lines")).items():
+        delivered = grouped(((row["batch_id"], row["file_name"]), row) for row in self.rows("delivery_lines"))
+        for key, lines in delivered.items():
             family, tags = csv_rules.family_and_tags(key[1])
             file = files[key] = {"family": family, "rows": [], "bad": []}
             header = "".join(line["line"] for line in lines if line["line_no"] == 1).lower()

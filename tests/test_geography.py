@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 
 from halfmile.plans import geography
+from halfmile.sources.layouts import INDUSTRIES
 from tests.support import geometry
 from tests.support.awkward import box, write_tables, zone
 from tests.support.compare import assert_rows, rows_of
@@ -14,9 +15,27 @@ def neighbours(world):
     return grouped([*world.borders, *(pair[::-1] for pair in world.borders)])
 
 
+def test_county_shift_share(spark, world):
+    def jobs(year):
+        rows = ((code, row) for code, rows in world.counts("employees", year).items() if code for row in rows)
+        return summed((code[:5], np.array([max(row[name] or 0, 0) for name in INDUSTRIES])) for code, row in rows)
+
+    start, end, expected = jobs(2009), jobs(2013), []
+    all_start, all_end = sum(start.values()), sum(end.values())
+    for county in {*start, *end}:
+        before, after = (counts.get(county, np.zeros(20, int)) for counts in (start, end))
+        overall = before.sum() * (all_end.sum() / all_start.sum() - 1)
+        industry = before @ (all_end / np.maximum(all_start, 1) - 1) - overall
+        local = (after - before).sum() - overall - industry
+        expected.append((county, before.sum(), after.sum(), overall, industry, local))
+    assert_rows(geography.county_shift_share(spark, world.folder), expected, within=1e-8)
+
+
 def test_block_job_access(spark, world):
     counts, centres = world.counts("employees"), np.array(list(world.block_centres.values()))
-    jobs = np.array([[sum(row[c] or 0 for row in counts.get(code, [])) for c in ("c000", "ce01")] for code in world.blocks])
+    jobs = np.array(
+        [[sum(row[name] or 0 for row in counts.get(code, [])) for name in ("c000", "ce01")] for code in world.blocks]
+    )
     expected = [(code, *jobs[abs(centres - at) <= 3218.688].sum(axis=0)) for code, at in world.block_centres.items()]
     assert_rows(geography.block_job_access(spark, world.folder), expected)
 
@@ -29,13 +48,15 @@ def test_job_hot_spots(spark, world):
     for code in density:
         values = [density[block] for block in [code, *around.get(code, [])]]
         k = len(values)
-        expected.append((code, density[code], k, (sum(values) - k * mean) / (deviation * math.sqrt(k * (n - k) / (n - 1)))))
+        z_score = (sum(values) - k * mean) / (deviation * math.sqrt(k * (n - k) / (n - 1)))
+        expected.append((code, density[code], k, z_score))
     assert_rows(geography.job_hot_spots(spark, world.folder), expected, rel=1e-8, within=1e-7)
 
 
 def test_activity_centres(spark, world):
     activity, around = world.positive("residents", "employees"), neighbours(world)
-    dense = {code for code, shape in world.blocks.in_metres.items() if activity[code] * 1e6 / geometry.planar_area(shape) >= 200}
+    areas = {code: geometry.planar_area(shape) for code, shape in world.blocks.in_metres.items()}
+    dense = {code for code, area in areas.items() if activity[code] * 1e6 / area >= 200}
     expected = []
     while dense:
         centre = [dense.pop()]
@@ -62,8 +83,9 @@ def test_grid_job_surface(spark, world):
 
 def test_smooth_surface_keeps_every_groups_people_and_area(spark, world):
     counts, groups = world.survey("acs_population"), world.groups(2013).in_metres
-    people = summed((code, row["pop_tot"]) for code in groups for row in counts.get(code, []) if (row["pop_tot"] or 0) >= 0)
-    expected = [(code, geometry.planar_area(groups[code]), total) for code, total in people.items() if total is not None]
+    rows = ((code, row["pop_tot"]) for code in groups for row in counts.get(code, []))
+    people = summed((code, count) for code, count in rows if count is not None and count >= 0)
+    expected = [(code, geometry.planar_area(groups[code]), total) for code, total in people.items()]
     surface = geography.smooth_population_surface(spark, world.folder, iterations=2)
     assert_rows(surface.groupBy("geoid").sum("sqmeters", "population"), expected, rel=1e-8)
     assert surface.where("NOT population >= 0").isEmpty()

@@ -36,7 +36,8 @@ def scatter(dice, count, spread):
 def holed_star(dice, centre, size):
     """A spiky ring around a smaller one, each running either way."""
     spokes = np.exp(2j * np.pi * np.arange(24) / 24)
-    shell, hole = (centre + size * dice.uniform(*reach, 24) * spokes[:: dice.choice([1, -1])] for reach in ((0.4, 1), (0.1, 0.35)))
+    reaches = ((0.4, 1), (0.1, 0.35))
+    shell, hole = (centre + size * dice.uniform(*reach, 24) * spokes[:: dice.choice([1, -1])] for reach in reaches)
     return [(1, shell), (-1, hole)]
 
 
@@ -50,8 +51,9 @@ def crowded_sites():
 
 def test_projection_far_from_the_central_meridian(spark):
     points = [complex(lon, lat) for lon in (-130, -117, -104) for lat in (0, 34, 84)]
-    both_ways = sites_at(spark, points).select("site_id", to_utm("centre").alias("utm"), to_lonlat(to_utm("centre")).alias("back"))
-    assert_rows(both_ways.select("site_id", "utm.*"), [(n, *closed([geometry.project(p)])[0]) for n, p in enumerate(points)], 0, 1e-5)
+    both_ways = sites_at(spark, points).withColumn("utm", to_utm("centre")).withColumn("back", to_lonlat("utm"))
+    exact = geometry.project(np.array(points))
+    assert_rows(both_ways.select("site_id", "utm.*"), [(n, p.real, p.imag) for n, p in enumerate(exact)], 0, 1e-5)
     assert_rows(both_ways.select("site_id", "back.*"), [(n, p.real, p.imag) for n, p in enumerate(points)], 0, 1e-10)
 
 
@@ -62,20 +64,25 @@ def test_area_of_large_and_thin_zones(spark):
 
 
 @pytest.mark.parametrize(
-    ("place", "radius", "cell_size"), [(-118 + 34j, HALF_MILE, 1 / 64), (-129 + 5j, 50, 0.0002), (-110 + 82j, 20_000, 0.7)]
+    ("place", "radius", "cell_size"),
+    [(-118 + 34j, HALF_MILE, 1 / 64), (-129 + 5j, 50, 0.0002), (-110 + 82j, 20_000, 0.7)],
 )
 def test_clipping_random_stars(spark, place, radius, cell_size):
     dice, middle = np.random.default_rng(3), geometry.project(place)
-    stars = [holed_star(dice, middle + offset, radius * dice.choice([0.05, 1, 4, 12])) for offset in scatter(dice, 60, radius)]
+    middles = middle + scatter(dice, 60, radius)
+    stars = [holed_star(dice, centre, radius * dice.choice([0.05, 1, 4, 12])) for centre in middles]
     layer = Layer({code: [(sign, geometry.unproject(ring)) for sign, ring in star] for code, star in enumerate(stars)})
     centres = middle + scatter(dice, 12, radius)
     buffers = layers.buffer_sites(sites_at(spark, centres), radius).select("site_id", "outline")
-    pieces = rows_of(overlay.clip_overlay(zones_of(spark, layer), buffers, cell_size).select("site_id", "zone", "inside", "polygons"))
-    assert_rows([row[:3] for row in pieces], [(p.site, p.zone, p.inside) for p in layer.cut_by(dict(enumerate(centres)), radius)])
+    clipped = overlay.clip_overlay(zones_of(spark, layer), buffers, cell_size)
+    pieces = rows_of(clipped.select("site_id", "zone", "inside", "polygons"))
+    pairs = [(piece.site, piece.zone, piece.inside) for piece in layer.cut_by(dict(enumerate(centres)), radius)]
+    assert_rows([row[:3] for row in pieces], pairs)
     for site, zone, _, polygons in pieces:
         geometry.assert_valid(polygons)
         expected = geometry.clip(layer[zone], geometry.unproject(geometry.buffer(centres[site], radius)))
-        assert geometry.planar_area(geometry.as_shape(polygons)) == pytest.approx(geometry.planar_area(expected), rel=1e-5)
+        area = geometry.planar_area(geometry.as_shape(polygons))
+        assert area == pytest.approx(geometry.planar_area(expected), rel=1e-5)
 
 
 def test_zones_that_share_vertices_and_sides_with_the_buffer(spark):
@@ -105,7 +112,8 @@ def test_planar_overlaps_of_random_stars(spark):
 def test_nearest_sites_through_many_splits(spark):
     sites, dice = np.array(crowded_sites()), np.random.default_rng(6)
     points = ORIGIN + np.concatenate([scatter(dice, 60, spread) for spread in (3, 3000, 300_000)])
-    nearest = territories.nearest_sites(sites_at(spark, points).toDF("point", "centre"), sites_at(spark, sites), max_rivals=6)
+    asking = sites_at(spark, points).toDF("point", "centre")
+    nearest = territories.nearest_sites(asking, sites_at(spark, sites), max_rivals=6)
     expected = [(n, abs(sites - point).argmin(), abs(sites - point).min()) for n, point in enumerate(points)]
     assert_rows(nearest, expected, within=1e-8)
 
@@ -114,7 +122,8 @@ def test_catchments_of_crowded_sites(spark):
     sites = crowded_sites()
     rings = territories.exclusive_catchments(sites_at(spark, sites), HALF_MILE, max_rivals=10)
     expected = [(n, abs(geometry.signed_area(geometry.catchment(site, sites)))) for n, site in enumerate(sites[:-2])]
-    assert_rows(rings.groupBy("site_id").agg(F.expr(f"sum({shapes.ring_area('ring')})")), expected, rel=1e-7, within=1e-3)
+    areas = rings.groupBy("site_id").agg(F.expr(f"sum({shapes.ring_area('ring')})"))
+    assert_rows(areas, expected, rel=1e-7, within=1e-3)
 
 
 def test_ground_covered_by_crowded_sites(spark):

@@ -3,13 +3,13 @@ from datetime import datetime, timezone
 
 import pytest
 
-from halfmile.plans import loads
+from halfmile.plans import commuting, loads
 from halfmile.sources import layouts
 from halfmile.sources.store import Load, TableStore, Warehouse
 from tests.support import csv_rules
 from tests.support.awkward import area_line, write_tables
 from tests.support.compare import assert_rows
-from tests.support.world import grouped
+from tests.support.world import grouped, summed
 
 LOADERS = {
     "od": loads.load_od,
@@ -45,7 +45,8 @@ def test_loader_publishes_the_batches_without_bad_lines(spark, world, out, famil
 
 
 def test_rejected_lines(spark, world):
-    assert_rows(loads.rejected_lines(spark, world.folder), [line for file in world.files.values() for line in file["bad"]])
+    expected = [line for file in world.files.values() for line in file["bad"]]
+    assert_rows(loads.rejected_lines(spark, world.folder), expected)
 
 
 def test_warehouse_ledger(spark, world):
@@ -73,6 +74,12 @@ def test_warehouse_survives_a_stop_and_loads_no_batch_twice(spark, awkward, tmp_
     assert_rows(TableStore(spark, out).read("ledger"), expected_ledger(awkward))
 
 
+def test_a_warehouse_is_input_for_other_jobs(spark, awkward, out):
+    loads.build_warehouse(spark, awkward.folder, out)
+    matrix = commuting.county_flow_matrix(spark, out).groupBy("year").sum("low_wage_jobs")
+    assert_rows(matrix, summed((row["year"], row["se01"]) for row in awkward.published("od")).items())
+
+
 def test_a_folder_loads_as_one_batch(spark, tmp_path, out):
     counts = "1,2,3,4,5,6,7,8,9,20160219"
     write_file(tmp_path / "good/xa_od_main_JT00_2014.csv.gz", "w_geocode,h_geocode", f"1,2,30,{counts}")
@@ -82,7 +89,8 @@ def test_a_folder_loads_as_one_batch(spark, tmp_path, out):
     write_file(tmp_path / "bad/xa_od_main_JT01_2014.csv", "header", f"1,2,60,{counts}", "")
     loads.load_od(spark, str(tmp_path / "good"), out, batch_id=1)
     table = loads.load_od(spark, str(tmp_path / "bad"), out, batch_id=2)
-    assert_rows(table.selectExpr("batch_id", "int(h_geocode)", "s000", "jt", "job_type"), [(1, 2, 30, 1, 0), (1, 1, 40, 2, 3)])
+    loaded = table.selectExpr("batch_id", "int(h_geocode)", "s000", "jt", "job_type")
+    assert_rows(loaded, [(1, 2, 30, 1, 0), (1, 1, 40, 2, 3)])
     assert_rows(Warehouse(spark, out).read("quarantine"), [(2, "xa_od_main_JT01_2014.csv", 3, "shape", None, "")])
 
 
@@ -122,7 +130,9 @@ def test_manifest_file_over_a_storage_root(spark, tmp_path, out, caplog):
 
     for _ in range(2):
         report = loads.manifest_ingest(spark, "", out, **options).select("file_name", "status", "rows_loaded")
-        assert_rows(report, [("xa_acs_workers.csv", "loaded", 1), ("xb_xwalk.csv", "missing", 0), ("notes.txt", "unknown", 0)])
+        assert_rows(
+            report, [("xa_acs_workers.csv", "loaded", 1), ("xb_xwalk.csv", "missing", 0), ("notes.txt", "unknown", 0)]
+        )
     assert "xb_xwalk.csv" in caplog.text
     assert_rows(Warehouse(spark, out).read("acs_workers").select("label"), [("two\nlines",)])
     assert Warehouse(spark, out).read("acs_population").isEmpty()

@@ -67,9 +67,11 @@ def test_site_buffers(spark, world, out):
 
 
 def test_zone_areas(spark, world):
-    expected = [("blocks", row["geoid10"], world.blocks.areas.get(row["geoid10"])) for row in world.rows("census_blocks")]
+    blocks = (row["geoid10"] for row in world.rows("census_blocks"))
+    expected = [("blocks", code, world.blocks.areas.get(code)) for code in blocks]
     for row in world.rows("block_groups"):
-        expected.append((f"groups_{row['vintage']}", row["geoid"], world.groups(row["vintage"]).areas.get(row["geoid"])))
+        code, vintage = row["geoid"], row["vintage"]
+        expected.append((f"groups_{vintage}", code, world.groups(vintage).areas.get(code)))
     assert_rows(map_layers.zone_areas(spark, world.folder), expected, rel=1e-8)
 
 
@@ -98,7 +100,8 @@ def test_group_pieces(spark, world):
 
 def test_piece_shapes_are_valid_and_have_the_pieces_areas(spark, world):
     areas = []
-    for site, block, polygon_count, hole_count, *box, polygons in rows_of(map_layers.block_piece_shapes(spark, world.folder)):
+    result = map_layers.block_piece_shapes(spark, world.folder)
+    for site, block, polygon_count, hole_count, *box, polygons in rows_of(result):
         geometry.assert_valid(polygons)
         shape = geometry.as_shape(polygons)
         assert (polygon_count, hole_count) == (len(polygons), len(shape) - len(polygons))
@@ -137,7 +140,12 @@ def test_block_adjacency(spark, world):
 def test_dissolve_tracts(spark, world):
     inner = summed((a[:11], length) for (a, b), length in world.borders.items() if a[:11] == b[:11])
     expected = [
-        (tract, len(shapes), sum(map(geometry.planar_area, shapes)), sum(map(outline_length, shapes)) - 2 * inner.get(tract, 0))
+        (
+            tract,
+            len(shapes),
+            sum(map(geometry.planar_area, shapes)),
+            sum(map(outline_length, shapes)) - 2 * inner.get(tract, 0),
+        )
         for tract, shapes in grouped((code[:11], shape) for code, shape in world.blocks.in_metres.items()).items()
     ]
     result = map_layers.dissolve_tracts(spark, world.folder)

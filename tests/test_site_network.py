@@ -53,10 +53,12 @@ def test_block_nearest_site(spark, world):
 
 def test_best_candidate_sites(spark, world):
     activity = world.positive("residents", "employees")
-    scores = summed((piece.site, activity[piece.zone] * piece.proportion) for piece in world.blocks.cut_by(world.block_centres))
+    pieces = world.blocks.cut_by(world.block_centres)
+    scores = summed((piece.site, activity[piece.zone] * piece.proportion) for piece in pieces)
     candidates = grouped((code[:5], (code, code[:5], scores.get(code, 0.0))) for code in sorted(world.blocks))
     for limit in (30, 3):
-        expected = [row for rows in candidates.values() for row in sorted(rows, key=lambda row: -round(row[2], 7))[:limit]]
+        ranked = (sorted(rows, key=lambda row: -round(row[2], 7)) for rows in candidates.values())
+        expected = [row for rows in ranked for row in rows[:limit]]
         assert_rows(site_network.best_candidate_sites(spark, world.folder, limit=limit), expected, rel=1e-6)
 
 

@@ -41,7 +41,12 @@ def files_in(folder):
     [
         ("residents_per_site", "total_residents_per_site", "tot_rac_per_site", "total_residents_per_site.csv"),
         ("employees_per_site", "total_employees_per_site", "tot_wac_per_site", "total_employees_per_site.csv"),
-        ("acs_population_per_site", "total_population_per_site", "tot_pop_per_site", "total_2013_population_per_site.csv"),
+        (
+            "acs_population_per_site",
+            "total_population_per_site",
+            "tot_pop_per_site",
+            "total_2013_population_per_site.csv",
+        ),
         ("acs_workers_per_site", "worker_total_per_site", "worker_total_per_site", "total_workers_per_site.csv"),
         (
             "decennial_population_per_site",
@@ -91,7 +96,8 @@ def test_study_resumes_without_redoing_finished_stages(spark, world, out, monkey
 
 def test_other_parameters_replace_the_stored_results(spark, awkward, out):
     site_totals.residents_per_site(spark, awkward.folder, out)
-    result = site_totals.residents_per_site(spark, awkward.folder, out, year=None, radius_m=500, utm_zone=10, resume=True)
+    options = {"year": None, "radius_m": 500, "utm_zone": 10, "resume": True}
+    result = site_totals.residents_per_site(spark, awkward.folder, out, **options)
     centres = {site: geometry.project(point, meridian=-123) for site, point in awkward.site_degrees.items()}
     pieces = awkward.blocks.cut_by(centres, 500, meridian=-123)
     expected = totals_by_name(awkward, pieces, awkward.counts("residents", year=None), "c000")
@@ -114,12 +120,14 @@ def test_population_can_come_from_a_csv_file(spark, awkward, tmp_path):
 def test_deliveries_to_site_totals(spark, world, out):
     def totals(family, code):
         rows = grouped((row[code], row) for row in world.published(family) if (row["seg"], row["jt"]) == ("S000", 0))
-        return summed(((world.name(piece), row["year"]), share(piece, row["c000"])) for piece, row in matches(world.pieces(), rows))
+        pairs = matches(world.pieces(), rows)
+        return summed(((world.name(piece), row["year"]), share(piece, row["c000"])) for piece, row in pairs)
 
-    expected = [(*key, *sides) for key, *sides in side_by_side([totals("rac", "h_geocode"), totals("wac", "w_geocode")])]
+    both = side_by_side([totals("rac", "h_geocode"), totals("wac", "w_geocode")])
+    expected = [(*key, *sides) for key, *sides in both]
     assert_rows(site_totals.deliveries_to_site_totals(spark, world.folder, out), expected)
     assert Warehouse(spark, out).read("rac").count() == len(world.published("rac"))
-    assert Path(out, "site_totals_by_year.csv").read_text(encoding="utf-8").startswith("name,year,residents,employees\n")
+    assert Path(out, "site_totals_by_year.csv").read_bytes().startswith(b"name,year,residents,employees\n")
 
 
 def test_refresh_merges_new_sites_once(spark, world, out):

@@ -12,6 +12,7 @@ JOBS = [
     audits.heavy_work_blocks,
     audits.subtotal_audit,
     audits.unmatched_codes,
+    audits.unmatched_group_codes,
     commuting.county_flow_matrix,
     commuting.place_inflow_outflow,
     commuting.top_work_tracts,

@@ -43,7 +43,8 @@ def test_a_load_shows_in_all_its_tables_or_in_none(spark, out):
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(runtime.shared_folder(spark) in path for path in runtime.materialize(spark.range(3)).inputFiles())
-    assert runtime.shared_folder(session_like("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch/halfmile"
+    cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})
+    assert runtime.shared_folder(cluster) == "hdfs:///scratch/halfmile"
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -33,7 +33,8 @@ def revised_site_totals(world):
         code: [newest(releases) for year, releases in grouped((row["year"], row) for row in rows).items() if year]
         for code, rows in world.counts("employees", year=None).items()
     }
-    jobs = summed(((piece.site, row["year"]), share(piece, row["c000"] or 0)) for piece, row in matches(world.pieces(), standing))
+    pairs = matches(world.pieces(), standing)
+    jobs = summed(((piece.site, row["year"]), share(piece, row["c000"] or 0)) for piece, row in pairs)
     return [(*key, total) for key, total in jobs.items()]
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from halfmile.functions.vertices import POINT, Edges, batched, edges_of, from_complex, lengths, nest, to_complex
 
@@ -97,12 +98,13 @@ def utm_centre(polygons: Column | str, zone: int = DEFAULT_UTM_ZONE) -> Column:
     return batched(locate_centre, "struct<x: double, y: double, sqmeters: double>")(polygons)
 
 
-def metres_per_degree(point: str, zone: int = DEFAULT_UTM_ZONE) -> tuple[str, str]:
-    """SQL for the UTM grid metres in a degree of longitude and in one of latitude, at a point in degrees."""
+def local_grid(point: str, zone: int = DEFAULT_UTM_ZONE) -> Column:
+    """The UTM grid at a point in degrees: its metres per degree (`x`, `y`), and its angle of true east (`turn`)."""
     lat, lon = f"radians({point}.y)", f"radians({point}.x - ({central_meridian(zone)}))"
     w = f"(1 - {_E2}d * pow(sin({lat}), 2))"
     across = f"radians({_GRID_SCALE * _SEMI_MAJOR_M}d) / sqrt({w} * (1 - pow(cos({lat}) * sin({lon}), 2)))"
-    return f"({across} * cos({lat}))", f"({across} * {1 - _E2}d / {w})"
+    return F.expr(f"""struct(
+        {across} * cos({lat}) AS x, {across} * {1 - _E2}d / {w} AS y, atan(tan({lon}) * sin({lat})) AS turn)""")
 
 
 def enclosed_areas(edges: Edges, rows: int) -> np.ndarray:

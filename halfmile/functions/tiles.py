@@ -42,14 +42,22 @@ def covered_parts(sites: str, radius_m: float) -> str:
     sides_by_site = f"""transform({sites}, site -> transform({crossing_sides("site", radius_m)}, n -> struct(
         {_inside("site", "n", radius_m)} AS inside,
         array({beyond}, {_inside("site", side_before, radius_m)}) AS wedge)))"""
-    has_area = f"part -> size(part) > 2 AND {ring_area('concat(part, slice(part, 1, 1))')} > 1e-9"
-    taken = f"transform(ground.open, part -> {_clip('part', 'sides.inside')})"
-    left_open = f"flatten(transform(ground.open, part -> transform(sides.wedge, wedge -> {_clip('part', 'wedge')})))"
-    return f"""aggregate({sides_by_site},
-        cast(struct(array(), array({_WHOLE_TILE})) AS struct<covered: array<{RING}>, open: array<{RING}>>),
-        (ground, sides) -> struct(
-            concat(ground.covered, filter({taken}, {has_area})) AS covered, filter({left_open}, {has_area}) AS open),
-        ground -> ground.covered)"""
+    cuts = f"transform(ground.open, part -> struct(part AS whole, {_clip('part', 'sides.inside')} AS taken))"
+    wedges = f"filter(transform(sides.wedge, wedge -> {_clip('cut.whole', 'wedge')}), part -> {_has_area('part')})"
+    after_buffer = f"""aggregate({cuts}, {_ground("ground.covered", "array()")}, (next, cut) -> IF(
+        {_has_area("cut.taken")},
+        {_ground("array_append(next.covered, cut.taken)", f"concat(next.open, {wedges})")},
+        {_ground("next.covered", "array_append(next.open, cut.whole)")}))"""
+    untouched = _ground("array()", f"array({_WHOLE_TILE})")
+    return f"aggregate({sides_by_site}, {untouched}, (ground, sides) -> {after_buffer}, ground -> ground.covered)"
+
+
+def _ground(covered: str, still_open: str) -> str:
+    return f"struct(cast({covered} AS array<{RING}>) AS covered, cast({still_open} AS array<{RING}>) AS open)"
+
+
+def _has_area(part: str) -> str:
+    return f"size({part}) > 2 AND {ring_area(f'concat({part}, slice({part}, 1, 1))')} > 1e-9"
 
 
 def _bound(site: str, normal: str, radius_m: float) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfmile.operators.skew import salted_join
 
 # Each row may find thousands of partners, so a key is split well before its own rows are many.
-_ROWS_PER_TASK = 5_000
+_ROWS_PER_TASK = 1_000
 _COPIES_PER_ROW = 1_000
 
 

@@ -160,19 +160,24 @@ def greedy_cover(reach: DataFrame, picks: int) -> DataFrame:
     others for every one of its items is sure to be picked with its present gain, so each pass
     takes all of those at once. Candidates that can no longer make the list are dropped as it fills.
     """
-    order = [F.desc("gain"), "candidate"]
-    chosen, bar = None, 0
+    chosen, in_the_running = None, F.lit(True)
     while True:
-        gains = reach.groupBy("candidate").agg(F.sum("weight").alias("gain")).where(F.col("gain") >= bar)
+        gains = reach.groupBy("candidate").agg(F.sum("weight").alias("gain")).where(in_the_running)
         bids, size = materialize_and_measure(reach.join(gains, "candidate"), rows=F.count("*"))
         if chosen is not None and not size["rows"]:
             return _in_pick_order(chosen)
         won = bids.groupBy("item", "weight").agg(F.expr("min(struct(-gain AS loss, candidate)) AS best"))
         sure = won.groupBy("best").agg(F.sum("weight").alias("gain")).where("gain = -best.loss")
         sure = sure.select("best.candidate", "gain")
-        shortlist = (sure if chosen is None else chosen.unionByName(sure)).orderBy(*order).limit(picks)
-        chosen, filled = materialize_and_measure(shortlist, rows=F.count("*"), least=F.min("gain"))
-        bar = filled["least"] if filled["rows"] == picks else 0
+        chosen, last = materialize_and_measure(
+            (sure if chosen is None else chosen.unionByName(sure)).orderBy(F.desc("gain"), "candidate").limit(picks),
+            pick_no=F.count("*"),
+            gain=F.min("gain"),
+            candidate=F.expr("max_by(candidate, struct(-gain, candidate))"),
+        )
+        if last["pick_no"] == picks:
+            wins_tie = (F.col("gain") == last["gain"]) & (F.col("candidate") < last["candidate"])
+            in_the_running = (F.col("gain") > last["gain"]) | wins_tie
         taken = bids.join(F.broadcast(chosen), "candidate", "left_semi")
         reach = bids.drop("gain").join(taken.select("item"), "item", "left_anti")
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
+from halfmile.functions.buffers import SIDE_ANGLE, apothem
 from halfmile.functions.counts import total
-from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, metres_per_degree
+from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, local_grid
 from halfmile.operators.merging import union_all
 from halfmile.operators.spatial_join import CELL_DEGREES, box_join
 
@@ -13,17 +14,18 @@ from halfmile.operators.spatial_join import CELL_DEGREES, box_join
 _UNITS = 1_000_000
 
 
-def sum_in_circles(
+def sum_on_flat_map(
     sites: DataFrame, zones: DataFrame, count: str, radius_m: float, utm_zone: int = DEFAULT_UTM_ZONE
 ) -> DataFrame:
-    """Per site (`site_id`, `lonlat`), the zones' `count` that falls by area into a circle around it.
+    """Per site (`site_id`, `lonlat`), the zones' `count` that falls by area into its buffer.
 
-    The map is taken as flat near each site. Zones well inside count whole; for those on the rim,
-    each edge adds the part of the circle that lies in the triangle from the site to that edge.
+    The map is taken as flat near each site, so no buffer is drawn and no shape is cut. Zones well
+    inside count whole. For those on the rim, each edge adds the part of the buffer that lies in
+    the triangle from the site to that edge.
     """
-    east, north = metres_per_degree("lonlat", utm_zone)
-    box = (f"lonlat.{a} {sign} radius.{a} AS {a}{end}" for sign, end in (("-", "min"), ("+", "max")) for a in "xy")
-    circles = sites.selectExpr("*", f"struct({radius_m}d / {east} AS x, {radius_m}d / {north} AS y) AS radius")
+    reach = {axis: f"({radius_m}d / grid.{axis})" for axis in "xy"}
+    box = (f"lonlat.{a} {sign} {reach[a]} AS {a}{end}" for sign, end in (("-", "min"), ("+", "max")) for a in "xy")
+    probes = sites.withColumn("grid", local_grid("lonlat", utm_zone))
     rings = f"""flatten(transform(polygons, polygon -> transform(polygon, (ring, ring_no) ->
         struct(ring, IF(({shapes.ring_area("ring")} > 0) = (ring_no = 0), 1, -1) AS side))))"""
     zones = zones.select(
@@ -32,36 +34,46 @@ def sum_in_circles(
         shapes.polygons_box().alias("zone_box"),
         F.expr(rings).alias("rings"),
     )
-    nearest, farthest = shapes.box_distances("zone_box", "lonlat.x", "lonlat.y", "radius.x", "radius.y")
+    nearest, farthest = shapes.box_distances("zone_box", "lonlat.x", "lonlat.y", *reach.values())
     edges = (
-        box_join(circles.selectExpr("*", f"struct({', '.join(box)}) AS probe_box"), zones, CELL_DEGREES)
+        box_join(probes.selectExpr("*", f"struct({', '.join(box)}) AS probe_box"), zones, CELL_DEGREES)
         .where(nearest < 1)
-        .select("*", F.inline_outer(F.when(farthest > 1, F.col("rings"))))
+        .select("*", F.inline_outer(F.when(farthest > apothem(1), F.col("rings"))))
         .selectExpr("*", "explode_outer(sequence(1, array_size(ring) - 1)) AS i")
     )
-    part = f"IF(ring IS NULL, {count}, side * density * radius.x * radius.y * sector)"
-    parts = _with_sector_area(edges).selectExpr("site_id", f"bigint(rint({part} * {_UNITS})) AS units")
+    part = f"IF(i IS NULL, {count}, side * density * sqmeters / (grid.x * grid.y))"
+    parts = _by_sector(edges, apothem(radius_m)).selectExpr("site_id", f"bigint(rint({part} * {_UNITS})) AS units")
     sums = union_all([sites.select("site_id"), parts]).groupBy("site_id")
     return sums.agg((F.greatest(total("units"), F.lit(0)) / _UNITS).alias(count))
 
 
-def _with_sector_area(edges: DataFrame) -> DataFrame:
-    """Add the signed area that the unit circle shares with the triangle from its middle to edge `i`.
+def _by_sector(edges: DataFrame, apothem_m: float) -> DataFrame:
+    """Per side of the buffer that edge `i` passes, the signed `sqmeters` of its triangle within that side.
 
-    The edge runs from `a` to `a + d`. It is within the circle from `enter` to `leave` of the way;
-    before and after, the circle's own arc bounds the area.
+    Seen from the site, the edge runs from `a` to `a + d`, and from angle `first` to `last`.
     """
     offsets = (
-        f"({value}) / radius.{axis} AS {name}{axis}"
+        f"(ring[{vertex}].{axis} - {origin}.{axis}) * grid.{axis} AS {name}{axis}"
         for axis in "xy"
-        for name, value in (("a", f"ring[i - 1].{axis} - lonlat.{axis}"), ("d", f"ring[i].{axis} - ring[i - 1].{axis}"))
+        for name, vertex, origin in (("a", "i - 1", "lonlat"), ("d", "i", "ring[i - 1]"))
     )
-    products = (f"{u}x * {v}x + {u}y * {v}y AS {u}{v}" for u, v in ("aa", "ad", "dd"))
-    crossings = (
-        f"IF(dd = 0, 0, least(greatest((-ad {sign} sqrt(greatest(ad * ad - dd * (aa - 1), 0))) / dd, 0), 1)) AS {name}"
-        for sign, name in (("-", "enter"), ("+", "leave"))
+    step, half_step = f"{SIDE_ANGLE}d", f"{SIDE_ANGLE / 2}d"
+    sectors = (
+        edges.selectExpr("*", *offsets)
+        .selectExpr("*", "ax * dy - ay * dx AS sweep", "atan2(ay, ax) + grid.turn AS first")
+        .selectExpr("*", "first + atan2(sweep, ax * (ax + dx) + ay * (ay + dy)) AS last")
+        .selectExpr("*", f"explode_outer(sequence(floor(first / {step}), floor(last / {step}))) AS sector")
+        .selectExpr("*", f"(sector + 0.5d) * {step} AS normal")
+    )
+    # A ray with `slope` against the side's normal meets the side `room` times as far out as the edge.
+    slopes = (f"tan(least(greatest({end} - normal, -{half_step}), {half_step}))" for end in ("first", "last"))
+    cos, sin = "cos(normal - grid.turn)", "sin(normal - grid.turn)"
+    along, outward = f"(dy * {cos} - dx * {sin})", f"(dx * {cos} + dy * {sin})"
+    rooms = (f"IF(sweep = 0, 1e100, {apothem_m}d * ({along} - slope{k} * {outward}) / sweep) AS room{k}" for k in "01")
+    within = "IF(room0 = room1, 1, (greatest(room0, 1) - greatest(room1, 1)) / (room0 - room1))"
+    filled = f"1 - {within} * (1 - 1 / (greatest(room0, 1) * greatest(room1, 1)))"
+    return (
+        sectors.selectExpr("*", *(f"{slope} AS slope{k}" for k, slope in enumerate(slopes)))
+        .selectExpr("*", *rooms)
+        .selectExpr("*", f"{apothem_m**2 / 2}d * (slope1 - slope0) * ({filled}) AS sqmeters")
     )
-    sector = """(atan2(enter * sweep, aa + enter * ad) + (leave - enter) * sweep
-        + atan2((1 - leave) * sweep, greatest(aa + ad + leave * (ad + dd), IF(leave = 1, 0, NULL)))) / 2 AS sector"""
-    measured = edges.selectExpr("*", *offsets).selectExpr("*", *products, "ax * dy - ay * dx AS sweep")
-    return measured.selectExpr("*", *crossings).selectExpr("*", sector)

@@ -145,7 +145,8 @@ def _settled_tiles(
             break
         entrants = counted.where(F.col("count") > max_rivals).select("site_id", "centre", *_TILE)
     tiles = reduce(DataFrame.unionByName, settled).groupBy(*_TILE, "width")
-    return tiles.agg(F.expr("sort_array(collect_list(struct(site_id, x, y))) AS rivals")), widths
+    nearest_first = F.expr("sort_array(collect_list(struct(x * x + y * y, site_id, x, y))) AS rivals")
+    return tiles.agg(nearest_first), widths
 
 
 def _sift(entrants: DataFrame, width: float, contest: _Contest, wanted: DataFrame | None) -> DataFrame:

@@ -17,7 +17,7 @@ from halfmile.functions.file_names import family_of
 from halfmile.operators.deliveries import FILE, absent_files, bad_lines, describe_files
 from halfmile.operators.merging import union_all
 from halfmile.operators.skew import lookup
-from halfmile.runtime import materialize_and_measure, spread
+from halfmile.runtime import materialize, spread
 from halfmile.sources import layouts
 from halfmile.sources.csv_files import file_names_under, read_folder
 from halfmile.sources.layouts import Family
@@ -162,32 +162,35 @@ def manifest_ingest(
 
     The list is the `url_manifest` table or the text file `manifest_path`. Files are looked for in
     `delivery_lines` or under `storage_root`. Every copy of a file is loaded or refused on its own.
-    Missing files are logged as an error; with `strict` they stop the run before anything is loaded.
+    Missing files go to `manifest_errors`; with `strict` they stop the run before anything is loaded.
     """
     at = at or datetime.now(timezone.utc)
     manifest = read_manifest(spark, manifest_path) if manifest_path else read_table(spark, data_dir, "url_manifest")
     deliveries = None if storage_root else read_table(spark, data_dir, "delivery_lines")
     present = file_names_under(spark, storage_root) if storage_root else deliveries.select("file_name").distinct()
-    wanted, missing = materialize_and_measure(
-        wanted_files(manifest).join(present.withColumn("found", F.lit(True)), "file_name", "left"),
-        files=F.expr("count_if(found IS NULL)"),
-        first=F.expr("min(IF(found IS NULL, file_name, NULL))"),
-    )
-    if missing["files"]:
-        message = f"{missing['files']} listed files are missing, among them {missing['first']}"
-        if strict:
-            raise MissingFilesError(message)
-        _log.error("%s; the report names them all", message)
+    wanted = materialize(wanted_files(manifest).join(present.withColumn("found", F.lit(True)), "file_name", "left"))
+    store = TableStore(spark, out_dir)
+    _report_missing(wanted.where("found IS NULL"), store, strict)
 
     names = wanted.select("file_name")
     if storage_root:
         lines = read_folder(spark, storage_root, wanted=names)
     else:
         lines = lookup(deliveries, names, ["file_name"], "left_semi")
-    warehouse = Warehouse(spark, out_dir)
+    warehouse = Warehouse(spark, store.root.uri)
     load_batches(lines, warehouse, layouts.FAMILIES, EACH_FILE, ingested_at=at)
     report = _manifest_report(wanted, warehouse.read(DELIVERED_FILES)).withColumn("ingested_at", F.lit(at))
-    return TableStore(spark, warehouse.root.uri).replace("manifest_report", report)
+    return store.replace("manifest_report", report)
+
+
+def _report_missing(missing: DataFrame, store: TableStore, strict: bool) -> None:
+    errors = store.replace("manifest_errors", missing.selectExpr("file_name", "'not delivered' AS error"))
+    files, example = errors.selectExpr("count(*)", "min(file_name)").first()
+    message = f"{files} listed files are missing, among them {example}; table manifest_errors names them all"
+    if files and strict:
+        raise MissingFilesError(message)
+    if files:
+        _log.error(message)
 
 
 def _manifest_report(wanted: DataFrame, files: DataFrame) -> DataFrame:

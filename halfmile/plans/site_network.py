@@ -1,7 +1,5 @@
 """Treat the sites as a network: where they overlap, whom they cover and where to add one."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from halfmile.operators.graph import greedy_cover
 from halfmile.operators.layers import buffer_sites
 from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import spatial_join
-from halfmile.operators.screening import sum_in_circles
+from halfmile.operators.screening import sum_on_flat_map
 from halfmile.operators.skew import top_per_group
 from halfmile.operators.spatial_join import distance_join
 from halfmile.plans.inputs import RESIDENTS, SIDES, STUDY_YEAR, Inputs
@@ -129,11 +127,10 @@ def quick_residents_per_site(
 ) -> DataFrame:
     """Screen very many sites with a cheap estimate of the residents around them.
 
-    The buffer is taken as a circle of the same area on a locally flat map. A site is then four
-    numbers, and nothing is projected, clipped or sent to Python. The circle is nowhere more than
-    three metres from a half-mile buffer, so only people in that thin strip can be miscounted.
+    The map is taken as flat around each site, so nothing is projected, clipped or sent to Python.
+    That moves a half-mile buffer's edge by under a decimetre at mid latitudes and a metre at 84
+    degrees, and only people in that thin strip can be miscounted.
     """
     data = Inputs(spark, data_dir)
     homes = data.blocks().join(data.block_totals(RESIDENTS, year=year), "geoid10")
-    circle_m = math.sqrt(buffer_area(radius_m) / math.pi)
-    return sum_in_circles(data.sites().select("site_id", "lonlat"), homes, "residents", circle_m)
+    return sum_on_flat_map(data.sites().select("site_id", "lonlat"), homes, "residents", radius_m)

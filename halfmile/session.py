@@ -14,6 +14,8 @@ SETTINGS = {
     # The iterative jobs repeat one stage many times; this lets them compile it once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM leaves larger methods uncompiled, which the wide count tables would otherwise run into.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording where each column expression was written slows the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

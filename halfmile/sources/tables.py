@@ -45,10 +45,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name not in _LOADED_FROM or Location(spark, path).exists():
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     family, stored = _LOADED_FROM[name], TableStore(spark, folder).find(name)
-    table = Warehouse(spark, folder).read(family.table) if stored is None else stored
+    table = _loaded(Warehouse(spark, folder), family) if stored is None else stored
     return table.selectExpr(*(field.name for field in family.fields), *family.tags)
 
 
+def _loaded(warehouse: Warehouse, family: layouts.Family) -> DataFrame:
+    """A family's loaded rows. Joins rely on one crosswalk row per block, so that is its newest."""
+    rows = warehouse.read(family.table)
+    if family is not layouts.CROSSWALK:
+        return rows
+    age = "row_number() OVER (PARTITION BY tabblk2010 ORDER BY createdate DESC, batch_id DESC, tie_break) AS age"
+    rows = rows.where("tabblk2010 IS NOT NULL").selectExpr("*", "xxhash64(*) AS tie_break")
+    return rows.selectExpr("*", age).where("age = 1")
+
+
 def table_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
     """Text that changes when the files of a table do."""
     plain = Location(spark, table_path(folder, name))

@@ -6,8 +6,9 @@ from halfmile.session import build_session
 from tests.support.awkward import awkward_tables, write_tables
 from tests.support.world import World
 
-# TEST_TABLES may name other folders of TEST_DATA_DIR, separated by commas, for a wider run.
-TABLE_SETS = os.environ.get("TEST_TABLES", "awkward,sf0.001").split(",")
+# TEST_TABLES may name folders of TEST_DATA_DIR, separated by commas, on which to check every job.
+TABLE_SETS = os.environ.get("TEST_TABLES", "awkward").split(",")
+also_on_sample_tables = pytest.mark.parametrize("world", dict.fromkeys([*TABLE_SETS, "sf0.01"]), indirect=True)
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ import pytest
 from halfmile.plans import commuting, loads
 from halfmile.sources import layouts
 from halfmile.sources.store import Load, TableStore, Warehouse
+from tests.conftest import also_on_sample_tables
 from tests.support import csv_rules
 from tests.support.awkward import area_line, write_tables
 from tests.support.compare import assert_rows
@@ -44,11 +45,13 @@ def test_loader_publishes_the_batches_without_bad_lines(spark, world, out, famil
     assert_rows(Warehouse(spark, out).read("quarantine"), bad)
 
 
+@also_on_sample_tables
 def test_rejected_lines(spark, world):
     expected = [line for file in world.files.values() for line in file["bad"]]
     assert_rows(loads.rejected_lines(spark, world.folder), expected)
 
 
+@also_on_sample_tables
 def test_warehouse_ledger(spark, world):
     assert_rows(loads.build_warehouse(spark, world.folder), expected_ledger(world))
 
@@ -127,6 +130,7 @@ def test_manifest_file_over_a_storage_root(spark, tmp_path, out, caplog):
     with pytest.raises(loads.MissingFilesError, match="xb_xwalk.csv"):
         loads.manifest_ingest(spark, "", out, strict=True, **options)
     assert Warehouse(spark, out).find("acs_workers") is None
+    assert_rows(TableStore(spark, out).read("manifest_errors"), [("xb_xwalk.csv", "not delivered")])
 
     for _ in range(2):
         report = loads.manifest_ingest(spark, "", out, **options).select("file_name", "status", "rows_loaded")

@@ -4,6 +4,7 @@ import pytest
 from halfmile.operators.layers import LayerError, layer_to_lonlat
 from halfmile.plans import map_layers
 from halfmile.sources.store import TableStore
+from tests.conftest import also_on_sample_tables
 from tests.support import geometry
 from tests.support.compare import assert_rows, rows_of
 from tests.support.world import grouped, summed
@@ -66,6 +67,7 @@ def test_site_buffers(spark, world, out):
     assert_rows(stored.selectExpr("kind", "srid", "ring[0] = ring[32]"), [("Polygon", 26911, True)] * len(world.sites))
 
 
+@also_on_sample_tables
 def test_zone_areas(spark, world):
     blocks = (row["geoid10"] for row in world.rows("census_blocks"))
     expected = [("blocks", code, world.blocks.areas.get(code)) for code in blocks]
@@ -80,6 +82,7 @@ def test_site_block_pairs(spark, world):
     assert_rows(map_layers.site_block_pairs(spark, world.folder), expected)
 
 
+@also_on_sample_tables
 def test_block_pieces(spark, world):
     result = map_layers.block_pieces(spark, world.folder)
     areas = [(piece.site, piece.zone, world.name(piece), piece.zone_area, piece.area) for piece in world.pieces()]
@@ -98,6 +101,7 @@ def test_group_pieces(spark, world):
     assert_rows(result.withColumn("area_proportion", result.area_proportion * result.bg_sqmeters), expected, 1e-8, 0.1)
 
 
+@also_on_sample_tables
 def test_piece_shapes_are_valid_and_have_the_pieces_areas(spark, world):
     areas = []
     result = map_layers.block_piece_shapes(spark, world.folder)

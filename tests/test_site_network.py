@@ -80,7 +80,7 @@ def test_quick_estimates_are_close_and_repeatable(spark, world):
     residents = world.positive("residents")
     exact = summed((piece.site, residents[piece.zone] * piece.proportion) for piece in world.pieces())
     estimates = dict(rows_of(site_network.quick_residents_per_site(spark, world.folder)))
-    assert_rows(estimates.items(), [(site, exact.get(site, 0.0)) for site in world.sites], rel=0.005, within=1)
+    assert_rows(estimates.items(), [(site, exact.get(site, 0.0)) for site in world.sites], rel=2e-4, within=0.05)
     by_position = grouped((world.site_degrees[site], value) for site, value in estimates.items())
     assert all(len(set(values)) == 1 and values[0] >= 0 for values in by_position.values())
     assert dict(rows_of(site_network.quick_residents_per_site(spark, world.folder))) == estimates

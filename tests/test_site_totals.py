@@ -7,6 +7,7 @@ import pytest
 from halfmile.plans import site_totals
 from halfmile.sources.csv_files import BadLineError
 from halfmile.sources.store import TableStore, Warehouse
+from tests.conftest import also_on_sample_tables
 from tests.support import geometry
 from tests.support.compare import assert_rows, rows_of
 from tests.support.world import grouped, matches, share, summed
@@ -68,6 +69,7 @@ def test_estimate_is_returned_stored_and_exported(spark, world, out, job, column
     assert_rows(records, [("" if total is None else str(total), name or "") for total, name in expected])
 
 
+@also_on_sample_tables
 def test_exports_read_back_unchanged(spark, world):
     expected = [(file, total, name) for file, totals in expected_files(world).items() for name, total in totals.items()]
     assert_rows(site_totals.export_site_totals(spark, world.folder), expected)

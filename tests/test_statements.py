@@ -4,6 +4,7 @@ import pytest
 
 from halfmile.plans import audits, commuting, geography, loads, map_layers, releases
 from halfmile.streaming import deliveries, totals
+from tests.conftest import also_on_sample_tables
 from tests.support.compare import assert_rows
 
 JOBS = [
@@ -33,6 +34,7 @@ JOBS = [
 ]
 
 
+@also_on_sample_tables
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_equals_its_statement(spark, world, job):
     columns, rows = world.by_sql(job)

@@ -16,10 +16,17 @@ ROWS_PER_TASK = 1_000_000
 _STORED_ROW_BYTES = 32
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Count a narrow table to see whether it may be broadcast."""
+def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
+    """Count a table to see whether it may be broadcast. Rows that are not narrow need a lower `max_rows`."""
     allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return allowed and table.count() <= MAX_BROADCAST_ROWS
+    return allowed and table.count() <= (max_rows or MAX_BROADCAST_ROWS)
+
+
+def drop_unmatchable(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a shuffle join, thin out large facts to the keys of a stored table, if that is small."""
+    if leaves_cores_idle(facts) or not fits_broadcast(stored):
+        return facts
+    return facts.join(F.broadcast(stored.select(*keys)), list(keys), "left_semi")
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,11 +62,22 @@ def salted_join(
         right = right.join(hot, keys, "left").withColumn("salt", every_salt).drop("splits")
         salt = ["salt"]
     if rows_per_task < ROWS_PER_TASK and leaves_cores_idle(left, right):
-        left, right = (side.repartition(core_count(side), *keys, *salt) for side in (left, right))
+        left = _one_partition_per_core(left, keys + salt)
     # Spark underestimates exploded and nested rows, so it must not choose to broadcast either side.
     return left.join(right.hint("merge"), keys + salt, how).drop(*salt)
 
 
+def _one_partition_per_core(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep a join of few bytes but much work on all cores.
+
+    Spark resets a shuffle directly under a join to the session's partition count. Renaming a key
+    across the shuffle puts a projection in between, and the join then adopts this count.
+    """
+    first, *others = keys
+    shuffled = df.withColumnRenamed(first, "shuffle_key").repartition(core_count(df), "shuffle_key", *others)
+    return shuffled.withColumnRenamed("shuffle_key", first)
+
+
 def _hot_keys(df: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame:
     tasks = max(core_count(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Salts fall on tasks at random, so several to a task even the load.

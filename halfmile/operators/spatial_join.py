@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
-from halfmile.operators.skew import salted_join
+from halfmile.operators.skew import fits_broadcast, salted_join
+from halfmile.runtime import leaves_cores_idle
 
 # About the width of a half-mile buffer.
 CELL_DEGREES = 1 / 64
@@ -15,6 +16,8 @@ CELL = ["cell_x", "cell_y"]
 # A zone more than this many cells across is joined on cells that are `_COARSE_SCALE` times as wide.
 _MAX_CELLS_ACROSS = 8
 _COARSE_SCALE = 16
+# With a buffer's outline in each, this many rows take about 20 MB.
+_MAX_BROADCAST_PROBE_CELLS = 25_000
 _PROBES_PER_TASK = 2_000
 _POINTS_PER_BUNDLE = 1_000
 
@@ -34,16 +37,20 @@ def box_join(probes: DataFrame, zones: DataFrame, cell_size: float) -> DataFrame
     A pair that shares several cells is kept only in the one that holds the lower left corner of
     the boxes' overlap (Dittrich and Seeger, ICDE 2000), so no step has to remove duplicates. Very
     large zones use a coarser grid, which limits how often their geometry is copied, and cells
-    crowded with probes are split among tasks.
+    crowded with probes are split among tasks. A few probes are broadcast instead, so that a large
+    map is never shuffled for their sake.
     """
     size = f"cell_scale * {cell_size}d"
     extent = "greatest(zone_box.xmax - zone_box.xmin, zone_box.ymax - zone_box.ymin)"
     zones = zones.selectExpr("*", f"IF({extent} > {_MAX_CELLS_ACROSS * cell_size}d, {_COARSE_SCALE}, 1) AS cell_scale")
     probes = probes.selectExpr("*", f"explode(array(1, {_COARSE_SCALE})) AS cell_scale")
     keys = [*CELL, "cell_scale"]
-    pairs = salted_join(
-        cell_cover(probes, "probe_box", size), cell_cover(zones, "zone_box", size), keys, rows_per_task=_PROBES_PER_TASK
-    )
+    probes, zones = cell_cover(probes, "probe_box", size), cell_cover(zones, "zone_box", size)
+    few_probes_on_a_large_map = leaves_cores_idle(probes) and not leaves_cores_idle(zones)
+    if few_probes_on_a_large_map and fits_broadcast(probes, _MAX_BROADCAST_PROBE_CELLS):
+        pairs = F.broadcast(probes).join(zones, keys)
+    else:
+        pairs = salted_join(probes, zones, keys, rows_per_task=_PROBES_PER_TASK)
     meet_here = (
         f"""probe_box.{axis}min <= zone_box.{axis}max AND zone_box.{axis}min <= probe_box.{axis}max
             AND cell_{axis} = floor(greatest(probe_box.{axis}min, zone_box.{axis}min) / ({size}))"""

@@ -21,6 +21,7 @@ from halfmile.operators.apportion import apportion, apportioned_total, attach_co
 from halfmile.operators.layers import buffer_sites
 from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import measured_pieces
+from halfmile.operators.skew import drop_unmatchable
 from halfmile.plans import inputs
 from halfmile.plans.inputs import STUDY_YEAR, Inputs, Side, Survey
 from halfmile.runtime import concurrently, materialize
@@ -178,7 +179,8 @@ class Study:
 
     def _totals(self, measure: Measure, pieces: DataFrame) -> DataFrame:
         def share_out() -> DataFrame:
-            matches = attach_counts(pieces, self._counts(measure), [measure.layer.key])
+            key = [measure.layer.key]
+            matches = attach_counts(pieces, drop_unmatchable(self._counts(measure), pieces, key), key)
             return matches.withColumn(measure.piece_column, apportion(measure.name))
 
         working = self._stage(f"{measure.layer.name}_clipped_{measure.name}", share_out)

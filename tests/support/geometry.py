@@ -83,7 +83,7 @@ def centroid(shape):
     return moment / planar_area(shape)
 
 
-def _along_geodesics(ring, parts=16):
+def _along_geodesics(ring, parts=40):
     """Divide each edge's chord in space, and lift the new points to the surface along its normals."""
     lat, lon = np.radians(ring.imag), np.radians(ring.real - ring[0].real)
     radius = 1 / np.sqrt(1 - E2 * np.sin(lat) ** 2)
@@ -146,6 +146,18 @@ def clip(shape, window):
     return shape
 
 
+def noded(shape):
+    """Split each edge at the vertices on it, so that the bridges left by clipping cancel on the ellipsoid too."""
+    points, result = np.concatenate([ring for _, ring in shape]), []
+    for sign, ring in shape:
+        ring = ring[ring != following(ring)]
+        step = (following(ring) - ring)[:, None]
+        along = (points - ring[:, None]) / step
+        edge, vertex = np.nonzero((abs(along.imag * step) < 1e-13) & (along.real >= 0) & (along.real < 1))
+        result.append((sign, points[vertex[np.lexsort((along.real[edge, vertex], edge))]]))
+    return result
+
+
 def subtract(shape, window):
     """Cut each ring that enters a convex window into the parts beyond the window's sides."""
     outside = []

@@ -65,7 +65,8 @@ class Layer(dict):
                 if piece is shape:
                     pieces.append(Piece(site, code, self.areas[code], self.areas[code], True))
                 elif geometry.planar_area(piece) > rounding:
-                    pieces.append(Piece(site, code, self.areas[code], geometry.ellipsoid_area(piece), False))
+                    area = geometry.ellipsoid_area(geometry.noded(piece))
+                    pieces.append(Piece(site, code, self.areas[code], area, False))
         return pieces
 
 

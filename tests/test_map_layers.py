@@ -9,6 +9,9 @@ from tests.support import geometry
 from tests.support.compare import assert_rows, rows_of
 from tests.support.world import grouped, summed
 
+# The two projections agree to about a micrometre, along a buffer edge of five kilometres.
+PIECE_SQMETERS = 0.01
+
 
 def xy(point):
     return float(np.real(point)), float(np.imag(point))
@@ -86,9 +89,9 @@ def test_site_block_pairs(spark, world):
 def test_block_pieces(spark, world):
     result = map_layers.block_pieces(spark, world.folder)
     areas = [(piece.site, piece.zone, world.name(piece), piece.zone_area, piece.area) for piece in world.pieces()]
-    assert_rows(result.drop("area_proportion"), areas, rel=1e-8, within=0.1)
+    assert_rows(result.drop("area_proportion"), areas, rel=1e-8, within=PIECE_SQMETERS)
     proportions = [(piece.site, piece.zone, piece.proportion) for piece in world.pieces()]
-    assert_rows(result.select("site_id", "geoid10", "area_proportion"), proportions, within=2e-6)
+    assert_rows(result.select("site_id", "geoid10", "area_proportion"), proportions, within=2e-7)
 
 
 def test_group_pieces(spark, world):
@@ -98,7 +101,8 @@ def test_group_pieces(spark, world):
         for piece in world.pieces(vintage)
     ]
     result = map_layers.group_pieces(spark, world.folder)
-    assert_rows(result.withColumn("area_proportion", result.area_proportion * result.bg_sqmeters), expected, 1e-8, 0.1)
+    in_sqmeters = result.withColumn("area_proportion", result.area_proportion * result.bg_sqmeters)
+    assert_rows(in_sqmeters, expected, rel=1e-8, within=PIECE_SQMETERS)
 
 
 @also_on_sample_tables
@@ -111,7 +115,7 @@ def test_piece_shapes_are_valid_and_have_the_pieces_areas(spark, world):
         assert (polygon_count, hole_count) == (len(polygons), len(shape) - len(polygons))
         assert tuple(box) == geometry.bounds(shape)
         areas.append((site, block, geometry.ellipsoid_area(shape)))
-    assert_rows(areas, [(piece.site, piece.zone, piece.area) for piece in world.pieces()], within=0.1)
+    assert_rows(areas, [(piece.site, piece.zone, piece.area) for piece in world.pieces()], within=PIECE_SQMETERS)
 
 
 def test_fragments_notches_and_holes(spark, awkward):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfmile.operators.skew import lookup
+from halfmile.operators.skew import join_aggregate, lookup
 from halfmile.runtime import materialize, materialize_and_measure
 
 _STEPS_PER_CUT = 10
@@ -94,7 +94,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
     nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
     share = f"{damping}d * weight / outflow AS share"
-    shares = links.join(outflow, "source").selectExpr("source AS node", "target", share)
+    shares = join_aggregate(links, outflow, "source").selectExpr("source AS node", "target", share)
     # A link without a share from each node to itself carries its earlier values through a step.
     steps = materialize(shares.unionByName(nodes.selectExpr("node", "node AS target", "double(NULL) AS share")))
     values = steps.where("share IS NULL").selectExpr("node", f"{1 / (1 - damping)}d AS v0")
@@ -102,7 +102,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         for step in range(_STEPS_PER_CUT):
             carried = (F.expr(f"max(IF(share IS NULL, v{k}, NULL)) AS v{k}") for k in range(step + 1))
             inflow = F.expr(f"1 + coalesce(sum(share * v{step}), 0) AS v{step + 1}")
-            values = steps.join(values, "node").groupBy(F.col("target").alias("node")).agg(*carried, inflow)
+            passed = join_aggregate(steps, values, "node")
+            values = passed.groupBy(F.col("target").alias("node")).agg(*carried, inflow)
         values, residual = _extrapolate(values)
         if residual <= tolerance:
             return values.select("node", (F.col("v0") / values.agg(F.sum("v0")).scalar()).alias("score"))
@@ -133,21 +134,22 @@ def fit_margins(cells: DataFrame, row_targets: DataFrame, column_targets: DataFr
     """
     if iterations < 1:
         raise ValueError("Fitting takes at least one iteration")
-    cells = cells.join(row_targets.withColumnRenamed("target", "row_target"), "row")
-    cells = materialize(cells.join(column_targets.withColumnRenamed("target", "column_target"), "column"))
+    for margin, targets in (("row", row_targets), ("column", column_targets)):
+        cells = join_aggregate(cells, targets.withColumnRenamed("target", f"{margin}_target"), margin)
+    cells = materialize(cells)
 
     def rescale(scaled: DataFrame, margin: str) -> DataFrame:
         return scaled.groupBy(margin).agg(F.expr(f"max({margin}_target) / sum(start * factor) AS factor"))
 
     row_factors = rescale(cells.selectExpr("*", "1d AS factor"), "row")
     for iteration in range(2, iterations + 1):
-        column_factors = rescale(cells.join(row_factors, "row"), "column")
-        row_factors = rescale(cells.join(column_factors, "column"), "row")
+        column_factors = rescale(join_aggregate(cells, row_factors, "row"), "column")
+        row_factors = rescale(join_aggregate(cells, column_factors, "column"), "row")
         if 2 * iteration % _STEPS_PER_CUT == 0:
             row_factors = materialize(row_factors)
-    by_row = cells.join(row_factors, "row")
+    by_row = join_aggregate(cells, row_factors, "row")
     column_factors = rescale(by_row, "column").withColumnRenamed("factor", "column_factor")
-    return by_row.join(column_factors, "column").selectExpr(
+    return join_aggregate(by_row, column_factors, "column").selectExpr(
         "row", "column", "start", "start * factor * column_factor AS fitted"
     )
 
@@ -163,7 +165,7 @@ def greedy_cover(reach: DataFrame, picks: int) -> DataFrame:
     chosen, in_the_running = None, F.lit(True)
     while True:
         gains = reach.groupBy("candidate").agg(F.sum("weight").alias("gain")).where(in_the_running)
-        bids, size = materialize_and_measure(reach.join(gains, "candidate"), rows=F.count("*"))
+        bids, size = materialize_and_measure(join_aggregate(reach, gains, "candidate"), rows=F.count("*"))
         if chosen is not None and not size["rows"]:
             return _in_pick_order(chosen)
         won = bids.groupBy("item", "weight").agg(F.expr("min(struct(-gain AS loss, candidate)) AS best"))

@@ -16,7 +16,7 @@ from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, to_utm
 from halfmile.functions.shapes import polygons_area
 from halfmile.functions.vertices import POLYGONS
 from halfmile.operators.layers import ring_sides, zone_edges
-from halfmile.operators.skew import salted_join
+from halfmile.operators.skew import join_aggregate, salted_join
 from halfmile.operators.spatial_join import CELL
 from halfmile.runtime import materialize
 
@@ -121,7 +121,7 @@ def smooth_within_totals(pieces: DataFrame, zone: str, iterations: int) -> DataF
             .groupBy(*CELL)
             .agg(F.expr("sum(density * sqmeters) / sum(sqmeters) AS density"))
         )
-        blurred = materialize(pieces.drop("density").join(means, CELL))
+        blurred = materialize(join_aggregate(pieces.drop("density"), means, *CELL))
         scales = blurred.groupBy(zone).agg(F.expr("nvl(try_divide(max(total), sum(density * sqmeters)), 0) AS scale"))
-        pieces = blurred.join(scales, zone).withColumn("density", F.expr("density * scale")).drop("scale")
+        pieces = join_aggregate(blurred, scales, zone).withColumn("density", F.expr("density * scale")).drop("scale")
     return pieces

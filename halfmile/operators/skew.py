@@ -36,6 +36,17 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return salted_join(facts, table, keys, how)
 
 
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, *keys: str) -> DataFrame:
+    """Join rows to a table that was just grouped by the same keys.
+
+    Spark reuses that grouping for the join and then cannot split a skewed partition by itself, so
+    large inputs are salted.
+    """
+    if _may_be_skewed(rows, ROWS_PER_TASK):
+        return salted_join(rows, aggregate, keys)
+    return rows.join(aggregate, list(keys))
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -54,7 +65,7 @@ def salted_join(
     """
     keys, salt = list(keys), []
     key_source = left if key_source is None else key_source
-    if input_bytes(key_source) > rows_per_task * _STORED_ROW_BYTES:
+    if _may_be_skewed(key_source, rows_per_task):
         hot = F.broadcast(_hot_keys(key_source, keys, rows_per_task))
         one_salt = F.expr(f"nvl2(splits, pmod(hash(spark_partition_id(), {', '.join(left.columns)}), splits), 0)")
         every_salt = F.expr("explode(sequence(0, coalesce(splits, 1) - 1))")
@@ -67,6 +78,10 @@ def salted_join(
     return left.join(right.hint("merge"), keys + salt, how).drop(*salt)
 
 
+def _may_be_skewed(df: DataFrame, rows_per_task: int) -> bool:
+    return input_bytes(df) > rows_per_task * _STORED_ROW_BYTES
+
+
 def _one_partition_per_core(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep a join of few bytes but much work on all cores.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfmile.functions import buffers
 from halfmile.functions.tiles import catchment_part, covered_parts, crossing_sides
-from halfmile.operators.skew import salted_join
+from halfmile.operators.skew import join_aggregate, salted_join
 from halfmile.runtime import materialize_and_measure, spread
 
 MAX_RIVALS = 64
@@ -138,7 +138,8 @@ def _settled_tiles(
     while True:
         width /= _SPLIT
         rivals = _sift(entrants, width, contest, wanted(width) if wanted else None)
-        counted, seen = materialize_and_measure(rivals.join(rivals.groupBy(*_TILE).count(), _TILE), most=F.max("count"))
+        counted = join_aggregate(rivals, rivals.groupBy(*_TILE).count(), *_TILE)
+        counted, seen = materialize_and_measure(counted, most=F.max("count"))
         settled.append(counted.where(F.col("count") <= max_rivals).withColumn("width", F.lit(width)))
         widths.append(width)
         if (seen["most"] or 0) <= max_rivals:

@@ -1,20 +1,18 @@
 """Where people travel to work: between counties, towns and tracts, and how far."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfmile.functions.buffers import MILE_M
-from halfmile.functions.counts import ratio, total
+from halfmile.functions.counts import ratio
 from halfmile.functions.geocodes import county_of, tract_of
 from halfmile.functions.shapes import distance
 from halfmile.operators import graph
 from halfmile.operators.flows import attach_ends, sum_between_areas
-from halfmile.operators.skew import lookup, top_per_group
+from halfmile.operators.skew import top_per_group
 from halfmile.operators.statistics import weighted_quantiles
 from halfmile.plans.inputs import ALL_JOB_TYPES, EMPLOYEES, RESIDENTS, STUDY_YEAR, Inputs, Side
-from halfmile.runtime import concurrently, materialize
+from halfmile.runtime import materialize
 
 NO_PLACE = 9999999
 DISTANCE_BANDS_MILES = (0, 1, 5, 10, 25, 50)
@@ -50,14 +48,14 @@ def place_inflow_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tract_flows(data: Inputs, year: int) -> DataFrame:
+def tract_flows(data: Inputs, year: int) -> DataFrame:
     """The `jobs` from each `home_tract` to each `work_tract`, where the crosswalk knows both blocks."""
     return sum_between_areas(data.commutes(year), data.areas("trct AS tract"), [], {"jobs": "s000"})
 
 
 def top_work_tracts(spark: SparkSession, data_dir: str, *, limit: int = 5, year: int = STUDY_YEAR) -> DataFrame:
     """List the tracts where most of each tract's residents work, with their share of all its commuters."""
-    pairs = _tract_flows(Inputs(spark, data_dir), year)
+    pairs = tract_flows(Inputs(spark, data_dir), year)
     return (
         top_per_group(pairs, "home_tract", [F.desc("jobs"), "work_tract"], limit)
         .join(pairs.groupBy("home_tract").agg(F.sum("jobs").alias("commuters")), "home_tract")
@@ -125,71 +123,5 @@ def balance_flows(spark: SparkSession, data_dir: str, *, year: int = STUDY_YEAR,
 
 def tract_centrality(spark: SparkSession, data_dir: str, *, year: int = STUDY_YEAR) -> DataFrame:
     """Rank tracts by their pull in the commuting network: the PageRank of the flows between them."""
-    links = _tract_flows(Inputs(spark, data_dir), year).where("home_tract != work_tract")
+    links = tract_flows(Inputs(spark, data_dir), year).where("home_tract != work_tract")
     return graph.pagerank(links.toDF("source", "target", "weight")).toDF("trct", "score")
-
-
-def labour_market_areas(
-    spark: SparkSession, data_dir: str, *, containment: float = 0.5, max_passes: int = 20, year: int = STUDY_YEAR
-) -> DataFrame:
-    """Group tracts into labour market areas, in which most people both live and work.
-
-    An area is self-contained if more than `containment` of its residents work in it and more than
-    that share of its jobs are held by its residents. Every tract starts as an area. In each pass,
-    all areas that fall short merge with the area to which they are most strongly tied, by the
-    measure of Smart (Progress in Planning, 1974).
-
-    Returns each tract with a commuter, its `area_id` (the area's lowest tract) and that area's figures.
-    """
-    flows = materialize(_tract_flows(Inputs(spark, data_dir), year).toDF("home", "work", "jobs"))
-    members = flows.selectExpr("explode(array(home, work)) AS trct").distinct().selectExpr("trct", "trct AS area")
-    areas = materialize(_area_figures(flows, containment))
-    for _ in range(max_passes):
-        if areas.where("NOT self_contained").isEmpty():
-            break
-        merged = graph.connected_components(_strongest_ties(flows, areas))
-        flows = graph.relabel(graph.relabel(flows, "home", merged), "work", merged)
-        flows, members = concurrently(
-            spark,
-            [
-                partial(materialize, flows.groupBy("home", "work").agg(F.sum("jobs").alias("jobs"))),
-                partial(materialize, graph.relabel(members, "area", merged)),
-            ],
-        )
-        areas = materialize(_area_figures(flows, containment))
-    names = members.groupBy("area").agg(F.min("trct").alias("area_id"), F.count("*").alias("area_tracts"))
-    return lookup(members, materialize(names.join(areas, "area")), ["area"]).select(
-        "trct",
-        "area_id",
-        "area_tracts",
-        "area_residents",
-        "area_jobs",
-        "live_and_work",
-        ratio("live_and_work", "area_residents").alias("resident_containment"),
-        ratio("live_and_work", "area_jobs").alias("job_containment"),
-        "self_contained",
-    )
-
-
-def _area_figures(flows: DataFrame, containment: float) -> DataFrame:
-    figures = ("area_residents", "area_jobs", "live_and_work")
-    ends = f"stack(2, home, jobs, 0L, IF(home = work, jobs, 0), work, 0L, jobs, 0L) AS (area, {', '.join(figures)})"
-    areas = flows.selectExpr(ends).groupBy("area").agg(*(total(name).alias(name) for name in figures))
-    lesser_share = F.expr("live_and_work / greatest(area_residents, area_jobs)")
-    return areas.withColumn("self_contained", lesser_share > containment)
-
-
-def _strongest_ties(flows: DataFrame, areas: DataFrame) -> DataFrame:
-    """For each area `a` that is not self-contained, the area `b` with which it trades most for their size."""
-    ties = (
-        flows.where("home != work")
-        .join(areas.selectExpr("area AS home", "area_residents", "self_contained AS home_done"), "home")
-        .join(areas.selectExpr("area AS work", "area_jobs", "self_contained AS work_done"), "work")
-        .selectExpr(
-            "stack(2, home, work, home_done, work, home, work_done) AS (a, b, done)",
-            "(jobs / area_residents) * (jobs / area_jobs) AS tie",
-        )
-        .where("NOT done")
-    )
-    both_ways = ties.groupBy("a", "b").agg(F.sum("tie").alias("tie"))
-    return both_ways.groupBy("a").agg(F.expr("min(struct(-tie, b)).b AS b"))

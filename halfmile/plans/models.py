@@ -15,6 +15,7 @@ from halfmile.functions.geodesy import ellipsoid_area
 from halfmile.functions.shapes import zone_problem
 from halfmile.operators.flows import sum_between_areas
 from halfmile.operators.merging import greatest_per_key, union_all
+from halfmile.operators.overlay import spatial_join
 from halfmile.operators.statistics import fit_linear, predict_linear
 from halfmile.plans.inputs import EMPLOYEES, POPULATION_2013, SIDES, STUDY_YEAR, Inputs
 from halfmile.runtime import concurrently, materialize, materialize_and_measure
@@ -36,8 +37,7 @@ def industry_mix(data: Inputs, year: int | None = STUDY_YEAR) -> DataFrame:
     # Whole millionths of a job add up alike in any order, which keeps reruns identical.
     sums = (F.expr(f"sum(bigint(rint({name} * area_proportion * 1e6))) AS {name}") for name in INDUSTRIES)
     return (
-        data.block_pieces("site_id")
-        .join(by_block, "geoid10")
+        spatial_join(data.blocks().join(by_block, "geoid10"), data.buffers("site_id"))
         .groupBy("site_id")
         .agg(*sums)
         .selectExpr("*", f"{' + '.join(INDUSTRIES)} AS jobs")

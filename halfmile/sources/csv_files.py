@@ -16,6 +16,8 @@ from halfmile.sources.layouts import FAMILIES, Family
 
 # A good record cannot have more line breaks than its text fields have characters.
 _MAX_LINES_PER_RECORD = 1 + max(sum(f.limit for f in family.fields if f.kind == "text") for family in FAMILIES)
+# A list of names up to this long prunes the files before they are opened; a longer one is joined.
+_MAX_NAMES_IN_A_FILTER = 10_000
 
 
 class BadLineError(ValueError):
@@ -42,6 +44,9 @@ def read_folder(
     batch = F.coalesce(F.lit(batch_id).cast("bigint"), numbered, F.xxhash64(F.regexp_replace(path, r"[^/]*\z", "")))
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv{,.gz}")
     text = _identified(text, batch, name).where(family_of().isin([family.name for family in families]))
+    names = None if wanted is None else wanted.head(_MAX_NAMES_IN_A_FILTER + 1)
+    if names is not None and len(names) <= _MAX_NAMES_IN_A_FILTER:
+        text, wanted = text.where(F.col("file_name").isin([row.file_name for row in names])), None
     return _numbered_records(text, families, wanted)
 
 

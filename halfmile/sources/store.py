@@ -76,10 +76,10 @@ class TableStore:
                 return _read(self.spark, f"{table.uri}/{number}", marker["schema"])
         return None
 
-    def read(self, name: str) -> DataFrame:
-        table = self.find(name)
+    def read(self, name: str, stamp: str | None = None) -> DataFrame:
+        table = self.find(name, stamp)
         if table is None:
-            raise FileNotFoundError(f"No table {name} in {self.root.uri}")
+            raise FileNotFoundError(f"No table {name} in {self.root.uri}" + (f" from {stamp}" if stamp else ""))
         return table
 
     def stamp(self, name: str) -> str | None:

@@ -48,7 +48,8 @@ def stream_revised_site_totals(
     """Keep employees per site and year current while revised block counts replace earlier ones.
 
     A block's newest release of a year stands, whenever it arrives. Each micro-batch adds what its
-    blocks' standing rows now give, and withdraws what they gave before.
+    blocks' standing rows now give, and withdraws what they gave before. So sites and blocks must
+    stay the same from run to run.
     """
     store, table, standing_table = TableStore(spark, out_dir), "revised_site_totals", "standing_block_counts"
     key, order = ["geoid10", "year"], ["createdate", "c000"]
@@ -56,8 +57,7 @@ def stream_revised_site_totals(
 
     def revise(arrivals: DataFrame, number: int) -> None:
         # A replayed micro-batch starts again from the rows that stood before it.
-        earlier = store.find(standing_table, sinks.batch_stamp(number - 1))
-        earlier = arrivals.limit(0) if earlier is None else earlier
+        earlier = store.read(standing_table, sinks.batch_stamp(number - 1)) if number else arrivals.limit(0)
         replaced = earlier.join(arrivals.select(key).distinct(), key, "left_semi")
         standing = greatest_per_key(replaced.unionByName(arrivals), key, order)
         changes = union_all([standing.selectExpr("*", "1 AS sign"), replaced.selectExpr("*", "-1 AS sign")])

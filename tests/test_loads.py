@@ -126,6 +126,7 @@ def test_manifest_file_over_a_storage_root(spark, tmp_path, out, caplog):
     write_file(tmp_path / "root/xa/xa_acs_workers.csv.gz", "header", '1,"two\nlines",3,2,1')
     write_file(tmp_path / "root/xa/xa_acs_population.csv", "header", "1,not listed,3,2")
     write_file(tmp_path / "root/notes.txt", "text")
+    (tmp_path / "root/xa_xwalk.csv.gz").write_text("a made-up corrupt archive that is not listed")
     options = {"manifest_path": str(tmp_path / "links.csv"), "storage_root": str(tmp_path / "root")}
     with pytest.raises(loads.MissingFilesError, match="xb_xwalk.csv"):
         loads.manifest_ingest(spark, "", out, strict=True, **options)

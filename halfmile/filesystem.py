@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def qualified_uri(self) -> str:
+        """The full URI, which means the same to readers that do not know Spark's default file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -53,13 +57,6 @@ class Location:
                 finally:
                     source.close()
 
-    def new_scratch_folder(self) -> "Location":
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self / uuid.uuid4().hex
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
-
     @contextmanager
     def _staged_output(self):
         draft = self._hadoop("fs.Path")(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
@@ -78,3 +75,16 @@ class Location:
 
     def _hadoop(self, name: str):
         return getattr(self.spark.sparkContext._jvm, f"org.apache.hadoop.{name}")
+
+
+class ScratchFolder(Location):
+    """A new, uniquely named subfolder. It is removed by `discard`, or else when the application ends."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, f"{parent.uri}/{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

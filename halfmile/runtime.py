@@ -5,15 +5,18 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from halfmile.filesystem import Location
+from halfmile.filesystem import Location, ScratchFolder
 
 # Below this much input per core, Spark packs a scan or a shuffle into fewer tasks than cores.
 BYTES_TO_OCCUPY_A_CORE = 8 << 20
 
+_scratch_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them."""
@@ -28,9 +31,9 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="halfmile-")
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    return Location(spark, f"{shared_folder(spark)}/scratch").new_scratch_folder()
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new, empty folder in the shared folder that lasts at most as long as the application."""
+    return ScratchFolder(Location(spark, f"{shared_folder(spark)}/scratch"))
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -42,7 +45,16 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or df.sparkSession
     folder = scratch_folder(spark)
     df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.uri)
-    return spark.read.schema(df.schema).parquet(folder.uri)
+    table = spark.read.schema(df.schema).parquet(folder.uri)
+    _scratch_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Free the space of tables from `materialize` that nothing will read again. Anything else is left alone."""
+    for table in tables:
+        if table is not None and table in _scratch_folders:
+            _scratch_folders.pop(table).discard()
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

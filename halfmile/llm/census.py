@@ -28,7 +28,7 @@ class DistinctTexts:
     """Lets an operator work once per distinct text, named by its `digest`, and hand the result to every copy."""
 
     def __init__(self, docs: DataFrame):
-        text = F.coalesce("text", F.lit(""))
+        text = F.col("text")
         self._rows = with_salt(pack(docs, id=F.col("doc_id").cast("long"), digest=digest(text), text=text), "id")
         self._parts, whole = materialize_and_measure(
             self._rows.groupBy("digest", "salt").agg(
@@ -44,7 +44,7 @@ class DistinctTexts:
         return self._parts.groupBy("digest").agg(F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"))
 
     def attach(self, results: DataFrame) -> DataFrame:
-        """Join one result per `digest` to the packed rows (`row`, `id`, `text`). Many copies go to many tasks."""
+        """Join one result per `digest` to the packed rows (`id`, `text`). Many copies go to many tasks."""
         salted = self._parts.select("digest", "salt").join(results.hint("merge"), "digest")
         return self._rows.join(salted.hint("merge"), ["digest", "salt"])
 

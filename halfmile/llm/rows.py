@@ -5,20 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_CARRIED = "row:"
+
 
 def pack(df: DataFrame, **working: Column) -> DataFrame:
-    """Move all columns into the struct `row`, where none can clash with the `working` columns."""
-    return df.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
+    """Set all columns aside under a prefix, so that none can clash with the `working` columns."""
+    carried = (_column(name).alias(_CARRIED + name) for name in df.columns)
+    return df.select(*carried, *(value.alias(name) for name, value in working.items()))
 
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
-    """Restore the columns of `row`. A result takes the place of a column of its name, or else comes last."""
-    row = F.col("row")
-    columns = {name.lower(): row.getField(name).alias(name) for name in packed.schema["row"].dataType.names}
+    """Restore the columns that were set aside. A result takes the place of one of its name, or else comes last."""
+    carried = (name.removeprefix(_CARRIED) for name in packed.columns if name.startswith(_CARRIED))
+    columns = {name.lower(): _column(_CARRIED + name).alias(name) for name in carried}
     columns.update((name.lower(), value.alias(name)) for name, value in results.items())
     return packed.select(*columns.values())
 
 
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def digest(value: Column) -> Column:
     """128 bits of a text's SHA-256, to stand for it in shuffles. Null counts as empty."""
     return F.unhex(F.substring(F.sha2(F.coalesce(value.cast("string"), F.lit("")), 256), 1, 32))

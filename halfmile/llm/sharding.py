@@ -122,13 +122,21 @@ class _Line:
         starts = [0]
         for later_shards in range(self.shards - 1, 0, -1):
             start = starts[-1]
-            large = [group.end - group.start for group in self.oversized if group.start >= start]
-            target = start + (self.size - start - sum(large)) // max(1, later_shards + 1 - len(large))
+            target = start + self._even_share(start, later_shards + 1)
             nearest = min(self._around(target), key=lambda cut: abs(cut - target))
             cut = max(nearest, self._around(start + 1)[1], earliest[later_shards])
             starts.append(min(cut, self._around(start + capacity)[0]))
         return starts
 
+    def _even_share(self, start: int, shards: int) -> int:
+        """The next shard's size, if oversized groups get one each and the runs between them share the others."""
+        large = [group for group in self.oversized if group.start >= start]
+        edges = [start, *(edge for group in large for edge in (group.start, group.end)), self.size]
+        run, *later_runs = (end - begin for begin, end in zip(edges[::2], edges[1::2]))
+        free = shards - len(large)
+        for_run = min(round(free * run / max(1, run + sum(later_runs))), free - sum(map(bool, later_runs)))
+        return run // max(1, for_run)
+
     def _around(self, offset: int) -> tuple[int, int]:
         """The nearest cuts at or before, and at or after, an offset, as far as the known groups tell."""
         offset = min(max(offset, 0), self.size)

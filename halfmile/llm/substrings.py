@@ -60,7 +60,7 @@ def remove_repeated_passages(
     later_copy = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False))
     cut = _cutter(min_words)("text", F.when(F.isnotnull("id"), F.col("spans")), later_copy)
     return unpack(
-        texts.attach(verdicts).select("row", cut.alias("cut")),
+        texts.attach(verdicts).withColumn("cut", cut),
         text=F.col("cut.text").cast("string"),
         n_words=F.col("cut.n_words"),
         n_removed=total_length(F.col("cut.spans")),

@@ -3,7 +3,7 @@
 Each window of a benchmark item is a set of short shingles. A document contains the window only if
 it has all of them, so with the shingles in order of rarity the prefix that must match is the first
 one alone (Chaudhuri, Ganti and Kaushik, 2006). That shingle's offset tells where the window would
-start. Starts that leave it no room are dropped, and the rest are compared word for word.
+start. Starts that leave it no room are dropped, and the rest are verified on the window's words.
 """
 
 import string
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.llm.expressions import let, merged_spans, sliding, total_length, words_of
-from halfmile.llm.rows import document_key, pack, unpack
+from halfmile.llm.rows import digest, document_key, pack, unpack
 from halfmile.operators.skew import drop_unmatchable, lookup
 from halfmile.runtime import materialize, release, spread
 
@@ -54,7 +54,8 @@ def drop_contaminated(
     """The rows that `find_contamination` does not call contaminated, with their own columns only."""
     found = _findings(docs, benchmark, window_words).where(_contaminated(F.col("spans"), min_share))
     marks = found.select("document", F.lit(True).alias("contaminated"))
-    return unpack(lookup(pack(docs, document=document_key()), marks, ["document"], "left").where("contaminated IS NULL"))
+    marked = lookup(pack(docs, document=document_key()), marks, ["document"], "left")
+    return unpack(marked.where("contaminated IS NULL"))
 
 
 def _words(text: Column) -> Column:
@@ -86,7 +87,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataF
     hits = hits.select("document", "n_words", F.inline(let(_words(F.col("text")), _verified)))
     covered = F.expr("array_distinct(flatten(collect_set(sequence(start, start + length - 1))))")
     findings = materialize(
-        lookup(hits, windows, ["passage"])
+        lookup(hits, windows.withColumn("passage", digest(F.col("passage"))), ["passage"])
         .groupBy("document", "n_words")
         .agg(merged_spans(covered, 1).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -127,19 +128,23 @@ def _sightings(texts: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The prefix of each passage. One with a shingle that the corpus lacks cannot occur, and has none."""
+    """The prefix of each passage. One with a shingle that the corpus lacks cannot occur, and has none.
+
+    From here on a passage is its digest, so that a count of rows bounds the size of a broadcast.
+    """
     frequencies = sightings.groupBy("shingle").count()
     return (
         shingles.join(frequencies, "shingle", "left")
         .groupBy("passage", "length")
         .agg(F.expr("min(struct(coalesce(count, 0) AS frequency, shingle, offset)) AS rarest"))
         .where("rarest.frequency > 0")
-        .select("rarest.shingle", "rarest.offset", "length", "passage")
+        .select("rarest.shingle", "rarest.offset", "length", digest(F.col("passage")).alias("passage"))
     )
 
 
 def _verified(words: Column) -> Column:
     def occurs(candidate: Column) -> Column:
-        return F.array_join(F.slice(words, candidate["start"] + 1, candidate["length"]), " ") == candidate["passage"]
+        window = F.slice(words, candidate["start"] + 1, candidate["length"])
+        return digest(F.array_join(window, " ")) == candidate["passage"]
 
     return F.filter("candidates", occurs)

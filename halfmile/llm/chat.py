@@ -150,12 +150,14 @@ def _assemble(pieces: DataFrame) -> DataFrame:
     order = Window.partitionBy("conv_id", "segment").orderBy("turn_no", "part_no")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     placeholder = F.concat(F.lit("<|"), "kind", F.lit("_"), F.count("kind").over(so_far).cast("string"), F.lit("|>"))
-    written = pieces.withColumn("placeholder", placeholder).withColumn("written", F.concat_ws("", "placeholder", "text"))
+    written = pieces.withColumn("placeholder", placeholder)
+    written = written.withColumn("written", F.concat_ws("", "placeholder", "text"))
     ends = {"char_end": F.length("written"), "byte_end": F.octet_length("written")}
     placed = written.withColumns({name: F.sum(length).over(so_far).cast("int") for name, length in ends.items()})
 
     def in_order(value: str, condition: str = "true") -> Column:
-        return F.expr(f"sort_array(collect_list(IF({condition}, struct(turn_no, part_no, {value} AS item), NULL))).item")
+        numbered = F.expr(f"IF({condition}, struct(turn_no, part_no, {value} AS item), NULL)")
+        return F.sort_array(F.collect_list(numbered))["item"]
 
     span = """struct(
         char_end - length(text) AS start, length(text) AS length,

@@ -122,7 +122,9 @@ def _in_blocks(sets: DataFrame, block_tokens: int, core_similarity: Fraction) ->
     shared = F.size(F.array_intersect("centre_tokens", "tokens")).cast("long")
     close = shared * (above + below) >= (F.col("size") + F.col("centre_size")) * above
     marked = materialize(measured.select(*members.columns, F.coalesce(close, F.lit(False)).alias("core")))
-    sized = with_group_totals(marked, ["centre", "core"], "digest", total=("sum", "load"), core_copies=("sum", "copies"))
+    sized = with_group_totals(
+        marked, ["centre", "core"], "digest", total=("sum", "load"), core_copies=("sum", "copies")
+    )
     block = F.expr(f"struct(centre, core, pmod(xxhash64(digest), ceil(total / {block_tokens})) AS part)")
     blocked = materialize(sized.withColumn("block", block))
     release(members, marked)

@@ -51,7 +51,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.apply_rules(spread(read(spark, data_dir, "documents")))
     base_failed = F.arrays_overlap("failed_rules", F.lit(["length", "repeated_words"])).alias("base_failed")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, base_failed, "kept", failed_rules)
 
 
 def substring_removals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,9 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, among shards of near equal bytes that keep equal texts together."""
     checksum = F.crc32(F.coalesce("text", F.lit("")))
     assigned = sharding.assign_shards(read(spark, data_dir, "documents").withColumn("text_crc32", checksum), SHARDS)
-    return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return assigned.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +81,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learnt from good labels and unlabelled text, and the estimated prior."""
     docs = read(spark, data_dir, "documents")
     model = classifier.fit_on_trusted_ids(docs, trusted_ids(read(spark, data_dir, "labels")))
-    scored = classifier.classify(docs, model)
-    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", F.lit(model.prior).alias("prior"))
+    scored = classifier.classify(docs, model).withColumns({"held_out": held_out(), "prior": F.lit(model.prior)})
+    return scored.select("doc_id", "held_out", "score", "predicted", "prior")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ def edited(words, seed, edits):
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
-    return df.select("*", *(F.lit(name).alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("map"))
+    clashing = (F.lit(name).alias(name) for name in CLASHING)
+    return df.select("*", *clashing, F.create_map(F.lit(1), F.lit(2)).alias("map"))
 
 
 def documents(spark, rows, schema="doc_id bigint, text string") -> DataFrame:

@@ -13,7 +13,7 @@ def made_up_text(seed, good):
     draw = random.Random(seed)
     words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(2, 8))) for _ in range(draw.randint(50, 200))]
     words = [word + "." * (i % 12 == 11) for i, word in enumerate(words)]
-    spoilt = [[word.upper() for word in words], [word + "{}" for word in words], words[:3] * 40, map(str, range(900, 999))]
+    spoilt = [map(str.upper, words), [word + "{}" for word in words], words[:3] * 40, map(str, range(900, 999))]
     return " ".join(words if good else draw.choice(spoilt))
 
 

@@ -35,7 +35,8 @@ def tables():
     """A made-up benchmark, and documents that quote it in part or whole."""
     question, short = prose(1, 30), prose(2, 7)
     lists = [question, question[5:25], short, ["lone"], ["two", "words"], ["ha"] * 20, prose(3, 40, vocabulary=2)]
-    items = [*enumerate(map(" ".join, lists), 8), (8, " ".join(question)), (None, "an unnamed item"), (1, None), (2, "?!")]
+    items = [*enumerate(map(" ".join, lists), 8), (8, " ".join(question))]
+    items += [(None, "an unnamed item"), (1, None), (2, "?!")]
     lists = [
         question,
         question[:12],
@@ -48,7 +49,8 @@ def tables():
         ["ha"] * 300,
         prose(8, 3_000, vocabulary=2),
     ]
-    texts = [*map(" ".join, lists), ",\n".join(short).upper(), "LONE, alone loné", "two_words", "An unnamed item.", None, ""]
+    texts = [*map(" ".join, lists), ",\n".join(short).upper(), "LONE, alone loné"]
+    texts += ["two_words", "An unnamed item.", None, ""]
     return [*enumerate(texts), (0, texts[0]), (0, "lone"), (None, "lone")], items
 
 

@@ -52,7 +52,8 @@ def rows():
         *(prose(6, length) for length in (14, 12)),
         *(prose(7, length) for length in (104, 83)),
     ]
-    odd = [None, None, "", " \n", "One two", "one\tTWO ", "one two three", "É", "é", "a b", "a b", "x " * 500, "x " * 5]
+    odd = [None, None, "", " \n", "One two", "one\tTWO ", "one two three", "É", "é", "a b", "a b"]
+    odd += ["x " * 500, "x " * 5]
     texts = [*map(" ".join, lists), *odd]
     random.Random(0).shuffle(texts)
     repeats = [(-5, "said twice"), (-5, "said twice"), (-5, "one id, another text")]

@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def test_quantiles_equal_the_summed_distribution(spark):
         terms = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count())
         return next(k for k, total in enumerate(accumulate(terms)) if total > chance)
 
-    cases = [(rate, chance) for rate in (1e-3, 0.7, 3.0, 499.0, 501.0, 2e4) for chance in (1e-9, 0.2, 0.5, 0.9, 0.99999)]
+    cases = list(product((1e-3, 0.7, 3.0, 499.0, 501.0, 2e4), (1e-9, 0.2, 0.5, 0.9, 0.99999)))
     table = spark.createDataFrame([*cases, (0.0, 0.9)], "rate double, chance double")
     found = table.select(poisson_quantile(F.col("rate"), F.col("chance"))).collect()
     assert [row[0] for row in found] == [*(exact(*case) for case in cases), 0]

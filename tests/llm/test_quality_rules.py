@@ -53,7 +53,8 @@ def test_each_rule_catches_its_own_kind_of_text(spark):
 
 def test_another_table_of_thresholds(spark):
     docs = documents(spark, [(1, "a b c"), (2, "a"), (3, None)])
-    judged = apply_rules(docs, [Rule("brief", "n_words", high=2), Rule("plain", "n_stop_words", "n_words", low=1)], ["a"])
+    rules = [Rule("brief", "n_words", high=2), Rule("plain", "n_stop_words", per="n_words", low=1)]
+    judged = apply_rules(docs, rules, stop_words=["a"])
     assert results(judged, "doc_id", "failed_rules") == [(1, ["brief", "plain"]), (2, []), (3, [])]
 
 

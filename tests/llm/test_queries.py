@@ -66,7 +66,7 @@ def test_forty_shards_of_near_equal_bytes(spark, folder, database):
         data = texts.pop(doc_id).encode()
         assert (size, checksum, law, grown_shard) == (len(data) + 16, zlib.crc32(data), "bytes", None)
         loads[shard] += size
-    ((largest,),) = database.sql("SELECT sum(strlen(text) + 16) FROM documents GROUP BY text ORDER BY 1 DESC LIMIT 1").fetchall()
+    (largest,) = max(database.sql("SELECT sum(strlen(text) + 16) FROM documents GROUP BY text").fetchall())
     assert not texts and set(loads) == set(range(40)) and max(loads.values()) <= loads.total() / 40 + largest
 
 
@@ -84,7 +84,10 @@ def test_conversations_come_back_from_their_format(spark, folder, database):
     def sha256(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    expected = [(key, len(of), sha256("".join(of)), len(trained[key]), sha256(trained[key])) for key, of in turns.items()]
+    expected = [
+        (conv_id, len(said), sha256("".join(said)), len(trained[conv_id]), sha256(trained[conv_id]))
+        for conv_id, said in turns.items()
+    ]
     spaced = queries.read(spark, folder, "conversations").withColumn("turn", F.col("turn") * 400)
     assert_rows(queries.chat_round_trip(spaced).drop("formatted_chars"), expected)
 

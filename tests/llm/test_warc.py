@@ -51,7 +51,7 @@ def test_files_roll_by_size_in_id_order_with_a_gzip_member_per_record(archive):
     folder, manifest = archive
     assert sorted(path.name for path in folder.glob("*.gz")) == [entry.file for entry in manifest]
     assert len({entry.file[:11] for entry in manifest}) > 1 and not any((folder / "_drafts").iterdir())
-    ids = [page_id for entry in manifest for page_id in (entry.first_page_id, entry.last_page_id) if page_id is not None]
+    ids = [end for entry in manifest for end in (entry.first_page_id, entry.last_page_id) if end is not None]
     assert ids == sorted(ids)
     for entry in manifest:
         data = (folder / entry.file).read_bytes()

@@ -9,16 +9,26 @@ from halfmile.operators.skew import salted_join
 
 # Each row may find thousands of partners, so a key is split well before its own rows are many.
 _ROWS_PER_TASK = 1_000
+_PIECES_PER_TASK = 100_000
 _COPIES_PER_ROW = 1_000
 
 
+def join_pieces(
+    rows: DataFrame, pieces: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
+) -> DataFrame:
+    """Pair rows with the stored pieces of their zone. A zone with very many of either is split among tasks."""
+    return salted_join(
+        rows, pieces, keys, rows_per_task=_ROWS_PER_TASK, key_source=key_source, right_rows_per_task=_PIECES_PER_TASK
+    )
+
+
 def attach_counts(pieces: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair each piece with each count row of its zone; unmatched rows of either side are dropped.
 
     Equal count rows are folded before the join and come out as one row with their number of
-    `copies`. A zone that still has very many rows is split among tasks.
+    `copies`.
     """
-    return salted_join(_tally(counts), pieces, keys, rows_per_task=_ROWS_PER_TASK, key_source=counts)
+    return join_pieces(_tally(counts), pieces, keys, key_source=counts)
 
 
 def attach_count_rows(pieces: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,7 +38,7 @@ def attach_count_rows(pieces: DataFrame, counts: DataFrame, keys: Sequence[str])
         .selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_ROW})) AS copies_before")
         .withColumn("copies", F.expr(f"int(least(copies - copies_before, {_COPIES_PER_ROW}))"))
     )
-    matches = salted_join(tally, pieces, keys, rows_per_task=_ROWS_PER_TASK, key_source=counts)
+    matches = join_pieces(tally, pieces, keys, key_source=counts)
     return matches.selectExpr("*", "explode(sequence(1, copies)) AS copy").drop("copies", "copies_before", "copy")
 
 

@@ -12,8 +12,10 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Only the heaviest keys are salted. Any other holds under one part in this many of the rows.
 MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 1_000_000
-# Roughly what a distinct row takes in Parquet; it tells inputs that are too small to be skewed.
-_STORED_ROW_BYTES = 32
+# Repetitive rows can take as little as this in Parquet; it tells inputs that are too small to be skewed.
+_STORED_ROW_BYTES = 1
+# Counting hot keys is a job of its own, which fewer rows than this never repay.
+_ROWS_WORTH_COUNTING = 50_000
 
 
 def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
@@ -55,6 +57,7 @@ def salted_join(
     *,
     rows_per_task: int = ROWS_PER_TASK,
     key_source: DataFrame | None = None,
+    right_rows_per_task: int | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that deals each hot key of `left` out over many tasks.
 
@@ -62,24 +65,40 @@ def salted_join(
     Hot keys are counted in `left`, or in `key_source` if that has them and is cheaper to scan.
     Lower `rows_per_task` where each left row finds many partners. The salt is a hash of the row
     and its partition, so even exact copies are parted, and a retried task deals as the lost one did.
+
+    With `right_rows_per_task`, an inner join deals out the hot keys of `right` in the same way.
     """
-    keys, salt = list(keys), []
+    if right_rows_per_task and how != "inner":
+        raise ValueError("Only an inner join can repeat the rows of its left side")
+    keys, salt, unsalted_right = list(keys), [], right
     key_source = left if key_source is None else key_source
     if _may_be_skewed(key_source, rows_per_task):
-        hot = F.broadcast(_hot_keys(key_source, keys, rows_per_task))
-        one_salt = F.expr(f"nvl2(splits, pmod(hash(spark_partition_id(), {', '.join(left.columns)}), splits), 0)")
-        every_salt = F.expr("explode(sequence(0, coalesce(splits, 1) - 1))")
-        left = left.join(hot, keys, "left").withColumn("salt", one_salt).drop("splits")
-        right = right.join(hot, keys, "left").withColumn("salt", every_salt).drop("splits")
-        salt = ["salt"]
+        left, right = _deal_out(left, right, _hot_keys(key_source, keys, rows_per_task), keys, "left_salt")
+        salt.append("left_salt")
+    if right_rows_per_task and _may_be_skewed(unsalted_right, right_rows_per_task):
+        right, left = _deal_out(right, left, _hot_keys(unsalted_right, keys, right_rows_per_task), keys, "right_salt")
+        salt.append("right_salt")
     if rows_per_task < ROWS_PER_TASK and leaves_cores_idle(left, right):
         left = _one_partition_per_core(left, keys + salt)
     # Spark underestimates exploded and nested rows, so it must not choose to broadcast either side.
     return left.join(right.hint("merge"), keys + salt, how).drop(*salt)
 
 
+def _deal_out(
+    dealt: DataFrame, repeated: DataFrame, hot: DataFrame, keys: list[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one `salt` on one side, and every salt on the other."""
+    hashable = (f"`{name.replace('`', '``')}`" for name, kind in dealt.dtypes if "map<" not in kind)
+    one_salt = F.expr(f"nvl2(splits, pmod(hash(spark_partition_id(), {', '.join(hashable)}), splits), 0)")
+    every_salt = F.expr("explode(sequence(0, coalesce(splits, 1) - 1))")
+    return tuple(
+        side.join(F.broadcast(hot), keys, "left").withColumn(salt, value).drop("splits")
+        for side, value in ((dealt, one_salt), (repeated, every_salt))
+    )
+
+
 def _may_be_skewed(df: DataFrame, rows_per_task: int) -> bool:
-    return input_bytes(df) > rows_per_task * _STORED_ROW_BYTES
+    return input_bytes(df) > max(rows_per_task, _ROWS_WORTH_COUNTING) * _STORED_ROW_BYTES
 
 
 def _one_partition_per_core(df: DataFrame, keys: list[str]) -> DataFrame:

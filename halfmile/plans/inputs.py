@@ -15,9 +15,10 @@ from halfmile.operators import layers
 from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import spatial_join
 from halfmile.operators.skew import salted_join
+from halfmile.runtime import materialize, release
 from halfmile.sources import layouts
 from halfmile.sources.csv_files import read_csv_strict
-from halfmile.sources.tables import read_table
+from halfmile.sources.tables import read_table, table_fingerprint
 
 STUDY_YEAR = 2013
 ALL_WORKERS, ALL_JOB_TYPES = "S000", 0
@@ -80,6 +81,10 @@ class Inputs:
             return self.site_points
         return read_table(self.spark, self.folder, name)
 
+    def stamp(self, *tables: str) -> str:
+        """Text that changes when any of these tables does, for stamping what is made from them."""
+        return repr((self.utm_zone, [table_fingerprint(self.spark, self.folder, table) for table in tables]))
+
     def blocks(self) -> DataFrame:
         """The usable blocks: `geoid10`, `polygons`."""
         return layers.usable_zones(self.table("census_blocks"), "blk_geom", self.utm_zone)
@@ -115,8 +120,11 @@ class Inputs:
         return layers.buffer_sites(self.sites(), radius_m, self.utm_zone).select(*site_columns, "outline")
 
     def block_pieces(self, *site_columns: str, radius_m: float = HALF_MILE_M) -> DataFrame:
-        """These site columns with the `geoid10` and `area_proportion` of each block in the buffer."""
-        return spatial_join(self.blocks(), self.buffers(*site_columns, radius_m=radius_m)).drop("inside")
+        """A scratch table of these site columns with the `geoid10` and `area_proportion` of each block in reach."""
+        buffers = materialize(self.buffers(*site_columns, radius_m=radius_m))
+        pieces = materialize(spatial_join(self.blocks(), buffers).drop("inside"))
+        release(buffers)
+        return pieces
 
     def spot_pieces(self) -> tuple[DataFrame, DataFrame]:
         """Block pieces for each `spot`, a distinct position, and the `spot` of each `site_id`.

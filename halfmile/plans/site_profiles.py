@@ -9,7 +9,14 @@ from halfmile.functions.buffers import MILE_M
 from halfmile.functions.counts import ratio, total
 from halfmile.functions.geocodes import group_of
 from halfmile.functions.geodesy import ellipsoid_area
-from halfmile.operators.apportion import apportion, apportioned_total, attach_count_rows, attach_counts, for_each_site
+from halfmile.operators.apportion import (
+    apportion,
+    apportioned_total,
+    attach_count_rows,
+    attach_counts,
+    for_each_site,
+    join_pieces,
+)
 from halfmile.operators.layers import buffer_sites
 from halfmile.operators.merging import split_on_null_key, union_all
 from halfmile.operators.overlay import spatial_join
@@ -38,7 +45,7 @@ def apportioned_block_counts(
 ) -> DataFrame:
     """Store the working behind the site totals: each clipped block's jobs, and the rounded part that remains."""
     data, store = Inputs(spark, data_dir), TableStore(spark, out_dir)
-    pieces = materialize(data.block_pieces("site_id", "name"))
+    pieces = data.block_pieces("site_id", "name")
 
     def working(side: Side) -> DataFrame:
         matches = attach_count_rows(pieces, data.counts(side, "c000 AS jobs", year=year, jt=jt, seg=seg), ["geoid10"])
@@ -187,5 +194,5 @@ def job_weighted_population(spark: SparkSession, data_dir: str, *, year: int | N
         .fillna(0, ["residents", "people"])
         .selectExpr("geoid10", f"people * coalesce({by_residents}, {by_area}) AS people")
     )
-    matches = data.block_pieces("site_id").join(block_people, "geoid10")
+    matches = join_pieces(materialize(block_people), data.block_pieces("site_id"), ["geoid10"])
     return matches.groupBy("site_id").agg(F.expr("sum(people * area_proportion) AS population"))

@@ -1,8 +1,6 @@
 """File operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Iterable
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +18,9 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def parent(self) -> "Location":
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def qualified_uri(self) -> str:
         """The full URI, which means the same to readers that do not know Spark's default file system."""
         return self._fs.makeQualified(self._path).toString()
@@ -37,7 +38,7 @@ class Location:
         """Text that changes when files here are added, removed or rewritten."""
         content = self._fs.getContentSummary(self._path)
         modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self.uri}:{content.getFileCount()}:{content.getLength()}:{modified}"
+        return f"{self.qualified_uri()}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -46,32 +47,25 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str, followed_by: Iterable["Location"] = ()) -> None:
-        """Write `text`, then the bytes of other files. Readers see the file whole or not at all."""
-        with self._staged_output() as output:
-            output.write(text.encode())
-            for part in followed_by:
-                source = part._fs.open(part._path)
-                try:
-                    source.transferTo(output)
-                finally:
-                    source.close()
-
-    @contextmanager
-    def _staged_output(self):
-        draft = self._hadoop("fs.Path")(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        output = self._fs.create(draft, False)
+    def write_text(self, text: str) -> None:
+        """Readers see the file whole or not at all."""
+        draft = self.parent() / f"_draft-{uuid.uuid4().hex}"
+        output = self._fs.create(draft._path, False)
         try:
-            yield output
+            output.write(text.encode())
         finally:
             output.close()
-        if not self._fs.rename(draft, self._path):
+        draft.rename_to(self)
+
+    def rename_to(self, target: "Location") -> None:
+        """Give a finished file its final name, in one step."""
+        if not self._fs.rename(self._path, target._path):
             # HDFS and object stores refuse a plain rename onto an existing file.
             rename = self._hadoop("fs.Options$Rename")
             options = self.spark.sparkContext._gateway.new_array(rename, 1)
             options[0] = rename.OVERWRITE
             context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._settings)
-            context.rename(draft, self._path, options)
+            context.rename(self._path, target._path, options)
 
     def _hadoop(self, name: str):
         return getattr(self.spark.sparkContext._jvm, f"org.apache.hadoop.{name}")
@@ -80,8 +74,8 @@ class Location:
 class ScratchFolder(Location):
     """A new, uniquely named subfolder. It is removed by `discard`, or else when the application ends."""
 
-    def __init__(self, parent: Location):
-        super().__init__(parent.spark, f"{parent.uri}/{uuid.uuid4().hex}")
+    def __init__(self, parent: Location, prefix: str = ""):
+        super().__init__(parent.spark, f"{parent.uri}/{prefix}{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 

@@ -30,13 +30,17 @@ def line_fault(line: str, family: Family) -> str:
         WHEN length(value) > field.width THEN 'length' END)"""
     return rf"""CASE
         WHEN {line} RLIKE r'^{plain}\r?\z' THEN NULL
-        WHEN NOT {record} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{len(family.fields) - 1}}}\z'
-            THEN struct('shape' AS reason, int(NULL) AS field_no)
+        WHEN NOT {has_shape(line, family)} THEN struct('shape' AS reason, int(NULL) AS field_no)
         ELSE get(filter(transform({faults}, (fault, i) -> struct(fault AS reason, i + 1 AS field_no)),
                         found -> found.reason IS NOT NULL), 0)
         END"""
 
 
+def has_shape(line: str, family: Family) -> str:
+    """SQL for whether a line is quoted properly and has as many fields as its family."""
+    return rf"{_record(line)} RLIKE r'^{_FIELD}(?:,{_FIELD}){{{len(family.fields) - 1}}}\z'"
+
+
 def split_line(line: str, family: Family) -> Column:
     """The array of a good line's values, for `typed_value`."""
     if family.has_text:

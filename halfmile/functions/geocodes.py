@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfmile.sources.layouts import COUNTY_DIGITS, GROUP_DIGITS, TRACT_DIGITS
+from halfmile.sources.layouts import BLOCK_DIGITS, COUNTY_DIGITS, GROUP_DIGITS, TRACT_DIGITS
 
 
 def county_of(code: Column | str) -> Column:
@@ -19,11 +19,29 @@ def group_of(code: Column | str) -> Column:
 
 
 def geocode_to_text(code: str, digits: int) -> Column:
-    """Restore the leading zeros of a text or integer code. An over-long code is not cut."""
-    text = F.col(code).cast("string")
+    """A text, integer or floating-point code as text with its leading zeros. An over-long code is not cut.
+
+    A floating-point code that is no whole number raises an error, as rounding it would name another area.
+    """
+    number, problem = F.col(code).cast("double"), numeric_code_problem(code)
+    refusal = F.raise_error(F.format_string(f"The code %s in {code} is %s", number, problem))
+    whole = F.when(problem.isNull(), number.cast("bigint").cast("string")).otherwise(refusal)
+    has_fractions = F.typeof(code).rlike("^(double|float|decimal)")
+    text = F.when(has_fractions, whole).otherwise(F.col(code).cast("string"))
     return F.when(F.length(text) < digits, F.lpad(text, digits, "0")).otherwise(text)
 
 
+def numeric_code_problem(code: str, digits: int = BLOCK_DIGITS) -> Column:
+    """Why a number is no code of up to `digits` digits; null if it is one, or is null."""
+    number = F.col(code).cast("double")
+    return (
+        F.when(F.isnan(number) | (F.abs(number) == float("inf")), "not finite")
+        .when(number < 0, "negative")
+        .when(number != F.rint(number), "fractional")
+        .when(number >= 10**digits, "too wide")
+    )
+
+
 def trim_geoid(code: Column | str, digits: int) -> Column:
     """The last `digits` characters of a code: what is left of it after being stored as a number."""
     return F.right(code, F.lit(digits))

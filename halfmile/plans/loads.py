@@ -2,7 +2,7 @@
 
 The loaders read the `delivery_lines` table. Given a `batch_id`, they instead take `data_dir` as a
 folder of headered `.csv` or `.csv.gz` files and load it as that batch. A batch with any bad line
-adds no rows to its family's table, its bad lines go to `quarantine`, and no batch is added twice.
+adds no rows to its family's table, its bad lines go to `quarantine`, and no file is added twice.
 """
 
 import logging
@@ -21,7 +21,7 @@ from halfmile.runtime import materialize, spread
 from halfmile.sources import layouts
 from halfmile.sources.csv_files import file_names_under, read_folder
 from halfmile.sources.layouts import Family
-from halfmile.sources.loading import DELIVERED_FILES, EACH_FILE, WHOLE_BATCH, load_batches
+from halfmile.sources.loading import DELIVERED_FILES, EACH_FILE, WHOLE_BATCH, judged_files, load_batches
 from halfmile.sources.manifest import listed_urls, read_manifest, wanted_files
 from halfmile.sources.store import TableStore, Warehouse
 from halfmile.sources.tables import read_table
@@ -38,11 +38,11 @@ class MissingFilesError(FileNotFoundError):
 def _load(
     spark: SparkSession, data_dir: str, out_dir: str | None, families: Sequence[Family], batch_id: int | None
 ) -> Warehouse:
+    warehouse = Warehouse(spark, out_dir)
     if batch_id is None:
         lines = read_table(spark, data_dir, "delivery_lines")
     else:
-        lines = read_folder(spark, data_dir, families, batch_id)
-    warehouse = Warehouse(spark, out_dir)
+        lines = read_folder(spark, data_dir, families, batch_id, skip=judged_files(warehouse))
     load_batches(lines, warehouse, families)
     return warehouse
 
@@ -107,7 +107,8 @@ def build_warehouse(
 ) -> DataFrame:
     """Create the flow, residence, workplace and crosswalk tables, load every batch and write the ledger.
 
-    `rows_published` is counted in the written tables, so the ledger is also a check on them.
+    `rows_published` is counted in the written tables, so the ledger is also a check on them. A batch is
+    'incomplete' if it was published and files that reached it later had to be refused.
     """
     warehouse = _load(spark, data_dir, out_dir, _EMPLOYMENT_FAMILIES, batch_id)
     written = _published(warehouse, _EMPLOYMENT_FAMILIES).groupBy(*WHOLE_BATCH).count()
@@ -115,13 +116,13 @@ def build_warehouse(
         warehouse.read(DELIVERED_FILES)
         .where(F.col("family").isin([family.name for family in _EMPLOYMENT_FAMILIES]))
         .groupBy(*WHOLE_BATCH)
-        .agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in ("data_lines", "bad_lines")))
-        .join(written, list(WHOLE_BATCH), "left")
-        .selectExpr(
-            "* EXCEPT (count)",
-            "IF(bad_lines = 0, 'published', 'rejected') AS status",
-            "nvl(count, 0) AS rows_published",
+        .agg(
+            F.count("*").alias("files"),
+            *(F.sum(name).alias(name) for name in ("data_lines", "bad_lines")),
+            F.expr("IF(min(status) = max(status), min(status), 'incomplete') AS status"),
         )
+        .join(written, list(WHOLE_BATCH), "left")
+        .selectExpr("* EXCEPT (count)", "nvl(count, 0) AS rows_published")
     )
     return TableStore(spark, warehouse.root.uri).replace("ledger", ledger)
 
@@ -129,10 +130,10 @@ def build_warehouse(
 def load_landing_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the flow, residence and workplace files under `data_dir`, which has one subfolder per batch.
 
-    Returns the rows and jobs that each published file brought.
+    Returns the rows and jobs that each published file brought. A rerun opens only the files that are new.
     """
     warehouse, families = Warehouse(spark, out_dir), layouts.YEARLY_FAMILIES
-    load_batches(read_folder(spark, data_dir, families), warehouse, families)
+    load_batches(read_folder(spark, data_dir, families, skip=judged_files(warehouse)), warehouse, families)
     rows = _published(warehouse, families).groupBy(*FILE, "family")
     return rows.agg(F.count("*").alias("rows_loaded"), total("jobs").alias("jobs"))
 
@@ -172,12 +173,11 @@ def manifest_ingest(
     store = TableStore(spark, out_dir)
     _report_missing(wanted.where("found IS NULL"), store, strict)
 
-    names = wanted.select("file_name")
+    names, warehouse = wanted.select("file_name"), Warehouse(spark, store.root.uri)
     if storage_root:
-        lines = read_folder(spark, storage_root, wanted=names)
+        lines = read_folder(spark, storage_root, wanted=names, skip=judged_files(warehouse))
     else:
         lines = lookup(deliveries, names, ["file_name"], "left_semi")
-    warehouse = Warehouse(spark, store.root.uri)
     load_batches(lines, warehouse, layouts.FAMILIES, EACH_FILE, ingested_at=at)
     report = _manifest_report(wanted, warehouse.read(DELIVERED_FILES)).withColumn("ingested_at", F.lit(at))
     return store.replace("manifest_report", report)

@@ -16,9 +16,9 @@ from halfmile.operators.skew import lookup
 from halfmile.plans.inputs import ALL_JOB_TYPES, ALL_WORKERS, STUDY_YEAR
 from halfmile.plans.loads import load_crosswalk, load_od, load_rac, load_wac
 from halfmile.runtime import concurrently, materialize, spread
-from halfmile.sources.layouts import FLOW_COUNTS, SLICE_TAGS, WORKPLACE_COUNTS
-from halfmile.sources.store import TableStore
-from halfmile.sources.tables import read_table
+from halfmile.sources.layouts import FLOW_COUNTS, OD, SLICE_TAGS, WORKPLACE_COUNTS
+from halfmile.sources.store import TableStore, Warehouse
+from halfmile.sources.tables import Origin, read_table
 
 _FLOW_KEY = ["h_geocode", "w_geocode", "year", "job_type"]
 _COUNTY_SLICE = ["county", *SLICE_TAGS]
@@ -28,11 +28,6 @@ def _stored_and_delivered(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return union_all([stored.selectExpr("*", "false AS delivered"), delivered.selectExpr("*", "true AS delivered")])
 
 
-def _replace_with_quarantine(store: TableStore, name: str, kept: DataFrame, null_keys: DataFrame) -> DataFrame:
-    writes = [partial(store.replace, name, kept, ["year"]), partial(store.replace, f"{name}_null_keys", null_keys)]
-    return concurrently(store.spark, writes)[0]
-
-
 def tag_untagged_rows(
     spark: SparkSession,
     data_dir: str,
@@ -45,7 +40,8 @@ def tag_untagged_rows(
     """Finish a stopped load: give a year, job type and segment to the residence rows that have no year."""
     counts = read_table(spark, data_dir, "rac_counts")
     tagged = update_where(counts, F.col("year").isNull(), {"year": year, "jt": jt, "seg": seg})
-    table = TableStore(spark, out_dir).replace("rac_counts", tagged)
+    store = TableStore(spark, out_dir)
+    table = store.replace("rac_counts", tagged, stamp=Origin.of_next(store, data_dir, "rac_counts").stamp)
     return table.select("h_geocode", "c000", "createdate", *SLICE_TAGS)
 
 
@@ -53,20 +49,38 @@ def upsert_od(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Merge delivered flows into the stored ones, so that each flow has one row, from its newest release.
 
     On the same day a delivered row beats a stored one, and then greater counts win, so the order
-    of batches does not matter. Rows with a null in their key are stored apart.
+    of batches does not matter. Rows with a null in their key are stored apart. A later run merges
+    only the loads that are new, and rewrites only the years that they touch.
     """
-    store, stored = TableStore(spark, out_dir), read_table(spark, data_dir, "od_flows")
-    candidates = _stored_and_delivered(stored, load_od(spark, data_dir, store.root.uri))
-    keyed, null_keys = split_on_null_key(candidates, _FLOW_KEY)
+    store, name = TableStore(spark, out_dir), "od_flows"
+    load_od(spark, data_dir, store.root.uri)
+    before, now = Origin.of_current(store, name), Origin.of_next(store, data_dir, name, merges_loads=True)
+    resumes = before is not None and before.source == now.source and "action" in store.read(name).columns
+    merged_loads = before.last_load if resumes else 0
+    delivered = Warehouse(spark, store.root.uri).find(OD.table, after=merged_loads)
+    if delivered is not None:
+        if resumes:
+            years = [row.year for row in delivered.select("year").distinct().collect()]
+            stored = store.read(name).where(F.col("year").isin(years))
+        else:
+            stored = read_table(spark, data_dir, name, with_loads=not store.is_in(data_dir))
+            stored = stored.withColumn("action", F.lit("kept"))
+        merged, null_keys = _newest_flows(stored, delivered)
+        # The main table goes last, as its stamp says that these loads are done with.
+        store.replace_parts(f"{name}_null_keys", null_keys, F.lit(merged_loads), now.stamp, keep_others=resumes)
+        store.replace_parts(name, merged, F.col("year"), now.stamp, keep_others=resumes)
+    return store.read(name).selectExpr(*_FLOW_KEY, "jt", *FLOW_COUNTS, "createdate", "action")
+
+
+def _newest_flows(stored: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The winner of each key, and the rows with a null key. A stored row's `action` says where it came from."""
+    candidates = union_all([stored, delivered.withColumn("action", F.lit("inserted"))])
+    keyed, null_keys = split_on_null_key(candidates.withColumn("delivered", F.col("action") != "kept"), _FLOW_KEY)
     order = ["createdate", "delivered", *FLOW_COUNTS, "jt"]
-    action = "CASE WHEN is_new THEN 'inserted' WHEN delivered THEN 'updated' ELSE 'kept' END AS action"
-    merged = (
-        greatest_per_key(spread(keyed, *_FLOW_KEY), _FLOW_KEY, order, is_new="every(delivered)")
-        .withColumn("seg", F.expr("string(NULL)"))
-        .selectExpr(*stored.columns, action)
-    )
-    table = _replace_with_quarantine(store, "od_flows", merged, null_keys)
-    return table.selectExpr(*_FLOW_KEY, "jt", *FLOW_COUNTS, "createdate", "action")
+    winners = greatest_per_key(spread(keyed, *_FLOW_KEY), _FLOW_KEY, order, is_new="every(action = 'inserted')")
+    action = F.expr("CASE WHEN is_new THEN 'inserted' WHEN delivered THEN 'updated' ELSE 'kept' END")
+    merged = winners.withColumns({"seg": F.expr("string(NULL)"), "action": action})
+    return merged.select(stored.columns), null_keys.drop("action")
 
 
 def replace_rac_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +94,8 @@ def replace_rac_slices(spark: SparkSession, data_dir: str, out_dir: str | None =
     latest = materialize(delivered.groupBy(*_COUNTY_SLICE).agg(F.max("batch_id").alias("batch_id")))
     untouched = lookup(stored, latest.drop("batch_id"), _COUNTY_SLICE, "left_anti")
     replacements = lookup(delivered, latest, latest.columns, "left_semi")
-    table = store.replace("rac_counts", union_all([untouched, replacements]).selectExpr(*columns))
+    stamp = Origin.of_next(store, data_dir, "rac_counts", merges_loads=True).stamp
+    table = store.replace("rac_counts", union_all([untouched, replacements]).selectExpr(*columns), stamp=stamp)
     return table.select("h_geocode", "c000", "createdate", *SLICE_TAGS, "batch_id")
 
 
@@ -107,7 +122,9 @@ def latest_wac_release(spark: SparkSession, data_dir: str, out_dir: str | None =
     keyed, null_keys = split_on_null_key(counts, key)
     latest = greatest_per_key(keyed, key, ["createdate", *WORKPLACE_COUNTS], rows_dropped="count(*) - 1")
     latest = latest.selectExpr(*counts.columns, "rows_dropped")
-    table = _replace_with_quarantine(TableStore(spark, out_dir), "wac_counts", latest, null_keys)
+    store = TableStore(spark, out_dir)
+    keep = partial(store.replace, "wac_counts", latest, ["year"], Origin.of_next(store, data_dir, "wac_counts").stamp)
+    table, _ = concurrently(spark, [keep, partial(store.replace, "wac_counts_null_keys", null_keys)])
     return table.select(*key, "c000", "createdate", "rows_dropped")
 
 

@@ -1,23 +1,22 @@
 """CSV files on disk: reading them as numbered lines or as a checked table, and exporting results."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfmile.filesystem import Location
-from halfmile.functions.csv_fields import csv_record
+from halfmile.filesystem import Location, ScratchFolder
+from halfmile.functions.csv_fields import csv_record, has_shape
 from halfmile.functions.file_names import family_of, without_gz
-from halfmile.operators.deliveries import FILE, bad_lines, typed_rows
+from halfmile.operators.deliveries import FILE, bad_lines, of_families, typed_rows
 from halfmile.operators.skew import lookup, running
-from halfmile.runtime import materialize, scratch_folder
+from halfmile.runtime import materialize
 from halfmile.sources.layouts import FAMILIES, Family
 
 # A good record cannot have more line breaks than its text fields have characters.
 _MAX_LINES_PER_RECORD = 1 + max(sum(f.limit for f in family.fields if f.kind == "text") for family in FAMILIES)
-# A list of names up to this long prunes the files before they are opened; a longer one is joined.
-_MAX_NAMES_IN_A_FILTER = 10_000
 
 
 class BadLineError(ValueError):
@@ -30,24 +29,29 @@ def read_folder(
     families: Sequence[Family] = FAMILIES,
     batch_id: int | None = None,
     wanted: DataFrame | None = None,
+    skip: DataFrame | None = None,
 ) -> DataFrame:
     """The `.csv` and `.csv.gz` files of these families, anywhere under a folder, as delivered lines.
 
     With a `batch_id` they all belong to that batch. Otherwise each folder that holds files is a
     batch, numbered by its name (`7` or `batch_id=7`) or else by a hash of its path. `wanted` limits
-    the result to the files that its `file_name` column names. Files of other families are never
-    opened, and a file that lies beside its own `.gz` is taken once.
+    the result to the files that its `file_name` column names, and `skip` leaves out those with its
+    `batch_id` and `file_name`. Files are chosen from the listing, so no other is ever opened. A file
+    that lies beside its own `.gz` is taken once.
     """
     path = F.col("_metadata.file_path")
     name = without_gz("_metadata.file_name")
     numbered = F.regexp_extract(path, r"/(?:batch_id=)?(-?[0-9]+)/[^/]*\z", 1).try_cast("bigint")
     batch = F.coalesce(F.lit(batch_id).cast("bigint"), numbered, F.xxhash64(F.regexp_replace(path, r"[^/]*\z", "")))
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv{,.gz}")
-    text = _identified(text, batch, name).where(family_of().isin([family.name for family in families]))
-    names = None if wanted is None else wanted.head(_MAX_NAMES_IN_A_FILTER + 1)
-    if names is not None and len(names) <= _MAX_NAMES_IN_A_FILTER:
-        text, wanted = text.where(F.col("file_name").isin([row.file_name for row in names])), None
-    return _numbered_records(text, families, wanted)
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv{,.gz}")
+    files = of_families(listing.select(batch.alias("batch_id"), name.alias("file_name"), "path"), families)
+    if wanted is not None:
+        files = files.join(wanted, "file_name", "left_semi")
+    if skip is not None:
+        files = files.join(skip, FILE, "left_anti")
+    # Spark's own listing of the folder holds all these paths already. It would read some characters as wildcards.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.select("path").collect()]
+    return _numbered_records(_identified(spark.read.text(paths, lineSep="\n"), batch, name), families)
 
 
 def file_names_under(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,20 +83,19 @@ def _identified(text: DataFrame, batch: Column, name: Column) -> DataFrame:
     )
 
 
-def _numbered_records(text: DataFrame, families: Sequence[Family], wanted: DataFrame | None = None) -> DataFrame:
+def _numbered_records(text: DataFrame, families: Sequence[Family]) -> DataFrame:
     """Number each file's lines from 1 without bringing them together.
 
     The lines are staged with their position in the task that read them. That also decompresses a
     gzip file, which only one task can read, just once, and lets all later passes split it.
     """
-    text = text.withColumn("position", F.monotonically_increasing_id())
-    staged = materialize(text if wanted is None else lookup(text, wanted, ["file_name"], "left_semi"))
+    staged = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     lines = lookup(staged, materialize(_line_shifts(staged)), ["path", "split_start"])
     lines = lines.selectExpr(*FILE, "path", "position + shift AS line_no", "line")
-    with_text = [family.name for family in families if family.has_text]
+    with_text = [family for family in families if family.has_text]
     if with_text:
-        may_wrap = family_of().isin(with_text)
-        lines = lines.where(~may_wrap).unionByName(materialize(_rejoin_quoted_breaks(lines.where(may_wrap))))
+        may_wrap = family_of().isin([family.name for family in with_text])
+        lines = lines.where(~may_wrap).unionByName(materialize(_rejoin_quoted_breaks(lines.where(may_wrap), with_text)))
     return lines.drop("path")
 
 
@@ -110,29 +113,49 @@ def _line_shifts(staged: DataFrame) -> DataFrame:
     )
 
 
-def _rejoin_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Join each line that starts inside quotes to the one before. A record keeps its first `line_no`."""
-    lines = lines.withColumn("quotes", F.expr("""length(line) - length(replace(line, '"'))"""))
-    lines = running(lines, ["path"], "line_no", "sum", "quotes", "quotes_so_far")
-    lines = running(lines, ["path"], "line_no", "max", "IF((quotes_so_far - quotes) % 2 = 0, line_no, 0)", "first")
-    # A quote that is never closed would swallow the rest of its file, so such a record is cut up.
-    record_no = F.expr(f"line_no - (line_no - first) % {_MAX_LINES_PER_RECORD}")
-    return (
-        lines.groupBy(*FILE, "path", record_no.alias("record_no"))
-        .agg(F.expr(r"array_join(array_sort(collect_list(struct(line_no, line))).line, '\n') AS line"))
-        .withColumnRenamed("record_no", "line_no")
+def _rejoin_quoted_breaks(lines: DataFrame, families: Sequence[Family]) -> DataFrame:
+    """Join the lines of each record that has line breaks within quotes. It keeps its first `line_no`.
+
+    Such a record runs from one line with an odd number of quotes to the next, and has its family's
+    shape. A quote that is never closed makes no such record, so its line is judged alone, like the rest.
+    """
+    marked = lines.withColumn("odd", F.expr("""(length(line) - length(replace(line, '"'))) % 2"""))
+    marked = running(marked, ["path"], "line_no", "sum", "odd", "odd_so_far")
+    marked = running(marked, ["path"], "line_no", "max", "odd * line_no", "last_odd")
+    fits = " ".join(f"WHEN '{family.name}' THEN {has_shape('line', family)}" for family in families)
+    stretches = materialize(
+        marked.where(f"odd_so_far > 0 AND line_no - last_odd < {_MAX_LINES_PER_RECORD}")
+        .withColumn("stretch", F.expr("explode(sequence(odd_so_far - odd, odd_so_far))"))
+        .groupBy(*FILE, "path", "stretch")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.max("line_no").alias("last_no"),
+            F.expr("sum(odd) = 2 AND count(*) = max(line_no) - min(line_no) + 1 AS closed"),
+            F.expr(r"array_join(array_sort(collect_list(struct(line_no, line))).line, '\n') AS line"),
+        )
+        .withColumn("family", family_of())
+        .where(f"closed AND CASE family {fits} END")
     )
+    place = ["path", "line_no"]
+    # A line that closes one record cannot also open the next.
+    records = stretches.join(stretches.selectExpr("path", "last_no AS line_no"), place, "left_anti")
+    joined = records.selectExpr("path", "explode(sequence(line_no, last_no)) AS line_no")
+    return lines.join(joined, place, "left_anti").unionByName(records.select(lines.columns))
 
 
 def export_csv(df: DataFrame, target: Location) -> None:
     """Write `df` as one UTF-8 file with a header, replacing an earlier export in a single step.
 
-    The executors format the rows in parallel; their parts are then strung together as plain bytes.
+    All executors format the rows, and one streams them into the file, in the order of `df`.
     """
-    parts = scratch_folder(df.sparkSession)
-    df.select(csv_record(*df.columns)).write.mode("append").text(parts.uri, compression="none")
-    header = ",".join(df.columns) + "\n"
-    target.write_text(header, followed_by=(parts / name for name in parts.names() if name.startswith("part-")))
+    header = df.sparkSession.range(-1, 0, numPartitions=1).select("id", F.lit(",".join(df.columns)).alias("record"))
+    records = header.union(df.select(F.monotonically_increasing_id(), csv_record(*df.columns)))
+    draft = ScratchFolder(target.parent(), "_export-")
+    in_order = records.repartition(1).sortWithinPartitions("id").select("record")
+    in_order.write.mode("append").option("maxRecordsPerFile", 0).text(draft.uri, compression="none")
+    (part,) = (name for name in draft.names() if name.startswith("part-"))
+    (draft / part).rename_to(target)
+    draft.discard()
 
 
 def read_export(source: Location, schema: str) -> DataFrame:

@@ -3,6 +3,14 @@
 from dataclasses import dataclass
 
 BLOCK_DIGITS, GROUP_DIGITS, TRACT_DIGITS, COUNTY_DIGITS, STATE_DIGITS = 15, 12, 11, 5, 2
+# The columns whose codes are kept as text, and how many digits each has with its leading zeros.
+CODE_DIGITS = {
+    **dict.fromkeys(("h_geocode", "w_geocode", "tabblk2010"), BLOCK_DIGITS),
+    **dict.fromkeys(("bgrp", "acs_geoid", "census_geoid"), GROUP_DIGITS),
+    "trct": TRACT_DIGITS,
+    "ctycsub": 10,
+    "mil": 13,
+}
 
 
 def _numbered(prefix: str, last: int) -> tuple[str, ...]:

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfmile.operators.deliveries import FILE, bad_lines, candidate_lines, describe_files, typed_rows
+from halfmile.operators.deliveries import FILE, bad_lines, candidate_lines, describe_files, of_families, typed_rows
 from halfmile.operators.skew import lookup
 from halfmile.runtime import concurrently, spread
 from halfmile.sources.layouts import Family
@@ -25,6 +25,16 @@ WHOLE_BATCH = ("batch_id", "family")
 EACH_FILE = tuple(FILE)
 
 
+class MixedLoadsError(ValueError):
+    """A warehouse that judges a family batch by batch was asked to judge it file by file, or the other way round."""
+
+
+def judged_files(warehouse: Warehouse) -> DataFrame | None:
+    """The `batch_id` and `file_name` of the files that a load would skip."""
+    judged = warehouse.find(DELIVERED_FILES)
+    return None if judged is None else judged.select(FILE)
+
+
 def load_batches(
     lines: DataFrame,
     warehouse: Warehouse,
@@ -34,25 +44,55 @@ def load_batches(
 ) -> None:
     """Publish each `unit` without a bad line to its family's table, and reject the others.
 
-    A unit is judged once. Units that the warehouse has already published or rejected are skipped,
-    so corrected files must come as a new batch. `ingested_at` is added to the rows if given.
+    A file is judged once, so a corrected file must come in a new batch. Files that reach a batch after
+    it was judged are marked `late`. They are refused if it was rejected, and else judged together as
+    if they were a batch. `ingested_at` is added to the rows if given.
     """
     lines, unit = candidate_lines(lines, families).select(*FILE, "family", "line_no", "line"), list(unit)
     judged = warehouse.find(DELIVERED_FILES)
     if judged is not None:
-        lines = lookup(lines, judged.select(unit).distinct(), unit, "left_anti")
+        _require_same_unit(judged, families, unit)
+        lines = lookup(lines, judged.select(FILE), FILE, "left_anti")
+        if warehouse.tables() >= {family.table for family in families} and of_families(lines, families).isEmpty():
+            return
     load = warehouse.begin()
     quarantine = load.append(QUARANTINE, bad_lines(spread(lines, "line_no"), families))
-    files = load.append(DELIVERED_FILES, _verdicts(describe_files(lines).where("family IS NOT NULL"), quarantine, unit))
+    files = _verdicts(describe_files(lines).where("family IS NOT NULL"), quarantine, unit, judged)
+    files = load.append(DELIVERED_FILES, files)
     concurrently(warehouse.spark, (partial(_publish, load, lines, files, family, ingested_at) for family in families))
     load.commit()
 
 
-def _verdicts(files: DataFrame, quarantine: DataFrame, unit: list[str]) -> DataFrame:
+def _require_same_unit(judged: DataFrame, families: Sequence[Family], unit: list[str]) -> None:
+    of_these = judged.where(F.col("family").isin([family.name for family in families]))
+    other = of_these.where(F.col("judged_by") != ", ".join(unit)).first()
+    if other:
+        raise MixedLoadsError(
+            f"This folder's {other.family} files were judged by {other.judged_by}; "
+            f"loading them by {', '.join(unit)} needs a folder of its own"
+        )
+
+
+def _verdicts(files: DataFrame, quarantine: DataFrame, unit: list[str], judged: DataFrame | None) -> DataFrame:
+    """Each new file's `status`, and the `reason` if that is 'rejected'."""
     faults = quarantine.groupBy(*FILE).agg(F.count("*").alias("bad_lines"))
     files = files.select(*FILE, "family", "work_first", "data_lines").join(faults, FILE, "left").fillna(0, "bad_lines")
-    unit_faults = f"sum(bad_lines) OVER (PARTITION BY {', '.join(unit)})"
-    return files.selectExpr("*", f"IF({unit_faults} = 0, 'published', 'rejected') AS status")
+    if judged is None:
+        files = files.withColumn("was_published", F.lit(None).cast("boolean"))
+    else:
+        earlier = judged.groupBy(*unit).agg(F.expr("any(status = 'published') AS was_published"))
+        files = files.join(earlier, unit, "left")
+    reason = f"""CASE
+        WHEN bad_lines > 0 THEN 'bad lines'
+        WHEN sum(bad_lines) OVER (PARTITION BY {", ".join(unit)}) > 0 THEN 'bad lines in another file'
+        WHEN NOT was_published THEN 'batch already rejected' END"""
+    return files.withColumn("reason", F.expr(reason)).selectExpr(
+        *(*FILE, "family", "work_first", "data_lines", "bad_lines"),
+        "nvl2(reason, 'rejected', 'published') AS status",
+        "reason",
+        "was_published IS NOT NULL AS late",
+        f"'{', '.join(unit)}' AS judged_by",
+    )
 
 
 def _publish(load: Load, lines: DataFrame, files: DataFrame, family: Family, ingested_at: datetime | None) -> None:

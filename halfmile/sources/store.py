@@ -10,7 +10,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfmile.filesystem import Location
@@ -37,9 +37,9 @@ def _next_number(folder: Location) -> str:
     return f"{max(map(int, _numbered(folder)), default=0) + 1:08d}"
 
 
-def _finished(folder: Location) -> Iterator[tuple[str, dict]]:
-    """The numbers and markers of a folder's finished writes, newest first."""
-    for number in reversed(_numbered(folder)):
+def _finished(folder: Location, after: int = 0) -> Iterator[tuple[str, dict]]:
+    """The numbers and markers of a folder's finished writes, newest first, down to the number `after`."""
+    for number in (number for number in reversed(_numbered(folder)) if int(number) > after):
         marker = folder / f"{number}/{_MARKER}"
         if marker.exists():
             yield number, json.loads(marker.read_text())
@@ -59,6 +59,9 @@ class TableStore:
         self.spark = spark
         self.root = output_folder(spark, folder)
 
+    def is_in(self, folder: str) -> bool:
+        return Location(self.spark, folder).qualified_uri() == self.root.qualified_uri()
+
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), stamp: str = "") -> DataFrame:
         """Make `df`, which may read the current version, the new version. Returns it as written."""
         table = self.root / name
@@ -68,12 +71,27 @@ class TableStore:
         (version / _MARKER).write_text(json.dumps({"schema": schema, "stamp": stamp}))
         return _read(self.spark, version.uri, schema)
 
+    def replace_parts(self, name: str, df: DataFrame, part: Column, stamp: str, keep_others: bool = True) -> DataFrame:
+        """Like `replace`, but write only the parts that `df` has rows for; the others are shared, not copied."""
+        table = self.root / name
+        parts = next((marker["parts"] for _, marker in _finished(table)), {}) if keep_others else {}
+        number = _next_number(table)
+        version = table / number
+        df.withColumn("part", part).write.partitionBy("part").parquet(version.uri)
+        parts |= {folder: number for folder in version.names() if folder.startswith("part=")}
+        (version / _MARKER).write_text(json.dumps({"schema": df.schema.jsonValue(), "stamp": stamp, "parts": parts}))
+        return self.read(name)
+
     def find(self, name: str, stamp: str | None = None) -> DataFrame | None:
         """The current version, or the newest one with the given stamp, if there is one."""
         table = self.root / name
         for number, marker in _finished(table):
-            if stamp in (None, marker["stamp"]):
+            if stamp not in (None, marker["stamp"]):
+                continue
+            if "parts" not in marker:
                 return _read(self.spark, f"{table.uri}/{number}", marker["schema"])
+            folders = (f"{table.uri}/{version}/{folder}" for folder, version in marker["parts"].items())
+            return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(*folders)
         return None
 
     def read(self, name: str, stamp: str | None = None) -> DataFrame:
@@ -86,9 +104,11 @@ class TableStore:
         """The stamp of the current version; None without one."""
         return next((marker["stamp"] for _, marker in _finished(self.root / name)), None)
 
-    def ensure(self, name: str, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def ensure(
+        self, name: str, stamp: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace the table with `build()` unless its current version already has this stamp."""
-        return self.read(name) if self.stamp(name) == stamp else self.replace(name, build(), stamp=stamp)
+        return self.read(name) if self.stamp(name) == stamp else self.replace(name, build(), partition_by, stamp)
 
 
 class Warehouse:
@@ -105,9 +125,17 @@ class Warehouse:
         (self._loads / f"{number}/_started").write_text("")
         return Load(self.root, number, self._loads / f"{number}/{_MARKER}")
 
-    def find(self, name: str) -> DataFrame | None:
-        """The rows of all finished loads, if any of them wrote to this table."""
-        parts = {f"load={number}": schemas[name] for number, schemas in _finished(self._loads) if name in schemas}
+    def last_load(self) -> int:
+        """The number of the newest finished load; 0 without one."""
+        return next((int(number) for number, _ in _finished(self._loads)), 0)
+
+    def tables(self) -> set[str]:
+        return {name for _, schemas in _finished(self._loads) for name in schemas}
+
+    def find(self, name: str, after: int = 0) -> DataFrame | None:
+        """The rows of the finished loads with a number above `after`, if any of them wrote to this table."""
+        loads = _finished(self._loads, after)
+        parts = {f"load={number}": schemas[name] for number, schemas in loads if name in schemas}
         if not parts:
             return None
         fields = {field["name"]: field for schema in parts.values() for field in schema["fields"]}

@@ -1,14 +1,21 @@
 """The input tables.
 
-Each is `<folder>/<name>.parquet`, one file or a folder of files. Where that is absent, a table that
-an earlier job stored or loaded in the folder is used, so one job's output folder can feed the next.
+Each is `<folder>/<name>.parquet`, one file or a folder of files. A count table also has all that was
+loaded into the folder. Once a job has stored a cleaned or merged version there, the table is that
+version and the loads since. So one job's output folder can feed the next, and no load is ever hidden.
 """
 
 import hashlib
+import json
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType, StructType
 
 from halfmile.filesystem import Location
+from halfmile.functions.geocodes import geocode_to_text
+from halfmile.operators.merging import union_all
 from halfmile.sources import layouts
 from halfmile.sources.store import TableStore, Warehouse
 
@@ -40,31 +47,93 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    path = table_path(folder, name)
-    if name not in _LOADED_FROM or Location(spark, path).exists():
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    family, stored = _LOADED_FROM[name], TableStore(spark, folder).find(name)
-    table = _loaded(Warehouse(spark, folder), family) if stored is None else stored
-    return table.selectExpr(*(field.name for field in family.fields), *family.tags)
-
-
-def _loaded(warehouse: Warehouse, family: layouts.Family) -> DataFrame:
-    """A family's loaded rows. Joins rely on one crosswalk row per block, so that is its newest."""
-    rows = warehouse.read(family.table)
-    if family is not layouts.CROSSWALK:
-        return rows
+class Origin(NamedTuple):
+    """What a stored version of a count table holds: its `source`, and its folder's loads up to `last_load`."""
+
+    source: str
+    last_load: int
+
+    @classmethod
+    def of_next(cls, store: TableStore, data_dir: str, name: str, merges_loads: bool = False) -> "Origin":
+        """For a version made now from the table in `data_dir`, and perhaps from the loads in the store's folder."""
+        spark, last_load = store.spark, Warehouse(store.spark, store.root.uri).last_load()
+        if store.is_in(data_dir):
+            return cls(_plain_fingerprint(spark, data_dir, name), last_load)
+        return cls(table_fingerprint(spark, data_dir, name), last_load if merges_loads else 0)
+
+    @classmethod
+    def of_current(cls, store: TableStore, name: str) -> "Origin | None":
+        stamp = store.stamp(name)
+        return None if stamp is None else cls(*json.loads(stamp)) if stamp else cls("", 0)
+
+    @property
+    def stamp(self) -> str:
+        return json.dumps(self)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, with_loads: bool = True) -> DataFrame:
+    """A table with its declared columns. Area codes that its files keep as numbers are turned into text."""
+    if name not in _LOADED_FROM:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    family, (base, last_load) = _LOADED_FROM[name], _base(spark, folder, name)
+    loaded = Warehouse(spark, folder).find(family.table, after=last_load)
+    if base is None and loaded is None:
+        raise FileNotFoundError(f"No table {name} in {folder}")
+    if loaded is not None:
+        loaded = loaded if with_loads else loaded.limit(0)
+        base = loaded if base is None else union_all([base, loaded])
+        base = _newest_per_block(base) if family is layouts.CROSSWALK else base
+    return base.selectExpr(*(field.name for field in family.fields), *family.tags)
+
+
+def _base(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame | None, int]:
+    """The stored version, unless the plain files have changed since, or else those; and the last load in it."""
+    store, plain = TableStore(spark, folder), Location(spark, table_path(folder, name))
+    origin = Origin.of_current(store, name)
+    if origin and _plain_fingerprint(spark, folder, name) in ("", origin.source):
+        return store.read(name), origin.last_load
+    return (_with_text_codes(spark, plain.uri, SCHEMAS[name]) if plain.exists() else None), 0
+
+
+def _with_text_codes(spark: SparkSession, path: str, declared: str) -> DataFrame:
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = StructType()
+    numeric = numeric_codes(found)
+    fields = [found[field.name] if field.name in numeric else field for field in StructType.fromDDL(declared)]
+    rows = spark.read.schema(StructType(fields)).parquet(path)
+    return rows.withColumns({code: geocode_to_text(code, digits) for code, digits in numeric.items()})
+
+
+def numeric_codes(schema: StructType) -> dict[str, int]:
+    """The code columns that a table keeps as numbers, with their digits."""
+    numbers = (field.name for field in schema if isinstance(field.dataType, NumericType))
+    return {name: layouts.CODE_DIGITS[name] for name in numbers if name in layouts.CODE_DIGITS}
+
+
+def _newest_per_block(crosswalk: DataFrame) -> DataFrame:
+    """Joins rely on one crosswalk row per block."""
     age = "row_number() OVER (PARTITION BY tabblk2010 ORDER BY createdate DESC, batch_id DESC, tie_break) AS age"
-    rows = rows.where("tabblk2010 IS NOT NULL").selectExpr("*", "xxhash64(*) AS tie_break")
+    rows = crosswalk.where("tabblk2010 IS NOT NULL").selectExpr("*", "xxhash64(*) AS tie_break")
     return rows.selectExpr("*", age).where("age = 1")
 
 
-def table_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
-    """Text that changes when the files of a table do."""
+def _plain_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
     plain = Location(spark, table_path(folder, name))
-    if plain.exists():
-        return plain.fingerprint()
-    return hashlib.sha256(repr(sorted(read_table(spark, folder, name).inputFiles())).encode()).hexdigest()
+    return plain.fingerprint() if plain.exists() else ""
+
+
+def table_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
+    """Text that changes when the files of a table do. Stored and loaded files are never rewritten."""
+    plain = _plain_fingerprint(spark, folder, name)
+    if name not in _LOADED_FROM:
+        return plain
+    tables = (TableStore(spark, folder).find(name), Warehouse(spark, folder).find(_LOADED_FROM[name].table))
+    files = sorted(file for table in tables if table is not None for file in table.inputFiles())
+    return f"{plain}:{hashlib.sha256(repr(files).encode()).hexdigest()}"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from halfmile.plans import commuting, loads
 from halfmile.sources import layouts
+from halfmile.sources.loading import MixedLoadsError
 from halfmile.sources.store import Load, TableStore, Warehouse
 from tests.conftest import also_on_sample_tables
 from tests.support import csv_rules
@@ -106,6 +107,27 @@ def test_landing_folder_takes_each_subfolder_once(spark, tmp_path, out):
     assert_rows(loads.load_landing_folder(spark, str(landing), out), [(7, name, "rac", 2, 20), (9, name, "rac", 1, 10)])
 
 
+def test_late_files_are_loaded_or_refused_and_judged_files_stay_shut(spark, tmp_path, out):
+    landing, line = tmp_path / "landing", area_line(layouts.RAC, 1, 10)
+    first, late = "xa_rac_S000_JT00_2014.csv", "xa_rac_S000_JT01_2014.csv"
+    for batch, last_line in ((7, line), (8, "short"), (9, line)):
+        write_file(landing / f"[march]/{batch}/{first}.gz", "header", last_line)
+    loads.load_landing_folder(spark, str(landing), out)
+    for batch, last_line in ((7, line), (8, line), (9, "short")):
+        (landing / f"[march]/{batch}/{first}.gz").write_text("a made-up corrupt archive, which would fail if opened")
+        write_file(landing / f"[march]/{batch}/{late}", "header", last_line)
+    for _ in range(2):
+        loaded = loads.load_landing_folder(spark, str(landing), out).select("batch_id", "file_name", "rows_loaded")
+        assert_rows(loaded, [(7, first, 1), (7, late, 1), (9, first, 1)])
+    warehouse = Warehouse(spark, out)
+    verdicts = warehouse.read("delivered_files").where("late").select("batch_id", "status", "reason")
+    refused = [(8, "rejected", "batch already rejected"), (9, "rejected", "bad lines")]
+    assert_rows(verdicts, [(7, "published", None), *refused])
+    assert warehouse.last_load() == 2, "a run with nothing new writes nothing"
+    ledger = loads.build_warehouse(spark, write_tables(tmp_path / "none"), out).select("batch_id", "files", "status")
+    assert_rows(ledger, [(7, 2, "published"), (8, 2, "rejected"), (9, 2, "incomplete")])
+
+
 def test_manifest_ingest(spark, world, out):
     listed = {row[3].removesuffix(".gz") for row in world.by_sql(loads.manifest_file_names)[1] if row[3]}
     copies, expected = grouped((name, file) for (_, name), file in world.files.items()), []
@@ -117,6 +139,8 @@ def test_manifest_ingest(spark, world, out):
     assert_rows(loads.manifest_ingest(spark, world.folder, out, at=NOON), expected)
     flows = Warehouse(spark, out).read("od").groupBy("file_name", "ingested_at").count()
     assert_rows(flows, [(row[0], NOON, row[4]) for row in expected if "_od_" in row[0] and row[4]])
+    with pytest.raises(MixedLoadsError, match="folder of its own"):
+        loads.build_warehouse(spark, world.folder, out)
 
 
 def test_manifest_file_over_a_storage_root(spark, tmp_path, out, caplog):

@@ -1,9 +1,14 @@
 from itertools import zip_longest
+from pathlib import Path
+
+import pytest
 
 from halfmile.operators.merging import greatest_per_key
-from halfmile.plans import releases
-from halfmile.sources.layouts import FLOW_COUNTS, WORKPLACE_COUNTS
+from halfmile.plans import loads, releases
+from halfmile.sources.layouts import FLOW_COUNTS, WAC, WORKPLACE_COUNTS
 from halfmile.sources.store import TableStore
+from halfmile.sources.tables import read_table
+from tests.support.awkward import area_line, delivery, write_table, write_tables
 from tests.support.compare import assert_rows
 from tests.support.world import grouped, summed
 
@@ -42,6 +47,47 @@ def test_merging_the_same_batches_again_changes_nothing(spark, awkward, out):
     assert_rows(releases.upsert_od(spark, awkward.folder, out), releases.upsert_od(spark, awkward.folder, out))
 
 
+@pytest.mark.parametrize("in_place", [False, True], ids=["another folder", "one folder"])
+def test_a_later_merge_rewrites_only_the_years_that_it_touches(spark, tmp_path, out, in_place):
+    def flows(batch, year, *rows):
+        lines = (f"{home},9,{jobs},0,0,0,0,0,0,0,0,0,{day}" for home, jobs, day in rows)
+        return delivery(batch, f"xa_od_main_JT00_{year}.csv", "h_geocode,w_geocode", *lines)
+
+    codes = {"h_geocode": "1".zfill(15), "w_geocode": "9".zfill(15), "job_type": 0}
+    stored = [{**codes, "year": year, "s000": 5, "createdate": 2} for year in (2011, 2013)]
+    first = flows(1, 2012, (1, 6, 1), ("", 1, 1)) + flows(1, 2013, (2, 7, 5))
+    folder = write_tables(tmp_path / "in", od_flows=stored, delivery_lines=first)
+    out = folder if in_place else out
+    releases.upsert_od(spark, folder, out)
+    second = flows(2, 2013, (1, 8, 3), (2, 9, 4), ("", 2, 1))
+    write_table(f"{folder}/delivery_lines.parquet", "delivery_lines", first + second)
+    merged = releases.upsert_od(spark, folder, out).selectExpr("year", "int(h_geocode)", "s000", "action")
+    expected = [(2011, 1, 5, "kept"), (2012, 1, 6, "inserted"), (2013, 1, 8, "updated"), (2013, 2, 7, "inserted")]
+    assert_rows(merged, expected)
+    assert_rows(read_table(spark, out, "od_flows").select("s000"), [(row[2],) for row in expected])
+    assert [path.name for path in Path(out).glob("od_flows/00000002/part=*")] == ["part=2013"]
+    assert_rows(TableStore(spark, out).read("od_flows_null_keys").select("s000"), [(1,), (2,)])
+
+
+def test_no_load_is_hidden_by_a_cleaned_or_plain_table(spark, tmp_path, out):
+    def load(batch, *rows):
+        lines = delivery(batch, "xa_wac_S000_JT00_2013.csv", "header", *(area_line(WAC, *row) for row in rows))
+        loads.load_wac(spark, write_tables(tmp_path / str(batch), delivery_lines=lines), out)
+
+    def jobs():
+        return sorted(row.c000 for row in read_table(spark, out, "wac_counts").collect())
+
+    plain = {"w_geocode": "7".zfill(15), "c000": 5, "year": 2013, "jt": 0, "seg": "S000"}
+    write_table(f"{out}/wac_counts.parquet", "wac_counts", [plain])
+    load(1, (1, 10), (1, 10))
+    assert jobs() == [5, 10, 10]
+    releases.latest_wac_release(spark, out, out)
+    assert jobs() == [5, 10]
+    load(2, (2, 20), (3, 30))
+    assert jobs() == [5, 10, 20, 30]
+    assert releases.latest_wac_release(spark, out, out).count() == len(jobs()) == 4
+
+
 def test_latest_batch_replaces_a_slice_whole(spark, world, out):
     slices = grouped((county_slice(row, "h_geocode"), row) for row in world.published("rac") if row["h_geocode"])
     rows = [row for row in world.rows("rac_counts") if county_slice(row, "h_geocode") not in slices]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from halfmile import runtime
+from halfmile.filesystem import Location
 from halfmile.sources.store import TableStore, Warehouse
 from tests.support.compare import assert_rows
 
@@ -47,6 +48,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert runtime.shared_folder(cluster) == "hdfs:///scratch/halfmile"
 
 
+def test_release_frees_scratch_tables_and_nothing_else(spark, out):
+    scratch, stored = runtime.materialize(spark.range(3)), TableStore(spark, out).replace("numbers", spark.range(3))
+    runtime.release(scratch.where("id > 0"), stored, None)
+    assert scratch.count() == stored.count() == 3
+    runtime.release(scratch, scratch)
+    assert not any(Location(spark, path).exists() for path in scratch.inputFiles())
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     assert runtime.shared_folder(session_like("local[2]", {}))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

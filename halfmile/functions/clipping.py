@@ -16,6 +16,7 @@ from halfmile.functions.vertices import POLYGONS, Edges, batched, edges_of, leng
 
 # A vertex this many degrees from a side, a tenth of a micrometre, lies on it.
 _ON_THE_SIDE = 1e-12
+_SHARE = "meets: boolean, inside: boolean, proportion: double"
 
 
 def packed(ring: str) -> Column:
@@ -23,39 +24,56 @@ def packed(ring: str) -> Column:
     return F.expr(f"struct({ring}.x AS x, {ring}.y AS y)")
 
 
-def clipped_share(polygons: Column, outline: Column) -> Column:
+def clipped_share(polygons: Column, outline: Column, zone_area: Column | None = None) -> Column:
     """How a zone lies in a buffer's `packed` outline.
 
     Gives `meets` (they share a point), `inside` (none of the zone is outside) and `proportion`
-    (the share of the zone's ellipsoidal area in the buffer). Rows of two nulls give null.
+    (the share of the zone's ellipsoidal area in the buffer). Rows of two nulls give null. A `zone_area`
+    that is known already spares measuring the zone again.
     """
 
-    def measure_piece(zones: pa.Array, outlines: pa.Array) -> pa.Array:
+    def measure_piece(zones: pa.Array, outlines: pa.Array, areas: pa.Array) -> pa.Array:
         whole = edges_of(zones)
-        piece, was_cut = _clip(whole, outlines, margin=-_ON_THE_SIDE)
-        zone_area, piece_area = enclosed_areas(whole, len(zones)), enclosed_areas(piece, len(zones))
-        proportion = np.divide(np.abs(piece_area), zone_area, out=np.ones(len(zones)), where=was_cut)
-        columns = [np.bincount(piece.row, minlength=len(zones)) > 0, ~was_cut, proportion]
+        piece, was_cut, _ = _clip(whole, outlines, margin=-_ON_THE_SIDE)
+        areas = enclosed_areas(whole, len(zones)) if areas.null_count else areas.to_numpy()
+        columns = [_has_edges(piece, len(zones)), ~was_cut, _proportions(piece, areas, was_cut)]
         return pa.StructArray.from_arrays(columns, ["meets", "inside", "proportion"], mask=zones.is_null())
 
-    return batched(measure_piece, "struct<meets: boolean, inside: boolean, proportion: double>")(polygons, outline)
+    return batched(measure_piece, f"struct<{_SHARE}>")(polygons, outline, F.lit(zone_area).cast("double"))
 
 
 def clipped_shape(polygons: Column, outline: Column) -> Column:
-    """The valid polygons that a zone shares with a buffer; none if they only touch or are null."""
+    """Like `clipped_share`, with the valid `polygons` that the two share; none if they only touch."""
 
     def draw_piece(zones: pa.Array, outlines: pa.Array) -> pa.Array:
-        piece, _ = _clip(edges_of(zones), outlines, margin=_ON_THE_SIDE)
-        return polygons_from(piece, len(zones))
+        whole, rows = edges_of(zones), len(zones)
+        piece, was_cut, grazed = _clip(whole, outlines, margin=_ON_THE_SIDE)
+        meets, inside = _has_edges(piece, rows), ~was_cut
+        proportion = _proportions(piece, enclosed_areas(whole, rows), was_cut)
+        if grazed.any():
+            # A shape leaves out what lies on the outline, but contact counts as meeting. Few pairs have any.
+            touched, lost_more, _ = _clip(edges_of(zones.filter(grazed)), outlines.filter(grazed), -_ON_THE_SIDE)
+            meets[grazed], inside[grazed] = _has_edges(touched, grazed.sum()), ~lost_more
+        columns = [meets, inside, proportion, polygons_from(piece, rows)]
+        return pa.StructArray.from_arrays(columns, ["meets", "inside", "proportion", "polygons"], mask=zones.is_null())
 
-    return batched(draw_piece, POLYGONS)(polygons, outline)
+    return batched(draw_piece, f"struct<{_SHARE}, polygons: {POLYGONS}>")(polygons, outline)
 
 
-def _clip(edges: Edges, outlines: pa.StructArray, margin: float) -> tuple[Edges, np.ndarray]:
-    """What is more than `margin` inside each row's outline, and which rows lost anything."""
-    was_cut = np.zeros(len(outlines), bool)
+def _has_edges(edges: Edges, rows: int) -> np.ndarray:
+    return np.bincount(edges.row, minlength=rows) > 0
+
+
+def _proportions(piece: Edges, zone_areas: np.ndarray, was_cut: np.ndarray) -> np.ndarray:
+    rows = len(zone_areas)
+    return np.divide(np.abs(enclosed_areas(piece, rows)), zone_areas, out=np.ones(rows), where=was_cut)
+
+
+def _clip(edges: Edges, outlines: pa.StructArray, margin: float) -> tuple[Edges, np.ndarray, np.ndarray]:
+    """What is more than `margin` inside each row's outline, the rows that lost any, and those with a vertex on it."""
+    was_cut, grazed = np.zeros((2, len(outlines)), bool)
     if not len(edges.row):
-        return edges, was_cut
+        return edges, was_cut, grazed
     sides = _sides_near(edges, outlines)
     heading = (sides.end - sides.start) / np.abs(sides.end - sides.start)
     side_count = np.bincount(sides.row, minlength=len(outlines))
@@ -66,9 +84,9 @@ def _clip(edges: Edges, outlines: pa.StructArray, margin: float) -> tuple[Edges,
         finished.append(edges.take(~pending))
         edges = edges.take(pending)
         side = first_side[edges.row] + step
-        edges, cut_rows = _keep_left(edges, sides.start[side], heading[side], margin)
-        was_cut[cut_rows] = True
-    return _concatenate(*finished, edges), was_cut
+        edges, cut_rows, grazed_rows = _keep_left(edges, sides.start[side], heading[side], margin)
+        was_cut[cut_rows] = grazed[grazed_rows] = True
+    return _concatenate(*finished, edges), was_cut, grazed
 
 
 def _sides_near(edges: Edges, outlines: pa.StructArray) -> Edges:
@@ -87,7 +105,9 @@ def _sides_near(edges: Edges, outlines: pa.StructArray) -> Edges:
     return Edges(rows[np.nonzero(near)[0]], start[near], end[near])
 
 
-def _keep_left(edges: Edges, origin: np.ndarray, heading: np.ndarray, margin: float) -> tuple[Edges, np.ndarray]:
+def _keep_left(
+    edges: Edges, origin: np.ndarray, heading: np.ndarray, margin: float
+) -> tuple[Edges, np.ndarray, np.ndarray]:
     """Cut each shape by its line, then join each exit to the next entry along that line."""
     start_depth, end_depth = (
         heading.real * (point.imag - origin.imag) - heading.imag * (point.real - origin.real)
@@ -106,7 +126,7 @@ def _keep_left(edges: Edges, origin: np.ndarray, heading: np.ndarray, margin: fl
     entering, entries = crossings(end_kept & ~start_kept)
     edges.end[leaving], edges.start[entering] = exits, entries
     closed = _concatenate(edges.take(start_kept | end_kept), Edges(edges.row[leaving], exits, entries))
-    return closed, edges.row[~start_kept]
+    return closed, edges.row[~start_kept], edges.row[np.abs(start_depth) <= _ON_THE_SIDE]
 
 
 def _concatenate(*parts: Edges) -> Edges:

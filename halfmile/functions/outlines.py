@@ -3,7 +3,8 @@
 import cmath
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,13 @@ from pyspark.sql import Column
 
 from halfmile.functions.vertices import POLYGONS, Edges, batched, from_complex, nest, to_complex, unnest
 
-Ring = list[complex]
+
+class _Rings(NamedTuple):
+    """Closed rings, with the batch `row` and the number of vertices of each, and all their `points` end to end."""
+
+    row: np.ndarray
+    size: np.ndarray
+    points: np.ndarray
 
 
 def link_edges(edges: Column | str) -> Column:
@@ -27,31 +34,66 @@ def link_edges(edges: Column | str) -> Column:
 def polygons_from(edges: Edges, rows: int) -> pa.ListArray:
     """One multipolygon per row; an empty one for a row whose edges enclose nothing."""
     edges = edges.take(edges.start != edges.end)
-    edges = edges.take(np.argsort(edges.row, kind="stable"))
-    pairs = list(zip(edges.start.tolist(), edges.end.tolist()))
-    bounds = np.searchsorted(edges.row, np.arange(rows + 1)).tolist()
-    shapes = [_polygons(pairs[first:last]) for first, last in pairwise(bounds)]
-    polygons = [polygon for shape in shapes for polygon in shape]
-    rings = [ring for polygon in polygons for ring in polygon]
-    nested = from_complex(np.array([point for ring in rings for point in ring], complex))
-    for level in (rings, polygons, shapes):
-        nested = nest(nested, [len(item) for item in level])
-    return nested
-
-
-def _polygons(edges: list[tuple[complex, complex]]) -> list[list[Ring]]:
-    """Anticlockwise rings are shells; each other ring is a hole of the smallest shell around it."""
-    rings = sorted(((_signed_area(ring), ring) for ring in _rings(edges)), key=lambda item: item[0])
-    polygons = [[ring] for area, ring in rings if area > 0]
-    for hole in (ring for area, ring in rings if area < 0):
-        for polygon in polygons:
-            if _surrounds(polygon[0], (hole[0] + hole[1]) / 2):
-                polygon.append(hole)
-                break
-    return polygons
+    edges = edges.take(_by_row_and(edges.start, edges.row))
+    # Where no two edges leave one vertex, the k-th edge to arrive is followed by the k-th to leave.
+    before = _by_row_and(edges.end, edges.row)
+    irregular = edges.end[before] != edges.start
+    irregular[1:] |= (edges.row[1:] == edges.row[:-1]) & (edges.start[1:] == edges.start[:-1])
+    touching = np.isin(edges.row, edges.row[irregular])
+    renumbered = np.cumsum(~touching) - 1
+    separate = _separate_rings(edges.take(~touching), renumbered[before[~touching]])
+    return _nested(_Rings(*map(np.concatenate, zip(separate, _touching_rings(edges.take(touching))))), rows)
+
+
+def _by_row_and(points: np.ndarray, row: np.ndarray) -> np.ndarray:
+    return np.lexsort((points.imag, points.real, row))
+
 
+def _separate_rings(edges: Edges, before: np.ndarray) -> _Rings:
+    """The cycles of edges that each know the edge `before` them, found for all at once by pointer doubling."""
+    head, steps, stride = np.arange(len(before)), np.zeros(len(before), np.int64), 1
+    while (lower := head[before] < head).any():
+        head, steps = np.where(lower, head[before], head), np.where(lower, steps[before] + stride, steps)
+        before, stride = before[before], 2 * stride
+    heads, sizes = np.unique(head, return_counts=True)
+    points = np.insert(edges.start[np.lexsort((steps, head))], np.cumsum(sizes), edges.start[heads])
+    return _Rings(edges.row[heads], sizes + 1, points)
 
-def _rings(edges: list[tuple[complex, complex]]) -> Iterator[Ring]:
+
+def _touching_rings(edges: Edges) -> _Rings:
+    """The rings of the rare shapes that meet themselves at a vertex, walked edge by edge."""
+    shapes = groupby(zip(*(column.tolist() for column in edges)), key=lambda edge: edge[0])
+    found = [(row, ring) for row, of_shape in shapes for ring in _walk([edge[1:] for edge in of_shape])]
+    rows, sizes = np.array([(row, len(ring)) for row, ring in found], np.int64).reshape(-1, 2).T
+    return _Rings(rows, sizes, np.array([point for _, ring in found for point in ring], complex))
+
+
+def _nested(rings: _Rings, rows: int) -> pa.ListArray:
+    """Anticlockwise rings are shells; each other ring is a hole of the smallest shell around it."""
+    points, first = rings.points, np.cumsum(rings.size) - rings.size
+    ring_of = np.repeat(np.arange(len(first)), rings.size)
+    height = points.imag - points.imag[first][ring_of]
+    strips = (points.real[:-1] - points.real[1:]) * (height[:-1] + height[1:])
+    area = np.bincount(ring_of[:-1], strips, len(first))
+    by_size = np.lexsort((area, rings.row))
+    shells = by_size[area[by_size] > 0]
+    shell_rows, polygon = rings.row[shells], np.full(len(first), -1)
+    polygon[shells] = np.arange(len(shells))
+    axes = np.column_stack([points.real, points.imag])
+    low, high = (extreme.reduceat(axes, first)[shells] for extreme in (np.minimum, np.maximum))
+    for hole in np.flatnonzero(area < 0):
+        spot = axes[first[hole] : first[hole] + 2].mean(0)
+        near = np.arange(*np.searchsorted(shell_rows, [rings.row[hole], rings.row[hole] + 1]))
+        near = near[((low[near] <= spot) & (spot <= high[near])).all(1)]
+        outlines = ((k, points[first[shells[k]] :][: rings.size[shells[k]]]) for k in near)
+        polygon[hole] = next((k for k, ring in outlines if len(near) == 1 or _surrounds(ring, complex(*spot))), -1)
+    order = by_size[np.lexsort((area[by_size] < 0, polygon[by_size]))]
+    order = order[polygon[order] >= 0]
+    polygons = nest(nest(from_complex(points), rings.size).take(order), np.bincount(polygon[order]))
+    return nest(polygons, np.bincount(shell_rows, minlength=rows))
+
+
+def _walk(edges: list[tuple[complex, complex]]) -> Iterator[list[complex]]:
     """Walk the edges, turning left where rings touch, and close a ring at every vertex met twice."""
     onward = defaultdict(list)
     for start, end in edges:
@@ -76,15 +118,7 @@ def _leftmost(start: complex, end: complex, choices: list[complex]) -> complex:
     return max(choices, key=lambda point: cmath.phase((point - end) / (end - start)))
 
 
-def _signed_area(ring: Ring) -> float:
-    base = 2 * ring[0].imag
-    return sum((a.real - b.real) * (a.imag + b.imag - base) for a, b in pairwise(ring)) / 2
-
-
-def _surrounds(ring: Ring, point: complex) -> bool:
-    crossings = sum(
-        point.real < a.real + (point.imag - a.imag) * (b.real - a.real) / (b.imag - a.imag)
-        for a, b in pairwise(ring)
-        if (a.imag > point.imag) != (b.imag > point.imag)
-    )
-    return crossings % 2 == 1
+def _surrounds(ring: np.ndarray, point: complex) -> bool:
+    level = (ring.imag[:-1] > point.imag) != (ring.imag[1:] > point.imag)
+    a, b = ring[:-1][level], ring[1:][level]
+    return np.count_nonzero(point.real < a.real + (point.imag - a.imag) * (b - a).real / (b - a).imag) % 2 == 1

@@ -107,6 +107,12 @@ def zone_edges(zones: DataFrame) -> DataFrame:
     return ring_sides(rings.selectExpr(*others, "ring", turn))
 
 
+def measured_edges(edges: DataFrame) -> DataFrame:
+    """Add the ends of edges in the UTM plane, `from_m` and `to_m`, and their `length_m` there."""
+    projected = edges.withColumns({"from_m": to_utm("start"), "to_m": to_utm("end")})
+    return projected.withColumn("length_m", shapes.distance("from_m", "to_m"))
+
+
 def ring_sides(rings: DataFrame) -> DataFrame:
     """The edges of closed rings (`ring`) that have the interior on their `side`, as in `zone_edges`."""
     others = [name for name in rings.columns if name not in ("ring", "side")]

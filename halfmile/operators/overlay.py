@@ -4,13 +4,16 @@
 are carried into the result, so select only the ones that are needed.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
 from halfmile.functions.clipping import clipped_shape, clipped_share, packed
 from halfmile.functions.geodesy import ellipsoid_area
-from halfmile.operators.spatial_join import CELL_DEGREES, box_join
+from halfmile.operators.spatial_join import CELL_DEGREES, box_join, zones_near
 
 
 def spatial_join(zones: DataFrame, buffers: DataFrame, cell_size: float = CELL_DEGREES) -> DataFrame:
@@ -19,38 +22,43 @@ def spatial_join(zones: DataFrame, buffers: DataFrame, cell_size: float = CELL_D
     `area_proportion` is the share of the zone's ellipsoidal area in the buffer, 0 for mere
     contact, and `inside` says that none of the zone is outside.
     """
-    return _meeting_pairs(zones, buffers, cell_size).drop("polygons", "outline")
+    return _meeting_pairs(*_boxed(zones, buffers), cell_size, clipped_share).drop("polygons", "share")
 
 
 def measured_pieces(zones: DataFrame, buffers: DataFrame, zone_area: str, piece_area: str) -> DataFrame:
-    """The `spatial_join`, with the square metres of the whole zone and of the piece under these names."""
-    pairs = spatial_join(zones.withColumn(zone_area, ellipsoid_area("polygons")), buffers)
-    return pairs.withColumn(piece_area, F.col(zone_area) * F.col("area_proportion")).drop("inside")
+    """The `spatial_join`, with the square metres of the whole zone and of the piece under these names.
+
+    Only zones near a buffer are measured, each once. The buffers are read twice, so pass a stored table.
+    """
+    zones, buffers = _boxed(zones, buffers)
+    candidates = zones_near(zones, buffers).withColumn(zone_area, ellipsoid_area("polygons"))
+    pairs = _meeting_pairs(candidates, buffers, CELL_DEGREES, partial(clipped_share, zone_area=F.col(zone_area)))
+    return pairs.withColumn(piece_area, F.col(zone_area) * F.col("area_proportion")).drop("polygons", "share", "inside")
 
 
 def clip_overlay(zones: DataFrame, buffers: DataFrame, cell_size: float = CELL_DEGREES) -> DataFrame:
     """The `spatial_join`, with the shared shape as `polygons`."""
-    pairs = _meeting_pairs(zones, buffers, cell_size)
-    return (
-        pairs.withColumn("piece", clipped_shape(*_geometry_unless(F.col("inside"))))
-        .withColumn("polygons", F.expr("IF(inside, polygons, piece)"))
-        .drop("piece", "outline")
-    )
+    pairs = _meeting_pairs(*_boxed(zones, buffers), cell_size, clipped_shape)
+    return pairs.withColumn("polygons", F.expr("IF(inside, polygons, share.polygons)")).drop("share")
 
 
-def _meeting_pairs(zones: DataFrame, buffers: DataFrame, cell_size: float) -> DataFrame:
-    pairs = box_join(
-        buffers.withColumns({"probe_box": shapes.ring_box("outline"), "outline": packed("outline")}),
-        zones.withColumn("zone_box", shapes.polygons_box()),
-        cell_size,
-    )
+def _boxed(zones: DataFrame, buffers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    probes = buffers.withColumns({"probe_box": shapes.ring_box("outline"), "outline": packed("outline")})
+    return zones.withColumn("zone_box", shapes.polygons_box()), probes
+
+
+def _meeting_pairs(
+    zones: DataFrame, buffers: DataFrame, cell_size: float, clip: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The pairs that meet, with what `clip` makes of them as `share`; that is null for a zone well inside."""
     clearly_apart, clearly_inside = _judge_by_boxes()
     return (
-        pairs.where(~clearly_apart)
-        .withColumn("share", clipped_share(*_geometry_unless(clearly_inside)))
+        box_join(buffers, zones, cell_size)
+        .where(~clearly_apart)
+        .withColumn("share", clip(*_geometry_unless(clearly_inside)))
         .where("share.meets IS NOT FALSE")
         .selectExpr("*", "share.inside IS NOT FALSE AS inside", "coalesce(share.proportion, 1d) AS area_proportion")
-        .drop("share", "probe_box", "zone_box")
+        .drop("outline", "probe_box", "zone_box")
     )
 
 

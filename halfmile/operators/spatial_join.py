@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
-from halfmile.operators.skew import fits_broadcast, salted_join
+from halfmile.operators.skew import fits_broadcast, lookup, salted_join
 from halfmile.runtime import leaves_cores_idle
 
 # About the width of a half-mile buffer.
@@ -20,6 +20,41 @@ _COARSE_SCALE = 16
 _MAX_BROADCAST_PROBE_CELLS = 25_000
 _PROBES_PER_TASK = 2_000
 _POINTS_PER_BUNDLE = 1_000
+# Cell sizes for anchors, in degrees. The last is wider than any zone.
+ANCHOR_DEGREES = (CELL_DEGREES, 1 / 8, 1, 360)
+
+
+def anchor_of(box: str, sizes: Sequence[float] = ANCHOR_DEGREES) -> Column:
+    """One number per box: the cell of its lower left corner, in the finest grid whose cells are as large as it."""
+    extent = f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin)"
+
+    def in_grid(level: int, size: float) -> str:
+        x, y = (f"floor({box}.{axis}min / {size}d)" for axis in "xy")
+        return f"WHEN {extent} <= {size}d THEN {_anchor(level, x, y)}"
+
+    return F.expr(f"CASE {' '.join(in_grid(level, size) for level, size in enumerate(sizes))} END")
+
+
+def anchors_near(probes: DataFrame, sizes: Sequence[float] = ANCHOR_DEGREES) -> DataFrame:
+    """Each distinct `anchor` that a box may have if it meets some `probe_box`."""
+
+    def of_grid(level: int, size: float) -> str:
+        xs, ys = (f"sequence(floor(probe_box.{a}min / {size}d) - 1, floor(probe_box.{a}max / {size}d))" for a in "xy")
+        return f"flatten(transform({xs}, x -> transform({ys}, y -> {_anchor(level, 'x', 'y')})))"
+
+    grids = ", ".join(of_grid(level, size) for level, size in enumerate(sizes))
+    return probes.selectExpr(f"explode(concat({grids})) AS anchor").distinct()
+
+
+def zones_near(zones: DataFrame, probes: DataFrame) -> DataFrame:
+    """Thin out zones to those whose `zone_box` may meet a `probe_box`, each still in one row."""
+    # A key that cannot be null spares the join a null check, which would compute the boxes again.
+    anchored = zones.withColumn("anchor", F.coalesce(anchor_of("zone_box"), F.lit(0)))
+    return lookup(anchored, anchors_near(probes), ["anchor"], "left_semi").drop("anchor")
+
+
+def _anchor(level: int, x: str, y: str) -> str:
+    return f"(({x} * 1000000 + {y}) * 10 + {level})"
 
 
 def cell_cover(df: DataFrame, box: str, cell_size: float | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfmile.functions import shapes
 from halfmile.functions.buffers import HALF_MILE_M, SIDES
 from halfmile.functions.geocodes import tract_of, trim_geoid
-from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, ellipsoid_area, to_utm, utm_srid
+from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, ellipsoid_area, utm_srid
 from halfmile.functions.outlines import link_edges
 from halfmile.operators import layers, overlay, planar
 from halfmile.operators.apportion import attach_count_rows
@@ -16,7 +16,7 @@ from halfmile.operators.merging import union_all
 from halfmile.operators.spatial_join import CELL_DEGREES, cell_cover
 from halfmile.plans.inputs import POPULATION_2010, SURVEYS, Inputs, Survey, group_layer_name
 from halfmile.plans.site_totals import BLOCKS, buffer_table, group_layer
-from halfmile.runtime import concurrently, spread
+from halfmile.runtime import concurrently, materialize, spread
 from halfmile.sources.layouts import BLOCK_DIGITS, GROUP_DIGITS
 from halfmile.sources.store import TableStore
 
@@ -148,7 +148,8 @@ def block_pieces(
 ) -> DataFrame:
     """Clip blocks by site buffers and store each piece's share of its block, as weights for any count."""
     data = Inputs(spark, data_dir)
-    return TableStore(spark, out_dir).replace("blocks_clipped", BLOCKS.pieces(data, buffer_table(data, radius_m)))
+    pieces = BLOCKS.pieces(data, materialize(data.buffers("site_id", "name", radius_m=radius_m)))
+    return TableStore(spark, out_dir).replace("blocks_clipped", pieces)
 
 
 def group_pieces(
@@ -156,7 +157,7 @@ def group_pieces(
 ) -> DataFrame:
     """Clip the block groups of every vintage by site buffers and store each piece's share of its group."""
     data = Inputs(spark, data_dir)
-    pieces = group_layer().pieces(data, buffer_table(data, radius_m))
+    pieces = group_layer().pieces(data, materialize(data.buffers("site_id", "name", radius_m=radius_m)))
     return TableStore(spark, out_dir).replace("groups_clipped", pieces)
 
 
@@ -165,16 +166,29 @@ def block_piece_shapes(
 ) -> DataFrame:
     """Store the clipped block layer itself: valid polygons for every block and buffer that intersect."""
     data = Inputs(spark, data_dir)
-    pieces = overlay.clip_overlay(data.blocks(), data.buffers("site_id", radius_m=radius_m))
-    layer = pieces.withColumn("box", F.when(F.size("polygons") > 0, shapes.polygons_box())).selectExpr(
-        "site_id",
-        "geoid10",
+    pieces = overlay.clip_overlay(data.blocks(), materialize(data.buffers("site_id", radius_m=radius_m)))
+    return TableStore(spark, out_dir).replace("block_piece_shapes", _described(pieces, "site_id", "geoid10"))
+
+
+def group_piece_shapes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, radius_m: float = HALF_MILE_M
+) -> DataFrame:
+    """Store the clipped block-group layer of each vintage, as valid polygons on which to map population estimates."""
+    data = Inputs(spark, data_dir)
+    pieces = overlay.clip_overlay(data.groups(), materialize(data.buffers("site_id", "name", radius_m=radius_m)))
+    layer = _described(pieces, "site_id", "geoid", "vintage", "name")
+    return TableStore(spark, out_dir).replace("group_piece_shapes", layer, partition_by=["vintage"])
+
+
+def _described(pieces: DataFrame, *keys: str) -> DataFrame:
+    """The pieces' `polygons` with their counts and bounds. Mere contact has no polygons and null bounds."""
+    return pieces.withColumn("box", F.when(F.size("polygons") > 0, shapes.polygons_box())).selectExpr(
+        *keys,
         "size(polygons) AS polygon_count",
         "size(flatten(polygons)) - size(polygons) AS hole_count",
         "box.*",
         "polygons",
     )
-    return TableStore(spark, out_dir).replace("block_piece_shapes", layer)
 
 
 def vintage_overlay(
@@ -203,11 +217,6 @@ def vintage_overlay(
     )
 
 
-def _in_utm(edges: DataFrame) -> DataFrame:
-    projected = edges.withColumns({"from_m": to_utm("start"), "to_m": to_utm("end")})
-    return projected.withColumn("length_m", shapes.distance("from_m", "to_m"))
-
-
 def neighbouring_blocks(blocks: DataFrame) -> DataFrame:
     """The pairs of these blocks that share an edge, with the length of their border in the UTM plane."""
     # Blocks do not overlap, so an edge has at most two of them and no pairs need to be formed.
@@ -217,7 +226,7 @@ def neighbouring_blocks(blocks: DataFrame) -> DataFrame:
         .agg(F.min("geoid10").alias("geoid_a"), F.max("geoid10").alias("geoid_b"))
         .where("geoid_a < geoid_b")
     )
-    return _in_utm(shared).groupBy("geoid_a", "geoid_b").agg(F.sum("length_m").alias("border_m"))
+    return layers.measured_edges(shared).groupBy("geoid_a", "geoid_b").agg(F.sum("length_m").alias("border_m"))
 
 
 def block_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +247,7 @@ def dissolve_tracts(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .where("side != 0")
         .selectExpr("trct", "IF(side > 0, start, end) AS start", "IF(side > 0, end, start) AS end")
     )
-    tracts = _in_utm(outline).groupBy("trct").agg(
+    tracts = layers.measured_edges(outline).groupBy("trct").agg(
         F.expr("sum((from_m.x - to_m.x) * (from_m.y + to_m.y)) / 2 AS sqmeters"),
         F.sum("length_m").alias("outline_m"),
         F.expr("sort_array(collect_list(struct(start, end))) AS edges"),

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfmile.filesystem import Location
@@ -151,15 +151,15 @@ class Study:
     def run(self) -> list[DataFrame]:
         """Run all stages, side by side where they are independent, and return each measure's totals."""
         spark, layers = self.data.spark, list(dict.fromkeys(measure.layer for measure in self.measures))
-        buffers = buffer_table(self.data, self.radius_m)
-        stages = {
-            "unusable_features": partial(self.data.unusable, self._layer_tables),
-            "site_buffers": lambda: buffers,
-            **{f"{layer.name}_clipped": partial(layer.pieces, self.data, buffers) for layer in layers},
-        }
-        _, _, *pieces = concurrently(spark, (partial(self._stage, table, build) for table, build in stages.items()))
-        pieces_of = dict(zip(layers, pieces))
-        return concurrently(spark, (partial(self._totals, each, pieces_of[each.layer]) for each in self.measures))
+
+        def estimate() -> list[DataFrame]:
+            buffers = self._stage("site_buffers", partial(buffer_table, self.data, self.radius_m))
+            clips = {f"{layer.name}_clipped": partial(layer.pieces, self.data, buffers) for layer in layers}
+            pieces = dict(zip(layers, concurrently(spark, (partial(self._stage, *clip) for clip in clips.items()))))
+            return concurrently(spark, (partial(self._totals, each, pieces[each.layer]) for each in self.measures))
+
+        validate = partial(self._stage, "unusable_features", partial(self.data.unusable, self._layer_tables))
+        return concurrently(spark, [estimate, validate])[0]
 
     def _fingerprint(self, table: str) -> str:
         if table in self.survey_files:
@@ -179,12 +179,13 @@ class Study:
 
     def _totals(self, measure: Measure, pieces: DataFrame) -> DataFrame:
         def share_out() -> DataFrame:
+            """A row stands for its `copies` of a count row, each rounded alone. So the pieces sum to the totals."""
             key = [measure.layer.key]
             matches = attach_counts(pieces, drop_unmatchable(self._counts(measure), pieces, key), key)
-            return matches.withColumn(measure.piece_column, apportion(measure.name))
+            return matches.withColumn(measure.piece_column, apportion(measure.name) * F.col("copies"))
 
         working = self._stage(f"{measure.layer.name}_clipped_{measure.name}", share_out)
-        totals = self._stage(measure.table, partial(sum_by_site, working, measure.name, measure.total_column))
+        totals = self._stage(measure.table, partial(sum_by_site, working, measure.piece_column, measure.total_column))
         self._export(totals, measure.file_name)
         return totals
 
@@ -201,9 +202,9 @@ def buffer_table(data: Inputs, radius_m: float) -> DataFrame:
     return buffers.select("site_id", "name", "latitude", "longitude", "buff_geom", "outline")
 
 
-def sum_by_site(matches: DataFrame, count: str, alias: str) -> DataFrame:
-    """The total, then the name, for each site name in the rows of `attach_counts`."""
-    return matches.groupBy("name").agg(apportioned_total(count, alias)).select(alias, "name")
+def sum_by_site(rows: DataFrame, value: str, alias: str) -> DataFrame:
+    """The sum of `value`, then the name, for each site name. It is null if all of the name's values are."""
+    return rows.groupBy("name").agg(F.sum(value).alias(alias)).select(alias, "name")
 
 
 def _estimate(
@@ -302,7 +303,7 @@ def deliveries_to_site_totals(
     load = partial(load_batches, data.table("delivery_lines"), warehouse, [side.family for side in inputs.SIDES])
 
     def clip() -> DataFrame:
-        return store.replace("blocks_clipped", BLOCKS.pieces(data, buffer_table(data, radius_m)))
+        return store.replace("blocks_clipped", BLOCKS.pieces(data, materialize(buffer_table(data, radius_m))))
 
     def delivered(side: Side) -> DataFrame:
         rows = inputs.filter_slice(warehouse.read(side.family.table), year=None)
@@ -324,31 +325,42 @@ def refresh_site_totals(
     new_from: datetime = NEW_SITES_FROM,
     year: int | None = STUDY_YEAR,
 ) -> DataFrame:
-    """Merge the sites added since `new_from` into the stored resident totals, clipping only those sites.
+    """Merge the sites added since `new_from` into the stored resident totals, clipping only sites not yet seen.
 
-    The older sites' totals are stored on the first run. Every merge starts from that version of
-    the table, so repeating it adds nothing twice.
+    Each site's own total is stored in `residents_by_site`, so a rerun adds nothing twice. A site that
+    is late, undated or moved is picked up, one that is gone drops out, and other blocks or counts make
+    all sites unseen again. `previous_total` is that of the sites from before `new_from`, or undated.
     """
     data, store = Inputs(spark, data_dir), TableStore(spark, out_dir)
     table, total = RESIDENTS.table, RESIDENTS.total_column
-    is_new = F.coalesce(F.col("added_at") >= F.lit(new_from), F.lit(False))
-
-    def totals_of(chosen: Column) -> DataFrame:
-        pieces = data.with_sites(data.table("site_points").where(chosen)).block_pieces("name")
-        counts = data.counts(inputs.RESIDENTS, "c000", year=year)
-        return sum_by_site(attach_counts(pieces, counts, ["geoid10"]), "c000", total)
-
-    def stored_totals() -> DataFrame:
-        stamp = f"sites added before {new_from}, year {year}"
-        stored = store.find(table, stamp)
-        return store.replace(table, totals_of(~is_new), stamp=stamp) if stored is None else stored
-
-    old, new = concurrently(spark, [stored_totals, lambda: materialize(totals_of(is_new))])
-    both = old.selectExpr("*", "true AS stored").unionByName(new.selectExpr("*", "false AS stored"))
-    merged = both.groupBy("name").agg(
-        F.expr(f"max(IF(stored, {total}, NULL)) AS previous_total"),
-        F.sum(total).alias(total),
-        F.expr("CASE WHEN every(stored) THEN 'kept' WHEN any(stored) THEN 'updated' ELSE 'inserted' END AS action"),
+    is_old = F.coalesce(F.col("added_at") < F.lit(new_from), F.lit(True))
+    sites = data.table("site_points").select("site_id", "name", is_old.alias("old"))
+    matched = _residents_by_site(data, store, year).where("matched").join(sites, "site_id")
+    if store.find(table) is None:
+        store.replace(table, sum_by_site(matched.where("old"), "residents", total))
+    merged = materialize(
+        matched.groupBy("name").agg(
+            F.expr("sum(IF(old, residents, NULL)) AS previous_total"),
+            F.sum("residents").alias(total),
+            F.expr("CASE WHEN every(old) THEN 'kept' WHEN any(old) THEN 'updated' ELSE 'inserted' END AS action"),
+        )
     )
     store.replace(table, merged.select(total, "name"))
     return merged
+
+
+def _residents_by_site(data: Inputs, store: TableStore, year: int | None) -> DataFrame:
+    """Bring the stored `residents` of each site up to date. `matched` says that it has a count row in reach."""
+    table, key = "residents_by_site", ["site_id", "position"]
+    stamp = f"{year} {data.stamp('census_blocks', RESIDENTS.count_table)}"
+    sites = data.table("site_points").withColumn("position", F.xxhash64("site_geom"))
+    known = store.find(table, stamp)
+    unseen = sites if known is None else materialize(sites.join(known, key, "left_anti"))
+    parts = [] if known is None else [known.join(sites, key, "left_semi")]
+    if parts and unseen.isEmpty():
+        return parts[0]
+    pieces = data.with_sites(unseen).block_pieces("site_id")
+    counts = drop_unmatchable(data.counts(inputs.RESIDENTS, "c000", year=year), pieces, ["geoid10"])
+    totals = attach_counts(pieces, counts, ["geoid10"]).groupBy("site_id").agg(apportioned_total("c000", "residents"))
+    parts.append(unseen.select(key).join(totals.withColumn("matched", F.lit(True)), "site_id", "left").fillna(False))
+    return store.replace(table, union_all(parts), stamp=stamp)

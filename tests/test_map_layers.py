@@ -118,6 +118,21 @@ def test_piece_shapes_are_valid_and_have_the_pieces_areas(spark, world):
     assert_rows(areas, [(piece.site, piece.zone, piece.area) for piece in world.pieces()], within=PIECE_SQMETERS)
 
 
+@also_on_sample_tables
+def test_group_shapes_of_both_vintages_are_valid_and_have_the_pieces_areas(spark, world):
+    areas = []
+    for *key, polygon_count, hole_count, xmin, ymin, xmax, ymax, polygons in rows_of(
+        map_layers.group_piece_shapes(spark, world.folder)
+    ):
+        geometry.assert_valid(polygons)
+        shape = geometry.as_shape(polygons)
+        assert (polygon_count, hole_count) == (len(polygons), len(shape) - len(polygons))
+        assert (xmin, ymin, xmax, ymax) == geometry.bounds(shape)
+        areas.append((*key, geometry.ellipsoid_area(shape)))
+    expected = [(p.site, p.zone, year, world.name(p), p.area) for year in (2010, 2013) for p in world.pieces(year)]
+    assert_rows(areas, expected, rel=1e-7, within=PIECE_SQMETERS)
+
+
 def test_fragments_notches_and_holes(spark, awkward):
     result = map_layers.block_piece_shapes(spark, awkward.folder)
     counts = {(site, block): (polygons, holes) for site, block, polygons, holes, *_ in rows_of(result)}

@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 
 from halfmile.plans import site_totals
+from halfmile.plans.inputs import Inputs
 from halfmile.sources.csv_files import BadLineError
 from halfmile.sources.store import TableStore, Warehouse
 from tests.conftest import also_on_sample_tables
 from tests.support import geometry
+from tests.support.awkward import point, write_table
 from tests.support.compare import assert_rows, rows_of
-from tests.support.world import grouped, matches, share, summed
+from tests.support.world import World, grouped, matches, share, summed
 
 
 def totals_by_name(world, pieces, rows, count):
@@ -63,6 +65,9 @@ def test_estimate_is_returned_stored_and_exported(spark, world, out, job, column
     assert result.columns == [column, "name"]
     assert_rows(result, expected)
     assert_rows(TableStore(spark, out).read(table), expected)
+    (working,) = Path(out).glob("*_clipped_*")
+    pieces = TableStore(spark, out).read(working.name)
+    assert_rows(pieces.groupBy("name").sum(pieces.columns[-1]), [(name, total) for total, name in expected])
     with open(f"{out}/{file_name}", encoding="utf-8", newline="") as file:
         header, *records = csv.reader(file)
     assert header == [column, "name"]
@@ -145,3 +150,30 @@ def test_refresh_merges_new_sites_once(spark, world, out):
         assert_rows(site_totals.refresh_site_totals(spark, world.folder, out), expected)
         assert {name: total for total, name in rows_of(TableStore(spark, out).read("tot_rac_per_site"))} == merged
     assert len(list(Path(out, "tot_rac_per_site").iterdir())) == 3, "the older sites were clipped and stored once"
+
+
+def test_refresh_clips_only_unseen_sites_and_never_serves_stale_totals(spark, awkward, tmp_path, out, monkeypatch):
+    folder, clipped, with_sites = awkward.copy_to(tmp_path / "in"), [], Inputs.with_sites
+
+    def counted(data, sites):
+        clipped.append(sites.count())
+        return with_sites(data, sites)
+
+    monkeypatch.setattr(Inputs, "with_sites", counted)
+
+    def refresh(**options):
+        now = World(folder)
+        totals = site_totals.refresh_site_totals(spark, folder, out, **options)
+        expected = totals_by_name(now, now.pieces(), now.counts("residents"), "c000")
+        assert_rows(totals.select("name", "total_residents_per_site"), expected.items())
+
+    refresh()
+    refresh(new_from=datetime(2015, 12, 1, tzinfo=timezone.utc))
+    _, moved, *others = awkward.rows("site_points")
+    undated = {"site_id": 900, "name": "Late", "site_geom": point(2.4, 2.6)}
+    sites = [moved | {"site_geom": point(1.4, 3.3)}, *others, undated]
+    write_table(f"{folder}/site_points.parquet", "site_points", sites)
+    refresh()
+    write_table(f"{folder}/rac_counts.parquet", "rac_counts", awkward.rows("rac_counts")[::2])
+    refresh()
+    assert clipped == [len(sites), 2, len(sites)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.operators.skew import join_aggregate, lookup
-from halfmile.runtime import materialize, materialize_and_measure
+from halfmile.runtime import materialize, materialize_and_measure, release
 
 _STEPS_PER_CUT = 10
 _MAX_PAGERANK_CUTS = 50
@@ -31,20 +31,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
         ranked = ranked.selectExpr("*", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
         votes = materialize(ranked.mapInArrow(_merge_chunks, f"node {node_type}, leader {node_type}"))
-        chosen, tally = materialize_and_measure(
+        decided, tally = materialize_and_measure(
             votes.groupBy("node").agg(
                 F.expr(f"min(struct(xxhash64(leader, {seed}), leader)).leader AS component"),
                 F.expr("min(leader) != max(leader) AS disputed"),
             ),
             disputed=F.count_if("disputed"),
         )
-        chosen = chosen.drop("disputed")
-        labels = chosen if labels is None else relabel(labels, "component", chosen)
+        chosen, earlier_labels = decided.drop("disputed"), labels
+        labels = materialize(chosen if labels is None else relabel(labels, "component", chosen))
+        release(edges, earlier_labels)
         if not tally["disputed"]:
+            release(votes, decided)
             return labels
-        labels = materialize(labels)
         links = relabel(relabel(votes.toDF("a", "b"), "a", chosen), "b", chosen)
         edges = materialize(links.where("a != b").distinct())
+        release(votes, decided)
 
 
 def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -98,20 +100,22 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     # A link without a share from each node to itself carries its earlier values through a step.
     steps = materialize(shares.unionByName(nodes.selectExpr("node", "node AS target", "double(NULL) AS share")))
     values = steps.where("share IS NULL").selectExpr("node", f"{1 / (1 - damping)}d AS v0")
+    history = None
     for _ in range(_MAX_PAGERANK_CUTS):
         for step in range(_STEPS_PER_CUT):
             carried = (F.expr(f"max(IF(share IS NULL, v{k}, NULL)) AS v{k}") for k in range(step + 1))
             inflow = F.expr(f"1 + coalesce(sum(share * v{step}), 0) AS v{step + 1}")
             passed = join_aggregate(steps, values, "node")
             values = passed.groupBy(F.col("target").alias("node")).agg(*carried, inflow)
-        values, residual = _extrapolate(values)
+        superseded, (history, values, residual) = history, _extrapolate(values)
+        release(superseded)
         if residual <= tolerance:
             return values.select("node", (F.col("v0") / values.agg(F.sum("v0")).scalar()).alias("score"))
     raise RuntimeError(f"PageRank did not converge: the residual is still {residual}")
 
 
-def _extrapolate(history: DataFrame) -> tuple[DataFrame, float]:
-    """Blend the iterates `v0`, `v1`, ... into a new `v0`. Also gives its root mean square residual."""
+def _extrapolate(history: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Store the iterates `v0`, `v1`, ... and blend them: gives the table, the new `v0` and its RMS residual."""
     pairs = list(combinations_with_replacement(range(_STEPS_PER_CUT), 2))
     products = ", ".join(f"coalesce(avg((v{i + 1} - v{i}) * (v{j + 1} - v{j})), 0)" for i, j in pairs)
     history, measured = materialize_and_measure(history, products=F.expr(f"to_json(array({products}))"))
@@ -120,10 +124,10 @@ def _extrapolate(history: DataFrame) -> tuple[DataFrame, float]:
         gram[i, j] = gram[j, i] = product
     norms = np.sqrt(gram.diagonal())
     if not norms.all():
-        return history.selectExpr("node", f"v{_STEPS_PER_CUT} AS v0"), 0.0
+        return history, history.selectExpr("node", f"v{_STEPS_PER_CUT} AS v0"), 0.0
     weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-13 * np.eye(_STEPS_PER_CUT), 1 / norms) / norms
     blend = " + ".join(f"{weight}d * v{k}" for k, weight in enumerate(weights / weights.sum(), 1))
-    return history.selectExpr("node", f"{blend} AS v0"), abs(weights.sum()) ** -0.5
+    return history, history.selectExpr("node", f"{blend} AS v0"), abs(weights.sum()) ** -0.5
 
 
 def fit_margins(cells: DataFrame, row_targets: DataFrame, column_targets: DataFrame, iterations: int) -> DataFrame:
@@ -142,11 +146,14 @@ def fit_margins(cells: DataFrame, row_targets: DataFrame, column_targets: DataFr
         return scaled.groupBy(margin).agg(F.expr(f"max({margin}_target) / sum(start * factor) AS factor"))
 
     row_factors = rescale(cells.selectExpr("*", "1d AS factor"), "row")
+    last_cut = None
     for iteration in range(2, iterations + 1):
         column_factors = rescale(join_aggregate(cells, row_factors, "row"), "column")
         row_factors = rescale(join_aggregate(cells, column_factors, "column"), "row")
         if 2 * iteration % _STEPS_PER_CUT == 0:
             row_factors = materialize(row_factors)
+            release(last_cut)
+            last_cut = row_factors
     by_row = join_aggregate(cells, row_factors, "row")
     column_factors = rescale(by_row, "column").withColumnRenamed("factor", "column_factor")
     return join_aggregate(by_row, column_factors, "column").selectExpr(
@@ -162,10 +169,12 @@ def greedy_cover(reach: DataFrame, picks: int) -> DataFrame:
     others for every one of its items is sure to be picked with its present gain, so each pass
     takes all of those at once. Candidates that can no longer make the list are dropped as it fills.
     """
-    chosen, in_the_running = None, F.lit(True)
+    chosen, bids, in_the_running = None, None, F.lit(True)
     while True:
+        earlier_bids = bids
         gains = reach.groupBy("candidate").agg(F.sum("weight").alias("gain")).where(in_the_running)
         bids, size = materialize_and_measure(join_aggregate(reach, gains, "candidate"), rows=F.count("*"))
+        release(earlier_bids)
         if chosen is not None and not size["rows"]:
             return _in_pick_order(chosen)
         won = bids.groupBy("item", "weight").agg(F.expr("min(struct(-gain AS loss, candidate)) AS best"))

@@ -13,6 +13,7 @@ from halfmile.operators import planar
 from halfmile.operators.graph import connected_components, relabel
 from halfmile.operators.merging import union_all
 from halfmile.operators.skew import lookup
+from halfmile.operators.smoothing import smooth_within_totals
 from halfmile.operators.spatial_join import CELL, sum_within
 from halfmile.plans.inputs import EMPLOYEES, POPULATION_2013, SIDES, STUDY_YEAR, Inputs
 from halfmile.plans.map_layers import neighbouring_blocks
@@ -189,19 +190,20 @@ def grid_job_surface(
 
 
 def smooth_population_surface(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cell_m: float = 250, iterations: int = 8
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, cell_m: float = 250, tolerance: float = 1e-4
 ) -> DataFrame:
     """Store the 2013 population on a fine UTM grid, smoothed across zone borders.
 
     There is one row per block group and cell, with the `sqmeters` that they share and the
-    `population` there. A group's rows add up to its count; sum by cell for a map.
+    `population` there. A group's rows add up to its count; sum by cell for a map. Smoothing goes
+    on until a further step would move at most `tolerance` of any group's people.
     """
     data = Inputs(spark, data_dir)
     counts = data.survey(POPULATION_2013).where("pop_tot >= 0").groupBy("geoid").agg(F.sum("pop_tot").alias("total"))
     groups = planar.projected(spread(data.groups(POPULATION_2013.vintage).join(counts, "geoid"), "geoid"))
     groups = groups.selectExpr("geoid", "total", "total / zone_sqmeters AS density", "polygons")
     pieces = materialize(planar.cell_areas(planar.zone_trapezoids(groups, cell_m, cell_m)))
-    surface = planar.smooth_within_totals(pieces, "geoid", iterations).selectExpr(
+    surface = smooth_within_totals(pieces, "geoid", tolerance).selectExpr(
         "geoid", "int(cell_x)", "int(cell_y)", "sqmeters", "density * sqmeters AS population"
     )
     return TableStore(spark, out_dir).replace("population_surface", surface)

@@ -10,13 +10,13 @@ from halfmile.operators.graph import connected_components, relabel
 from halfmile.operators.skew import lookup
 from halfmile.plans.commuting import tract_flows
 from halfmile.plans.inputs import STUDY_YEAR, Inputs
-from halfmile.runtime import concurrently, materialize, materialize_and_measure
+from halfmile.runtime import concurrently, materialize, materialize_and_measure, release
 
 _FIGURES = ("area_residents", "area_jobs", "live_and_work")
 
 
 def labour_market_areas(
-    spark: SparkSession, data_dir: str, *, containment: float = 0.5, max_passes: int = 60, year: int = STUDY_YEAR
+    spark: SparkSession, data_dir: str, *, containment: float = 0.5, year: int = STUDY_YEAR
 ) -> DataFrame:
     """Group tracts into labour market areas, in which most people both live and work.
 
@@ -26,19 +26,22 @@ def labour_market_areas(
     tied, by the measure of Smart (Progress in Planning, 1974).
 
     Returns each tract with a commuter, its `area_id` (the area's lowest tract) and that area's
-    figures. `self_contained` is false only where `max_passes` did not suffice.
+    figures. An area that falls short trades with another, so every pass merges some, and in the end
+    all are self-contained.
     """
+    if not 0 <= containment < 1:
+        raise ValueError(f"No area can hold more than {containment} of its commuters")
     flows = materialize(tract_flows(Inputs(spark, data_dir), year).toDF("home", "work", "jobs"))
     areas, cutoff = _assess(flows, containment)
     members = areas.selectExpr("area AS trct", "area")
-    for _ in range(max_passes):
-        if cutoff is None:
-            break
+    while cutoff is not None:
+        superseded = (flows, areas, members)
         merged = connected_components(_strongest_ties(flows, areas, cutoff))
         flows = relabel(relabel(flows, "home", merged), "work", merged)
         tables = (flows.groupBy("home", "work").agg(F.sum("jobs").alias("jobs")), relabel(members, "area", merged))
         flows, members = concurrently(spark, (partial(materialize, table) for table in tables))
         areas, cutoff = _assess(flows, containment)
+        release(*superseded, merged)
     names = members.groupBy("area").agg(F.min("trct").alias("area_id"), F.count("*").alias("area_tracts"))
     return lookup(members, materialize(names.join(areas, "area")), ["area"]).select(
         "trct",

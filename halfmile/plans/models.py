@@ -25,7 +25,10 @@ from halfmile.sources.store import TableStore
 _log = logging.getLogger(__name__)
 
 _KMEANS_STARTS = 4
-_SITES_PER_PARTITION = 250_000
+# A run ends when its centres stop moving. One that reaches this many steps instead is an error.
+_KMEANS_STEP_ALARM = 10_000
+# Starts are drawn partition by partition, so their number depends on the sites alone, not on the cluster.
+_LEAST_PARTITIONS, _SITES_PER_PARTITION = 8, 25_000
 # Below this, a variance or the determinant of a correlation matrix is taken to be zero.
 _DEGENERATE = 1e-12
 
@@ -69,12 +72,14 @@ def assign_site_types(mixes: DataFrame, site_types: DataFrame) -> DataFrame:
 
 def _kmeans_centres(mixes: DataFrame, sites: int, types: int) -> list[list[float]]:
     """The best of several k-means runs. They sample by position, so the rows are put in a fixed order."""
-    ordered = mixes.repartition(1 + sites // _SITES_PER_PARTITION, "site_id").sortWithinPartitions("site_id")
-    vectors = ordered.select(array_to_vector("mix").alias("features")).persist()
+    ordered = mixes.repartition(_LEAST_PARTITIONS + sites // _SITES_PER_PARTITION, "site_id")
+    vectors = ordered.sortWithinPartitions("site_id").select(array_to_vector("mix").alias("features")).persist()
     try:
-        starts = (KMeans(k=types, seed=seed, maxIter=50, tol=1e-3) for seed in range(_KMEANS_STARTS))
-        runs = (partial(start.fit, vectors) for start in starts)
-        best = min(concurrently(mixes.sparkSession, runs), key=lambda model: round(model.summary.trainingCost, 9))
+        starts = (KMeans(k=types, seed=seed, maxIter=_KMEANS_STEP_ALARM, tol=1e-5) for seed in range(_KMEANS_STARTS))
+        runs = concurrently(mixes.sparkSession, (partial(start.fit, vectors) for start in starts))
+        if any(run.summary.numIter >= _KMEANS_STEP_ALARM for run in runs):
+            raise RuntimeError(f"k-means did not converge in {_KMEANS_STEP_ALARM} steps")
+        best = min(runs, key=lambda run: round(run.summary.trainingCost, 9))
         centres = [centre.tolist() for centre, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
     finally:
         vectors.unpersist()

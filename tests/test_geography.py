@@ -3,6 +3,7 @@ from itertools import product
 
 import numpy as np
 
+from halfmile.operators.smoothing import smooth_within_totals
 from halfmile.plans import geography
 from halfmile.sources.layouts import INDUSTRIES
 from tests.support import geometry
@@ -86,7 +87,7 @@ def test_smooth_surface_keeps_every_groups_people_and_area(spark, world):
     rows = ((code, row["pop_tot"]) for code in groups for row in counts.get(code, []))
     people = summed((code, count) for code, count in rows if count is not None and count >= 0)
     expected = [(code, geometry.planar_area(groups[code]), total) for code, total in people.items()]
-    surface = geography.smooth_population_surface(spark, world.folder, iterations=2)
+    surface = geography.smooth_population_surface(spark, world.folder)
     assert_rows(surface.groupBy("geoid").sum("sqmeters", "population"), expected, rel=1e-8)
     assert surface.where("NOT population >= 0").isEmpty()
 
@@ -104,4 +105,24 @@ def test_smooth_surface_softens_the_step_at_a_border(spark, tmp_path):
         density = {(x, y): people / area for x, y, people, area in rows_of(cells.sum("population", "sqmeters"))}
         return max(abs(value - density.get((x + 1, y), value)) for (x, y), value in density.items())
 
-    assert steepest_step() < steepest_step(iterations=0) / 2
+    assert steepest_step() < steepest_step(tolerance=1) / 2
+
+
+def test_smoothing_converges_to_the_same_surface_whatever_the_tiles(spark):
+    x, y = np.indices((48, 16))
+    zones, totals = x // 16, np.array([100.0, 9_000.0, 2_000.0])
+    density = start = (totals / 256)[zones]
+
+    def around(grid):
+        return sum(np.pad(grid, 1)[i : i + 48, j : j + 16] for i in range(3) for j in range(3))
+
+    for _ in range(5_000):
+        blurred = around(density) / around(np.ones_like(density))
+        density = blurred * (totals / np.bincount(zones.ravel(), blurred.ravel()))[zones]
+    rows = zip(*(grid.ravel().tolist() for grid in (zones, x, y, totals[zones], np.ones_like(start), start)))
+    schema = "zone int, cell_x bigint, cell_y bigint, total double, sqmeters double, density double"
+    pieces = spark.createDataFrame(rows, schema)
+    expected = list(zip(x.ravel().tolist(), y.ravel().tolist(), density.ravel().tolist()))
+    for tile_cells in (128, 24):
+        smooth = smooth_within_totals(pieces, "zone", 1e-5, tile_cells)
+        assert_rows(smooth.select("cell_x", "cell_y", "density"), expected, rel=0.02, within=0.01)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from halfmile.operators.merging import add_totals, upsert
-from halfmile.runtime import materialize
+from halfmile.runtime import materialize, release
 from halfmile.sources.store import TableStore
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -53,7 +53,9 @@ def for_each_batch(
     """
 
     def stage_and_handle(batch: DataFrame, number: int) -> None:
-        handle(materialize(batch, store.spark), number)
+        staged = materialize(batch, store.spark)
+        handle(staged, number)
+        release(staged)
 
     return _start(rows.writeStream.outputMode("update").foreachBatch(stage_and_handle), store, name)
 

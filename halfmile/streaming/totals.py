@@ -3,45 +3,87 @@
 No row is ever too late, so these streams have no watermark.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from halfmile.functions import shapes
 from halfmile.functions.counts import total
-from halfmile.operators.apportion import apportion, apportioned_total, attach_counts
+from halfmile.functions.geocodes import county_of
+from halfmile.operators.apportion import apportion, apportioned_total, attach_counts, join_pieces
 from halfmile.operators.flows import sum_between_areas
 from halfmile.operators.merging import greatest_per_key, union_all, upsert
+from halfmile.operators.overlay import spatial_join
+from halfmile.operators.skew import lookup
+from halfmile.operators.spatial_join import anchor_of, anchors_near
 from halfmile.plans.inputs import RESIDENTS, Inputs, filter_slice
-from halfmile.runtime import concurrently, materialize
+from halfmile.runtime import concurrently, materialize, release
 from halfmile.sources.store import TableStore
 from halfmile.sources.tables import stream_table
 from halfmile.streaming import sinks
 
+# The map is stored in tiles of half a degree, and the few larger blocks apart: some 9,000 anchors at most.
+_TILE_DEGREES = (0.5, 360)
+# Revisions come county by county, so blocks are stored in this many regions of whole counties.
+_REGIONS = 64
+
 
 def stream_new_site_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep resident totals per site name up to date as sites arrive, setting unusable sites aside."""
+    """Keep resident totals per site name up to date as sites arrive, setting unusable sites aside.
+
+    The usable blocks and their counts are stored by tile once; a micro-batch reads the tiles near its sites.
+    """
     data, store = Inputs(spark, data_dir), TableStore(spark, out_dir)
     table, column = "streamed_site_totals", "total_residents_per_site"
-
-    def totals_of(arrivals: Inputs) -> DataFrame:
-        matches = attach_counts(arrivals.block_pieces("site_id", "name"), data.counts(RESIDENTS, "c000"), ["geoid10"])
-        by_site = matches.groupBy("site_id", "name").agg(apportioned_total("c000", column))
-        return by_site.groupBy("name").agg(F.sum(column).alias(column), F.count("*").alias("site_count"))
+    tiled_map = cache(partial(_tiled_map, data, store))
+
+    def add(arrivals: Inputs, number: int) -> None:
+        buffers = materialize(arrivals.buffers("site_id", "name"))
+        near = anchors_near(buffers.select(shapes.ring_box("outline").alias("probe_box")), _TILE_DEGREES).collect()
+        blocks, counts = (rows.where(_among("anchor", near)).drop("anchor") for rows in tiled_map())
+        pieces = materialize(spatial_join(blocks, buffers))
+        by_site = attach_counts(pieces, counts, ["geoid10"]).groupBy("site_id", "name")
+        by_name = by_site.agg(apportioned_total("c000", column)).groupBy("name")
+        additions = by_name.agg(F.sum(column).alias(column), F.count("*").alias("site_count"))
+        sinks.add_into(store, table, additions, ["name"], number)
+        release(buffers, pieces)
 
     def merge(sites: DataFrame, number: int) -> None:
         arrivals = data.with_sites(sites)
         unusable = arrivals.unusable(["site_points"])
         set_aside = partial(sinks.upsert_into, store, "unusable_sites", unusable, ["feature_id"])
-        concurrently(spark, [set_aside, partial(sinks.add_into, store, table, totals_of(arrivals), ["name"], number)])
+        concurrently(spark, [set_aside, partial(add, arrivals, number)])
 
     sites = stream_table(spark, data_dir, "site_points", files_per_batch)
     sinks.finish(sinks.for_each_batch(sites, store, table, merge))
     return sinks.current_rows(store, table, f"name string, {column} bigint, site_count bigint")
 
 
+def _tiled_map(data: Inputs, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """The usable blocks and their residents' count rows, stored by `anchor` unless they are current already."""
+
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        stamp = data.stamp("census_blocks", RESIDENTS.table)
+        return store.ensure(name, stamp, lambda: build().hint("rebalance", "anchor"), ["anchor"])
+
+    boxed = data.blocks().withColumn("box", shapes.polygons_box())
+    blocks = stored("tiled_blocks", lambda: boxed.withColumn("anchor", anchor_of("box", _TILE_DEGREES)).drop("box"))
+    anchors = blocks.select("geoid10", "anchor")
+    return blocks, stored("tiled_residents", lambda: lookup(data.counts(RESIDENTS, "c000"), anchors, ["geoid10"]))
+
+
+def _among(column: str, rows: list[Row]) -> Column:
+    return F.col(column).isin([row[column] for row in rows])
+
+
+def _with_region(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("region", F.pmod(F.hash(county_of("geoid10")), F.lit(_REGIONS)))
+
+
 def stream_revised_site_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -49,25 +91,39 @@ def stream_revised_site_totals(
 
     A block's newest release of a year stands, whenever it arrives. Each micro-batch adds what its
     blocks' standing rows now give, and withdraws what they gave before. So sites and blocks must
-    stay the same from run to run.
+    stay the same from run to run. The pieces are stored once, and a micro-batch reads and rewrites
+    only the regions that it has blocks in.
     """
-    store, table, standing_table = TableStore(spark, out_dir), "revised_site_totals", "standing_block_counts"
-    key, order = ["geoid10", "year"], ["createdate", "c000"]
-    pieces = materialize(Inputs(spark, data_dir).block_pieces("site_id"))
+    data, store = Inputs(spark, data_dir), TableStore(spark, out_dir)
+    table, standing_table = "revised_site_totals", "standing_block_counts"
+    key, order = ["region", "geoid10", "year"], ["createdate", "c000"]
+
+    @cache
+    def pieces() -> DataFrame:
+        def clip() -> DataFrame:
+            return _with_region(data.block_pieces("site_id")).hint("rebalance", "region")
+
+        return store.ensure("regional_pieces", data.stamp("census_blocks", "site_points"), clip, ["region"])
+
+    def keep(standing: DataFrame, stamp: str) -> None:
+        if store.stamp(standing_table) != stamp:
+            store.replace_parts(standing_table, standing.hint("rebalance", "region"), F.col("region"), stamp)
 
     def revise(arrivals: DataFrame, number: int) -> None:
+        touched = _among("region", arrivals.select("region").distinct().collect())
         # A replayed micro-batch starts again from the rows that stood before it.
         earlier = store.read(standing_table, sinks.batch_stamp(number - 1)) if number else arrivals.limit(0)
+        earlier = earlier.where(touched)
         replaced = earlier.join(arrivals.select(key).distinct(), key, "left_semi")
         standing = greatest_per_key(replaced.unionByName(arrivals), key, order)
         changes = union_all([standing.selectExpr("*", "1 AS sign"), replaced.selectExpr("*", "-1 AS sign")])
-        difference = total(apportion("c000") * F.col("sign")).alias("employees")
-        additions = changes.join(pieces, "geoid10").groupBy("site_id", "year").agg(difference)
-        keep = partial(store.ensure, standing_table, sinks.batch_stamp(number), partial(upsert, earlier, standing, key))
-        concurrently(spark, [keep, partial(sinks.add_into, store, table, additions, ["site_id", "year"], number)])
+        matches = join_pieces(changes, pieces().where(touched), ["region", "geoid10"], key_source=arrivals)
+        additions = matches.groupBy("site_id", "year").agg(total(apportion("c000") * F.col("sign")).alias("employees"))
+        add = partial(sinks.add_into, store, table, additions, ["site_id", "year"], number)
+        concurrently(spark, [partial(keep, upsert(earlier, standing, key), sinks.batch_stamp(number)), add])
 
     counts = filter_slice(stream_table(spark, data_dir, "wac_counts", files_per_batch), year=None)
-    counts = counts.selectExpr("w_geocode AS geoid10", "year", *order).dropna(subset=key)
+    counts = _with_region(counts.selectExpr("w_geocode AS geoid10", "year", *order)).dropna(subset=key)
     sinks.finish(sinks.for_each_batch(counts, store, table, revise))
     return sinks.current_rows(store, table, "site_id bigint, year int, employees bigint")
 

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from halfmile.sources.store import TableStore
 from halfmile.streaming import deliveries, sinks, totals
-from tests.support.awkward import write_table
+from tests.support.awkward import point, write_table
 from tests.support.compare import assert_rows
 from tests.support.world import grouped, matches, share, summed
 
@@ -92,3 +92,22 @@ def test_unusable_sites_are_set_aside(spark, awkward, out):
     totals.stream_new_site_totals(spark, awkward.folder, out)
     unusable = [(str(row["site_id"]),) for row in awkward.rows("site_points") if row["site_id"] not in awkward.sites]
     assert_rows(TableStore(spark, out).read("unusable_sites").select("feature_id"), unusable)
+
+
+def test_a_small_micro_batch_redoes_neither_the_map_nor_all_standing_rows(spark, awkward, tmp_path):
+    folder, out = awkward.copy_to(tmp_path / "in", wac_counts=None), tmp_path / "out"
+    code = max(awkward.counts("employees").keys() & {piece.zone for piece in awkward.pieces()})
+    revision = {"w_geocode": code, "year": 2013, "jt": 0, "seg": "S000", "createdate": 20990101, "c000": 1}
+    for number, rows in enumerate([awkward.rows("wac_counts"), [revision]]):
+        write_table(f"{folder}/wac_counts.parquet/{number}.parquet", "wac_counts", rows)
+        totals.stream_revised_site_totals(spark, folder, str(out))
+    first, second = (len(list(out.glob(f"standing_block_counts/0000000{version}/part=*"))) for version in (1, 2))
+    assert first > second == 1
+
+    folder = awkward.copy_to(tmp_path / "sites", site_points=None)
+    for number in range(2):
+        site = {"site_id": number, "site_geom": point(2, 2)}
+        write_table(f"{folder}/site_points.parquet/{number}.parquet", "site_points", [site])
+        assert totals.stream_new_site_totals(spark, folder, str(out)).first().site_count == number + 1
+    for table in ("regional_pieces", "tiled_blocks", "tiled_residents"):
+        assert len(list((out / table).iterdir())) == 1

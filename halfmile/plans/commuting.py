@@ -63,10 +63,10 @@ def top_work_tracts(spark: SparkSession, data_dir: str, *, limit: int = 5, year:
     )
 
 
-def measured_trips(data: Inputs, year: int | None = None) -> DataFrame:
-    """The commutes between usable blocks, with the `metres` between the blocks' centres."""
+def measured_trips(data: Inputs, year: int | None = None, how: str = "inner") -> DataFrame:
+    """The commutes between usable blocks, with the `metres` between their centres. 'left' keeps the others too."""
     centres = materialize(data.block_centres().select("geoid10", "centre"))
-    return attach_ends(data.commutes(year), centres).withColumn("metres", distance("home_centre", "work_centre"))
+    return attach_ends(data.commutes(year), centres, how).withColumn("metres", distance("home_centre", "work_centre"))
 
 
 def commute_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,15 +40,17 @@ def site_commute_shed(spark: SparkSession, data_dir: str, *, year: int = STUDY_Y
 def site_commute_directions(spark: SparkSession, data_dir: str, *, year: int = STUDY_YEAR) -> DataFrame:
     """Show from which compass direction, and how far, the people who work near each site come.
 
-    `direction` is that of the home block as seen from the work block, and null if they are one.
+    `direction` is that of the home block as seen from the work block, and null if they are one. It is
+    'unknown', without a distance, for homes that are not on the map, so a site's rows add up to its commute shed.
     """
     data = Inputs(spark, data_dir)
     pieces, members = data.spot_pieces()
     bearing = "atan2(home_centre.x - work_centre.x, home_centre.y - work_centre.y)"
     sector = f"pmod(int(rint({bearing} / {math.tau / len(COMPASS)}d)), {len(COMPASS)})"
+    direction = f"CASE WHEN metres IS NULL THEN 'unknown' WHEN metres > 0 THEN array{COMPASS}[{sector}] END"
     arrivals = (
-        measured_trips(data, year)
-        .groupBy("w_geocode", F.expr(f"IF(metres > 0, array{COMPASS}[{sector}], NULL) AS direction"))
+        measured_trips(data, year, "left")
+        .groupBy("w_geocode", F.expr(direction).alias("direction"))
         .agg(F.sum("s000").alias("arriving"), F.expr("sum(s000 * metres) AS metres"))
     )
     directions = (

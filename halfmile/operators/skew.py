@@ -15,7 +15,7 @@ ROWS_PER_TASK = 1_000_000
 # Repetitive rows can take as little as this in Parquet; it tells inputs that are too small to be skewed.
 _STORED_ROW_BYTES = 1
 # Counting hot keys is a job of its own, which fewer rows than this never repay.
-_ROWS_WORTH_COUNTING = 50_000
+_ROWS_WORTH_COUNTING = 20_000
 
 
 def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:

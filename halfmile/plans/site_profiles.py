@@ -83,7 +83,7 @@ def site_job_profile(spark: SparkSession, data_dir: str, *, year: int | None = S
     data = Inputs(spark, data_dir)
     counts = union_all([data.counts(side, f"'{side.name}' AS side", *side.counts, year=year) for side in SIDES])
     pieces, members = data.spot_pieces()
-    matches = attach_counts(pieces, counts, ["geoid10"])
+    matches = attach_counts(materialize(pieces), counts, ["geoid10"])
     wide = matches.groupBy("spot", "side").agg(*(apportioned_total(count, count) for count in EMPLOYEES.counts))
     profile = for_each_site(wide, members).unpivot(["site_id", "side"], None, "measure", "total")
     return profile.where(f"side = '{EMPLOYEES.name}' OR measure IN {RESIDENTS.counts}")
@@ -162,7 +162,7 @@ def site_population_change(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     census = data.survey(inputs.POPULATION_2010).where("total_pop IS NOT NULL")
     estimates = data.survey(inputs.POPULATION_2013).where("pop_tot IS NOT NULL")
-    pieces = spatial_join(data.groups(), data.buffers("site_id"))
+    pieces = materialize(spatial_join(data.groups(), data.buffers("site_id")))
     return (
         attach_counts(pieces, union_all([census, estimates]), ["geoid", "vintage"])
         .groupBy("site_id")

@@ -7,12 +7,13 @@
 3. Each group builds its subtrees, as sorted suffixes with the depth at which neighbours part. The
    leaves below an internal node `min_words` deep are the occurrences of one repeat.
 
-The trees end at that depth, so a longer repeat shows as deep nodes at consecutive positions, which
-are merged into the maximal repeat. Edges are labelled with fingerprints instead of words.
+The trees end at that depth. A leaf between other words than the node's earliest leaf is where a maximal
+repeat begins or ends; these leaves, and one per `min_words` in between, cover exactly the repeats.
+Edges are labelled with fingerprints instead of words.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ def remove_repeated_passages(
         suffixes=F.sum("suffixes"),
     )
     repeats = _repeat_starts(passages, whole["suffixes"] or 0, min_words, suffixes_per_group)
-    spans = merged_spans(F.flatten(F.collect_list("starts")), min_words).alias("spans")
+    spans = merged_spans(F.collect_list("start"), min_words).alias("spans")
     verdicts = materialize(owners.join(repeats.groupBy("first_id", "tag").agg(spans), ["first_id", "tag"], "left"))
     release(passages)
     later_copy = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False))
@@ -107,23 +108,41 @@ def _anchored_passages(texts: DistinctTexts, min_words: int) -> DataFrame:
 
 
 def _leaf_type(min_words: int) -> np.dtype:
-    """A suffix. Its `path` has a fingerprint for each length in `doublings`: 32 bits, and 64 for the last."""
+    """A suffix. Its `path` has a fingerprint for each length in `doublings`: 32 bits, and 64 for the last.
+
+    `flanks` is a hash of the words before and after the path, and 0 at either end of a passage.
+    """
     path = ("path", np.uint32, len(doublings(min_words)) + 1)
-    return np.dtype([path, ("first_id", np.int64), ("tag", np.int64), ("start", np.int32)])
+    return np.dtype([path, ("flanks", np.uint64), ("first_id", np.int64), ("tag", np.int64), ("start", np.int32)])
+
+
+class _Suffixes:
+    """The suffixes of a slab of passages. `prefixes` has their hashes, a row for each of the first `levels` lengths."""
+
+    def __init__(self, passages: pa.RecordBatch, words: Words, min_words: int, levels: int | None):
+        self._passages, self._words, self._min_words = passages, words, min_words
+        self._at = np.flatnonzero(words.remaining >= min_words)
+        by_length = islice(words.window_hashes(min_words), levels)
+        self.prefixes = np.stack([hashes[self._at] for hashes in by_length]).view(np.int64)
+
+    @classmethod
+    def of(cls, batches: Iterator[pa.RecordBatch], min_words: int, levels: int | None = None) -> Iterator["_Suffixes"]:
+        for batch in batches:
+            for first, words in Words.slabs(batch["passage"]):
+                yield cls(batch[first:], words, min_words, levels)
 
+    def column(self, name: str) -> np.ndarray:
+        return self._passages[name].to_numpy()[self._words.text_of[self._at]]
 
-def _suffixes(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The suffixes of some passages as leaves, and the full hashes of their prefixes, a row per length."""
-    for batch in batches:
-        for first, words in Words.slabs(batch["passage"]):
-            at = np.flatnonzero(words.remaining >= min_words)
-            prefixes = np.stack([hashes[at] for hashes in words.window_hashes(min_words)])
-            leaves = np.empty(len(at), _leaf_type(min_words))
-            leaves["path"][:, :-1], leaves["path"][:, -1] = prefixes.T, prefixes[-1] >> 32
-            for name in ("first_id", "tag", "start"):
-                leaves[name] = batch[name].to_numpy()[first + words.text_of[at]]
-            leaves["start"] += words.positions[at]
-            yield leaves, prefixes.view(np.int64)
+    def leaves(self) -> np.ndarray:
+        words, at = self._words, self._at
+        leaves = np.empty(len(at), _leaf_type(self._min_words))
+        leaves["path"][:, :-1], leaves["path"][:, -1] = self.prefixes.T, self.prefixes[-1] >> 32
+        inner = (words.positions[at] > 0) & (words.remaining[at] > self._min_words)
+        leaves["flanks"] = inner * combine(words.hashes[at - 1], words.hashes.take(at + self._min_words, mode="clip"))
+        leaves["first_id"], leaves["tag"] = self.column("first_id"), self.column("tag")
+        leaves["start"] = self.column("start") + words.positions[at]
+        return leaves
 
 
 class _HeavyPrefixes:
@@ -157,9 +176,9 @@ class _HeavyPrefixes:
 
     def _counter(self, min_words: int):
         def count_extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for leaves, prefixes in _suffixes(batches, min_words):
-                below = self.depths(prefixes) == len(self.levels)
-                longer = pa.table({"prefix": prefixes[len(self.levels), below], "id": leaves["first_id"][below]})
+            for suffixes in _Suffixes.of(batches, min_words, len(self.levels) + 1):
+                below = self.depths(suffixes.prefixes) == len(self.levels)
+                longer = pa.table({"prefix": suffixes.prefixes[-1, below], "id": suffixes.column("first_id")[below]})
                 counts = longer.group_by("prefix", use_threads=False).aggregate([("id", "count"), ("id", "min")])
                 yield from counts.rename_columns(["prefix", "suffixes", "first_id"]).to_batches()
 
@@ -167,13 +186,14 @@ class _HeavyPrefixes:
 
 
 def _repeat_starts(passages: DataFrame, suffixes: int, min_words: int, suffixes_per_group: int) -> DataFrame:
-    """Lists of the `starts` at which a text (`first_id`, `tag`) repeats a window of a smaller id."""
+    """The `start` of enough windows to cover all that each text (`first_id`, `tag`) repeats from smaller ids."""
     capacity = min(suffixes_per_group, max(_SMALLEST_GROUP, suffixes // (2 * shuffle_partitions(passages))))
     groups = 1 + suffixes // capacity
     heavy = _HeavyPrefixes(passages, min_words, limit=max(capacity // 2, suffixes // MAX_HEAVY_PREFIXES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for leaves, prefixes in _suffixes(batches, min_words):
+        for slab in _Suffixes.of(batches, min_words):
+            leaves, prefixes = slab.leaves(), slab.prefixes
             # A heavy whole window is a deep node already, whose leaves may go anywhere.
             scattered = combine(prefixes[-1].view(np.uint64), leaves["tag"].astype(np.uint64)).view(np.int64)
             group = np.vstack([prefixes, scattered])[heavy.depths(prefixes), np.arange(len(leaves))] % groups
@@ -184,14 +204,16 @@ def _repeat_starts(passages: DataFrame, suffixes: int, min_words: int, suffixes_
     def search(group: pa.Table) -> pa.Table:
         leaves, nodes = deep_nodes(unpack_cells(group["leaves"], _leaf_type(min_words))[0], min_words)
         windows = np.ascontiguousarray(leaves["path"][nodes[:-1], -2:]).view(np.int64).ravel()
-        earliest = np.minimum(np.minimum.reduceat(leaves["first_id"], nodes[:-1]), heavy.first_ids(windows, min_words))
-        later = leaves[leaves["first_id"] > np.repeat(earliest, np.diff(nodes))]
-        found = pa.table({name: later[name] for name in ("first_id", "tag", "start")})
-        lists = found.group_by(["first_id", "tag"], use_threads=False).aggregate([("start", "list")])
-        return lists.rename_columns(["first_id", "tag", "starts"])
+        ids, sizes = leaves["first_id"], np.diff(nodes)
+        earliest_here = np.repeat(np.minimum.reduceat(ids, nodes[:-1]), sizes)
+        repeats = ids > np.minimum(earliest_here, np.repeat(heavy.first_ids(windows, min_words), sizes))
+        earliest_flanks = np.repeat(np.maximum.reduceat(leaves["flanks"] * (ids == earliest_here), nodes[:-1]), sizes)
+        goes_on = (ids > earliest_here) & (leaves["flanks"] == earliest_flanks) & (earliest_flanks != 0)
+        covering = leaves[repeats & (~goes_on | (leaves["start"] % min_words == 0))]
+        return pa.table({name: covering[name].copy() for name in ("first_id", "tag", "start")})
 
     dealt = passages.mapInArrow(deal, "group bigint, leaves binary")
-    return dealt.groupBy("group").applyInArrow(search, "first_id bigint, tag bigint, starts array<int>")
+    return dealt.groupBy("group").applyInArrow(search, "first_id bigint, tag bigint, start int")
 
 
 def deep_nodes(leaves: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:

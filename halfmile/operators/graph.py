@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from halfmile.operators.skew import join_aggregate, lookup
@@ -15,6 +15,8 @@ from halfmile.runtime import materialize, materialize_and_measure, release
 _STEPS_PER_CUT = 10
 _MAX_PAGERANK_CUTS = 50
 _EDGES_PER_CHUNK = 1_000_000
+# Splitting a graph that has shrunk to this many edges would only add passes.
+_EDGES_OF_LAST_PASS = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,30 +25,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A pass sorts the edges, which brings nearby census codes together, and lets every bounded chunk
     of them merge the nodes that it can connect. What still links the merged nodes is the next
     pass's graph. Leaders are drawn by a fresh hash each time, so even a long chain of scattered
-    codes shrinks by a constant factor per pass (Łącki, Mirrokni and Włodarczyk, 2018).
+    codes shrinks by a constant factor per pass (Łącki, Mirrokni and Włodarczyk, 2018). A small
+    remainder is merged as one chunk.
     """
     node_type = edges.schema["a"].dataType.simpleString()
-    labels, edges = None, materialize(edges.select("a", "b"))
+    labels, spent = None, ()
     for seed in count():
-        ranked = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
-        ranked = ranked.selectExpr("*", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
-        votes = materialize(ranked.mapInArrow(_merge_chunks, f"node {node_type}, leader {node_type}"))
-        decided, tally = materialize_and_measure(
-            votes.groupBy("node").agg(
-                F.expr(f"min(struct(xxhash64(leader, {seed}), leader)).leader AS component"),
-                F.expr("min(leader) != max(leader) AS disputed"),
-            ),
-            disputed=F.count_if("disputed"),
-        )
-        chosen, earlier_labels = decided.drop("disputed"), labels
-        labels = materialize(chosen if labels is None else relabel(labels, "component", chosen))
-        release(edges, earlier_labels)
-        if not tally["disputed"]:
-            release(votes, decided)
+        edges, size = materialize_and_measure(edges.select("a", "b"), edges=F.count("*"))
+        release(*spent)
+        last = size["edges"] <= min(_EDGES_OF_LAST_PASS, _EDGES_PER_CHUNK)
+        chunks = edges.coalesce(1) if last else edges.repartitionByRange("a", "b").sortWithinPartitions("a")
+        ranked = chunks.selectExpr("*", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
+        votes = materialize(ranked.mapInArrow(_merge_chunks, f"node {node_type}, component {node_type}"))
+        chosen, disputed = (votes, 0) if last else _count_votes(votes, seed)
+        earlier, labels = labels, materialize(chosen if labels is None else relabel(labels, "component", chosen))
+        release(edges, earlier)
+        spent = (votes, chosen)
+        if not disputed:
+            release(*spent)
             return labels
-        links = relabel(relabel(votes.toDF("a", "b"), "a", chosen), "b", chosen)
-        edges = materialize(links.where("a != b").distinct())
-        release(votes, decided)
+        edges = relabel(relabel(votes.toDF("a", "b"), "a", chosen), "b", chosen).where("a != b").distinct()
+
+
+def _count_votes(votes: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """The lowest-ranked `component` that any chunk gave each `node`, and for how many nodes the chunks disagree."""
+    tally = Observation()
+    counted = votes.groupBy("node").agg(
+        F.expr(f"min(struct(xxhash64(component, {seed}), component)).component AS lowest"),
+        F.expr("min(component) != max(component) AS disputed"),
+    )
+    counted = counted.observe(tally, F.count_if("disputed").alias("disputed"))
+    return materialize(counted.selectExpr("node", "lowest AS component")), tally.get["disputed"]
 
 
 def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def _merge_chunk(edges: pa.RecordBatch) -> pa.RecordBatch:
         while (leader[leader] != leader).any():
             leader = leader[leader]
         a, b = leader[a], leader[b]
-    return pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(by_rank[leader])})
+    return pa.record_batch({"node": nodes.take(by_rank), "component": nodes.take(by_rank[leader])})
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

@@ -37,9 +37,9 @@ def _next_number(folder: Location) -> str:
     return f"{max(map(int, _numbered(folder)), default=0) + 1:08d}"
 
 
-def _finished(folder: Location, after: int = 0) -> Iterator[tuple[str, dict]]:
-    """The numbers and markers of a folder's finished writes, newest first, down to the number `after`."""
-    for number in (number for number in reversed(_numbered(folder)) if int(number) > after):
+def _finished(folder: Location) -> Iterator[tuple[str, dict]]:
+    """The numbers and markers of a folder's finished writes, newest first."""
+    for number in reversed(_numbered(folder)):
         marker = folder / f"{number}/{_MARKER}"
         if marker.exists():
             yield number, json.loads(marker.read_text())
@@ -112,7 +112,10 @@ class TableStore:
 
 
 class Warehouse:
-    """Tables that only grow. A load adds to several of them, and shows in all or in none."""
+    """Tables that only grow. A load adds to several of them, and shows in all or in none.
+
+    Each marker lists the loads of every table so far, so a read opens one however many there are.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -123,23 +126,30 @@ class Warehouse:
         """Start a load under a number of its own, which a stopped load never gives back."""
         number = _next_number(self._loads)
         (self._loads / f"{number}/_started").write_text("")
-        return Load(self.root, number, self._loads / f"{number}/{_MARKER}")
+        return Load(self, number, self._loads / f"{number}/{_MARKER}")
 
     def last_load(self) -> int:
         """The number of the newest finished load; 0 without one."""
         return next((int(number) for number, _ in _finished(self._loads)), 0)
 
+    def contents(self) -> dict[str, dict]:
+        """Each table's `fields` by name, the numbers of its `loads`, and the `stamp` of the last of them."""
+        return next((marker["tables"] for _, marker in _finished(self._loads)), {})
+
     def tables(self) -> set[str]:
-        return {name for _, schemas in _finished(self._loads) for name in schemas}
+        return set(self.contents())
+
+    def stamp(self, name: str) -> str | None:
+        """The stamp of the last load that wrote to this table; None without one."""
+        return self.contents().get(name, {}).get("stamp")
 
     def find(self, name: str, after: int = 0) -> DataFrame | None:
         """The rows of the finished loads with a number above `after`, if any of them wrote to this table."""
-        loads = _finished(self._loads, after)
-        parts = {f"load={number}": schemas[name] for number, schemas in loads if name in schemas}
+        table = self.contents().get(name, {"loads": []})
+        parts = [f"load={number}" for number in table["loads"] if int(number) > after]
         if not parts:
             return None
-        fields = {field["name"]: field for schema in parts.values() for field in schema["fields"]}
-        return _read(self.spark, f"{self.root.uri}/{name}", {"fields": fields.values()}, list(parts))
+        return _read(self.spark, f"{self.root.uri}/{name}", {"fields": table["fields"].values()}, parts)
 
     def read(self, name: str) -> DataFrame:
         table = self.find(name)
@@ -151,16 +161,24 @@ class Warehouse:
 class Load:
     """Additions to a warehouse that stay invisible until `commit`."""
 
-    def __init__(self, root: Location, number: str, marker: Location):
-        self._root, self._number, self._marker = root, number, marker
+    def __init__(self, warehouse: Warehouse, number: str, marker: Location):
+        self._warehouse, self._number, self._marker = warehouse, number, marker
         self._schemas: dict[str, dict] = {}
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `df` to a table, creating the table if need be. Returns the rows as written."""
-        path = f"{self._root.uri}/{name}/load={self._number}"
+        path = f"{self._warehouse.root.uri}/{name}/load={self._number}"
         df.write.partitionBy(*partition_by).parquet(path)
         self._schemas[name] = df.schema.jsonValue()
-        return _read(self._root.spark, path, self._schemas[name])
-
-    def commit(self) -> None:
-        self._marker.write_text(json.dumps(self._schemas))
+        return _read(self._warehouse.spark, path, self._schemas[name])
+
+    def commit(self, stamp: str = "") -> None:
+        """Make the additions visible. A load that a later one has overtaken fails, as no reader would see it."""
+        if self._warehouse.last_load() >= int(self._number):
+            raise RuntimeError(f"Another load into {self._warehouse.root.uri} finished first; run this one again")
+        tables = self._warehouse.contents()
+        for name, schema in self._schemas.items():
+            earlier = tables.get(name, {"fields": {}, "loads": []})
+            fields = {field["name"]: field for field in schema["fields"]} | earlier["fields"]
+            tables[name] = {"fields": fields, "loads": [*earlier["loads"], self._number], "stamp": stamp}
+        self._marker.write_text(json.dumps({"tables": tables}))

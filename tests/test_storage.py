@@ -42,6 +42,28 @@ def test_a_load_shows_in_all_its_tables_or_in_none(spark, out):
     assert (warehouse.read("first").count(), warehouse.read("second").count()) == (1, 2)
 
 
+def test_a_read_opens_one_marker_however_many_loads_there_are(spark, out, monkeypatch):
+    warehouse = Warehouse(spark, out)
+    for table, columns in (("first", ["1 AS id"]), ("first", ["2 AS id", "'new' AS note"]), ("second", ["3 AS id"])):
+        load = warehouse.begin()
+        load.append(table, spark.range(1).selectExpr(*columns))
+        load.commit()
+    opened, read_text = [], Location.read_text
+    monkeypatch.setattr(Location, "read_text", lambda marker: opened.append(marker.uri) or read_text(marker))
+    assert_rows(warehouse.read("first"), [(1, None), (2, "new")])
+    assert len(opened) == 1
+    assert_rows(warehouse.find("first", after=1), [(2, "new")])
+    assert warehouse.find("first", after=2) is None
+
+
+def test_an_overtaken_load_fails_rather_than_staying_unseen(spark, out):
+    warehouse = Warehouse(spark, out)
+    slow, quick = warehouse.begin(), warehouse.begin()
+    quick.commit()
+    with pytest.raises(RuntimeError, match="finished first"):
+        slow.commit()
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(runtime.shared_folder(spark) in path for path in runtime.materialize(spark.range(3)).inputFiles())
     cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})

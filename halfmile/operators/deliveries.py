@@ -25,19 +25,28 @@ def candidate_lines(lines: DataFrame, families: Sequence[Family]) -> DataFrame:
 
 def bad_lines(lines: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """The data lines that break their family's layout, with the `reason` and `field_no`."""
-    checks = " ".join(f"WHEN '{family.name}' THEN {csv_fields.line_fault('line', family)}" for family in families)
-    # Exploding the fault, rather than selecting it, keeps the filter from judging each line again.
     return (
         candidate_lines(lines.where("line_no > 1"), families)
-        .selectExpr(*FILE, "line_no", f"inline(array(CASE family {checks} END))", "line")
+        .selectExpr(*FILE, "line_no", _fault_columns(families), "line")
         .where(F.when(F.col("reason").isNotNull(), family_of().isNotNull()))
     )
 
 
-def good_lines(lines: DataFrame, family: Family) -> DataFrame:
-    """The data lines of one family that fit its layout."""
-    data = of_families(lines.where(f"line_no > 1 AND {may_be_of(family)}"), [family])
-    return data.where(f"({csv_fields.line_fault('line', family)}) IS NULL")
+def judged_lines(lines: DataFrame, families: Sequence[Family]) -> DataFrame:
+    """Every line of these families with its `family`. `reason` and `field_no` are null for headers and good lines."""
+    known = of_families(candidate_lines(lines, families), families)
+    return known.selectExpr(*FILE, "family", "line_no", _fault_columns(families), "line")
+
+
+def good_lines(judged: DataFrame, family: Family) -> DataFrame:
+    """Of `judged_lines`, the data lines of one family that fit its layout."""
+    return judged.where(f"family = '{family.name}' AND line_no > 1 AND reason IS NULL")
+
+
+def _fault_columns(families: Sequence[Family]) -> str:
+    checks = " ".join(f"WHEN '{family.name}' THEN {csv_fields.line_fault('line', family)}" for family in families)
+    # Exploding the fault, rather than selecting it, keeps a filter from judging each line again.
+    return f"inline(array(IF(line_no > 1, CASE family {checks} END, NULL)))"
 
 
 def typed_rows(lines: DataFrame, family: Family) -> DataFrame:

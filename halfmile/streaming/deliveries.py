@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from halfmile.functions.counts import total
 from halfmile.functions.file_names import family_of
-from halfmile.operators.deliveries import FILE, bad_lines, good_lines, of_families, typed_rows
+from halfmile.operators.deliveries import FILE, good_lines, judged_lines, typed_rows
 from halfmile.operators.merging import union_all
 from halfmile.sources.layouts import RAC, WAC
-from halfmile.sources.store import TableStore
+from halfmile.sources.store import TableStore, Warehouse
 from halfmile.sources.tables import stream_table
 from halfmile.streaming import sinks
 
@@ -18,17 +18,27 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Send good residence and workplace lines to typed tables and bad ones to quarantine, as they arrive.
 
-    Each line is judged alone, so nothing waits for its batch and no state is kept. Returns what the
-    written tables hold of each file.
+    Each line is read and judged once, alone, so nothing waits for its batch and no state is kept. A
+    micro-batch shows in all the tables or in none. Returns what the written tables hold of each file.
     """
     store, families = TableStore(spark, out_dir), (RAC, WAC)
-    lines = stream_table(spark, data_dir, "delivery_lines", files_per_batch)
-    streams = {f"streamed_{family.table}": typed_rows(good_lines(lines, family), family) for family in families}
-    streams["streamed_quarantine"] = bad_lines(lines, families)
-    streams["streamed_headers"] = of_families(lines.where("line_no <= 1"), families)
-    sinks.finish(*(sinks.append_rows(rows, store, table) for table, rows in streams.items()))
+    warehouse = Warehouse(spark, store.root.uri)
+    lines = judged_lines(stream_table(spark, data_dir, "delivery_lines", files_per_batch), families)
 
-    *typed, bad, headers = (sinks.appended_rows(store, table, rows.schema) for table, rows in streams.items())
+    def by_table(judged: DataFrame) -> dict[str, DataFrame]:
+        return {
+            **{f"streamed_{family.table}": typed_rows(good_lines(judged, family), family) for family in families},
+            "streamed_quarantine": judged.where("reason IS NOT NULL").drop("family"),
+            "streamed_headers": judged.where("line_no <= 1").drop("reason", "field_no"),
+        }
+
+    def publish(judged: DataFrame, number: int) -> None:
+        sinks.append_into(warehouse, by_table(judged), number)
+
+    sinks.finish(sinks.for_each_batch(lines, store, "streamed_lines", publish))
+
+    empty, stored = by_table(spark.createDataFrame([], lines.schema)), warehouse.tables()
+    *typed, bad, headers = (warehouse.read(table) if table in stored else rows for table, rows in empty.items())
     written = [rows.selectExpr(*FILE, "1 AS good_rows", "c000 AS jobs") for rows in typed]
     written += [bad.selectExpr(*FILE, "1 AS bad_rows"), headers.select(FILE)]
     sums = (total(name).alias(name) for name in ("good_rows", "bad_rows", "jobs"))

@@ -4,17 +4,18 @@ Each starts a query that works through the files now present and then ends. Its
 in the output folder, so running it again, on a schedule or after a failure, takes only what is new.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from halfmile.operators.merging import add_totals, upsert
-from halfmile.runtime import materialize, release
-from halfmile.sources.store import TableStore
+from halfmile.runtime import concurrently, materialize, release
+from halfmile.sources.store import TableStore, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,16 +34,6 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(fold_copies, rows.schema).dropDuplicates()
 
 
-def append_rows(rows: DataFrame, store: TableStore, table: str) -> StreamingQuery:
-    """Append a stream to a Parquet folder. Spark's file sink logs each micro-batch's files once."""
-    return _start(rows.writeStream.format("parquet").option("path", (store.root / table).uri), store, table)
-
-
-def appended_rows(store: TableStore, table: str, schema: StructType) -> DataFrame:
-    """Read a table of `append_rows`."""
-    return store.spark.read.schema(schema).parquet((store.root / table).uri)
-
-
 def for_each_batch(
     rows: DataFrame, store: TableStore, name: str, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
@@ -57,7 +48,8 @@ def for_each_batch(
         handle(staged, number)
         release(staged)
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(stage_and_handle), store, name)
+    writer = rows.writeStream.outputMode("update").foreachBatch(stage_and_handle)
+    return writer.option("checkpointLocation", f"{store.root.uri}/_progress/{name}").trigger(availableNow=True).start()
 
 
 def upsert_into(store: TableStore, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,6 +66,15 @@ def add_into(store: TableStore, table: str, additions: DataFrame, keys: Sequence
     store.ensure(table, batch_stamp(batch_number), lambda: add_totals(store.find(table), additions, keys))
 
 
+def append_into(warehouse: Warehouse, tables: Mapping[str, DataFrame], batch_number: int) -> None:
+    """Append a micro-batch to several tables as one load, unless they say that they have it already."""
+    if all(warehouse.stamp(table) == batch_stamp(batch_number) for table in tables):
+        return
+    load = warehouse.begin()
+    concurrently(warehouse.spark, (partial(load.append, table, rows) for table, rows in tables.items()))
+    load.commit(batch_stamp(batch_number))
+
+
 def current_rows(store: TableStore, table: str, schema: StructType | str) -> DataFrame:
     """A table that a stream maintains; empty if no file has arrived yet."""
     rows = store.find(table)
@@ -101,7 +102,3 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(_STATE_STORE)
-
-
-def _start(writer: DataStreamWriter, store: TableStore, name: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", f"{store.root.uri}/_progress/{name}").trigger(availableNow=True).start()

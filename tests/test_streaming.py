@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from halfmile.sources.store import TableStore
+from halfmile.sources.store import Load, TableStore, Warehouse
 from halfmile.streaming import deliveries, sinks, totals
 from tests.support.awkward import point, write_table
 from tests.support.compare import assert_rows
@@ -88,6 +88,18 @@ def test_revisions_survive_a_failure_between_their_two_tables(spark, awkward, ou
     assert_rows(totals.stream_revised_site_totals(spark, awkward.folder, out), revised_site_totals(awkward))
 
 
+def test_ingested_lines_are_read_by_one_query_and_show_in_all_tables_or_none(spark, awkward, tmp_path, monkeypatch):
+    def fail(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Load, "commit", fail)
+        deliveries.stream_ingest_files(spark, awkward.folder, str(tmp_path))
+    assert not Warehouse(spark, str(tmp_path)).tables()
+    assert_rows(deliveries.stream_ingest_files(spark, awkward.folder, str(tmp_path)), ingested_files(awkward))
+    assert len(list((tmp_path / "_progress").iterdir())) == 1
+
+
 def test_unusable_sites_are_set_aside(spark, awkward, out):
     totals.stream_new_site_totals(spark, awkward.folder, out)
     unusable = [(str(row["site_id"]),) for row in awkward.rows("site_points") if row["site_id"] not in awkward.sites]

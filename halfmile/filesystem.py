@@ -40,6 +40,15 @@ class Location:
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return f"{self.qualified_uri()}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
+    def parquet_rows(self) -> int:
+        """The number of rows in this Parquet file. Only its footer is read."""
+        parquet = self.spark.sparkContext._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(self._settings, self._path)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

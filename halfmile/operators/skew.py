@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfmile.runtime import core_count, input_bytes, leaves_cores_idle
+from halfmile.operators import bloom
+from halfmile.runtime import core_count, input_bytes, leaves_cores_idle, reads_at_most
 
 # The most rows of a lookup table, a few short columns each, that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -20,15 +21,16 @@ _ROWS_WORTH_COUNTING = 20_000
 
 def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
     """Count a table to see whether it may be broadcast. Rows that are not narrow need a lower `max_rows`."""
-    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return allowed and table.count() <= (max_rows or MAX_BROADCAST_ROWS)
+    return _may_broadcast(table) and table.count() <= (max_rows or MAX_BROADCAST_ROWS)
 
 
 def drop_unmatchable(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ahead of a shuffle join, thin out large facts to the keys of a stored table, if that is small."""
-    if leaves_cores_idle(facts) or not fits_broadcast(stored):
+    """Ahead of a shuffle join, thin out large facts by the keys of a stored table, or by a Bloom filter of them."""
+    if leaves_cores_idle(facts):
         return facts
-    return facts.join(F.broadcast(stored.select(*keys)), list(keys), "left_semi")
+    if fits_broadcast(stored):
+        return facts.join(F.broadcast(stored.select(*keys)), list(keys), "left_semi")
+    return _sift(facts, stored, keys)[0]
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,6 +40,31 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return salted_join(facts, table, keys, how)
 
 
+def sparse_lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup` in which few facts find a partner. Of a table too large to broadcast, a Bloom filter is sent.
+
+    Only the facts that pass it are shuffled. A left or anti join reads the facts again for the others.
+    """
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), list(keys), how)
+    likely, unmatched = _sift(facts, table, keys)
+    joined = salted_join(likely, table, keys, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _may_broadcast(df: DataFrame) -> bool:
+    return not df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _sift(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`bloom.split` within the broadcast bound. Where no filter would help, every fact may have a partner."""
+    if _may_broadcast(table) and bloom.hash_alike(facts, table, keys):
+        distinct = table.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+        if distinct <= MAX_BROADCAST_ROWS * bloom.MOST_KEYS_PER_BLOCK:
+            return bloom.split(facts, table, keys, min(MAX_BROADCAST_ROWS, 1 + distinct // bloom.KEYS_PER_BLOCK))
+    return facts, facts.limit(0)
+
+
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, *keys: str) -> DataFrame:
     """Join rows to a table that was just grouped by the same keys.
 
@@ -98,7 +125,8 @@ def _deal_out(
 
 
 def _may_be_skewed(df: DataFrame, rows_per_task: int) -> bool:
-    return input_bytes(df) > max(rows_per_task, _ROWS_WORTH_COUNTING) * _STORED_ROW_BYTES
+    harmless_rows = max(rows_per_task, _ROWS_WORTH_COUNTING)
+    return input_bytes(df) > harmless_rows * _STORED_ROW_BYTES and not reads_at_most(df, harmless_rows)
 
 
 def _one_partition_per_core(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from halfmile.filesystem import Location, ScratchFolder
 
 # Below this much input per core, Spark packs a scan or a shuffle into fewer tasks than cores.
 BYTES_TO_OCCUPY_A_CORE = 8 << 20
+# Opening more files than this, one after another, takes longer than a Spark job.
+_MAX_FOOTERS = 16
 
 _scratch_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
@@ -70,6 +73,19 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
 
 
+def reads_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether `df` comes from a single small Parquet table whose footers show no more than `rows` rows."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    if sources.size() != 1 or sources.head().nodeName() != "LogicalRelation":
+        return False
+    table = sources.head().relation()
+    if table.toString() != "parquet" or table.sizeInBytes() > BYTES_TO_OCCUPY_A_CORE:
+        return False
+    files = table.inputFiles()
+    counts = (Location(df.sparkSession, unquote(uri)).parquet_rows() for uri in files)
+    return len(files) <= _MAX_FOOTERS and sum(counts) <= rows
+
+
 def core_count(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 

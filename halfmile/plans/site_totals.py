@@ -74,6 +74,10 @@ class Measure:
     def layer(self) -> Layer:
         return BLOCKS if isinstance(self.source, Side) else group_layer(self.source.vintage)
 
+    @property
+    def piece_table(self) -> str:
+        return f"{self.layer.name}_clipped_{self.name}"
+
     @property
     def count_table(self) -> str:
         return self.source.table if isinstance(self.source, Side) else self.source.family.table
@@ -152,11 +156,18 @@ class Study:
         """Run all stages, side by side where they are independent, and return each measure's totals."""
         spark, layers = self.data.spark, list(dict.fromkeys(measure.layer for measure in self.measures))
 
-        def estimate() -> list[DataFrame]:
+        def cut_layers() -> dict[Layer, DataFrame]:
             buffers = self._stage("site_buffers", partial(buffer_table, self.data, self.radius_m))
             clips = {f"{layer.name}_clipped": partial(layer.pieces, self.data, buffers) for layer in layers}
-            pieces = dict(zip(layers, concurrently(spark, (partial(self._stage, *clip) for clip in clips.items()))))
-            return concurrently(spark, (partial(self._totals, each, pieces[each.layer]) for each in self.measures))
+            return dict(zip(layers, concurrently(spark, (partial(self._stage, *clip) for clip in clips.items()))))
+
+        def open_counts() -> dict[Measure, DataFrame]:
+            return {each: self._counts(each) for each in self.measures if not self._is_current(each.piece_table)}
+
+        def estimate() -> list[DataFrame]:
+            pieces, counts = concurrently(spark, [cut_layers, open_counts])
+            totals = (partial(self._totals, each, pieces[each.layer], counts.get(each)) for each in self.measures)
+            return concurrently(spark, totals)
 
         validate = partial(self._stage, "unusable_features", partial(self.data.unusable, self._layer_tables))
         return concurrently(spark, [estimate, validate])[0]
@@ -166,9 +177,12 @@ class Study:
             return Location(self.data.spark, self.survey_files[table]).fingerprint()
         return table_fingerprint(self.data.spark, self.data.folder, table)
 
+    def _is_current(self, table: str) -> bool:
+        return self.resume and self.store.stamp(table) == self._stamp
+
     def _stage(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if self.resume:
-            return self.store.ensure(table, self._stamp, build)
+        if self._is_current(table):
+            return self.store.read(table)
         return self.store.replace(table, build(), stamp=self._stamp)
 
     def _counts(self, measure: Measure) -> DataFrame:
@@ -177,14 +191,14 @@ class Study:
         rows = self.data.survey(measure.source, self.survey_files.get(measure.count_table))
         return rows.selectExpr("geoid", f"{measure.source.count} AS {measure.name}")
 
-    def _totals(self, measure: Measure, pieces: DataFrame) -> DataFrame:
+    def _totals(self, measure: Measure, pieces: DataFrame, counts: DataFrame | None) -> DataFrame:
         def share_out() -> DataFrame:
             """A row stands for its `copies` of a count row, each rounded alone. So the pieces sum to the totals."""
             key = [measure.layer.key]
-            matches = attach_counts(pieces, drop_unmatchable(self._counts(measure), pieces, key), key)
+            matches = attach_counts(pieces, drop_unmatchable(counts, pieces, key), key)
             return matches.withColumn(measure.piece_column, apportion(measure.name) * F.col("copies"))
 
-        working = self._stage(f"{measure.layer.name}_clipped_{measure.name}", share_out)
+        working = self._stage(measure.piece_table, share_out)
         totals = self._stage(measure.table, partial(sum_by_site, working, measure.piece_column, measure.total_column))
         self._export(totals, measure.file_name)
         return totals

@@ -4,6 +4,9 @@ Each window of a benchmark item is a set of short shingles. A document contains
 it has all of them, so with the shingles in order of rarity the prefix that must match is the first
 one alone (Chaudhuri, Ganti and Kaushik, 2006). That shingle's offset tells where the window would
 start. Starts that leave it no room are dropped, and the rest are verified on the window's words.
+
+Where the benchmark's shingles or the documents that quote them are too many to broadcast, Bloom
+filters keep the rest of the corpus out of the shuffles.
 """
 
 import string
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfmile.llm.expressions import let, merged_spans, sliding, total_length, words_of
 from halfmile.llm.rows import digest, document_key, pack, unpack
-from halfmile.operators.skew import drop_unmatchable, lookup
+from halfmile.operators.skew import drop_unmatchable, lookup, sparse_lookup
 from halfmile.runtime import materialize, release, spread
 
 # Anything but ASCII punctuation, white space and control characters, once A-Z are lowered.
@@ -53,9 +56,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, with their own columns only."""
     found = _findings(docs, benchmark, window_words).where(_contaminated(F.col("spans"), min_share))
-    marks = found.select("document", F.lit(True).alias("contaminated"))
-    marked = lookup(pack(docs, document=document_key()), marks, ["document"], "left")
-    return unpack(marked.where("contaminated IS NULL"))
+    rows = pack(docs, document=document_key())
+    return unpack(sparse_lookup(rows, found.select("document"), ["document"], "left_anti"))
 
 
 def _words(text: Column) -> Column:
@@ -124,7 +126,7 @@ def _sightings(texts: DataFrame, shingles: DataFrame) -> DataFrame:
 
     hashed = texts.select("document", F.inline(let(_words(F.col("text")), by_width)))
     positions = hashed.select("document", "n_words", F.posexplode("hashes").alias("position", "shingle"))
-    return lookup(positions, shingles.select("shingle").distinct(), ["shingle"])
+    return sparse_lookup(positions, shingles.select("shingle").distinct(), ["shingle"])
 
 
 def _rarest_shingles(shingles: DataFrame, sightings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 
 from halfmile.llm import decontamination
+from halfmile.operators import skew
 from tests.llm.support import assert_native, bag, documents, lower, prose, results, spans_of
 
 COLUMNS = ("doc_id", "text", "n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
@@ -54,9 +55,15 @@ def tables():
     return [*enumerate(texts), (0, texts[0]), (0, "lone"), (None, "lone")], items
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "-1"], ids=["broadcast", "shuffled"])
-def test_hits_equal_brute_force(spark, tables, configure, monkeypatch, threshold):
-    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+@pytest.fixture(params=["broadcast", "filtered", "shuffled"])
+def every_join(request, configure, monkeypatch):
+    if request.param == "filtered":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 4)
+        monkeypatch.setattr(skew, "leaves_cores_idle", lambda *_: False)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1" if request.param == "shuffled" else "10MB"})
+
+
+def test_hits_equal_brute_force(spark, tables, monkeypatch, every_join):
     materialize = decontamination.materialize
     monkeypatch.setattr(decontamination, "materialize", lambda df: assert_native(df) or materialize(df))
     rows, items = tables
@@ -65,7 +72,7 @@ def test_hits_equal_brute_force(spark, tables, configure, monkeypatch, threshold
     assert_native(found)
 
 
-def test_only_contaminated_rows_are_dropped(spark, tables):
+def test_only_contaminated_rows_are_dropped(spark, tables, every_join):
     rows, items = tables
     kept = decontamination.drop_contaminated(documents(spark, rows), documents(spark, items, ITEMS))
     assert kept.columns == documents(spark, []).columns

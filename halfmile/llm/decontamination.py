@@ -20,8 +20,8 @@ from halfmile.llm.rows import digest, document_key, pack, unpack
 from halfmile.operators.skew import drop_unmatchable, lookup, sparse_lookup
 from halfmile.runtime import materialize, release, spread
 
-# Anything but ASCII punctuation, white space and control characters, once A-Z are lowered.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Anything but ASCII punctuation, white space and control characters. Java matches negated ranges far more slowly.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 SHINGLE_WORDS = 4
 
 
@@ -38,7 +38,7 @@ def find_contamination(
     Null and empty texts have no words, and neither hit nor are hit. Repeated items count once; one
     with a null id hits but is not listed. Each document is judged alone, so ids may be null or repeat.
     """
-    rows = pack(spread(docs), document=document_key(), n_words=F.size(_words(F.col("text"))).cast("long"))
+    rows = pack(spread(docs), document=document_key(), n_words=F.size(words_of(F.col("text"), WORD)).cast("long"))
     found = _findings(docs, benchmark, window_words).drop("n_words")
     spans = F.coalesce("spans", F.array())
     return unpack(

@@ -79,6 +79,13 @@ def test_only_contaminated_rows_are_dropped(spark, tables, every_join):
     assert results(kept, "doc_id", "text") == bag(row[:2] for row in brute_force(rows, items) if not row[-1])
 
 
+def test_only_ascii_parts_words_and_only_a_to_z_lose_their_case(spark):
+    rows = [(code, f"one{chr(code)}Two") for code in [*range(0x180), 0x2028, 0x212A, 0x3000, 0x1F600]]
+    items = [(1, "one two"), (2, "onektwo"), (3, "oneétwo")]
+    found = decontamination.find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert results(found, *COLUMNS) == bag(brute_force(rows, items))
+
+
 def test_empty_tables(spark, tables):
     for rows, items in (([], tables[1]), ([(1, "lone")], [])):
         found = decontamination.find_contamination(documents(spark, rows), documents(spark, items, ITEMS))

@@ -42,8 +42,8 @@ class Location:
 
     def parquet_rows(self) -> int:
         """The number of rows in this Parquet file. Only its footer is read."""
-        parquet = self.spark.sparkContext._jvm.org.apache.parquet.hadoop
-        reader = parquet.ParquetFileReader.open(self._settings, self._path)
+        readers = getattr(self.spark.sparkContext._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(self._settings, self._path)
         try:
             return reader.getRecordCount()
         finally:

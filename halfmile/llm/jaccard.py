@@ -5,16 +5,17 @@
 3. Blocks are joined on prefix tokens, and two that share enough of them meet in a task. There each
    pair of sets must pass its own count of prefix matches before its overlap is verified.
 
-A large family of near copies would still meet in very many pairs of blocks. Jaccard distance is a
-metric, though, so the sets close to the family's centre all link with each other. They form its
-core, whose links are counted without comparing them. Every other pair is compared exactly.
+A large family of near copies, or of pages from one template, would still meet in very many pairs of
+blocks. But the sets that hold enough of its centre's shared shingles all link with each other. They
+form its core, whose links are counted without comparing them. And sets with too much text of their
+own to link have none of the template in their short prefixes, so it does not make their blocks meet.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.llm.census import DistinctTexts
@@ -41,9 +42,7 @@ def jaccard_join(
     rows link like any copies. Rows with a null id link too; a component of only those has a null id.
     """
     texts = DistinctTexts(docs)
-    scheme = _scheme(threshold, shingle_words)
-    # Two sets that are each within half the allowed distance of the centre are within all of it.
-    components = _components(texts, scheme, block_tokens, core_similarity=(1 + scheme.threshold) / 2)
+    components = _components(texts, _scheme(threshold, shingle_words), block_tokens, count_links=True)
     empty = F.col("size") == 0
     return unpack(
         texts.attach(components),
@@ -61,9 +60,7 @@ def drop_near_duplicates(
     Wordless texts all stay, but rows that repeat both id and text are kept once.
     """
     texts = DistinctTexts(docs)
-    scheme = _scheme(threshold, shingle_words)
-    # Links need not be counted here, so every set that links with its centre can be in the core.
-    components = _components(texts, scheme, block_tokens, core_similarity=scheme.threshold)
+    components = _components(texts, _scheme(threshold, shingle_words), block_tokens, count_links=False)
     heads = components.where("digest = head.digest").select("digest", "size", "head")
     return unpack(texts.attach(heads).where("size = 0 OR id <=> head.id").dropDuplicates(["digest", "salt", "id"]))
 
@@ -74,34 +71,48 @@ def _scheme(threshold: float, shingle_words: int) -> PrefixScheme:
     return PrefixScheme(Fraction(str(threshold)).limit_denominator(), shingle_words)
 
 
-def _components(texts: DistinctTexts, scheme: PrefixScheme, block_tokens: int, core_similarity: Fraction) -> DataFrame:
-    """The `size`, number of `links`, and `head` (`id`, `digest`) of its component, for every `digest`."""
+def _components(texts: DistinctTexts, scheme: PrefixScheme, block_tokens: int, count_links: bool) -> DataFrame:
+    """Each `digest`'s `size`, the `head` (`id`, `digest`) of its component and, with `count_links`, its `links`."""
     ordered = texts.map_with_frequencies(
         lambda words: scheme.shingles(words)[0], scheme.ordered_sets, SET_SCHEMA, lower=True
     )
     all_sets = materialize(ordered.join(texts.summary().hint("merge"), "digest"))
-    sets = _in_blocks(all_sets.where("prefix > 0"), block_tokens, core_similarity)
-    compared = materialize(_compare_blocks(sets, scheme))
+    sets = _in_blocks(all_sets.where("prefix > 0"), block_tokens, _in_core(scheme.threshold, count_links))
+    compared = _compare_blocks(sets, scheme)
     core_links = sets.where("core").selectExpr("digest", "centre AS leader", "core_copies - copies AS links")
     links = compared.unionByName(core_links)
-    labels = connected_components(links.selectExpr("digest AS a", "leader AS b")).withColumnRenamed("node", "digest")
+    labels = connected_components(links.selectExpr("digest AS a", "leader AS b"))
     own = all_sets.selectExpr("digest", "size", "copies", "struct(first_id IS NULL, first_id AS id, digest) AS own")
-    linked = own.join(labels, "digest").join(links.groupBy("digest").agg(F.sum("links").alias("links")), "digest")
-    linked = with_group_totals(materialize(linked), ["component"], "digest", head=("min", "own"))
-    components = materialize(
-        own.join(linked.select("digest", "head", "links"), "digest", "left").selectExpr(
-            "digest", "size", "coalesce(head, own) AS head", "coalesce(links, 0) + copies - 1 AS links"
-        )
+    partners = links.groupBy("digest").agg(F.sum("links").alias("links"))
+    linked = materialize(own.join(labels.withColumnRenamed("node", "digest"), "digest").join(partners, "digest"))
+    release(sets, compared, labels)
+    headed = with_group_totals(linked, ["component"], "digest", head=("min", "own"))
+    components = own.join(headed.select("digest", "head", "links"), "digest", "left").selectExpr(
+        "digest", "size", "coalesce(head, own) AS head", "coalesce(links, 0) + copies - 1 AS links"
     )
-    release(all_sets, sets, compared)
+    components = materialize(components if count_links else components.drop("links"))
+    release(all_sets, linked)
     return components
 
 
 def _postings(sets: DataFrame, *columns: str) -> DataFrame:
-    return sets.selectExpr("explode(slice(tokens, 1, prefix)) AS token", *columns)
+    return sets.selectExpr("posexplode(slice(tokens, 1, prefix)) AS (place, token)", *columns)
 
 
-def _in_blocks(sets: DataFrame, block_tokens: int, core_similarity: Fraction) -> DataFrame:
+def _in_core(threshold: Fraction, all_must_link: bool) -> Column:
+    """Whether a set links with its centre and, if they all must, with every other set that passes this test.
+
+    Two sets that hold `s` and `t` of the centre's `n` tokens share at least `s + t - n`. So it is enough
+    that each brings its own part of the overlap they need: `s - n / 2 >= size * threshold / (1 + threshold)`.
+    """
+    above, below = threshold.as_integer_ratio()
+    shared, size = F.size(F.array_intersect("centre_tokens", "tokens")).cast("long"), F.col("size")
+    for_centre = 2 * (size + F.col("centre_size")) * above
+    for_all = 2 * size * above + F.size("centre_tokens").cast("long") * (above + below)
+    return 2 * shared * (above + below) >= (F.greatest(for_centre, for_all) if all_must_link else for_centre)
+
+
+def _in_blocks(sets: DataFrame, block_tokens: int, in_core: Column) -> DataFrame:
     """Give each set its family's `centre`, whether it is in the `core`, and its `block`.
 
     The centre is the set with the most crowded prefix among those that share a prefix token with it:
@@ -118,35 +129,40 @@ def _in_blocks(sets: DataFrame, block_tokens: int, core_similarity: Fraction) ->
     large = salted.groupBy("centre", "salt").agg(family_load).where(F.col("family_load") > block_tokens)
     centre_sets = members.selectExpr("digest AS centre", "size AS centre_size", "tokens AS centre_tokens")
     measured = salted.join(large.join(centre_sets.hint("merge"), "centre").hint("merge"), ["centre", "salt"], "left")
-    above, below = core_similarity.as_integer_ratio()
-    shared = F.size(F.array_intersect("centre_tokens", "tokens")).cast("long")
-    close = shared * (above + below) >= (F.col("size") + F.col("centre_size")) * above
-    marked = materialize(measured.select(*members.columns, F.coalesce(close, F.lit(False)).alias("core")))
+    marked = materialize(measured.select(*members.columns, F.coalesce(in_core, F.lit(False)).alias("core")))
+    release(members)
     sized = with_group_totals(
         marked, ["centre", "core"], "digest", total=("sum", "load"), core_copies=("sum", "copies")
     )
     block = F.expr(f"struct(centre, core, pmod(xxhash64(digest), ceil(total / {block_tokens})) AS part)")
     blocked = materialize(sized.withColumn("block", block))
-    release(members, marked)
+    release(marked)
     return blocked
 
 
 def _meeting_blocks(sets: DataFrame) -> DataFrame:
     """The pairs (`block`, `other`) that share as many prefix tokens as some set of theirs asks for.
 
-    Tokens are first joined by party, which is a whole core or any other single block. So pairs of
-    blocks within one core are never made.
+    The short prefixes of one block are joined to the whole prefixes of the other. They are first joined
+    by party, which is a whole core or any other single block, so pairs within one core are never made.
     """
-    postings = _postings(sets, "block", "matches").groupBy("token", "block").agg(F.min("matches").alias("matches"))
+    postings = (
+        _postings(sets, "block", "matches", "short_prefix")
+        .groupBy("token", "block")
+        .agg(F.min("matches").alias("matches"), F.expr("bool_or(place < short_prefix) AS early"))
+    )
     postings = postings.withColumn("party", F.col("block").withField("part", F.expr("IF(block.core, 0, block.part)")))
-    others = postings.toDF("token", "other", "other_matches", "other_party")
+    others = postings.drop("early").toDF("token", "other", "other_matches", "other_party")
     return (
-        postings.join(others.select("token", "other_party").distinct().hint("merge"), "token")
-        .where("party < other_party")
+        postings.where("early")
+        .join(others.select("token", "other_party").distinct().hint("merge"), "token")
+        .where("party != other_party")
         .join(others.hint("merge"), ["token", "other_party"])
         .groupBy("block", "other")
         .agg(F.expr("count(*) >= min(least(matches, other_matches)) AS enough"))
         .where("enough")
+        .select(F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other"))
+        .distinct()
     )
 
 
@@ -164,4 +180,7 @@ def _compare_blocks(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
         .select("sets", "other_sets")
     )
     within = blocks.where("NOT block.core AND size(sets) > 1").select("sets")
-    return across.unionByName(within, allowMissingColumns=True).hint("rebalance").mapInArrow(compare, LINK_SCHEMA)
+    pairs = across.unionByName(within, allowMissingColumns=True).hint("rebalance")
+    compared = materialize(pairs.mapInArrow(compare, LINK_SCHEMA))
+    release(blocks)
+    return compared

@@ -10,7 +10,9 @@ import pyarrow as pa
 from halfmile.llm.arrays import Words, bounds_of, combine, run_bounds
 from halfmile.llm.census import Frequencies
 
-SET_SCHEMA = "digest binary, size bigint, tokens array<bigint>, prefix int, matches int, crowding double"
+SET_SCHEMA = (
+    "digest binary, size bigint, tokens array<bigint>, prefix int, short_prefix int, matches int, crowding double"
+)
 LINK_SCHEMA = "digest binary, leader binary, links bigint"
 # Checking a candidate costs about one posting per this many shingles of the set.
 _SHINGLES_PER_POSTING = 8
@@ -24,6 +26,9 @@ class PrefixScheme:
     With shingles ordered from rare to common, two similar sets share a token among the first
     `size - ceil(threshold * size) + 1` of each. With `matches - 1` tokens more they share `matches`,
     and where the two sets chose differently, the smaller of their two numbers.
+
+    The smaller set of a pair must share a larger part of itself, so its matches all lie in a short
+    prefix (Xiao, Wang, Lin and Yu, 2008).
     """
 
     threshold: Fraction
@@ -46,13 +51,15 @@ class PrefixScheme:
         """A row of `SET_SCHEMA` per text.
 
         Shingles that no other text has come first and can match nothing, so `tokens` leaves them out
-        and `prefix` counts from there. A set whose prefix holds only those gets no tokens at all.
+        and the prefixes count from there. A set whose prefix holds only those gets no tokens at all.
+        `crowding` is the mean number of other sets that have a shingle of its basic prefix.
         """
         hashes, text_of = self.shingles(words)
         counts = frequencies(hashes)
         shared = counts > 1
         sizes, n_shared = (np.bincount(owner, minlength=len(digests)) for owner in (text_of, text_of[shared]))
-        overlap = -(-sizes * self.threshold.numerator // self.threshold.denominator)
+        above, below = self.threshold.as_integer_ratio()
+        overlap, overlap_if_smaller = -(-sizes * above // below), -(-sizes * 2 * above // (above + below))
         n_tokens = np.where(n_shared >= overlap, n_shared, 0)
         kept = np.flatnonzero(shared & (n_tokens > 0)[text_of])
         kept = kept[np.lexsort((hashes[kept], counts[kept], text_of[kept]))]
@@ -62,10 +69,19 @@ class PrefixScheme:
         for text in np.flatnonzero(n_tokens):
             postings, basic = others[bounds[text] : bounds[text + 1]], n_tokens[text] - overlap[text] + 1
             matches[text] = self.cheapest_matches(postings, basic, sizes[text])
-            prefix[text], crowding[text] = basic + matches[text] - 1, postings[:basic].mean()
-        tokens = pa.ListArray.from_arrays(bounds.astype(np.int32), hashes[kept].view(np.int64))
-        columns = [digests, sizes, tokens, prefix, matches, crowding]
-        return pa.record_batch(columns, names=["digest", "size", "tokens", "prefix", "matches", "crowding"])
+            prefix[text], crowding[text] = basic + matches[text] - 1, postings[:basic].sum()
+        to_spare = n_tokens - overlap_if_smaller
+        return pa.record_batch(
+            {
+                "digest": digests,
+                "size": sizes,
+                "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), hashes[kept].view(np.int64)),
+                "prefix": prefix,
+                "short_prefix": np.where(to_spare >= 0, to_spare + matches, 0).astype(np.int32),
+                "matches": matches,
+                "crowding": crowding / (sizes - overlap + 1),
+            }
+        )
 
     def cheapest_matches(self, postings: np.ndarray, basic: int, size: int) -> int:
         """The number of matches to ask for, given in how many other sets each token occurs.
@@ -121,13 +137,14 @@ def _overlaps(
     a_tokens: np.ndarray, a_owner: np.ndarray, a_sets: int, b_tokens: np.ndarray, b_owner: np.ndarray, b_sets: int
 ) -> np.ndarray:
     """How many tokens each set of one side shares with each of the other, as products of 0-1 matrices."""
-    vocabulary, column = np.unique(np.concatenate([a_tokens, b_tokens]), return_inverse=True)
-    row = np.concatenate([a_owner, a_sets + b_owner])
+    tokens = np.concatenate([a_tokens, b_tokens])
+    order = np.argsort(tokens)
+    row, runs = np.concatenate([a_owner, a_sets + b_owner])[order], run_bounds(tokens[order])
     shared = np.zeros((a_sets, b_sets), np.int64)
-    for first in range(0, len(vocabulary), _TOKENS_PER_PRODUCT):
-        present = np.zeros((a_sets + b_sets, min(_TOKENS_PER_PRODUCT, len(vocabulary) - first)), np.float32)
-        here = (column >= first) & (column < first + _TOKENS_PER_PRODUCT)
-        present[row[here], column[here] - first] = 1
+    for first in range(0, len(runs) - 1, _TOKENS_PER_PRODUCT):
+        bounds = runs[first : first + _TOKENS_PER_PRODUCT + 1]
+        present = np.zeros((a_sets + b_sets, len(bounds) - 1), np.float32)
+        present[row[bounds[0] : bounds[-1]], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))] = 1
         shared += (present[:a_sets] @ present[a_sets:].T).astype(np.int64)
     return shared
 

@@ -47,6 +47,7 @@ def rows():
         *(edited(base, seed, 1 + seed % 4) for seed in range(60)),
         *(stream[start : start + 100] for start in range(0, 200, 10)),
         *(prose(4, 60) + prose(seed, 9) for seed in range(10, 20)),
+        *(prose(8, 204) + prose(100 + own, own) for own in range(1, 55)),
         long,
         edited(long, 5, 200),
         *(prose(6, length) for length in (14, 12)),
@@ -74,14 +75,29 @@ def test_one_row_of_each_component_stays(spark, rows):
     assert results(kept, "doc_id", "text") == bag(expected)
 
 
-def test_a_tight_family_of_near_copies_is_linked_without_comparing_its_members(spark, monkeypatch):
-    meetings, meeting_blocks = [], jaccard._meeting_blocks
+@pytest.fixture
+def meetings(monkeypatch):
+    """For each join, how many pairs of blocks met and how many blocks there were."""
+    counts, meeting_blocks = [], jaccard._meeting_blocks
 
     def counted(sets):
-        meetings.append((meeting_blocks(sets).count(), sets.select("block").distinct().count()))
+        counts.append((meeting_blocks(sets).count(), sets.select("block").distinct().count()))
         return meeting_blocks(sets)
 
     monkeypatch.setattr(jaccard, "_meeting_blocks", counted)
+    return counts
+
+
+def test_pages_from_one_template_are_not_compared_whether_they_link_or_not(spark, meetings):
+    linking = [prose(1, 204) + [f"a{page}-{i}" for i in range(20 + page % 6)] for page in range(300)]
+    apart = [prose(2, 204) + [f"b{page}-{i}" for i in range(26 + page % 20)] for page in range(300)]
+    docs = documents(spark, list(enumerate(map(" ".join, linking + apart))))
+    joined = jaccard.jaccard_join(docs, block_tokens=5_000)
+    assert results(joined, "component_id", "n_links") == bag([(0, 299)] * 300 + [(i, 0) for i in range(300, 600)])
+    assert meetings[0][0] == 0 and meetings[0][1] > 30
+
+
+def test_a_tight_family_of_near_copies_is_linked_without_comparing_its_members(spark, meetings):
     texts = [" ".join(edited(prose(1, 300), seed, min(seed, 1))) for seed in range(600)]
     joined = jaccard.jaccard_join(documents(spark, list(enumerate(texts))), block_tokens=5_000)
     assert results(joined, "component_id", "n_links") == [(0, 599)] * 600
@@ -106,6 +122,10 @@ def test_prefixes_of_different_lengths_lose_no_link(seed):
     found = scheme.compare(block.to_struct_array(), None).to_pylist()
     expected = partners([shingles(text, scheme.shingle_words) for text in texts], scheme.threshold)
     assert {row["digest"][0]: row["links"] for row in found} == {i: len(to) for i, to in enumerate(expected) if to}
+    ordered = sets.to_pylist()
+    for small, large in ((ordered[i], ordered[j]) for i, to in enumerate(expected) for j in to):
+        common = {*small["tokens"][: small["short_prefix"]]} & {*large["tokens"][: large["prefix"]]}
+        assert small["size"] > large["size"] or len(common) >= min(small["matches"], large["matches"]) > 0
 
 
 def test_a_prefix_grows_only_while_further_tokens_are_cheap():

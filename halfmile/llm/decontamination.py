@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfmile.llm.expressions import let, merged_spans, sliding, total_length, words_of
+from halfmile.llm.expressions import let, sliding, total_length, union_of_spans, words_of
 from halfmile.llm.rows import digest, document_key, pack, unpack
 from halfmile.operators.skew import drop_unmatchable, lookup, sparse_lookup
 from halfmile.runtime import materialize, release, spread
@@ -87,11 +87,11 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataF
     )
     hits = drop_unmatchable(texts, candidates, ["document"]).join(candidates.hint("merge"), "document")
     hits = hits.select("document", "n_words", F.inline(let(_words(F.col("text")), _verified)))
-    covered = F.expr("array_distinct(flatten(collect_set(sequence(start, start + length - 1))))")
+    covered = union_of_spans(F.collect_set(F.struct("start", "length")))
     findings = materialize(
         lookup(hits, windows.withColumn("passage", digest(F.col("passage"))), ["passage"])
         .groupBy("document", "n_words")
-        .agg(merged_spans(covered, 1).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(covered.alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     release(windows, sightings, prefixes, candidates)
     return findings

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,24 @@ def merged_spans(starts: Column, width: int) -> Column:
     return let(F.sort_array(starts), merge)
 
 
+def union_of_spans(spans: Column) -> Column:
+    """Merge spans (`start`, `length`) of any lengths into ordered, disjoint ones.
+
+    With starts and ends each sorted on their own, a gap lies wherever an end comes before the next start.
+    """
+
+    def merge(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, i: F.ifnull(F.get(ends, i - 1) < start, F.lit(True)))
+        closing = F.filter(ends, lambda end, i: F.ifnull(end < F.get(starts, i + 1), F.lit(True)))
+        return F.zip_with(opening, closing, lambda at, end: F.struct(at.alias("start"), (end - at).alias("length")))
+
+    def sort_and_merge(bound: Column) -> Column:
+        ends = F.sort_array(F.transform(bound, lambda span: span["start"] + span["length"]))
+        return let(F.sort_array(bound["start"]), lambda starts: let(ends, partial(merge, starts)))
+
+    return let(spans, sort_and_merge)
+
+
 def total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["length"])
 

@@ -86,6 +86,13 @@ def test_only_ascii_parts_words_and_only_a_to_z_lose_their_case(spark):
     assert results(found, *COLUMNS) == bag(brute_force(rows, items))
 
 
+def test_nested_touching_and_overlapping_hits_of_all_lengths_merge(spark):
+    items = [(length, " ".join(prose(length, length, vocabulary=2))) for length in range(3, 16)]
+    rows = [(seed, " ".join(prose(seed, 400, vocabulary=2))) for seed in range(30)]
+    found = decontamination.find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert results(found, *COLUMNS) == bag(brute_force(rows, items))
+
+
 def test_empty_tables(spark, tables):
     for rows, items in (([], tables[1]), ([(1, "lone")], [])):
         found = decontamination.find_contamination(documents(spark, rows), documents(spark, items, ITEMS))

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfmile.llm.expressions import let
+from halfmile.llm.rows import shuffle_partitions
+from halfmile.operators.skew import sparse_lookup
+from halfmile.runtime import materialize, materialize_and_measure, release
 
 TURN_START, TURN_END, ROLE_LINE_FEED = "<|im_start|>", "<|im_end|>\n", "<|lf|>"
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -52,16 +55,16 @@ class PartVisitor:
         return self.piece(text=escape(part["text"]))
 
     def visit_image(self, part: Column) -> Column:
-        across, down = (_whole(part[side] / self.patch_pixels) for side in ("width", "height"))
+        across, down = (_rounded_up(part[side] / self.patch_pixels) for side in ("width", "height"))
         return self.piece(attachment="image", uri=part["uri"], tokens=across * down)
 
     def visit_audio(self, part: Column) -> Column:
-        tokens = _whole(part["seconds"] * self.audio_tokens_per_second)
+        tokens = _rounded_up(part["seconds"] * self.audio_tokens_per_second)
         return self.piece(attachment="audio", uri=part["uri"], tokens=tokens)
 
     def visit_document(self, part: Column) -> Column:
         """The placeholder of its pages, followed by any text that was extracted from them."""
-        tokens = _whole(part["pages"]) * self.tokens_per_page
+        tokens = _rounded_up(part["pages"]) * self.tokens_per_page
         return self.piece(text=escape(part["text"]), attachment="document", uri=part["uri"], tokens=tokens)
 
     @staticmethod
@@ -85,6 +88,7 @@ def format_conversations(
     Gives a row per `conv_id` and `segment` of `segment_turns` turn numbers, so that an endless
     conversation is spread over tasks. Its segments, joined in order, are the whole of it. A row has:
 
+    - `whole`, if it is its conversation's only segment;
     - `n_turns` and the formatted `text`;
     - `loss_spans`, the texts of `trained_role` without markers or placeholders: `start` (from 0) and
       `length` in code points, `byte_start` and `byte_length` in UTF-8;
@@ -93,24 +97,19 @@ def format_conversations(
 
     Null roles, texts and lists of parts are empty. Null ids make one conversation, and null turn
     numbers a null segment, which comes last. Rows that tie on `turn` are all kept, in the order of
-    their roles and parts. Other columns are ignored, and an empty table gives no rows.
+    their roles and parts. A conversation in which that would overfill a segment is cut by rows instead;
+    where those cuts fall may differ between runs. Other columns are ignored, and an empty table gives no rows.
     """
     if segment_turns < 1:
         raise ValueError("A segment has at least one turn")
-    segment = Window.partitionBy("conv_id", "segment")
-    numbered = turns.select(
-        "conv_id",
-        F.expr(f"turn div {segment_turns} AS segment"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("parts", F.array()).alias("parts"),
-    ).withColumn("turn_no", F.row_number().over(segment.orderBy("turn", "role", "parts")))
+    segment = Window.partitionBy("conv_id", "segment").orderBy(*_turn_order())
+    numbered = _in_segments(turns, segment_turns).withColumn("turn_no", F.row_number().over(segment))
     heading = F.concat(F.lit(TURN_START), F.regexp_replace(escape(F.col("role")), "\n", ROLE_LINE_FEED), F.lit("\n"))
     pieces = F.concat(
         F.array(visitor.piece(heading)), F.transform("parts", visitor.visit), F.array(visitor.piece(TURN_END))
     )
     flat = numbered.select(
-        *("conv_id", "segment", "turn_no"),
+        *("conv_id", "segment", "whole", "turn_no"),
         F.when(F.col("role") == trained_role, F.size("parts")).otherwise(0).alias("trained_parts"),
         F.posexplode(pieces).alias("part_no", "piece"),
     )
@@ -141,10 +140,46 @@ def trained_text(text: Column, loss_spans: Column) -> Column:
     return let(text.cast("binary"), cut)
 
 
-def _whole(amount: Column) -> Column:
+def _rounded_up(amount: Column) -> Column:
     return F.when(amount.between(0, 2**31), F.ceil(amount))
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("parts")]
+
+
+def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Give each turn a `segment` of at most `segment_turns` rows. Only ids and turn numbers are counted for it."""
+    rows = turns.select(
+        "conv_id",
+        F.struct("conv_id").alias("conversation"),
+        F.expr(f"turn div {segment_turns} AS segment"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("parts", F.array()).alias("parts"),
+    )
+    segments = rows.groupBy("conversation", "segment").count().groupBy("conversation")
+    sizes = segments.agg(F.count("*").alias("segments"), (F.max("count") > segment_turns).alias("overfull"))
+    split, found = materialize_and_measure(
+        sizes.where("segments > 1 OR overfull").drop("segments"), overfull=F.count_if("overfull")
+    )
+    rows = sparse_lookup(rows, split, ["conversation"], "left").withColumn("whole", F.isnull("overfull"))
+    if not found["overfull"]:
+        return rows
+    return rows.where("overfull IS NOT TRUE").unionByName(_cut_by_rows(rows.where("overfull"), segment_turns))
+
+
+def _cut_by_rows(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Sort turns over many tasks, even if they are all equal, and begin a `segment` every so many rows of a task."""
+    told_apart = materialize(turns.withColumn("copy", F.monotonically_increasing_id()))
+    order = ["conv_id", *_turn_order(), "copy"]
+    ordered = told_apart.repartitionByRange(shuffle_partitions(turns), *order).sortWithinPartitions(*order)
+    segment = F.expr(f"monotonically_increasing_id() div {segment_turns}")
+    cut = materialize(ordered.withColumn("segment", segment).drop("copy"))
+    release(told_apart)
+    return cut
+
+
 def _assemble(pieces: DataFrame) -> DataFrame:
     """Number the placeholders, place every piece, and join them. All of it stays in the turns' partitions."""
     order = Window.partitionBy("conv_id", "segment").orderBy("turn_no", "part_no")
@@ -163,7 +198,7 @@ def _assemble(pieces: DataFrame) -> DataFrame:
         char_end - length(text) AS start, length(text) AS length,
         byte_end - octet_length(text) AS byte_start, octet_length(text) AS byte_length)"""
     attachment = "struct(placeholder, char_end - length(written) AS start, kind, uri, tokens)"
-    return placed.groupBy("conv_id", "segment").agg(
+    return placed.groupBy("conv_id", "segment", "whole").agg(
         F.max("turn_no").cast("long").alias("n_turns"),
         F.array_join(in_order("written"), "").alias("text"),
         in_order(span, "part_no BETWEEN 1 AND trained_parts AND text != ''").alias("loss_spans"),

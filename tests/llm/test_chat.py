@@ -71,6 +71,28 @@ def test_hostile_texts_and_odd_rows_read_back_exactly(spark):
     assert found_turns == turns and found_trained == trained
 
 
+def test_conversations_whose_turn_numbers_tie_or_lack_are_cut_into_bounded_segments(spark, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    materialize = chat.materialize
+    monkeypatch.setattr(chat, "materialize", lambda df: assert_native(df) or materialize(df))
+    said = {
+        None: sorted((i % 3, ("user", "assistant")[i % 2], f"reused id {i:03d}") for i in range(300)),
+        1: [(5, "user", "first")] + [(None, "assistant", "again")] * 900,
+        2: [(turn, "user", "just fits") for turn in range(50)],
+        3: [(49, "user", "before a cut"), (50, "assistant", "after it")],
+    }
+    rows = [(conv_id, turn, role, [text(words)]) for conv_id, turns in said.items() for turn, role, words in turns]
+    formatted = chat.format_conversations(documents(spark, rows[::-1], SCHEMA), segment_turns=50)
+    read_back = formatted.select("segment", "conv_id", "whole", F.spark_partition_id(), chat.parse_turns(F.col("text")))
+    found, tasks = defaultdict(list), defaultdict(set)
+    for _, conv_id, whole, task, turns in sorted(read_back.collect(), key=lambda row: row.segment):
+        assert len(turns) <= 50 and whole == (conv_id == 2)
+        found[conv_id] += map(tuple, turns)
+        tasks[conv_id].add(task)
+    assert found == {conv_id: [turn[1:] for turn in turns] for conv_id, turns in said.items()}
+    assert len(tasks[1]) > 1
+
+
 def test_a_visitor_can_add_a_type(spark):
     class WithVideo(chat.PartVisitor):
         def visit_video(self, part):

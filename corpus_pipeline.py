@@ -3,14 +3,25 @@
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and `sf_dir`
 holds the tables `documents`, `labels` and `benchmark`. All stages but the last return the columns
 they were given, whatever those are called, and an empty table passes through every one of them.
+
+As a program: `python corpus_pipeline.py DATA_DIR OUT_DIR [--master URL]`.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfmile.llm import classifier, decontamination, jaccard, mixing, sharding
 from halfmile.llm.queries import SHARDS, read, trusted_ids
 from halfmile.llm.rows import pack, unpack
+from halfmile.operators.merging import union_all
 from halfmile.runtime import materialize, release
+from halfmile.session import build_session
+from halfmile.sources.store import TableStore
+from halfmile.sources.tables import table_fingerprint
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +63,51 @@ STAGES = [
     ("source_mixing", mix_to_target_weights),
     ("sharding", deal_into_shards),
 ]
+# The input tables that each stage is the first to depend on.
+_NEW_INPUTS = {"quality_classifier": ("documents", "labels"), "decontamination": ("benchmark",)}
+
 
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read again.
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder as Parquet and read again."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(before)
+    Without `out_dir` the results are scratch tables. With it they are kept there under the stages' names,
+    and another run begins at the first stage that did not finish or whose input files have changed.
+    """
+    docs, made_from = read(spark, sf_dir, "documents"), []
+    for name, stage in STAGES:
+        before, build = docs, partial(stage, spark, docs, sf_dir)
+        if out_dir:
+            made_from += [name, *(table_fingerprint(spark, sf_dir, table) for table in _NEW_INPUTS.get(name, ()))]
+            docs = TableStore(spark, out_dir).ensure(name, repr(made_from), build)
+        else:
+            docs = materialize(build())
+            release(before)
     return docs
+
+
+def yields(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """The `rows` and text `bytes` of each `source` in the input, `step` 0, and after each stage of a kept run."""
+    store = TableStore(spark, out_dir)
+    tables = {"documents": read(spark, sf_dir, "documents")} | {name: store.read(name) for name, _ in STAGES}
+    sized = [
+        docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source", F.octet_length("text").alias("n"))
+        for step, (name, docs) in enumerate(tables.items())
+    ]
+    by_source = union_all(sized).groupBy("step", "stage", "source")
+    return by_source.agg(F.count("*").alias("rows"), F.expr("coalesce(sum(n), 0) AS bytes"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards, resuming after a stop.")
+    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of documents, labels and benchmark")
+    parser.add_argument("out_dir", metavar="OUT_DIR", help="the folder in which each stage's result is kept")
+    parser.add_argument("--master", help="the Spark master, if not run through spark-submit")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    run(spark, options.data_dir, options.out_dir)
+    by_stage = yields(spark, options.data_dir, options.out_dir).groupBy("step", "stage")
+    by_stage.agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")).orderBy("step").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -114,21 +114,30 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     segments = formatted.select(
         "conv_id",
         "segment",
+        "whole",
         F.size(parsed).alias("n_turns"),
         F.length("text").alias("chars"),
         F.array_join(lines, "").alias("turns"),
         chat.trained_text(F.col("text"), F.col("loss_spans")).alias("trained"),
     )
-    whole = segments.groupBy("conv_id").agg(
+    # A digest cannot be taken in parts, so only conversations of several segments send their texts on.
+    digested = {name: F.expr(f"IF(whole, sha2({name}, 256), {name})") for name in ("turns", "trained")}
+    segments = segments.withColumns({"loss_chars": F.length("trained"), **digested})
+    conversations = segments.groupBy("conv_id", "whole").agg(
         F.sum("n_turns").alias("n_turns"),
+        F.sum("loss_chars").alias("loss_chars"),
         F.sum("chars").alias("formatted_chars"),
         F.expr("sort_array(collect_list(struct(segment IS NULL, segment, turns, trained))) AS read_back"),
     )
-    return whole.selectExpr(
+
+    def sha256(name: str) -> Column:
+        return F.expr(f"IF(whole, read_back[0].{name}, sha2(array_join(read_back.{name}, ''), 256))")
+
+    return conversations.select(
         "conv_id",
         "n_turns",
-        "sha2(array_join(read_back.turns, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(read_back.trained, ''))) AS loss_chars",
-        "sha2(array_join(read_back.trained, ''), 256) AS loss_sha256",
+        sha256("turns").alias("turns_sha256"),
+        "loss_chars",
+        sha256("trained").alias("loss_sha256"),
         "formatted_chars",
     )

@@ -49,7 +49,7 @@ def _read(spark: SparkSession, base: str, schema: dict, parts: Sequence[str] = (
     declared = StructType.fromJson(schema)
     rows = spark.read.schema(declared).option("basePath", base).parquet(*(f"{base}/{part}" for part in parts))
     # Partition columns are read back last, so the written order is restored.
-    return rows.selectExpr(*(f"`{name}`" for name in declared.names))
+    return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in declared.names))
 
 
 class TableStore:

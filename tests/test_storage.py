@@ -31,6 +31,11 @@ def test_empty_and_partitioned_tables_keep_their_schema(spark, out):
     assert store.replace("empty", rows.limit(0), partition_by=["year"]).dtypes == rows.dtypes
 
 
+def test_any_column_name_is_read_back(spark, out):
+    rows = spark.range(1).toDF("a.b `c`")
+    assert TableStore(spark, out).replace("odd_names", rows).columns == rows.columns
+
+
 def test_a_load_shows_in_all_its_tables_or_in_none(spark, out):
     warehouse = Warehouse(spark, out)
     abandoned, finished = warehouse.begin(), warehouse.begin()

@@ -11,7 +11,7 @@ from halfmile.operators.merging import union_all
 from halfmile.runtime import concurrently
 from halfmile.sources.layouts import CODE_DIGITS
 from halfmile.sources.store import TableStore
-from halfmile.sources.tables import Origin, numeric_codes, table_path
+from halfmile.sources.tables import numeric_codes, replace_table, table_path
 
 # The tables to move, each with SQL for the jobs in one of its rows.
 TABLES = {"od_flows": "s000", "rac_counts": "c000", "wac_counts": "c000", "crosswalk": "0"}
@@ -34,7 +34,7 @@ def _migrate(data_dir: str, store: TableStore, name: str) -> DataFrame:
     reason = F.coalesce(*problems, F.lit(None).cast("string"))
     store.replace(f"{name}_bad_codes", source.where(reason.isNotNull()).withColumn("reason", reason))
     as_text = source.where(reason.isNull()).withColumns({code: geocode_to_text(code, codes[code]) for code in codes})
-    written = store.replace(name, as_text, stamp=Origin.of_next(store, data_dir, name)._replace(last_load=0).stamp)
+    written = replace_table(store, name, as_text)
     in_table = [code for code in CODE_DIGITS if code in written.columns]
     return (
         written.selectExpr(f"{TABLES[name]} AS jobs", *in_table)

@@ -1,7 +1,8 @@
 """Keep the stored count tables current as new releases arrive.
 
 Each job writes its result as a new version of a table, so a stop leaves the earlier one readable
-and a rerun writes the same rows again.
+and a rerun writes the same rows again. A job that merges or compares deliveries never takes them for
+stored rows, so it does not matter whether they were loaded into the data folder first.
 """
 
 from functools import partial
@@ -14,18 +15,22 @@ from halfmile.functions.geocodes import county_of
 from halfmile.operators.merging import greatest_per_key, split_on_null_key, union_all, update_where
 from halfmile.operators.skew import lookup
 from halfmile.plans.inputs import ALL_JOB_TYPES, ALL_WORKERS, STUDY_YEAR
-from halfmile.plans.loads import load_crosswalk, load_od, load_rac, load_wac
-from halfmile.runtime import concurrently, materialize, spread
+from halfmile.runtime import concurrently, materialize, scratch_folder, spread
 from halfmile.sources.layouts import FLOW_COUNTS, OD, SLICE_TAGS, WORKPLACE_COUNTS
+from halfmile.sources.loading import load_batches
 from halfmile.sources.store import TableStore, Warehouse
-from halfmile.sources.tables import Origin, read_table
+from halfmile.sources.tables import LOADED_FROM, Origin, read_table, replace_table, table_fingerprint
 
 _FLOW_KEY = ["h_geocode", "w_geocode", "year", "job_type"]
 _COUNTY_SLICE = ["county", *SLICE_TAGS]
 
 
-def _stored_and_delivered(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return union_all([stored.selectExpr("*", "false AS delivered"), delivered.selectExpr("*", "true AS delivered")])
+def _stored_and_delivered(spark: SparkSession, data_dir: str, name: str, load_into: str) -> tuple[DataFrame, DataFrame]:
+    """Load a table's deliveries into a folder. Returns the table without them, and all that is loaded there."""
+    family, warehouse = LOADED_FROM[name], Warehouse(spark, load_into)
+    load_batches(read_table(spark, data_dir, "delivery_lines"), warehouse, [family])
+    delivered = warehouse.read(family.table)
+    return read_table(spark, data_dir, name, before=delivered), delivered
 
 
 def tag_untagged_rows(
@@ -41,7 +46,7 @@ def tag_untagged_rows(
     counts = read_table(spark, data_dir, "rac_counts")
     tagged = update_where(counts, F.col("year").isNull(), {"year": year, "jt": jt, "seg": seg})
     store = TableStore(spark, out_dir)
-    table = store.replace("rac_counts", tagged, stamp=Origin.of_next(store, data_dir, "rac_counts").stamp)
+    table = replace_table(store, "rac_counts", tagged, with_loads=store.is_in(data_dir))
     return table.select("h_geocode", "c000", "createdate", *SLICE_TAGS)
 
 
@@ -53,9 +58,10 @@ def upsert_od(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     only the loads that are new, and rewrites only the years that they touch.
     """
     store, name = TableStore(spark, out_dir), "od_flows"
-    load_od(spark, data_dir, store.root.uri)
-    before, now = Origin.of_current(store, name), Origin.of_next(store, data_dir, name, merges_loads=True)
-    resumes = before is not None and before.source == now.source and "action" in store.read(name).columns
+    stored, _ = _stored_and_delivered(spark, data_dir, name, store.root.uri)
+    made_from = "" if store.is_in(data_dir) else table_fingerprint(spark, data_dir, name)
+    before, now = Origin.of_current(store, name), Origin.of_next(store, name, with_loads=True, made_from=made_from)
+    resumes = before is not None and before.made_from == made_from and "action" in store.read(name).columns
     merged_loads = before.last_load if resumes else 0
     delivered = Warehouse(spark, store.root.uri).find(OD.table, after=merged_loads)
     if delivered is not None:
@@ -63,7 +69,6 @@ def upsert_od(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
             years = [row.year for row in delivered.select("year").distinct().collect()]
             stored = store.read(name).where(F.col("year").isin(years))
         else:
-            stored = read_table(spark, data_dir, name, with_loads=not store.is_in(data_dir))
             stored = stored.withColumn("action", F.lit("kept"))
         merged, null_keys = _newest_flows(stored, delivered)
         # The main table goes last, as its stamp says that these loads are done with.
@@ -86,24 +91,22 @@ def _newest_flows(stored: DataFrame, delivered: DataFrame) -> tuple[DataFrame, D
 def replace_rac_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reload residence counts by county, year, job type and segment: the latest batch replaces a slice whole."""
     store = TableStore(spark, out_dir)
-    stored = read_table(spark, data_dir, "rac_counts")
+    stored, delivered = _stored_and_delivered(spark, data_dir, "rac_counts", store.root.uri)
     columns = [*stored.columns, "batch_id"]
     stored = stored.withColumn("county", county_of("h_geocode"))
-    delivered = load_rac(spark, data_dir, store.root.uri).where("h_geocode IS NOT NULL")
-    delivered = delivered.withColumn("county", county_of("h_geocode"))
+    delivered = delivered.where("h_geocode IS NOT NULL").withColumn("county", county_of("h_geocode"))
     latest = materialize(delivered.groupBy(*_COUNTY_SLICE).agg(F.max("batch_id").alias("batch_id")))
     untouched = lookup(stored, latest.drop("batch_id"), _COUNTY_SLICE, "left_anti")
     replacements = lookup(delivered, latest, latest.columns, "left_semi")
-    stamp = Origin.of_next(store, data_dir, "rac_counts", merges_loads=True).stamp
-    table = store.replace("rac_counts", union_all([untouched, replacements]).selectExpr(*columns), stamp=stamp)
+    table = replace_table(store, "rac_counts", union_all([untouched, replacements]).select(columns), with_loads=True)
     return table.select("h_geocode", "c000", "createdate", *SLICE_TAGS, "batch_id")
 
 
 def crosswalk_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge crosswalk releases into a history of each block's place and postal area, one row per version."""
     store = TableStore(spark, out_dir)
-    delivered = load_crosswalk(spark, data_dir, store.root.uri)
-    seen = _stored_and_delivered(read_table(spark, data_dir, "crosswalk"), delivered)
+    stored, delivered = _stored_and_delivered(spark, data_dir, "crosswalk", store.root.uri)
+    seen = union_all([stored.selectExpr("*", "false AS delivered"), delivered.selectExpr("*", "true AS delivered")])
     seen = seen.where("tabblk2010 IS NOT NULL").withColumn("valid_from", F.expr("nvl(createdate, 0)"))
     # One observation per release day leaves each block's window only as long as the list of releases.
     observations = greatest_per_key(seen, ["tabblk2010", "valid_from"], ["delivered", "stplc", "zcta"])
@@ -123,7 +126,7 @@ def latest_wac_release(spark: SparkSession, data_dir: str, out_dir: str | None =
     latest = greatest_per_key(keyed, key, ["createdate", *WORKPLACE_COUNTS], rows_dropped="count(*) - 1")
     latest = latest.selectExpr(*counts.columns, "rows_dropped")
     store = TableStore(spark, out_dir)
-    keep = partial(store.replace, "wac_counts", latest, ["year"], Origin.of_next(store, data_dir, "wac_counts").stamp)
+    keep = partial(replace_table, store, "wac_counts", latest, ["year"], with_loads=store.is_in(data_dir))
     table, _ = concurrently(spark, [keep, partial(store.replace, "wac_counts_null_keys", null_keys)])
     return table.select(*key, "c000", "createdate", "rows_dropped")
 
@@ -132,22 +135,27 @@ def wac_release_diff(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Before a reload, show which blocks each workplace batch would add, remove or change.
 
     A batch is compared only in the slices (county, year, job type, segment) that are also stored.
+    Nothing is published: only the list of differences is stored.
     """
 
     def block_jobs(counts: DataFrame, alias: str, *keys: str) -> DataFrame:
         keyed, _ = split_on_null_key(counts.withColumn("county", county_of("w_geocode")), _COUNTY_SLICE)
         return keyed.groupBy(*keys, *_COUNTY_SLICE, "w_geocode").agg(total("c000").alias(alias))
 
-    stored = block_jobs(read_table(spark, data_dir, "wac_counts"), "stored_jobs")
-    delivered = block_jobs(load_wac(spark, data_dir, out_dir), "delivered_jobs", "batch_id")
+    trial = scratch_folder(spark)
+    stored, delivered = _stored_and_delivered(spark, data_dir, "wac_counts", trial.uri)
+    stored, delivered = block_jobs(stored, "stored_jobs"), block_jobs(delivered, "delivered_jobs", "batch_id")
     stored_slices = stored.select(_COUNTY_SLICE).distinct()
     compared = materialize(delivered.select("batch_id", *_COUNTY_SLICE).distinct().join(stored_slices, _COUNTY_SLICE))
     key = ["batch_id", "w_geocode", *SLICE_TAGS]
     before = lookup(stored, compared, _COUNTY_SLICE).drop("county")
     after = lookup(delivered, compared, compared.columns, "left_semi").drop("county")
     change = "CASE WHEN stored_jobs IS NULL THEN 'added' WHEN delivered_jobs IS NULL THEN 'removed' ELSE 'changed' END"
-    return (
+    differences = (
         before.join(after, key, "full")
         .where("NOT stored_jobs <=> delivered_jobs")
         .selectExpr(*key, f"{change} AS change", "stored_jobs", "delivered_jobs")
     )
+    report = TableStore(spark, out_dir).replace("wac_release_diff", differences)
+    trial.discard()
+    return report

@@ -11,14 +11,18 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfmile.filesystem import Location
+from halfmile.operators.merging import union_all
 from halfmile.runtime import shared_folder
 
 _log = logging.getLogger(__name__)
 
 _MARKER = "_finished.json"
+_NO_TABLE = {"fields": {}, "loads": []}
+_LOAD_FIELD = {"name": "load", "type": "integer", "nullable": True, "metadata": {}}
 
 
 def output_folder(spark: SparkSession, folder: str | None) -> Location:
@@ -52,6 +56,17 @@ def _read(spark: SparkSession, base: str, schema: dict, parts: Sequence[str] = (
     return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in declared.names))
 
 
+def folder_name(text: str) -> Column:
+    """A text column as a partition value. Spark would take empty text for null, and some file systems ignore case."""
+    return F.expr(rf"IF({text} RLIKE r'^[A-Z0-9]+\z', {text}, concat('x-', hex({text})))")
+
+
+def from_folder_names(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Undo `folder_name` in the text columns among these. A filter on them still opens only the folders it needs."""
+    texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
+    return rows.withColumns({t: F.expr(f"IF({t} LIKE 'x-%', string(unhex(substring({t}, 3))), {t})") for t in texts})
+
+
 class TableStore:
     """Tables that are replaced whole. A version may carry a `stamp` saying what it was made from."""
 
@@ -114,7 +129,8 @@ class TableStore:
 class Warehouse:
     """Tables that only grow. A load adds to several of them, and shows in all or in none.
 
-    Each marker lists the loads of every table so far, so a read opens one however many there are.
+    Each marker lists the loads of every table so far, so a read opens one however many there are. A
+    table's earlier loads may have been compacted into one folder, whose rows keep their load's number.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -133,7 +149,7 @@ class Warehouse:
         return next((int(number) for number, _ in _finished(self._loads)), 0)
 
     def contents(self) -> dict[str, dict]:
-        """Each table's `fields` by name, the numbers of its `loads`, and the `stamp` of the last of them."""
+        """Each table's `fields` by name, any `compacted` folder, the `loads` since, and the last load's `stamp`."""
         return next((marker["tables"] for _, marker in _finished(self._loads)), {})
 
     def tables(self) -> set[str]:
@@ -143,13 +159,35 @@ class Warehouse:
         """The stamp of the last load that wrote to this table; None without one."""
         return self.contents().get(name, {}).get("stamp")
 
-    def find(self, name: str, after: int = 0) -> DataFrame | None:
-        """The rows of the finished loads with a number above `after`, if any of them wrote to this table."""
-        table = self.contents().get(name, {"loads": []})
-        parts = [f"load={number}" for number in table["loads"] if int(number) > after]
+    def find(self, name: str, after: int = 0, numbered: bool = False) -> DataFrame | None:
+        """The rows of the finished loads with a number above `after`, if any of them wrote to this table.
+
+        With `numbered`, each row has the number of its `load`.
+        """
+        table, base, parts = self.contents().get(name, _NO_TABLE), f"{self.root.uri}/{name}", []
+        schema, compacted = {"fields": [*table["fields"].values(), _LOAD_FIELD]}, table.get("compacted")
+        if compacted and compacted["last_load"] > after:
+            rows = _read(self.spark, f"{base}/{compacted['folder']}", schema)
+            parts.append(from_folder_names(rows, compacted["partition_by"]).where(F.col("load") > after))
+        if loads := [f"load={number}" for number in table["loads"] if int(number) > after]:
+            parts.append(_read(self.spark, base, schema, loads))
         if not parts:
             return None
-        return _read(self.spark, f"{self.root.uri}/{name}", {"fields": table["fields"].values()}, parts)
+        return union_all(parts) if numbered else union_all(parts).drop("load")
+
+    def stream(self, name: str, schema: StructType, **options) -> DataFrame:
+        """These columns of the loads that have finished by now, as a stream. Compacted rows come a second time."""
+        table, base = self.contents().get(name, _NO_TABLE), f"{self.root.uri}/{name}"
+
+        def source(folders: list[str]) -> DataFrame:
+            # A restarted stream must have as many sources as before, so there is one even without folders.
+            reader = self.spark.readStream.schema(schema).options(**options, **({"basePath": base} if folders else {}))
+            return reader.parquet(f"{base}/{{{','.join(folders or ['none'])}}}").select(schema.names)
+
+        loads, compacted = source([f"load={number}" for number in table["loads"]]), table.get("compacted")
+        if not compacted:
+            return loads.unionByName(source([]))
+        return loads.unionByName(from_folder_names(source([compacted["folder"]]), compacted["partition_by"]))
 
     def read(self, name: str) -> DataFrame:
         table = self.find(name)
@@ -164,6 +202,7 @@ class Load:
     def __init__(self, warehouse: Warehouse, number: str, marker: Location):
         self._warehouse, self._number, self._marker = warehouse, number, marker
         self._schemas: dict[str, dict] = {}
+        self._compacted: dict[str, dict] = {}
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `df` to a table, creating the table if need be. Returns the rows as written."""
@@ -172,13 +211,22 @@ class Load:
         self._schemas[name] = df.schema.jsonValue()
         return _read(self._warehouse.spark, path, self._schemas[name])
 
+    def compact_into(self, name: str, partition_by: Sequence[str]) -> str:
+        """A new folder that takes the place of all of a table's loads at `commit`. Fill it with its numbered rows."""
+        table, folder = self._warehouse.contents()[name], f"compacted={self._number}"
+        last_load = int(table["loads"][-1]) if table["loads"] else table["compacted"]["last_load"]
+        self._compacted[name] = {"folder": folder, "last_load": last_load, "partition_by": list(partition_by)}
+        return f"{self._warehouse.root.uri}/{name}/{folder}"
+
     def commit(self, stamp: str = "") -> None:
         """Make the additions visible. A load that a later one has overtaken fails, as no reader would see it."""
         if self._warehouse.last_load() >= int(self._number):
             raise RuntimeError(f"Another load into {self._warehouse.root.uri} finished first; run this one again")
         tables = self._warehouse.contents()
+        for name, compacted in self._compacted.items():
+            tables[name] |= {"compacted": compacted, "loads": []}
         for name, schema in self._schemas.items():
-            earlier = tables.get(name, {"fields": {}, "loads": []})
+            earlier = tables.get(name, _NO_TABLE)
             fields = {field["name"]: field for field in schema["fields"]} | earlier["fields"]
-            tables[name] = {"fields": fields, "loads": [*earlier["loads"], self._number], "stamp": stamp}
+            tables[name] = earlier | {"fields": fields, "loads": [*earlier["loads"], self._number], "stamp": stamp}
         self._marker.write_text(json.dumps({"tables": tables}))

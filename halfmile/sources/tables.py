@@ -1,12 +1,16 @@
 """The input tables.
 
-Each is `<folder>/<name>.parquet`, one file or a folder of files. A count table also has all that was
-loaded into the folder. Once a job has stored a cleaned or merged version there, the table is that
-version and the loads since. So one job's output folder can feed the next, and no load is ever hidden.
+Each is `<folder>/<name>.parquet`, one file or a folder of files: its plain files. A count table also has
+all that was loaded into the folder. Once a job has stored an imported, cleaned or merged version there,
+the table is that version and the loads since. So one job's output folder can feed the next.
+
+A version never gives way to the plain files that it replaced. If their rows change, reading is an error.
 """
 
 import hashlib
 import json
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -15,14 +19,17 @@ from pyspark.sql.types import NumericType, StructType
 
 from halfmile.filesystem import Location
 from halfmile.functions.geocodes import geocode_to_text
+from halfmile.operators.deliveries import FILE
 from halfmile.operators.merging import union_all
+from halfmile.operators.skew import lookup
 from halfmile.sources import layouts
+from halfmile.sources.checksums import Identity
 from halfmile.sources.store import TableStore, Warehouse
 
 _SHAPE = "struct<kind: string, srid: int, polygons: array<array<array<struct<x: double, y: double>>>>>"
 _POINT = "struct<kind: string, srid: int, x: double, y: double, z: double, m: double>"
 
-_LOADED_FROM = {
+LOADED_FROM = {
     "od_flows": layouts.OD,
     "rac_counts": layouts.RAC,
     "wac_counts": layouts.WAC,
@@ -32,7 +39,7 @@ _LOADED_FROM = {
     "decennial_population": layouts.DECENNIAL_POPULATION,
 }
 SCHEMAS = {
-    **{name: family.ddl for name, family in _LOADED_FROM.items()},
+    **{name: family.ddl for name, family in LOADED_FROM.items()},
     "census_blocks": f"geoid10 string, blk_geom {_SHAPE}",
     "block_groups": f"geoid string, vintage int, bg_geom {_SHAPE}",
     "site_points": (
@@ -47,52 +54,86 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+class ChangedSourceError(RuntimeError):
+    """Something stored was made from rows that have changed since."""
+
+
 class Origin(NamedTuple):
-    """What a stored version of a count table holds: its `source`, and its folder's loads up to `last_load`."""
+    """What a stored version stands for: the `plain` files of its own folder, and the loads there up to `last_load`.
+
+    `made_from` is the fingerprint of the table that was read, if that lay in another folder.
+    """
 
-    source: str
+    plain: Identity
     last_load: int
+    made_from: str
 
     @classmethod
-    def of_next(cls, store: TableStore, data_dir: str, name: str, merges_loads: bool = False) -> "Origin":
-        """For a version made now from the table in `data_dir`, and perhaps from the loads in the store's folder."""
-        spark, last_load = store.spark, Warehouse(store.spark, store.root.uri).last_load()
-        if store.is_in(data_dir):
-            return cls(_plain_fingerprint(spark, data_dir, name), last_load)
-        return cls(table_fingerprint(spark, data_dir, name), last_load if merges_loads else 0)
+    def of_next(cls, store: TableStore, name: str, with_loads: bool, made_from: str = "") -> "Origin":
+        spark, folder = store.spark, store.root.uri
+        plain = Identity.of(_plain_fingerprint(spark, folder, name), partial(_read_plain, spark, folder, name))
+        return cls(plain, Warehouse(spark, folder).last_load() if with_loads else 0, made_from)
 
     @classmethod
     def of_current(cls, store: TableStore, name: str) -> "Origin | None":
         stamp = store.stamp(name)
-        return None if stamp is None else cls(*json.loads(stamp)) if stamp else cls("", 0)
+        if stamp is None:
+            return None
+        plain, last_load, made_from = json.loads(stamp) if stamp else (("", ""), 0, "")
+        return cls(Identity(*plain), last_load, made_from)
 
     @property
     def stamp(self) -> str:
         return json.dumps(self)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, with_loads: bool = True) -> DataFrame:
-    """A table with its declared columns. Area codes that its files keep as numbers are turned into text."""
-    if name not in _LOADED_FROM:
-        return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    family, (base, last_load) = _LOADED_FROM[name], _base(spark, folder, name)
-    loaded = Warehouse(spark, folder).find(family.table, after=last_load)
-    if base is None and loaded is None:
+def replace_table(
+    store: TableStore, name: str, rows: DataFrame, partition_by: Sequence[str] = (), *, with_loads: bool = False
+) -> DataFrame:
+    """Make `rows` an input table of the store's folder. `with_loads` says that they hold the loads there so far."""
+    return store.replace(name, rows, partition_by, Origin.of_next(store, name, with_loads).stamp)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, before: DataFrame | None = None) -> DataFrame:
+    """A table with its declared columns. Area codes that its files keep as numbers are turned into text.
+
+    A job that compares or merges deliveries passes their rows as `before`, and gets the table without
+    those files even if they were loaded. That keeps every release of a crosswalk, not just the newest.
+    """
+    rows, last_load = _base(spark, folder, name)
+    family = LOADED_FROM.get(name)
+    loaded = Warehouse(spark, folder).find(family.table, after=last_load) if family else None
+    if rows is None and loaded is None:
         raise FileNotFoundError(f"No table {name} in {folder}")
+    if family is None:
+        return rows
     if loaded is not None:
-        loaded = loaded if with_loads else loaded.limit(0)
-        base = loaded if base is None else union_all([base, loaded])
-        base = _newest_per_block(base) if family is layouts.CROSSWALK else base
-    return base.selectExpr(*(field.name for field in family.fields), *family.tags)
+        loaded = loaded if before is None else lookup(loaded, before.select(FILE).distinct(), FILE, "left_anti")
+        rows = loaded if rows is None else union_all([rows, loaded])
+        rows = _newest_per_block(rows) if family is layouts.CROSSWALK and before is None else rows
+    return rows.selectExpr(*(field.name for field in family.fields), *family.tags)
 
 
 def _base(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame | None, int]:
-    """The stored version, unless the plain files have changed since, or else those; and the last load in it."""
-    store, plain = TableStore(spark, folder), Location(spark, table_path(folder, name))
+    """The stored version, or without one the plain files; and the last load in it."""
+    store, read_plain = TableStore(spark, folder), partial(_read_plain, spark, folder, name)
     origin = Origin.of_current(store, name)
-    if origin and _plain_fingerprint(spark, folder, name) in ("", origin.source):
-        return store.read(name), origin.last_load
-    return (_with_text_codes(spark, plain.uri, SCHEMAS[name]) if plain.exists() else None), 0
+    if origin is None:
+        return (read_plain() if Location(spark, table_path(folder, name)).exists() else None), 0
+    files = _plain_fingerprint(spark, folder, name)
+    if files and not origin.plain.still_describes(files, read_plain):
+        raise ChangedSourceError(
+            f"The rows of {table_path(folder, name)} have changed since {folder}/{name} was stored in their place; "
+            "take the one that no longer counts out of the folder"
+        )
+    columns = "*" if name in LOADED_FROM else StructType.fromDDL(SCHEMAS[name]).names
+    return store.read(name).select(columns), origin.last_load
+
+
+def _read_plain(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if name in LOADED_FROM:
+        return _with_text_codes(spark, table_path(folder, name), SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def _with_text_codes(spark: SparkSession, path: str, declared: str) -> DataFrame:
@@ -127,19 +168,26 @@ def _plain_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def table_fingerprint(spark: SparkSession, folder: str, name: str) -> str:
-    """Text that changes when the files of a table do. Stored and loaded files are never rewritten."""
-    plain = _plain_fingerprint(spark, folder, name)
-    if name not in _LOADED_FROM:
-        return plain
-    tables = (TableStore(spark, folder).find(name), Warehouse(spark, folder).find(_LOADED_FROM[name].table))
-    files = sorted(file for table in tables if table is not None for file in table.inputFiles())
-    return f"{plain}:{hashlib.sha256(repr(files).encode()).hexdigest()}"
+    """Text that changes when the files of a table do; empty if there is no such table.
+
+    Stored and loaded files are never rewritten, so their names are enough.
+    """
+    plain, family = _plain_fingerprint(spark, folder, name), LOADED_FROM.get(name)
+    parts = (TableStore(spark, folder).find(name), Warehouse(spark, folder).find(family.table) if family else None)
+    files = [sorted(part.inputFiles()) for part in parts if part is not None]
+    return f"{plain}:{hashlib.sha256(repr(files).encode()).hexdigest()}" if files else plain
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of the files that it has now and those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The table as a stream of its plain files and of the loads that have finished when the stream starts.
+
+    A table that a stored version has replaced is refused, as a stream cannot take rows back.
+    """
+    if TableStore(spark, folder).stamp(name) is not None:
+        raise ChangedSourceError(f"{folder}/{name} was stored in place of the rows that arrived; it cannot be streamed")
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # The file source takes a plain path for a folder; a pattern also matches a single file.
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    plain = spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(table_path(folder, "{" + name + "}"))
+    if name not in LOADED_FROM:
+        return plain
+    return plain.unionByName(Warehouse(spark, folder).stream(LOADED_FROM[name].table, plain.schema, **options))

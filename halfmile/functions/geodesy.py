@@ -11,6 +11,8 @@ from halfmile.functions.vertices import POINT, Edges, batched, edges_of, from_co
 
 LONLAT_SRID = 4269
 DEFAULT_UTM_ZONE = 11
+# The northern zones for which NAD83 is defined.
+UTM_ZONES = range(1, 24)
 
 # The GRS80 ellipsoid and the UTM grid.
 _SEMI_MAJOR_M = 6378137.0
@@ -43,33 +45,38 @@ _CONFORMAL_TO_LATITUDE = (
 )
 
 
-def utm_srid(zone: int) -> int:
+def utm_srid(zone: int | Column) -> int | Column:
     """The EPSG code of a northern NAD83 UTM zone."""
-    if not 1 <= zone <= 23:
+    if not isinstance(zone, Column) and zone not in UTM_ZONES:
         raise ValueError(f"NAD83 has UTM zones 1 to 23, not {zone}")
     return 26900 + zone
 
 
-def central_meridian(zone: int) -> int:
+def central_meridian(zone: int | np.ndarray) -> int | np.ndarray:
     return 6 * zone - 183
 
 
-def to_utm(geometry: Column | str, zone: int = DEFAULT_UTM_ZONE, data_type: str = POINT) -> Column:
-    """Project a point, a ring or polygons, as `data_type` says, from degrees to UTM metres."""
+def utm_zone_of(point: str) -> Column:
+    """The zone in which a point in degrees lies. A border belongs to the zone east of it."""
+    return F.expr(f"int(floor(({point}.x + 180) / 6)) + 1")
 
-    def project(values: pa.Array) -> pa.Array:
-        return _move(values, lambda points: _forward(points, zone))
 
-    return batched(project, data_type)(geometry)
+def to_utm(geometry: Column | str, zone: int | Column = DEFAULT_UTM_ZONE, data_type: str = POINT) -> Column:
+    """Project a point, a ring or polygons, as `data_type` says, from degrees to metres in one zone or each row's."""
 
+    def project(values: pa.Array, zones: pa.Array) -> pa.Array:
+        return _move(values, _forward, zones.to_numpy(zero_copy_only=False))
 
-def to_lonlat(geometry: Column | str, zone: int = DEFAULT_UTM_ZONE, data_type: str = POINT) -> Column:
+    return batched(project, data_type)(geometry, F.lit(zone))
+
+
+def to_lonlat(geometry: Column | str, zone: int | Column = DEFAULT_UTM_ZONE, data_type: str = POINT) -> Column:
     """The inverse of `to_utm`."""
 
-    def unproject(values: pa.Array) -> pa.Array:
-        return _move(values, lambda points: _inverse(points, zone))
+    def unproject(values: pa.Array, zones: pa.Array) -> pa.Array:
+        return _move(values, _inverse, zones.to_numpy(zero_copy_only=False))
 
-    return batched(unproject, data_type)(geometry)
+    return batched(unproject, data_type)(geometry, F.lit(zone))
 
 
 def ellipsoid_area(polygons: Column | str) -> Column:
@@ -85,7 +92,7 @@ def utm_centre(polygons: Column | str, zone: int = DEFAULT_UTM_ZONE) -> Column:
     """The area centroid (`x`, `y`) and the area (`sqmeters`) in the UTM plane of polygons in degrees."""
 
     def locate_centre(shapes: pa.Array) -> pa.Array:
-        row, start, end = edges_of(_move(shapes, lambda points: _forward(points, zone)))
+        row, start, end = edges_of(_move(shapes, _forward, np.full(len(shapes), zone)))
         # Measuring from a vertex of the shape keeps the products small and precise.
         origin = start[np.searchsorted(row, np.arange(len(shapes)))]
         start, end = start - origin[row], end - origin[row]
@@ -121,17 +128,17 @@ def enclosed_areas(edges: Edges, rows: int) -> np.ndarray:
     return _SEMI_MAJOR_M**2 * np.bincount(edges.row, step.real * (belt + sine * bulge), rows)
 
 
-def _move(values: pa.Array, move: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+def _move(values: pa.Array, move: Callable[[np.ndarray, np.ndarray], np.ndarray], zones: np.ndarray) -> pa.Array:
     if pa.types.is_struct(values.type):
-        return from_complex(move(to_complex(values)), values.is_null())
-    return nest(_move(values.flatten(), move), lengths(values), values.is_null())
+        return from_complex(move(to_complex(values), zones), values.is_null())
+    return nest(_move(values.flatten(), move, np.repeat(zones, lengths(values))), lengths(values), values.is_null())
 
 
 def _series(angle: np.ndarray, coefficients: tuple[float, ...]) -> np.ndarray:
     return angle + sum(weight * np.sin(2 * order * angle) for order, weight in enumerate(coefficients, 1))
 
 
-def _forward(lonlat: np.ndarray, zone: int) -> np.ndarray:
+def _forward(lonlat: np.ndarray, zone: np.ndarray) -> np.ndarray:
     lon, sine = np.radians(lonlat.real - central_meridian(zone)), np.sin(np.radians(lonlat.imag))
     slope = np.sinh(np.arctanh(sine) - _E2**0.5 * np.arctanh(_E2**0.5 * sine))
     sphere = np.arctan2(slope, np.cos(lon)) + 1j * np.arctanh(np.sin(lon) / np.sqrt(1 + slope**2))
@@ -139,7 +146,7 @@ def _forward(lonlat: np.ndarray, zone: int) -> np.ndarray:
     return grid.imag + _FALSE_EASTING_M + 1j * grid.real
 
 
-def _inverse(metres: np.ndarray, zone: int) -> np.ndarray:
+def _inverse(metres: np.ndarray, zone: np.ndarray) -> np.ndarray:
     sphere = _series((metres.imag + 1j * (metres.real - _FALSE_EASTING_M)) / _GRID_RADIUS_M, _GRID_TO_SPHERE)
     lon = np.arctan2(np.sinh(sphere.imag), np.cos(sphere.real))
     lat = _series(np.arcsin(np.sin(sphere.real) / np.cosh(sphere.imag)), _CONFORMAL_TO_LATITUDE)

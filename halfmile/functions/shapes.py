@@ -1,28 +1,27 @@
 """Spark SQL expressions over shapes: validity, boxes, areas and containment.
 
 Polygons nest as polygon, ring, vertex; a polygon's first ring is its shell and rings are closed.
-Arguments are column names or SQL text.
+Arguments are column names or SQL text. A `utm_zone` of None stands for all of NAD83's zones.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, LONLAT_SRID, central_meridian
+from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, LONLAT_SRID, UTM_ZONES, central_meridian
 from halfmile.functions.vertices import POINT
 
 ZONE_KIND, SITE_KIND, BUFFER_KIND = "MultiPolygon", "PointZM", "Polygon"
+BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 
 # Coordinates are accepted this far from the UTM zone's meridian and from the equator.
 _MAX_DEGREES_FROM_MERIDIAN = 13
 _MAX_LATITUDE = 84
 
 
-def _out_of_range(vertex: str, utm_zone: int) -> str:
-    meridian, reach = central_meridian(utm_zone), _MAX_DEGREES_FROM_MERIDIAN
-    return (
-        f"({vertex}.x BETWEEN {meridian - reach} AND {meridian + reach}"
-        f" AND {vertex}.y BETWEEN 0 AND {_MAX_LATITUDE}) IS NOT TRUE"
-    )
+def _out_of_range(vertex: str, utm_zone: int | None, reach: float = _MAX_DEGREES_FROM_MERIDIAN) -> str:
+    zones = UTM_ZONES if utm_zone is None else [utm_zone]
+    west, east = central_meridian(zones[0]) - reach, central_meridian(zones[-1]) + reach
+    return f"({vertex}.x BETWEEN {west} AND {east} AND {vertex}.y BETWEEN 0 AND {_MAX_LATITUDE}) IS NOT TRUE"
 
 
 def _wrong_type(geometry: str, kind: str) -> str:
@@ -32,7 +31,7 @@ def _wrong_type(geometry: str, kind: str) -> str:
         WHEN NOT {geometry}.srid <=> {LONLAT_SRID} THEN 'srid'"""
 
 
-def zone_problem(geometry: str, utm_zone: int = DEFAULT_UTM_ZONE) -> Column:
+def zone_problem(geometry: str, utm_zone: int | None = DEFAULT_UTM_ZONE) -> Column:
     """The first reason why a zone cannot be used; null if it can."""
     polygons, rings = f"{geometry}.polygons", f"flatten({geometry}.polygons)"
     return F.expr(f"""
@@ -45,12 +44,12 @@ def zone_problem(geometry: str, utm_zone: int = DEFAULT_UTM_ZONE) -> Column:
         END""")
 
 
-def site_problem(geometry: str, utm_zone: int = DEFAULT_UTM_ZONE) -> Column:
+def site_problem(geometry: str, utm_zone: int | None = DEFAULT_UTM_ZONE) -> Column:
     """The first reason why a site cannot be used; null if it can."""
-    return F.expr(f"""
-        CASE {_wrong_type(geometry, SITE_KIND)}
-        WHEN {_out_of_range(geometry, utm_zone)} THEN 'coordinate'
-        END""")
+    outside = _out_of_range(geometry, utm_zone)
+    if utm_zone is None:
+        outside = f"{_out_of_range(geometry, None, reach=3)} OR {geometry}.x = {central_meridian(UTM_ZONES[-1]) + 3}"
+    return F.expr(f"CASE {_wrong_type(geometry, SITE_KIND)} WHEN {outside} THEN 'coordinate' END")
 
 
 def ring_box(vertices: str) -> Column:

@@ -1,11 +1,23 @@
-"""Whole-layer steps: validation, reprojection, buffering and breaking zones into edges."""
+"""Whole-layer steps: validation, reprojection, buffering and breaking zones into edges.
+
+Where `utm_zone` may be None, that gives each feature the zone in which it lies.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
 from halfmile.functions.buffers import HALF_MILE_M, buffer_ring
-from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, LONLAT_SRID, to_lonlat, to_utm, utm_centre, utm_srid
+from halfmile.functions.geodesy import (
+    DEFAULT_UTM_ZONE,
+    LONLAT_SRID,
+    UTM_ZONES,
+    to_lonlat,
+    to_utm,
+    utm_centre,
+    utm_srid,
+    utm_zone_of,
+)
 from halfmile.functions.vertices import POLYGONS, RING
 
 
@@ -13,19 +25,20 @@ class LayerError(ValueError):
     """A layer holds geometry of the wrong kind or in the wrong coordinate system."""
 
 
-def usable_zones(layer: DataFrame, geometry: str, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
+def usable_zones(layer: DataFrame, geometry: str, utm_zone: int | None = DEFAULT_UTM_ZONE) -> DataFrame:
     """The zones without a problem, with `polygons` in place of the geometry column."""
     usable = layer.where(shapes.zone_problem(geometry, utm_zone).isNull())
     return usable.withColumn("polygons", F.col(f"{geometry}.polygons")).drop(geometry)
 
 
-def usable_sites(layer: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
-    """The sites without a problem, with their position as `lonlat` and, in UTM metres, as `centre`."""
+def usable_sites(layer: DataFrame, utm_zone: int | None = DEFAULT_UTM_ZONE) -> DataFrame:
+    """The sites without a problem, with their position as `lonlat` and, in metres of their `utm_zone`, as `centre`."""
     return (
         layer.where(shapes.site_problem("site_geom", utm_zone).isNull())
         .withColumn("lonlat", F.expr("struct(site_geom.x AS x, site_geom.y AS y)"))
         .drop("site_geom")
-        .withColumn("centre", to_utm("lonlat", utm_zone))
+        .withColumn("utm_zone", utm_zone_of("lonlat") if utm_zone is None else F.lit(utm_zone))
+        .withColumn("centre", to_utm("lonlat", F.col("utm_zone")))
     )
 
 
@@ -43,44 +56,64 @@ def check_layer(unusable: DataFrame) -> None:
         raise LayerError(f"Feature {wrong.feature_id} of layer {wrong.layer} has the wrong {wrong.problem}")
 
 
-def layer_to_utm(layer: DataFrame, geometry: str, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
-    """Project a layer's points or polygons from degrees to UTM metres. Other geometry is left alone."""
-    return _reproject(layer, geometry, to_utm, utm_zone, LONLAT_SRID, utm_srid(utm_zone))
+def layer_to_utm(layer: DataFrame, geometry: str, utm_zone: int | None = DEFAULT_UTM_ZONE) -> DataFrame:
+    """Project a layer's points or polygons from degrees to UTM metres. Other geometry is left alone.
+
+    A polygon's own zone is that of the middle of its box, and `srid` says which one was taken.
+    """
+    zone = _own_zone(layer, geometry) if utm_zone is None else utm_zone
+    return _reproject(layer, geometry, to_utm, zone, LONLAT_SRID, utm_srid(zone))
 
 
-def layer_to_lonlat(layer: DataFrame, geometry: str, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
+def layer_to_lonlat(layer: DataFrame, geometry: str, utm_zone: int | None = DEFAULT_UTM_ZONE) -> DataFrame:
     """Project a layer's points or polygons from UTM metres to degrees. Other geometry is left alone."""
-    return _reproject(layer, geometry, to_lonlat, utm_zone, utm_srid(utm_zone), LONLAT_SRID)
+    zone = F.col(geometry)["srid"] % 100 if utm_zone is None else utm_zone
+    return _reproject(layer, geometry, to_lonlat, zone, utm_srid(zone), LONLAT_SRID)
+
 
+def _has_polygons(layer: DataFrame, geometry: str) -> bool:
+    return "polygons" in layer.schema[geometry].dataType.names
 
-def _reproject(layer: DataFrame, geometry: str, project, utm_zone: int, source: int, target: int) -> DataFrame:
+
+def _own_zone(layer: DataFrame, geometry: str) -> Column:
+    xs = f"flatten(flatten({geometry}.polygons)).x"
+    x = f"(array_min({xs}) + array_max({xs})) / 2" if _has_polygons(layer, geometry) else f"{geometry}.x"
+    return utm_zone_of(f"struct(IF(abs({x}) <= 180, {x}, NULL) AS x)")
+
+
+def _reproject(
+    layer: DataFrame, geometry: str, project, zone: int | Column, source: int | Column, target: int | Column
+) -> DataFrame:
     shape = F.col(geometry)
-    applies = shape["srid"] == source
-    if "polygons" in layer.schema[geometry].dataType.names:
-        moved = project(F.when(applies, shape["polygons"]), utm_zone, POLYGONS)
+    applies = (shape["srid"] == source) & F.lit(zone).between(UTM_ZONES[0], UTM_ZONES[-1])
+    if _has_polygons(layer, geometry):
+        moved = project(F.when(applies, shape["polygons"]), zone, POLYGONS)
         updated = shape.withField("polygons", F.col("moved"))
     else:
-        moved = project(F.when(applies, F.struct(shape["x"].alias("x"), shape["y"].alias("y"))), utm_zone)
+        moved = project(F.when(applies, F.struct(shape["x"].alias("x"), shape["y"].alias("y"))), zone)
         updated = shape.withField("x", F.col("moved.x")).withField("y", F.col("moved.y"))
     result = F.when(applies, updated.withField("srid", F.lit(target))).otherwise(shape)
     return layer.withColumn("moved", moved).withColumn(geometry, result).drop("moved")
 
 
 def buffer_sites(
-    sites: DataFrame, radius_m: float | Column = HALF_MILE_M, utm_zone: int = DEFAULT_UTM_ZONE
+    sites: DataFrame, radius_m: float | Column = HALF_MILE_M, utm_zone: int | None = DEFAULT_UTM_ZONE
 ) -> DataFrame:
     """Replace each `centre` by the regular 32-gon whose vertices are `radius_m` grid metres from it.
 
-    `buff_geom` is that polygon in UTM metres, and `outline` is its ring in degrees.
+    `buff_geom` is that polygon in UTM metres, and `outline` is its ring in degrees. Without a zone
+    for all, each site's is read from its `utm_zone`.
     """
     if not isinstance(radius_m, Column) and not radius_m > 0:
         raise ValueError(f"The buffer radius must be positive, not {radius_m}")
-    polygon = f"struct('{shapes.BUFFER_KIND}' AS kind, {utm_srid(utm_zone)} AS srid, array(array(ring)) AS polygons)"
+    zone = F.col("utm_zone") if utm_zone is None else utm_zone
+    kind, srid = F.lit(shapes.BUFFER_KIND).alias("kind"), F.lit(utm_srid(zone)).alias("srid")
+    polygon = F.struct(kind, srid, F.expr("array(array(ring))").alias("polygons"))
     return (
-        sites.withColumn("radius_m", F.lit(radius_m))
-        .withColumn("ring", buffer_ring("centre", "radius_m"))
-        .withColumns({"buff_geom": F.expr(polygon), "outline": to_lonlat("ring", utm_zone, RING)})
-        .drop("centre", "radius_m", "ring")
+        sites.withColumn("reach", F.lit(radius_m))
+        .withColumn("ring", buffer_ring("centre", "reach"))
+        .withColumns({"buff_geom": polygon, "outline": to_lonlat("ring", zone, RING)})
+        .drop("centre", "reach", "ring")
     )
 
 

@@ -1,7 +1,8 @@
 """Overlay site buffers on zones.
 
 `buffers` have an `outline` and `zones` have `polygons`, both in degrees. All their other columns
-are carried into the result, so select only the ones that are needed.
+are carried into the result, so select only the ones that are needed. Zones may bring their `zone_box`.
+`cell_size` is that of the `box_join` that finds the candidates; see `cell_size_for`.
 """
 
 from collections.abc import Callable
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from halfmile.functions import shapes
 from halfmile.functions.clipping import clipped_shape, clipped_share, packed
 from halfmile.functions.geodesy import ellipsoid_area
-from halfmile.operators.spatial_join import CELL_DEGREES, box_join, zones_near
+from halfmile.operators.spatial_join import ANCHOR_DEGREES, CELL_DEGREES, box_join, zones_near
 
 
-def spatial_join(zones: DataFrame, buffers: DataFrame, cell_size: float = CELL_DEGREES) -> DataFrame:
+def spatial_join(zones: DataFrame, buffers: DataFrame, cell_size: float | None = CELL_DEGREES) -> DataFrame:
     """One row per zone and buffer that share a point.
 
     `area_proportion` is the share of the zone's ellipsoidal area in the buffer, 0 for mere
@@ -25,18 +26,33 @@ def spatial_join(zones: DataFrame, buffers: DataFrame, cell_size: float = CELL_D
     return _meeting_pairs(*_boxed(zones, buffers), cell_size, clipped_share).drop("polygons", "share")
 
 
-def measured_pieces(zones: DataFrame, buffers: DataFrame, zone_area: str, piece_area: str) -> DataFrame:
+def measured_pieces(
+    zones: DataFrame, buffers: DataFrame, zone_area: str, piece_area: str, cell_size: float | None = CELL_DEGREES
+) -> DataFrame:
     """The `spatial_join`, with the square metres of the whole zone and of the piece under these names.
 
-    Only zones near a buffer are measured, each once. The buffers are read twice, so pass a stored table.
+    Only zones near a buffer are measured, each once, and none that bring their `zone_sqmeters`. The
+    buffers are read twice, so pass a stored table.
     """
     zones, buffers = _boxed(zones, buffers)
-    candidates = zones_near(zones, buffers).withColumn(zone_area, ellipsoid_area("polygons"))
-    pairs = _meeting_pairs(candidates, buffers, CELL_DEGREES, partial(clipped_share, zone_area=F.col(zone_area)))
-    return pairs.withColumn(piece_area, F.col(zone_area) * F.col("area_proportion")).drop("polygons", "share", "inside")
+    candidates = _measured(zones_near(zones, buffers, ANCHOR_DEGREES if cell_size else ANCHOR_DEGREES[1:]))
+    area = F.col("zone_sqmeters")
+    pairs = _meeting_pairs(candidates, buffers, cell_size, partial(clipped_share, zone_area=area))
+    pieces = pairs.withColumn(piece_area, area * F.col("area_proportion")).drop("polygons", "share", "inside")
+    return pieces.withColumnRenamed("zone_sqmeters", zone_area)
+
+
+def box_hits(zones: DataFrame, buffers: DataFrame, cell_size: float | None = CELL_DEGREES) -> DataFrame:
+    """One row per zone and buffer whose boxes meet. `piece_sqmeters` is null unless the shapes meet as well."""
+    zones, buffers = _boxed(zones, buffers)
+    apart, inside = _judge_by_boxes()
+    share = clipped_share(*_geometry_unless(apart | inside), zone_area=F.col("zone_sqmeters"))
+    piece = F.when(~apart & F.expr("share.meets IS NOT FALSE"), F.expr("zone_sqmeters * nvl(share.proportion, 1)"))
+    pairs = box_join(buffers, _measured(zones), cell_size).withColumn("share", share)
+    return pairs.withColumn("piece_sqmeters", piece).drop("outline", "probe_box", "zone_box", "polygons", "share")
 
 
-def clip_overlay(zones: DataFrame, buffers: DataFrame, cell_size: float = CELL_DEGREES) -> DataFrame:
+def clip_overlay(zones: DataFrame, buffers: DataFrame, cell_size: float | None = CELL_DEGREES) -> DataFrame:
     """The `spatial_join`, with the shared shape as `polygons`."""
     pairs = _meeting_pairs(*_boxed(zones, buffers), cell_size, clipped_shape)
     return pairs.withColumn("polygons", F.expr("IF(inside, polygons, share.polygons)")).drop("share")
@@ -44,11 +60,15 @@ def clip_overlay(zones: DataFrame, buffers: DataFrame, cell_size: float = CELL_D
 
 def _boxed(zones: DataFrame, buffers: DataFrame) -> tuple[DataFrame, DataFrame]:
     probes = buffers.withColumns({"probe_box": shapes.ring_box("outline"), "outline": packed("outline")})
-    return zones.withColumn("zone_box", shapes.polygons_box()), probes
+    return (zones if "zone_box" in zones.columns else zones.withColumn("zone_box", shapes.polygons_box())), probes
+
+
+def _measured(zones: DataFrame) -> DataFrame:
+    return zones if "zone_sqmeters" in zones.columns else zones.withColumn("zone_sqmeters", ellipsoid_area("polygons"))
 
 
 def _meeting_pairs(
-    zones: DataFrame, buffers: DataFrame, cell_size: float, clip: Callable[[Column, Column], Column]
+    zones: DataFrame, buffers: DataFrame, cell_size: float | None, clip: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """The pairs that meet, with what `clip` makes of them as `share`; that is null for a zone well inside."""
     clearly_apart, clearly_inside = _judge_by_boxes()

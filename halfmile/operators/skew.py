@@ -106,7 +106,7 @@ def salted_join(
         right, left = _deal_out(right, left, _hot_keys(unsalted_right, keys, right_rows_per_task), keys, "right_salt")
         salt.append("right_salt")
     if rows_per_task < ROWS_PER_TASK and leaves_cores_idle(left, right):
-        left = _one_partition_per_core(left, keys + salt)
+        left = partitioned_for_join(left, keys + salt, core_count(left))
     # Spark underestimates exploded and nested rows, so it must not choose to broadcast either side.
     return left.join(right.hint("merge"), keys + salt, how).drop(*salt)
 
@@ -115,8 +115,7 @@ def _deal_out(
     dealt: DataFrame, repeated: DataFrame, hot: DataFrame, keys: list[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one `salt` on one side, and every salt on the other."""
-    hashable = (f"`{name.replace('`', '``')}`" for name, kind in dealt.dtypes if "map<" not in kind)
-    one_salt = F.expr(f"nvl2(splits, pmod(hash(spark_partition_id(), {', '.join(hashable)}), splits), 0)")
+    one_salt = F.expr(f"nvl2(splits, pmod({_row_hash(dealt)}, splits), 0)")
     every_salt = F.expr("explode(sequence(0, coalesce(splits, 1) - 1))")
     return tuple(
         side.join(F.broadcast(hot), keys, "left").withColumn(salt, value).drop("splits")
@@ -124,19 +123,37 @@ def _deal_out(
     )
 
 
+def in_lanes(rows: DataFrame, side: str) -> DataFrame:
+    """Turn the `left_parts` and `right_parts` of each row's key into a `lane`, for the 'left' or the 'right' side.
+
+    A row falls into one of its own side's parts and is repeated for all of the other's, so a left and
+    a right row of one key meet in exactly one lane.
+    """
+    other = {"left": "right", "right": "left"}[side]
+    own = f"IF({side}_parts = 1, 0, pmod({_row_hash(rows)}, {side}_parts)) AS {side}_part"
+    parts = rows.selectExpr("*", own).selectExpr("*", f"explode(sequence(0, {other}_parts - 1)) AS {other}_part")
+    lanes = parts.withColumn("lane", F.expr("bigint(left_part) * right_parts + right_part"))
+    return lanes.drop("left_part", "left_parts", "right_part", "right_parts")
+
+
+def _row_hash(rows: DataFrame) -> str:
+    hashable = (f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind)
+    return f"hash(spark_partition_id(), {', '.join(hashable)})"
+
+
 def _may_be_skewed(df: DataFrame, rows_per_task: int) -> bool:
     harmless_rows = max(rows_per_task, _ROWS_WORTH_COUNTING)
     return input_bytes(df) > harmless_rows * _STORED_ROW_BYTES and not reads_at_most(df, harmless_rows)
 
 
-def _one_partition_per_core(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep a join of few bytes but much work on all cores.
+def partitioned_for_join(df: DataFrame, keys: list[str], partitions: int) -> DataFrame:
+    """Keep a join of few bytes but much work in this many partitions.
 
     Spark resets a shuffle directly under a join to the session's partition count. Renaming a key
     across the shuffle puts a projection in between, and the join then adopts this count.
     """
     first, *others = keys
-    shuffled = df.withColumnRenamed(first, "shuffle_key").repartition(core_count(df), "shuffle_key", *others)
+    shuffled = df.withColumnRenamed(first, "shuffle_key").repartition(partitions, "shuffle_key", *others)
     return shuffled.withColumnRenamed("shuffle_key", first)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
+from halfmile.operators.kd_join import fitted_box_join
 from halfmile.operators.skew import fits_broadcast, lookup, salted_join
 from halfmile.runtime import leaves_cores_idle
 
@@ -13,6 +14,7 @@ from halfmile.runtime import leaves_cores_idle
 CELL_DEGREES = 1 / 64
 CELL = ["cell_x", "cell_y"]
 
+_GRID_RADII_M = (200, 1700)
 # A zone more than this many cells across is joined on cells that are `_COARSE_SCALE` times as wide.
 _MAX_CELLS_ACROSS = 8
 _COARSE_SCALE = 16
@@ -24,6 +26,11 @@ _POINTS_PER_BUNDLE = 1_000
 ANCHOR_DEGREES = (CELL_DEGREES, 1 / 8, 1, 360)
 
 
+def cell_size_for(radius_m: float) -> float | None:
+    """The grid for buffers that are about a cell wide, which needs no fitting, and None for all others."""
+    return CELL_DEGREES if _GRID_RADII_M[0] <= radius_m <= _GRID_RADII_M[1] else None
+
+
 def anchor_of(box: str, sizes: Sequence[float] = ANCHOR_DEGREES) -> Column:
     """One number per box: the cell of its lower left corner, in the finest grid whose cells are as large as it."""
     extent = f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin)"
@@ -46,11 +53,11 @@ def anchors_near(probes: DataFrame, sizes: Sequence[float] = ANCHOR_DEGREES) ->
     return probes.selectExpr(f"explode(concat({grids})) AS anchor").distinct()
 
 
-def zones_near(zones: DataFrame, probes: DataFrame) -> DataFrame:
+def zones_near(zones: DataFrame, probes: DataFrame, sizes: Sequence[float] = ANCHOR_DEGREES) -> DataFrame:
     """Thin out zones to those whose `zone_box` may meet a `probe_box`, each still in one row."""
     # A key that cannot be null spares the join a null check, which would compute the boxes again.
-    anchored = zones.withColumn("anchor", F.coalesce(anchor_of("zone_box"), F.lit(0)))
-    return lookup(anchored, anchors_near(probes), ["anchor"], "left_semi").drop("anchor")
+    anchored = zones.withColumn("anchor", F.coalesce(anchor_of("zone_box", sizes), F.lit(0)))
+    return lookup(anchored, anchors_near(probes, sizes), ["anchor"], "left_semi").drop("anchor")
 
 
 def _anchor(level: int, x: str, y: str) -> str:
@@ -66,7 +73,7 @@ def cell_cover(df: DataFrame, box: str, cell_size: float | str) -> DataFrame:
     return df
 
 
-def box_join(probes: DataFrame, zones: DataFrame, cell_size: float) -> DataFrame:
+def box_join(probes: DataFrame, zones: DataFrame, cell_size: float | None) -> DataFrame:
     """Each pair whose `probe_box` and `zone_box` meet, once. Probes should be a few cells wide at most.
 
     A pair that shares several cells is kept only in the one that holds the lower left corner of
@@ -74,7 +81,11 @@ def box_join(probes: DataFrame, zones: DataFrame, cell_size: float) -> DataFrame
     large zones use a coarser grid, which limits how often their geometry is copied, and cells
     crowded with probes are split among tasks. A few probes are broadcast instead, so that a large
     map is never shuffled for their sake.
+
+    For probes of any other width, or of mixed widths, a `cell_size` of None fits the cells to both sides.
     """
+    if cell_size is None:
+        return fitted_box_join(probes, zones)
     size = f"cell_scale * {cell_size}d"
     extent = "greatest(zone_box.xmax - zone_box.xmin, zone_box.ymax - zone_box.ymin)"
     zones = zones.selectExpr("*", f"IF({extent} > {_MAX_CELLS_ACROSS * cell_size}d, {_COARSE_SCALE}, 1) AS cell_scale")

@@ -1,7 +1,7 @@
 """The input tables, in the forms that jobs start from."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ from halfmile.operators import layers
 from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import spatial_join
 from halfmile.operators.skew import salted_join
+from halfmile.operators.spatial_join import cell_size_for
 from halfmile.runtime import materialize, release
 from halfmile.sources import layouts
 from halfmile.sources.csv_files import read_csv_strict
-from halfmile.sources.tables import read_table, table_fingerprint
+from halfmile.sources.store import TableStore
+from halfmile.sources.tables import LAYERS, ZONE_TABLES, read_table, table_fingerprint
+from halfmile.sources.zone_index import ZoneIndex
 
 STUDY_YEAR = 2013
 ALL_WORKERS, ALL_JOB_TYPES = "S000", 0
@@ -64,52 +67,83 @@ def filter_slice(
 
 
 def group_layer_name() -> Column:
-    return F.expr("concat('groups_', vintage)")
+    return F.expr(LAYERS["block_groups"].name)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in one folder. Block codes are called `geoid10` throughout, and group codes `geoid`."""
+    """The tables in one folder. Block codes are called `geoid10` throughout, and group codes `geoid`.
+
+    Zones are read from their index if `index_dir` is given or the folder itself has one; a stale index
+    is an error. A `utm_zone` of None draws each site's buffer in its own zone. Tables that are `given`
+    stand in for the folder's.
+    """
 
     spark: SparkSession
     folder: str
-    utm_zone: int = DEFAULT_UTM_ZONE
-    site_points: DataFrame | None = None
+    utm_zone: int | None = DEFAULT_UTM_ZONE
+    index_dir: str | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        if name == "site_points" and self.site_points is not None:
-            return self.site_points
-        return read_table(self.spark, self.folder, name)
+        return self.given[name] if name in self.given else read_table(self.spark, self.folder, name)
+
+    def index(self, table: str) -> ZoneIndex | None:
+        """The index that stands in for a table, if there is one."""
+        if table not in ZONE_TABLES or table in self.given:
+            return None
+        index = ZoneIndex(TableStore(self.spark, self.index_dir or self.folder), self.folder, table, self.utm_zone)
+        return index.checked() if self.index_dir or index.exists() else None
+
+    def fingerprint(self, table: str) -> str:
+        index = self.index(table)
+        return index.stamp() if index else table_fingerprint(self.spark, self.folder, table)
 
     def stamp(self, *tables: str) -> str:
         """Text that changes when any of these tables does, for stamping what is made from them."""
-        return repr((self.utm_zone, [table_fingerprint(self.spark, self.folder, table) for table in tables]))
+        return repr((self.utm_zone, [self.fingerprint(table) for table in tables]))
+
+    def zones(self, table: str, vintage: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The usable zones of a table: their keys and `polygons`, and from an index `zone_box` and `zone_sqmeters`.
 
-    def blocks(self) -> DataFrame:
+        Given a stored table of buffers to be `near`, an index leaves out most zones that none of them meets.
+        """
+        index = self.index(table)
+        if index is None:
+            zones = layers.usable_zones(self.table(table), LAYERS[table].geometry, self.utm_zone)
+            return zones if vintage is None else zones.where(F.col("vintage") == vintage)
+        zones = index.zones(None if near is None else near.select(shapes.ring_box("outline").alias("probe_box")))
+        if table == "census_blocks":
+            return zones.withColumnRenamed("geoid", "geoid10").drop("layer", "vintage")
+        return (zones if vintage is None else zones.where(F.col("layer") == f"groups_{vintage}")).drop("layer")
+
+    def blocks(self, near: DataFrame | None = None) -> DataFrame:
         """The usable blocks: `geoid10`, `polygons`."""
-        return layers.usable_zones(self.table("census_blocks"), "blk_geom", self.utm_zone)
+        return self.zones("census_blocks", near=near).select("geoid10", "polygons")
 
-    def groups(self, vintage: int | None = None) -> DataFrame:
+    def groups(self, vintage: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The usable block groups: `geoid`, `vintage`, `polygons`."""
-        groups = layers.usable_zones(self.table("block_groups"), "bg_geom", self.utm_zone)
-        return groups if vintage is None else groups.where(F.col("vintage") == vintage)
+        return self.zones("block_groups", vintage, near).select("geoid", "vintage", "polygons")
 
     def sites(self) -> DataFrame:
-        """The usable sites, with their `lonlat` and their `centre` in UTM metres."""
+        """The usable sites, with their `lonlat` and their `centre` in metres of their `utm_zone`."""
         return layers.usable_sites(self.table("site_points"), self.utm_zone)
 
     def with_sites(self, site_points: DataFrame) -> "Inputs":
         """The same tables, but with these rows as the sites under study."""
-        return replace(self, site_points=site_points)
+        return replace(self, given={**self.given, "site_points": site_points})
 
-    def unusable(self, tables: Sequence[str] = ("census_blocks", "block_groups", "site_points")) -> DataFrame:
+    def unusable(self, tables: Sequence[str] = tuple(LAYERS)) -> DataFrame:
         """The `layer`, `feature_id` and `problem` of the features that spatial jobs leave out."""
-        checks = {
-            "census_blocks": (F.lit("blocks"), "geoid10", shapes.zone_problem("blk_geom", self.utm_zone)),
-            "block_groups": (group_layer_name(), "geoid", shapes.zone_problem("bg_geom", self.utm_zone)),
-            "site_points": (F.lit("sites"), "site_id", shapes.site_problem("site_geom", self.utm_zone)),
-        }
-        return union_all([layers.unusable_features(self.table(name), *checks[name]) for name in tables])
+
+        def of_table(table: str) -> DataFrame:
+            if index := self.index(table):
+                return index.unusable()
+            name, key, geometry = LAYERS[table]
+            problem = shapes.zone_problem if table in ZONE_TABLES else shapes.site_problem
+            return layers.unusable_features(self.table(table), F.expr(name), key, problem(geometry, self.utm_zone))
+
+        return union_all([of_table(table) for table in tables])
 
     def block_centres(self) -> DataFrame:
         """The usable blocks in the UTM plane: `geoid10`, `centre`, `sqmeters`."""
@@ -122,7 +156,7 @@ class Inputs:
     def block_pieces(self, *site_columns: str, radius_m: float = HALF_MILE_M) -> DataFrame:
         """A scratch table of these site columns with the `geoid10` and `area_proportion` of each block in reach."""
         buffers = materialize(self.buffers(*site_columns, radius_m=radius_m))
-        pieces = materialize(spatial_join(self.blocks(), buffers).drop("inside"))
+        pieces = materialize(spatial_join(self.blocks(near=buffers), buffers, cell_size_for(radius_m)).drop("inside"))
         release(buffers)
         return pieces
 

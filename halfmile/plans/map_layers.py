@@ -13,7 +13,7 @@ from halfmile.functions.outlines import link_edges
 from halfmile.operators import layers, overlay, planar
 from halfmile.operators.apportion import attach_count_rows
 from halfmile.operators.merging import union_all
-from halfmile.operators.spatial_join import CELL_DEGREES, cell_cover
+from halfmile.operators.spatial_join import CELL_DEGREES, cell_cover, cell_size_for
 from halfmile.plans.inputs import POPULATION_2010, SURVEYS, Inputs, Survey, group_layer_name
 from halfmile.plans.site_totals import BLOCKS, buffer_table, group_layer
 from halfmile.runtime import concurrently, materialize, spread
@@ -136,46 +136,71 @@ def block_cell_index(
     return TableStore(spark, out_dir).replace("block_cell_index", index)
 
 
-def site_block_pairs(spark: SparkSession, data_dir: str, *, radius_m: float = HALF_MILE_M) -> DataFrame:
+def site_block_pairs(
+    spark: SparkSession, data_dir: str, *, radius_m: float = HALF_MILE_M, index_dir: str | None = None
+) -> DataFrame:
     """Pair each site with the blocks that its buffer intersects, and say which lie wholly inside it."""
-    data = Inputs(spark, data_dir)
-    pairs = overlay.spatial_join(data.blocks(), data.buffers("site_id", "name", radius_m=radius_m))
+    data = Inputs(spark, data_dir, index_dir=index_dir)
+    buffers = materialize(data.buffers("site_id", "name", radius_m=radius_m))
+    pairs = overlay.spatial_join(data.blocks(near=buffers), buffers, cell_size_for(radius_m))
     return pairs.selectExpr("site_id", "geoid10", "name", "inside AS block_inside")
 
 
 def block_pieces(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, radius_m: float = HALF_MILE_M
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    radius_m: float = HALF_MILE_M,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Clip blocks by site buffers and store each piece's share of its block, as weights for any count."""
-    data = Inputs(spark, data_dir)
-    pieces = BLOCKS.pieces(data, materialize(data.buffers("site_id", "name", radius_m=radius_m)))
+    data = Inputs(spark, data_dir, index_dir=index_dir)
+    pieces = BLOCKS.pieces(data, materialize(data.buffers("site_id", "name", radius_m=radius_m)), radius_m)
     return TableStore(spark, out_dir).replace("blocks_clipped", pieces)
 
 
 def group_pieces(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, radius_m: float = HALF_MILE_M
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    radius_m: float = HALF_MILE_M,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Clip the block groups of every vintage by site buffers and store each piece's share of its group."""
-    data = Inputs(spark, data_dir)
-    pieces = group_layer().pieces(data, materialize(data.buffers("site_id", "name", radius_m=radius_m)))
+    data = Inputs(spark, data_dir, index_dir=index_dir)
+    pieces = group_layer().pieces(data, materialize(data.buffers("site_id", "name", radius_m=radius_m)), radius_m)
     return TableStore(spark, out_dir).replace("groups_clipped", pieces)
 
 
 def block_piece_shapes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, radius_m: float = HALF_MILE_M
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    radius_m: float = HALF_MILE_M,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Store the clipped block layer itself: valid polygons for every block and buffer that intersect."""
-    data = Inputs(spark, data_dir)
-    pieces = overlay.clip_overlay(data.blocks(), materialize(data.buffers("site_id", radius_m=radius_m)))
+    data = Inputs(spark, data_dir, index_dir=index_dir)
+    buffers = materialize(data.buffers("site_id", radius_m=radius_m))
+    pieces = overlay.clip_overlay(data.blocks(near=buffers), buffers, cell_size_for(radius_m))
     return TableStore(spark, out_dir).replace("block_piece_shapes", _described(pieces, "site_id", "geoid10"))
 
 
 def group_piece_shapes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, radius_m: float = HALF_MILE_M
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    radius_m: float = HALF_MILE_M,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Store the clipped block-group layer of each vintage, as valid polygons on which to map population estimates."""
-    data = Inputs(spark, data_dir)
-    pieces = overlay.clip_overlay(data.groups(), materialize(data.buffers("site_id", "name", radius_m=radius_m)))
+    data = Inputs(spark, data_dir, index_dir=index_dir)
+    buffers = materialize(data.buffers("site_id", "name", radius_m=radius_m))
+    pieces = overlay.clip_overlay(data.groups(near=buffers), buffers, cell_size_for(radius_m))
     layer = _described(pieces, "site_id", "geoid", "vintage", "name")
     return TableStore(spark, out_dir).replace("group_piece_shapes", layer, partition_by=["vintage"])
 

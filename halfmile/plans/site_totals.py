@@ -22,13 +22,13 @@ from halfmile.operators.layers import buffer_sites
 from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import measured_pieces
 from halfmile.operators.skew import drop_unmatchable
+from halfmile.operators.spatial_join import cell_size_for
 from halfmile.plans import inputs
 from halfmile.plans.inputs import STUDY_YEAR, Inputs, Side, Survey
 from halfmile.runtime import concurrently, materialize
 from halfmile.sources.csv_files import export_csv, read_export
 from halfmile.sources.loading import load_batches
 from halfmile.sources.store import TableStore, Warehouse
-from halfmile.sources.tables import table_fingerprint
 
 NEW_SITES_FROM = datetime(2015, 10, 1, tzinfo=timezone.utc)
 
@@ -44,11 +44,12 @@ class Layer:
     zone_area: str
     piece_area: str
 
-    def pieces(self, data: Inputs, buffers: DataFrame) -> DataFrame:
-        zones = data.blocks() if self.table == "census_blocks" else data.groups(self.vintage)
-        keys = [name for name in zones.columns if name != "polygons"]
-        pieces = measured_pieces(zones, buffers.select("site_id", "name", "outline"), self.zone_area, self.piece_area)
-        return pieces.select("site_id", *keys, "name", self.zone_area, self.piece_area, "area_proportion")
+    def pieces(self, data: Inputs, buffers: DataFrame, radius_m: float = HALF_MILE_M) -> DataFrame:
+        """Clip the layer by a stored table of buffers of this radius."""
+        zones, areas = data.zones(self.table, self.vintage, near=buffers), (self.zone_area, self.piece_area)
+        keys = [name for name in (self.key, "vintage") if name in zones.columns]
+        pieces = measured_pieces(zones, buffers.select("site_id", "name", "outline"), *areas, cell_size_for(radius_m))
+        return pieces.select("site_id", *keys, "name", *areas, "area_proportion")
 
 
 def group_layer(vintage: int | None = None) -> Layer:
@@ -158,7 +159,7 @@ class Study:
 
         def cut_layers() -> dict[Layer, DataFrame]:
             buffers = self._stage("site_buffers", partial(buffer_table, self.data, self.radius_m))
-            clips = {f"{layer.name}_clipped": partial(layer.pieces, self.data, buffers) for layer in layers}
+            clips = {f"{each.name}_clipped": partial(each.pieces, self.data, buffers, self.radius_m) for each in layers}
             return dict(zip(layers, concurrently(spark, (partial(self._stage, *clip) for clip in clips.items()))))
 
         def open_counts() -> dict[Measure, DataFrame]:
@@ -175,7 +176,7 @@ class Study:
     def _fingerprint(self, table: str) -> str:
         if table in self.survey_files:
             return Location(self.data.spark, self.survey_files[table]).fingerprint()
-        return table_fingerprint(self.data.spark, self.data.folder, table)
+        return self.data.fingerprint(table)
 
     def _is_current(self, table: str) -> bool:
         return self.resume and self.store.stamp(table) == self._stamp
@@ -226,18 +227,20 @@ def _estimate(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
-    utm_zone: int = DEFAULT_UTM_ZONE,
+    utm_zone: int | None = DEFAULT_UTM_ZONE,
+    index_dir: str | None = None,
     survey_csv: str | None = None,
     **options,
 ) -> DataFrame:
     survey_files = {measure.count_table: survey_csv} if survey_csv else None
-    return Study(Inputs(spark, data_dir, utm_zone), out_dir, [measure], survey_files=survey_files, **options).run()[0]
+    data = Inputs(spark, data_dir, utm_zone, index_dir)
+    return Study(data, out_dir, [measure], survey_files=survey_files, **options).run()[0]
 
 
 def residents_per_site(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Estimate the job holders who live near each site, from block counts; store and export the totals.
 
-    Options are `year` (None adds all years up), `radius_m`, `utm_zone` and `resume`.
+    Options are `year` (None adds all years up), `radius_m`, `utm_zone`, `index_dir` and `resume`.
     """
     return _estimate(RESIDENTS, spark, data_dir, out_dir, **options)
 
@@ -245,7 +248,7 @@ def residents_per_site(spark: SparkSession, data_dir: str, out_dir: str | None =
 def employees_per_site(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Estimate the people who work near each site, from block counts; store and export the totals.
 
-    Options are `year` (None adds all years up), `radius_m`, `utm_zone` and `resume`.
+    Options are `year` (None adds all years up), `radius_m`, `utm_zone`, `index_dir` and `resume`.
     """
     return _estimate(EMPLOYEES, spark, data_dir, out_dir, **options)
 
@@ -253,7 +256,7 @@ def employees_per_site(spark: SparkSession, data_dir: str, out_dir: str | None =
 def acs_population_per_site(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Estimate the 2013 population near each site, from block groups; store and export the totals.
 
-    Options are `survey_csv` (a file to read in place of the table), `radius_m`, `utm_zone` and `resume`.
+    Options are `survey_csv` (a file to read in place of the table), `radius_m`, `utm_zone`, `index_dir` and `resume`.
     """
     return _estimate(POPULATION_2013, spark, data_dir, out_dir, **options)
 
@@ -261,7 +264,7 @@ def acs_population_per_site(spark: SparkSession, data_dir: str, out_dir: str | N
 def acs_workers_per_site(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Estimate the workers who lived near each site in 2013, from block groups; store and export the totals.
 
-    Options are `survey_csv` (a file to read in place of the table), `radius_m`, `utm_zone` and `resume`.
+    Options are `survey_csv` (a file to read in place of the table), `radius_m`, `utm_zone`, `index_dir` and `resume`.
     """
     return _estimate(WORKERS_2013, spark, data_dir, out_dir, **options)
 
@@ -271,7 +274,7 @@ def decennial_population_per_site(
 ) -> DataFrame:
     """Estimate the 2010 census population near each site, from block groups; store and export the totals.
 
-    Options are `survey_csv` (a file to read in place of the table), `radius_m`, `utm_zone` and `resume`.
+    Options are `survey_csv` (a file to read in place of the table), `radius_m`, `utm_zone`, `index_dir` and `resume`.
     """
     return _estimate(POPULATION_2010, spark, data_dir, out_dir, **options)
 
@@ -283,22 +286,30 @@ def site_study(
     *,
     year: int | None = STUDY_YEAR,
     radius_m: float = HALF_MILE_M,
-    utm_zone: int = DEFAULT_UTM_ZONE,
+    utm_zone: int | None = DEFAULT_UTM_ZONE,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Run all five estimates, resuming after a stop, and set their totals side by side by site name."""
-    results = Study(Inputs(spark, data_dir, utm_zone), out_dir, year=year, radius_m=radius_m, resume=True).run()
+    data = Inputs(spark, data_dir, utm_zone, index_dir)
+    results = Study(data, out_dir, year=year, radius_m=radius_m, resume=True).run()
     stacked = union_all([totals.toDF(measure.name, "name") for measure, totals in zip(MEASURES, results)])
     return stacked.groupBy("name").agg(*(F.max(measure.name).alias(measure.name) for measure in MEASURES))
 
 
 def export_site_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, utm_zone: int = DEFAULT_UTM_ZONE, **options
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    utm_zone: int | None = DEFAULT_UTM_ZONE,
+    index_dir: str | None = None,
+    **options,
 ) -> DataFrame:
     """Export the five estimates as CSV files and return the records as read back from them.
 
     Options are those of `Study`.
     """
-    study = Study(Inputs(spark, data_dir, utm_zone), out_dir, **options)
+    study = Study(Inputs(spark, data_dir, utm_zone, index_dir), out_dir, **options)
     study.run()
 
     def read_back(file_name: str) -> DataFrame:
@@ -317,7 +328,7 @@ def deliveries_to_site_totals(
     load = partial(load_batches, data.table("delivery_lines"), warehouse, [side.family for side in inputs.SIDES])
 
     def clip() -> DataFrame:
-        return store.replace("blocks_clipped", BLOCKS.pieces(data, materialize(buffer_table(data, radius_m))))
+        return store.replace("blocks_clipped", BLOCKS.pieces(data, materialize(buffer_table(data, radius_m)), radius_m))
 
     def delivered(side: Side) -> DataFrame:
         rows = inputs.filter_slice(warehouse.read(side.family.table), year=None)

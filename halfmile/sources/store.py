@@ -9,6 +9,8 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,15 +58,38 @@ def _read(spark: SparkSession, base: str, schema: dict, parts: Sequence[str] = (
     return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in declared.names))
 
 
-def folder_name(text: str) -> Column:
-    """A text column as a partition value. Spark would take empty text for null, and some file systems ignore case."""
-    return F.expr(rf"IF({text} RLIKE r'^[A-Z0-9]+\z', {text}, concat('x-', hex({text})))")
+def to_folder_names(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Spell unusual text in these columns in hex. Spark would take empty text for null, and a disk may ignore case."""
+    spelt = r"IF({0} RLIKE r'^[A-Z0-9]+\z', {0}, concat('x-', hex({0})))"
+    return rows.withColumns({name: F.expr(spelt.format(name)) for name in _texts(rows, partition_by)})
 
 
 def from_folder_names(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Undo `folder_name` in the text columns among these. A filter on them still opens only the folders it needs."""
-    texts = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]
-    return rows.withColumns({t: F.expr(f"IF({t} LIKE 'x-%', string(unhex(substring({t}, 3))), {t})") for t in texts})
+    """Undo `to_folder_names`. A filter on these columns still opens only the folders that it needs."""
+    read = "IF({0} LIKE 'x-%', string(unhex(substring({0}, 3))), {0})"
+    return rows.withColumns({name: F.expr(read.format(name)) for name in _texts(rows, partition_by)})
+
+
+def _texts(rows: DataFrame, among: Sequence[str]) -> list[str]:
+    return [name for name, kind in rows.dtypes if name in among and kind == "string"]
+
+
+class Buckets(NamedTuple):
+    """How a table's rows are hashed into files. Tables match if they agree in all this, the free `label` too."""
+
+    number: int
+    columns: list[str]
+    label: str = ""
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that is soon forgotten. Spark knows of buckets only through its catalog."""
+    name = f"halfmile_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 class TableStore:
@@ -77,15 +102,42 @@ class TableStore:
     def is_in(self, folder: str) -> bool:
         return Location(self.spark, folder).qualified_uri() == self.root.qualified_uri()
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), stamp: str = "") -> DataFrame:
+    def replace(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), stamp: str = "", **parquet_options
+    ) -> DataFrame:
         """Make `df`, which may read the current version, the new version. Returns it as written."""
         table = self.root / name
         version = table / _next_number(table)
-        df.write.partitionBy(*partition_by).parquet(version.uri)
+        df.write.options(**parquet_options).partitionBy(*partition_by).parquet(version.uri)
         schema = df.schema.jsonValue()
         (version / _MARKER).write_text(json.dumps({"schema": schema, "stamp": stamp}))
         return _read(self.spark, version.uri, schema)
 
+    def replace_bucketed(
+        self, name: str, df: DataFrame, buckets: Buckets, sort_by: Sequence[str] = (), stamp: str = ""
+    ) -> None:
+        """Like `replace`, with one file for each bucket, sorted by these columns and then by the bucket's own."""
+        table = self.root / name
+        version = table / _next_number(table)
+        writer = df.repartition(buckets.number, *buckets.columns).write.bucketBy(buckets.number, buckets.columns)
+        with _catalog_entry(self.spark) as entry:
+            writer.sortBy(*sort_by, *buckets.columns).saveAsTable(entry, "parquet", path=version.qualified_uri())
+        marker = {"schema": df.schema.jsonValue(), "stamp": stamp, "buckets": buckets}
+        (version / _MARKER).write_text(json.dumps(marker))
+
+    def read_bucketed(self, name: str) -> tuple[DataFrame, Buckets]:
+        """A table of `replace_bucketed`, read so that Spark knows how it is partitioned already."""
+        number, marker = next(_finished(self.root / name), (None, {}))
+        if "buckets" not in marker:
+            raise FileNotFoundError(f"No bucketed table {name} in {self.root.uri}")
+        buckets, schema = Buckets(*marker["buckets"]), StructType.fromJson(marker["schema"]).toNullable()
+        path = json.dumps((self.root / f"{name}/{number}").qualified_uri(), ensure_ascii=False)
+        with _catalog_entry(self.spark) as entry:
+            self.spark.sql(f"""
+                CREATE TABLE {entry} ({schema.toDDL()}) USING parquet LOCATION {path}
+                CLUSTERED BY ({", ".join(buckets.columns)}) INTO {buckets.number} BUCKETS""")
+            return self.spark.table(entry).select(schema.names), buckets
+
     def replace_parts(self, name: str, df: DataFrame, part: Column, stamp: str, keep_others: bool = True) -> DataFrame:
         """Like `replace`, but write only the parts that `df` has rows for; the others are shared, not copied."""
         table = self.root / name
@@ -130,7 +182,7 @@ class Warehouse:
     """Tables that only grow. A load adds to several of them, and shows in all or in none.
 
     Each marker lists the loads of every table so far, so a read opens one however many there are. A
-    table's earlier loads may have been compacted into one folder, whose rows keep their load's number.
+    table's earlier loads may have been compacted into other folders, whose rows keep their load's number.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -149,7 +201,7 @@ class Warehouse:
         return next((int(number) for number, _ in _finished(self._loads)), 0)
 
     def contents(self) -> dict[str, dict]:
-        """Each table's `fields` by name, any `compacted` folder, the `loads` since, and the last load's `stamp`."""
+        """Each table's `fields` by name, its `compacted` folders, the `loads` since, and the last load's `stamp`."""
         return next((marker["tables"] for _, marker in _finished(self._loads)), {})
 
     def tables(self) -> set[str]:
@@ -167,7 +219,7 @@ class Warehouse:
         table, base, parts = self.contents().get(name, _NO_TABLE), f"{self.root.uri}/{name}", []
         schema, compacted = {"fields": [*table["fields"].values(), _LOAD_FIELD]}, table.get("compacted")
         if compacted and compacted["last_load"] > after:
-            rows = _read(self.spark, f"{base}/{compacted['folder']}", schema)
+            rows = _read(self.spark, base, schema, compacted["folders"])
             parts.append(from_folder_names(rows, compacted["partition_by"]).where(F.col("load") > after))
         if loads := [f"load={number}" for number in table["loads"] if int(number) > after]:
             parts.append(_read(self.spark, base, schema, loads))
@@ -187,7 +239,7 @@ class Warehouse:
         loads, compacted = source([f"load={number}" for number in table["loads"]]), table.get("compacted")
         if not compacted:
             return loads.unionByName(source([]))
-        return loads.unionByName(from_folder_names(source([compacted["folder"]]), compacted["partition_by"]))
+        return loads.unionByName(from_folder_names(source(compacted["folders"]), compacted["partition_by"]))
 
     def read(self, name: str) -> DataFrame:
         table = self.find(name)
@@ -211,12 +263,14 @@ class Load:
         self._schemas[name] = df.schema.jsonValue()
         return _read(self._warehouse.spark, path, self._schemas[name])
 
-    def compact_into(self, name: str, partition_by: Sequence[str]) -> str:
-        """A new folder that takes the place of all of a table's loads at `commit`. Fill it with its numbered rows."""
-        table, folder = self._warehouse.contents()[name], f"compacted={self._number}"
-        last_load = int(table["loads"][-1]) if table["loads"] else table["compacted"]["last_load"]
-        self._compacted[name] = {"folder": folder, "last_load": last_load, "partition_by": list(partition_by)}
-        return f"{self._warehouse.root.uri}/{name}/{folder}"
+    def compaction_folder(self, name: str) -> Location:
+        """A new folder for a table's numbered rows, which no reader sees before `supersede` and `commit`."""
+        return self._warehouse.root / f"{name}/compacted={self._number}"
+
+    def supersede(self, name: str, last_load: int, partition_by: Sequence[str], kept: Sequence[str]) -> None:
+        """Let the compaction folder, and the `kept` folders of earlier ones, stand for the loads up to `last_load`."""
+        folders = [*kept, f"compacted={self._number}"]
+        self._compacted[name] = {"folders": folders, "last_load": last_load, "partition_by": list(partition_by)}
 
     def commit(self, stamp: str = "") -> None:
         """Make the additions visible. A load that a later one has overtaken fails, as no reader would see it."""
@@ -224,7 +278,8 @@ class Load:
             raise RuntimeError(f"Another load into {self._warehouse.root.uri} finished first; run this one again")
         tables = self._warehouse.contents()
         for name, compacted in self._compacted.items():
-            tables[name] |= {"compacted": compacted, "loads": []}
+            later = [number for number in tables[name]["loads"] if int(number) > compacted["last_load"]]
+            tables[name] |= {"compacted": compacted, "loads": later}
         for name, schema in self._schemas.items():
             earlier = tables.get(name, _NO_TABLE)
             fields = {field["name"]: field for field in schema["fields"]} | earlier["fields"]

@@ -50,6 +50,22 @@ SCHEMAS = {
 }
 
 
+class MapLayer(NamedTuple):
+    """A table of features: SQL for the `name` of a row's layer, and its `key` and `geometry` columns."""
+
+    name: str
+    key: str
+    geometry: str
+
+
+LAYERS = {
+    "census_blocks": MapLayer("'blocks'", "geoid10", "blk_geom"),
+    "block_groups": MapLayer("concat('groups_', vintage)", "geoid", "bg_geom"),
+    "site_points": MapLayer("'sites'", "site_id", "site_geom"),
+}
+ZONE_TABLES = ("census_blocks", "block_groups")
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 

@@ -86,7 +86,7 @@ def _clip(edges: Edges, outlines: pa.StructArray, margin: float) -> tuple[Edges,
         side = first_side[edges.row] + step
         edges, cut_rows, grazed_rows = _keep_left(edges, sides.start[side], heading[side], margin)
         was_cut[cut_rows] = grazed[grazed_rows] = True
-    return _concatenate(*finished, edges), was_cut, grazed
+    return Edges.of_all(*finished, edges), was_cut, grazed
 
 
 def _sides_near(edges: Edges, outlines: pa.StructArray) -> Edges:
@@ -125,9 +125,5 @@ def _keep_left(
     leaving, exits = crossings(start_kept & ~end_kept)
     entering, entries = crossings(end_kept & ~start_kept)
     edges.end[leaving], edges.start[entering] = exits, entries
-    closed = _concatenate(edges.take(start_kept | end_kept), Edges(edges.row[leaving], exits, entries))
+    closed = Edges.of_all(edges.take(start_kept | end_kept), Edges(edges.row[leaving], exits, entries))
     return closed, edges.row[~start_kept], edges.row[np.abs(start_depth) <= _ON_THE_SIDE]
-
-
-def _concatenate(*parts: Edges) -> Edges:
-    return Edges(*(np.concatenate(column) for column in zip(*parts)))

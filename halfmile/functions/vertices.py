@@ -27,6 +27,10 @@ class Edges(NamedTuple):
     def take(self, which: np.ndarray) -> "Edges":
         return Edges(self.row[which], self.start[which], self.end[which])
 
+    @staticmethod
+    def of_all(*parts: "Edges") -> "Edges":
+        return Edges(*(np.concatenate(column) for column in zip(*parts)))
+
 
 def batched(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Wrap a function of Arrow arrays as a column function that is evaluated once per row.

@@ -199,7 +199,7 @@ def holds(shape, point):
     return sum(sign * abs(np.angle((following(ring) - point) / (ring - point)).sum()) for sign, ring in shape) > np.pi
 
 
-def assert_valid(polygons):
+def assert_valid(polygons, near=1e-13):
     """Rings are closed and simple, edges neither cross nor run along each other, and holes lie in their shell."""
     for polygon in polygons:
         assert all(len(ring) >= 4 and ring[0] == ring[-1] for ring in polygon)
@@ -210,8 +210,8 @@ def assert_valid(polygons):
     start, end = np.concatenate(rings), np.concatenate([following(ring) for ring in rings])
     heading = ((end - start) / abs(end - start))[:, None]
     first, second = (start - start[:, None]) / heading, (end - start[:, None]) / heading
-    straddles = (first.imag * second.imag < 0) & (np.minimum(abs(first.imag), abs(second.imag)) > 1e-13)
+    straddles = (first.imag * second.imag < 0) & (np.minimum(abs(first.imag), abs(second.imag)) > near)
     assert not (straddles & straddles.T).any()
     middle = (first.real + second.real) / 2
-    runs_along = (abs(first.imag) + abs(second.imag) < 1e-13) & (middle > 0) & (middle < abs(end - start)[:, None])
+    runs_along = (abs(first.imag) + abs(second.imag) < near) & (middle > 0) & (middle < abs(end - start)[:, None])
     assert runs_along.sum() == len(start)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfmile.functions.buffers import MILE_M
+from halfmile.functions.buffers import HALF_MILE_M, MILE_M
 from halfmile.functions.counts import ratio, total
 from halfmile.functions.geocodes import group_of
 from halfmile.functions.geodesy import ellipsoid_area
@@ -20,12 +20,13 @@ from halfmile.operators.apportion import (
 from halfmile.operators.layers import buffer_sites
 from halfmile.operators.merging import split_on_null_key, union_all
 from halfmile.operators.overlay import spatial_join
-from halfmile.operators.skew import lookup, top_per_group
-from halfmile.operators.spatial_join import containing_zones
+from halfmile.operators.rounding import round_tables
+from halfmile.operators.skew import drop_unmatchable, lookup, salted_join, top_per_group
+from halfmile.operators.spatial_join import cell_size_for, containing_zones
 from halfmile.plans import inputs
 from halfmile.plans.inputs import EMPLOYEES, RESIDENTS, SIDES, STUDY_YEAR, Inputs, Side
 from halfmile.runtime import concurrently, materialize
-from halfmile.sources.layouts import SLICE_TAGS
+from halfmile.sources.layouts import SLICE_TAGS, WORKER_BREAKDOWNS
 from halfmile.sources.store import TableStore
 
 
@@ -89,6 +90,41 @@ def site_job_profile(spark: SparkSession, data_dir: str, *, year: int | None = S
     return profile.where(f"side = '{EMPLOYEES.name}' OR measure IN {RESIDENTS.counts}")
 
 
+def site_rounded_breakdowns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    breakdowns: tuple[str, ...] = ("ca", "ce", "cns", "cr", "ct", "cs"),
+    year: int | None = STUDY_YEAR,
+    radius_m: float = HALF_MILE_M,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Share out each site's residents and employees by block and category, in whole numbers that add up.
+
+    Rounded one by one, small categories vanish and breakdowns miss their total. Here each site, side and
+    breakdown is a table of blocks by measures in which every cell, block and measure is within one job of
+    its exact share, and the total is the nearest whole number. Cells without a positive count have no row.
+    """
+    data, key = Inputs(spark, data_dir, index_dir=index_dir), ["geoid10"]
+    measures = {breakdown: WORKER_BREAKDOWNS[breakdown] for breakdown in breakdowns}
+    columns, pieces = sum(measures.values(), ()), data.block_pieces("site_id", radius_m=radius_m)
+    rows = union_all([data.counts(side, f"'{side.name}' AS side", *columns, year=year) for side in SIDES])
+    positive = {name: F.sum(F.when(F.col(name) > 0, F.col(name))) for name in columns}
+    arrays = (F.array(*(positive[name] for name in names)).alias(breakdown) for breakdown, names in measures.items())
+    blocks = drop_unmatchable(rows, pieces, key).groupBy("side", *key).agg(*arrays)
+    counts = materialize(blocks.unpivot(["side", *key], list(measures), "breakdown", "jobs"))
+    matches = salted_join(pieces, counts.where("array_max(jobs) > 0"), key, rows_per_task=100_000)
+    exact = materialize(matches.withColumn("jobs", F.expr("transform(jobs, count -> count * area_proportion)")))
+    names = F.create_map(*(F.lit(item) for breakdown, of in measures.items() for item in (breakdown, list(of))))
+    measure = names[F.col("breakdown")][F.col("place")].alias("measure")
+    return (
+        round_tables(exact, ["site_id", "side", "breakdown"], "geoid10", "jobs")
+        .select("site_id", "side", *key, "breakdown", F.posexplode("jobs").alias("place", "jobs"))
+        .where("jobs IS NOT NULL")
+        .select("site_id", "side", *key, measure, "breakdown", "jobs")
+    )
+
+
 def site_slice_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the residents and employees around each site for every loaded year, job type and segment."""
     data = Inputs(spark, data_dir)
@@ -125,7 +161,8 @@ def site_distance_bands(
     data, key = Inputs(spark, data_dir), ["site_id", "quarter_miles"]
     bands = data.sites().select("site_id", "centre", F.explode(F.lit(list(quarter_miles))).alias("quarter_miles"))
     buffers = buffer_sites(bands, F.col("quarter_miles") * (MILE_M / 4)).select(*key, "outline")
-    totals = _side_totals(spatial_join(data.blocks(), buffers), data.both_counts(year=year), *key)
+    pieces = spatial_join(data.blocks(), buffers, cell_size_for(max(quarter_miles) * MILE_M / 4))
+    totals = _side_totals(pieces, data.both_counts(year=year), *key)
     outwards = Window.partitionBy("site_id").orderBy("quarter_miles")
     added = {f"added_{side.name}": F.col(side.name) - F.lag(side.name, 1, 0).over(outwards) for side in SIDES}
     return bands.select(key).join(totals, key, "left").fillna(0).withColumns(added)

@@ -19,6 +19,7 @@ from halfmile.operators.merging import union_all
 from halfmile.operators.skew import lookup
 from halfmile.runtime import materialize, spread
 from halfmile.sources import layouts
+from halfmile.sources.compaction import TARGET_FILE_BYTES, compact
 from halfmile.sources.csv_files import file_names_under, read_folder
 from halfmile.sources.layouts import Family
 from halfmile.sources.loading import DELIVERED_FILES, EACH_FILE, WHOLE_BATCH, judged_files, load_batches
@@ -29,6 +30,7 @@ from halfmile.sources.tables import read_table
 _log = logging.getLogger(__name__)
 
 _EMPLOYMENT_FAMILIES = (*layouts.YEARLY_FAMILIES, layouts.CROSSWALK)
+_JOBS = {layouts.OD: "s000", layouts.RAC: "c000", layouts.WAC: "c000"}
 
 
 class MissingFilesError(FileNotFoundError):
@@ -138,12 +140,37 @@ def load_landing_folder(spark: SparkSession, data_dir: str, out_dir: str | None
     return rows.agg(F.count("*").alias("rows_loaded"), total("jobs").alias("jobs"))
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str, *, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite all that was loaded into a folder as a few large files per year, job type and segment.
+
+    No row changes. Returns each slice of the flow, residence and workplace tables as it is read back.
+    """
+    warehouse, tags = Warehouse(spark, data_dir), layouts.SLICE_TAGS
+    families = [family for family in layouts.YEARLY_FAMILIES if family.table in warehouse.tables()]
+    if not families:
+        raise FileNotFoundError(f"No counts were loaded into {data_dir}")
+    compact(warehouse, target_bytes)
+
+    def slices(family: Family) -> DataFrame:
+        rows = warehouse.read(family.table).select("*", "_metadata.file_path", "_metadata.file_size")
+        parts = rows.groupBy(F.lit(family.name).alias("source"), *tags, "file_path", "file_size", "batch_id")
+        return parts.agg(F.count("*").alias("rows"), total(_JOBS[family]).alias("jobs"))
+
+    files = F.collect_set(F.struct("file_path", "file_size"))
+    return union_all([slices(family) for family in families]).groupBy("source", *tags).agg(
+        F.sum("rows").alias("row_count"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.sum("jobs").alias("jobs"),
+        F.size(files).cast("long").alias("files"),
+        F.aggregate(files["file_size"], F.lit(0).cast("long"), lambda so_far, size: so_far + size).alias("file_bytes"),
+    )
+
+
 def _published(warehouse: Warehouse, families: Sequence[Family]) -> DataFrame:
     """The file, `family` and `jobs` of every row in these families' tables."""
-    jobs = {layouts.OD: "s000", layouts.RAC: "c000", layouts.WAC: "c000"}
     return union_all(
         [
-            warehouse.read(each.table).selectExpr(*FILE, f"'{each.name}' AS family", f"{jobs.get(each, 0)} AS jobs")
+            warehouse.read(each.table).selectExpr(*FILE, f"'{each.name}' AS family", f"{_JOBS.get(each, 0)} AS jobs")
             for each in families
         ]
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from halfmile.plans import audits, commuting, geography, loads, map_layers, releases
+from halfmile.plans import audits, commuting, geography, indexed_maps, layer_exchange, loads, map_layers, releases
 from halfmile.streaming import deliveries, totals
 from tests.conftest import also_on_sample_tables
 from tests.support.compare import assert_rows
@@ -21,6 +21,8 @@ JOBS = [
     geography.district_job_totals,
     geography.geography_rollup,
     geography.industry_location_quotients,
+    indexed_maps.build_zone_index,
+    layer_exchange.export_spatial_layers,
     loads.file_catalog,
     loads.manifest_file_names,
     loads.missing_files,

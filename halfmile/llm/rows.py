@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfmile.operators.skew import sparse_lookup
+from halfmile.runtime import materialize, materialize_and_measure, release
+
 _CARRIED = "row:"
 
 
@@ -57,3 +60,32 @@ def with_group_totals(
     partial = salted.groupBy(*parts).agg(*(F.expr(f"{how}({of}) AS {name}") for name, (how, of) in totals.items()))
     merged = (F.expr(f"{how}({name})").over(group).alias(name) for name, (how, _) in totals.items())
     return salted.join(partial.select(*parts, *merged).where(having).hint("merge"), parts).drop("salt")
+
+
+def ranked(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `rank` from 0 in its `group`, which is never null, and the group's number of `rows`.
+
+    A group is sorted over as many tasks as it needs, even if all its rows are equal. Each task numbers
+    its own stretch, and only the stretches' lengths meet. Rows that tie are ranked in any order.
+    """
+    told_apart = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
+    keys = [group, *order, "place"]
+    ordered = told_apart.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    numbers = {"place": F.monotonically_increasing_id(), "task": F.spark_partition_id()}
+    placed = materialize(ordered.withColumns(numbers))
+    release(told_apart)
+    stretches = placed.groupBy(group, "task").agg(F.max("place").alias("last"), F.count("*").alias("length"))
+    whole = Window.partitionBy(group)
+    shift = F.sum("length").over(whole.orderBy("task")) - 1 - F.col("last")
+    shifts = stretches.select(group, "task", shift.alias("shift"), F.sum("length").over(whole).alias("rows"))
+    joined = placed.join(shifts.hint("merge"), [group, "task"])
+    return joined.withColumn("rank", F.col("place") + F.col("shift")).drop("place", "task", "shift")
+
+
+def short_and_long(rows: DataFrame, group: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that have at most `limit`, and those of the others if there are any."""
+    sizes = rows.groupBy(group).count()
+    long, found = materialize_and_measure(sizes.where(F.col("count") > limit).select(group), groups=F.count("*"))
+    if not found["groups"]:
+        return rows, None
+    return sparse_lookup(rows, long, [group], "left_anti"), sparse_lookup(rows, long, [group], "left_semi")

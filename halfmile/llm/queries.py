@@ -3,6 +3,11 @@
 The folder holds `documents`, `labels`, `benchmark`, `pages` and `conversations` as `<name>.parquet`.
 """
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +15,13 @@ from halfmile.llm import (
     chat,
     classifier,
     decontamination,
+    fingerprints,
     jaccard,
     line_dedup,
+    merkle,
     mixing,
     quality_rules,
+    repair,
     sharding,
     substrings,
     warc,
@@ -24,6 +32,7 @@ from halfmile.sources.store import output_folder
 from halfmile.sources.tables import table_path
 
 SHARDS = 40
+_REPAIR_COUNTS = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -141,3 +150,59 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
         sha256("trained").alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def repair_report(turns: DataFrame, expected: DataFrame, segment_turns: int = repair.SEGMENT_TURNS) -> DataFrame:
+    """The faults, the cheapest edits and a digest of the repaired turns of each `conv_id` that is `expected`.
+
+    A conversation of which no turn is left has zeros, an empty audit and the digest of empty text.
+    """
+    lines = F.expr("transform(turns, turn -> concat(turn.role, ':', turn.text))")
+    segments = repair.repair_conversations(turns, segment_turns).withColumn("lines", lines).drop("turns")
+    digest = F.sha2(F.array_join("lines", "\n"), 256).alias("repaired_sha256")
+    whole = segments.where("whole").select("conv_id", *_REPAIR_COUNTS, "audit", digest)
+    in_order = segments.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    reports = whole.unionByName(in_order.mapInArrow(_joined_segments, whole.schema.toNullable()))
+    ids = expected.select(F.col("conv_id").alias("id")).distinct()
+    found = ids.join(reports.hint("merge"), F.col("id").eqNullSafe(F.col("conv_id")), "left")
+    nothing = {**dict.fromkeys(_REPAIR_COUNTS, 0), "audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return found.drop("conv_id").withColumnRenamed("id", "conv_id").fillna(nothing)
+
+
+def _joined_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest cannot be taken in parts, so a long conversation streams through it one segment at a time."""
+    segments = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for conv_id, parts in groupby(segments, key=lambda segment: segment["conv_id"]):
+        counts, audits, digest, separator = dict.fromkeys(_REPAIR_COUNTS, 0), [], hashlib.sha256(), ""
+        for (segment,) in (part.to_pylist() for part in parts):
+            counts = {name: so_far + (segment[name] or 0) for name, so_far in counts.items()}
+            audits.append(segment["audit"])
+            for line in segment["lines"]:
+                digest.update((separator + line).encode())
+                separator = "\n"
+        values = {**counts, "audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
+        yield pa.record_batch({"conv_id": conv_id, **{name: [value] for name, value in values.items()}})
+
+
+def fingerprint_report(docs: DataFrame) -> DataFrame:
+    """Fingerprint each `text` and its `edited_text`, and say how alike it is to that and to the `next_text`."""
+    own, edited, following = (fingerprints.fingerprint(F.col(name)) for name in ("text", "edited_text", "next_text"))
+    return docs.select(
+        "doc_id",
+        F.expr("bigint(length(nvl(text, ''))) AS n_chars"),
+        F.expr("sha2(nvl(edited_text, ''), 256) AS edited_sha256"),
+        own.alias("fingerprint"),
+        edited.alias("edited_fingerprint"),
+        fingerprints.likeness(own, edited).alias("near_edited"),
+        fingerprints.likeness(own, following).alias("near_next"),
+    )
+
+
+def manifest_report(docs: DataFrame) -> DataFrame:
+    """Build the manifest of the documents, and verify each one with the `received_text` in place of its text."""
+    received = merkle.leaf_of(*(F.col("received_text" if name == "text" else name) for name in merkle.FIELDS))
+    manifest, witness = merkle.build_manifest(docs, carry={"received": received}), F.col("witness")
+    proof = F.sha2(merkle.siblings(witness), 256).alias("proof_sha256")
+    folded = merkle.folded_root(F.col("received"), witness).alias("folded_root")
+    report = manifest.select("doc_id", "leaf", "subroot", "root", proof, folded)
+    return report.withColumn("verified", F.col("folded_root") == F.col("root"))

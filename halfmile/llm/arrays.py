@@ -70,11 +70,11 @@ class Words:
     """The words of some UTF-8 texts, split at ASCII white space, as ranges of one buffer.
 
     Word `i` is `data[starts[i]:ends[i]]`. Text `t` begins at `offsets[t]`, and has the `counts[t]`
-    words from `bounds[t]` on.
+    words from `bounds[t]` on. Without knowing the `key`, nobody can write two words that hash alike.
     """
 
-    def __init__(self, texts: Sequence[bytes]):
-        self.texts = texts
+    def __init__(self, texts: Sequence[bytes], key: int = 0):
+        self.texts, self._key = texts, np.uint64(key % 2**64)
         # The padding lets eight bytes be read from the start of any word.
         self.data = b" ".join([b"", *texts, b" " * 8])
         self.bytes = np.frombuffer(self.data, np.uint8)
@@ -85,12 +85,14 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     @classmethod
-    def slabs(cls, texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, "Words"]]:
+    def slabs(
+        cls, texts: pa.Array | pa.ChunkedArray, lower: bool = False, key: int = 0
+    ) -> Iterator[tuple[int, "Words"]]:
         """The index of the first text and the words of each slab of whole texts. `lower` affects A-Z only."""
         slab = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // SLAB_BYTES
         for first, end in pairwise(run_bounds(slab).tolist()):
             plain = [text or b"" for text in texts[first:end].cast(pa.large_binary()).to_pylist()]
-            yield first, cls([text.lower() for text in plain] if lower else plain)
+            yield first, cls([text.lower() for text in plain] if lower else plain, key)
 
     @cached_property
     def text_of(self) -> np.ndarray:
@@ -113,7 +115,7 @@ class Words:
 
         def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
             left = left.astype(np.uint64)
-            return mix((blocks[at] << (64 - 8 * np.minimum(left, 8))) + left * _GOLDEN)
+            return mix(mix((blocks[at] << (64 - 8 * np.minimum(left, 8))) ^ self._key) + left * _GOLDEN)
 
         lengths = self.ends - self.starts
         hashes, long = hashed(self.starts, lengths), np.flatnonzero(lengths > 8)

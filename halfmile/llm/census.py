@@ -4,13 +4,18 @@ A corpus has about as many features as words, too many to shuffle a row for each
 dealt into chunks, a chunk sends each bucket of features one row with all of its counts, and the
 bucket answers with the features that occur more than once. A feature costs four bytes per chunk that
 has it, however frequent it is. Chunks depend on content alone, so a retried task repeats itself.
+
+With many chunks, each writing to every bucket would make their number squared in rows. Counts then
+travel in hops, and are summed on the way, so that no task writes to more than `MAX_FAN_OUT` others.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfmile.llm.arrays import Words, look_up, mix, pack_cells, run_bounds, unpack_cells
@@ -18,14 +23,41 @@ from halfmile.llm.rows import digest, pack, shuffle_partitions, with_salt
 from halfmile.runtime import materialize_and_measure
 
 CHUNK_BYTES = 4 << 20
+MAX_FAN_OUT = 256
 _SMALLEST_CHUNK_BYTES = 64 << 10
 _DIGESTS_REMEMBERED = 200_000
 
 Frequencies = Callable[[np.ndarray], np.ndarray]
 
 
+class Route(NamedTuple):
+    """How to reach `fan_out ** hops` buckets from as many sources, by one digit of the bucket's number per hop.
+
+    At each hop the rows of `fan_out` neighbouring sources meet, for one part in `fan_out` of the buckets
+    that are left. So every meeting is about as large as a source.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to(cls, buckets: int) -> "Route":
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= buckets)
+        return cls(next(fan_out for fan_out in count(1) if fan_out**hops >= buckets), hops)
+
+    def buckets_left(self, hop: int) -> int:
+        """How many final buckets a `bucket` stands for after so many hops."""
+        return self.fan_out ** (self.hops - hop)
+
+    def meetings(self, rows: DataFrame) -> GroupedData:
+        return rows.withColumn("meeting", F.expr(f"source div {self.fan_out}")).groupBy("meeting", "bucket")
+
+
 class DistinctTexts:
-    """Lets an operator work once per distinct text, named by its `digest`, and hand the result to every copy."""
+    """Lets an operator work once per distinct text, named by its `digest`, and hand the result to every copy.
+
+    `key` is for hashing their words. It depends on every text, so runs repeat but no author can foresee it.
+    """
 
     def __init__(self, docs: DataFrame):
         text = F.col("text")
@@ -35,8 +67,9 @@ class DistinctTexts:
                 F.min("id").alias("first_id"), F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size")
             ),
             size=F.sum("size"),
+            key=F.bit_xor(F.xxhash64("digest", "salt")),
         )
-        size = whole["size"] or 0
+        size, self.key = whole["size"] or 0, whole["key"] or 0
         self._chunks = 1 + max(size // CHUNK_BYTES, min(size // _SMALLEST_CHUNK_BYTES, shuffle_partitions(docs)))
 
     def summary(self) -> DataFrame:
@@ -61,25 +94,25 @@ class DistinctTexts:
         feature has the same count wherever it is asked for. About one in five thousand is counted
         together with another, so a count may be too high but never too low: a count of 1 is certain.
         """
-        buckets = self._chunks
+        route, key = Route.to(self._chunks), self.key
 
         def slots(values: np.ndarray) -> np.ndarray:
-            return mix(values) % np.uint64(buckets << 32)
+            return mix(values) % np.uint64(route.buckets_left(0) << 32)
 
         def slabs(texts: pa.Table) -> Iterator[tuple[Words, pa.Array]]:
             texts = pa.Table.from_batches(_unseen(texts.to_batches(), memory=len(texts)), texts.schema)
             digests = texts["digest"].combine_chunks()
-            for first, words in Words.slabs(texts["text"], lower):
+            for first, words in Words.slabs(texts["text"], lower, key):
                 yield words, digests.slice(first, len(words.texts))
 
         def report(texts: pa.Table) -> pa.Table:
             found = np.sort(np.concatenate([slots(features(words)) for words, _ in slabs(texts)]))
             runs = run_bounds(found)
             found = found[runs[:-1]]
-            return _tallies(np.full(len(found), texts["chunk"][0].as_py()), found, np.diff(runs))
+            return _tallies(np.full(len(found), texts["chunk"][0].as_py()), found, np.diff(runs), route, 1)
 
         def conclude(texts: pa.Table, answers: pa.Table) -> pa.Table:
-            _, repeated, counts = _untally(answers.sort_by("bucket"))
+            _, repeated, counts = _untally(answers.sort_by("bucket"), route, 1)
 
             def frequencies(values: np.ndarray) -> np.ndarray:
                 return look_up(repeated, counts.astype(np.int64), slots(values), 1)
@@ -88,8 +121,8 @@ class DistinctTexts:
 
         texts = self._rows.select(F.pmod(F.xxhash64("digest"), F.lit(self._chunks)).alias("chunk"), "digest", "text")
         chunks = texts.mapInArrow(_unseen, texts.schema).groupBy("chunk")
-        answers = chunks.applyInArrow(report, _TALLIES).groupBy("bucket").applyInArrow(_answer, _TALLIES)
-        return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(conclude, schema)
+        answers = _answers(chunks.applyInArrow(report, _TALLIES), route, 1)
+        return chunks.cogroup(answers.groupBy("source")).applyInArrow(conclude, schema)
 
 
 def _unseen(batches: Iterator[pa.RecordBatch], memory: int = _DIGESTS_REMEMBERED) -> Iterator[pa.RecordBatch]:
@@ -103,33 +136,59 @@ def _unseen(batches: Iterator[pa.RecordBatch], memory: int = _DIGESTS_REMEMBERED
         yield batch.take(pa.array(fresh.values(), pa.int64()))
 
 
-# A slot is a bucket number followed by a 32-bit mark. A row holds one chunk's ascending marks of one bucket.
-_TALLIES = "chunk bigint, bucket bigint, marks binary, counts binary"
+# A slot is a bucket number followed by a mark. A row holds one source's ascending marks of one bucket.
+_TALLIES = "source bigint, bucket bigint, marks binary, counts binary"
+
 
+def _answers(reports: DataFrame, route: Route, hop: int) -> DataFrame:
+    """Tell each source the totals of those of its slots that are not unique."""
 
-def _tallies(chunks: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
-    buckets = (slots >> 32).astype(np.int64)
-    rows = run_bounds(chunks, buckets)
+    def pass_on(received: pa.Table) -> pa.Table:
+        slots, counts = _summed(*_untally(received, route, hop)[1:])
+        return _tallies(np.full(len(slots), received["meeting"][0].as_py()), slots, counts, route, hop + 1)
+
+    def pass_back(received: pa.Table, later: pa.Table | None) -> pa.Table:
+        sources, slots, counts = _untally(received, route, hop)
+        known = _summed(slots, counts) if later is None else _untally(later.sort_by("bucket"), route, hop + 1)[1:]
+        totals = look_up(*known, slots, 1)
+        return _tallies(*(column[totals > 1] for column in (sources, slots, totals)), route, hop)
+
+    meetings = route.meetings(reports)
+    if hop == route.hops:
+        return meetings.applyInArrow(lambda received: pass_back(received, None), _TALLIES)
+    later = _answers(meetings.applyInArrow(pass_on, _TALLIES), route, hop + 1)
+    senders = later.withColumn("sent_from", F.expr(f"bucket div {route.fan_out}")).groupBy("source", "sent_from")
+    return meetings.cogroup(senders).applyInArrow(pass_back, _TALLIES)
+
+
+def _summed(slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, which = np.unique(slots, return_inverse=True)
+    return distinct, np.bincount(which, counts)
+
+
+def _mark_size(route: Route, hop: int) -> tuple[np.uint64, int]:
+    """The number of slots in a bucket after so many hops, and the bytes that it takes to tell them apart."""
+    slots = route.buckets_left(hop) << 32
+    return np.uint64(slots), ((slots - 1).bit_length() + 7) // 8
+
+
+def _tallies(sources: np.ndarray, slots: np.ndarray, counts: np.ndarray, route: Route, hop: int) -> pa.Table:
+    per_bucket, width = _mark_size(route, hop)
+    buckets, marks = np.divmod(slots, per_bucket)
+    rows = run_bounds(sources, buckets)
     return pa.table(
         {
-            "chunk": chunks[rows[:-1]],
-            "bucket": buckets[rows[:-1]],
-            "marks": pack_cells(slots.astype(np.uint32), rows),
+            "source": sources[rows[:-1]],
+            "bucket": buckets[rows[:-1]].astype(np.int64),
+            "marks": pack_cells(marks.view(np.uint8).reshape(-1, 8)[:, :width], rows * width),
             "counts": pack_cells(np.minimum(counts, 2**32 - 1).astype(np.uint32), rows),
         }
     )
 
 
-def _untally(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    (marks, lengths), (counts, _) = (unpack_cells(tallies[name], np.uint32) for name in ("marks", "counts"))
-    chunks, buckets = (np.repeat(tallies[name].to_numpy(), lengths) for name in ("chunk", "bucket"))
-    return chunks, (buckets.astype(np.uint64) << 32) | marks, counts
-
-
-def _answer(reports: pa.Table) -> pa.Table:
-    """Tell each chunk the total of those of its marks that are not unique."""
-    chunks, slots, counts = _untally(reports)
-    _, which = np.unique(slots, return_inverse=True)
-    totals = np.bincount(which, counts)[which]
-    repeated = totals > 1
-    return _tallies(chunks[repeated], slots[repeated], totals[repeated])
+def _untally(tallies: pa.Table, route: Route, hop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    (per_bucket, width), (counts, lengths) = _mark_size(route, hop), unpack_cells(tallies["counts"], np.uint32)
+    marks = np.zeros((len(counts), 8), np.uint8)
+    marks[:, :width] = unpack_cells(tallies["marks"], np.uint8)[0].reshape(-1, width)
+    sources, buckets = (np.repeat(tallies[name].to_numpy(), lengths) for name in ("source", "bucket"))
+    return sources, buckets.astype(np.uint64) * per_bucket + marks.view(np.uint64).ravel(), counts

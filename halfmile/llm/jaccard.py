@@ -30,25 +30,32 @@ _LEAST_TOKENS_PER_SET = 256
 
 
 def jaccard_join(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    block_tokens: int = BLOCK_TOKENS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
     Words are split at ASCII white space, with A-Z lowered. A set holds the distinct runs of
-    `shingle_words` words, as 64-bit hashes; a shorter text is one shingle. Adds `n_shingles`, the
-    number of other rows linked, `n_links`, and `component_id`, the smallest id that links lead to.
+    `shingle_words` words of a whole text, however long, as keyed 64-bit hashes; a shorter text is one
+    shingle. Adds `n_shingles` and `component_id`, the smallest id that links lead to, in place of any
+    columns of those names. `count_links` adds `n_links`, the number of other rows linked. That can take
+    every pair of a large family of near copies, which its component alone does not.
 
     A null or wordless text has an empty set, links with nothing, and is its own component. Repeated
     rows link like any copies. Rows with a null id link too; a component of only those has a null id.
+    An empty table stays empty.
     """
     texts = DistinctTexts(docs)
-    components = _components(texts, _scheme(threshold, shingle_words), block_tokens, count_links=True)
+    components = _components(texts, _scheme(threshold, shingle_words), block_tokens, count_links)
     empty = F.col("size") == 0
     return unpack(
         texts.attach(components),
         n_shingles=F.col("size"),
         component_id=F.when(empty, F.col("id")).otherwise(F.col("head.id")),
-        n_links=F.when(empty, 0).otherwise(F.col("links")),
+        **({"n_links": F.when(empty, 0).otherwise(F.col("links"))} if count_links else {}),
     )
 
 

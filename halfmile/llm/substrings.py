@@ -14,6 +14,7 @@ Edges are labelled with fingerprints instead of words.
 
 from collections.abc import Iterator
 from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.llm.arrays import Words, combine, doublings, look_up, pack_cells, run_bounds, unpack_cells
-from halfmile.llm.census import DistinctTexts, Frequencies
+from halfmile.llm.census import DistinctTexts, Frequencies, Route
 from halfmile.llm.expressions import merged_spans, total_length
 from halfmile.llm.rows import shuffle_partitions, unpack
 from halfmile.runtime import materialize, materialize_and_measure, release
@@ -31,6 +32,7 @@ SUFFIXES_PER_GROUP = 400_000
 # At most this many prefixes of one length are lengthened, which bounds what is sent to every task.
 MAX_HEAVY_PREFIXES = 2_000_000
 _SMALLEST_GROUP = 2_000
+_DEALT = "source bigint, bucket bigint, leaves binary"
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -44,7 +46,8 @@ def remove_repeated_passages(
     `n_words`, `n_removed` and the maximal `removed_spans` (`start` from 0, `length`), all in words.
 
     A null text stays null and has no words. Rows with equal ids take nothing from each other, and a
-    row with a null id neither loses words nor makes others lose them.
+    row with a null id neither loses words nor makes others lose them. Texts of any length are searched
+    whole. Results replace columns of their names, and an empty table stays empty.
     """
     if min_words < 1:
         raise ValueError("A repeat has at least one word")
@@ -54,7 +57,7 @@ def remove_repeated_passages(
         _anchored_passages(texts, min_words).join(owners.where("first_id IS NOT NULL").hint("merge"), "digest"),
         suffixes=F.sum("suffixes"),
     )
-    repeats = _repeat_starts(passages, whole["suffixes"] or 0, min_words, suffixes_per_group)
+    repeats = _repeat_starts(passages, whole["suffixes"] or 0, _Windows(min_words, texts.key), suffixes_per_group)
     spans = merged_spans(F.collect_list("start"), min_words).alias("spans")
     verdicts = materialize(owners.join(repeats.groupBy("first_id", "tag").agg(spans), ["first_id", "tag"], "left"))
     release(passages)
@@ -113,7 +116,20 @@ def _leaf_type(min_words: int) -> np.dtype:
     `flanks` is a hash of the words before and after the path, and 0 at either end of a passage.
     """
     path = ("path", np.uint32, len(doublings(min_words)) + 1)
-    return np.dtype([path, ("flanks", np.uint64), ("first_id", np.int64), ("tag", np.int64), ("start", np.int32)])
+    place = [("first_id", np.int64), ("tag", np.int64), ("start", np.int32)]
+    return np.dtype([path, ("flanks", np.uint64), *place, ("group", np.uint32)])
+
+
+class _Windows(NamedTuple):
+    """How many words a repeat has at least, and the key for hashing them."""
+
+    min_words: int
+    key: int
+
+    def suffixes(self, batches: Iterator[pa.RecordBatch], levels: int | None = None) -> Iterator["_Suffixes"]:
+        for batch in batches:
+            for first, words in Words.slabs(batch["passage"], key=self.key):
+                yield _Suffixes(batch[first:], words, self.min_words, levels)
 
 
 class _Suffixes:
@@ -125,12 +141,6 @@ class _Suffixes:
         by_length = islice(words.window_hashes(min_words), levels)
         self.prefixes = np.stack([hashes[self._at] for hashes in by_length]).view(np.int64)
 
-    @classmethod
-    def of(cls, batches: Iterator[pa.RecordBatch], min_words: int, levels: int | None = None) -> Iterator["_Suffixes"]:
-        for batch in batches:
-            for first, words in Words.slabs(batch["passage"]):
-                yield cls(batch[first:], words, min_words, levels)
-
     def column(self, name: str) -> np.ndarray:
         return self._passages[name].to_numpy()[self._words.text_of[self._at]]
 
@@ -148,10 +158,10 @@ class _Suffixes:
 class _HeavyPrefixes:
     """The top of the tree: the prefixes with too many suffixes for a group, and the smallest id below each."""
 
-    def __init__(self, passages: DataFrame, min_words: int, limit: int):
+    def __init__(self, passages: DataFrame, windows: _Windows, limit: int):
         self.levels: list[Broadcast] = []
-        for _ in doublings(min_words):
-            counted = passages.mapInArrow(self._counter(min_words), "prefix bigint, suffixes bigint, first_id bigint")
+        for _ in doublings(windows.min_words):
+            counted = passages.mapInArrow(self._counter(windows), "prefix bigint, suffixes bigint, first_id bigint")
             totals = counted.groupBy("prefix").agg(F.sum("suffixes").alias("suffixes"), F.min("first_id").alias("id"))
             heavy = totals.where(F.col("suffixes") > limit).toArrow().sort_by("prefix")
             if not len(heavy):
@@ -174,9 +184,9 @@ class _HeavyPrefixes:
             return np.full(len(whole_windows), _NO_ID)
         return look_up(*self.levels[-1].value, whole_windows, _NO_ID)
 
-    def _counter(self, min_words: int):
+    def _counter(self, windows: _Windows):
         def count_extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for suffixes in _Suffixes.of(batches, min_words, len(self.levels) + 1):
+            for suffixes in windows.suffixes(batches, len(self.levels) + 1):
                 below = self.depths(suffixes.prefixes) == len(self.levels)
                 longer = pa.table({"prefix": suffixes.prefixes[-1, below], "id": suffixes.column("first_id")[below]})
                 counts = longer.group_by("prefix", use_threads=False).aggregate([("id", "count"), ("id", "min")])
@@ -185,35 +195,53 @@ class _HeavyPrefixes:
         return count_extensions
 
 
-def _repeat_starts(passages: DataFrame, suffixes: int, min_words: int, suffixes_per_group: int) -> DataFrame:
+def _repeat_starts(passages: DataFrame, suffixes: int, windows: _Windows, suffixes_per_group: int) -> DataFrame:
     """The `start` of enough windows to cover all that each text (`first_id`, `tag`) repeats from smaller ids."""
     capacity = min(suffixes_per_group, max(_SMALLEST_GROUP, suffixes // (2 * shuffle_partitions(passages))))
-    groups = 1 + suffixes // capacity
-    heavy = _HeavyPrefixes(passages, min_words, limit=max(capacity // 2, suffixes // MAX_HEAVY_PREFIXES))
+    groups, min_words = 1 + suffixes // capacity, windows.min_words
+    route = Route.to(groups)
+    heavy = _HeavyPrefixes(passages, windows, limit=max(capacity // 2, suffixes // MAX_HEAVY_PREFIXES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in _Suffixes.of(batches, min_words):
+        for slab in windows.suffixes(batches):
             leaves, prefixes = slab.leaves(), slab.prefixes
             # A heavy whole window is a deep node already, whose leaves may go anywhere.
             scattered = combine(prefixes[-1].view(np.uint64), leaves["tag"].astype(np.uint64)).view(np.int64)
-            group = np.vstack([prefixes, scattered])[heavy.depths(prefixes), np.arange(len(leaves))] % groups
-            order = np.argsort(group, kind="stable")
-            cells = run_bounds(group[order])
-            yield pa.record_batch({"group": group[order][cells[:-1]], "leaves": pack_cells(leaves[order], cells)})
+            subtree = np.vstack([prefixes, scattered])[heavy.depths(prefixes), np.arange(len(leaves))]
+            leaves["group"] = subtree % groups
+            yield from _sent_on(leaves, scattered[0] % groups, route.buckets_left(1)).to_batches()
+
+    def relay(hop: int):
+        def pass_on(meeting: pa.Table) -> pa.Table:
+            leaves, _ = unpack_cells(meeting["leaves"], _leaf_type(min_words))
+            return _sent_on(leaves, meeting["meeting"][0].as_py(), route.buckets_left(hop))
+
+        return pass_on
 
     def search(group: pa.Table) -> pa.Table:
         leaves, nodes = deep_nodes(unpack_cells(group["leaves"], _leaf_type(min_words))[0], min_words)
-        windows = np.ascontiguousarray(leaves["path"][nodes[:-1], -2:]).view(np.int64).ravel()
+        labels = np.ascontiguousarray(leaves["path"][nodes[:-1], -2:]).view(np.int64).ravel()
         ids, sizes = leaves["first_id"], np.diff(nodes)
         earliest_here = np.repeat(np.minimum.reduceat(ids, nodes[:-1]), sizes)
-        repeats = ids > np.minimum(earliest_here, np.repeat(heavy.first_ids(windows, min_words), sizes))
+        repeats = ids > np.minimum(earliest_here, np.repeat(heavy.first_ids(labels, min_words), sizes))
         earliest_flanks = np.repeat(np.maximum.reduceat(leaves["flanks"] * (ids == earliest_here), nodes[:-1]), sizes)
         goes_on = (ids > earliest_here) & (leaves["flanks"] == earliest_flanks) & (earliest_flanks != 0)
         covering = leaves[repeats & (~goes_on | (leaves["start"] % min_words == 0))]
         return pa.table({name: covering[name].copy() for name in ("first_id", "tag", "start")})
 
-    dealt = passages.mapInArrow(deal, "group bigint, leaves binary")
-    return dealt.groupBy("group").applyInArrow(search, "first_id bigint, tag bigint, start int")
+    dealt = passages.mapInArrow(deal, _DEALT)
+    for hop in range(2, route.hops + 1):
+        dealt = route.meetings(dealt).applyInArrow(relay(hop), _DEALT)
+    return route.meetings(dealt).applyInArrow(search, "first_id bigint, tag bigint, start int")
+
+
+def _sent_on(leaves: np.ndarray, source: int, groups_per_bucket: int) -> pa.Table:
+    """One row for each bucket of groups that some of these leaves belong to."""
+    leaves = leaves[np.argsort(leaves["group"], kind="stable")]
+    buckets = leaves["group"].astype(np.int64) // groups_per_bucket
+    rows = run_bounds(buckets)
+    sources = np.full(len(rows) - 1, source)
+    return pa.table({"source": sources, "bucket": buckets[rows[:-1]], "leaves": pack_cells(leaves, rows)})
 
 
 def deep_nodes(leaves: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:

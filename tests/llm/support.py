@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns.
 CLASHING = ("row:text", "id", "salt", "digest", "document", "spans", "origin", "verdict", "cut", "head", "a.b `c`")
+# Two texts of one word each, crafted so that a hash that adds a word's length to its bytes would confuse them.
+LOOKALIKES = list(enumerate(bytes.fromhex(word).decode() * 50 for word in ("ebb085307061707020", "2dd0af29dba70e20")))
 
 
 def words_of(text):

@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halfmile.llm import jaccard
+from halfmile.llm import census, jaccard
 from halfmile.llm.arrays import Words
 from halfmile.llm.prefixes import PrefixScheme
-from tests.llm.support import bag, documents, edited, lower, prose, results, words_of
+from tests.llm.support import LOOKALIKES, bag, documents, edited, lower, prose, results, words_of
 
 
 def shingles(text, width=5):
@@ -64,7 +64,7 @@ def rows():
 @pytest.mark.parametrize("block_tokens", [jaccard.BLOCK_TOKENS, 2_000], ids=["whole families", "cores and blocks"])
 def test_join_equals_brute_force(spark, rows, block_tokens):
     docs = documents(spark, rows).withColumn("component_id", F.lit("stale"))
-    joined = jaccard.jaccard_join(docs, block_tokens=block_tokens)
+    joined = jaccard.jaccard_join(docs, block_tokens=block_tokens, count_links=True)
     assert results(joined, "doc_id", "text", "n_shingles", "component_id", "n_links") == bag(brute_force(rows))
 
 
@@ -92,18 +92,39 @@ def test_pages_from_one_template_are_not_compared_whether_they_link_or_not(spark
     linking = [prose(1, 204) + [f"a{page}-{i}" for i in range(20 + page % 6)] for page in range(300)]
     apart = [prose(2, 204) + [f"b{page}-{i}" for i in range(26 + page % 20)] for page in range(300)]
     docs = documents(spark, list(enumerate(map(" ".join, linking + apart))))
-    joined = jaccard.jaccard_join(docs, block_tokens=5_000)
+    joined = jaccard.jaccard_join(docs, block_tokens=5_000, count_links=True)
     assert results(joined, "component_id", "n_links") == bag([(0, 299)] * 300 + [(i, 0) for i in range(300, 600)])
     assert meetings[0][0] == 0 and meetings[0][1] > 30
 
 
 def test_a_tight_family_of_near_copies_is_linked_without_comparing_its_members(spark, meetings):
     texts = [" ".join(edited(prose(1, 300), seed, min(seed, 1))) for seed in range(600)]
-    joined = jaccard.jaccard_join(documents(spark, list(enumerate(texts))), block_tokens=5_000)
+    joined = jaccard.jaccard_join(documents(spark, list(enumerate(texts))), block_tokens=5_000, count_links=True)
     assert results(joined, "component_id", "n_links") == [(0, 599)] * 600
     assert meetings[0][0] == 0 and meetings[0][1] > 30
 
 
+def test_components_of_a_loose_family_need_no_comparing_either(spark, meetings):
+    texts = [" ".join(edited(prose(1, 300), seed, 5 * bool(seed))) for seed in range(1_000)]
+    joined = jaccard.jaccard_join(documents(spark, list(enumerate(texts))), block_tokens=5_000)
+    assert results(joined, "component_id") == [(0,)] * 1_000
+    assert meetings[0][0] == 0 and meetings[0][1] > 30
+
+
+def test_counts_that_travel_in_several_hops_give_the_same_components(spark, rows, monkeypatch, configure):
+    configure({"spark.sql.shuffle.partitions": "7"})
+    monkeypatch.setattr(census, "MAX_FAN_OUT", 2)
+    hops, answers = [], census._answers
+    monkeypatch.setattr(census, "_answers", lambda sent, *rest: hops.append(sent.count()) or answers(sent, *rest))
+    joined = jaccard.jaccard_join(documents(spark, rows), block_tokens=2_000)
+    assert results(joined, "doc_id", "text", "n_shingles", "component_id") == bag(row[:4] for row in brute_force(rows))
+    assert hops == [16, 16, 16]
+
+
+def test_words_whose_bytes_and_lengths_add_up_alike_do_not_link(spark):
+    assert results(jaccard.jaccard_join(documents(spark, LOOKALIKES)), "component_id") == [(0,), (1,)]
+
+
 def test_empty_table(spark):
     assert results(jaccard.jaccard_join(documents(spark, [])), "component_id") == []
 

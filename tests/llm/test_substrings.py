@@ -1,9 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from halfmile.llm import substrings
-from tests.llm.support import bag, documents, edited, prose, results, spans_of, words_of
+from halfmile.llm import census, substrings
+from tests.llm.support import LOOKALIKES, bag, documents, edited, prose, results, spans_of, words_of
 
 
 def brute_force(rows, width):
@@ -50,6 +51,16 @@ def test_removals_equal_brute_force(spark, rows, group):
     assert outcome(cut) == bag(brute_force(rows, 50))
 
 
+def test_leaves_that_travel_in_several_hops_and_stale_result_columns(spark, rows, monkeypatch):
+    monkeypatch.setattr(census, "MAX_FAN_OUT", 3)
+    docs = documents(spark, rows).withColumns(dict.fromkeys(("N_WORDS", "removed_spans"), F.lit("stale")))
+    assert outcome(substrings.remove_repeated_passages(docs, suffixes_per_group=2_000)) == bag(brute_force(rows, 50))
+
+
+def test_words_whose_bytes_and_lengths_add_up_alike_are_no_repeat(spark):
+    assert results(substrings.remove_repeated_passages(documents(spark, LOOKALIKES)), "n_removed") == [(0,), (0,)]
+
+
 def test_short_windows_over_few_words(spark):
     rows = [(seed, " ".join(prose(seed, seed * 3, vocabulary=4))) for seed in range(30)]
     cut = substrings.remove_repeated_passages(documents(spark, rows), min_words=5, suffixes_per_group=40)

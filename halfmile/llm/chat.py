@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfmile.llm.expressions import let
-from halfmile.llm.rows import shuffle_partitions
-from halfmile.operators.skew import sparse_lookup
-from halfmile.runtime import materialize, materialize_and_measure, release
+from halfmile.llm.rows import ranked, short_and_long
 
 TURN_START, TURN_END, ROLE_LINE_FEED = "<|im_start|>", "<|im_end|>\n", "<|lf|>"
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -81,12 +79,16 @@ class PartVisitor:
 
 
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant", segment_turns: int = 1024
+    turns: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    trained_role: str = "assistant",
+    segment_turns: int | None = None,
 ) -> DataFrame:
     """Flatten turns (`conv_id`, `turn`, `role`, an array of `parts`) into training texts.
 
-    Gives a row per `conv_id` and `segment` of `segment_turns` turn numbers, so that an endless
-    conversation is spread over tasks. Its segments, joined in order, are the whole of it. A row has:
+    Gives a row per `conv_id`. Where one might be too long for a task, set `segment_turns`: a conversation
+    with more turns than that is then cut after every so many, whatever their numbers, into rows with a
+    `segment` from 0. Joined in order they are its text exactly, placeholders included. A row has:
 
     - `whole`, if it is its conversation's only segment;
     - `n_turns` and the formatted `text`;
@@ -95,21 +97,20 @@ def format_conversations(
     - `attachments` in order: `placeholder` (such as `<|image_1|>`), its `start`, `kind`, `uri`, `tokens`;
     - `attachment_tokens`, the sum of the token counts that are known.
 
-    Null roles, texts and lists of parts are empty. Null ids make one conversation, and null turn
-    numbers a null segment, which comes last. Rows that tie on `turn` are all kept, in the order of
-    their roles and parts. A conversation in which that would overfill a segment is cut by rows instead;
-    where those cuts fall may differ between runs. Other columns are ignored, and an empty table gives no rows.
+    Null roles, texts and lists of parts are empty, and no text is shortened. Null ids make one
+    conversation, and null turn numbers come last. Rows that tie on `turn` are all kept, in the order of
+    their roles and parts. Other columns are ignored, whatever they are called, and an empty table gives no rows.
     """
-    if segment_turns < 1:
+    if segment_turns is not None and segment_turns < 1:
         raise ValueError("A segment has at least one turn")
     segment = Window.partitionBy("conv_id", "segment").orderBy(*_turn_order())
-    numbered = _in_segments(turns, segment_turns).withColumn("turn_no", F.row_number().over(segment))
+    numbered = _in_segments(turns, visitor, segment_turns).withColumn("turn_no", F.row_number().over(segment))
     heading = F.concat(F.lit(TURN_START), F.regexp_replace(escape(F.col("role")), "\n", ROLE_LINE_FEED), F.lit("\n"))
     pieces = F.concat(
         F.array(visitor.piece(heading)), F.transform("parts", visitor.visit), F.array(visitor.piece(TURN_END))
     )
     flat = numbered.select(
-        *("conv_id", "segment", "whole", "turn_no"),
+        *("conv_id", "segment", "whole", "attached_before", "turn_no"),
         F.when(F.col("role") == trained_role, F.size("parts")).otherwise(0).alias("trained_parts"),
         F.posexplode(pieces).alias("part_no", "piece"),
     )
@@ -148,43 +149,30 @@ def _turn_order() -> list[Column]:
     return [F.asc_nulls_last("turn"), F.col("role"), F.col("parts")]
 
 
-def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Give each turn a `segment` of at most `segment_turns` rows. Only ids and turn numbers are counted for it."""
-    rows = turns.select(
-        "conv_id",
-        F.struct("conv_id").alias("conversation"),
-        F.expr(f"turn div {segment_turns} AS segment"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("parts", F.array()).alias("parts"),
+def _in_segments(turns: DataFrame, visitor: PartVisitor, segment_turns: int | None) -> DataFrame:
+    """Give each turn its `segment`, and the number of attachments in the segments before it."""
+    rows = turns.selectExpr(
+        "conv_id", "struct(conv_id) AS conversation", "turn", "nvl(role, '') AS role", "nvl(parts, array()) AS parts"
     )
-    segments = rows.groupBy("conversation", "segment").count().groupBy("conversation")
-    sizes = segments.agg(F.count("*").alias("segments"), (F.max("count") > segment_turns).alias("overfull"))
-    split, found = materialize_and_measure(
-        sizes.where("segments > 1 OR overfull").drop("segments"), overfull=F.count_if("overfull")
-    )
-    rows = sparse_lookup(rows, split, ["conversation"], "left").withColumn("whole", F.isnull("overfull"))
-    if not found["overfull"]:
-        return rows
-    return rows.where("overfull IS NOT TRUE").unionByName(_cut_by_rows(rows.where("overfull"), segment_turns))
-
-
-def _cut_by_rows(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Sort turns over many tasks, even if they are all equal, and begin a `segment` every so many rows of a task."""
-    told_apart = materialize(turns.withColumn("copy", F.monotonically_increasing_id()))
-    order = ["conv_id", *_turn_order(), "copy"]
-    ordered = told_apart.repartitionByRange(shuffle_partitions(turns), *order).sortWithinPartitions(*order)
-    segment = F.expr(f"monotonically_increasing_id() div {segment_turns}")
-    cut = materialize(ordered.withColumn("segment", segment).drop("copy"))
-    release(told_apart)
-    return cut
+    short, long = short_and_long(rows, "conversation", segment_turns) if segment_turns else (rows, None)
+    whole = short.selectExpr("*", "0L AS segment", "true AS whole", "0L AS attached_before")
+    if long is None:
+        return whole
+    key = ["conversation", "segment"]
+    cut = ranked(long, "conversation", _turn_order()).selectExpr("*", f"rank div {segment_turns} AS segment")
+    attached = F.size(F.filter("parts", lambda part: visitor.visit(part)["kind"].isNotNull()))
+    before = F.sum("attached").over(Window.partitionBy("conversation").orderBy("segment")) - F.col("attached")
+    offsets = cut.groupBy(*key).agg(F.sum(attached).alias("attached")).withColumn("attached_before", before)
+    segments = cut.join(offsets.hint("merge"), key).withColumn("whole", F.lit(False))
+    return whole.unionByName(segments.select(whole.columns))
 
 
 def _assemble(pieces: DataFrame) -> DataFrame:
     """Number the placeholders, place every piece, and join them. All of it stays in the turns' partitions."""
     order = Window.partitionBy("conv_id", "segment").orderBy("turn_no", "part_no")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    placeholder = F.concat(F.lit("<|"), "kind", F.lit("_"), F.count("kind").over(so_far).cast("string"), F.lit("|>"))
+    number = F.col("attached_before") + F.count("kind").over(so_far)
+    placeholder = F.concat(F.lit("<|"), "kind", F.lit("_"), number.cast("string"), F.lit("|>"))
     written = pieces.withColumn("placeholder", placeholder)
     written = written.withColumn("written", F.concat_ws("", "placeholder", "text"))
     ends = {"char_end": F.length("written"), "byte_end": F.octet_length("written")}

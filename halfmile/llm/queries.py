@@ -52,7 +52,7 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.8 on five-word shingles."""
     joined = jaccard.jaccard_join(read(spark, data_dir, "documents"))
-    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+    return joined.select("doc_id", "n_shingles", "component_id")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,34 +120,18 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
     parsed = chat.parse_turns(F.col("text"))
     lines = F.transform(parsed, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    segments = formatted.select(
+    read_back = formatted.select(
         "conv_id",
-        "segment",
-        "whole",
-        F.size(parsed).alias("n_turns"),
-        F.length("text").alias("chars"),
-        F.array_join(lines, "").alias("turns"),
+        lines.alias("lines"),
         chat.trained_text(F.col("text"), F.col("loss_spans")).alias("trained"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
-    # A digest cannot be taken in parts, so only conversations of several segments send their texts on.
-    digested = {name: F.expr(f"IF(whole, sha2({name}, 256), {name})") for name in ("turns", "trained")}
-    segments = segments.withColumns({"loss_chars": F.length("trained"), **digested})
-    conversations = segments.groupBy("conv_id", "whole").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("loss_chars").alias("loss_chars"),
-        F.sum("chars").alias("formatted_chars"),
-        F.expr("sort_array(collect_list(struct(segment IS NULL, segment, turns, trained))) AS read_back"),
-    )
-
-    def sha256(name: str) -> Column:
-        return F.expr(f"IF(whole, read_back[0].{name}, sha2(array_join(read_back.{name}, ''), 256))")
-
-    return conversations.select(
+    return read_back.selectExpr(
         "conv_id",
-        "n_turns",
-        sha256("turns").alias("turns_sha256"),
-        "loss_chars",
-        sha256("trained").alias("loss_sha256"),
+        "bigint(size(lines)) AS n_turns",
+        "sha2(array_join(lines, ''), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
         "formatted_chars",
     )
 

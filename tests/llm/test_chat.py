@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from halfmile.llm import chat
+from halfmile.llm import rows as row_helpers
 from tests.llm.support import assert_native, documents
 
 SCHEMA = f"conv_id bigint, turn bigint, role string, parts array<{chat.PART}>"
@@ -59,7 +60,7 @@ def test_hostile_texts_and_odd_rows_read_back_exactly(spark):
         said = "".join((part or {}).get("text") or "" for part in parts or [])
         turns[conv_id].append((role or "", said))
         trained[conv_id] += said if role == "assistant" else ""
-    formatted = chat.format_conversations(documents(spark, rows[::-1], SCHEMA), segment_turns=200)
+    formatted = chat.format_conversations(documents(spark, rows[::-1], SCHEMA), segment_turns=5)
     read_back = formatted.orderBy(F.asc_nulls_last("segment")).select(
         "conv_id", "n_turns", chat.parse_turns(F.col("text")), chat.trained_text(F.col("text"), F.col("loss_spans"))
     )
@@ -73,26 +74,46 @@ def test_hostile_texts_and_odd_rows_read_back_exactly(spark):
 
 def test_conversations_whose_turn_numbers_tie_or_lack_are_cut_into_bounded_segments(spark, monkeypatch, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    materialize = chat.materialize
-    monkeypatch.setattr(chat, "materialize", lambda df: assert_native(df) or materialize(df))
+    materialize = row_helpers.materialize
+    monkeypatch.setattr(row_helpers, "materialize", lambda df: assert_native(df) or materialize(df))
     said = {
         None: sorted((i % 3, ("user", "assistant")[i % 2], f"reused id {i:03d}") for i in range(300)),
         1: [(5, "user", "first")] + [(None, "assistant", "again")] * 900,
         2: [(turn, "user", "just fits") for turn in range(50)],
-        3: [(49, "user", "before a cut"), (50, "assistant", "after it")],
+        3: [(49, "user", "numbered high"), (50, "assistant", "but short")],
     }
     rows = [(conv_id, turn, role, [text(words)]) for conv_id, turns in said.items() for turn, role, words in turns]
     formatted = chat.format_conversations(documents(spark, rows[::-1], SCHEMA), segment_turns=50)
     read_back = formatted.select("segment", "conv_id", "whole", F.spark_partition_id(), chat.parse_turns(F.col("text")))
     found, tasks = defaultdict(list), defaultdict(set)
     for _, conv_id, whole, task, turns in sorted(read_back.collect(), key=lambda row: row.segment):
-        assert len(turns) <= 50 and whole == (conv_id == 2)
+        assert len(turns) <= 50 and whole == (conv_id in (2, 3))
         found[conv_id] += map(tuple, turns)
         tasks[conv_id].add(task)
     assert found == {conv_id: [turn[1:] for turn in turns] for conv_id, turns in said.items()}
     assert len(tasks[1]) > 1
 
 
+def test_turn_numbers_never_cut_a_conversation(spark):
+    rows = [(1, 1023, "user", [text("Ask")]), (1, 1024, "assistant", [text("Answer")])]
+    rows += [(2, 1_700_000_000_000 + 9_999 * turn, "user", [text("Tick")]) for turn in range(3_000)]
+    formatted = chat.format_conversations(documents(spark, rows, SCHEMA))
+    assert sorted(map(tuple, formatted.select("conv_id", "whole", "n_turns").collect())) == [(1, 1, 2), (2, 1, 3_000)]
+
+
+def test_segments_join_to_the_whole_text_under_any_partitioning(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(1, n // 700, "user", [text(str(n % 50)), {"type": "image", "uri": f"{n % 9}.png"}]) for n in range(3_000)]
+    turns = documents(spark, rows, SCHEMA)
+    (whole,) = chat.format_conversations(turns).collect()
+    first, second = (
+        chat.format_conversations(dealt, segment_turns=256).orderBy("segment").collect()
+        for dealt in (turns, turns.repartition(7))
+    )
+    assert first == second and len(first) == 12 and "".join(row.text for row in first) == whole.text
+    assert len({item.placeholder for row in first for item in row.attachments}) == 3_000
+
+
 def test_a_visitor_can_add_a_type(spark):
     class WithVideo(chat.PartVisitor):
         def visit_video(self, part):

@@ -5,6 +5,9 @@ it has all of them, so with the shingles in order of rarity the prefix that must
 one alone (Chaudhuri, Ganti and Kaushik, 2006). That shingle's offset tells where the window would
 start. Starts that leave it no room are dropped, and the rest are verified on the window's words.
 
+Rarity is judged within the benchmark, so the prefixes are known before the corpus is read, and a stock
+phrase of many items is never joined at all.
+
 Where the benchmark's shingles or the documents that quote them are too many to broadcast, Bloom
 filters keep the rest of the corpus out of the shuffles.
 """
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 
 from halfmile.llm.expressions import let, sliding, total_length, union_of_spans, words_of
 from halfmile.llm.rows import digest, document_key, pack, unpack
-from halfmile.operators.skew import drop_unmatchable, lookup, sparse_lookup
-from halfmile.runtime import materialize, release, spread
+from halfmile.operators.skew import drop_unmatchable, join_aggregate, lookup, sparse_lookup
+from halfmile.runtime import materialize, materialize_and_measure, release, spread
 
 # Anything but ASCII punctuation, white space and control characters. Java matches negated ranges far more slowly.
 WORD = r"[\p{Alnum}\P{ASCII}]+"
@@ -37,6 +40,8 @@ def find_contamination(
 
     Null and empty texts have no words, and neither hit nor are hit. Repeated items count once; one
     with a null id hits but is not listed. Each document is judged alone, so ids may be null or repeat.
+    Texts of any length are searched whole. Results replace columns of their names, an empty corpus stays
+    empty, and an empty benchmark hits nothing.
     """
     rows = pack(spread(docs), document=document_key(), n_words=F.size(words_of(F.col("text"), WORD)).cast("long"))
     found = _findings(docs, benchmark, window_words).drop("n_words")
@@ -75,11 +80,11 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataF
         raise ValueError("A window has at least one word")
     texts = docs.select(document_key().alias("document"), "text")
     windows = materialize(_windows(benchmark, window_words))
-    shingles = _window_shingles(windows)
-    sightings = materialize(_sightings(spread(texts), shingles))
-    prefixes = materialize(_rarest_shingles(shingles, sightings))
+    prefixes, found = materialize_and_measure(_prefixes(windows), widths=F.expr("bit_or(shiftleft(1, width))"))
+    widths = [width for width in range(1, SHINGLE_WORDS + 1) if (found["widths"] or 0) >> width & 1]
+    positions = _positions(spread(texts), widths or [SHINGLE_WORDS])
     candidates = materialize(
-        lookup(sightings, prefixes, ["shingle"])
+        sparse_lookup(positions, prefixes.drop("width"), ["shingle"])
         .withColumn("start", F.col("position") - F.col("offset"))
         .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
         .groupBy("document", "n_words")
@@ -93,7 +98,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataF
         .groupBy("document", "n_words")
         .agg(covered.alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    release(windows, sightings, prefixes, candidates)
+    release(windows, prefixes, candidates)
     return findings
 
 
@@ -108,40 +113,38 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.where("passage != ''").distinct()
 
 
-def _window_shingles(windows: DataFrame) -> DataFrame:
-    """The shingles of each passage with their `offset`. A passage too short for one is its own shingle."""
+def _prefixes(windows: DataFrame) -> DataFrame:
+    """Each passage's rarest `shingle` and its `offset`. A passage too short for a shingle is its own.
+
+    Rarest is what the fewest items have, and among those the longest, as long words are the rare ones.
+    From here on a passage is its digest, so that a count of rows bounds the size of a broadcast.
+    """
     words, width = F.split("passage", " "), F.least("length", F.lit(SHINGLE_WORDS))
-    hashes = F.coalesce(*(F.when(width == n, sliding(words, n, F.xxhash64)) for n in range(1, SHINGLE_WORDS + 1)))
-    passages = windows.select("passage", F.size(words).alias("length")).distinct()
-    return passages.select("*", width.alias("width"), F.posexplode(hashes).alias("offset", "shingle"))
+
+    def described(*of: Column) -> Column:
+        return F.struct(F.xxhash64(*of).alias("shingle"), F.octet_length(F.concat(*of)).alias("size"))
+
+    every = F.coalesce(*(F.when(width == n, sliding(words, n, described)) for n in range(1, SHINGLE_WORDS + 1)))
+    shingles = windows.withColumn("length", F.size(words)).select("*", F.posexplode(every).alias("offset", "one"))
+    shingles = shingles.select("item_id", digest(F.col("passage")).alias("passage"), "length", "offset", "one.*")
+    items = shingles.groupBy("shingle").agg(F.count_distinct("item_id").alias("items"))
+    return (
+        join_aggregate(shingles, items, "shingle")
+        .groupBy("passage", "length")
+        .agg(F.expr("min(struct(items, -size AS size, shingle, offset)) AS rarest"))
+        .select("rarest.shingle", "rarest.offset", "length", "passage", width.alias("width"))
+    )
 
 
-def _sightings(texts: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Every `position` at which a document has a shingle of the benchmark."""
-    widths = sorted(row.width for row in shingles.select("width").distinct().collect()) or [SHINGLE_WORDS]
+def _positions(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The `shingle` of each width at every `position` of every document. They are joined where they arise."""
 
     def by_width(words: Column) -> Column:
         n_words = F.size(words).cast("long").alias("n_words")
         return F.array(*(F.struct(n_words, sliding(words, n, F.xxhash64).alias("hashes")) for n in widths))
 
     hashed = texts.select("document", F.inline(let(_words(F.col("text")), by_width)))
-    positions = hashed.select("document", "n_words", F.posexplode("hashes").alias("position", "shingle"))
-    return sparse_lookup(positions, shingles.select("shingle").distinct(), ["shingle"])
-
-
-def _rarest_shingles(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The prefix of each passage. One with a shingle that the corpus lacks cannot occur, and has none.
-
-    From here on a passage is its digest, so that a count of rows bounds the size of a broadcast.
-    """
-    frequencies = sightings.groupBy("shingle").count()
-    return (
-        shingles.join(frequencies, "shingle", "left")
-        .groupBy("passage", "length")
-        .agg(F.expr("min(struct(coalesce(count, 0) AS frequency, shingle, offset)) AS rarest"))
-        .where("rarest.frequency > 0")
-        .select("rarest.shingle", "rarest.offset", "length", digest(F.col("passage")).alias("passage"))
-    )
+    return hashed.select("document", "n_words", F.posexplode("hashes").alias("position", "shingle"))
 
 
 def _verified(words: Column) -> Column:

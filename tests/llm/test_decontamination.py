@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfmile.llm import decontamination
 from halfmile.operators import skew
@@ -93,6 +94,21 @@ def test_nested_touching_and_overlapping_hits_of_all_lengths_merge(spark):
     assert results(found, *COLUMNS) == bag(brute_force(rows, items))
 
 
+def test_a_stock_phrase_of_many_items_is_never_stored(spark, monkeypatch):
+    phrase, stored, materialize = "which of the following is true ", [], decontamination.materialize
+    items = [(seed, phrase + " ".join(prose(seed, 9))) for seed in range(50)]
+    rows = [*((doc_id, phrase * 20) for doc_id in range(300)), (300, items[7][1])]
+
+    def watched(table):
+        stored.extend(table.select("document.id").collect() if "document" in table.columns else [])
+        return materialize(table)
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    docs = documents(spark, rows).withColumns(dict.fromkeys(("N_HIT", "contaminated"), F.lit("stale")))
+    found = decontamination.find_contamination(docs, documents(spark, items, ITEMS))
+    assert results(found, *COLUMNS) == bag(brute_force(rows, items)) and {row.id for row in stored} == {300}
+
+
 def test_empty_tables(spark, tables):
     for rows, items in (([], tables[1]), ([(1, "lone")], [])):
         found = decontamination.find_contamination(documents(spark, rows), documents(spark, items, ITEMS))

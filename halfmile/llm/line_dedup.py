@@ -17,6 +17,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     A null text stays null and has no lines. Null ids come last, and different texts under one id are
     ordered by their hash. Rows with the same id and text are one document, and get the same result.
+    Texts of any length are taken whole. Results replace columns of their names; an empty table stays empty.
     """
     if window_lines < 1:
         raise ValueError("A window has at least one line")

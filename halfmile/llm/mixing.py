@@ -37,7 +37,8 @@ def mix_sources(
     mix, and repeated rows draw alike. A null source is a source of its own, `None` in `weights`.
 
     Adds the source's `target_weight` and `rate`, the `copy` number from 0, and a `shuffle_key` in
-    [0, 1) by which the result is ordered, within partitions and across them.
+    [0, 1) by which the result is ordered, within partitions and across them. These replace columns of
+    their names. A text of any length is copied whole, and an empty table stays empty.
     """
     if temperature <= 0 or epochs < 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("The temperature must be positive, and neither epochs nor weights negative")

@@ -69,6 +69,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iter
     - `n_repeat_words`, the words in any five-word window that the text has twice or more.
 
     A null text counts as empty, with all counts 0. Each row is judged alone, so ids may be null or repeat.
+    The counts cover a text of any length. Results replace columns of their names; an empty table stays empty.
     """
 
     def judge(counts: Column) -> Column:

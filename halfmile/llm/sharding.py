@@ -32,11 +32,12 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None, siz
     with even shards is taken, so a very large group does not leave other shards empty.
 
     Null texts have no bytes, and share the group of the empty text. Ids may be null or repeat; each
-    row gets its own slot. With fewer groups than shards, some shards are empty.
+    row gets its own slot. With fewer groups than shards, some shards are empty, and an empty table stays
+    empty. A text of any length lies whole in one shard. Results replace columns of their names.
     """
     if shards < 1:
         raise ValueError("There is at least one shard")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_OVERHEAD if size is None else size
+    size = _default_size() if size is None else size
     group = F.col("text") if group is None else group
     rows = pack(docs, id=F.col("doc_id"), digest=digest(group), size=F.greatest(size.cast("long"), F.lit(1)))
     rows = with_salt(rows, "id")
@@ -52,10 +53,31 @@ def assign_shards(docs: DataFrame, shards: int, group: Column | None = None, siz
     return unpack(placed, size=F.col("size"), shard=F.col("shard"), slot=F.col("first_slot") + within_part)
 
 
+def assign_shuffled_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """`assign_shards` for training, where every row is a group of its own, even among copies of a document.
+
+    Shards and slots then follow a random order that repeats on every run, and copies meet only by chance.
+    """
+    document = digest(F.concat_ws(":", F.col("doc_id").cast("string"), "text"))
+    rows = pack(docs, doc_id=F.col("doc_id"), document=document, size=_default_size())
+    copy = F.row_number().over(Window.partitionBy("document").orderBy("size"))
+    group = F.concat(F.hex("document"), F.col("copy").cast("string"))
+    placed = assign_shards(rows.withColumn("copy", copy), shards, group, F.col("size"))
+    return unpack(placed, **{name: F.col(name) for name in ("size", "shard", "slot")})
+
+
+def in_slot_order(assigned: DataFrame) -> DataFrame:
+    """Arrange a stored table so that, written in a folder per shard, its files taken by name are in `slot` order."""
+    return assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+
+
 def write_shards(assigned: DataFrame, out_dir: str) -> None:
-    """Write a new folder `shard=<n>` per shard. Its Parquet files, taken by name, are in `slot` order."""
-    ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(out_dir)
+    """Write a new folder `shard=<n>` per shard, `in_slot_order`."""
+    in_slot_order(assigned).write.partitionBy("shard").parquet(out_dir)
+
+
+def _default_size() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_OVERHEAD
 
 
 def _lay_out(parts: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def test_removals_equal_brute_force(spark, width):
     texts += [f"top {seed}\nhome\nabout\ncontact\nend {seed}" for seed in range(300)]
     texts += ["\n".join(prose(seed, 4 * seed, vocabulary=5)) for seed in range(12)] + ["\n".join(prose(1, 30_000, 40))]
     rows = [*enumerate(texts), (7, texts[7]), (None, "a\nb\nc\nnew")]
-    cut = remove_repeated_lines(documents(spark, rows), width)
+    cut = remove_repeated_lines(documents(spark, rows).selectExpr("*", "'stale' AS N_Lines"), width)
     assert results(cut, *COLUMNS) == brute_force(rows, width)
     assert_native(cut)
 

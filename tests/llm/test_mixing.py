@@ -1,23 +1,53 @@
 import math
 from collections import Counter
+from functools import reduce
 from itertools import accumulate, count, product
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from halfmile.llm.mixing import mix_sources, poisson_quantile
 from tests.llm.support import assert_native, documents, results
+from tests.support.compare import rows_of
 
 SCHEMA = "doc_id bigint, text string, source string"
 SIZES = {"web": 9_000, "books": 800, None: 200, "unwanted": 50}
 ROWS = [(i, "word " * (1 + i % 9), source) for i, source in enumerate(Counter(SIZES).elements())]
 
 
-def test_quantiles_equal_the_summed_distribution(spark):
-    def exact(rate, chance):
-        terms = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(terms)) if total > chance)
+def exact(rate, chance):
+    terms = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count())
+    return next(k for k, total in enumerate(accumulate(terms)) if total > chance)
+
+
+def brute_force(rows, epochs):
+    """The mix in its order. Spark hashes several values by seeding each with the hash so far."""
+
+    def hashed(*values):
+        return reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), (v for v in values if v is not None), 42)
+
+    def long(number):
+        return None if number is None else (number % 2**64).to_bytes(8, "little")
 
+    sizes, mixed = Counter(), []
+    for _, text, source in rows:
+        sizes[source] += max(len((text or "").encode()), 1)
+    for doc_id, text, source in rows:
+        rate = math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values())) * epochs * sizes.total() / sizes[source]
+        draw = hashed(bytes(4), long(doc_id), None if text is None else text.encode())
+        for copy in range(exact(rate, (draw >> 11) / 2**53)):
+            mixed.append(((hashed(long(draw), long(copy)) >> 11) / 2**53, doc_id, text, source, copy))
+    return sorted(mixed, key=lambda row: row[0])
+
+
+def test_the_mix_and_its_order_equal_brute_force(spark):
+    rows = [*ROWS[::20], *[(None, None, None), (-1, "", "books"), (-2, "é " * 20_000, "long")] * 2]
+    mixed = mix_sources(documents(spark, rows, SCHEMA), epochs=3)
+    assert rows_of(mixed.select("shuffle_key", "doc_id", "text", "source", "copy")) == brute_force(rows, 3)
+
+
+def test_quantiles_equal_the_summed_distribution(spark):
     cases = list(product((1e-3, 0.7, 3.0, 499.0, 501.0, 2e4), (1e-9, 0.2, 0.5, 0.9, 0.99999)))
     table = spark.createDataFrame([*cases, (0.0, 0.9)], "rate double, chance double")
     found = table.select(poisson_quantile(F.col("rate"), F.col("chance"))).collect()

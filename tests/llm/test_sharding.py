@@ -1,11 +1,12 @@
 import hashlib
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from halfmile.llm import sharding
 from tests.llm.support import bag, documents, results
@@ -62,6 +63,18 @@ def test_few_groups(spark, count, shards):
     assert len(checked_loads(spark, list(enumerate(texts(3, count))), shards)) >= min(count, shards) * 0.8
 
 
+def test_shuffled_shards_part_the_copies_and_repeat(spark):
+    rows = [*enumerate(texts(5, 300))] * 3 + [(None, None)] * 2 + [(-1, "long " * 100_000)]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(("Size", "slot", "copy"), F.lit("stale")))
+    first, second = (
+        sorted(results(sharding.assign_shuffled_shards(dealt, 5), "shard", "slot", "doc_id", "text", "size", "copy"))
+        for dealt in (docs, docs.repartition(7))
+    )
+    assert first == second and len({row[:2] for row in first}) == len(rows)
+    assert bag(row[2:] for row in first) == bag((*row, len((row[1] or "").encode()) + 16, "stale") for row in rows)
+    assert sum(a[2] == b[2] for a, b in pairwise(first)) < 10
+
+
 def test_shards_are_written_in_slot_order(spark, tmp_path):
     assigned = sharding.assign_shards(spark.createDataFrame(enumerate(texts(4, 200)), "doc_id bigint, text string"), 3)
     sharding.write_shards(assigned, str(tmp_path / "shards"))

@@ -3,12 +3,13 @@
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and `sf_dir`
 holds the tables `documents`, `labels` and `benchmark`. All stages but the last return the columns
 they were given, whatever those are called, and an empty table passes through every one of them.
+None shortens a text or judges it by a part, however long it is.
 
 As a program: `python corpus_pipeline.py DATA_DIR OUT_DIR [--master URL]`.
 """
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `size`, `shard` and `slot`. Copies share a shard, and null texts count as empty."""
-    return sharding.assign_shards(docs, SHARDS)
+    """Add each row's `size`, `shard` and `slot`, in place of any columns so named. Null texts count as empty.
+
+    Slots follow a random order of their own, in which each copy of a document is placed alone.
+    """
+    return sharding.assign_shuffled_shards(docs, SHARDS)
 
 
 STAGES = [
@@ -72,19 +76,32 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     Without `out_dir` the results are scratch tables. With it they are kept there under the stages' names,
     and another run begins at the first stage that did not finish or whose input files have changed.
+    The last is kept as a folder `shard=<n>` per shard, whose files taken by name are in slot order.
     """
     docs, made_from = read(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         before, build = docs, partial(stage, spark, docs, sf_dir)
         if out_dir:
             made_from += [name, *(table_fingerprint(spark, sf_dir, table) for table in _NEW_INPUTS.get(name, ()))]
-            docs = TableStore(spark, out_dir).ensure(name, repr(made_from), build)
+            docs = _kept(TableStore(spark, out_dir), name, repr(made_from), build)
         else:
             docs = materialize(build())
             release(before)
     return docs
 
 
+def _kept(store: TableStore, name: str, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
+    if store.stamp(name) == stamp:
+        return store.read(name)
+    result = build()
+    if not {"shard", "slot"} <= set(result.columns) or name != STAGES[-1][0]:
+        return store.replace(name, result, stamp=stamp)
+    assigned = materialize(result)
+    shards = store.replace(name, sharding.in_slot_order(assigned), ["shard"], stamp)
+    release(assigned)
+    return shards
+
+
 def yields(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
     """The `rows` and text `bytes` of each `source` in the input, `step` 0, and after each stage of a kept run."""
     store = TableStore(spark, out_dir)

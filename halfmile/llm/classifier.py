@@ -1,13 +1,17 @@
 """A quality classifier learnt from trusted positives and unlabelled text, without any negative label.
 
-A text is described by the levels of a few signals, which place it in a cell of a fixed grid. Spark
-counts the positive and the unlabelled texts of every cell over the whole corpus. The risk depends on
-nothing else, so it is minimised exactly on those counts, of which there are at most `CELLS` per fold.
+Spark first counts hashed character trigrams in the positives and in the whole corpus. That gives each
+trigram a weight, how much likelier the positives are to use it, and each text its `familiarity`, the
+mean weight of its trigrams. With a few signals of a text's form, this places it in a cell of a fixed
+grid. Spark then counts the positive and the unlabelled texts of every cell. The risk depends on nothing
+else, so it is minimised exactly on those counts, of which there are at most `CELLS` per fold.
 """
 
 import math
 import string
-from dataclasses import dataclass
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,8 @@ from pyspark.sql import functions as F
 
 from halfmile.llm.arrays import Words, combine
 from halfmile.llm.rows import pack, unpack
-from halfmile.runtime import spread
+from halfmile.operators.skew import sparse_lookup
+from halfmile.runtime import materialize, release, spread
 
 # Each signal with the values at which its level rises.
 SIGNALS = {
@@ -28,6 +33,7 @@ SIGNALS = {
     "punctuation_share": (0.005, 0.15),
     "capital_share": (0.15, 0.3),
     "digit_share": (0.2,),
+    "familiarity": tuple(step / 8 for step in range(-20, 1)),
 }
 _LEVELS = tuple(len(edges) + 1 for edges in SIGNALS.values())
 CELLS = math.prod(_LEVELS)
@@ -41,21 +47,37 @@ _BYTE_CLASSES = {
 }
 _STEPS = 1_500
 
+TRIGRAM_BUCKETS = 1 << 16
+# The weight of a trigram that no positive has, and the least that any gets.
+_UNFAMILIAR = -3.0
+# So few positives may well miss a whole language, so what they lack counts only half against the corpus.
+_FEW_POSITIVES = 50
+# Familiarity never counts against a text, and each of its steps below -1 weighs at least 1. So text that is
+# unlike everything, and therefore in neither the positives nor the corpus, does not pass on its form alone.
+_LEAST_WEIGHTS = np.array(
+    [-np.inf, *(edge < -1 if name == "familiarity" else -np.inf for name in SIGNALS for edge in SIGNALS[name])]
+)
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model with a bias and then a weight per edge in `SIGNALS`, and the estimated share of good texts."""
+    """A logistic model with a bias and then a weight per edge in `SIGNALS`, and the estimated share of good texts.
+
+    `trigrams` holds the buckets' weights as 32-bit floats, once for each of two folds of the texts. A
+    text is weighed by what the other fold taught, so a trusted text gains nothing from having been read.
+    """
 
     weights: tuple[float, ...]
     prior: float
+    trigrams: bytes = field(repr=False)
 
     def score(self, text: Column) -> Column:
-        """From 0 to 1, higher for text more like the positives. A null text scores as an empty one."""
-        by_cell = _sigmoid(_design(np.arange(CELLS)) @ np.array(self.weights))
+        """From 0 to 1, higher for text more like the positives. Null and blank texts score as an empty one."""
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(by_cell[cells_of(texts)])
+            # A matrix product would round each row by its place in the batch.
+            return pa.array(_sigmoid((_design(levels_of(texts, self.trigrams)[1:]) * self.weights).sum(1)))
 
         # Otherwise Spark scores a text twice where the score is both filtered on and kept.
         return quality_score.asNondeterministic()(text)
@@ -68,27 +90,28 @@ def fit_quality_model(unlabelled: DataFrame, positives: DataFrame) -> QualityMod
     that prior is minimised (Kiryo, Niu, du Plessis and Sugiyama, 2017). Repeated rows count each time.
     Without any positive or any unlabelled row there is nothing to tell apart: every score is 0.5.
     """
-    marked = [
-        texts.select(cell_of(F.col("text")).alias("cell"), _fold().alias("fold"), F.lit(trusted).alias("trusted"))
-        for texts, trusted in ((spread(unlabelled), False), (positives, True))
-    ]
-    counts = marked[0].unionByName(marked[1]).groupBy("cell", "fold")
-    return _fit(counts.agg(F.count_if("trusted").alias("positive"), F.expr("count_if(NOT trusted) AS unlabelled")))
+    trigrams = _trigram_weights(spread(unlabelled), positives)
+    cells = _marked(spread(unlabelled), positives).select(_cell(trigrams), "trusted").groupBy("cell")
+    counts = cells.agg(F.count_if("trusted").alias("positive"), F.expr("count_if(NOT trusted) AS unlabelled"))
+    return _fit(counts, trigrams)
 
 
 def fit_on_trusted_ids(docs: DataFrame, trusted: DataFrame) -> QualityModel:
-    """`fit_quality_model` where the positives are the documents whose `doc_id` is in `trusted`, in one scan.
+    """`fit_quality_model` where the positives are the documents whose `doc_id` is in `trusted`.
 
     Null ids and ids of no document are ignored, and an id counts once however often it is listed.
     """
-    cells = spread(docs).select("doc_id", cell_of(F.col("text")).alias("cell"), _fold().alias("fold"))
-    marked = cells.join(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id", "left")
-    counts = marked.groupBy("cell", "fold")
-    return _fit(counts.agg(F.count("trusted").alias("positive"), F.count("*").alias("unlabelled")))
+    ids = materialize(trusted.select("doc_id"))
+    model = fit_quality_model(docs, sparse_lookup(docs.select("doc_id", "text"), ids, ["doc_id"], "left_semi"))
+    release(ids)
+    return model
 
 
 def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add each text's `score`, and `predicted`: 1 from a score of 0.5 on, else 0. Only the text is looked at."""
+    """Add each text's `score`, and `predicted`: 1 from a score of 0.5 on, else 0, in place of any columns so named.
+
+    Only the text is looked at, all of it however long, so equal texts score alike. An empty table stays empty.
+    """
     scored = pack(spread(docs), score=model.score(F.col("text")))
     return unpack(scored, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
 
@@ -98,21 +121,18 @@ def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return spread(docs).where(model.score(F.col("text")) >= 0.5)
 
 
-def cell_of(text: Column) -> Column:
-    @F.arrow_udf("bigint")
-    def signal_cell(texts: pa.Array) -> pa.Array:
-        return pa.array(cells_of(texts))
-
-    return signal_cell(text)
-
-
-def cells_of(texts: pa.Array) -> np.ndarray:
-    cells = np.zeros(len(texts), np.int64)
+def levels_of(texts: pa.Array, trigrams: bytes) -> np.ndarray:
+    """A column per text: its fold, and then its level of each signal. That of `familiarity` has a fraction."""
+    levels = np.zeros((1 + len(SIGNALS), len(texts)))
     for first, words in Words.slabs(texts):
-        signals = _signals(words)
-        levels = [np.searchsorted(edges, signals[name], side="right") for name, edges in SIGNALS.items()]
-        cells[first : first + len(words.texts)] = np.ravel_multi_index(levels, _LEVELS)
-    return cells
+        fold, buckets = _trigrams(words)
+        weighed = np.add.reduceat(np.frombuffer(trigrams, np.float32)[buckets], words.offsets[:-1] - 1, dtype=float)
+        familiarity = np.where(words.counts > 0, weighed / np.diff(words.offsets), _UNFAMILIAR)
+        signals = _signals(words) | {"familiarity": familiarity}
+        found = [np.searchsorted(edges, signals[name], side="right") for name, edges in SIGNALS.items()]
+        found[-1] = np.interp(signals["familiarity"], (_UNFAMILIAR, *SIGNALS["familiarity"]), range(_LEVELS[-1]))
+        levels[:, first : first + len(fold)] = [fold, *found]
+    return levels
 
 
 def estimate_prior(design: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, fold: np.ndarray) -> float:
@@ -133,37 +153,88 @@ def estimate_prior(design: np.ndarray, positive: np.ndarray, unlabelled: np.ndar
     return float(min(1, of_unlabelled[best] / of_positive[best]))
 
 
-def minimise_risk(design: np.ndarray, good: np.ndarray, bad: np.ndarray, penalty: float) -> np.ndarray:
-    """The weights with the least logistic risk `good . loss(+) + max(0, bad . loss(-))`, by Adam.
+def risk_and_gradient(
+    design: np.ndarray, weights: np.ndarray, good: np.ndarray, bad: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The logistic risk `good . loss(+) + max(0, bad . loss(-))`, and the gradient to descend.
 
-    `bad` may hold negative masses. Where they drive its risk below zero, the step climbs back instead.
+    `bad` may hold negative masses. Where they drive its risk below zero, the gradient leads back up instead.
     """
+    margin = design @ weights
+    chance, of_bad = _sigmoid(margin), bad @ np.logaddexp(0, margin)
+    slopes = -bad * chance if of_bad < 0 else bad * chance - good * (1 - chance)
+    return good @ np.logaddexp(0, -margin) + max(of_bad, 0), design.T @ slopes
+
+
+def minimise_risk(
+    design: np.ndarray, good: np.ndarray, bad: np.ndarray, penalty: float, least: np.ndarray | float = -np.inf
+) -> np.ndarray:
+    """The weights of at least `least` with the lowest risk, by Adam. The `penalty` shrinks all but the bias."""
     weights, momentum, scale = np.zeros((3, design.shape[1]))
     for step in range(1, _STEPS + 1):
-        margin = design @ weights
-        chance = _sigmoid(margin)
-        overfitted = bad @ np.logaddexp(0, margin) < 0
-        gradient = design.T @ (-bad * chance if overfitted else bad * chance - good * (1 - chance))
+        _, gradient = risk_and_gradient(design, weights, good, bad)
         gradient[1:] += penalty * weights[1:]
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
-        weights -= 0.1 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
+        weights = np.maximum(weights - 0.1 * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9), least)
     return weights
 
 
-def _fit(counts: DataFrame) -> QualityModel:
-    table = counts.toArrow().sort_by([("cell", "ascending"), ("fold", "ascending")])
-    cell, fold, positive, unlabelled = (table[name].to_numpy() for name in ("cell", "fold", "positive", "unlabelled"))
-    design = _design(cell)
+def _marked(unlabelled: DataFrame, positives: DataFrame) -> DataFrame:
+    return unlabelled.selectExpr("text", "false AS trusted").union(positives.selectExpr("text", "true"))
+
+
+def _trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's fold, and the bucket in that fold of the trigram around each of its bytes and the blank after it."""
+    fold = np.array([zlib.crc32(text) & 1 for text in words.texts], np.uint32)
+    triples = np.ndarray(words.offsets[-1] - 1, "<u4", words.data, strides=(1,)) & 0xFFFFFF
+    # The last one would reach into the next text.
+    triples[words.offsets[1:] - 2] &= 0xFFFF
+    return fold, (triples * 0x9E3779B1 >> 16) + np.repeat(fold * TRIGRAM_BUCKETS, np.diff(words.offsets))
+
+
+def _trigram_weights(unlabelled: DataFrame, positives: DataFrame) -> bytes:
+    """The logarithm of each bucket's count in the other fold's positives over what the corpus leads one to expect."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # For the corpus and for the positives, the buckets of both folds and then the number of texts.
+        counts = np.zeros((2, slots + 1), np.int64)
+        for batch in batches:
+            for trusted in (0, 1):
+                texts = batch["text"].filter(batch["trusted"].to_numpy(zero_copy_only=False) == trusted)
+                counts[trusted, -1] += len(texts)
+                for _, words in Words.slabs(texts):
+                    counts[trusted, :-1] += np.bincount(_trigrams(words)[1], minlength=slots)
+        yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    slots = 2 * TRIGRAM_BUCKETS
+    tallies = _marked(unlabelled, positives).mapInArrow(tally, "slot bigint, count bigint").groupBy("slot").sum("count")
+    totals = np.bincount(*(column.to_numpy() for column in tallies.toArrow().columns), 2 * (slots + 1)).reshape(2, -1)
+    of_corpus, of_positives = totals[:, :-1].reshape(2, 2, TRIGRAM_BUCKETS)
+    expected = of_corpus * of_positives.sum(1, keepdims=True) / np.maximum(of_corpus.sum(1, keepdims=True), 1)
+    doubt = 1 / (1 + (totals[1, -1] / _FEW_POSITIVES) ** 2)
+    weights = np.log((of_positives + doubt * (expected - of_positives) + math.exp(_UNFAMILIAR)) / (expected + 1))
+    return np.maximum(weights, _UNFAMILIAR)[::-1].astype(np.float32).tobytes()
+
+
+def _cell(trigrams: bytes) -> Column:
+    @F.arrow_udf("bigint")
+    def signal_cell(texts: pa.Array) -> pa.Array:
+        return pa.array(np.ravel_multi_index(np.rint(levels_of(texts, trigrams)).astype(np.int64), (2, *_LEVELS)))
+
+    return signal_cell("text").alias("cell")
+
+
+def _fit(counts: DataFrame, trigrams: bytes) -> QualityModel:
+    table = counts.toArrow().sort_by("cell")
+    cell, positive, unlabelled = (table[name].to_numpy() for name in ("cell", "positive", "unlabelled"))
+    fold, *levels = np.unravel_index(cell, (2, *_LEVELS))
+    design = _design(levels)
     if not positive.any() or not unlabelled.any():
-        return QualityModel((0.0,) * design.shape[1], 1.0)
+        return QualityModel((0.0,) * design.shape[1], 1.0, trigrams)
     prior = estimate_prior(design, positive, unlabelled, fold)
     good = prior * positive / positive.sum()
-    weights = minimise_risk(design, good, unlabelled / unlabelled.sum() - good, _penalty(positive))
-    return QualityModel(tuple(weights.tolist()), prior)
-
-
-def _fold() -> Column:
-    return F.pmod(F.xxhash64("text"), F.lit(2))
+    weights = minimise_risk(design, good, unlabelled / unlabelled.sum() - good, _penalty(positive), _LEAST_WEIGHTS)
+    return QualityModel(tuple(weights.tolist()), prior, trigrams)
 
 
 def _penalty(positive: np.ndarray) -> float:
@@ -174,11 +245,11 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))
 
 
-def _design(cells: np.ndarray) -> np.ndarray:
-    """A row per cell: 1 for the bias, and 1 for every edge that its signals reach."""
-    levels = np.unravel_index(cells, _LEVELS)
-    reached = [level >= edge for level, count in zip(levels, _LEVELS) for edge in range(1, count)]
-    return np.column_stack([np.ones(len(cells)), *reached])
+def _design(levels: np.ndarray | list[np.ndarray]) -> np.ndarray:
+    """A row per text or cell: 1 for the bias and each edge of form reached, -1 for each of familiarity missed."""
+    reached = [level > edge for level, count in zip(levels[:-1], _LEVELS) for edge in range(count - 1)]
+    missed = [np.clip(levels[-1] - edge, -1, 0) for edge in range(1, _LEVELS[-1])]
+    return np.column_stack([np.ones(len(levels[0])), *reached, *missed])
 
 
 def _signals(words: Words) -> dict[str, np.ndarray]:

@@ -1,11 +1,14 @@
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfmile.llm import classifier
-from tests.llm.support import documents, results
+from tests.llm.support import documents, results, words_of
 
 
 def made_up_text(seed, good):
@@ -43,6 +46,71 @@ def test_positives_from_elsewhere_and_odd_rows(spark):
     assert kept == [(doc_id, "stale") for doc_id, _, predicted in scored if predicted]
 
 
+def in_other_letters(text, letters):
+    return text.translate(str.maketrans("aeioulmnrst", letters))
+
+
+def plain_trigrams(text):
+    data = b" " + text.encode() + b" \0"
+    return [int.from_bytes(data[i : i + 3], "little") * 0x9E3779B1 % 2**32 >> 16 for i in range(len(data) - 2)]
+
+
+def plain_familiarity(text, corpus, positives):
+    fold = zlib.crc32(text.encode()) % 2
+    others = ([each for each in side if zlib.crc32(each.encode()) % 2 != fold] for side in (corpus, positives))
+    of_corpus, of_positives = (Counter(bucket for each in side for bucket in plain_trigrams(each)) for side in others)
+    scale, doubt = of_positives.total() / of_corpus.total(), 1 / (1 + (len(positives) / 50) ** 2)
+    counts = ((of_positives[bucket], scale * of_corpus[bucket]) for bucket in plain_trigrams(text))
+    ratios = (((1 - doubt) * seen + doubt * expected + math.exp(-3)) / (expected + 1) for seen, expected in counts)
+    return np.mean([max(math.log(ratio), -3) for ratio in ratios]) if words_of(text) else -3
+
+
+def plain_score(text, familiarity, weights):
+    words = [word.encode() for word in words_of(text)]
+    letters, pairs = b"".join(words), list(zip(words, words[1:]))
+    classes = (b"#$%&*+/<=>@[\\]^_`{|}~", b".,;:!?'\"()-", range(65, 91), b"0123456789")
+    signals = [len(words), max(len(letters), 1) / max(len(words), 1)]
+    signals += [sum(len(word) in (2, 3) for word in words) / max(len(words), 1)]
+    signals += [(len(pairs) - len(set(pairs))) / max(len(pairs), 1)]
+    signals += [sum(byte in members for byte in letters) / max(len(letters), 1) for members in classes]
+    *of_form, steps = classifier.SIGNALS.values()
+    features = [1, *(value >= edge for value, edges in zip(signals, of_form) for edge in edges)]
+    features += [min(max((familiarity - high) / (high - low), -1), 0) for low, high in zip((-3, *steps), steps)]
+    return 1 / (1 + math.exp(-sum(weight * feature for weight, feature in zip(weights, features, strict=True))))
+
+
+def test_wording_alone_tells_texts_apart_and_scores_equal_a_plain_version(spark):
+    prose = [made_up_text(seed, True) for seed in range(900)]
+    corpus = [text if n % 4 else in_other_letters(text, "aeioubcdfgh") for n, text in enumerate(prose[:600])]
+    corpus += [made_up_text(seed, False) for seed in range(100)]
+    model = classifier.fit_quality_model(*(documents(spark, list(enumerate(side))) for side in (corpus, prose[600:])))
+    fresh = made_up_text(1_000, True)
+    spam, gibberish = (in_other_letters(fresh, letters) for letters in ("aeioubcdfgh", "qwxzkjvbpfg"))
+    texts = [fresh, spam, gibberish, "", "é 12 {}", fresh * 3]
+    scores = dict(results(classifier.classify(documents(spark, list(enumerate(texts))), model), "doc_id", "score"))
+    assert scores[0] > 0.9 and max(scores[1], scores[2]) < 0.1
+    for number, text in enumerate(texts):
+        expected = plain_score(text, plain_familiarity(text, corpus, prose[600:]), model.weights)
+        assert scores[number] == pytest.approx(expected, rel=1e-4)
+
+
+def test_risk_and_gradient_equal_plain_sums():
+    draw = np.random.default_rng(0)
+    design, weights, prior = draw.normal(size=(30, 4)), draw.normal(size=4) / 4, 0.4
+    positives, unlabelled = design[:10], design[10:]
+
+    def plain_risk(at):
+        def loss(rows, label):
+            return sum(math.log(1 + math.exp(-label * (row @ at))) for row in rows) / len(rows)
+
+        return prior * loss(positives, 1) + max(0, loss(unlabelled, -1) - prior * loss(positives, -1))
+
+    good = np.repeat([prior / 10, 0], [10, 20])
+    risk, gradient = classifier.risk_and_gradient(design, weights, good, np.repeat([0, 1 / 20], [10, 20]) - good)
+    slopes = [(plain_risk(weights + step) - plain_risk(weights - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    assert risk == pytest.approx(plain_risk(weights)) and gradient == pytest.approx(slopes, abs=1e-8)
+
+
 def test_the_negative_risk_is_not_driven_below_zero():
     design = np.array([[1.0, 1, 0], [1, 0, 1]])
     good, bad = np.array([0.9, 0]), np.array([0.7 - 0.9, 0.3])

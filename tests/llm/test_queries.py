@@ -2,15 +2,20 @@
 
 import hashlib
 import os
+import random
+import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from halfmile.llm import queries
+from halfmile.llm import classifier, queries
 from halfmile.runtime import materialize
 from halfmile.statements import statement_for
 from tests.llm.support import documents, prose, results
@@ -60,6 +65,15 @@ def test_held_out_accuracy_on_both_classes(spark, folder, database):
     assert outcomes[1, 1] > 30 * outcomes[1, 0] and outcomes[0, 0] > 9 * outcomes[0, 1]
 
 
+def test_good_texts_with_random_consonants_for_letters_are_rejected(spark, folder, database):
+    docs, labels = (queries.read(spark, folder, table) for table in ("documents", "labels"))
+    model, draw = classifier.fit_on_trusted_ids(docs, queries.trusted_ids(labels)), random.Random(0)
+    good = database.sql("SELECT doc_id, text FROM documents JOIN labels USING (doc_id) WHERE quality = 1").fetchall()
+    # The corruption is made up for the test.
+    garbled = [(n, re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), text)) for n, text in good]
+    assert classifier.drop_low_quality(documents(spark, garbled), model).count() < 0.04 * len(good)
+
+
 def test_forty_shards_of_near_equal_bytes(spark, folder, database):
     texts, loads = dict(database.sql("SELECT doc_id, text FROM documents").fetchall()), Counter()
     for doc_id, size, checksum, law, shard, _, grown_shard in rows_of(queries.shard_assignments(spark, folder)):
@@ -111,6 +125,16 @@ def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, folder, dat
     assert_rows(corpus_pipeline.run(spark, folder), rows_of(tables[-1]))
 
 
+def test_a_kept_run_ends_in_forty_shuffled_shards(spark, folder, out):
+    rows, order = corpus_pipeline.run(spark, folder, out).count(), []
+    for shard in range(40):
+        files = sorted(Path(out).glob(f"sharding/*/shard={shard}/*.parquet"))
+        placed = [row for file in files for row in pq.ParquetFile(file).read(["slot", "doc_id"]).to_pylist()]
+        assert placed and [row["slot"] for row in placed] == list(range(len(placed)))
+        order += [row["doc_id"] for row in placed]
+    assert len(order) == rows > len(set(order)) + 100 and sum(a == b for a, b in pairwise(order)) < 8
+
+
 @pytest.mark.parametrize("copies", [0, 2], ids=["empty", "odd rows"])
 def test_stages_take_odd_rows_and_clashing_columns(spark, folder, copies):
     rows = [(None, None, None), (-1, "", "a"), (-2, " ".join(prose(1, 20_000)), None), (-3, "short", "a")] * copies

@@ -1,39 +1,35 @@
-"""Removal of repeated passages with prefix-partitioned suffix trees (after Mansour and others, 2011).
+"""Maximal repeats, and the removal of repeated passages, from prefix-partitioned suffix trees.
 
-1. Text that cannot be part of a repeat is set aside: every window has an anchor, its half-length
-   stretch of least hash, and a window whose anchor is in no other text is in no other text either.
-2. Prefixes are counted over the remaining suffixes and lengthened until each is rare enough. The
-   subtrees below them are dealt into groups that fit in memory.
-3. Each group builds its subtrees, as sorted suffixes with the depth at which neighbours part. The
-   leaves below an internal node `min_words` deep are the occurrences of one repeat.
-
-The trees end at that depth. A leaf between other words than the node's earliest leaf is where a maximal
-repeat begins or ends; these leaves, and one per `min_words` in between, cover exactly the repeats.
-Edges are labelled with fingerprints instead of words.
+Text that cannot be part of a repeat is first set aside: every window has an anchor, its half-length
+stretch of least hash, and a window whose anchor is in no other text is in no other text either. The
+rest goes into `suffix_trees`, whose deep internal nodes are the maximal repeats. At each of its leaves,
+a text loses the longest repeat that also has a leaf in an earlier text.
 """
 
-from collections.abc import Iterator
-from itertools import islice, pairwise
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfmile.llm.arrays import Words, combine, doublings, look_up, pack_cells, run_bounds, unpack_cells
-from halfmile.llm.census import DistinctTexts, Frequencies, Route
-from halfmile.llm.expressions import merged_spans, total_length
-from halfmile.llm.rows import shuffle_partitions, unpack
+from halfmile.llm.arrays import Words, doublings, run_bounds
+from halfmile.llm.census import DistinctTexts, Frequencies
+from halfmile.llm.expressions import total_length, union_of_spans
+from halfmile.llm.rows import unpack
+from halfmile.llm.suffix_trees import SUFFIXES_PER_GROUP, Windows, leaf_visits, maximal_nodes
+from halfmile.operators.skew import salted_join
 from halfmile.runtime import materialize, materialize_and_measure, release
 
-SUFFIXES_PER_GROUP = 400_000
-# At most this many prefixes of one length are lengthened, which bounds what is sent to every task.
-MAX_HEAVY_PREFIXES = 2_000_000
-_SMALLEST_GROUP = 2_000
-_DEALT = "source bigint, bucket bigint, leaves binary"
-_NO_ID = np.iinfo(np.int64).max
+
+def maximal_repeats(docs: DataFrame, min_words: int = 50, suffixes_per_group: int = SUFFIXES_PER_GROUP) -> DataFrame:
+    """Each passage of `min_words` or more that different texts share, and that loses an occurrence if it is widened.
+
+    A row has its `length` in words, its `occurrences`, and the `doc_id` and `start` of the first. Copies
+    of a whole text count once, under their smallest id, and texts that have only null ids not at all.
+    """
+    nodes = maximal_nodes(_visits(DistinctTexts(docs), min_words, suffixes_per_group))
+    return nodes.selectExpr("depth AS length", "leaves AS occurrences", "first.first_id AS doc_id", "first.start")
 
 
 def remove_repeated_passages(
@@ -49,18 +45,10 @@ def remove_repeated_passages(
     row with a null id neither loses words nor makes others lose them. Texts of any length are searched
     whole. Results replace columns of their names, and an empty table stays empty.
     """
-    if min_words < 1:
-        raise ValueError("A repeat has at least one word")
     texts = DistinctTexts(docs)
-    owners = texts.summary().select("digest", "first_id", F.xxhash64("digest").alias("tag"))
-    passages, whole = materialize_and_measure(
-        _anchored_passages(texts, min_words).join(owners.where("first_id IS NOT NULL").hint("merge"), "digest"),
-        suffixes=F.sum("suffixes"),
-    )
-    repeats = _repeat_starts(passages, whole["suffixes"] or 0, _Windows(min_words, texts.key), suffixes_per_group)
-    spans = merged_spans(F.collect_list("start"), min_words).alias("spans")
-    verdicts = materialize(owners.join(repeats.groupBy("first_id", "tag").agg(spans), ["first_id", "tag"], "left"))
-    release(passages)
+    visits = _visits(texts, min_words, suffixes_per_group)
+    verdicts = materialize(_owners(texts).join(_repeated_spans(visits), ["first_id", "tag"], "left"))
+    release(visits)
     later_copy = F.coalesce(F.col("id") > F.col("first_id"), F.lit(False))
     cut = _cutter(min_words)("text", F.when(F.isnotnull("id"), F.col("spans")), later_copy)
     return unpack(
@@ -72,6 +60,32 @@ def remove_repeated_passages(
     )
 
 
+def _owners(texts: DistinctTexts) -> DataFrame:
+    return texts.summary().select("digest", "first_id", F.xxhash64("digest").alias("tag"))
+
+
+def _visits(texts: DistinctTexts, min_words: int, suffixes_per_group: int) -> DataFrame:
+    if min_words < 1:
+        raise ValueError("A repeat has at least one word")
+    named = _owners(texts).where("first_id IS NOT NULL")
+    passages, whole = materialize_and_measure(
+        _anchored_passages(texts, min_words).join(named.hint("merge"), "digest"), suffixes=F.sum("suffixes")
+    )
+    visits = leaf_visits(passages, whole["suffixes"] or 0, Windows(min_words, texts.key), suffixes_per_group)
+    release(passages)
+    return visits
+
+
+def _repeated_spans(visits: DataFrame) -> DataFrame:
+    """Per text, the merged `spans` of the deepest node above each leaf that an earlier text also lies below."""
+    deepest = maximal_nodes(visits).groupBy("path", "earliest").agg(F.max("depth").alias("depth"))
+    paths = deepest.groupBy("path").agg(F.collect_list(F.struct("earliest", "depth")).alias("nodes"))
+    shared = "nvl(array_max(filter(nodes, node -> node.earliest < first_id).depth), 0)"
+    repeats = salted_join(visits, paths, ["path"]).withColumn("length", F.expr(f"least(depth, {shared})"))
+    spans = union_of_spans(F.collect_list(F.struct("start", "length")))
+    return repeats.where("length > 0").groupBy("first_id", "tag").agg(spans.alias("spans"))
+
+
 def _anchored_passages(texts: DistinctTexts, min_words: int) -> DataFrame:
     """The runs of windows whose anchors occur in two texts or more: `suffixes` windows from the word `start`."""
 
@@ -110,152 +124,6 @@ def _anchored_passages(texts: DistinctTexts, min_words: int) -> DataFrame:
     return texts.map_with_frequencies(once_per_text, passages, schema)
 
 
-def _leaf_type(min_words: int) -> np.dtype:
-    """A suffix. Its `path` has a fingerprint for each length in `doublings`: 32 bits, and 64 for the last.
-
-    `flanks` is a hash of the words before and after the path, and 0 at either end of a passage.
-    """
-    path = ("path", np.uint32, len(doublings(min_words)) + 1)
-    place = [("first_id", np.int64), ("tag", np.int64), ("start", np.int32)]
-    return np.dtype([path, ("flanks", np.uint64), *place, ("group", np.uint32)])
-
-
-class _Windows(NamedTuple):
-    """How many words a repeat has at least, and the key for hashing them."""
-
-    min_words: int
-    key: int
-
-    def suffixes(self, batches: Iterator[pa.RecordBatch], levels: int | None = None) -> Iterator["_Suffixes"]:
-        for batch in batches:
-            for first, words in Words.slabs(batch["passage"], key=self.key):
-                yield _Suffixes(batch[first:], words, self.min_words, levels)
-
-
-class _Suffixes:
-    """The suffixes of a slab of passages. `prefixes` has their hashes, a row for each of the first `levels` lengths."""
-
-    def __init__(self, passages: pa.RecordBatch, words: Words, min_words: int, levels: int | None):
-        self._passages, self._words, self._min_words = passages, words, min_words
-        self._at = np.flatnonzero(words.remaining >= min_words)
-        by_length = islice(words.window_hashes(min_words), levels)
-        self.prefixes = np.stack([hashes[self._at] for hashes in by_length]).view(np.int64)
-
-    def column(self, name: str) -> np.ndarray:
-        return self._passages[name].to_numpy()[self._words.text_of[self._at]]
-
-    def leaves(self) -> np.ndarray:
-        words, at = self._words, self._at
-        leaves = np.empty(len(at), _leaf_type(self._min_words))
-        leaves["path"][:, :-1], leaves["path"][:, -1] = self.prefixes.T, self.prefixes[-1] >> 32
-        inner = (words.positions[at] > 0) & (words.remaining[at] > self._min_words)
-        leaves["flanks"] = inner * combine(words.hashes[at - 1], words.hashes.take(at + self._min_words, mode="clip"))
-        leaves["first_id"], leaves["tag"] = self.column("first_id"), self.column("tag")
-        leaves["start"] = self.column("start") + words.positions[at]
-        return leaves
-
-
-class _HeavyPrefixes:
-    """The top of the tree: the prefixes with too many suffixes for a group, and the smallest id below each."""
-
-    def __init__(self, passages: DataFrame, windows: _Windows, limit: int):
-        self.levels: list[Broadcast] = []
-        for _ in doublings(windows.min_words):
-            counted = passages.mapInArrow(self._counter(windows), "prefix bigint, suffixes bigint, first_id bigint")
-            totals = counted.groupBy("prefix").agg(F.sum("suffixes").alias("suffixes"), F.min("first_id").alias("id"))
-            heavy = totals.where(F.col("suffixes") > limit).toArrow().sort_by("prefix")
-            if not len(heavy):
-                break
-            level = (heavy["prefix"].to_numpy(), heavy["id"].to_numpy())
-            self.levels = [*self.levels, passages.sparkSession.sparkContext.broadcast(level)]
-
-    def depths(self, prefixes: np.ndarray) -> np.ndarray:
-        """How many of each suffix's prefixes are heavy."""
-        depth, active = np.zeros(prefixes.shape[1], np.int64), np.arange(prefixes.shape[1])
-        for hashes, level in zip(prefixes, self.levels):
-            heavy, _ = level.value
-            active = active[heavy.take(np.searchsorted(heavy, hashes[active]), mode="clip") == hashes[active]]
-            depth[active] += 1
-        return depth
-
-    def first_ids(self, whole_windows: np.ndarray, min_words: int) -> np.ndarray:
-        """The smallest id that has each window, where even the whole window is heavy."""
-        if len(self.levels) < len(doublings(min_words)):
-            return np.full(len(whole_windows), _NO_ID)
-        return look_up(*self.levels[-1].value, whole_windows, _NO_ID)
-
-    def _counter(self, windows: _Windows):
-        def count_extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for suffixes in windows.suffixes(batches, len(self.levels) + 1):
-                below = self.depths(suffixes.prefixes) == len(self.levels)
-                longer = pa.table({"prefix": suffixes.prefixes[-1, below], "id": suffixes.column("first_id")[below]})
-                counts = longer.group_by("prefix", use_threads=False).aggregate([("id", "count"), ("id", "min")])
-                yield from counts.rename_columns(["prefix", "suffixes", "first_id"]).to_batches()
-
-        return count_extensions
-
-
-def _repeat_starts(passages: DataFrame, suffixes: int, windows: _Windows, suffixes_per_group: int) -> DataFrame:
-    """The `start` of enough windows to cover all that each text (`first_id`, `tag`) repeats from smaller ids."""
-    capacity = min(suffixes_per_group, max(_SMALLEST_GROUP, suffixes // (2 * shuffle_partitions(passages))))
-    groups, min_words = 1 + suffixes // capacity, windows.min_words
-    route = Route.to(groups)
-    heavy = _HeavyPrefixes(passages, windows, limit=max(capacity // 2, suffixes // MAX_HEAVY_PREFIXES))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in windows.suffixes(batches):
-            leaves, prefixes = slab.leaves(), slab.prefixes
-            # A heavy whole window is a deep node already, whose leaves may go anywhere.
-            scattered = combine(prefixes[-1].view(np.uint64), leaves["tag"].astype(np.uint64)).view(np.int64)
-            subtree = np.vstack([prefixes, scattered])[heavy.depths(prefixes), np.arange(len(leaves))]
-            leaves["group"] = subtree % groups
-            yield from _sent_on(leaves, scattered[0] % groups, route.buckets_left(1)).to_batches()
-
-    def relay(hop: int):
-        def pass_on(meeting: pa.Table) -> pa.Table:
-            leaves, _ = unpack_cells(meeting["leaves"], _leaf_type(min_words))
-            return _sent_on(leaves, meeting["meeting"][0].as_py(), route.buckets_left(hop))
-
-        return pass_on
-
-    def search(group: pa.Table) -> pa.Table:
-        leaves, nodes = deep_nodes(unpack_cells(group["leaves"], _leaf_type(min_words))[0], min_words)
-        labels = np.ascontiguousarray(leaves["path"][nodes[:-1], -2:]).view(np.int64).ravel()
-        ids, sizes = leaves["first_id"], np.diff(nodes)
-        earliest_here = np.repeat(np.minimum.reduceat(ids, nodes[:-1]), sizes)
-        repeats = ids > np.minimum(earliest_here, np.repeat(heavy.first_ids(labels, min_words), sizes))
-        earliest_flanks = np.repeat(np.maximum.reduceat(leaves["flanks"] * (ids == earliest_here), nodes[:-1]), sizes)
-        goes_on = (ids > earliest_here) & (leaves["flanks"] == earliest_flanks) & (earliest_flanks != 0)
-        covering = leaves[repeats & (~goes_on | (leaves["start"] % min_words == 0))]
-        return pa.table({name: covering[name].copy() for name in ("first_id", "tag", "start")})
-
-    dealt = passages.mapInArrow(deal, _DEALT)
-    for hop in range(2, route.hops + 1):
-        dealt = route.meetings(dealt).applyInArrow(relay(hop), _DEALT)
-    return route.meetings(dealt).applyInArrow(search, "first_id bigint, tag bigint, start int")
-
-
-def _sent_on(leaves: np.ndarray, source: int, groups_per_bucket: int) -> pa.Table:
-    """One row for each bucket of groups that some of these leaves belong to."""
-    leaves = leaves[np.argsort(leaves["group"], kind="stable")]
-    buckets = leaves["group"].astype(np.int64) // groups_per_bucket
-    rows = run_bounds(buckets)
-    sources = np.full(len(rows) - 1, source)
-    return pa.table({"source": sources, "bucket": buckets[rows[:-1]], "leaves": pack_cells(leaves, rows)})
-
-
-def deep_nodes(leaves: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Build the subtrees over some leaves. Gives them in tree order, and the bounds of those below each deep node."""
-    paths = np.ascontiguousarray(leaves["path"])
-    order = np.argsort(paths.view(f"S{paths.itemsize * paths.shape[1]}").ravel())
-    paths = paths[order]
-    common_edges = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1)
-    # Half of the last fingerprint says nothing yet.
-    shallower = [0, *doublings(min_words)[:-1]]
-    parting_depth = np.array([*shallower, shallower[-1], min_words])[common_edges]
-    return leaves[order], np.flatnonzero(np.concatenate([[True], parting_depth < min_words, [True]]))
-
-
 def _cutter(min_words: int):
     """Cuts the spans out of a text, or all of a later copy that is long enough to be a repeat."""
     span_type = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()}))

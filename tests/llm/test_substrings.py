@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from halfmile.llm import census, substrings
 from tests.llm.support import LOOKALIKES, bag, documents, edited, prose, results, spans_of, words_of
+from tests.support.compare import rows_of
+from tests.support.world import grouped
 
 
 def brute_force(rows, width):
@@ -22,6 +24,21 @@ def brute_force(rows, width):
         yield doc_id, len(words_of(text)), len(gone), spans_of(gone), kept if gone else text
 
 
+def all_maximal_repeats(rows, width):
+    """Lengthen every shared window word by word, and note it wherever its occurrences differ on both sides."""
+    owners = {text: doc_id for doc_id, text in sorted((row for row in rows if None not in row), reverse=True)}
+    texts = [(doc_id, [object(), *words_of(text), object()]) for text, doc_id in owners.items()]
+    starts = [(text, at) for text, (_, words) in enumerate(texts) for at in range(1, len(words) - width)]
+    windows = grouped((tuple(texts[text][1][at : at + width]), (text, at)) for text, at in starts)
+    pending = [(width, places) for places in windows.values()]
+    for length, places in pending:
+        if len({text for text, _ in places}) > 1 and len({texts[text][1][at - 1] for text, at in places}) > 1:
+            children = grouped((texts[text][1][at + length], (text, at)) for text, at in places).values()
+            pending += [(length + 1, child) for child in children]
+            if len(children) > 1:
+                yield length, len(places), *min((texts[text][0], at - 1) for text, at in places)
+
+
 def outcome(df):
     rows = results(df, "doc_id", "n_words", "n_removed", "removed_spans", "text")
     return bag((*row[:4], words_of(row[4]) if row[2] else row[4]) for row in rows)
@@ -51,6 +68,18 @@ def test_removals_equal_brute_force(spark, rows, group):
     assert outcome(cut) == bag(brute_force(rows, 50))
 
 
+@pytest.mark.parametrize("group", [substrings.SUFFIXES_PER_GROUP, 160], ids=["short prefixes", "heavy prefixes"])
+def test_deep_nodes_are_the_maximal_repeats(spark, rows, group):
+    family = [(1_000 + seed, " ".join(edited(prose(9, 400), seed % 50, seed % 4))) for seed in range(120)]
+    found = substrings.maximal_repeats(documents(spark, rows + family), suffixes_per_group=group)
+    assert bag(rows_of(found)) == bag(all_maximal_repeats(rows + family, 50))
+
+
+def test_a_planted_repeat_is_one_node_of_its_whole_depth(spark):
+    rows = [(n, " ".join(prose(n, 10 * n) + prose(0, 400) + prose(-n - 10, 70))) for n in (3, 5, 8)]
+    assert rows_of(substrings.maximal_repeats(documents(spark, rows))) == [(400, 3, 3, 30)]
+
+
 def test_leaves_that_travel_in_several_hops_and_stale_result_columns(spark, rows, monkeypatch):
     monkeypatch.setattr(census, "MAX_FAN_OUT", 3)
     docs = documents(spark, rows).withColumns(dict.fromkeys(("N_WORDS", "removed_spans"), F.lit("stale")))
@@ -65,6 +94,7 @@ def test_short_windows_over_few_words(spark):
     rows = [(seed, " ".join(prose(seed, seed * 3, vocabulary=4))) for seed in range(30)]
     cut = substrings.remove_repeated_passages(documents(spark, rows), min_words=5, suffixes_per_group=40)
     assert outcome(cut) == bag(brute_force(rows, 5))
+    assert bag(rows_of(substrings.maximal_repeats(documents(spark, rows), 1))) == bag(all_maximal_repeats(rows, 1))
 
 
 def test_what_is_left_keeps_its_spacing(spark):

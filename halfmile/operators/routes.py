@@ -1,6 +1,6 @@
 """Movement in a plane: straight lines over a grid, walks along a network, and least-cost transport."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ from halfmile.runtime import materialize
 _STARTS_PER_TASK = 500
 # Walks are followed for so many starts at once that their table of distances has about this many entries.
 _DISTANCES_AT_ONCE = 1 << 20
+# As a share of the longest distance: a tenth of a millimetre in a county of 100 km.
+_TRANSPORT_GAP = 1e-9
+_MAX_TRANSPORT_STEPS = 300
 
 
 def cut_lines(lines: DataFrame, cell_size: float) -> DataFrame:
@@ -94,48 +97,58 @@ def _walk(starts: np.ndarray, edges: pa.Table, rates: Sequence[str], reach: floa
 
 
 def least_transport(places: np.ndarray, surplus: np.ndarray) -> float:
-    """The least sum of amount times distance that evens out a whole-number `surplus` among complex `places`.
+    """The least sum of amount times distance that evens out a `surplus` among complex `places`.
 
-    It is exact: each unit goes along a shortest path, which may reroute earlier ones, and prices keep
-    all reduced costs non-negative (successive shortest paths). No matrix of distances is kept.
+    The linear programme is solved by an interior-point method (Mehrotra, 1992), which takes a few dozen
+    steps of whole-matrix arithmetic however many places there are. It ends when the prices prove the
+    mean distance to be within `_TRANSPORT_GAP` of the least.
     """
-    sources, supply = places[surplus > 0], surplus[surplus > 0]
-    sinks, demand = places[surplus < 0], -surplus[surplus < 0]
-    source_price, sink_price = np.zeros(len(sources)), np.zeros(len(sinks))
-    received: list[dict[int, int]] = [{} for _ in sinks]
-
-    def cheapest_path(origin: int) -> list[tuple[int, int]]:
-        """The (source, sink) legs to be sent along, from the sink with room backwards. Updates the prices."""
-        cost, via, full = np.full(len(sinks), np.inf), np.zeros(len(sinks), int), np.zeros(len(sinks), bool)
-        freed, fresh = {origin: (0.0, None)}, [origin]
-        while True:
-            for source in fresh:
-                offer = freed[source][0] + np.abs(sinks - sources[source]) - source_price[source] - sink_price
-                better = (offer < cost) & ~full
-                cost[better], via[better] = offer[better], source
-            sink = int(np.where(full, np.inf, cost).argmin())
-            if demand[sink]:
-                break
-            full[sink], fresh = True, [source for source in received[sink] if source not in freed]
-            freed.update(dict.fromkeys(fresh, (cost[sink], sink)))
-        for source, (reached_at, _) in freed.items():
-            source_price[source] += cost[sink] - reached_at
-        sink_price[full] -= cost[sink] - cost[full]
-        legs = []
-        while sink is not None:
-            legs.append((int(via[sink]), sink))
-            sink = freed[via[sink]][1]
-        return legs
-
-    for origin in range(len(sources)):
-        while supply[origin]:
-            legs = cheapest_path(origin)
-            rerouted = [(source, sink) for (source, _), (_, sink) in zip(legs, legs[1:])]
-            amount = min(supply[origin], demand[legs[0][1]], *(received[sink][source] for source, sink in rerouted))
-            supply[origin] -= amount
-            demand[legs[0][1]] -= amount
-            for change, pairs in ((amount, legs), (-amount, rerouted)):
-                for source, sink in pairs:
-                    if sent := received[sink].pop(source, 0) + change:
-                        received[sink][source] = sent
-    return float(sum(n * abs(sources[i] - sink) for sink, sent in zip(sinks, received) for i, n in sent.items()))
+    supply, demand = surplus[surplus > 0], -surplus[surplus < 0]
+    distance = np.abs(places[surplus > 0, None] - places[surplus < 0])
+    if not distance.any():
+        return 0.0
+    amount, longest = supply.sum(), distance.max()
+    supply, demand, cost = supply / amount, demand / amount, distance / longest
+    flow, slack = np.outer(supply, demand), cost + 1
+    source_price, sink_price = -np.ones(len(supply)), np.zeros(len(demand))
+    for _ in range(_MAX_TRANSPORT_STEPS):
+        gap = np.vdot(flow, slack)
+        if gap < _TRANSPORT_GAP:
+            return max(0.0, float((source_price @ supply + sink_price @ demand) * amount * longest))
+        direction = _newton_directions(flow, slack, supply, demand)
+        more_flow, more_slack, _, _ = direction(0.0)
+        bold = np.vdot(flow + _stride(flow, more_flow) * more_flow, slack + _stride(slack, more_slack) * more_slack)
+        target = np.clip((bold / gap) ** 3, 0.1, 0.3) * gap / flow.size
+        more_flow, more_slack, *rises = direction(target - more_flow * more_slack)
+        flow += _stride(flow, more_flow) * more_flow
+        stride = _stride(slack, more_slack)
+        slack += stride * more_slack
+        source_price, sink_price = source_price + stride * rises[0], sink_price + stride * rises[1]
+    raise ArithmeticError(f"The transport among {len(places)} places did not converge")
+
+
+def _newton_directions(flow: np.ndarray, slack: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> Callable:
+    """A function from the wanted products of flow and slack to the changes of both, and of both prices."""
+    weight = flow / slack
+    of_source = weight.sum(1)
+    scaled = weight / np.sqrt(of_source)[:, None]
+    # With the sources eliminated the sinks form a Laplacian, whose diagonal is summed so that nothing cancels.
+    system = -scaled.T @ scaled
+    np.fill_diagonal(system, 0)
+    np.fill_diagonal(system, -system.sum(1) * (1 + 1e-14))
+
+    def direction(products: np.ndarray | float) -> tuple[np.ndarray, ...]:
+        wanted = products / slack
+        per_weight = (supply - wanted.sum(1)) / of_source
+        lacking = demand - wanted.sum(0) - per_weight @ weight
+        sink_rise = np.append(0, np.linalg.solve(system[1:, 1:], lacking[1:]))
+        source_rise = per_weight - weight @ sink_rise / of_source
+        rise = source_rise[:, None] + sink_rise
+        return wanted - flow + weight * rise, -rise, source_rise, sink_rise
+
+    return direction
+
+
+def _stride(values: np.ndarray, change: np.ndarray) -> float:
+    """The share of a change, at most all of it, that keeps every value well above zero."""
+    return 0.95 / max(-(change / values).min(), 0.95)

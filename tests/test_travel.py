@@ -54,6 +54,16 @@ def test_least_transport_equals_the_best_of_all_assignments(seed):
     assert routes.least_transport(places, surplus) == pytest.approx(best)
 
 
+def test_a_large_county_takes_few_steps(monkeypatch):
+    """Along a line, the least transport is what has to pass between each place and the next."""
+    monkeypatch.setattr(routes, "_MAX_TRANSPORT_STEPS", 80)
+    draw = np.random.default_rng(0)
+    along, (homes, jobs) = np.sort(draw.uniform(0, 1e5, 800)), draw.integers(0, 800, (2, 50_000))
+    surplus = np.bincount(homes, minlength=800) - np.bincount(jobs, minlength=800)
+    exact = abs(np.cumsum(surplus)[:-1]) @ np.diff(along)
+    assert routes.least_transport(along * (0.6 + 0.8j), surplus) == pytest.approx(exact, rel=1e-7)
+
+
 def cheapest_reassignment(flows, centres):
     """Swap jobs around cycles of tracts for as long as that saves any distance."""
     tracts = sorted({tract for pair in flows for tract in pair})

@@ -22,12 +22,13 @@ from halfmile.functions.shapes import BOUNDS
 from halfmile.functions.vertices import batched, nest
 from halfmile.operators.merging import union_all
 from halfmile.operators.skew import ROWS_PER_TASK, in_lanes, lookup, partitioned_for_join
-from halfmile.runtime import concurrently, core_count, materialize_and_measure, release
+from halfmile.runtime import concurrently, core_count, leaves_cores_idle, materialize_and_measure, release
 
 SAMPLE_ROWS = 50_000
 ROWS_PER_CELL = 512
 PAIRS_PER_LANE = 4_000_000
 
+_PAIRS_PER_TASK = 8 * PAIRS_PER_LANE
 # A cut may run through this share of either side's boxes.
 _MAX_SHARE_COPIED = 0.4
 # Fewer sampled boxes than this say too little about where to cut.
@@ -114,9 +115,11 @@ def fitted_box_join(probes: DataFrame, zones: DataFrame, pairs_per_lane: int = P
 
     A pair that shares several cells is kept in the one where their overlap begins. Null boxes meet nothing.
     """
+    # Copies of small inputs cost little, and narrower lanes share their work evenly among the cores.
+    pairs_per_lane = max(1, pairs_per_lane // 16) if leaves_cores_idle(probes, zones) else pairs_per_lane
     dealt, keys = deal(probes, zones, pairs_per_lane), ["cell", "lane"]
     usual = max(core_count(zones), int(zones.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    left = partitioned_for_join(dealt.probes, keys, max(usual, math.ceil(dealt.comparisons / (8 * pairs_per_lane))))
+    left = partitioned_for_join(dealt.probes, keys, max(usual, math.ceil(dealt.comparisons / _PAIRS_PER_TASK)))
     meet = (f"probe_box.{a}min <= zone_box.{a}max AND zone_box.{a}min <= probe_box.{a}max" for a in "xy")
     pairs = left.join(dealt.zones.hint("merge"), keys).where(" AND ".join(["probe_starts | zone_starts = 3", *meet]))
     return pairs.drop(*keys, "probe_starts", "zone_starts")

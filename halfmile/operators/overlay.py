@@ -46,9 +46,9 @@ def box_hits(zones: DataFrame, buffers: DataFrame, cell_size: float | None = CEL
     """One row per zone and buffer whose boxes meet. `piece_sqmeters` is null unless the shapes meet as well."""
     zones, buffers = _boxed(zones, buffers)
     apart, inside = _judge_by_boxes()
-    share = clipped_share(*_geometry_unless(apart | inside), zone_area=F.col("zone_sqmeters"))
+    clip = partial(clipped_share, zone_area=F.col("zone_sqmeters"))
     piece = F.when(~apart & F.expr("share.meets IS NOT FALSE"), F.expr("zone_sqmeters * nvl(share.proportion, 1)"))
-    pairs = box_join(buffers, _measured(zones), cell_size).withColumn("share", share)
+    pairs = _clipped_unless(apart | inside, box_join(buffers, _measured(zones), cell_size), clip)
     return pairs.withColumn("piece_sqmeters", piece).drop("outline", "probe_box", "zone_box", "polygons", "share")
 
 
@@ -72,10 +72,9 @@ def _meeting_pairs(
 ) -> DataFrame:
     """The pairs that meet, with what `clip` makes of them as `share`; that is null for a zone well inside."""
     clearly_apart, clearly_inside = _judge_by_boxes()
+    candidates = box_join(buffers, zones, cell_size).where(~clearly_apart)
     return (
-        box_join(buffers, zones, cell_size)
-        .where(~clearly_apart)
-        .withColumn("share", clip(*_geometry_unless(clearly_inside)))
+        _clipped_unless(clearly_inside, candidates, clip)
         .where("share.meets IS NOT FALSE")
         .selectExpr("*", "share.inside IS NOT FALSE AS inside", "coalesce(share.proportion, 1d) AS area_proportion")
         .drop("outline", "probe_box", "zone_box")
@@ -94,5 +93,8 @@ def _judge_by_boxes() -> tuple[Column, Column]:
     return nearest > 1 + slack, farthest < 1 - slack
 
 
-def _geometry_unless(settled: Column) -> tuple[Column, Column]:
-    return F.when(~settled, F.col("polygons")), F.when(~settled, F.col("outline"))
+def _clipped_unless(settled: Column, pairs: DataFrame, clip: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add `share`. Rows queue while Python works, and only behind a generator do settled ones shed their geometry."""
+    geometry = F.struct(F.col("polygons").alias("clipped"), F.col("outline").alias("window"))
+    handed_over = pairs.select("*", F.inline_outer(F.when(~settled, F.array(geometry))))
+    return handed_over.withColumn("share", clip(F.col("clipped"), F.col("window"))).drop("clipped", "window")

@@ -141,7 +141,7 @@ def site_block_pairs(
 ) -> DataFrame:
     """Pair each site with the blocks that its buffer intersects, and say which lie wholly inside it."""
     data = Inputs(spark, data_dir, index_dir=index_dir)
-    buffers = materialize(data.buffers("site_id", "name", radius_m=radius_m))
+    buffers = data.buffers("site_id", "name", radius_m=radius_m)
     pairs = overlay.spatial_join(data.blocks(near=buffers), buffers, cell_size_for(radius_m))
     return pairs.selectExpr("site_id", "geoid10", "name", "inside AS block_inside")
 

@@ -37,7 +37,7 @@ class Location:
     def fingerprint(self) -> str:
         """Text that changes when files here are added, removed or rewritten."""
         content = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
+        modified = self._last_change(self._fs.getFileStatus(self._path))
         return f"{self.qualified_uri()}:{content.getFileCount()}:{content.getLength()}:{modified}"
 
     def parquet_rows(self) -> int:
@@ -76,6 +76,11 @@ class Location:
             context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._settings)
             context.rename(self._path, target._path, options)
 
+    def _last_change(self, status) -> int:
+        """Writing over a file does not touch the time of its folder."""
+        inside = self._fs.listStatus(status.getPath()) if status.isDirectory() else []
+        return max([status.getModificationTime(), *map(self._last_change, inside)])
+
     def _hadoop(self, name: str):
         return getattr(self.spark.sparkContext._jvm, f"org.apache.hadoop.{name}")
 

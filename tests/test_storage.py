@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -69,6 +70,16 @@ def test_an_overtaken_load_fails_rather_than_staying_unseen(spark, out):
         slow.commit()
 
 
+def test_a_fingerprint_sees_a_file_written_over_deep_in_a_folder(spark, tmp_path):
+    file = tmp_path / "year=2013/part"
+    file.parent.mkdir()
+    file.write_text("old")
+    before = Location(spark, tmp_path).fingerprint()
+    file.write_text("new")
+    os.utime(file, (0, file.stat().st_mtime + 1))
+    assert Location(spark, tmp_path).fingerprint() != before
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(runtime.shared_folder(spark) in path for path in runtime.materialize(spark.range(3)).inputFiles())
     cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})

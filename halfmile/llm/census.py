@@ -144,13 +144,18 @@ def _answers(reports: DataFrame, route: Route, hop: int) -> DataFrame:
     """Tell each source the totals of those of its slots that are not unique."""
 
     def pass_on(received: pa.Table) -> pa.Table:
-        slots, counts = _summed(*_untally(received, route, hop)[1:])
-        return _tallies(np.full(len(slots), received["meeting"][0].as_py()), slots, counts, route, hop + 1)
+        _, slots, counts = _untally(received, route, hop)
+        slots, which = np.unique(slots, return_inverse=True)
+        sources = np.full(len(slots), received["meeting"][0].as_py())
+        return _tallies(sources, slots, np.bincount(which, counts), route, hop + 1)
 
     def pass_back(received: pa.Table, later: pa.Table | None) -> pa.Table:
         sources, slots, counts = _untally(received, route, hop)
-        known = _summed(slots, counts) if later is None else _untally(later.sort_by("bucket"), route, hop + 1)[1:]
-        totals = look_up(*known, slots, 1)
+        if later is None:
+            _, which = np.unique(slots, return_inverse=True)
+            totals = np.bincount(which, counts)[which]
+        else:
+            totals = look_up(*_untally(later.sort_by("bucket"), route, hop + 1)[1:], slots, 1)
         return _tallies(*(column[totals > 1] for column in (sources, slots, totals)), route, hop)
 
     meetings = route.meetings(reports)
@@ -161,11 +166,6 @@ def _answers(reports: DataFrame, route: Route, hop: int) -> DataFrame:
     return meetings.cogroup(senders).applyInArrow(pass_back, _TALLIES)
 
 
-def _summed(slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, which = np.unique(slots, return_inverse=True)
-    return distinct, np.bincount(which, counts)
-
-
 def _mark_size(route: Route, hop: int) -> tuple[np.uint64, int]:
     """The number of slots in a bucket after so many hops, and the bytes that it takes to tell them apart."""
     slots = route.buckets_left(hop) << 32
@@ -174,13 +174,14 @@ def _mark_size(route: Route, hop: int) -> tuple[np.uint64, int]:
 
 def _tallies(sources: np.ndarray, slots: np.ndarray, counts: np.ndarray, route: Route, hop: int) -> pa.Table:
     per_bucket, width = _mark_size(route, hop)
-    buckets, marks = np.divmod(slots, per_bucket)
+    buckets = slots // per_bucket
+    marks = np.ndarray(len(slots), f"V{width}", slots - buckets * per_bucket, strides=(8,)).copy()
     rows = run_bounds(sources, buckets)
     return pa.table(
         {
             "source": sources[rows[:-1]],
             "bucket": buckets[rows[:-1]].astype(np.int64),
-            "marks": pack_cells(marks.view(np.uint8).reshape(-1, 8)[:, :width], rows * width),
+            "marks": pack_cells(marks, rows),
             "counts": pack_cells(np.minimum(counts, 2**32 - 1).astype(np.uint32), rows),
         }
     )
@@ -188,7 +189,7 @@ def _tallies(sources: np.ndarray, slots: np.ndarray, counts: np.ndarray, route:
 
 def _untally(tallies: pa.Table, route: Route, hop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     (per_bucket, width), (counts, lengths) = _mark_size(route, hop), unpack_cells(tallies["counts"], np.uint32)
-    marks = np.zeros((len(counts), 8), np.uint8)
-    marks[:, :width] = unpack_cells(tallies["marks"], np.uint8)[0].reshape(-1, width)
+    padded = unpack_cells(tallies["marks"], np.uint8)[0].tobytes() + bytes(8)
+    marks = np.ndarray(len(counts), "<u8", padded, strides=(width,)) & np.uint64(256**width - 1)
     sources, buckets = (np.repeat(tallies[name].to_numpy(), lengths) for name in ("source", "bucket"))
-    return sources, buckets.astype(np.uint64) * per_bucket + marks.view(np.uint64).ravel(), counts
+    return sources, buckets.astype(np.uint64) * per_bucket + marks, counts

@@ -36,7 +36,8 @@ def read_layer_files(spark: SparkSession, folder: str, table: str, multiline: bo
     """
     paths = [path for end in ("csv", "csv.gz") if Location(spark, path := f"{folder}/{table}.{end}").exists()]
     # Unless null has a marker of its own, Spark takes quoted empty text for null too.
-    return spark.read.options(**_DIALECT, multiLine=multiline, nullValue=uuid.uuid4().hex).csv(paths) if paths else None
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, nullValue=uuid.uuid4().hex, enforceSchema=False)
+    return reader.csv(paths) if paths else None
 
 
 def parsed_layer(

@@ -6,12 +6,14 @@ import math
 import re
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from halfmile.plans import layer_exchange, map_layers, site_totals
 from halfmile.sources.layer_files import parsed_layer, read_layer_files, with_geometry_as_text
 from halfmile.sources.store import TableStore
 from halfmile.sources.tables import LAYERS, read_table
 from tests.conftest import also_on_sample_tables
+from tests.support.awkward import point, write_tables
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plans import plan_of
 from tests.test_site_totals import expected_files, files_in
@@ -103,6 +105,22 @@ def test_imported_layers_feed_the_analyses_and_a_rerun_changes_nothing(spark, aw
     assert_rows(site_totals.residents_per_site(spark, folder), [(total, name) for name, total in expected.items()])
 
 
+def test_hostile_names_come_back_exactly(spark, tmp_path, out):
+    names = [None, "", "\r", "a\rb", "x\r", "\n\r", "\r\n", "\0", "a\0\"", "\ufeffx", '""', "\\", '\\"', "\t", ","]
+    sites = [{"site_id": n, "name": name, "site_geom": point(0, 0) if n % 2 else None} for n, name in enumerate(names)]
+    layer_exchange.export_spatial_layers(spark, write_tables(tmp_path / "in", site_points=sites), out)
+    features = layer_exchange.import_spatial_layers(spark, out)
+    assert_rows(features.selectExpr("int(feature_id)", "name"), enumerate(names))
+
+
+def test_files_of_one_table_must_have_the_same_header(spark, tmp_path):
+    (tmp_path / "census_blocks.csv").mkdir()
+    for number, header in enumerate(("geoid10,blk_geom", "blk_geom,geoid10")):
+        (tmp_path / f"census_blocks.csv/{number}.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(Py4JJavaError, match="header"):
+        layer_exchange.import_spatial_layers(spark, str(tmp_path))
+
+
 def test_a_ring_of_two_hundred_thousand_vertices(spark):
     ring = ",".join(f"{-118 + n / 1e6} {33 + n % 2}" for n in (*range(200_000), 0))
     records = spark.createDataFrame([("1", f"SRID=4269;MULTIPOLYGON((({ring})))")], "geoid10 string, blk_geom string")

@@ -128,14 +128,14 @@ def fitted_box_join(probes: DataFrame, zones: DataFrame, pairs_per_lane: int = P
 def deal(probes: DataFrame, zones: DataFrame, pairs_per_lane: int = PAIRS_PER_LANE) -> Dealt:
     """Copy the rows of both sides to their cells and lanes. A cell that lacks either side gets no rows."""
     sides = {"left": (probes, "probe"), "right": (zones, "zone")}
-    surveys = concurrently(zones.sparkSession, (partial(_survey, rows, f"{name}_box") for rows, name in sides.values()))
-    cells = KdCells([sample for _, sample in surveys])
+    drawn = concurrently(zones.sparkSession, (partial(_sampled, rows, f"{name}_box") for rows, name in sides.values()))
+    cells = KdCells([sample for _, sample in drawn])
     placed = [
-        boxes.select(F.inline(cells.cover("box")), F.lit(1.0).alias(side)) for side, (boxes, _) in zip(sides, surveys)
+        boxes.select(F.inline(cells.cover("box")), F.lit(1.0).alias(side)) for side, (boxes, _) in zip(sides, drawn)
     ]
     counts = union_all(placed).groupBy("cell").agg(F.sum("left").alias("probes"), F.sum("right").alias("zones"))
     lanes, whole = materialize_and_measure(_lanes(counts.dropna(), pairs_per_lane), pairs=F.sum("pairs"))
-    release(*(boxes for boxes, _ in surveys))
+    release(*(boxes for boxes, _ in drawn))
 
     def copies(side: str, rows: DataFrame, name: str) -> DataFrame:
         covered = rows.select("*", F.inline(cells.cover(f"{name}_box")).alias("cell", f"{name}_starts"))
@@ -144,11 +144,11 @@ def deal(probes: DataFrame, zones: DataFrame, pairs_per_lane: int = PAIRS_PER_LA
     return Dealt(*(copies(side, *of_side) for side, of_side in sides.items()), whole["pairs"] or 0)
 
 
-def _survey(rows: DataFrame, box: str) -> tuple[DataFrame, Sample]:
+def _sampled(rows: DataFrame, box: str) -> tuple[DataFrame, Sample]:
     """A scratch table of each row's `box`, and a sample of at most `SAMPLE_ROWS` of them."""
     boxes, whole = materialize_and_measure(rows.select(F.col(box).alias("box")), rows=F.count("*"))
-    drawn = boxes.sample(min(1.0, SAMPLE_ROWS / max(whole["rows"], 1)), seed=0).limit(SAMPLE_ROWS)
-    table = drawn.select(*(f"box.{bound}" for bound in BOUNDS)).toArrow()
+    some = boxes.sample(min(1.0, SAMPLE_ROWS / max(whole["rows"], 1)), seed=0).limit(SAMPLE_ROWS)
+    table = some.select(*(f"box.{bound}" for bound in BOUNDS)).toArrow()
     sample = np.column_stack([bound.to_numpy() for bound in table.columns])
     return boxes, Sample(sample[np.isfinite(sample).all(1)], whole["rows"] / max(len(sample), 1))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfmile.operators.colocated import JoinSide, join_stored, store_together
 from halfmile.plans import bucketed
 from halfmile.sources.store import TableStore
+from tests.conftest import also_on_sample_tables
 from tests.support.awkward import write_table
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plans import plan_of
@@ -45,6 +46,7 @@ def test_other_sites_and_measures_leave_the_stored_counts_alone(spark, awkward,
     assert [len(list(Path(out, f"{kind}_wac_counts").iterdir())) for kind in ("pieces_beside", "bucketed")] == [2, 1]
 
 
+@also_on_sample_tables
 def test_groups_meet_their_counts_without_an_exchange(spark, world, out):
     tables = {"acs_population": (2013, "pop_tot"), "acs_workers": (2013, "worker_total")}
     expected = [
@@ -56,6 +58,7 @@ def test_groups_meet_their_counts_without_an_exchange(spark, world, out):
     result = bucketed.bucketed_group_densities(spark, world.folder, out)
     assert "Exchange" not in plan_of(result)
     assert_rows(result, expected, rel=1e-6)
+    assert_rows(result, world.by_sql(bucketed.bucketed_group_densities)[1], rel=1e-6)
 
 
 def test_hot_keys_of_either_side_are_split_among_the_buckets(spark, out):

@@ -18,9 +18,13 @@ _MAX_DEGREES_FROM_MERIDIAN = 13
 _MAX_LATITUDE = 84
 
 
-def _out_of_range(vertex: str, utm_zone: int | None, reach: float = _MAX_DEGREES_FROM_MERIDIAN) -> str:
+def longitude_range(utm_zone: int | None, reach: int = _MAX_DEGREES_FROM_MERIDIAN) -> tuple[int, int]:
     zones = UTM_ZONES if utm_zone is None else [utm_zone]
-    west, east = central_meridian(zones[0]) - reach, central_meridian(zones[-1]) + reach
+    return central_meridian(zones[0]) - reach, central_meridian(zones[-1]) + reach
+
+
+def _out_of_range(vertex: str, utm_zone: int | None, reach: int = _MAX_DEGREES_FROM_MERIDIAN) -> str:
+    west, east = longitude_range(utm_zone, reach)
     return f"({vertex}.x BETWEEN {west} AND {east} AND {vertex}.y BETWEEN 0 AND {_MAX_LATITUDE}) IS NOT TRUE"
 
 

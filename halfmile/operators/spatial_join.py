@@ -53,6 +53,12 @@ def anchors_near(probes: DataFrame, sizes: Sequence[float] = ANCHOR_DEGREES) ->
     return probes.selectExpr(f"explode(concat({grids})) AS anchor").distinct()
 
 
+def anchored_within(anchor: str, west: int, east: int) -> Column:
+    """Whether an anchor proves that its northern-hemisphere box lies between two lines of the finest grid."""
+    first, end = (_anchor(0, f"{column}L", "0") for column in (west, east - 1))
+    return F.expr(f"pmod({anchor}, 10) = 0 AND {anchor} >= {first} AND {anchor} < {end}")
+
+
 def zones_near(zones: DataFrame, probes: DataFrame, sizes: Sequence[float] = ANCHOR_DEGREES) -> DataFrame:
     """Thin out zones to those whose `zone_box` may meet a `probe_box`, each still in one row."""
     # A key that cannot be null spares the join a null check, which would compute the boxes again.

@@ -1,6 +1,6 @@
 """Index the zone layers once, and look sites up without reading the whole map again.
 
-Build the index into the data folder and every job on that folder uses it. Built elsewhere, it serves
+Build the index into the data folder and every analysis of that folder uses it. Built elsewhere, it serves
 the jobs that take an `index_dir`.
 """
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from halfmile.functions import shapes
 from halfmile.functions.curves import hilbert_key
 from halfmile.functions.geodesy import ellipsoid_area
-from halfmile.operators.spatial_join import anchor_of, anchors_near
+from halfmile.operators.spatial_join import anchor_of, anchored_within, anchors_near
 from halfmile.runtime import concurrently, materialize, release
 from halfmile.sources.checksums import Identity
 from halfmile.sources.store import TableStore
@@ -34,7 +34,10 @@ _MAX_WINDOWS = 256
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """The index in `store` of the zone `table` in `data_dir`, whose shapes are validated for `utm_zone`."""
+    """The index in `store` of the zone `table` in `data_dir`.
+
+    One index serves all UTM zones. Shapes that lie too far from `utm_zone` are set aside as it is read.
+    """
 
     store: TableStore
     data_dir: str
@@ -56,16 +59,15 @@ class ZoneIndex:
         stamp = self.stamp()
         if stamp is None:
             return False
-        (source, utm_zone), files = json.loads(stamp), self.source_files()
-        return utm_zone == self.utm_zone and (not files or Identity(*source).still_describes(files, self._source))
+        files = self.source_files()
+        return not files or Identity(*json.loads(stamp)).still_describes(files, self._source)
 
     def checked(self) -> "ZoneIndex":
         if not self.exists():
             raise FileNotFoundError(f"No index of {self.table} in {self.store.root.uri}; run build_zone_index")
         if not self.is_current():
             raise ChangedSourceError(
-                f"The index of {self.table} in {self.store.root.uri} was made from other rows or for another "
-                "UTM zone; run build_zone_index again"
+                f"The index of {self.table} in {self.store.root.uri} is of other rows; run build_zone_index again"
             )
         return self
 
@@ -77,18 +79,20 @@ class ZoneIndex:
             order = ["layer", "tile", "curve"]
             ordered = zones.repartitionByRange(*order, "geoid").sortWithinPartitions(*order, "geoid").drop("curve")
             layout = {"parquet.block.row.count.limit": zones_per_row_group}
-            self.store.replace(self._name, ordered, order[:2], json.dumps([source, self.utm_zone]), **layout)
+            self.store.replace(self._name, ordered, order[:2], json.dumps(source), **layout)
             release(zones)
-        self.store.ensure(f"{self._name}_layers", self.stamp(), self._summary)
+        self.store.ensure(self._summary_name, self.stamp(), self._summary)
         return self
 
     def layers(self) -> DataFrame:
         """Each `layer` with its number of usable `zones` and of `unusable` ones, and the bounds of the former."""
-        return self.store.read(f"{self._name}_layers", self.stamp())
+        return self.store.read(self._summary_name, self.stamp())
 
     def unusable(self) -> DataFrame:
         """The `layer`, `feature_id` and `problem` of the zones that were set aside."""
-        return self.store.read(self._name).where("tile IS NULL").selectExpr("layer", "geoid AS feature_id", "problem")
+        in_range = anchored_within("tile", *shapes.longitude_range(self.utm_zone))
+        doubtful = self.store.read(self._name).where(F.isnull("tile") | ~in_range)
+        return doubtful.select("layer", F.col("geoid").alias("feature_id"), self._problem()).dropna(subset="problem")
 
     def zones(self, probes: DataFrame | None = None) -> DataFrame:
         """The usable zones: `layer`, `geoid`, `vintage`, `polygons`, `zone_box` and `zone_sqmeters`.
@@ -97,6 +101,7 @@ class ZoneIndex:
         and little else is read.
         """
         zones = self.store.read(self._name).where("tile IS NOT NULL" if probes is None else _near(probes))
+        zones = zones.where(~self._too_far())
         box = F.struct(*shapes.BOUNDS).alias("zone_box")
         return zones.select("layer", "geoid", "vintage", "polygons", box, "zone_sqmeters")
 
@@ -104,30 +109,45 @@ class ZoneIndex:
     def _name(self) -> str:
         return f"{self.table}_index"
 
+    @property
+    def _summary_name(self) -> str:
+        return f"{self._name}_layers_{self.utm_zone or 'all'}"
+
+    def _too_far(self) -> Column:
+        west, east = shapes.longitude_range(self.utm_zone)
+        return (F.col("xmin") < west) | (F.col("xmax") > east)
+
+    def _problem(self) -> Column:
+        return F.when(self._too_far(), "coordinate").otherwise(F.col("problem")).alias("problem")
+
     def _source(self) -> DataFrame:
         return read_table(self.store.spark, self.data_dir, self.table)
 
     def _described(self) -> DataFrame:
         source, layer = self._source(), LAYERS[self.table]
         usable = F.isnull("problem")
+        # A bad coordinate comes before a bad ring among the problems, so those zones need their box too.
+        in_range = F.expr("nvl(problem, 'ring') = 'ring'")
         return (
-            source.withColumn("problem", shapes.zone_problem(layer.geometry, self.utm_zone))
+            source.withColumn("problem", shapes.zone_problem(layer.geometry, utm_zone=None))
             .withColumn("polygons", F.when(usable, F.col(layer.geometry)["polygons"]))
-            .withColumn("box", F.when(F.isnotnull("polygons"), shapes.polygons_box()))
+            .withColumn("box", F.when(in_range, shapes.polygons_box(f"{layer.geometry}.polygons")))
             .select(
                 F.expr(layer.name).alias("layer"),
                 F.col(layer.key).alias("geoid"),
                 F.expr("vintage" if "vintage" in source.columns else "int(NULL) AS vintage"),
                 *("problem", "polygons", "box.*"),
                 ellipsoid_area("polygons").alias("zone_sqmeters"),
-                anchor_of("box", _TILE_DEGREES).alias("tile"),
+                F.when(usable, anchor_of("box", _TILE_DEGREES)).alias("tile"),
                 hilbert_key("box").alias("curve"),
             )
         )
 
     def _summary(self) -> DataFrame:
-        counts = (F.count("tile").alias("zones"), F.count("problem").alias("unusable"))
-        return self.store.read(self._name).groupBy("layer").agg(*counts, *_bounds_of_all())
+        bounds = (F.when(F.isnull(self._problem()), F.col(bound)).alias(bound) for bound in shapes.BOUNDS)
+        layers = self.store.read(self._name).select("layer", self._problem(), *bounds).groupBy("layer")
+        counts = (F.count("xmin").alias("zones"), F.count("problem").alias("unusable"))
+        return layers.agg(*counts, *_bounds_of_all())
 
 
 def _bounds_of_all() -> list[Column]:

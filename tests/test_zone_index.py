@@ -1,4 +1,5 @@
 import shutil
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ from halfmile.sources.store import TableStore
 from halfmile.sources.tables import ChangedSourceError
 from tests.conftest import also_on_sample_tables
 from tests.support import geometry
-from tests.support.awkward import point, write_table, write_tables
+from tests.support.awkward import point, write_table, write_tables, zone
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plans import bytes_read, scanned
 from tests.support.world import World, grouped
@@ -75,14 +76,26 @@ def test_a_changed_layer_is_refused_until_it_is_indexed_again_but_a_copy_is_not(
     assert all("block_groups_index" in path for path in Inputs(spark, folder).groups().inputFiles())
     with pytest.raises(ChangedSourceError):
         map_layers.block_pieces(spark, folder)
-    with pytest.raises(ChangedSourceError):
-        Inputs(spark, folder, utm_zone=10).groups()
     with pytest.raises(FileNotFoundError):
         map_layers.block_pieces(spark, folder, index_dir=str(tmp_path / "elsewhere"))
     assert_rows(indexed_maps.indexed_zone_lookup(spark, folder, folder), expected_lookup(World(folder)), rel=1e-6)
     assert [len(list(Path(folder, f"{t}_index").iterdir())) for t in ("census_blocks", "block_groups")] == [2, 1]
 
 
+def test_one_index_serves_every_utm_zone(spark, tmp_path, out):
+    def block(west, width, closed):
+        ring = [{"x": west + dx, "y": 40 + dy} for dx, dy in ((0, 0), (width, 0), (width, 0.5), (0, 0.5), (0, 0))]
+        return {"geoid10": f"{west} {width} {closed}", "blk_geom": zone([ring if closed else ring[:-1]])}
+
+    shapes = product((-170, -130.5, -130, -118, -106, -105.5, -105, -104.5, -75, 10), (0.25, 1, 3), (True, False))
+    folder = write_tables(tmp_path / "in", census_blocks=[block(*shape) for shape in shapes])
+    indexed_maps.build_zone_index(spark, folder, out)
+    for utm_zone in (11, 18, None):
+        raw, indexed = Inputs(spark, folder, utm_zone), Inputs(spark, folder, utm_zone, index_dir=out)
+        assert_rows(indexed.blocks().select("geoid10"), raw.blocks().select("geoid10"))
+        assert_rows(indexed.unusable(), raw.unusable())
+
+
 def test_a_zone_wider_than_a_tile_is_found_and_a_layer_without_usable_zones_is_not_listed(spark, tmp_path):
     corners = [{"x": x, "y": y} for x, y in ((-124, 30), (-117, 30), (-117, 35), (-124, 35), (-124, 30))]
     blocks = [{"geoid10": "1", "blk_geom": {"kind": "MultiPolygon", "srid": 4269, "polygons": [[corners]]}}]

@@ -1,9 +1,9 @@
 """Overlay of any polygons in a plane, cell by cell.
 
 Zones are cut into square cells where they are read, and crowded cells are cut again, so a huge zone
-is never sent whole to each of its partners and a task's work is bounded. In each cell the edges are
-noded and every pair of zones gets the border of what it shares there. Areas are then plain sums, and
-only the outline of one pair is ever put together.
+is never sent whole to each of its partners. Where zones lie in a heap that no cut can part, the cell is
+shared out in lanes. In each cell the edges are noded and every pair of zones gets the border of what it
+shares there. Areas are then plain sums, and only the outline of one pair is ever put together.
 
 Zones have `polygons` in metres, within 30,000 km of the origin. They may be concave, holed or of many
 parts, with rings in either direction. Their other columns must tell them apart.
@@ -27,9 +27,9 @@ from halfmile.runtime import materialize, materialize_and_measure, spread
 
 EDGES_PER_CELL = 20_000
 
-# In grid steps: the whole plane, and then cells from 8,192 m down to 8 m.
+# In grid steps: the whole plane, and then cells from 8,192 m down to 128 m.
 _PLANE = STEPS_PER_METRE << 26
-_CELL_WIDTHS = tuple(STEPS_PER_METRE << bits for bits in range(13, 2, -2))
+_CELL_WIDTHS = tuple(STEPS_PER_METRE << bits for bits in range(13, 6, -2))
 _CELL = ["scope", "west", "south"]
 _PIECE = "west bigint, south bigint, edges array<double>, inner_edges bigint"
 
@@ -98,6 +98,25 @@ def cell_pieces(zones: DataFrame, edges_per_cell: int = EDGES_PER_CELL) -> DataF
     return union_all([*settled, pieces])
 
 
+def in_cell_lanes(pieces: DataFrame, edges_per_cell: int, two_layers: bool) -> DataFrame:
+    """Deal an overfull cell's pieces into parts, and copy them to a `lane` for each pair of parts that must meet.
+
+    In a lane the pieces that are `second` meet the others, unless it has only `one_part`, where all meet all.
+    """
+    edges = (f"sum(IF({side}, size(edges) div 4, 0))" for side in ("NOT second", "second"))
+    parts = F.array(*(F.expr(f"int(greatest(1, {count} div {edges_per_cell}))") for count in edges))
+    overfull = materialize(pieces.groupBy(*_CELL).agg(parts.alias("parts")).where("array_max(parts) > 1"))
+    partners = "parts[int(NOT second)]" if two_layers else "parts[0]"
+    copies = lookup(pieces, overfull, _CELL, "left").selectExpr(
+        "* EXCEPT (parts)",
+        "nvl(pmod(hash(zone), parts[int(second)]), 0) AS own",
+        f"explode(sequence(0, nvl({partners}, 1) - 1)) AS other",
+    )
+    sides = {"one_part": "false"} if two_layers else {"one_part": "own = other", "second": "own > other"}
+    copies = copies.withColumns({name: F.expr(value) for name, value in sides.items()})
+    return copies.withColumn("lane", F.expr("IF(second, array(other, own), array(own, other))")).drop("own", "other")
+
+
 def _identity(zones: DataFrame) -> Column:
     return F.struct(*(name for name in zones.columns if name != "polygons"))
 
@@ -150,7 +169,7 @@ def _shared_parts(zones: DataFrame, edges_per_cell: int, two_layers: bool) -> Da
 
     def overlay_cell(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("second")
-        left_shapes = len(cell) - cell["second"].to_numpy().sum() if two_layers else None
+        left_shapes = None if cell["one_part"][0].as_py() else len(cell) - cell["second"].to_numpy().sum()
         a, b, edges = common_borders(_unpacked(cell["edges"].combine_chunks()), left_shapes)
         height = edges.start.imag + edges.end.imag - 2 * cell["south"][0].as_py()
         areas = np.bincount(edges.row, (edges.start - edges.end).real * height, len(a)) / (2 * STEPS_PER_METRE**2)
@@ -159,7 +178,8 @@ def _shared_parts(zones: DataFrame, edges_per_cell: int, two_layers: bool) -> Da
 
     pair = [StructField(name, zones.schema["zone"].dataType) for name in "ab"]
     schema = StructType([*pair, *StructType.fromDDL("sqmeters double, edges array<double>")])
-    return spread(cell_pieces(zones, edges_per_cell), *_CELL).groupBy(*_CELL).applyInArrow(overlay_cell, schema)
+    pieces = in_cell_lanes(cell_pieces(zones, edges_per_cell), edges_per_cell, two_layers)
+    return spread(pieces, *_CELL, "lane").groupBy(*_CELL, "lane").applyInArrow(overlay_cell, schema)
 
 
 def _outline(edges: Column) -> Column:

@@ -74,6 +74,9 @@ def _any_zones(data: Inputs, table: str) -> DataFrame:
     geometries = [field.name for field in structs if "polygons" in field.dataType.names]
     if len(geometries) != 1:
         raise LayerError(f"Table {table} must have one shape column, not {len(geometries)}")
+    others = rows.drop(*geometries)
+    if not others.columns or others.distinct().count() < others.count():
+        raise LayerError(f"The other columns of table {table} must tell its shapes apart")
     return usable_zones(rows, geometries[0], data.utm_zone)
 
 

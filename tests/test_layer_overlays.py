@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from halfmile.functions import arrangements
 from halfmile.functions.outlines import polygons_from
 from halfmile.functions.vertices import POLYGONS, Edges, edges_of
-from halfmile.operators.layer_overlay import cell_pieces, intersect_layers
+from halfmile.operators.layer_overlay import cell_pieces, in_cell_lanes, intersect_layers, overlaps_within
+from halfmile.operators.layers import LayerError
 from halfmile.plans import layer_overlays, map_layers
 from halfmile.sources.store import TableStore
 from tests.conftest import also_on_sample_tables
@@ -102,6 +103,9 @@ def test_any_table_with_a_shape_column_can_be_overlaid(spark, awkward, tmp_path)
     assert_valid_shapes(rows_of(result))
     expected = shared_by(awkward.blocks.in_metres, awkward.groups(2013).in_metres)
     assert_rows(result.drop("polygons"), expected, within=0.2)
+    districts.drop("geoid").write.parquet(f"{folder}/unnamed.parquet")
+    with pytest.raises(LayerError, match="apart"):
+        layer_overlays.layer_overlay_shapes(spark, folder, right="unnamed")
 
 
 def test_a_huge_zone_is_shared_among_cells_of_bounded_size(spark):
@@ -119,6 +123,21 @@ def test_a_huge_zone_is_shared_among_cells_of_bounded_size(spark):
     assert pieces.agg(F.max("inner_edges")).first()[0] <= 200
 
 
+def test_a_heap_of_zones_is_shared_out_in_lanes_and_loses_no_pair(spark):
+    heap = {n: [polygon(square(100 + 50j + n % 7 * (1 + 2j), 60))] for n in range(90)}
+    zones = spark.createDataFrame(heap.items(), f"code int, polygons {POLYGONS}")
+    shapes = Layer({code: geometry.as_shape(polygons) for code, polygons in heap.items()})
+    expected = shared_by(shapes, shapes)
+    rows = rows_of(intersect_layers(zones, zones.where("code < 30").toDF("other", "polygons"), edges_per_cell=40))
+    assert_rows([row[:3] for row in rows], [pair for pair in expected if pair[1] < 30])
+    assert_valid_shapes(rows[::9])
+    within = overlaps_within(zones, edges_per_cell=40).select("a.code", "b.code", "sqmeters")
+    assert_rows(within, [pair for pair in expected if pair[0] < pair[1]])
+    pieces = cell_pieces(zones.selectExpr("0 AS scope", "false AS second", "code AS zone", "polygons"), 40)
+    lanes = in_cell_lanes(pieces, 40, two_layers=False).groupBy("west", "south", "lane").count()
+    assert lanes.agg(F.max("count")).first()[0] < 40
+
+
 def test_sound_layers_have_a_clean_report(spark, world):
     layers = {"blocks": world.blocks, "groups_2010": world.groups(2010), "groups_2013": world.groups(2013)}
     expected = [(name, code, 0, 0, 0.0) for name, layer in layers.items() for code in layer]

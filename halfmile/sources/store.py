@@ -167,6 +167,15 @@ class TableStore:
             raise FileNotFoundError(f"No table {name} in {self.root.uri}" + (f" from {stamp}" if stamp else ""))
         return table
 
+    def read_partitions(self, name: str, pattern: str) -> DataFrame:
+        """The partitions of a table of `replace` whose folders match a glob pattern. No other file is even listed."""
+        for number, marker in _finished(self.root / name):
+            version = self.root / f"{name}/{number}"
+            if (version / pattern).has_matches():
+                return _read(self.spark, version.uri, marker["schema"], [pattern])
+            return self.spark.createDataFrame([], StructType.fromJson(marker["schema"]))
+        raise FileNotFoundError(f"No table {name} in {self.root.uri}")
+
     def stamp(self, name: str) -> str | None:
         """The stamp of the current version; None without one."""
         return next((marker["stamp"] for _, marker in _finished(self.root / name)), None)

@@ -100,7 +100,7 @@ class ZoneIndex:
         Given a stored table of `probes`, it has at least every zone whose box meets a `probe_box`,
         and little else is read.
         """
-        zones = self.store.read(self._name).where("tile IS NOT NULL" if probes is None else _near(probes))
+        zones = self.store.read(self._name).where("tile IS NOT NULL") if probes is None else self._near(probes)
         zones = zones.where(~self._too_far())
         box = F.struct(*shapes.BOUNDS).alias("zone_box")
         return zones.select("layer", "geoid", "vintage", "polygons", box, "zone_sqmeters")
@@ -113,6 +113,15 @@ class ZoneIndex:
     def _summary_name(self) -> str:
         return f"{self._name}_layers_{self.utm_zone or 'all'}"
 
+    def _near(self, probes: DataFrame) -> DataFrame:
+        """List only the probes' tiles, and read in those only the row groups that reach their windows."""
+        find = [anchors_near(probes, _TILE_DEGREES).collect, partial(_windows, probes)]
+        tiles, windows = concurrently(self.store.spark, find)
+        folders = f"*/tile={{{','.join(str(tile.anchor) for tile in tiles)}}}"
+        meets = "xmin <= {xmax}d AND xmax >= {xmin}d AND ymin <= {ymax}d AND ymax >= {ymin}d"
+        condition = " OR ".join(meets.format(**window.asDict()) for window in windows)
+        return self.store.read_partitions(self._name, folders).where(condition or "false")
+
     def _too_far(self) -> Column:
         west, east = shapes.longitude_range(self.utm_zone)
         return (F.col("xmin") < west) | (F.col("xmax") > east)
@@ -154,17 +163,6 @@ def _bounds_of_all() -> list[Column]:
     return [F.expr(f"{bound[1:]}({bound}) AS {bound}") for bound in shapes.BOUNDS]
 
 
-def _near(probes: DataFrame) -> Column:
-    """A filter that opens only the probes' tiles, and in those only the row groups that reach their windows."""
-    tiles, windows = concurrently(
-        probes.sparkSession, [anchors_near(probes, _TILE_DEGREES).collect, partial(_windows, probes)]
-    )
-    if not windows:
-        return F.lit(False)
-    meets = [f"xmin <= {w.xmax}d AND xmax >= {w.xmin}d AND ymin <= {w.ymax}d AND ymax >= {w.ymin}d" for w in windows]
-    return F.expr(f"tile IN ({', '.join(f'{tile.anchor}L' for tile in tiles)}) AND ({' OR '.join(meets)})")
-
-
 def _windows(probes: DataFrame) -> list[Row]:
     """At most `_MAX_WINDOWS` boxes that together cover every `probe_box`, however many those are."""
     sized = probes.select("probe_box.*", F.explode(F.lit([float(size) for size in _WINDOW_DEGREES])).alias("size"))

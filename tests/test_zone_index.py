@@ -82,18 +82,21 @@ def test_a_changed_layer_is_refused_until_it_is_indexed_again_but_a_copy_is_not(
     assert [len(list(Path(folder, f"{t}_index").iterdir())) for t in ("census_blocks", "block_groups")] == [2, 1]
 
 
-def test_one_index_serves_every_utm_zone(spark, tmp_path, out):
+def test_one_index_serves_every_utm_zone_and_far_tiles_are_not_listed(spark, tmp_path, out):
     def block(west, width, closed):
         ring = [{"x": west + dx, "y": 40 + dy} for dx, dy in ((0, 0), (width, 0), (width, 0.5), (0, 0.5), (0, 0))]
         return {"geoid10": f"{west} {width} {closed}", "blk_geom": zone([ring if closed else ring[:-1]])}
 
     shapes = product((-170, -130.5, -130, -118, -106, -105.5, -105, -104.5, -75, 10), (0.25, 1, 3), (True, False))
-    folder = write_tables(tmp_path / "in", census_blocks=[block(*shape) for shape in shapes])
+    sites = [{"site_id": 1, "site_geom": point(0, 0, x=-117.9, y=40.1)}]
+    folder = write_tables(tmp_path / "in", census_blocks=[block(*shape) for shape in shapes], site_points=sites)
     indexed_maps.build_zone_index(spark, folder, out)
     for utm_zone in (11, 18, None):
         raw, indexed = Inputs(spark, folder, utm_zone), Inputs(spark, folder, utm_zone, index_dir=out)
         assert_rows(indexed.blocks().select("geoid10"), raw.blocks().select("geoid10"))
         assert_rows(indexed.unusable(), raw.unusable())
+    listed = indexed.blocks(near=indexed.buffers()).inputFiles()
+    assert len({Path(path).parent for path in listed}) == 2 < len(list(Path(out).rglob("tile=*"))) / 4
 
 
 def test_a_zone_wider_than_a_tile_is_found_and_a_layer_without_usable_zones_is_not_listed(spark, tmp_path):

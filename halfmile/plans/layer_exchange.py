@@ -33,8 +33,9 @@ def import_spatial_layers(
     """Make the block, block-group and site layers of `out_dir` from a spatial database's CSV exports.
 
     `data_dir` holds any of `census_blocks.csv`, `block_groups.csv` and `site_points.csv`. Their geometry is
-    well-known text, in any case and spacing, or GeoJSON; `srid` is that of text that names none. Features
-    that cannot be used go to `<table>_rejected` with their text and `problem`. Returns every feature as stored.
+    well-known binary in hex, well-known text in any case and spacing, or GeoJSON; `srid` is that of geometry that
+    names none. Features that cannot be used go to `<table>_rejected` with their text and `problem`. Returns
+    every feature as stored.
     """
     store = TableStore(spark, out_dir)
 

@@ -1,4 +1,4 @@
-"""Map layers as a spatial database exports them: CSV files with a header, whose geometry is text.
+"""Map layers as a spatial database exports them: CSV files with a header, whose geometry is text or hex digits.
 
 A table is `<folder>/<name>.csv` or `<name>.csv.gz`, one file or a folder of files with the same header.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from halfmile.filesystem import Location
-from halfmile.functions import shapes, wkt
+from halfmile.functions import shapes, wkb, wkt
 from halfmile.functions.geodesy import DEFAULT_UTM_ZONE
 from halfmile.sources.tables import LAYERS, SCHEMAS, ZONE_TABLES
 
@@ -57,14 +57,17 @@ def parsed_layer(
         text = found.pop(field.name, F.lit(None).cast("string"))
         as_it_is = field.dataType == StringType() or field.name == layer.geometry
         typed[field.name] = text if as_it_is else F.nullif(F.trim(text), F.lit("")).cast(field.dataType)
-    parse = wkt.parse_shape if table in ZONE_TABLES else wkt.parse_point
+    decode, parse = (form.parse_shape if table in ZONE_TABLES else form.parse_point for form in (wkb, wkt))
     judge = shapes.zone_problem if table in ZONE_TABLES else shapes.site_problem
     return (
         records.select(*(value.alias(name) for name, value in (typed | found).items()))
         .withColumn("geometry_text", F.col(layer.geometry))
-        .withColumn(layer.geometry, wkt.normalised("geometry_text"))
+        .withColumn("decoded_geometry", decode("geometry_text", srid))
+        .withColumn(layer.geometry, F.when(F.isnull("decoded_geometry"), wkt.normalised("geometry_text")))
         .withColumn("problem", F.when(~wkt.is_well_formed(layer.geometry), "syntax"))
         .withColumn(layer.geometry, F.when(F.isnull("problem"), parse(layer.geometry, srid)))
+        .withColumn(layer.geometry, F.coalesce("decoded_geometry", layer.geometry))
+        .drop("decoded_geometry")
         .withColumn("problem", F.coalesce("problem", judge(layer.geometry, utm_zone)))
         .withColumn("geometry_text", F.when(F.isnotnull("problem"), F.col("geometry_text")))
     )

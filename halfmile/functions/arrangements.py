@@ -20,6 +20,14 @@ def on_grid(edges: Edges) -> Edges:
     return Edges(edges.row, np.rint(edges.start * STEPS_PER_METRE), np.rint(edges.end * STEPS_PER_METRE))
 
 
+def off_grid(edges: Edges, original: Edges) -> Edges:
+    """Edges in metres again. A grid point that stands for a vertex of the row's `original` becomes that vertex."""
+    points = np.concatenate([original.start, edges.start / STEPS_PER_METRE, edges.end / STEPS_PER_METRE])
+    row, spot = np.concatenate([original.row, edges.row, edges.row]), np.rint(points * STEPS_PER_METRE)
+    _, first, which = np.unique(row << 32 | np.unique_inverse(spot)[1], return_index=True, return_inverse=True)
+    return Edges(edges.row, *np.split(points[first[which]][len(original.row) :], 2))
+
+
 def cut_into_cells(
     edges: Edges, corner: np.ndarray, width: int, cell_width: int
 ) -> tuple[Edges, np.ndarray, np.ndarray]:
@@ -60,6 +68,28 @@ def common_borders(edges: Edges, left_shapes: int | None) -> tuple[np.ndarray, n
     return pairs >> 32, pairs & 0xFFFFFFFF, Edges(pair, np.where(forward, low, high), np.where(forward, high, low))
 
 
+def owned_borders(edges: Edges) -> Edges:
+    """The edges of what each shape keeps when ground that several cover goes to the first of them."""
+    fragments = _noded(edges.take(edges.start != edges.end))
+    low, high, which = _distinct(fragments)
+    segment, shape, *covered = _covering_shapes(fragments, low, high, which)
+    nobody = np.iinfo(np.int64).max
+    left, right = owners = np.full((2, len(low)), nobody)
+    for owner, on_side in zip(owners, covered):
+        np.minimum.at(owner, segment[on_side], shape[on_side])
+    both_ways = Edges.of_all(Edges(left, low, high), Edges(right, high, low))
+    return both_ways.take(np.tile(left != right, 2) & (both_ways.row != nobody))
+
+
+def odd_border(edges: Edges) -> Edges:
+    """The edges of what one shape's rings, which may cross, go round an odd number of times."""
+    fragments = _noded(edges.take(edges.start != edges.end))
+    low, high, which = _distinct(fragments)
+    segment, shape, left, right = _windings(fragments, low, high, which)
+    forward, low, high = left % 2 == 1, low[segment], high[segment]
+    return Edges(shape, np.where(forward, low, high), np.where(forward, high, low)).take((left - right) % 2 == 1)
+
+
 def welded(edges: Edges) -> Edges:
     """Join each row's pieces from neighbouring cells: what they have in common of a cell's border cancels."""
     for _ in "xy":
@@ -165,7 +195,14 @@ def _crossings(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def _covering_shapes(fragments: Edges, low: np.ndarray, high: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each segment with each shape beside it, and whether that lies on its left and on its right.
+    """Each segment with each shape beside it, and whether that lies on its left and on its right."""
+    segment, shape, left, right = _windings(fragments, low, high, which)
+    beside = (left > 0) | (right > 0)
+    return segment[beside], shape[beside], left[beside] > 0, right[beside] > 0
+
+
+def _windings(fragments: Edges, low: np.ndarray, high: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each segment with each shape whose box holds it, and that shape's winding number on its left and on its right.
 
     A shape's winding number on the right is the sum of the directions of its edges due south of the
     segment's middle. Its edges along the segment itself make the difference to the left.
@@ -186,5 +223,4 @@ def _covering_shapes(fragments: Edges, low: np.ndarray, high: np.ndarray, which:
     names, left = shape << 32 | segment, right.copy()
     by_name = np.argsort(names)
     np.add.at(left, by_name[np.searchsorted(names, fragments.row << 32 | which, sorter=by_name)], direction)
-    beside = (left > 0) | (right > 0)
-    return segment[beside], shape[beside], left[beside] > 0, right[beside] > 0
+    return segment, shape, left, right

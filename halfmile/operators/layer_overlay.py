@@ -5,10 +5,11 @@ is never sent whole to each of its partners. Where zones lie in a heap that no c
 shared out in lanes. In each cell the edges are noded and every pair of zones gets the border of what it
 shares there. Areas are then plain sums, and only the outline of one pair is ever put together.
 
-Zones have `polygons` in metres, within 30,000 km of the origin. They may be concave, holed or of many
-parts, with rings in either direction. Their other columns must tell them apart.
+Zones have `polygons` in metres, within 30,000 km of the origin, or in `stretched` degrees. They may be concave,
+holed or of many parts, with rings in either direction. Their other columns must tell them apart.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,9 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from halfmile.functions.arrangements import STEPS_PER_METRE, common_borders, cut_into_cells, on_grid, welded
+from halfmile.functions.arrangements import (
+    STEPS_PER_METRE,
+    common_borders,
+    cut_into_cells,
+    odd_border,
+    off_grid,
+    on_grid,
+    owned_borders,
+    welded,
+)
+from halfmile.functions.geodesy import ellipsoid_area
 from halfmile.functions.outlines import polygons_from
-from halfmile.functions.sweeps import clear_crossings
+from halfmile.functions.shapes import polygons_area
+from halfmile.functions.sweeps import clear_crossings, gathered
 from halfmile.functions.vertices import POLYGONS, Edges, batched, edges_of, lengths, nest
 from halfmile.operators.merging import union_all
 from halfmile.operators.skew import lookup
@@ -32,6 +44,22 @@ _PLANE = STEPS_PER_METRE << 26
 _CELL_WIDTHS = tuple(STEPS_PER_METRE << bits for bits in range(13, 6, -2))
 _CELL = ["scope", "west", "south"]
 _PIECE = "west bigint, south bigint, edges array<double>, inner_edges bigint"
+# The power of two that is nearest to the metres in a degree of latitude.
+_UNITS_PER_DEGREE = 1 << 17
+# Each step of a contest for a heaped cell has this many times fewer parts than the one before.
+_PARTS_PER_STEP = 8
+
+
+def stretched(polygons: str = "polygons") -> Column:
+    """Polygons in degrees, scaled without rounding to a plane whose unit is a little under a metre.
+
+    Edges stay straight in longitude and latitude, and one plane serves all UTM zones.
+    """
+    return _scaled(polygons, _UNITS_PER_DEGREE)
+
+
+def unstretched(polygons: str = "polygons") -> Column:
+    return _scaled(polygons, 1 / _UNITS_PER_DEGREE)
 
 
 def intersect_layers(
@@ -51,6 +79,22 @@ def intersect_layers(
     return large_enough.select("a.left.*", "b.right.*", "sqmeters", _outline(F.flatten("edges")).alias("polygons"))
 
 
+def area_shares(zones: DataFrame, areas: DataFrame, edges_per_cell: int = EDGES_PER_CELL) -> DataFrame:
+    """Both sides' columns for each zone and area that overlap, where `polygons` are in degrees.
+
+    `area_proportion` is the share of the zone's ellipsoidal area that lies in the area. A strip about a
+    millimetre wide is taken for a common border: it makes no pair, and a zone that lacks only that is whole.
+    """
+    zones = spread(zones).withColumns({"zone_sqmeters": ellipsoid_area("polygons"), "polygons": stretched()})
+    areas = spread(areas).withColumn("polygons", stretched())
+    pairs = intersect_layers(zones.withColumn("whole", polygons_area()), areas, edges_per_cell=edges_per_cell)
+    strip = F.sqrt("whole") / 1000
+    cut = F.col("sqmeters") < F.col("whole") - strip
+    measured = pairs.where(F.col("sqmeters") > strip).withColumn("piece", ellipsoid_area(F.when(cut, unstretched())))
+    shares = measured.withColumn("area_proportion", F.when(cut, F.expr("piece / zone_sqmeters")).otherwise(1.0))
+    return shares.drop("zone_sqmeters", "whole", "sqmeters", "polygons", "piece")
+
+
 def overlaps_within(
     zones: DataFrame, by: Sequence[str] = (), min_sqmeters: float = 0.0, edges_per_cell: int = EDGES_PER_CELL
 ) -> DataFrame:
@@ -82,6 +126,43 @@ def self_crossings(zones: DataFrame, tolerance_m: float = 0.001) -> DataFrame:
     return named.mapInArrow(sweep, _schema(named.select("zone"), "x double, y double")).select("zone.*", "x", "y")
 
 
+def untangled(polygons: Column, tolerance_m: float = 0.001) -> Column:
+    """For a shape with `self_crossings`, the valid polygons of what its rings go round an odd number of times.
+
+    Any other shape gives no polygons. Vertices that stay are not moved.
+    """
+
+    def untangle(shapes: pa.Array) -> pa.Array:
+        edges = edges_of(shapes)
+        crossed = np.unique(gathered(clear_crossings(edges, tolerance_m))[0])
+        tangles = [edges.take(slice(*bounds)) for bounds in zip(*np.searchsorted(edges.row, [crossed, crossed + 1]))]
+        borders = (off_grid(odd_border(on_grid(tangle)), tangle) for tangle in tangles)
+        return polygons_from(Edges.of_all(edges.take(slice(0)), *borders), len(shapes))
+
+    return batched(untangle, POLYGONS)(polygons)
+
+
+def trimmed_zones(
+    zones: DataFrame, by: Sequence[str] = (), min_sqmeters: float = 0.0, edges_per_cell: int = EDGES_PER_CELL
+) -> DataFrame:
+    """Give ground that zones with equal columns `by` share to the one whose columns sort first.
+
+    Returns the zones that lose over `min_sqmeters`, with the valid `polygons` that they keep, if any. No pairs
+    are made: a heap is settled in parts, and only what is left of those meets. Pass a stored table.
+    """
+    marked = zones.select(F.struct(F.lit(0), *by).alias("scope"), _identity(zones).alias("zone"), "polygons")
+    owned = _owned_pieces(cell_pieces(marked, edges_per_cell), edges_per_cell)
+    losses = owned.where("lost != 0").groupBy("zone").agg(F.sum("lost").alias("lost"))
+    losers = materialize(losses.where(F.col("lost") > min_sqmeters).select("zone"))
+    kept = lookup(owned, losers, ["zone"]).groupBy("zone").agg(F.flatten(F.collect_list("edges")).alias("edges"))
+
+    def weld_and_restore(lists: pa.Array, originals: pa.Array) -> pa.Array:
+        return polygons_from(off_grid(welded(_unpacked(lists)), edges_of(originals)), len(lists))
+
+    both = lookup(marked, losers, ["zone"]).join(kept.hint("merge"), "zone")
+    return both.select("zone.*", batched(weld_and_restore, POLYGONS)("edges", "polygons").alias("polygons"))
+
+
 def cell_pieces(zones: DataFrame, edges_per_cell: int = EDGES_PER_CELL) -> DataFrame:
     """Replace `polygons` by the `edges` of each piece, with its cell's `west` and `south`, all in grid steps.
 
@@ -117,6 +198,11 @@ def in_cell_lanes(pieces: DataFrame, edges_per_cell: int, two_layers: bool) -> D
     return copies.withColumn("lane", F.expr("IF(second, array(other, own), array(own, other))")).drop("own", "other")
 
 
+def _scaled(polygons: str, factor: float) -> Column:
+    ring = f"transform(ring, v -> struct(v.x * {factor}d AS x, v.y * {factor}d AS y))"
+    return F.expr(f"transform({polygons}, polygon -> transform(polygon, ring -> {ring}))")
+
+
 def _identity(zones: DataFrame) -> Column:
     return F.struct(*(name for name in zones.columns if name != "polygons"))
 
@@ -171,17 +257,45 @@ def _shared_parts(zones: DataFrame, edges_per_cell: int, two_layers: bool) -> Da
         cell = cell.sort_by("second")
         left_shapes = None if cell["one_part"][0].as_py() else len(cell) - cell["second"].to_numpy().sum()
         a, b, edges = common_borders(_unpacked(cell["edges"].combine_chunks()), left_shapes)
-        height = edges.start.imag + edges.end.imag - 2 * cell["south"][0].as_py()
-        areas = np.bincount(edges.row, (edges.start - edges.end).real * height, len(a)) / (2 * STEPS_PER_METRE**2)
-        zone = cell["zone"]
+        zone, areas = cell["zone"], _areas(edges, len(a), cell)
         return pa.table({"a": zone.take(a), "b": zone.take(b), "sqmeters": areas, "edges": _packed(edges, len(a))})
 
     pair = [StructField(name, zones.schema["zone"].dataType) for name in "ab"]
-    schema = StructType([*pair, *StructType.fromDDL("sqmeters double, edges array<double>")])
+    schema = StructType([*pair, *StructType.fromDDL("sqmeters double, edges array<double>")]).toNullable()
     pieces = in_cell_lanes(cell_pieces(zones, edges_per_cell), edges_per_cell, two_layers)
     return spread(pieces, *_CELL, "lane").groupBy(*_CELL, "lane").applyInArrow(overlay_cell, schema)
 
 
+def _owned_pieces(pieces: DataFrame, edges_per_cell: int) -> DataFrame:
+    """Each piece with the `edges` of what no earlier `zone` of its cell covers, and the square metres it has `lost`."""
+
+    def contest(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("zone")
+        before = _unpacked(cell["edges"].combine_chunks())
+        after = owned_borders(before)
+        lost = cell["lost"].to_numpy() + _areas(before, len(cell), cell) - _areas(after, len(cell), cell)
+        return pa.table(dict(zip(cell.column_names, cell.columns)) | {"edges": _packed(after, len(cell)), "lost": lost})
+
+    loads = pieces.groupBy(*_CELL).agg(F.expr(f"sum(size(edges) div 4) div {edges_per_cell} AS parts"))
+    overfull, most = materialize_and_measure(loads.where("parts > 1"), parts=F.max("parts"))
+    dealt = lookup(pieces, overfull, _CELL, "left")
+    rivals = dealt.selectExpr(*_CELL, "zone", "edges", "nvl(parts, 1) AS parts", "0d AS lost")
+    decided, settled, parts = F.expr("parts = 1 OR size(edges) = 0"), [], most["parts"] or 1
+    while True:
+        rivals = spread(rivals.withColumn("part", F.expr("pmod(hash(zone), parts)")), *_CELL, "part")
+        results = materialize(rivals.groupBy(*_CELL, "part").applyInArrow(contest, rivals.schema))
+        if parts == 1:
+            return union_all([*settled, results])
+        settled.append(results.where(decided))
+        rivals = results.where(~decided).withColumn("parts", F.ceil(F.col("parts") / _PARTS_PER_STEP))
+        parts = math.ceil(parts / _PARTS_PER_STEP)
+
+
+def _areas(edges: Edges, rows: int, cell: pa.Table) -> np.ndarray:
+    height = edges.start.imag + edges.end.imag - 2 * cell["south"][0].as_py()
+    return np.bincount(edges.row, (edges.start - edges.end).real * height, rows) / (2 * STEPS_PER_METRE**2)
+
+
 def _outline(edges: Column) -> Column:
     def weld_and_link(lists: pa.Array) -> pa.Array:
         row, start, end = welded(_unpacked(lists))

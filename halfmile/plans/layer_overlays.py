@@ -58,7 +58,7 @@ def layer_overlay_shapes(
     data = Inputs(spark, data_dir, utm_zone)
 
     def layer(side: str, table: str) -> DataFrame:
-        zones = _any_zones(data, table)
+        zones = polygon_table(data, table)
         renamed = {name: f"{side}_{name}" for name in zones.columns if name != "polygons"}
         return in_metres(zones.withColumnsRenamed(renamed), utm_zone)
 
@@ -66,7 +66,8 @@ def layer_overlay_shapes(
     return TableStore(spark, out_dir).replace(f"{left}_by_{right}", shared)
 
 
-def _any_zones(data: Inputs, table: str) -> DataFrame:
+def polygon_table(data: Inputs, table: str) -> DataFrame:
+    """The usable shapes of a zone table, or of any other with one shape column, as `polygons` with their columns."""
     if table in ZONE_TABLES:
         return data.zones(table).drop("zone_box", "zone_sqmeters")
     rows = data.spark.read.parquet(table_path(data.folder, table))

@@ -130,6 +130,16 @@ def read_table(spark: SparkSession, folder: str, name: str, before: DataFrame |
     return rows.selectExpr(*(field.name for field in family.fields), *family.tags)
 
 
+def read_layer(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A map layer with all its columns, for a job that stores it again. Those that are not declared come last."""
+    declared, stored = read_table(spark, folder, name), TableStore(spark, folder).find(name)
+    if stored is not None or not declared.inputFiles():
+        return declared if stored is None else stored
+    found = spark.read.parquet(table_path(folder, name)).schema
+    others = (field for field in found if field.name.lower() not in declared.columns)
+    return spark.read.schema(StructType([*declared.schema, *others])).parquet(table_path(folder, name))
+
+
 def _base(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame | None, int]:
     """The stored version, or without one the plain files; and the last load in it."""
     store, read_plain = TableStore(spark, folder), partial(_read_plain, spark, folder, name)

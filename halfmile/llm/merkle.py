@@ -64,6 +64,28 @@ def build_manifest(
     return witnessed.select(*(F.col("item.row")[name].alias(name) for name in kept), *map(F.expr, results))
 
 
+def verify_corpus(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Hold a received corpus against a stored manifest, trusting only the published `root`.
+
+    Gives each `doc_id` and `leaf` of either side with its rows `received`, its distinct witnesses that are `proven`
+    to lead to the root, and a `status`: 'verified' if the two agree, 'missing' if fewer came, 'repeated' if more
+    did, and 'unproven' without any such witness. So a changed document has an unproven and a missing leaf.
+    A witness proves membership only: a document that was taken out of both sides is not noticed.
+
+    Nulls and long texts are hashed as in `build_manifest`, and copies are counted before they are shuffled. Other
+    columns are ignored, and either side may be empty.
+    """
+    key, proven = ["doc_id", "leaf"], folded_root(F.col("leaf"), F.col("witness")) == root
+    places = F.transform("witness", lambda run: F.length(run["before"]))
+    paths = manifest.select(*key, F.when(proven, places).alias("path")).distinct()
+    received = docs.select("doc_id", leaf_of(*map(F.col, fields)).alias("leaf"), F.lit(True).alias("came"))
+    both = received.unionByName(paths, allowMissingColumns=True)
+    status = """CASE WHEN proven = 0 THEN 'unproven' WHEN received < proven THEN 'missing'
+        WHEN received > proven THEN 'repeated' ELSE 'verified' END AS status"""
+    counts = both.groupBy(*key).agg(F.count("came").alias("received"), F.count("path").alias("proven"))
+    return counts.selectExpr("*", status)
+
+
 def leaf_of(*values: Column) -> Column:
     """The SHA-256 of values, each written as its length in UTF-8 bytes, a colon and itself, or as '-' if null."""
     texts = (value.cast("string") for value in values)

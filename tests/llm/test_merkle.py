@@ -104,3 +104,22 @@ def test_a_witness_grows_as_each_run_above_its_leaf_is_completed():
 
 def test_empty_table(spark):
     assert merkle.build_manifest(documents(spark, [], SCHEMA)).collect() == []
+
+
+def test_a_received_corpus_is_held_against_the_root_alone(spark):
+    rows = [(n, f"source {n % 3}", None, n, f"text {n}") for n in range(60)] + [(None, None, None, None, None)] * 2
+    manifest = merkle.build_manifest(documents(spark, rows, SCHEMA)).toArrow()
+    root = manifest["root"][0].as_py()
+    # Made-up tampering: one text is changed, and another together with its leaf in the manifest.
+    changed, forged = (*rows[2][:4], "changed"), (*rows[3][:4], "forged " * 100_000)
+    leaf = F.when(F.col("doc_id") == 3, leaf_of(forged)).otherwise(F.col("leaf"))
+    listed = spark.createDataFrame(manifest).withColumn("leaf", leaf)
+    received = documents(spark, [rows[1], rows[1], changed, forged, *rows[4:]], SCHEMA).withColumn("leaf", F.lit(0))
+    expected = [
+        *[(rows[0], 0, 1, "missing"), (rows[1], 2, 1, "repeated"), (rows[2], 0, 1, "missing")],
+        *[(changed, 1, 0, "unproven"), (forged, 1, 0, "unproven"), (rows[-1], 2, 2, "verified")],
+        *((row, 1, 1, "verified") for row in rows[4:60]),
+    ]
+    report = merkle.verify_corpus(received, listed.union(listed), root)
+    assert bag(rows_of(report)) == bag((row[0], leaf_of(row), *verdict) for row, *verdict in expected)
+    assert merkle.verify_corpus(received.limit(0), listed.limit(0), root).collect() == []

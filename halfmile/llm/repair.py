@@ -55,6 +55,22 @@ def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     return repaired if long is None else repaired.unionByName(_repaired(_in_segments(long, segment_turns)))
 
 
+def repaired_turns(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """The result of `repair_conversations` as a table of turns again, ready to be formatted.
+
+    `turn` counts from 0 without gaps, `source_turn` is the earlier number, null for an inserted turn, and `edit`
+    is K, R or I. A conversation that was left empty has no rows. Of a long one, only its segments' lengths meet.
+    """
+    segments = materialize(repair_conversations(turns, segment_turns).select("conv_id", "segment", "whole", "turns"))
+    cut = segments.where("NOT whole").withColumn("place", F.struct("conv_id", "segment"))
+    before = "sum(length) OVER (PARTITION BY place.conv_id ORDER BY place.segment) - length AS before"
+    starts = cut.selectExpr("place", "size(turns) AS length").selectExpr("place", before)
+    placed = segments.where("whole").unionByName(cut.join(starts.hint("merge"), "place"), allowMissingColumns=True)
+    return placed.selectExpr("conv_id", "before", "posexplode(turns) AS (number, row)").selectExpr(
+        "conv_id", "nvl(before, 0) + number AS turn", "row.role", "row.text", "row.turn AS source_turn", "row.edit"
+    )
+
+
 def _whole(rows: DataFrame) -> DataFrame:
     copies = Window.partitionBy("conversation", "role", "text").orderBy("turn")
     marked = rows.repartition("conversation").withColumn("repeated", F.row_number().over(copies) > 1)

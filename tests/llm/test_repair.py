@@ -136,6 +136,15 @@ def test_the_repaired_turns_say_where_they_came_from(spark):
     ]
 
 
+def test_the_repaired_table_is_numbered_without_gaps_across_segments(spark, rows):
+    table = rows_of(repair.repaired_turns(documents(spark, rows, SCHEMA), segment_turns=8))
+    conversations = grouped((conv_id, turn) for conv_id, *turn in table)
+    for conv_id, *_, digest in brute_force(rows, {row[0] for row in rows}):
+        turns = sorted(conversations.get(conv_id, []))
+        assert [turn[0] for turn in turns] == list(range(len(turns)))
+        assert hashlib.sha256("\n".join(f"{turn[1]}:{turn[2]}" for turn in turns).encode()).hexdigest() == digest
+
+
 def test_no_task_gathers_a_conversation_that_holds_most_rows(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     columns = ("1L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "id || '.' AS text")

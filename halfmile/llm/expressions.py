@@ -74,7 +74,12 @@ def long_array(values: Sequence[int]) -> Column:
 
 def bounds_reached(value: Column, bounds: Sequence[int]) -> Column:
     """How many of the ascending `bounds` are at most `value`, by binary search. Null reaches none."""
-    table, steps = long_array(bounds), long_array([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
+    return entries_reached(value, long_array(bounds), len(bounds))
+
+
+def entries_reached(value: Column, table: Column, entries: int) -> Column:
+    """`bounds_reached` for an ascending array of any type, with this many entries."""
+    steps = long_array([1 << bit for bit in reversed(range(entries.bit_length()))])
     return F.aggregate(
         steps.cast("array<int>"),
         F.lit(0),

@@ -8,6 +8,8 @@ bytes in the same place. The archive is what its manifest lists, and that is com
 import gzip
 import hashlib
 import io
+import json
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -16,11 +18,11 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfmile.llm.expressions import bounds_reached
+from halfmile.llm.expressions import entries_reached
 from halfmile.llm.rows import digest, with_group_totals
 from halfmile.llm.warc_records import read_records, record_bytes, warcinfo_bytes
 from halfmile.runtime import materialize_and_measure, release
@@ -51,8 +53,10 @@ RECORDS = pa.schema(
     }
 )
 
-# A range of ids is one task's work. Its size follows from the data alone, never from the cluster.
-_LEAST_RANGES, _SMALLEST_RANGE_BYTES, _FILES_PER_RANGE = 32, 1 << 19, 8
+# A range of pages is one task's work. Its size follows from the data alone, never from the cluster: it is the
+# geometric mean of this and of all bytes, so tasks multiply and files grow together until a range fills a file.
+_RANGE_UNIT_BYTES = 1 << 17
+_USUAL_COMPRESSION = 4
 _SAMPLES_PER_RANGE = 32
 _HEADER_BYTES = 512
 _BATCH_BYTES = 8 << 20
@@ -84,10 +88,11 @@ def write_archive(
         bytes=F.sum(F.col("size") + _HEADER_BYTES),
     )
     bounds = _range_bounds(index, whole["bytes"] or 0, max_file_bytes)
+    table = F.from_json(F.lit(json.dumps(bounds)), "array<struct<page_id: bigint, content: bigint>>")
     # A note sorts just before the page that it turns into a revisit, so payloads are shuffled only once.
     ordered = (
         rows.unionByName(_revisit_notes(index, revisit_from_bytes), allowMissingColumns=True)
-        .withColumn("range", bounds_reached(F.col("page_id"), bounds))
+        .withColumn("range", entries_reached(_range_key(), table, len(bounds)))
         .repartitionById(len(bounds) + 1, "range")
         .sortWithinPartitions("page_id", "digest", F.isnull("original"), "url")
     )
@@ -135,16 +140,23 @@ def _revisit_notes(index: DataFrame, revisit_from_bytes: int) -> DataFrame:
     return repeated.where("NOT page_id <=> original.page_id").select("page_id", "digest", "original")
 
 
-def _range_bounds(index: DataFrame, total_bytes: int, max_file_bytes: int) -> list[int]:
-    """Ids that split the pages into ranges of about equal size.
+def _range_key() -> Column:
+    """The start of the sort order. Its digest spreads pages that share an id, or have none, over many ranges."""
+    return F.expr("struct(page_id, bigint(conv(hex(substring(digest, 1, 7)), 16, 10)) AS content)")
+
+
+def _range_bounds(index: DataFrame, total_bytes: int, max_file_bytes: int) -> list[dict]:
+    """Keys that split the pages into ranges of about equal size.
 
     They come from a sample that is drawn by hash and in proportion to size, so it is the same on every
-    run, and has about `_SAMPLES_PER_RANGE` ids per range.
+    run, and has about `_SAMPLES_PER_RANGE` keys per range.
     """
-    range_bytes = min(_FILES_PER_RANGE * max_file_bytes, max(_SMALLEST_RANGE_BYTES, total_bytes // _LEAST_RANGES))
-    draw = F.pmod(F.xxhash64("page_id"), F.lit(max(1, range_bytes // _SAMPLES_PER_RANGE)))
-    sample = index.where(F.isnotnull("page_id") & (draw < F.col("size") + _HEADER_BYTES)).select("page_id").distinct()
-    return sample.toArrow()["page_id"].sort()[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE].to_pylist()
+    range_bytes = min(_USUAL_COMPRESSION * max_file_bytes, math.isqrt(_RANGE_UNIT_BYTES * total_bytes))
+    draw = F.pmod(F.xxhash64("page_id", "digest"), F.lit(max(_RANGE_UNIT_BYTES, range_bytes) // _SAMPLES_PER_RANGE))
+    sample = index.where(draw < F.col("size") + _HEADER_BYTES).select(_range_key().alias("key")).select("key.*")
+    order = [(name, "ascending") for name in sample.columns]
+    keys = sample.distinct().toArrow().sort_by(order, null_placement="at_start")
+    return keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE].to_pylist()
 
 
 def _dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -75,6 +75,14 @@ def test_a_rerun_over_a_stopped_one_gives_the_same_bytes_from_any_partitioning(s
     assert sorted(again.collect()) == manifest
 
 
+def test_pages_that_share_an_id_or_have_none_are_spread_over_ranges(spark, out):
+    ids = "CASE id % 3 WHEN 1 THEN 7 WHEN 2 THEN id END AS page_id"
+    pages = spark.range(3000).selectExpr(ids, "string(id) AS url", "rpad(id div 2, 1500, '.') AS html")
+    files = warc.write_archive(pages, out).collect()
+    assert sum(entry.records for entry in files) == 3000 and max(entry.records for entry in files) < 750
+    assert warc.read_archive(spark, out).where("record_type = 'revisit'").count() == 1500
+
+
 def test_damage_is_noticed(spark, out):
     (entry,) = warc.write_archive(documents(spark, [(1, "u", "some page")], SCHEMA), out).collect()
     path = Path(out, entry.file)

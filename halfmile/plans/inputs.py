@@ -106,7 +106,7 @@ class Inputs:
     def zones(self, table: str, vintage: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The usable zones of a table: their keys and `polygons`, and from an index `zone_box` and `zone_sqmeters`.
 
-        Given a stored table of buffers to be `near`, an index leaves out most zones that none of them meets.
+        Given buffers to be `near`, or any rows with an `outline`, an index leaves out most zones that none meets.
         """
         index = self.index(table)
         if index is None:
@@ -170,7 +170,7 @@ class Inputs:
         centres = spots.select("spot", to_utm("position", self.utm_zone).alias("centre"))
         buffers = layers.buffer_sites(centres, utm_zone=self.utm_zone).select("spot", "outline")
         members = salted_join(sites, spots, ["position"]).drop("position")
-        return spatial_join(self.blocks(), buffers).drop("inside"), members
+        return spatial_join(self.blocks(near=buffers), buffers).drop("inside"), members
 
     def areas(self, *columns: str) -> DataFrame:
         """Crosswalk columns by `geoid10`."""

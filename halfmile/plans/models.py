@@ -39,8 +39,9 @@ def industry_mix(data: Inputs, year: int | None = STUDY_YEAR) -> DataFrame:
     by_block = counts.agg(*(F.expr(f"sum(greatest({name}, 0)) AS {name}") for name in INDUSTRIES))
     # Whole millionths of a job add up alike in any order, which keeps reruns identical.
     sums = (F.expr(f"sum(bigint(rint({name} * area_proportion * 1e6))) AS {name}") for name in INDUSTRIES)
+    buffers = data.buffers("site_id")
     return (
-        spatial_join(data.blocks().join(by_block, "geoid10"), data.buffers("site_id"))
+        spatial_join(data.blocks(near=buffers).join(by_block, "geoid10"), buffers)
         .groupBy("site_id")
         .agg(*sums)
         .selectExpr("*", f"{' + '.join(INDUSTRIES)} AS jobs")

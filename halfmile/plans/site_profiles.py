@@ -65,7 +65,7 @@ def site_estimate_quality(spark: SparkSession, data_dir: str, *, year: int | Non
     """
     data = Inputs(spark, data_dir)
     buffers = data.buffers("site_id").withColumn("buffer_area", ellipsoid_area(F.expr("array(array(outline))")))
-    blocks = data.blocks().withColumn("block_area", ellipsoid_area("polygons"))
+    blocks = data.blocks(near=buffers).withColumn("block_area", ellipsoid_area("polygons"))
     pieces = materialize(spatial_join(blocks, buffers))
     figures = attach_counts(pieces, data.counts(RESIDENTS, "c000", year=year), ["geoid10"]).select(
         "site_id",
@@ -161,7 +161,7 @@ def site_distance_bands(
     data, key = Inputs(spark, data_dir), ["site_id", "quarter_miles"]
     bands = data.sites().select("site_id", "centre", F.explode(F.lit(list(quarter_miles))).alias("quarter_miles"))
     buffers = buffer_sites(bands, F.col("quarter_miles") * (MILE_M / 4)).select(*key, "outline")
-    pieces = spatial_join(data.blocks(), buffers, cell_size_for(max(quarter_miles) * MILE_M / 4))
+    pieces = spatial_join(data.blocks(near=buffers), buffers, cell_size_for(max(quarter_miles) * MILE_M / 4))
     totals = _side_totals(pieces, data.both_counts(year=year), *key)
     outwards = Window.partitionBy("site_id").orderBy("quarter_miles")
     added = {f"added_{side.name}": F.col(side.name) - F.lag(side.name, 1, 0).over(outwards) for side in SIDES}
@@ -172,7 +172,7 @@ def site_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the block, tract, county, place and postal area of each site. On a border the lowest code wins."""
     data, areas = Inputs(spark, data_dir), ("trct", "cty", "stplc", "zcta")
     sites = data.sites().select("site_id", "lonlat")
-    found = containing_zones(sites, "lonlat", data.blocks())
+    found = containing_zones(sites, "lonlat", data.blocks(near=sites.selectExpr("array(lonlat) AS outline")))
     blocks = union_all([found, sites]).groupBy("site_id").agg(F.min("geoid10").alias("geoid10"))
     return lookup(materialize(blocks), data.areas(*areas), ["geoid10"], "left").select("site_id", "geoid10", *areas)
 
@@ -199,7 +199,8 @@ def site_population_change(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     census = data.survey(inputs.POPULATION_2010).where("total_pop IS NOT NULL")
     estimates = data.survey(inputs.POPULATION_2013).where("pop_tot IS NOT NULL")
-    pieces = materialize(spatial_join(data.groups(), data.buffers("site_id")))
+    buffers = data.buffers("site_id")
+    pieces = materialize(spatial_join(data.groups(near=buffers), buffers))
     return (
         attach_counts(pieces, union_all([census, estimates]), ["geoid", "vintage"])
         .groupBy("site_id")

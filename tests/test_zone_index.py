@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from halfmile.functions.curves import hilbert_distances
-from halfmile.plans import indexed_maps, map_layers, site_totals
+from halfmile.plans import indexed_maps, map_layers, models, site_commutes, site_profiles, site_totals
 from halfmile.plans.inputs import Inputs
 from halfmile.runtime import materialize
 from halfmile.sources import zone_index
@@ -99,6 +99,26 @@ def test_one_index_serves_every_utm_zone_and_far_tiles_are_not_listed(spark, tmp
     assert len({Path(path).parent for path in listed}) == 2 < len(list(Path(out).rglob("tile=*"))) / 4
 
 
+def test_site_jobs_give_the_same_rows_without_opening_far_tiles(spark, awkward, tmp_path):
+    corners = [{"x": x, "y": y} for x, y in ((-110.5, 45.2), (-110.4, 45.2), (-110.4, 45.3), (-110.5, 45.2))]
+    blocks = [*awkward.rows("census_blocks"), {"geoid10": "far", "blk_geom": zone([corners])}]
+    folder = awkward.copy_to(tmp_path / "in", census_blocks=blocks)
+    indexed_maps.build_zone_index(spark, folder, folder)
+    far_tile = TableStore(spark, folder).read("census_blocks_index").where("geoid = 'far'").first().tile
+    (far_file,) = Path(folder).rglob(f"tile={far_tile}/*.parquet")
+    far_file.write_bytes(b"damaged on purpose, so that reading it fails")
+    jobs = [
+        site_profiles.site_estimate_quality,
+        site_profiles.site_distance_bands,
+        site_profiles.site_locations,
+        site_profiles.site_population_change,
+        site_commutes.site_to_site_flows,
+        lambda *place: models.industry_mix(Inputs(*place)),
+    ]
+    for job in jobs:
+        assert_rows(job(spark, folder), job(spark, awkward.folder))
+
+
 def test_a_zone_wider_than_a_tile_is_found_and_a_layer_without_usable_zones_is_not_listed(spark, tmp_path):
     corners = [{"x": x, "y": y} for x, y in ((-124, 30), (-117, 30), (-117, 35), (-124, 35), (-124, 30))]
     blocks = [{"geoid10": "1", "blk_geom": {"kind": "MultiPolygon", "srid": 4269, "polygons": [[corners]]}}]

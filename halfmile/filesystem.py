@@ -28,10 +28,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def has_matches(self) -> bool:
-        """Whether this path, taken as a glob pattern, names anything."""
-        return bool(self._fs.globStatus(self._path))
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         if not self.exists():

@@ -36,6 +36,27 @@ def build_zone_index(
     return union_all([index.layers() for index in indexes])
 
 
+def refresh_zone_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the index in `out_dir` up to date with a revised map, and list the zones that this changed.
+
+    Only those zones are measured and only their tiles are written. A zone's `change` is 'added', 'removed' or
+    'revised'. Its area before and after is null where it was absent or unusable, and `problem` says why it is
+    unusable now in every UTM zone. Without an earlier index all zones are added; a rerun lists none.
+    """
+    indexes = _indexes(TableStore(spark, out_dir), data_dir, DEFAULT_UTM_ZONE)
+    before = [index.entries().withColumn("now", F.lit(False)) for index in indexes if index.exists()]
+    refreshed = concurrently(spark, (index.refreshed for index in indexes))
+    after = [index.entries().withColumn("now", F.lit(True)) for index in refreshed]
+    zones = union_all([*before, *after]).groupBy("layer", "geoid").agg(
+        F.expr("CASE WHEN every(now) THEN 'added' WHEN any(now) THEN 'revised' ELSE 'removed' END AS change"),
+        F.expr("sum(zone_sqmeters) FILTER (WHERE NOT now) AS sqmeters_before"),
+        F.expr("sum(zone_sqmeters) FILTER (WHERE now) AS sqmeters_after"),
+        F.expr("min(problem) FILTER (WHERE now) AS problem"),
+        F.expr("sum(IF(now, 1, -1) * cast(source_hash AS decimal(20))) != 0 AS differs"),
+    )
+    return zones.where("differs").drop("differs")
+
+
 def indexed_zone_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -67,8 +88,13 @@ def indexed_zone_lookup(
 def _current_indexes(
     store: TableStore, data_dir: str, utm_zone: int | None, zones_per_row_group: int = ZONES_PER_ROW_GROUP
 ) -> list[ZoneIndex]:
+    indexes = _indexes(store, data_dir, utm_zone)
+    return concurrently(store.spark, (partial(index.refreshed, zones_per_row_group) for index in indexes))
+
+
+def _indexes(store: TableStore, data_dir: str, utm_zone: int | None) -> list[ZoneIndex]:
     candidates = (ZoneIndex(store, data_dir, table, utm_zone) for table in ZONE_TABLES)
     indexes = [index for index in candidates if index.exists() or index.source_files()]
     if not indexes:
         raise FileNotFoundError(f"No zone table in {data_dir}, and no index in {store.root.uri}")
-    return concurrently(store.spark, (partial(index.refreshed, zones_per_row_group) for index in indexes))
+    return indexes

@@ -3,20 +3,45 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _checksums_by_files: dict[str, str] = {}
 
 
 def checksum(table: DataFrame) -> str:
     """The number of rows and the sum of their hashes. It takes one scan, without a shuffle of the rows."""
-    columns = (f"`{name.replace('`', '``')}`" for name in sorted(table.columns))
-    # Spark's hashes skip nulls, so they could not tell in which column a value stands.
-    values = ", ".join(f"{column}, isnull({column})" for column in columns)
-    rows, total = table.selectExpr("count(*)", f"sum(cast(xxhash64({values}) AS decimal(38)))").first()
+    rows, total = table.select(F.count("*"), F.sum(row_hash(table).cast("decimal(38)"))).first()
     return f"{rows}:{total or 0}"
 
 
+def row_hash(table: DataFrame) -> Column:
+    """A 64-bit hash of all columns.
+
+    Spark's hashes skip nulls and run nested arrays together. Alone they could not tell in which column a value
+    stands, or a polygon's hole from an island, so the nulls and the arrays' lengths are hashed as well.
+    """
+    values = []
+    for field in sorted(table.schema, key=lambda field: field.name):
+        column = _quoted(field.name)
+        values += [column, f"isnull({column})", *_array_lengths(column, field.dataType)]
+    return F.expr(f"xxhash64({', '.join(values)})")
+
+
+def _array_lengths(value: str, kind: DataType) -> list[str]:
+    if isinstance(kind, StructType):
+        return [each for field in kind for each in _array_lengths(f"{value}.{_quoted(field.name)}", field.dataType)]
+    if isinstance(kind, ArrayType):
+        within = (f"transform({value}, item -> {each})" for each in _array_lengths("item", kind.elementType))
+        return [f"nvl(array_size({value}), -1)", *within]
+    return []
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 class Identity(NamedTuple):
     """What a table held at some time: a fingerprint of its `files`, and the checksum of its `rows`."""
 

@@ -8,7 +8,7 @@ output folder must have one writing job at a time.
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from halfmile.runtime import shared_folder
 _log = logging.getLogger(__name__)
 
 _MARKER = "_finished.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NO_TABLE = {"fields": {}, "loads": []}
 _LOAD_FIELD = {"name": "load", "type": "integer", "nullable": True, "metadata": {}}
 
@@ -58,6 +59,20 @@ def _read(spark: SparkSession, base: str, schema: dict, parts: Sequence[str] = (
     return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in declared.names))
 
 
+def _read_partitions(table: Location, schema: dict, versions: Mapping[str, str]) -> DataFrame:
+    """Read each partition folder from the version that wrote it."""
+    by_version: dict[str, list[str]] = {}
+    for folder, number in versions.items():
+        by_version.setdefault(number, []).append(folder)
+    parts = [_read(table.spark, f"{table.uri}/{number}", schema, folders) for number, folders in by_version.items()]
+    return union_all(parts or [table.spark.createDataFrame([], StructType.fromJson(schema))])
+
+
+def partition_folder(**values: str | int | None) -> str:
+    """The folder in which Spark stores rows with these partition values, which must need no escaping."""
+    return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in values.items())
+
+
 def to_folder_names(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Spell unusual text in these columns in hex. Spark would take empty text for null, and a disk may ignore case."""
     spelt = r"IF({0} RLIKE r'^[A-Z0-9]+\z', {0}, concat('x-', hex({0})))"
@@ -149,12 +164,32 @@ class TableStore:
         (version / _MARKER).write_text(json.dumps({"schema": df.schema.jsonValue(), "stamp": stamp, "parts": parts}))
         return self.read(name)
 
+    def replace_partitions(
+        self, name: str, df: DataFrame, partition_by: Sequence[str], kept: Iterable[str], stamp: str, **parquet_options
+    ) -> None:
+        """Like `replace`, but the current version's `kept` partition folders are shared. `df` has no rows of those."""
+        table, current = self.root / name, self.partitions(name)
+        number, written = _next_number(table), [""]
+        version = table / number
+        df.write.options(**parquet_options).partitionBy(*partition_by).parquet(version.uri)
+        for _ in partition_by:
+            written = [f"{outer}/{inner}" for outer in written for inner in (version / outer).names() if "=" in inner]
+        partitions = {folder: current[folder] for folder in kept} | {folder[1:]: number for folder in written}
+        marker = {"schema": df.schema.jsonValue(), "stamp": stamp, "partitions": partitions}
+        (version / _MARKER).write_text(json.dumps(marker))
+
+    def partitions(self, name: str) -> dict[str, str]:
+        """The partition folders of a table of `replace_partitions`, each with the version that wrote it."""
+        return next((marker.get("partitions", {}) for _, marker in _finished(self.root / name)), {})
+
     def find(self, name: str, stamp: str | None = None) -> DataFrame | None:
         """The current version, or the newest one with the given stamp, if there is one."""
         table = self.root / name
         for number, marker in _finished(table):
             if stamp not in (None, marker["stamp"]):
                 continue
+            if "partitions" in marker:
+                return _read_partitions(table, marker["schema"], marker["partitions"])
             if "parts" not in marker:
                 return _read(self.spark, f"{table.uri}/{number}", marker["schema"])
             folders = (f"{table.uri}/{version}/{folder}" for folder, version in marker["parts"].items())
@@ -167,13 +202,11 @@ class TableStore:
             raise FileNotFoundError(f"No table {name} in {self.root.uri}" + (f" from {stamp}" if stamp else ""))
         return table
 
-    def read_partitions(self, name: str, pattern: str) -> DataFrame:
-        """The partitions of a table of `replace` whose folders match a glob pattern. No other file is even listed."""
-        for number, marker in _finished(self.root / name):
-            version = self.root / f"{name}/{number}"
-            if (version / pattern).has_matches():
-                return _read(self.spark, version.uri, marker["schema"], [pattern])
-            return self.spark.createDataFrame([], StructType.fromJson(marker["schema"]))
+    def read_partitions(self, name: str, wanted: Callable[[str], bool]) -> DataFrame:
+        """The `wanted` partition folders of a table of `replace_partitions`. No other file is even listed."""
+        for _, marker in _finished(self.root / name):
+            versions = {folder: number for folder, number in marker["partitions"].items() if wanted(folder)}
+            return _read_partitions(self.root / name, marker["schema"], versions)
         raise FileNotFoundError(f"No table {name} in {self.root.uri}")
 
     def stamp(self, name: str) -> str | None:

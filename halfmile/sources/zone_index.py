@@ -4,9 +4,13 @@ The layer is validated, boxed and measured once. It is stored in a folder per sq
 order of a Hilbert curve, and in small Parquet row groups. So each row group covers a compact patch,
 and the statistics of its four flat box columns are that patch's bounds: a packed Hilbert R-tree
 (Kamel and Faloutsos, 1993) that any Parquet reader can search with a plain filter.
+
+Every zone keeps a hash of its source row. When the map is revised, only the zones whose hashes differ are
+validated and measured, and only their tiles are written again; the others are shared with the version before.
 """
 
 import json
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, takewhile
@@ -17,10 +21,11 @@ from pyspark.sql import functions as F
 from halfmile.functions import shapes
 from halfmile.functions.curves import hilbert_key
 from halfmile.functions.geodesy import ellipsoid_area
+from halfmile.operators.skew import lookup, sparse_lookup
 from halfmile.operators.spatial_join import anchor_of, anchored_within, anchors_near
 from halfmile.runtime import concurrently, materialize, release
-from halfmile.sources.checksums import Identity
-from halfmile.sources.store import TableStore
+from halfmile.sources.checksums import Identity, row_hash
+from halfmile.sources.store import TableStore, partition_folder
 from halfmile.sources.tables import LAYERS, ChangedSourceError, read_table, table_fingerprint
 
 ZONES_PER_ROW_GROUP = 512
@@ -30,6 +35,9 @@ _TILE_DEGREES = (1, 360)
 # Probes are bundled by the finest of these cells that leaves few enough windows for one filter.
 _WINDOW_DEGREES = (32, 8, 2, 1 / 2, 1 / 8, 1 / 32)
 _MAX_WINDOWS = 256
+_FOLDER = ["layer", "tile"]
+# A read takes one scan per version that holds tiles. Beyond this many, those with the fewest are written anew.
+_MAX_SHARED_VERSIONS = 3
 
 
 @dataclass(frozen=True)
@@ -72,18 +80,23 @@ class ZoneIndex:
         return self
 
     def refreshed(self, zones_per_row_group: int = ZONES_PER_ROW_GROUP) -> "ZoneIndex":
-        """Build the index unless it is current. A stop leaves the earlier one in place."""
+        """Build the index, or revise the tiles whose zones have changed. A stop leaves the earlier one in place."""
         if not self.is_current():
             identify = partial(Identity.of, self.source_files(), self._source)
-            source, zones = concurrently(self.store.spark, [identify, lambda: materialize(self._described())])
-            order = ["layer", "tile", "curve"]
-            ordered = zones.repartitionByRange(*order, "geoid").sortWithinPartitions(*order, "geoid").drop("curve")
+            revise = self._revised_tiles if self.store.partitions(self._name) else self._all_tiles
+            source, (zones, kept) = concurrently(self.store.spark, [identify, revise])
+            order = [*_FOLDER, "curve", "geoid"]
+            ordered = zones.repartitionByRange(*order).sortWithinPartitions(*order)
             layout = {"parquet.block.row.count.limit": zones_per_row_group}
-            self.store.replace(self._name, ordered, order[:2], json.dumps(source), **layout)
+            self.store.replace_partitions(self._name, ordered, _FOLDER, kept, json.dumps(source), **layout)
             release(zones)
         self.store.ensure(self._summary_name, self.stamp(), self._summary)
         return self
 
+    def entries(self) -> DataFrame:
+        """Each zone's `layer`, `geoid`, `problem`, `zone_sqmeters` and `source_hash`, unchanged by a later refresh."""
+        return self.store.read(self._name).select("layer", "geoid", "problem", "zone_sqmeters", "source_hash")
+
     def layers(self) -> DataFrame:
         """Each `layer` with its number of usable `zones` and of `unusable` ones, and the bounds of the former."""
         return self.store.read(self._summary_name, self.stamp())
@@ -117,10 +130,37 @@ class ZoneIndex:
         """List only the probes' tiles, and read in those only the row groups that reach their windows."""
         find = [anchors_near(probes, _TILE_DEGREES).collect, partial(_windows, probes)]
         tiles, windows = concurrently(self.store.spark, find)
-        folders = f"*/tile={{{','.join(str(tile.anchor) for tile in tiles)}}}"
+        names = {partition_folder(tile=tile.anchor) for tile in tiles}
+        zones = self.store.read_partitions(self._name, lambda folder: folder.rpartition("/")[2] in names)
         meets = "xmin <= {xmax}d AND xmax >= {xmin}d AND ymin <= {ymax}d AND ymax >= {ymin}d"
         condition = " OR ".join(meets.format(**window.asDict()) for window in windows)
-        return self.store.read_partitions(self._name, folders).where(condition or "false")
+        return zones.where(condition or "false")
+
+    def _all_tiles(self) -> tuple[DataFrame, set[str]]:
+        return materialize(self._described(self._hashed_source())), set()
+
+    def _revised_tiles(self) -> tuple[DataFrame, set[str]]:
+        """The zones of the tiles that must be written, and the folders of the others.
+
+        The whole map is compared by its hashes, so no shape outside those tiles is shuffled or measured.
+        """
+        source, stored, key = self._hashed_source(), self.store.read(self._name), ["source_hash"]
+        both = source.selectExpr(*key, "1 AS surplus").union(stored.selectExpr(*key, "-1"))
+        differing = materialize(both.groupBy(key).agg(F.sum("surplus").alias("rows")).where("rows != 0").select(key))
+        arrived = materialize(self._described(sparse_lookup(source, differing, key, "left_semi")))
+        departed = sparse_lookup(stored.select(*key, *_FOLDER), differing, key, "left_semi")
+        # A layer has at most a tile per square degree, however many zones change.
+        touched = arrived.select(_FOLDER).union(departed.select(_FOLDER)).distinct().collect()
+        kept = self._shareable({partition_folder(**tile.asDict()) for tile in touched})
+        neighbours = self.store.read_partitions(self._name, lambda folder: folder not in kept)
+        zones = materialize(arrived.unionByName(lookup(neighbours, differing, key, "left_anti")))
+        release(differing, arrived)
+        return zones, kept
+
+    def _shareable(self, touched: set[str]) -> set[str]:
+        versions = {tile: number for tile, number in self.store.partitions(self._name).items() if tile not in touched}
+        largest = dict(Counter(versions.values()).most_common(_MAX_SHARED_VERSIONS))
+        return {tile for tile, number in versions.items() if number in largest}
 
     def _too_far(self) -> Column:
         west, east = shapes.longitude_range(self.utm_zone)
@@ -132,9 +172,12 @@ class ZoneIndex:
     def _source(self) -> DataFrame:
         return read_table(self.store.spark, self.data_dir, self.table)
 
-    def _described(self) -> DataFrame:
-        source, layer = self._source(), LAYERS[self.table]
-        usable = F.isnull("problem")
+    def _hashed_source(self) -> DataFrame:
+        source = self._source()
+        return source.withColumn("source_hash", row_hash(source))
+
+    def _described(self, source: DataFrame) -> DataFrame:
+        layer, usable = LAYERS[self.table], F.isnull("problem")
         # A bad coordinate comes before a bad ring among the problems, so those zones need their box too.
         in_range = F.expr("nvl(problem, 'ring') = 'ring'")
         return (
@@ -145,7 +188,7 @@ class ZoneIndex:
                 F.expr(layer.name).alias("layer"),
                 F.col(layer.key).alias("geoid"),
                 F.expr("vintage" if "vintage" in source.columns else "int(NULL) AS vintage"),
-                *("problem", "polygons", "box.*"),
+                *("source_hash", "problem", "polygons", "box.*"),
                 ellipsoid_area("polygons").alias("zone_sqmeters"),
                 F.when(usable, anchor_of("box", _TILE_DEGREES)).alias("tile"),
                 hilbert_key("box").alias("curve"),

@@ -81,6 +81,24 @@ def owned_borders(edges: Edges) -> Edges:
     return both_ways.take(np.tile(left != right, 2) & (both_ways.row != nobody))
 
 
+def union_border(edges: Edges) -> Edges:
+    """The edges, as row 0, of the ground that any of the shapes covers."""
+    fragments = _noded(edges.take(edges.start != edges.end))
+    low, high, which = _distinct(fragments)
+    segment, _, *covered = _covering_shapes(fragments, low, high, which)
+    left, right = (np.bincount(segment[on_side], minlength=len(low)) > 0 for on_side in covered)
+    return _between(np.zeros(len(low), np.int64), low, high, left, right)
+
+
+def uncovered_borders(edges: Edges, left_shapes: int) -> Edges:
+    """The edges of what each of the first `left_shapes` shapes keeps outside all the later ones."""
+    fragments = _noded(edges.take(edges.start != edges.end))
+    low, high, which = _distinct(fragments)
+    segment, shape, *covered = _covering_shapes(fragments, low, high, which)
+    left, right = (on_side & ~np.isin(segment, segment[on_side & (shape >= left_shapes)]) for on_side in covered)
+    return _between(shape, low[segment], high[segment], left, right)
+
+
 def odd_border(edges: Edges) -> Edges:
     """The edges of what one shape's rings, which may cross, go round an odd number of times."""
     fragments = _noded(edges.take(edges.start != edges.end))
@@ -103,6 +121,11 @@ def welded(edges: Edges) -> Edges:
     return edges
 
 
+def _between(row: np.ndarray, low: np.ndarray, high: np.ndarray, left: np.ndarray, right: np.ndarray) -> Edges:
+    """The segments that have the inside on one side only, turned so that it is their left."""
+    return Edges(row, np.where(left, low, high), np.where(left, high, low)).take(left != right)
+
+
 def _mirror(points: np.ndarray) -> np.ndarray:
     return 1j * np.conj(points)
 

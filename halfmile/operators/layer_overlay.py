@@ -3,14 +3,15 @@
 Zones are cut into square cells where they are read, and crowded cells are cut again, so a huge zone
 is never sent whole to each of its partners. Where zones lie in a heap that no cut can part, the cell is
 shared out in lanes. In each cell the edges are noded and every pair of zones gets the border of what it
-shares there. Areas are then plain sums, and only the outline of one pair is ever put together.
+shares there. Areas are then plain sums, and only the outline of one pair is ever put together. Unions and
+differences make no pairs at all: a cell's shapes are merged in parts, and then what is left of the parts.
 
 Zones have `polygons` in metres, within 30,000 km of the origin, or in `stretched` degrees. They may be concave,
 holed or of many parts, with rings in either direction. Their other columns must tell them apart.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from halfmile.functions.arrangements import (
     off_grid,
     on_grid,
     owned_borders,
+    uncovered_borders,
+    union_border,
     welded,
 )
 from halfmile.functions.geodesy import ellipsoid_area
@@ -79,6 +82,48 @@ def intersect_layers(
     return large_enough.select("a.left.*", "b.right.*", "sqmeters", _outline(F.flatten("edges")).alias("polygons"))
 
 
+def subtract_layers(
+    zones: DataFrame, cover: DataFrame, min_sqmeters: float = 0.0, edges_per_cell: int = EDGES_PER_CELL
+) -> DataFrame:
+    """Each zone's columns, with the `sqmeters` and the valid `polygons` of its part outside all shapes of `cover`.
+
+    A zone that keeps no more than `min_sqmeters` has no row. Shapes of either side may overlap or repeat, and
+    zones take nothing from each other. Borders move and gain vertices as in `intersect_layers`.
+    """
+
+    def subtract_in_cell(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("second")
+        own = len(cell) - cell["second"].to_numpy().sum()
+        edges = uncovered_borders(_unpacked(cell["edges"].combine_chunks()), own)
+        areas = _areas(edges, own, cell)
+        return pa.table({"zone": cell["zone"][:own], "sqmeters": areas, "edges": _packed(edges, own)})
+
+    both = union_all([zones.select(_identity(zones).alias("zone"), "polygons"), _numbered(cover.select("polygons"))])
+    pieces = cell_pieces(both.selectExpr("0 AS scope", "zone IS NULL AS second", "*"), edges_per_cell)
+    overfull, _ = _overfull_cells(pieces.where("NOT second"), edges_per_cell)
+    covered = _merged_pieces(pieces.where("second"), edges_per_cell).withColumn("second", F.lit(True))
+    sized = lookup(union_all([pieces.where("NOT second"), covered]), overfull, _CELL, "left").fillna(1, "parts")
+    lanes = sized.selectExpr("*", "explode(IF(second, sequence(0, parts - 1), array(pmod(hash(zone), parts)))) AS lane")
+    schema = _schema(both.select("zone"), "sqmeters double, edges array<double>").toNullable()
+    parts = spread(lanes, *_CELL, "lane").groupBy(*_CELL, "lane").applyInArrow(subtract_in_cell, schema)
+    kept = parts.groupBy("zone").agg(F.sum("sqmeters").alias("sqmeters"), F.collect_list("edges").alias("edges"))
+    large_enough = kept.where(F.col("sqmeters") > min_sqmeters)
+    return large_enough.select("zone.*", "sqmeters", _outline(F.flatten("edges")).alias("polygons"))
+
+
+def union_tiles(zones: DataFrame, by: Sequence[str] = (), edges_per_cell: int = EDGES_PER_CELL) -> DataFrame:
+    """The ground that any zone with equal columns `by` covers, in square tiles that do not overlap.
+
+    A tile has those columns, its `tile_west` and `tile_south`, and the `sqmeters` and valid `polygons` within it.
+    Tiles are at most 8,192 m wide and smaller where shapes crowd, so no row grows with the size of the union.
+    """
+    scoped = _numbered(zones.select(F.struct(F.lit(0), *by).alias("scope"), "polygons"))
+    tiles = _merged_pieces(cell_pieces(scoped, edges_per_cell), edges_per_cell).where("sqmeters > 0")
+    keys = (F.col("scope")[name].alias(name) for name in by)
+    corner = ((F.col(side) / STEPS_PER_METRE).alias(f"tile_{side}") for side in ("west", "south"))
+    return tiles.select(*keys, *corner, "sqmeters", _outline(F.col("edges")).alias("polygons"))
+
+
 def area_shares(zones: DataFrame, areas: DataFrame, edges_per_cell: int = EDGES_PER_CELL) -> DataFrame:
     """Both sides' columns for each zone and area that overlap, where `polygons` are in degrees.
 
@@ -207,6 +252,11 @@ def _identity(zones: DataFrame) -> Column:
     return F.struct(*(name for name in zones.columns if name != "polygons"))
 
 
+def _numbered(shapes: DataFrame) -> DataFrame:
+    """Add a `number` that parts even equal shapes. It is stored with their pieces before anything is dealt by it."""
+    return shapes.withColumn("number", F.monotonically_increasing_id())
+
+
 def _schema(carried: DataFrame, added: str) -> StructType:
     return StructType([*carried.schema, *StructType.fromDDL(added)])
 
@@ -276,14 +326,39 @@ def _owned_pieces(pieces: DataFrame, edges_per_cell: int) -> DataFrame:
         lost = cell["lost"].to_numpy() + _areas(before, len(cell), cell) - _areas(after, len(cell), cell)
         return pa.table(dict(zip(cell.column_names, cell.columns)) | {"edges": _packed(after, len(cell)), "lost": lost})
 
+    rivals = pieces.selectExpr(*_CELL, "zone", "edges", "0d AS lost")
+    return _settled_in_parts(rivals, contest, "zone", edges_per_cell)
+
+
+def _merged_pieces(pieces: DataFrame, edges_per_cell: int) -> DataFrame:
+    """For each cell, the `edges` and the `sqmeters` of the ground that any of its `_numbered` pieces covers."""
+
+    def merge(cell: pa.Table) -> pa.Table:
+        edges, first = union_border(_unpacked(cell["edges"].combine_chunks())), cell.slice(0, 1)
+        merged = {"edges": _packed(edges, 1), "sqmeters": _areas(edges, 1, cell)}
+        return pa.table(dict(zip(first.column_names, first.columns)) | merged)
+
+    shapes = pieces.selectExpr(*_CELL, "number", "edges", "0d AS sqmeters")
+    return _settled_in_parts(shapes, merge, "number", edges_per_cell).select(*_CELL, "edges", "sqmeters")
+
+
+def _overfull_cells(pieces: DataFrame, edges_per_cell: int) -> tuple[DataFrame, int]:
+    """The cells that have to be dealt into several `parts`, and the most parts that any cell has."""
     loads = pieces.groupBy(*_CELL).agg(F.expr(f"sum(size(edges) div 4) div {edges_per_cell} AS parts"))
     overfull, most = materialize_and_measure(loads.where("parts > 1"), parts=F.max("parts"))
-    dealt = lookup(pieces, overfull, _CELL, "left")
-    rivals = dealt.selectExpr(*_CELL, "zone", "edges", "nvl(parts, 1) AS parts", "0d AS lost")
-    decided, settled, parts = F.expr("parts = 1 OR size(edges) = 0"), [], most["parts"] or 1
+    return overfull, most["parts"] or 1
+
+
+def _settled_in_parts(
+    pieces: DataFrame, settle: Callable[[pa.Table], pa.Table], deal_by: str, edges_per_cell: int
+) -> DataFrame:
+    """Apply `settle` to each cell. An overfull one is settled in parts, and what they leave in ever fewer."""
+    overfull, parts = _overfull_cells(pieces, edges_per_cell)
+    rivals = lookup(pieces, overfull, _CELL, "left").withColumn("parts", F.expr("nvl(parts, 1)"))
+    decided, settled = F.expr("parts = 1 OR size(edges) = 0"), []
     while True:
-        rivals = spread(rivals.withColumn("part", F.expr("pmod(hash(zone), parts)")), *_CELL, "part")
-        results = materialize(rivals.groupBy(*_CELL, "part").applyInArrow(contest, rivals.schema))
+        rivals = spread(rivals.withColumn("part", F.expr(f"pmod(hash({deal_by}), parts)")), *_CELL, "part")
+        results = materialize(rivals.groupBy(*_CELL, "part").applyInArrow(settle, rivals.schema))
         if parts == 1:
             return union_all([*settled, results])
         settled.append(results.where(decided))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from halfmile.functions.counts import total
 from halfmile.functions.geodesy import DEFAULT_UTM_ZONE, to_utm
 from halfmile.functions.vertices import POLYGONS
-from halfmile.operators.layer_overlay import intersect_layers, overlaps_within, self_crossings
+from halfmile.operators.layer_overlay import intersect_layers, overlaps_within, self_crossings, subtract_layers
 from halfmile.operators.layers import LayerError, usable_zones
 from halfmile.operators.merging import union_all
 from halfmile.operators.skew import lookup
@@ -66,6 +66,26 @@ def layer_overlay_shapes(
     return TableStore(spark, out_dir).replace(f"{left}_by_{right}", shared)
 
 
+def layer_difference_shapes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    left: str = "block_groups",
+    right: str = "census_blocks",
+    min_sqmeters: float = MIN_SQMETERS,
+    utm_zone: int = DEFAULT_UTM_ZONE,
+) -> DataFrame:
+    """Store what is left of each shape of one polygon table outside all shapes of another, in UTM metres.
+
+    Tables are named as for `layer_overlay_shapes`. By default this is the ground of each block group that no
+    usable block covers: the holes in the map, where every estimate from blocks counts nobody.
+    """
+    data = Inputs(spark, data_dir, utm_zone)
+    rest = subtract_layers(*(in_metres(polygon_table(data, table), utm_zone) for table in (left, right)), min_sqmeters)
+    return TableStore(spark, out_dir).replace(f"{left}_without_{right}", rest)
+
+
 def polygon_table(data: Inputs, table: str) -> DataFrame:
     """The usable shapes of a zone table, or of any other with one shape column, as `polygons` with their columns."""
     if table in ZONE_TABLES:

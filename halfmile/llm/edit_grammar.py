@@ -7,6 +7,7 @@ two halves', so a stretch of turns is solved once however often and wherever it
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass
 from functools import reduce
 from heapq import heappop, heappush
 from itertools import product
@@ -17,8 +18,6 @@ INITIALS = "?sua"
 SOUND, TRUNCATED, DUPLICATE, BLANK = FAULTS = range(4)
 TERMINALS = len(FAULTS) * len(INITIALS)
 
-KEEP_COST, REROLE_COST, DELETE_COST, INSERT_COST, TRUNCATION_COST = 0, 3, 4, 3, 3
-
 # The automaton of (s?(ua)+)?. CLOSED follows the last turn.
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
 CLOSED = -1
@@ -35,6 +34,20 @@ _NEXT = {
 Rope = str | tuple
 
 
+@dataclass(frozen=True)
+class Costs:
+    """What each edit costs; keeping a turn is free. `truncation` is added for a truncated turn that is not deleted."""
+
+    rerole: int = 3
+    delete: int = 4
+    insert: int = 3
+    truncation: int = 3
+
+    def __post_init__(self):
+        if not all(isinstance(cost, int) and cost >= 0 for cost in astuple(self)) or not self.insert:
+            raise ValueError("Costs are whole numbers from 0, and from 1 for an insertion")
+
+
 class Way(NamedTuple):
     """The best edits from one state to another. `rank` orders the audits of all ways from the same state."""
 
@@ -63,10 +76,10 @@ def compose(first: Transfer, second: Transfer) -> Transfer:
     ]
 
 
-def closed(transfer: Transfer) -> Transfer:
+def closed(transfer: Transfer, costs: Costs = Costs()) -> Transfer:
     """Followed by the turns that are still due, after which the only state is `CLOSED`."""
     due = {START: "", AFTER_SYSTEM: "IuIa", AFTER_USER: "Ia", AFTER_ASSISTANT: ""}
-    return compose(transfer, [{CLOSED: Way(INSERT_COST * due[state].count("I"), 0, due[state])} for state in STATES])
+    return compose(transfer, [{CLOSED: Way(costs.insert * due[state].count("I"), 0, due[state])} for state in STATES])
 
 
 def spelt(rope: Rope) -> str:
@@ -80,10 +93,10 @@ def spelt(rope: Rope) -> str:
     return "".join(parts)
 
 
-def transfers(sequences: Sequence[Sequence[int]]) -> list[Transfer]:
+def transfers(sequences: Sequence[Sequence[int]], costs: Costs = Costs()) -> list[Transfer]:
     """The matrix of each sequence of one or more symbols, from the bottom of their common grammar up."""
     rules, compressed = re_pair(sequences)
-    matrices = [_of_turn(symbol) for symbol in range(TERMINALS)]
+    matrices = [_of_turn(symbol, costs) for symbol in range(TERMINALS)]
     for first, second in rules:
         matrices.append(compose(matrices[first], matrices[second]))
     return [reduce(compose, (matrices[symbol] for symbol in sequence)) for sequence in compressed]
@@ -136,19 +149,19 @@ def _best(offers: Iterable[tuple[int, Way]]) -> dict[int, Way]:
     return {end: Way(least[end].cost, rank, least[end].rope) for rank, end in enumerate(in_order)}
 
 
-def _of_turn(symbol: int) -> Transfer:
+def _of_turn(symbol: int, costs: Costs) -> Transfer:
     """Any insertions before a turn, and then its own edit. A third insertion would only go round in a circle."""
     fault, initial = divmod(symbol, len(INITIALS))
-    initial, surcharge = INITIALS[initial], TRUNCATION_COST * (fault == TRUNCATED)
+    initial, surcharge = INITIALS[initial], costs.truncation * (fault == TRUNCATED)
     offers = [[] for _ in STATES]
     for start, insertions in product(STATES, range(3)):
         state, audit = start, ""
         for _ in range(insertions):
             state, audit = _NEXT[state, _DUE[state]], f"{audit}I{_DUE[state]}"
-        edits = [(state, DELETE_COST, "D-")]
-        for edit, cost, role in (("K", KEEP_COST, initial), ("R", REROLE_COST, _DUE[state])):
+        edits = [(state, costs.delete, "D-")]
+        for edit, cost, role in (("K", 0, initial), ("R", costs.rerole, _DUE[state])):
             if fault < DUPLICATE and (state, role) in _NEXT:
                 edits.append((_NEXT[state, role], cost + surcharge, edit + role))
-        spent = INSERT_COST * insertions
+        spent = costs.insert * insertions
         offers[start] += [(end, Way(spent + cost, audit + edit, audit + edit)) for end, cost, edit in edits]
     return [_best(of_state) for of_state in offers]

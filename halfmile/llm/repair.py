@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfmile.llm import edit_grammar as grammar
+from halfmile.llm.edit_grammar import Costs
 from halfmile.llm.rows import digest, ranked, short_and_long, with_group_totals
 from halfmile.runtime import materialize
 
@@ -24,13 +25,14 @@ _ROLES = {"u": "user", "a": "assistant"}
 _WAY = "struct<start: int, end: int, cost: bigint, rank: int>"
 
 
-def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS, costs: Costs = Costs()) -> DataFrame:
     """Find the cheapest edits that make each conversation (`conv_id`, `turn`, `role`, `text`) well formed.
 
     A turn's fault is the first that applies of blank, duplicate (its role and text came earlier) and
     truncated (it does not end in '.', '!' or '?'). A role is judged by its initial. The edits are Keep,
-    Rerole, Delete, which blank and duplicate turns must take, and Insert of an empty turn, at the costs
-    in `edit_grammar`. Among equally cheap repairs, the one whose initials sort first is taken.
+    Rerole, Delete, which blank and duplicate turns must take, and Insert of an empty turn, at these `costs`.
+    Among equally cheap repairs, the one whose initials sort first is taken. Raise a cost to avoid its edit:
+    with `Costs(insert=5)` an unanswered question is deleted instead of getting an empty answer.
 
     Gives a row per `conv_id`, which is `whole`. Only one of over `segment_turns` turns has several,
     by `segment` from 0; their counts add up and their audits and turns join. A row has:
@@ -51,17 +53,20 @@ def repair_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
         "struct(conv_id) AS conversation", "bigint(turn) AS turn", "nvl(role, '') AS role", "nvl(text, '') AS text"
     )
     short, long = short_and_long(rows, "conversation", segment_turns)
-    repaired = _repaired(_whole(short))
-    return repaired if long is None else repaired.unionByName(_repaired(_in_segments(long, segment_turns)))
+    repaired = _repaired(_whole(short), costs)
+    if long is None:
+        return repaired
+    return repaired.unionByName(_repaired(_in_segments(long, segment_turns, costs), costs))
 
 
-def repaired_turns(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+def repaired_turns(turns: DataFrame, segment_turns: int = SEGMENT_TURNS, costs: Costs = Costs()) -> DataFrame:
     """The result of `repair_conversations` as a table of turns again, ready to be formatted.
 
     `turn` counts from 0 without gaps, `source_turn` is the earlier number, null for an inserted turn, and `edit`
     is K, R or I. A conversation that was left empty has no rows. Of a long one, only its segments' lengths meet.
     """
-    segments = materialize(repair_conversations(turns, segment_turns).select("conv_id", "segment", "whole", "turns"))
+    repaired = repair_conversations(turns, segment_turns, costs)
+    segments = materialize(repaired.select("conv_id", "segment", "whole", "turns"))
     cut = segments.where("NOT whole").withColumn("place", F.struct("conv_id", "segment"))
     before = "sum(length) OVER (PARTITION BY place.conv_id ORDER BY place.segment) - length AS before"
     starts = cut.selectExpr("place", "size(turns) AS length").selectExpr("place", before)
@@ -80,7 +85,7 @@ def _whole(rows: DataFrame) -> DataFrame:
     )
 
 
-def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
+def _in_segments(rows: DataFrame, segment_turns: int, costs: Costs) -> DataFrame:
     """Each segment's turns, the states at its `entry` and `exit` on the best way, and the `previous` turn."""
     said = digest(F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text"))
     placed = ranked(rows, "conversation", ["turn", "role", "text"]).withColumn("said", said)
@@ -88,9 +93,10 @@ def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
     marked = marked.selectExpr("*", "rank > first_said AS repeated", f"rank div {segment_turns} AS segment")
     segments = materialize(marked.groupBy("conversation", "segment").agg(_ordered_turns()))
     last = F.element_at("rows", -1).dropFields("role", "text").alias("last")
-    summaries = segments.select("conversation", F.struct("segment", last, _matrix().alias("ways")).alias("summary"))
+    summary = F.struct("segment", last, _matrix(costs).alias("ways"))
+    summaries = segments.select("conversation", summary.alias("summary"))
     chains = summaries.groupBy("conversation").agg(F.sort_array(F.collect_list("summary")).alias("chain"))
-    cuts = chains.withColumn("states", _states_between(F.col("chain.ways"))).selectExpr(
+    cuts = chains.withColumn("states", _states_between(F.col("chain.ways"), costs)).selectExpr(
         "conversation",
         """inline(transform(chain, (link, n) -> struct(
             link.segment, states[n] AS entry, states[n + 1] AS exit, get(chain, n - 1).last AS previous)))""",
@@ -106,7 +112,7 @@ def _ordered_turns() -> Column:
     return F.expr(f"sort_array(collect_list(struct(turn, role, text, {symbol} AS symbol))) AS rows")
 
 
-def _repaired(segments: DataFrame) -> DataFrame:
+def _repaired(segments: DataFrame, costs: Costs) -> DataFrame:
     kinds = len(grammar.INITIALS)
 
     def earlier(field: str) -> str:
@@ -123,7 +129,7 @@ def _repaired(segments: DataFrame) -> DataFrame:
         **{name: f"row.symbol div {kinds} = {fault}" for name, fault in _FAULTS.items()},
         "illegal": f"concat({initial(earlier('symbol'))}, {initial('row.symbol')}) NOT IN {_LEGAL_NEIGHBOURS}",
     }
-    return segments.withColumn("best", _best_edits()).selectExpr(
+    return segments.withColumn("best", _best_edits(costs)).selectExpr(
         *("conversation.conv_id", "segment", "whole"),
         *(f"{summed(value)} AS {name}" for name, value in counts.items()),
         *("best.cost", "best.audit"),
@@ -133,13 +139,13 @@ def _repaired(segments: DataFrame) -> DataFrame:
     )
 
 
-def _best_edits() -> Column:
+def _best_edits(costs: Costs) -> Column:
     """A segment's `cost` and `audit`, and as `steps` the `edit`, `row` and any new `role` of each turn that results."""
     step_type = pa.struct({"edit": pa.string(), "row": pa.int32(), "role": pa.string()})
     best_type = pa.struct({"cost": pa.int64(), "audit": pa.string(), "steps": pa.list_(step_type)})
 
     def unrolled(transfer: grammar.Transfer, entry: int, end: int) -> tuple:
-        way = (grammar.closed(transfer) if end == grammar.CLOSED else transfer)[entry][end]
+        way = (grammar.closed(transfer, costs) if end == grammar.CLOSED else transfer)[entry][end]
         edits, steps, row = grammar.spelt(way.rope), [], 0
         for edit, role in zip(edits[::2], edits[1::2]):
             if edit != "D":
@@ -152,13 +158,13 @@ def _best_edits() -> Column:
         cases: dict[tuple, int] = {}
         asked = zip(map(tuple, symbols.to_pylist()), entries.to_pylist(), exits.to_pylist())
         which = pa.array([cases.setdefault(case, len(cases)) for case in asked], pa.int64())
-        matrices = grammar.transfers([sequence for sequence, _, _ in cases])
+        matrices = grammar.transfers([sequence for sequence, _, _ in cases], costs)
         return pa.array([unrolled(matrix, *case[1:]) for matrix, case in zip(matrices, cases)], best_type).take(which)
 
     return cheapest_edits("rows.symbol", "entry", "exit")
 
 
-def _matrix() -> Column:
+def _matrix(costs: Costs) -> Column:
     """A segment's transfer matrix without its ropes."""
     way_type = pa.struct({"start": pa.int32(), "end": pa.int32(), "cost": pa.int64(), "rank": pa.int32()})
 
@@ -167,12 +173,12 @@ def _matrix() -> Column:
 
     @F.arrow_udf(f"array<{_WAY}>")
     def transfer_matrix(symbols: pa.Array) -> pa.Array:
-        return pa.array(map(listed, grammar.transfers(symbols.to_pylist())), pa.list_(way_type))
+        return pa.array(map(listed, grammar.transfers(symbols.to_pylist(), costs)), pa.list_(way_type))
 
     return transfer_matrix("rows.symbol")
 
 
-def _states_between(matrices: Column) -> Column:
+def _states_between(matrices: Column, costs: Costs) -> Column:
     """The states before, between and after some segments on the best way through all of them."""
 
     def with_states_for_ropes(ways: pa.ListScalar) -> grammar.Transfer:
@@ -182,7 +188,7 @@ def _states_between(matrices: Column) -> Column:
         return transfer
 
     def states(chain: pa.ListScalar) -> list[int]:
-        whole = grammar.closed(reduce(grammar.compose, map(with_states_for_ropes, chain.values)))
+        whole = grammar.closed(reduce(grammar.compose, map(with_states_for_ropes, chain.values)), costs)
         passed = grammar.spelt(whole[grammar.START][grammar.CLOSED].rope)
         return [grammar.START, *map(int, passed[: len(chain) - 1]), grammar.CLOSED]
 

@@ -25,8 +25,9 @@ def faults_of(turns):
         seen.add((role, text))
 
 
-def cheapest(turns, faults, every_script=False):
+def cheapest(turns, faults, every_script=False, costs=(3, 4, 3, 3)):
     """The least (cost, audit, turns). Unless `every_script` is tried, only the best after each last role is kept."""
+    rerole, delete, insert, truncation = costs
 
     def initials(script):
         return "".join(role[:1] or "?" for role, _ in script[2])
@@ -37,13 +38,14 @@ def cheapest(turns, faults, every_script=False):
 
     def with_insertions(scripts):
         added = [[(role, "") for role in roles] for n in range(3) for roles in product(("user", "assistant"), repeat=n)]
-        return [(c + 3 * len(new), a + "I" * len(new), t + new) for c, a, t in scripts for new in added]
+        return [(c + insert * len(new), a + "I" * len(new), t + new) for c, a, t in scripts for new in added]
 
     scripts = [(0, "", [])]
     for (role, text), fault in zip(turns, faults):
-        extra, edits = 3 * (fault == "truncated"), [(4, "D", [])]
+        extra, edits = truncation * (fault == "truncated"), [(delete, "D", [])]
         if fault not in ("blank", "duplicate"):
-            edits += [(extra, "K", [(role, text)]), *((3 + extra, "R", [(r, text)]) for r in ("user", "assistant"))]
+            edits.append((extra, "K", [(role, text)]))
+            edits += [(rerole + extra, "R", [(r, text)]) for r in ("user", "assistant")]
         before = with_insertions(scripts)
         scripts = viable((c + cost, a + edit, t + new) for c, a, t in before for cost, edit, new in edits)
     return min(each for each in with_insertions(scripts) if re.fullmatch("(s?(ua)+)?", initials(each)))
@@ -155,3 +157,20 @@ def test_no_task_gathers_a_conversation_that_holds_most_rows(spark, configure):
 
 def test_empty_table(spark):
     assert repair.repair_conversations(documents(spark, [], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("costs", [(9, 2, 50, 1), (0, 7, 1, 20)], ids=["rather delete", "rather insert"])
+def test_other_costs_give_their_own_cheapest_repairs(spark, rows, costs):
+    repaired = repair.repair_conversations(spark.createDataFrame(rows, SCHEMA), 6, repair.Costs(*costs))
+    segments = grouped((row[0], row[1:]) for row in rows_of(repaired.select("conv_id", "segment", "cost", "audit")))
+    conversations = grouped((row[0], (row[1] is not None, row[1], row[2] or "", row[3] or "")) for row in rows)
+    for conv_id, of_conversation in conversations.items():
+        turns = [row[2:] for row in sorted(of_conversation)]
+        _, paid, audits = zip(*sorted(segments[conv_id]))
+        assert (sum(paid), "".join(audits)) == cheapest(turns, list(faults_of(turns)), costs=costs)[:2]
+
+
+@pytest.mark.parametrize("cost", [{"insert": 0}, {"delete": -1}, {"rerole": 2.5}])
+def test_unusable_costs_are_refused(cost):
+    with pytest.raises(ValueError):
+        repair.Costs(**cost)

@@ -30,6 +30,7 @@ COMMON_RUN = 4
 _STRETCH_BYTES = 1 << 16
 # A cut of level n holds for block sizes up to 2 ** n. That at the end of a text holds for all.
 _END_LEVEL = 63
+_WELL_FORMED = rf"^[1-9][0-9]{{0,17}}(:[{ALPHABET}]{{0,{MAX_PIECES}}}){{2}}$"
 
 
 def add_fingerprints(docs: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """How alike two fingerprints are, from 0 to 1; null if either is null.
+    """How alike two fingerprints are, from 0 to 1; null if either is null or is not a fingerprint.
 
     They are compared at the finest block size that both have, as one less their edit distance over their
     lengths, where a replacement counts twice. Equal fingerprints give 1. Block sizes more than a factor
@@ -87,7 +88,9 @@ def fingerprints_of(texts: pa.Array) -> pa.Array:
 
 
 def likenesses(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-    fields = [pc.split_pattern(side.cast(pa.string()).fill_null("1::"), ":") for side in (firsts, seconds)]
+    sides = [side.cast(pa.string()).fill_null("") for side in (firsts, seconds)]
+    sound = [pc.match_substring_regex(side, _WELL_FORMED) for side in sides]
+    fields = [pc.split_pattern(pc.if_else(usable, side, "1::"), ":") for side, usable in zip(sides, sound)]
     sizes = [pc.list_element(side, 0).cast(pa.int64()).to_numpy() for side in fields]
     common = np.maximum(*sizes)
     a, b = (pc.if_else(own == common, *(pc.list_element(side, n) for n in (1, 2))) for side, own in zip(fields, sizes))
@@ -95,7 +98,7 @@ def likenesses(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
     kept, run = _alignments(a, b)
     related = (2 * np.minimum(*sizes) >= common) & (run >= np.minimum(COMMON_RUN, (lengths.min(0) + 1) // 2))
     scores = related * np.divide(2 * kept, lengths.sum(0), out=np.ones(len(kept)), where=lengths.any(0))
-    return pa.array(scores, mask=pc.or_(firsts.is_null(), seconds.is_null()).to_numpy(zero_copy_only=False))
+    return pa.array(scores, mask=~pc.and_(*sound).to_numpy(zero_copy_only=False))
 
 
 def _cuts(texts: pa.Array, sizes: np.ndarray, finest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -93,3 +93,13 @@ def test_edits_anywhere_lower_the_likeness_by_about_their_share(words):
 def test_empty_table(spark):
     assert results(fingerprints.add_fingerprints(documents(spark, [])), "fingerprint") == []
     assert len(fingerprints.fingerprints_of(pa.array([], pa.string()))) == 0
+
+
+def test_a_damaged_fingerprint_has_no_likeness_and_spoils_no_other():
+    # Made-up damage, as a stored column might have suffered.
+    damaged = ["", "4:ABCD", "x:AB:C", "0:AB:C", "4:Aé:C", "4:A:B:C", "4:A:B\n", None]
+    damaged += [f"4:{'A' * 65}:B", f"{'9' * 30}:A:B"]
+    stored = pa.array([*damaged, "4:AB+/:E"])
+    sound = pa.array(["4:AB+/:E"] * len(stored))
+    for sides in ((stored, sound), (sound, stored)):
+        assert fingerprints.likenesses(*sides).to_pylist() == [None] * len(damaged) + [1]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from halfmile.llm.arrays import bounds_of, run_bounds
 from halfmile.llm.rows import ranked
+from halfmile.operators.skew import sparse_lookup
 from halfmile.runtime import materialize_and_measure, spread
 
 FAN_OUT = 16
@@ -30,6 +31,7 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 Witness = list[tuple[str, str]]
 WITNESS = "array<struct<before: string, after: string>>"
 _DIGEST_CHARS = 64
+_WHOLE_DIGESTS = rf"^(?:[0-9a-f]{{{_DIGEST_CHARS}}}){{0,{FAN_OUT - 1}}}\z"
 
 
 def build_manifest(
@@ -48,20 +50,37 @@ def build_manifest(
     Other columns are dropped, whatever they are called, unless they are named in `carry`; there a result
     replaces one of its name. `block_levels` sets the size of a task's block and changes no result.
     """
-    if block_levels < 1:
-        raise ValueError("A block has at least one level")
-    leaves = docs.select(
-        F.struct(F.col("source").alias("name")).alias("tree"),
-        F.col("doc_id").alias("id"),
-        leaf_of(*map(F.col, fields)).alias("node"),
-        F.struct("doc_id", "source", *(value.alias(name) for name, value in (carry or {}).items())).alias("row"),
-    )
-    nodes = ranked(leaves, "tree", ["id", "node"]).withColumn("item", F.struct("row", "rank", "node"))
-    witnessed = _witnessed(nodes, block_levels, partial(_under_the_root, block_levels=block_levels))
-    results = ("item.rank AS position", "item.node AS leaf", "tops[0] AS subroot", "tops[1] AS root", "witness")
-    taken = witnessed.selectExpr(*results).columns
-    kept = (name for name in leaves.schema["row"].dataType.names if name.lower() not in taken)
-    return witnessed.select(*(F.col("item.row")[name].alias(name) for name in kept), *map(F.expr, results))
+    return _manifest_of(docs, leaf_of(*map(F.col, fields)), carry or {}, block_levels)
+
+
+def revise_manifest(
+    manifest: DataFrame,
+    added: DataFrame,
+    withdrawn: DataFrame | None = None,
+    fields: Sequence[str] = FIELDS,
+    block_levels: int = BLOCK_LEVELS,
+) -> DataFrame:
+    """The manifest of a corpus's next release, from that of the last one and the `added` documents alone.
+
+    It equals `build_manifest` of the whole release, but no earlier text or witness is read: the stored leaves
+    are appended again. Earlier rows whose `doc_id` is `withdrawn` are left out, so a document that is both
+    withdrawn and added is replaced. A null or unknown id withdraws nothing, and a repeated one counts once.
+    Other columns are dropped, and any of the tables may be empty.
+    """
+    kept = manifest.select("doc_id", "source", "leaf")
+    if withdrawn is not None:
+        kept = sparse_lookup(kept, withdrawn.select("doc_id").distinct(), ["doc_id"], "left_anti")
+    new = added.select("doc_id", "source", leaf_of(*map(F.col, fields)).alias("leaf"))
+    return _manifest_of(kept.unionByName(new), F.col("leaf"), {}, block_levels)
+
+
+def root_of_leaves(manifest: DataFrame) -> str | None:
+    """The root that a manifest's rows give, whatever its `root` column says; None if it has no rows.
+
+    It is the published root only if no leaf was taken out, put in, repeated, changed or moved in the order.
+    """
+    row = _manifest_of(manifest, F.col("leaf"), {}, BLOCK_LEVELS).select("root").first()
+    return row and row.root
 
 
 def verify_corpus(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -70,12 +89,12 @@ def verify_corpus(docs: DataFrame, manifest: DataFrame, root: str, fields: Seque
     Gives each `doc_id` and `leaf` of either side with its rows `received`, its distinct witnesses that are `proven`
     to lead to the root, and a `status`: 'verified' if the two agree, 'missing' if fewer came, 'repeated' if more
     did, and 'unproven' without any such witness. So a changed document has an unproven and a missing leaf.
-    A witness proves membership only: a document that was taken out of both sides is not noticed.
+    A witness proves membership only; `root_of_leaves` notices a document that was taken out of both sides.
 
     Nulls and long texts are hashed as in `build_manifest`, and copies are counted before they are shuffled. Other
     columns are ignored, and either side may be empty.
     """
-    key, proven = ["doc_id", "leaf"], folded_root(F.col("leaf"), F.col("witness")) == root
+    key, proven = ["doc_id", "leaf"], proves(F.col("leaf"), F.col("witness"), root)
     places = F.transform("witness", lambda run: F.length(run["before"]))
     paths = manifest.select(*key, F.when(proven, places).alias("path")).distinct()
     received = docs.select("doc_id", leaf_of(*map(F.col, fields)).alias("leaf"), F.lit(True).alias("came"))
@@ -94,10 +113,20 @@ def leaf_of(*values: Column) -> Column:
 
 
 def folded_root(leaf: Column, witness: Column) -> Column:
-    """The root that a witness gives for a leaf: the manifest's root if, and only if, the document is unchanged."""
+    """The root that a document's own witness gives for a leaf: the manifest's if, and only if, it is unchanged."""
     return F.aggregate(witness, leaf, lambda node, run: F.sha2(F.concat(run["before"], node, run["after"]), 256))
 
 
+def proves(leaf: Column, witness: Column, root: Column | str) -> Column:
+    """Whether a witness from an untrusted sender shows that a leaf lies under the root. Nulls prove nothing.
+
+    Its runs must consist of whole digests. Otherwise a document whose text quotes a forged leaf could pass
+    for a run of siblings, and so vouch for a document that is not in the corpus.
+    """
+    sound = F.forall(witness, lambda run: run["before"].rlike(_WHOLE_DIGESTS) & run["after"].rlike(_WHOLE_DIGESTS))
+    return F.coalesce(sound & (folded_root(leaf, witness) == root), F.lit(False))
+
+
 def siblings(witness: Column) -> Column:
     """All digests of a witness as one text, level by level and from left to right."""
     return F.concat_ws("", F.flatten(F.transform(witness, lambda run: F.array(run["before"], run["after"]))))
@@ -134,6 +163,23 @@ class Appender:
         self.append(hashlib.sha256(joined.encode()).hexdigest(), below, level + 1)
 
 
+def _manifest_of(docs: DataFrame, leaf: Column, carry: Mapping[str, Column], block_levels: int) -> DataFrame:
+    if block_levels < 1:
+        raise ValueError("A block has at least one level")
+    leaves = docs.select(
+        F.struct(F.col("source").alias("name")).alias("tree"),
+        F.col("doc_id").alias("id"),
+        leaf.alias("node"),
+        F.struct("doc_id", "source", *(value.alias(name) for name, value in carry.items())).alias("row"),
+    )
+    nodes = ranked(leaves, "tree", ["id", "node"]).withColumn("item", F.struct("row", "rank", "node"))
+    witnessed = _witnessed(nodes, block_levels, partial(_under_the_root, block_levels=block_levels))
+    results = ("item.rank AS position", "item.node AS leaf", "tops[0] AS subroot", "tops[1] AS root", "witness")
+    taken = witnessed.selectExpr(*results).columns
+    kept = (name for name in leaves.schema["row"].dataType.names if name.lower() not in taken)
+    return witnessed.select(*(F.col("item.row")[name].alias(name) for name in kept), *map(F.expr, results))
+
+
 def _witnessed(nodes: DataFrame, block_levels: int, above_trees: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append each `node` at its `rank` among the `rows` of its `tree`.
 

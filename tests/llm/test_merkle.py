@@ -123,3 +123,36 @@ def test_a_received_corpus_is_held_against_the_root_alone(spark):
     report = merkle.verify_corpus(received, listed.union(listed), root)
     assert bag(rows_of(report)) == bag((row[0], leaf_of(row), *verdict) for row, *verdict in expected)
     assert merkle.verify_corpus(received.limit(0), listed.limit(0), root).collect() == []
+
+
+def test_a_text_that_quotes_a_forged_leaf_does_not_vouch_for_it(spark):
+    # A made-up attack: a page in the corpus holds the leaf of a document that is slipped in later.
+    forged = (9, "web", "en", 6, "forged")
+    rows = [(1, "web", "en", 64, leaf_of(forged)), (2, "web", "en", 5, "other")]
+    (_, _, leaf, _, root, witness), _ = brute_force(rows)
+    through_the_text = [("1:13:web2:en2:6464:", ""), *witness]
+    listed = [(1, leaf, witness), (9, leaf_of(forged), through_the_text), (2, leaf_of(rows[1]), None)]
+    manifest = spark.createDataFrame(listed, f"doc_id bigint, leaf string, witness {merkle.WITNESS}")
+    assert manifest.where(merkle.folded_root(F.col("leaf"), F.col("witness")) == root).count() == 2
+    report = merkle.verify_corpus(documents(spark, [*rows, forged], SCHEMA), manifest, root)
+    assert bag(rows_of(report.select("doc_id", "status"))) == bag([(1, "verified"), (2, "unproven"), (9, "unproven")])
+
+
+def test_a_revised_manifest_equals_that_of_the_whole_release(spark):
+    earlier = corpus({"hot": 250, "gone": 1, None: 3}) + ODD_ROWS[:2]
+    added = [(7, "hot", "en", 1, "replaced"), *((2000 + n, "hot", "en", n, "new") for n in range(20)), *ODD_ROWS[2:]]
+    stored = [(*row[:2], leaf, "stale") for row, _, leaf, *_ in brute_force(earlier)]
+    manifest = spark.createDataFrame(stored, "doc_id bigint, source string, leaf string, root string")
+    withdrawn = spark.createDataFrame([(0,), (7,), (7,), (None,), (-99,)], "doc_id bigint")
+    revised = merkle.revise_manifest(manifest, documents(spark, added, SCHEMA), withdrawn)
+    found = [(*row[:-1], [tuple(run.values()) for run in row[-1]]) for row in rows_of(revised)]
+    release = [row for row in earlier if row[0] not in (0, 7)] + added
+    assert bag(found) == bag((*row[:2], *results) for row, *results in brute_force(release))
+    assert merkle.revise_manifest(manifest.limit(0), documents(spark, [], SCHEMA)).collect() == []
+
+
+def test_a_row_taken_out_of_a_manifest_changes_the_root_of_its_leaves(spark):
+    listed = [(*row[:2], leaf, root) for row, _, leaf, _, root, _ in brute_force(corpus({"a": 20, "b": 2}))]
+    manifest = spark.createDataFrame(listed, "doc_id bigint, source string, leaf string, root string")
+    assert merkle.root_of_leaves(manifest) == listed[0][-1] != merkle.root_of_leaves(manifest.where("doc_id != 70"))
+    assert merkle.root_of_leaves(manifest.limit(0)) is None

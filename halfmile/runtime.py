@@ -1,5 +1,6 @@
 """What every job needs from the cluster: shared scratch space, lineage cuts and parallelism."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -90,6 +91,11 @@ def core_count(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def tasks_for(df: DataFrame, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for so many rows and for all cores. Spark goes by compressed bytes, which say little of memory."""
+    return max(core_count(df), math.ceil(rows / rows_per_task))
+
+
 def leaves_cores_idle(*frames: DataFrame) -> bool:
     """Whether these inputs are so small that Spark would give them fewer tasks than it has cores."""
     return sum(map(input_bytes, frames)) < core_count(frames[0]) * BYTES_TO_OCCUPY_A_CORE

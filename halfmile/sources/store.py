@@ -7,9 +7,11 @@ output folder must have one writing job at a time.
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from halfmile.filesystem import Location
 from halfmile.operators.merging import union_all
-from halfmile.runtime import shared_folder
+from halfmile.operators.skew import lookup
+from halfmile.runtime import concurrently, shared_folder, tasks_for
 
 _log = logging.getLogger(__name__)
 
@@ -26,6 +29,8 @@ _MARKER = "_finished.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NO_TABLE = {"fields": {}, "loads": []}
 _LOAD_FIELD = {"name": "load", "type": "integer", "nullable": True, "metadata": {}}
+# A task sorts its rows by folder before it writes them.
+ROWS_PER_WRITE = 200_000
 
 
 def output_folder(spark: SparkSession, folder: str | None) -> Location:
@@ -234,9 +239,30 @@ class Warehouse:
 
     def begin(self) -> "Load":
         """Start a load under a number of its own, which a stopped load never gives back."""
-        number = _next_number(self._loads)
-        (self._loads / f"{number}/_started").write_text("")
-        return Load(self, number, self._loads / f"{number}/{_MARKER}")
+        return self._begin(1)
+
+    def load_separately(self, tables: Mapping[str, DataFrame], by: str, partition_by: Sequence[str] = ()) -> None:
+        """Add each table's rows as one load for each value of the column `by`, all of these loads or none.
+
+        It takes one write per table and one marker, however many the loads are. Pass stored tables.
+        """
+        # A load is a folder and an entry in the marker, so the marker is as long as these lists.
+        sizes = concurrently(self.spark, (rows.groupBy(by).count().orderBy(by).collect for rows in tables.values()))
+        if not any(sizes):
+            return
+        load, writes = self._begin(sum(map(len, sizes))), []
+        numbers = iter(load.numbers)
+        for (name, rows), of_table in zip(tables.items(), sizes):
+            if loads := [(value, size, next(numbers)) for value, size in of_table]:
+                writes.append(partial(load.append_separately, name, rows, by, loads, partition_by))
+        concurrently(self.spark, writes)
+        load.commit()
+
+    def _begin(self, loads: int) -> "Load":
+        first = int(_next_number(self._loads))
+        numbers = [f"{number:08d}" for number in range(first, first + loads)]
+        (self._loads / f"{numbers[-1]}/_started").write_text("")
+        return Load(self, numbers, self._loads / f"{numbers[-1]}/{_MARKER}")
 
     def last_load(self) -> int:
         """The number of the newest finished load; 0 without one."""
@@ -291,20 +317,37 @@ class Warehouse:
 
 
 class Load:
-    """Additions to a warehouse that stay invisible until `commit`."""
+    """Additions to a warehouse that stay invisible until `commit`. Several `numbers` make as many loads."""
 
-    def __init__(self, warehouse: Warehouse, number: str, marker: Location):
-        self._warehouse, self._number, self._marker = warehouse, number, marker
+    def __init__(self, warehouse: Warehouse, numbers: Sequence[str], marker: Location):
+        self._warehouse, self.numbers, self._number, self._marker = warehouse, numbers, numbers[-1], marker
         self._schemas: dict[str, dict] = {}
+        self._written: dict[str, list[str]] = {}
         self._compacted: dict[str, dict] = {}
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add `df` to a table, creating the table if need be. Returns the rows as written."""
         path = f"{self._warehouse.root.uri}/{name}/load={self._number}"
         df.write.partitionBy(*partition_by).parquet(path)
-        self._schemas[name] = df.schema.jsonValue()
+        self._schemas[name], self._written[name] = df.schema.jsonValue(), [self._number]
         return _read(self._warehouse.spark, path, self._schemas[name])
 
+    def append_separately(
+        self, name: str, df: DataFrame, by: str, loads: Sequence[tuple], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Add `df` as these `loads`: for each value of `by`, that value, its count of rows and one of the `numbers`."""
+        # Within a struct, a null value finds its load like any other.
+        plan = df.sparkSession.createDataFrame(
+            [((value,), math.ceil(size / ROWS_PER_WRITE), number) for value, size, number in loads],
+            f"load_key struct<{by}: {df.schema[by].dataType.simpleString()}>, load_files int, load string",
+        )
+        rows = lookup(df.withColumn("load_key", F.struct(by)), plan, ["load_key"])
+        file = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.col("load_files")).alias("load_file")
+        tasks = tasks_for(df, sum(size for _, size, _ in loads), ROWS_PER_WRITE)
+        dealt = rows.select(*df.columns, "load", file).repartition(tasks, "load", "load_file").drop("load_file")
+        dealt.write.parquet(f"{self._warehouse.root.uri}/{name}", "append", ["load", *partition_by])
+        self._schemas[name], self._written[name] = df.schema.jsonValue(), [number for *_, number in loads]
+
     def compaction_folder(self, name: str) -> Location:
         """A new folder for a table's numbered rows, which no reader sees before `supersede` and `commit`."""
         return self._warehouse.root / f"{name}/compacted={self._number}"
@@ -325,5 +368,6 @@ class Load:
         for name, schema in self._schemas.items():
             earlier = tables.get(name, _NO_TABLE)
             fields = {field["name"]: field for field in schema["fields"]} | earlier["fields"]
-            tables[name] = earlier | {"fields": fields, "loads": [*earlier["loads"], self._number], "stamp": stamp}
+            loads = [*earlier["loads"], *self._written[name]]
+            tables[name] = earlier | {"fields": fields, "loads": loads, "stamp": stamp}
         self._marker.write_text(json.dumps({"tables": tables}))

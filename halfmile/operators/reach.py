@@ -17,8 +17,8 @@ from halfmile.functions import shapes
 from halfmile.functions.buffers import SIDE_ANGLE, apothem, side_distance
 from halfmile.functions.sweeps import gathered, spans
 from halfmile.functions.vertices import batched, edges_of, to_complex, unnest
-from halfmile.operators.skew import lookup, salted_join
-from halfmile.runtime import materialize, materialize_and_measure, release, spread
+from halfmile.operators.skew import fits_broadcast, salted_join
+from halfmile.runtime import materialize, materialize_and_measure, release, tasks_for
 
 _FINEST_CELL_M = 256
 # A cell is four times as wide as those of the level below.
@@ -27,6 +27,8 @@ _PRECISION_M = 0.01
 # A count that falls short by no more than this is reached; the rest is rounding.
 _NOISE = 1e-4
 _SEARCHES_AT_ONCE = 64
+# Each opens into sixteen cells that are sorted, or brings a zone's shape along.
+_RIM_ROWS_PER_TASK = 50_000
 
 
 def threshold_radii(searches: DataFrame, zones: DataFrame) -> DataFrame:
@@ -41,14 +43,17 @@ def threshold_radii(searches: DataFrame, zones: DataFrame) -> DataFrame:
     zones, whole = materialize_and_measure(boxed.selectExpr("*", *cells), extent=extent)
     levels = max(1, math.ceil((whole["extent"] or 0).bit_length() / _BITS_PER_LEVEL))
     pyramid = materialize(_pyramid(zones, levels))
-    rim = spread(searches.select("search", "centre", "needed"), "search").withColumn("cell", F.expr(_cell("0L", "0L")))
-    for level in reversed(range(levels)):
-        rim = _narrowed(rim, pyramid.where(F.col("level") == level).drop("level"))
-    rim = _narrowed(rim, zones.selectExpr(f"{_cell('x', 'y')} AS parent", "zone AS cell", "count", "box"))
-    rim = materialize(rim.withColumnRenamed("cell", "zone"))
+    steps = [pyramid.where(F.col("level") == level).drop("level") for level in reversed(range(levels))]
+    steps.append(zones.selectExpr(f"{_cell('x', 'y')} AS parent", "zone AS cell", "count", "box"))
+    rim, tasks = _stored(searches.selectExpr("search", "centre", "needed", f"{_cell('0L', '0L')} AS cell"))
+    for children in steps:
+        wider = rim
+        rim, tasks = _stored(_narrowed(wider, children, tasks))
+        release(wider)
     release(pyramid)
+    rim = rim.withColumnRenamed("cell", "zone")
     outlines = salted_join(rim, zones.select("zone", "count", "polygons"), ["zone"], rows_per_task=10_000)
-    rims = spread(outlines, "search").groupBy("search", "centre", "needed", "low", "high")
+    rims = outlines.repartition(tasks, "search").groupBy("search", "centre", "needed", "low", "high")
     gathered_rims = rims.agg(F.expr("array_sort(collect_list(struct(zone, count, polygons))) AS zones"))
     return gathered_rims.select("search", _solved().alias("radius_m"))
 
@@ -67,16 +72,28 @@ def _pyramid(zones: DataFrame, levels: int) -> DataFrame:
     return summed.withColumn("parent", F.expr(_cell(*above)))
 
 
-def _narrowed(rim: DataFrame, children: DataFrame) -> DataFrame:
+def _stored(rim: DataFrame) -> tuple[DataFrame, int]:
+    """The rim as a scratch table, and the tasks that it needs. Unstored, one task would hold every level's sorts."""
+    rim, whole = materialize_and_measure(rim, rows=F.count("*"))
+    return rim, tasks_for(rim, whole["rows"], _RIM_ROWS_PER_TASK)
+
+
+def _narrowed(rim: DataFrame, children: DataFrame, tasks: int) -> DataFrame:
     """Open each search's cells, and keep the children between its new bounds `low` and `high`."""
-    opened = lookup(rim.selectExpr("search", "centre", "needed", "cell AS parent"), children, ["parent"])
-    search, (near, far) = Window.partitionBy("search"), _radii_to_reach("box", "centre")
+    parents = rim.selectExpr("search", "centre", "needed", "cell AS parent")
+    if fits_broadcast(children):
+        opened = parents.repartition(tasks, "search").join(F.broadcast(children), "parent")
+    else:
+        opened = salted_join(parents, children, ["parent"]).repartition(tasks, "search")
+    # Spark sorts by a leading number much faster than by a struct.
+    search, (near, far) = Window.partitionBy("search_hash", "search"), _radii_to_reach("box", "centre")
 
     def first_enough(distance: str) -> Column:
         return F.min(F.expr(f"IF(up_to_{distance} >= needed, {distance}, NULL)")).over(search)
 
     return (
         opened.select("search", "centre", "needed", "cell", "count", near.alias("near"), far.alias("far"))
+        .withColumn("search_hash", F.xxhash64("search"))
         .withColumns({f"up_to_{end}": F.sum("count").over(search.orderBy(end)) for end in ("near", "far")})
         .withColumns({"low": first_enough("near"), "high": first_enough("far")})
         .where("near <= high")

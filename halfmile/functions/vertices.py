@@ -4,7 +4,7 @@ Spark interprets lambdas over nested arrays one element at a time, which is seve
 than NumPy for long formulas. Here a point is the complex number x + iy.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,9 @@ POINT = "struct<x: double, y: double>"
 RING = f"array<{POINT}>"
 POLYGONS = f"array<array<{RING}>>"
 
+# NumPy needs some tens of times the size of the shapes that it works on, and Spark's batches go by rows.
+BYTES_AT_ONCE = 1 << 20
+
 
 class Edges(NamedTuple):
     """Directed edges with their shape's interior on the left. `row` is the shape's batch row."""
@@ -32,13 +35,28 @@ class Edges(NamedTuple):
         return Edges(*(np.concatenate(column) for column in zip(*parts)))
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, as slices of at most `BYTES_AT_ONCE` or of a single row."""
+    for batch in batches:
+        if len(batch) <= 1 or batch.nbytes <= BYTES_AT_ONCE:
+            yield batch
+        else:
+            yield from in_slices([batch.slice(0, len(batch) // 2), batch.slice(len(batch) // 2)])
+
+
 def batched(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """Wrap a function of Arrow arrays as a column function that is evaluated once per row.
 
     The function is pure. Declaring otherwise stops Spark from running it a second time inside
-    every filter on its result.
+    every filter on its result. It gets a batch `in_slices`, so its memory does not grow with the batch.
     """
-    return F.arrow_udf(function, returns).asNondeterministic()
+
+    def by_slice(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), names=[str(position) for position in range(len(columns))])
+        return pa.concat_arrays([function(*rows.columns) for rows in in_slices([batch])])
+
+    by_slice.__name__ = function.__name__
+    return F.arrow_udf(by_slice, returns).asNondeterministic()
 
 
 def to_complex(points: pa.StructArray) -> np.ndarray:

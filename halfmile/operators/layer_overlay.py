@@ -35,7 +35,7 @@ from halfmile.functions.geodesy import ellipsoid_area
 from halfmile.functions.outlines import polygons_from
 from halfmile.functions.shapes import polygons_area
 from halfmile.functions.sweeps import clear_crossings, gathered
-from halfmile.functions.vertices import POLYGONS, Edges, batched, edges_of, lengths, nest
+from halfmile.functions.vertices import POLYGONS, Edges, batched, edges_of, in_slices, lengths, nest
 from halfmile.operators.merging import union_all
 from halfmile.operators.skew import lookup
 from halfmile.runtime import materialize, materialize_and_measure, spread
@@ -163,7 +163,7 @@ def self_crossings(zones: DataFrame, tolerance_m: float = 0.001) -> DataFrame:
     """
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for row, point in clear_crossings(edges_of(batch["polygons"]), tolerance_m):
                 yield pa.record_batch({"zone": batch["zone"].take(row), "x": point.real.copy(), "y": point.imag.copy()})
 
@@ -279,7 +279,7 @@ def _cut(shapes: DataFrame, width: int, cell_width: int) -> DataFrame:
     names = carried.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             if width == _PLANE:
                 edges, corner = on_grid(edges_of(batch["polygons"])), np.full(len(batch), -(1 + 1j) * _PLANE / 2)
             else:

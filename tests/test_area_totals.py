@@ -2,6 +2,8 @@
 
 import pytest
 
+from halfmile.functions import geodesy
+from halfmile.operators import layer_overlay
 from halfmile.operators.layers import LayerError
 from halfmile.plans import indexed_maps, site_totals
 from halfmile.plans.area_totals import area_totals
@@ -12,6 +14,7 @@ from tests.conftest import also_on_sample_tables
 from tests.support import geometry
 from tests.support.awkward import place, zone
 from tests.support.compare import assert_rows, rows_of
+from tests.support.memory import allow_few_shapes_at_once
 from tests.support.world import summed
 
 MEASURES = [measure.name for measure in site_totals.MEASURES]
@@ -75,3 +78,9 @@ def test_a_zone_that_is_its_own_area_keeps_its_whole_count(spark, world):
 def test_a_column_with_the_name_of_a_measure_is_refused(spark, awkward, tmp_path):
     with pytest.raises(LayerError, match="residents"):
         area_totals(spark, with_districts(spark, awkward, tmp_path / "in", "Residents"), areas="districts")
+
+
+def test_areas_are_cut_and_measured_a_few_shapes_at_a_time(spark, awkward, monkeypatch):
+    expected = rows_of(area_totals(spark, awkward.folder))
+    allow_few_shapes_at_once(monkeypatch, geodesy, layer_overlay)
+    assert_rows(area_totals(spark, awkward.folder), expected)

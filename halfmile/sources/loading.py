@@ -12,17 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfmile.functions.counts import total
 from halfmile.operators.deliveries import FILE, bad_lines, candidate_lines, describe_files, of_families, typed_rows
 from halfmile.operators.skew import lookup
-from halfmile.runtime import concurrently, spread
+from halfmile.runtime import concurrently, spread, tasks_for
 from halfmile.sources.layouts import Family
-from halfmile.sources.store import Load, Warehouse
+from halfmile.sources.store import ROWS_PER_WRITE, Load, Warehouse
 
 QUARANTINE, DELIVERED_FILES = "quarantine", "delivered_files"
 
 # What is published or rejected as one: a family's files in a batch, or each file alone.
 WHOLE_BATCH = ("batch_id", "family")
 EACH_FILE = tuple(FILE)
+# Lines are dealt to tasks in runs, which keeps neighbours together and still parts a long file.
+_LINES_PER_RUN = 10_000
 
 
 class MixedLoadsError(ValueError):
@@ -96,9 +99,10 @@ def _verdicts(files: DataFrame, quarantine: DataFrame, unit: list[str], judged:
 
 
 def _publish(load: Load, lines: DataFrame, files: DataFrame, family: Family, ingested_at: datetime | None) -> None:
-    accepted = files.where(f"family = '{family.name}' AND status = 'published'").select(*FILE, "work_first")
-    data = spread(candidate_lines(lines.where("line_no > 1"), [family]), *FILE)
-    rows = typed_rows(lookup(data, accepted, FILE), family)
+    accepted = files.where(f"family = '{family.name}' AND status = 'published'")
+    data = lookup(candidate_lines(lines.where("line_no > 1"), [family]), accepted.select(*FILE, "work_first"), FILE)
+    tasks = tasks_for(data, accepted.agg(total("data_lines")).first()[0], ROWS_PER_WRITE)
+    rows = typed_rows(data.repartition(tasks, *FILE, F.expr(f"line_no div {_LINES_PER_RUN}")), family)
     if ingested_at:
         rows = rows.withColumn("ingested_at", F.lit(ingested_at))
     load.append(family.table, rows, partition_by=["year"] if family.tags else [])

@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 import pytest
 
 from halfmile.plans import commuting, loads
-from halfmile.sources import layouts
+from halfmile.sources import layouts, loading
 from halfmile.sources.loading import MixedLoadsError
 from halfmile.sources.store import Load, TableStore, Warehouse
 from tests.conftest import also_on_sample_tables
@@ -165,3 +165,14 @@ def test_manifest_file_over_a_storage_root(spark, tmp_path, out, caplog):
     assert "xb_xwalk.csv" in caplog.text
     assert_rows(Warehouse(spark, out).read("acs_workers").select("label"), [("two\nlines",)])
     assert Warehouse(spark, out).read("acs_population").isEmpty()
+
+
+def test_a_long_file_is_typed_and_sorted_by_many_tasks(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(loading, "ROWS_PER_WRITE", 100, raising=False)
+    monkeypatch.setattr(loading, "_LINES_PER_RUN", 5, raising=False)
+    file = tmp_path / "landing/2/ca_wac_S000_JT00_2014.csv"
+    file.parent.mkdir(parents=True)
+    file.write_text("header\n" + "".join(f"{block}{',1' * 52}\n" for block in range(1_200)))
+    assert_rows(loads.load_landing_folder(spark, str(tmp_path / "landing"), out), [(2, file.name, "wac", 1_200, 1_200)])
+    written = Warehouse(spark, out).read("wac").groupBy("_metadata.file_path").count().collect()
+    assert max(rows for _, rows in written) < 250

@@ -72,7 +72,7 @@ def indexed_zone_lookup(
     buffer's, `zones` those that meet the buffer itself, and `piece_sqmeters` is their area within it.
     """
     indexes = _current_indexes(TableStore(spark, out_dir), data_dir, utm_zone)
-    buffers = materialize(Inputs(spark, data_dir, utm_zone).buffers("site_id", radius_m=radius_m))
+    buffers = materialize(Inputs(spark, data_dir, utm_zone).buffered_sites(radius_m).select("site_id", "outline"))
     probes = buffers.select(shapes.ring_box("outline").alias("probe_box"))
     zones = union_all(concurrently(spark, (partial(index.zones, probes) for index in indexes)))
     hits = box_hits(zones.drop("vintage"), buffers, cell_size_for(radius_m))

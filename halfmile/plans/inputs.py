@@ -16,7 +16,7 @@ from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import spatial_join
 from halfmile.operators.skew import salted_join
 from halfmile.operators.spatial_join import cell_size_for
-from halfmile.runtime import materialize, release
+from halfmile.runtime import core_count, materialize, release
 from halfmile.sources import layouts
 from halfmile.sources.csv_files import read_csv_strict
 from halfmile.sources.store import TableStore
@@ -149,6 +149,12 @@ class Inputs:
         """The usable blocks in the UTM plane: `geoid10`, `centre`, `sqmeters`."""
         return layers.zone_centres(self.blocks(), self.utm_zone)
 
+    def buffered_sites(self, radius_m: float = HALF_MILE_M) -> DataFrame:
+        """The usable sites with their `buff_geom` in metres and its `outline` in degrees, for a job to store."""
+        # Without this shuffle of points, each task would start a Python worker for either direction of the projection.
+        sites = self.sites()
+        return layers.buffer_sites(sites.repartition(core_count(sites), "site_id"), radius_m, self.utm_zone)
+
     def buffers(self, *site_columns: str, radius_m: float = HALF_MILE_M) -> DataFrame:
         """These columns of the usable sites, with the `outline` of their buffers in degrees."""
         return layers.buffer_sites(self.sites(), radius_m, self.utm_zone).select(*site_columns, "outline")

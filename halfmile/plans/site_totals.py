@@ -18,7 +18,6 @@ from halfmile.filesystem import Location
 from halfmile.functions.buffers import HALF_MILE_M
 from halfmile.functions.geodesy import DEFAULT_UTM_ZONE
 from halfmile.operators.apportion import apportion, apportioned_total, attach_counts
-from halfmile.operators.layers import buffer_sites
 from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import measured_pieces
 from halfmile.operators.skew import drop_unmatchable
@@ -213,8 +212,7 @@ class Study:
 
 def buffer_table(data: Inputs, radius_m: float) -> DataFrame:
     """Per usable site, its name and typed-in coordinates with its `buff_geom` and `outline`."""
-    buffers = buffer_sites(data.sites(), radius_m, data.utm_zone)
-    return buffers.select("site_id", "name", "latitude", "longitude", "buff_geom", "outline")
+    return data.buffered_sites(radius_m).select("site_id", "name", "latitude", "longitude", "buff_geom", "outline")
 
 
 def sum_by_site(rows: DataFrame, value: str, alias: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from halfmile.functions import clipping, geodesy
 from halfmile.plans import site_totals
 from halfmile.plans.inputs import Inputs
 from halfmile.sources.csv_files import BadLineError
@@ -12,6 +13,8 @@ from tests.conftest import also_on_sample_tables
 from tests.support import geometry
 from tests.support.awkward import point, write_table
 from tests.support.compare import assert_rows, rows_of
+from tests.support.memory import allow_few_shapes_at_once
+from tests.support.plans import plan_of
 from tests.support.world import World, grouped, matches, share, summed
 
 
@@ -177,3 +180,14 @@ def test_refresh_clips_only_unseen_sites_and_never_serves_stale_totals(spark, aw
     write_table(f"{folder}/rac_counts.parquet", "rac_counts", awkward.rows("rac_counts")[::2])
     refresh()
     assert clipped == [len(sites), 2, len(sites)]
+
+
+def test_a_study_clips_a_few_shapes_at_a_time(spark, awkward, monkeypatch):
+    expected = rows_of(site_totals.site_study(spark, awkward.folder))
+    allow_few_shapes_at_once(monkeypatch, clipping, geodesy)
+    assert_rows(site_totals.site_study(spark, awkward.folder), expected)
+
+
+def test_drawing_buffers_takes_one_python_worker_per_task(spark, awkward):
+    stages = plan_of(site_totals.buffer_table(Inputs(spark, awkward.folder), 800)).split("Exchange")
+    assert [stage.count("ArrowEvalPython") for stage in stages] == [1, 1]

@@ -5,6 +5,8 @@ beyond the side and closes the gaps along it. Concave, holed and many-part zones
 case, and what remains is exactly the boundary of the piece.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from halfmile.functions.geodesy import enclosed_areas
 from halfmile.functions.outlines import polygons_from
+from halfmile.functions.sweeps import spans
 from halfmile.functions.vertices import POLYGONS, Edges, batched, edges_of, lengths
 
 # A vertex this many degrees from a side, a tenth of a micrometre, lies on it.
@@ -60,6 +63,18 @@ def clipped_shape(polygons: Column, outline: Column) -> Column:
     return batched(draw_piece, f"struct<{_SHARE}, polygons: {POLYGONS}>")(polygons, outline)
 
 
+def clipped_pairs(
+    edges: Edges, areas: np.ndarray, outlines: pa.StructArray, zone: np.ndarray, buffer: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Of these pairs of a row of `edges` and one of `outlines`, those that meet and their proportion, in parts."""
+    for pair, edge in spans(*np.searchsorted(edges.row, [zone, zone + 1])):
+        some = slice(pair[0], pair[-1] + 1)
+        whole = Edges(pair - pair[0], edges.start[edge], edges.end[edge])
+        piece, was_cut, _ = _clip(whole, outlines.take(buffer[some]), margin=-_ON_THE_SIDE)
+        meets = _has_edges(piece, len(was_cut))
+        yield zone[some][meets], buffer[some][meets], _proportions(piece, areas[zone[some]], was_cut)[meets]
+
+
 def _has_edges(edges: Edges, rows: int) -> np.ndarray:
     return np.bincount(edges.row, minlength=rows) > 0
 

@@ -9,7 +9,7 @@ The tree is fitted on a bounded sample, which shapes the plan alone. Lanes follo
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,18 +17,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfmile.functions.shapes import BOUNDS
 from halfmile.functions.vertices import batched, nest
 from halfmile.operators.merging import union_all
 from halfmile.operators.skew import ROWS_PER_TASK, in_lanes, lookup, partitioned_for_join
-from halfmile.runtime import concurrently, core_count, leaves_cores_idle, materialize_and_measure, release
+from halfmile.runtime import concurrently, core_count, leaves_cores_idle, materialize_and_measure, release, tasks_for
 
 SAMPLE_ROWS = 50_000
 ROWS_PER_CELL = 512
 PAIRS_PER_LANE = 4_000_000
 
 _PAIRS_PER_TASK = 8 * PAIRS_PER_LANE
+# A lane that is worked on whole settles most pairs in bulk, but holds all its rows in memory.
+_PAIRS_PER_WHOLE_LANE, _ROWS_PER_WHOLE_LANE = 64_000_000, 25_000
 # A cut may run through this share of either side's boxes.
 _MAX_SHARE_COPIED = 0.4
 # Fewer sampled boxes than this say too little about where to cut.
@@ -118,14 +121,29 @@ def fitted_box_join(probes: DataFrame, zones: DataFrame, pairs_per_lane: int = P
     # Copies of small inputs cost little, and narrower lanes share their work evenly among the cores.
     pairs_per_lane = max(1, pairs_per_lane // 16) if leaves_cores_idle(probes, zones) else pairs_per_lane
     dealt, keys = deal(probes, zones, pairs_per_lane), ["cell", "lane"]
-    usual = max(core_count(zones), int(zones.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    usual = _usual_tasks(zones)
     left = partitioned_for_join(dealt.probes, keys, max(usual, math.ceil(dealt.comparisons / _PAIRS_PER_TASK)))
     meet = (f"probe_box.{a}min <= zone_box.{a}max AND zone_box.{a}min <= probe_box.{a}max" for a in "xy")
     pairs = left.join(dealt.zones.hint("merge"), keys).where(" AND ".join(["probe_starts | zone_starts = 3", *meet]))
     return pairs.drop(*keys, "probe_starts", "zone_starts")
 
 
-def deal(probes: DataFrame, zones: DataFrame, pairs_per_lane: int = PAIRS_PER_LANE) -> Dealt:
+def join_by_lane(
+    probes: DataFrame, zones: DataFrame, join: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """The cells of `fitted_box_join`, with `join` applied to each lane's probes and zones. Either may be empty.
+
+    A pair belongs to the lane in which `probe_starts | zone_starts` is 3.
+    """
+    dealt, keys = deal(probes, zones, _PAIRS_PER_WHOLE_LANE, _ROWS_PER_WHOLE_LANE), ["cell", "lane"]
+    tasks = max(_usual_tasks(zones), tasks_for(zones, dealt.comparisons, 2 * _PAIRS_PER_WHOLE_LANE))
+    left, right = (partitioned_for_join(side, keys, tasks).groupBy(*keys) for side in (dealt.probes, dealt.zones))
+    return left.cogroup(right).applyInArrow(join, schema)
+
+
+def deal(
+    probes: DataFrame, zones: DataFrame, pairs_per_lane: int = PAIRS_PER_LANE, rows_per_lane: int = ROWS_PER_TASK
+) -> Dealt:
     """Copy the rows of both sides to their cells and lanes. A cell that lacks either side gets no rows."""
     sides = {"left": (probes, "probe"), "right": (zones, "zone")}
     drawn = concurrently(zones.sparkSession, (partial(_sampled, rows, f"{name}_box") for rows, name in sides.values()))
@@ -134,7 +152,7 @@ def deal(probes: DataFrame, zones: DataFrame, pairs_per_lane: int = PAIRS_PER_LA
         boxes.select(F.inline(cells.cover("box")), F.lit(1.0).alias(side)) for side, (boxes, _) in zip(sides, drawn)
     ]
     counts = union_all(placed).groupBy("cell").agg(F.sum("left").alias("probes"), F.sum("right").alias("zones"))
-    lanes, whole = materialize_and_measure(_lanes(counts.dropna(), pairs_per_lane), pairs=F.sum("pairs"))
+    lanes, whole = materialize_and_measure(_lanes(counts.dropna(), pairs_per_lane, rows_per_lane), pairs=F.sum("pairs"))
     release(*(boxes for boxes, _ in drawn))
 
     def copies(side: str, rows: DataFrame, name: str) -> DataFrame:
@@ -144,6 +162,10 @@ def deal(probes: DataFrame, zones: DataFrame, pairs_per_lane: int = PAIRS_PER_LA
     return Dealt(*(copies(side, *of_side) for side, of_side in sides.items()), whole["pairs"] or 0)
 
 
+def _usual_tasks(df: DataFrame) -> int:
+    return max(core_count(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _sampled(rows: DataFrame, box: str) -> tuple[DataFrame, Sample]:
     """A scratch table of each row's `box`, and a sample of at most `SAMPLE_ROWS` of them."""
     boxes, whole = materialize_and_measure(rows.select(F.col(box).alias("box")), rows=F.count("*"))
@@ -153,11 +175,11 @@ def _sampled(rows: DataFrame, box: str) -> tuple[DataFrame, Sample]:
     return boxes, Sample(sample[np.isfinite(sample).all(1)], whole["rows"] / max(len(sample), 1))
 
 
-def _lanes(counts: DataFrame, pairs_per_lane: int) -> DataFrame:
+def _lanes(counts: DataFrame, pairs_per_lane: int, rows_per_lane: int) -> DataFrame:
     """Cut each cell's probes-by-zones rectangle of work into near squares, which copy the fewest rows."""
     return (
         counts.selectExpr("*", "probes * zones AS pairs")
-        .selectExpr("*", f"ceil(greatest(pairs / {pairs_per_lane}, (probes + zones) / {ROWS_PER_TASK})) AS lanes")
+        .selectExpr("*", f"ceil(greatest(pairs / {pairs_per_lane}, (probes + zones) / {rows_per_lane})) AS lanes")
         .selectExpr("*", "int(least(lanes, greatest(1, rint(sqrt(lanes * probes / zones))))) AS left_parts")
         .selectExpr("cell", "pairs", "left_parts", "int(ceil(lanes / left_parts)) AS right_parts")
     )

@@ -5,25 +5,40 @@ are carried into the result, so select only the ones that are needed. Zones may
 `cell_size` is that of the `box_join` that finds the candidates; see `cell_size_for`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfmile.functions import shapes
+from halfmile.functions.buffer_sums import sums_in_buffers
 from halfmile.functions.clipping import clipped_shape, clipped_share, packed
 from halfmile.functions.geodesy import ellipsoid_area
+from halfmile.operators.kd_join import join_by_lane
 from halfmile.operators.spatial_join import ANCHOR_DEGREES, CELL_DEGREES, box_join, zones_near
 
 
-def spatial_join(zones: DataFrame, buffers: DataFrame, cell_size: float | None = CELL_DEGREES) -> DataFrame:
+def spatial_join(
+    zones: DataFrame, buffers: DataFrame, cell_size: float | None = CELL_DEGREES, summing: Sequence[str] = ()
+) -> DataFrame:
     """One row per zone and buffer that share a point.
 
     `area_proportion` is the share of the zone's ellipsoidal area in the buffer, 0 for mere
     contact, and `inside` says that none of the zone is outside.
+
+    Wide buffers have too many pairs for a row each. `summing` some columns of the zones gives subtotals instead,
+    to be added up by buffer: its columns, a number of `zones`, and their values times `area_proportion`, null as 0.
     """
-    return _meeting_pairs(*_boxed(zones, buffers), cell_size, clipped_share).drop("polygons", "share")
+    if summing and cell_size is None:
+        return _summed_by_lane(*_boxed(zones, buffers), summing)
+    pairs = _meeting_pairs(*_boxed(zones, buffers), cell_size, clipped_share).drop("polygons", "share")
+    if not summing:
+        return pairs
+    shares = ((F.zeroifnull(name) * F.col("area_proportion")).alias(name) for name in summing)
+    return pairs.select(*buffers.drop("outline").columns, F.expr("1L AS zones"), *shares)
 
 
 def measured_pieces(
@@ -81,6 +96,28 @@ def _meeting_pairs(
     )
 
 
+def _summed_by_lane(zones: DataFrame, buffers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each shape goes to Python once per lane, and one row comes back for each buffer that meets any zone there."""
+    carried = buffers.drop("outline", "probe_box").columns
+
+    def geometry(rows: pa.Table, shape: str, side: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        boxes = rows[f"{side}_box"].combine_chunks()
+        bounds = np.array([boxes.field(bound).to_numpy() for bound in shapes.BOUNDS])
+        return rows[shape].combine_chunks(), bounds, rows[f"{side}_starts"].to_numpy()
+
+    def sum_lane(probes: pa.Table, near: pa.Table) -> pa.Table:
+        met, sums = np.zeros(len(probes), np.int64), np.zeros((len(names), len(probes)))
+        if len(probes) and len(near):
+            values = np.array([near[name].to_numpy() for name in names])
+            sides = (*geometry(probes, "outline", "probe"), *geometry(near, "polygons", "zone"))
+            met, sums = sums_in_buffers(*sides, values)
+        return pa.table([*probes.select(carried).columns, met, *sums], [*carried, "zones", *names]).filter(met > 0)
+
+    zones = zones.select("polygons", "zone_box", *(F.zeroifnull(name).cast("double").alias(name) for name in names))
+    subtotals = buffers.select(*carried, F.expr("0L AS zones"), *(F.lit(0.0).alias(name) for name in names))
+    return join_by_lane(buffers, zones, sum_lane, subtotals.schema.toNullable())
+
+
 def _judge_by_boxes() -> tuple[Column, Column]:
     """Settle most pairs without their geometry: a buffer is nearly the ellipse inside its box.
 

@@ -41,10 +41,9 @@ def site_reach_profile(
     sites = data.sites().withColumn("radius_m", F.explode(F.lit(sorted({float(radius) for radius in radii_m}))))
     buffers = materialize(buffer_sites(sites, F.col("radius_m"), utm_zone).select(*key, "outline"))
     blocks = lookup(data.blocks(near=buffers), materialize(data.block_totals(*SIDES, year=year)), ["geoid10"], "left")
-    pairs = spatial_join(blocks.drop("geoid10"), buffers, cell_size=None)
-    shares = (total(F.col(side.name) * F.col("area_proportion")).alias(side.name) for side in SIDES)
-    by_buffer = union_all([buffers.select(key), pairs]).groupBy(*key)
-    return by_buffer.agg(F.count("area_proportion").alias("blocks"), *shares)
+    subtotals = spatial_join(blocks.drop("geoid10"), buffers, cell_size=None, summing=[side.name for side in SIDES])
+    by_buffer = union_all([buffers.select(key), subtotals]).groupBy(*key)
+    return by_buffer.agg(total("zones").alias("blocks"), *(total(side.name).alias(side.name) for side in SIDES))
 
 
 def site_threshold_radius(

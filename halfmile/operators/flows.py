@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from halfmile.functions.counts import total
 from halfmile.operators.skew import fits_broadcast, salted_join
+from halfmile.runtime import tasks_for
 
 _ENDS = {"work": "w_geocode", "home": "h_geocode"}
+_FLOWS_PER_TASK = 500_000
 
 
 def attach_ends(flows: DataFrame, blocks: DataFrame, how: str = "inner") -> DataFrame:
     """Add each column of a narrow table of blocks (`geoid10`) twice, as `home_...` and `work_...`."""
     small, result = fits_broadcast(blocks), flows
+    tasks = None if small else tasks_for(flows, flows.count(), _FLOWS_PER_TASK)
     for end, code in _ENDS.items():
         table = _as_end(blocks, end)
         if small:
             result = result.join(F.broadcast(table), code, how)
         else:
-            result = salted_join(result, table, [code], how, key_source=flows)
+            result = salted_join(result, table, [code], how, key_source=flows, tasks=tasks)
     return result
 
 
@@ -34,14 +37,7 @@ def sum_between_areas(
     home, work = (f"{end}_{areas.columns[1]}" for end in ("home", "work"))
     totals = [total(name).alias(name) for name in sums]
     flows = flows.selectExpr(*_ENDS.values(), *by, *(f"{sql} AS {name}" for name, sql in sums.items()))
-    at_home, at_work = _as_end(areas, "home"), _as_end(areas, "work")
-    if fits_broadcast(areas):
-        located = flows.join(F.broadcast(at_work), "w_geocode", how).join(F.broadcast(at_home), "h_geocode", how)
-    else:
-        # Summing between the joins shrinks the second, and leaves a home block one row per work area.
-        by_work_area = salted_join(flows, at_work, ["w_geocode"], how).groupBy("h_geocode", work, *by).agg(*totals)
-        located = by_work_area.join(at_home.hint("merge"), "h_geocode", how)
-    return located.groupBy(*by, home, work).agg(*totals)
+    return attach_ends(flows, areas, how).groupBy(*by, home, work).agg(*totals)
 
 
 def _as_end(blocks: DataFrame, end: str) -> DataFrame:

@@ -85,6 +85,7 @@ def salted_join(
     rows_per_task: int = ROWS_PER_TASK,
     key_source: DataFrame | None = None,
     right_rows_per_task: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that deals each hot key of `left` out over many tasks.
 
@@ -94,6 +95,7 @@ def salted_join(
     and its partition, so even exact copies are parted, and a retried task deals as the lost one did.
 
     With `right_rows_per_task`, an inner join deals out the hot keys of `right` in the same way.
+    `tasks` sets the number of the join's partitions, which is otherwise left to Spark.
     """
     if right_rows_per_task and how != "inner":
         raise ValueError("Only an inner join can repeat the rows of its left side")
@@ -105,7 +107,9 @@ def salted_join(
     if right_rows_per_task and _may_be_skewed(unsalted_right, right_rows_per_task):
         right, left = _deal_out(right, left, _hot_keys(unsalted_right, keys, right_rows_per_task), keys, "right_salt")
         salt.append("right_salt")
-    if rows_per_task < ROWS_PER_TASK and leaves_cores_idle(left, right):
+    if tasks:
+        left = partitioned_for_join(left, keys + salt, tasks)
+    elif rows_per_task < ROWS_PER_TASK and leaves_cores_idle(left, right):
         left = partitioned_for_join(left, keys + salt, core_count(left))
     # Spark underestimates exploded and nested rows, so it must not choose to broadcast either side.
     return left.join(right.hint("merge"), keys + salt, how).drop(*salt)

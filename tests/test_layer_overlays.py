@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from halfmile.functions import arrangements
 from halfmile.functions.outlines import polygons_from
 from halfmile.functions.vertices import POLYGONS, Edges, edges_of
+from halfmile.operators import layer_overlay
 from halfmile.operators.layer_overlay import cell_pieces, in_cell_lanes, intersect_layers, overlaps_within
 from halfmile.operators.layers import LayerError
 from halfmile.plans import layer_overlays, map_layers
@@ -18,6 +19,7 @@ from halfmile.sources.store import TableStore
 from tests.conftest import also_on_sample_tables
 from tests.support import geometry
 from tests.support.compare import assert_rows, rows_of
+from tests.support.memory import allow_few_shapes_at_once
 from tests.support.topology import crossings_of, expected_audit, overlaps_of
 from tests.support.world import Layer
 
@@ -168,3 +170,13 @@ def test_planted_faults_are_found_as_by_brute_force(spark, out):
     assert_rows(store.read("zone_overlaps").drop("layer"), overlaps_of(shapes), within=0.02)
     positions = [(code, round(z.real, 3), round(z.imag, 3)) for code in shapes for z in crossings_of(shapes[code])]
     assert_rows(store.read("ring_crossings").selectExpr("geoid", "round(x, 3)", "round(y, 3)"), positions)
+
+
+def test_layers_are_cut_a_few_shapes_at_a_time(spark, awkward, monkeypatch):
+    def shared():
+        shapes = layer_overlays.layer_overlay_shapes(spark, awkward.folder)
+        return rows_of(shapes.selectExpr("* EXCEPT (polygons)", "to_json(array_sort(flatten(flatten(polygons))))"))
+
+    expected = shared()
+    allow_few_shapes_at_once(monkeypatch, layer_overlay)
+    assert_rows(shared(), expected)

@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from halfmile.functions import clipping, geodesy
 from halfmile.functions.curves import hilbert_distances
 from halfmile.plans import indexed_maps, map_layers, models, site_commutes, site_profiles, site_totals
 from halfmile.plans.inputs import Inputs
@@ -16,6 +17,7 @@ from tests.conftest import also_on_sample_tables
 from tests.support import geometry
 from tests.support.awkward import point, write_table, write_tables, zone
 from tests.support.compare import assert_rows, rows_of
+from tests.support.memory import allow_few_shapes_at_once
 from tests.support.plans import bytes_read, scanned
 from tests.support.world import World, grouped
 from tests.test_site_totals import expected_files, files_in, side_by_side
@@ -146,3 +148,9 @@ def test_a_few_sites_read_under_a_tenth_of_a_large_map(spark, tmp_path, out):
     assert bytes_read(spark) - before < sum(path.stat().st_size for path in Path(out).rglob("*.parquet")) / 10
     assert len(pieces) > 200
     assert_rows(pieces, map_layers.block_pieces(spark, folder))
+
+
+def test_zones_are_indexed_and_looked_up_a_few_shapes_at_a_time(spark, awkward, monkeypatch):
+    expected = rows_of(indexed_maps.indexed_zone_lookup(spark, awkward.folder))
+    allow_few_shapes_at_once(monkeypatch, clipping, geodesy)
+    assert_rows(indexed_maps.indexed_zone_lookup(spark, awkward.folder), expected)

@@ -20,6 +20,8 @@ from halfmile.sources.checksums import checksum
 from halfmile.sources.store import Buckets, TableStore
 
 BYTES_PER_BUCKET = 256 << 20
+# One task sorts a bucket, and a row of counts is some twenty times as large in memory as in Parquet.
+ROWS_PER_BUCKET = 250_000
 # Spark allows 100,000 buckets.
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
 
@@ -40,8 +42,8 @@ class JoinSide:
 
 
 def bucket_count(table: DataFrame) -> int:
-    """Enough buckets for a table's size. As a power of two it seldom changes when the table grows."""
-    wanted = max(input_bytes(table) / BYTES_PER_BUCKET, _MIN_BUCKETS)
+    """Enough buckets for a table's bytes and rows. As a power of two it seldom changes when the table grows."""
+    wanted = max(input_bytes(table) / BYTES_PER_BUCKET, table.count() / ROWS_PER_BUCKET, _MIN_BUCKETS)
     return min(1 << math.ceil(math.log2(wanted)), _MAX_BUCKETS)
 
 

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from halfmile.operators.colocated import JoinSide, join_stored, store_together
+from halfmile.operators.colocated import JoinSide, bucket_count, join_stored, store_together
 from halfmile.plans import bucketed
 from halfmile.sources.store import TableStore
 from tests.conftest import also_on_sample_tables
@@ -76,3 +76,8 @@ def test_hot_keys_of_either_side_are_split_among_the_buckets(spark, out):
     store_together(store, JoinSide("pieces", "1", left), JoinSide("others", "1", right), ["key"], buckets=8)
     with pytest.raises(ValueError, match="not stored together"):
         join_stored(store, "pieces", "counts")
+
+
+def test_buckets_grow_with_the_rows_however_well_those_compress(spark, out):
+    rows = TableStore(spark, out).replace("counts", spark.range(5_000_000).selectExpr("0 AS c000"))
+    assert [bucket_count(table) for table in (rows.limit(10), rows, rows.union(rows))] == [8, 32, 64]

@@ -6,7 +6,7 @@ A flow counts for a site by the share of its block's area that lies in the buffe
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfmile.functions.counts import total
@@ -15,10 +15,13 @@ from halfmile.operators.merging import union_all
 from halfmile.operators.skew import lookup, salted_join
 from halfmile.plans.commuting import measured_trips
 from halfmile.plans.inputs import STUDY_YEAR, Inputs
-from halfmile.runtime import concurrently, materialize
+from halfmile.runtime import concurrently, materialize, tasks_for
 
 COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 _FLOWS_PER_TASK = 100_000
+# About four buffers wide, so that most blocks belong to a single patch.
+_PATCH_DEGREES = 1 / 16
+_SPOTS_PER_PATCH = 256
 
 
 def _at_spots(flows: DataFrame, pieces: DataFrame, block: str, commutes: DataFrame) -> DataFrame:
@@ -91,17 +94,44 @@ def site_to_site_flows(
     """Estimate how many people live near one site and work near another, as the demand for a link.
 
     One end of the flows is summed to sites before the other is touched, so a flow never meets
-    every pair of the sites at its two ends.
+    every pair of the sites at its two ends. The links from a patch of neighbouring sites are summed
+    in one task, so only those with enough jobs are ever shuffled.
     """
     data = Inputs(spark, data_dir)
     pieces, members = concurrently(spark, (partial(materialize, table) for table in data.spot_pieces()))
     commutes = data.commutes(year)
-
-    def to_spots(flows: DataFrame, block: str, spot: str, other_end: str) -> DataFrame:
-        matches = _at_spots(flows, pieces, block, commutes).groupBy(F.col("spot").alias(spot), other_end)
-        return matches.agg(F.expr("sum(jobs * area_proportion) AS jobs"))
-
+    homes = lookup(pieces, materialize(_patches(data, members)), ["spot"])
     flows = commutes.groupBy("h_geocode", "w_geocode").agg(F.sum("s000").alias("jobs"))
-    links = to_spots(to_spots(flows, "w_geocode", "work", "h_geocode"), "h_geocode", "home", "work")
+    leaving = materialize(_at_spots(flows, homes.select("geoid10", "patch").distinct(), "h_geocode", commutes))
+    arriving = _at_spots(leaving, pieces, "w_geocode", leaving)
+    ends = [
+        homes.selectExpr("patch", "geoid10 AS h_geocode", "true AS at_home", "spot", "area_proportion AS weight"),
+        arriving.selectExpr("patch", "h_geocode", "false AS at_home", "spot", "jobs * area_proportion AS weight"),
+    ]
+    links = _links(union_all(ends), tasks_for(pieces, pieces.count() + leaving.count(), _FLOWS_PER_TASK))
     links = for_each_site(links.where(F.col("jobs") >= min_jobs), members, "work", "work_site_id")
     return for_each_site(links, members, "home", "home_site_id")
+
+
+def _patches(data: Inputs, members: DataFrame) -> DataFrame:
+    """Each `spot` with its `patch`: a bounded number of near neighbours, named after the first of them."""
+    sites = data.sites().groupBy(F.col("site_id").alias("spot")).agg(F.min("lonlat").alias("position"))
+    cell = F.struct(*(F.floor(F.col(f"position.{axis}") / _PATCH_DEGREES).alias(axis) for axis in "xy"))
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy("position", "spot"))
+    spots = sites.join(members, "spot", "left_semi").withColumn("cell", cell)
+    parts = spots.withColumn("part", F.ceil(rank / _SPOTS_PER_PATCH))
+    return parts.select("spot", F.min("spot").over(Window.partitionBy("cell", "part")).alias("patch"))
+
+
+def _links(ends: DataFrame, tasks: int) -> DataFrame:
+    """Multiply each home block's shares in `home` spots by its jobs at `work` spots, and sum the `jobs` by pair.
+
+    Every grouping includes the patch, so there is no shuffle after the first.
+    """
+    sums = ends.repartition(tasks, "patch").groupBy("patch", "h_geocode", "at_home", "spot")
+    blocks = sums.agg(F.sum("weight").alias("weight")).groupBy("patch", "h_geocode").agg(
+        F.expr("collect_list(struct(spot AS home, weight AS share)) FILTER (WHERE at_home) AS homes"),
+        F.expr("collect_list(struct(spot AS work, weight AS jobs)) FILTER (WHERE NOT at_home) AS workplaces"),
+    )
+    pairs = blocks.selectExpr("patch", "homes", "inline(workplaces)").selectExpr("* EXCEPT (homes)", "inline(homes)")
+    return pairs.groupBy("patch", "home", "work").agg(F.expr("sum(jobs * share) AS jobs")).drop("patch")

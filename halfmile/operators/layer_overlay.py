@@ -38,7 +38,7 @@ from halfmile.functions.sweeps import clear_crossings, gathered
 from halfmile.functions.vertices import POLYGONS, Edges, batched, edges_of, in_slices, lengths, nest
 from halfmile.operators.merging import union_all
 from halfmile.operators.skew import lookup
-from halfmile.runtime import materialize, materialize_and_measure, spread
+from halfmile.runtime import materialize, materialize_and_measure, release, small_batches, spread
 
 EDGES_PER_CELL = 20_000
 
@@ -76,7 +76,7 @@ def intersect_layers(
     sides = {"left": left, "right": right}
     both = union_all([zones.select(_identity(zones).alias(side), "polygons") for side, zones in sides.items()])
     zones = both.selectExpr("0 AS scope", "left IS NULL AS second", "struct(left, right) AS zone", "polygons")
-    parts = _shared_parts(zones, edges_per_cell, two_layers=True)
+    parts = _shared_parts(_stored_and_cut(zones, edges_per_cell), edges_per_cell, two_layers=True)
     pairs = parts.groupBy("a", "b").agg(F.sum("sqmeters").alias("sqmeters"), F.collect_list("edges").alias("edges"))
     large_enough = pairs.where(F.col("sqmeters") > min_sqmeters)
     return large_enough.select("a.left.*", "b.right.*", "sqmeters", _outline(F.flatten("edges")).alias("polygons"))
@@ -99,7 +99,7 @@ def subtract_layers(
         return pa.table({"zone": cell["zone"][:own], "sqmeters": areas, "edges": _packed(edges, own)})
 
     both = union_all([zones.select(_identity(zones).alias("zone"), "polygons"), _numbered(cover.select("polygons"))])
-    pieces = cell_pieces(both.selectExpr("0 AS scope", "zone IS NULL AS second", "*"), edges_per_cell)
+    pieces = _stored_and_cut(both.selectExpr("0 AS scope", "zone IS NULL AS second", "*"), edges_per_cell)
     overfull, _ = _overfull_cells(pieces.where("NOT second"), edges_per_cell)
     covered = _merged_pieces(pieces.where("second"), edges_per_cell).withColumn("second", F.lit(True))
     sized = lookup(union_all([pieces.where("NOT second"), covered]), overfull, _CELL, "left").fillna(1, "parts")
@@ -150,7 +150,7 @@ def overlaps_within(
     """
     scope = F.struct(F.lit(0), *by).alias("scope")
     marked = zones.select(scope, F.lit(False).alias("second"), _identity(zones).alias("zone"), "polygons")
-    parts = _shared_parts(marked, edges_per_cell, two_layers=False)
+    parts = _shared_parts(cell_pieces(marked, edges_per_cell), edges_per_cell, two_layers=False)
     pairs = parts.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return pairs.agg(F.sum("sqmeters").alias("sqmeters")).where(F.col("sqmeters") > min_sqmeters)
 
@@ -213,14 +213,14 @@ def cell_pieces(zones: DataFrame, edges_per_cell: int = EDGES_PER_CELL) -> DataF
 
     Zones of one `scope` share their cells. Only the narrowest cells may have over `edges_per_cell` inner edges.
     """
-    pieces, settled = materialize(_cut(zones, _PLANE, _CELL_WIDTHS[0])), []
+    pieces, settled = _cut(zones, _PLANE, _CELL_WIDTHS[0]), []
     for width, narrower in zip(_CELL_WIDTHS, _CELL_WIDTHS[1:]):
         loads = pieces.groupBy(*_CELL).agg(F.sum("inner_edges").alias("load"))
         crowded, found = materialize_and_measure(loads.where(F.col("load") > edges_per_cell), cells=F.count("*"))
         if not found["cells"]:
             break
         settled.append(lookup(pieces, crowded, _CELL, "left_anti"))
-        pieces = materialize(_cut(lookup(pieces, crowded, _CELL, "left_semi"), width, narrower))
+        pieces = _cut(lookup(pieces, crowded, _CELL, "left_semi"), width, narrower)
     return union_all([*settled, pieces])
 
 
@@ -273,8 +273,17 @@ def _unpacked(lists: pa.ListArray) -> Edges:
     return Edges(np.repeat(np.arange(len(lists)), lengths(lists) // 4), start, end)
 
 
+def _stored_and_cut(zones: DataFrame, edges_per_cell: int) -> DataFrame:
+    """The `cell_pieces` of zones, stored first: a task that projected them as well would need two Python workers."""
+    with small_batches(zones.sparkSession):
+        stored = materialize(zones)
+    pieces = cell_pieces(stored, edges_per_cell)
+    release(stored)
+    return pieces
+
+
 def _cut(shapes: DataFrame, width: int, cell_width: int) -> DataFrame:
-    """Cut whole zones, or their pieces in cells of `width`, into narrower cells."""
+    """Cut whole zones, or their pieces in cells of `width`, into a scratch table of narrower cells."""
     carried = shapes.drop("polygons", "west", "south", "edges", "inner_edges")
     names = carried.columns
 
@@ -297,10 +306,11 @@ def _cut(shapes: DataFrame, width: int, cell_width: int) -> DataFrame:
                 }
             )
 
-    return shapes.mapInArrow(cut, _schema(carried, _PIECE))
+    with small_batches(shapes.sparkSession):
+        return materialize(shapes.mapInArrow(cut, _schema(carried, _PIECE)))
 
 
-def _shared_parts(zones: DataFrame, edges_per_cell: int, two_layers: bool) -> DataFrame:
+def _shared_parts(pieces: DataFrame, edges_per_cell: int, two_layers: bool) -> DataFrame:
     """For each cell and pair of zones (`a`, `b`), the `sqmeters` that they share there and the `edges` around that."""
 
     def overlay_cell(cell: pa.Table) -> pa.Table:
@@ -310,10 +320,10 @@ def _shared_parts(zones: DataFrame, edges_per_cell: int, two_layers: bool) -> Da
         zone, areas = cell["zone"], _areas(edges, len(a), cell)
         return pa.table({"a": zone.take(a), "b": zone.take(b), "sqmeters": areas, "edges": _packed(edges, len(a))})
 
-    pair = [StructField(name, zones.schema["zone"].dataType) for name in "ab"]
+    pair = [StructField(name, pieces.schema["zone"].dataType) for name in "ab"]
     schema = StructType([*pair, *StructType.fromDDL("sqmeters double, edges array<double>")]).toNullable()
-    pieces = in_cell_lanes(cell_pieces(zones, edges_per_cell), edges_per_cell, two_layers)
-    return spread(pieces, *_CELL, "lane").groupBy(*_CELL, "lane").applyInArrow(overlay_cell, schema)
+    lanes = in_cell_lanes(pieces, edges_per_cell, two_layers)
+    return spread(lanes, *_CELL, "lane").groupBy(*_CELL, "lane").applyInArrow(overlay_cell, schema)
 
 
 def _owned_pieces(pieces: DataFrame, edges_per_cell: int) -> DataFrame:

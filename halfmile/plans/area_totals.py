@@ -16,7 +16,7 @@ from halfmile.operators.skew import drop_unmatchable
 from halfmile.plans.inputs import STUDY_YEAR, Inputs, Side
 from halfmile.plans.layer_overlays import polygon_table
 from halfmile.plans.site_totals import MEASURES, Layer, Measure
-from halfmile.runtime import materialize, release
+from halfmile.runtime import materialize, release, small_batches
 from halfmile.sources.store import TableStore
 
 _ZONE = ["layer", "zone"]
@@ -55,7 +55,8 @@ def area_totals(
         return _keyed(rows, measure.layer, f"{'c000' if by_block else measure.source.count} AS {measure.name}")
 
     zones = union_all([zones_of(layer) for layer in dict.fromkeys(measure.layer for measure in MEASURES)])
-    pieces = store.replace(f"{areas}_pieces", area_shares(zones, targets))
+    with small_batches(spark):
+        pieces = store.replace(f"{areas}_pieces", area_shares(zones, targets))
     counts = drop_unmatchable(union_all([counts_of(measure) for measure in MEASURES]), pieces, _ZONE)
     rows = union_all([targets.select("area"), attach_counts(pieces, counts, _ZONE)])
     totals = rows.groupBy("area").agg(*(apportioned_total(measure.name, measure.name) for measure in MEASURES))

@@ -12,7 +12,7 @@ from halfmile.operators.layers import LayerError, usable_zones
 from halfmile.operators.merging import union_all
 from halfmile.operators.skew import lookup
 from halfmile.plans.inputs import Inputs, group_layer_name
-from halfmile.runtime import materialize, release, spread
+from halfmile.runtime import materialize, release, small_batches, spread
 from halfmile.sources.store import TableStore
 from halfmile.sources.tables import ZONE_TABLES, table_path
 
@@ -37,7 +37,8 @@ def vintage_overlay_shapes(
     data = Inputs(spark, data_dir, utm_zone)
     layers = (data.groups(vintage).selectExpr(f"geoid AS geoid_{vintage}", "polygons") for vintage in vintages)
     shared = intersect_layers(*(in_metres(groups, utm_zone) for groups in layers), min_sqmeters)
-    return TableStore(spark, out_dir).replace("vintage_overlay_shapes", shared)
+    with small_batches(spark):
+        return TableStore(spark, out_dir).replace("vintage_overlay_shapes", shared)
 
 
 def layer_overlay_shapes(
@@ -63,7 +64,8 @@ def layer_overlay_shapes(
         return in_metres(zones.withColumnsRenamed(renamed), utm_zone)
 
     shared = intersect_layers(layer("left", left), layer("right", right), min_sqmeters)
-    return TableStore(spark, out_dir).replace(f"{left}_by_{right}", shared)
+    with small_batches(spark):
+        return TableStore(spark, out_dir).replace(f"{left}_by_{right}", shared)
 
 
 def layer_difference_shapes(
@@ -83,7 +85,8 @@ def layer_difference_shapes(
     """
     data = Inputs(spark, data_dir, utm_zone)
     rest = subtract_layers(*(in_metres(polygon_table(data, table), utm_zone) for table in (left, right)), min_sqmeters)
-    return TableStore(spark, out_dir).replace(f"{left}_without_{right}", rest)
+    with small_batches(spark):
+        return TableStore(spark, out_dir).replace(f"{left}_without_{right}", rest)
 
 
 def polygon_table(data: Inputs, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ from halfmile.operators.layers import buffer_sites
 from halfmile.operators.skew import lookup
 from halfmile.plans.inputs import POPULATION_2013, Inputs
 from halfmile.plans.layer_overlays import MIN_SQMETERS, in_metres
-from halfmile.runtime import spread
+from halfmile.runtime import small_batches, spread
 from halfmile.sources.store import TableStore
 
 
@@ -33,7 +33,8 @@ def service_area_shapes(
     """
     by = ["name"] if by_name else []
     tiles = union_tiles(_distinct_buffers(Inputs(spark, data_dir, utm_zone), radius_m, by), by)
-    return TableStore(spark, out_dir).replace("service_areas", tiles)
+    with small_batches(spark):
+        return TableStore(spark, out_dir).replace("service_areas", tiles)
 
 
 def service_gap_shapes(
@@ -58,7 +59,8 @@ def service_gap_shapes(
     result = shares.selectExpr(
         "geoid", "sqmeters", "gap_share", "population", "population * gap_share AS unserved_population", "polygons"
     )
-    return TableStore(spark, out_dir).replace("service_gaps", result)
+    with small_batches(spark):
+        return TableStore(spark, out_dir).replace("service_gaps", result)
 
 
 def _distinct_buffers(data: Inputs, radius_m: float, by: Sequence[str] = ()) -> DataFrame:

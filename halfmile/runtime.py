@@ -2,9 +2,11 @@
 
 import math
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from typing import Any
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
@@ -18,8 +20,13 @@ from halfmile.filesystem import Location, ScratchFolder
 BYTES_TO_OCCUPY_A_CORE = 8 << 20
 # Opening more files than this, one after another, takes longer than a Spark job.
 _MAX_FOOTERS = 16
+# Spark's own Arrow batches reach 64 MB, and a Python worker holds several copies of one.
+BYTES_PER_BATCH = 2 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _scratch_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_limited_sessions: list[SparkSession] = []
+_limit_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -106,6 +113,27 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(core_count(df), *keys) if leaves_cores_idle(df) else df
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """End the Arrow batches of actions run here at `BYTES_PER_BATCH`, unless the session chose a limit.
+
+    Rows stay whole, however large. Threads may overlap here; the last to leave lifts the limit.
+    """
+    with _limit_lock:
+        limiting = spark in _limited_sessions or not spark.conf.get(_BATCH_LIMIT, None)
+        if limiting:
+            spark.conf.set(_BATCH_LIMIT, BYTES_PER_BATCH)
+            _limited_sessions.append(spark)
+    try:
+        yield
+    finally:
+        if limiting:
+            with _limit_lock:
+                _limited_sessions.remove(spark)
+                if spark not in _limited_sessions:
+                    spark.conf.unset(_BATCH_LIMIT)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     actions = list(actions)

@@ -1,8 +1,21 @@
-"""Stands in for a Python worker with little memory."""
+"""Stands in for a Python worker with little memory, and records what the workers are handed."""
+
+import os
+from collections.abc import Callable
+from pathlib import Path
+from typing import NamedTuple
+
+from pyspark import TaskContext
 
 from halfmile.functions import vertices
 
 
+class Batch(NamedTuple):
+    task: int
+    worker: int
+    nbytes: int
+
+
 def allow_few_shapes_at_once(monkeypatch, *modules, max_bytes: int = 1_000) -> None:
     """Make these modules fail, within their tasks, when they unpack several shapes of more than `max_bytes`."""
     edges_of = vertices.edges_of
@@ -15,3 +28,18 @@ def allow_few_shapes_at_once(monkeypatch, *modules, max_bytes: int = 1_000) -> N
     monkeypatch.setattr(vertices, "BYTES_AT_ONCE", max_bytes, raising=False)
     for module in modules:
         monkeypatch.setattr(module, "edges_of", guarded)
+
+
+def record_batches(monkeypatch, log: Path, *modules) -> Callable[[], list[Batch]]:
+    """Note each Arrow batch that these modules slice within their tasks. Returns a reader of the notes."""
+    in_slices = vertices.in_slices
+
+    def recorded(batches):
+        for batch in batches:
+            with log.open("a") as notes:
+                notes.write(f"{TaskContext.get().taskAttemptId()} {os.getpid()} {batch.nbytes}\n")
+            yield from in_slices([batch])
+
+    for module in modules:
+        monkeypatch.setattr(module, "in_slices", recorded)
+    return lambda: [Batch(*map(int, line.split())) for line in log.read_text().splitlines()]

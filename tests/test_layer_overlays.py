@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halfmile.functions import arrangements
+from halfmile import runtime
+from halfmile.functions import arrangements, vertices
 from halfmile.functions.outlines import polygons_from
 from halfmile.functions.vertices import POLYGONS, Edges, edges_of
 from halfmile.operators import layer_overlay
@@ -18,8 +19,9 @@ from halfmile.plans import layer_overlays, map_layers
 from halfmile.sources.store import TableStore
 from tests.conftest import also_on_sample_tables
 from tests.support import geometry
+from tests.support.awkward import write_tables, zone
 from tests.support.compare import assert_rows, rows_of
-from tests.support.memory import allow_few_shapes_at_once
+from tests.support.memory import allow_few_shapes_at_once, record_batches
 from tests.support.topology import crossings_of, expected_audit, overlaps_of
 from tests.support.world import Layer
 
@@ -180,3 +182,20 @@ def test_layers_are_cut_a_few_shapes_at_a_time(spark, awkward, monkeypatch):
     expected = shared()
     allow_few_shapes_at_once(monkeypatch, layer_overlay)
     assert_rows(shared(), expected)
+
+
+@pytest.mark.parametrize("job", [layer_overlays.layer_overlay_shapes, layer_overlays.layer_difference_shapes])
+def test_detailed_shapes_reach_one_worker_per_task_in_small_batches(spark, tmp_path, monkeypatch, job):
+    def discs(radius):
+        ring = ORIGIN + radius * np.exp(2j * np.pi * np.arange(250) / 250)
+        return enumerate(zone(polygon(geometry.unproject(ring + 1000 * n))) for n in range(80))
+
+    blocks = [{"geoid10": str(n), "blk_geom": disc} for n, disc in discs(100)]
+    groups = [{"geoid": str(n), "vintage": 2010, "bg_geom": disc} for n, disc in discs(100 * 2**0.5)]
+    folder = write_tables(tmp_path / "in", census_blocks=blocks, block_groups=groups)
+    monkeypatch.setattr(runtime, "BYTES_PER_BATCH", 20_000, raising=False)
+    batches = record_batches(monkeypatch, tmp_path / "batches", vertices, layer_overlay)
+    half_of_a_group = 250 * 100**2 * np.sin(2 * np.pi / 250) / 2
+    assert_rows(job(spark, folder).select("sqmeters"), [(half_of_a_group,)] * 80, within=0.01)
+    assert max(batch.nbytes for batch in batches()) < 40_000
+    assert len({(batch.task, batch.worker) for batch in batches()}) == len({batch.task for batch in batches()})

@@ -17,7 +17,7 @@ from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import box_hits
 from halfmile.operators.spatial_join import cell_size_for
 from halfmile.plans.inputs import Inputs
-from halfmile.runtime import concurrently, materialize
+from halfmile.runtime import concurrently, materialize, release, small_batches
 from halfmile.sources.store import TableStore
 from halfmile.sources.tables import ZONE_TABLES
 from halfmile.sources.zone_index import ZONES_PER_ROW_GROUP, ZoneIndex
@@ -72,17 +72,23 @@ def indexed_zone_lookup(
     buffer's, `zones` those that meet the buffer itself, and `piece_sqmeters` is their area within it.
     """
     indexes = _current_indexes(TableStore(spark, out_dir), data_dir, utm_zone)
-    buffers = materialize(Inputs(spark, data_dir, utm_zone).buffered_sites(radius_m).select("site_id", "outline"))
+    with small_batches(spark):
+        buffers = materialize(Inputs(spark, data_dir, utm_zone).buffered_sites(radius_m).select("site_id", "outline"))
     probes = buffers.select(shapes.ring_box("outline").alias("probe_box"))
     zones = union_all(concurrently(spark, (partial(index.zones, probes) for index in indexes)))
     hits = box_hits(zones.drop("vintage"), buffers, cell_size_for(radius_m))
     layers = union_all([index.layers() for index in indexes]).where("zones > 0").agg(F.collect_list("layer"))
     every_layer = buffers.select("site_id", F.explode(layers.scalar()).alias("layer"))
-    return union_all([every_layer, hits]).groupBy("site_id", "layer").agg(
+    totals = union_all([every_layer, hits]).groupBy("site_id", "layer").agg(
         F.count("geoid").alias("box_hits"),
         F.count("piece_sqmeters").alias("zones"),
         total("piece_sqmeters").alias("piece_sqmeters"),
     )
+    # Every pair brings its own copy of the zone, so a few detailed zones among many sites fill any batch.
+    with small_batches(spark):
+        totals = materialize(totals)
+    release(buffers)
+    return totals
 
 
 def _current_indexes(

@@ -16,7 +16,7 @@ from halfmile.operators.merging import union_all
 from halfmile.operators.overlay import spatial_join
 from halfmile.operators.skew import salted_join
 from halfmile.operators.spatial_join import cell_size_for
-from halfmile.runtime import core_count, materialize, release
+from halfmile.runtime import core_count, materialize, release, small_batches
 from halfmile.sources import layouts
 from halfmile.sources.csv_files import read_csv_strict
 from halfmile.sources.store import TableStore
@@ -162,7 +162,9 @@ class Inputs:
     def block_pieces(self, *site_columns: str, radius_m: float = HALF_MILE_M) -> DataFrame:
         """A scratch table of these site columns with the `geoid10` and `area_proportion` of each block in reach."""
         buffers = materialize(self.buffers(*site_columns, radius_m=radius_m))
-        pieces = materialize(spatial_join(self.blocks(near=buffers), buffers, cell_size_for(radius_m)).drop("inside"))
+        pairs = spatial_join(self.blocks(near=buffers), buffers, cell_size_for(radius_m))
+        with small_batches(self.spark):
+            pieces = materialize(pairs.drop("inside"))
         release(buffers)
         return pieces
 

@@ -16,7 +16,7 @@ from halfmile.operators.merging import union_all
 from halfmile.operators.spatial_join import CELL_DEGREES, cell_cover, cell_size_for
 from halfmile.plans.inputs import POPULATION_2010, SURVEYS, Inputs, Survey, group_layer_name
 from halfmile.plans.site_totals import BLOCKS, buffer_table, group_layer
-from halfmile.runtime import concurrently, materialize, spread
+from halfmile.runtime import concurrently, materialize, small_batches, spread
 from halfmile.sources.layouts import BLOCK_DIGITS, GROUP_DIGITS
 from halfmile.sources.store import TableStore
 
@@ -157,7 +157,8 @@ def block_pieces(
     """Clip blocks by site buffers and store each piece's share of its block, as weights for any count."""
     data = Inputs(spark, data_dir, index_dir=index_dir)
     pieces = BLOCKS.pieces(data, materialize(data.buffers("site_id", "name", radius_m=radius_m)), radius_m)
-    return TableStore(spark, out_dir).replace("blocks_clipped", pieces)
+    with small_batches(spark):
+        return TableStore(spark, out_dir).replace("blocks_clipped", pieces)
 
 
 def group_pieces(
@@ -171,7 +172,8 @@ def group_pieces(
     """Clip the block groups of every vintage by site buffers and store each piece's share of its group."""
     data = Inputs(spark, data_dir, index_dir=index_dir)
     pieces = group_layer().pieces(data, materialize(data.buffers("site_id", "name", radius_m=radius_m)), radius_m)
-    return TableStore(spark, out_dir).replace("groups_clipped", pieces)
+    with small_batches(spark):
+        return TableStore(spark, out_dir).replace("groups_clipped", pieces)
 
 
 def block_piece_shapes(
@@ -186,7 +188,8 @@ def block_piece_shapes(
     data = Inputs(spark, data_dir, index_dir=index_dir)
     buffers = materialize(data.buffers("site_id", radius_m=radius_m))
     pieces = overlay.clip_overlay(data.blocks(near=buffers), buffers, cell_size_for(radius_m))
-    return TableStore(spark, out_dir).replace("block_piece_shapes", _described(pieces, "site_id", "geoid10"))
+    with small_batches(spark):
+        return TableStore(spark, out_dir).replace("block_piece_shapes", _described(pieces, "site_id", "geoid10"))
 
 
 def group_piece_shapes(
@@ -202,7 +205,8 @@ def group_piece_shapes(
     buffers = materialize(data.buffers("site_id", "name", radius_m=radius_m))
     pieces = overlay.clip_overlay(data.groups(near=buffers), buffers, cell_size_for(radius_m))
     layer = _described(pieces, "site_id", "geoid", "vintage", "name")
-    return TableStore(spark, out_dir).replace("group_piece_shapes", layer, partition_by=["vintage"])
+    with small_batches(spark):
+        return TableStore(spark, out_dir).replace("group_piece_shapes", layer, partition_by=["vintage"])
 
 
 def _described(pieces: DataFrame, *keys: str) -> DataFrame:

@@ -24,7 +24,7 @@ from halfmile.operators.skew import drop_unmatchable
 from halfmile.operators.spatial_join import cell_size_for
 from halfmile.plans import inputs
 from halfmile.plans.inputs import STUDY_YEAR, Inputs, Side, Survey
-from halfmile.runtime import concurrently, materialize
+from halfmile.runtime import concurrently, materialize, small_batches
 from halfmile.sources.csv_files import export_csv, read_export
 from halfmile.sources.loading import load_batches
 from halfmile.sources.store import TableStore, Warehouse
@@ -159,7 +159,8 @@ class Study:
         def cut_layers() -> dict[Layer, DataFrame]:
             buffers = self._stage("site_buffers", partial(buffer_table, self.data, self.radius_m))
             clips = {f"{each.name}_clipped": partial(each.pieces, self.data, buffers, self.radius_m) for each in layers}
-            return dict(zip(layers, concurrently(spark, (partial(self._stage, *clip) for clip in clips.items()))))
+            with small_batches(spark):
+                return dict(zip(layers, concurrently(spark, (partial(self._stage, *clip) for clip in clips.items()))))
 
         def open_counts() -> dict[Measure, DataFrame]:
             return {each: self._counts(each) for each in self.measures if not self._is_current(each.piece_table)}
@@ -326,7 +327,9 @@ def deliveries_to_site_totals(
     load = partial(load_batches, data.table("delivery_lines"), warehouse, [side.family for side in inputs.SIDES])
 
     def clip() -> DataFrame:
-        return store.replace("blocks_clipped", BLOCKS.pieces(data, materialize(buffer_table(data, radius_m)), radius_m))
+        pieces = BLOCKS.pieces(data, materialize(buffer_table(data, radius_m)), radius_m)
+        with small_batches(spark):
+            return store.replace("blocks_clipped", pieces)
 
     def delivered(side: Side) -> DataFrame:
         rows = inputs.filter_slice(warehouse.read(side.family.table), year=None)

@@ -23,7 +23,7 @@ from halfmile.functions.curves import hilbert_key
 from halfmile.functions.geodesy import ellipsoid_area
 from halfmile.operators.skew import lookup, sparse_lookup
 from halfmile.operators.spatial_join import anchor_of, anchored_within, anchors_near
-from halfmile.runtime import concurrently, materialize, release
+from halfmile.runtime import concurrently, materialize, release, small_batches
 from halfmile.sources.checksums import Identity, row_hash
 from halfmile.sources.store import TableStore, partition_folder
 from halfmile.sources.tables import LAYERS, ChangedSourceError, read_table, table_fingerprint
@@ -84,7 +84,8 @@ class ZoneIndex:
         if not self.is_current():
             identify = partial(Identity.of, self.source_files(), self._source)
             revise = self._revised_tiles if self.store.partitions(self._name) else self._all_tiles
-            source, (zones, kept) = concurrently(self.store.spark, [identify, revise])
+            with small_batches(self.store.spark):
+                source, (zones, kept) = concurrently(self.store.spark, [identify, revise])
             order = [*_FOLDER, "curve", "geoid"]
             ordered = zones.repartitionByRange(*order).sortWithinPartitions(*order)
             layout = {"parquet.block.row.count.limit": zones_per_row_group}

@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from halfmile.functions import clipping, geodesy
+from halfmile.functions import clipping, geodesy, vertices
 from halfmile.functions.curves import hilbert_distances
 from halfmile.plans import indexed_maps, map_layers, models, site_commutes, site_profiles, site_totals
 from halfmile.plans.inputs import Inputs
@@ -17,7 +17,7 @@ from tests.conftest import also_on_sample_tables
 from tests.support import geometry
 from tests.support.awkward import point, write_table, write_tables, zone
 from tests.support.compare import assert_rows, rows_of
-from tests.support.memory import allow_few_shapes_at_once
+from tests.support.memory import allow_few_shapes_at_once, record_batches
 from tests.support.plans import bytes_read, scanned
 from tests.support.world import World, grouped
 from tests.test_site_totals import expected_files, files_in, side_by_side
@@ -154,3 +154,19 @@ def test_zones_are_indexed_and_looked_up_a_few_shapes_at_a_time(spark, awkward,
     expected = rows_of(indexed_maps.indexed_zone_lookup(spark, awkward.folder))
     allow_few_shapes_at_once(monkeypatch, clipping, geodesy)
     assert_rows(indexed_maps.indexed_zone_lookup(spark, awkward.folder), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "area"),
+    [(indexed_maps.indexed_zone_lookup, "piece_sqmeters"), (map_layers.block_pieces, "new_blk_sqmeters")],
+)
+def test_sites_crowded_on_a_detailed_border_are_clipped_in_small_batches(spark, tmp_path, monkeypatch, job, area):
+    shore = [(-117.0, y) for y in np.linspace(34, 34.05, 10_000).tolist()]
+    ring = [{"x": x, "y": y} for x, y in (*shore, (-117.05, 34.05), (-117.05, 34.0), shore[0])]
+    sites = [{"site_id": n, "site_geom": point(0, 0, x=-117.0, y=34.025 + n / 1e6)} for n in range(200)]
+    blocks = [{"geoid10": "1", "blk_geom": zone([ring])}]
+    folder = write_tables(tmp_path / "in", census_blocks=blocks, site_points=sites)
+    batches = record_batches(monkeypatch, tmp_path / "batches", vertices)
+    half_of_a_buffer = 8 * (804.672 / 0.9996) ** 2 * np.sin(np.pi / 16)
+    assert_rows(job(spark, folder).select("site_id", area), [(n, half_of_a_buffer) for n in range(200)], rel=1e-6)
+    assert max(batch.nbytes for batch in batches()) < 3_000_000
